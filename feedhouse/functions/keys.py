@@ -1,5 +1,7 @@
 """Row keys of the warehouse and fingerprints for joining on long values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,8 @@ def fingerprint(*values: Column | str) -> Column:
 def comparable_name(name: Column) -> Column:
     """``name`` as lookup tables compare it: ignoring case, accents and trailing spaces."""
     return F.collate(F.rtrim(name), "UNICODE_CI_AI")
+
+
+def group_key(columns: Sequence[str]) -> Column:
+    """One text that tells apart the groups of ``columns``; a constant if there are none."""
+    return F.to_json(F.array(*[F.col(name).cast("string") for name in columns]))

@@ -32,3 +32,8 @@ def unit(vector: Column) -> Column:
         return F.transform(doubles, lambda value: value / length)
 
     return F.aggregate(doubles, F.lit(0.0), lambda total, value: total + value * value, scale)
+
+
+def vector_sum(vector: Column | str, size: int) -> Column:
+    """Aggregate the element-wise sum of a group's vectors, with map-side combining."""
+    return F.array(*[F.sum(F.get(vector, index)) for index in range(size)])

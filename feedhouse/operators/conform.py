@@ -1,12 +1,13 @@
 """Bringing frames of different origin into one declared schema."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from feedhouse import schemas
 from feedhouse.functions.numbers import counter, finite
@@ -48,6 +49,12 @@ def stamp(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast(schemas.TIMESTAMP)
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a literal in the plan, so that reading them starts no Python workers."""
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 def run_midnight() -> Column:
     """The default stamp of a row: the start of its ``run_date``, the same on every retry."""
     return F.col("run_date").cast(schemas.TIMESTAMP)

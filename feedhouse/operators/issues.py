@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.text import redact_tokens
-from feedhouse.operators.conform import conform, for_each_run, union_all
+from feedhouse.operators.conform import conform, for_each_run, literal_rows, union_all
 from feedhouse.operators.upsert import insert_missing
 from feedhouse.storage.warehouse import Warehouse
 
@@ -20,6 +20,8 @@ ROUTINE_CODES = {
     "corrupt_export": "check",
     "missing_feed": "check",
 }
+# Credentials and embeddings are never stored, not even with a rejected row.
+NOT_QUARANTINED = ("api_user_id", "api_token", "embedding", "copies")
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -51,8 +53,8 @@ def record_issues(warehouse: Warehouse, accounts: DataFrame, *issues: DataFrame)
 
 def count_issues(issues: DataFrame, runs: DataFrame) -> DataFrame:
     """The issues of ``runs`` counted by run, stage and code, with zeros for the routine codes."""
-    codes = [F.struct(F.lit(stage), F.lit(code)) for code, stage in ROUTINE_CODES.items()]
-    routine = issues.sparkSession.range(1).select(F.inline(F.array(*codes)).alias("stage", "code"))
+    code_schema = schemas.schema(code=schemas.STRING, stage=schemas.STRING)
+    routine = literal_rows(issues.sparkSession, code_schema, ROUTINE_CODES.items())
     found = issues.join(runs, "run_date", "left_semi").withColumn("found", F.lit(True))
     return (
         union_all([for_each_run(routine, runs), found])
@@ -63,7 +65,7 @@ def count_issues(issues: DataFrame, runs: DataFrame) -> DataFrame:
 
 def held_back(frame: DataFrame, source: str, reason: Column | str) -> DataFrame:
     """The rows of ``frame`` as quarantine records. A ``copies`` column counts repeated rows."""
-    content = [name for name in frame.columns if name != "copies"]
+    content = [name for name in frame.columns if name not in NOT_QUARANTINED]
     copies = F.col("copies") if "copies" in frame.columns else F.lit(1)
     return frame.select(
         F.lit(source).alias("source"),

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of, unit_rows
-from feedhouse.functions.keys import fingerprint
+from feedhouse.functions.keys import fingerprint, group_key
 from feedhouse.functions.vectors import is_zero
 from feedhouse.operators.cells import Place, cells_in_reach, split_cells
 from feedhouse.operators.conform import union_all
@@ -96,7 +96,7 @@ def nearest(
     """
     exclusive = differing_in is not None
     family = fingerprint(differing_in) if exclusive else F.lit(None).cast("string")
-    root = F.to_json(F.array(*[F.col(name).cast("string") for name in within]))
+    root = group_key(within)
     asked = queries.withColumns({"_root": root, "_family": family, "_vector": F.col("vector")})
     offered = candidates.select(root.alias("cell"), family.alias("family"), "vector", "id")
     if exclusive and metric is COSINE:

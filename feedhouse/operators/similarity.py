@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.keys import fingerprint
 from feedhouse.functions.numbers import finite
-from feedhouse.functions.vectors import dot, is_usable, unit
+from feedhouse.functions.vectors import dot, is_usable, unit, vector_sum
 from feedhouse.operators.graphs import connected_components
 from feedhouse.operators.neighbours import DECIMALS, EXACT, Search, nearest
 from feedhouse.operators.partitioning import attach, widen
@@ -86,7 +86,7 @@ def similarity_profile(posts: DataFrame, size: int) -> DataFrame:
         unit(F.col("vector")).alias("vector"),
     )
     pool = materialize(pool, "unit-vectors")
-    total = F.array(*[F.sum(F.get("vector", index)) for index in range(size)])
+    total = vector_sum("vector", size)
     joined = pool
     for key in ("account_id", "text"):
         sums = pool.groupBy(key).agg(F.count("*").alias(f"{key}_posts"), total.alias(f"{key}_sum"))

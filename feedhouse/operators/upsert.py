@@ -1,6 +1,8 @@
 """The ways a batch enters a table. Each is one all-or-nothing write and safe to repeat."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +32,11 @@ def newest_rows(batch: DataFrame, key: Sequence[str], tie_break: Columns = ()) -
     missing = [name for name in required if name not in batch.columns]
     if missing:
         raise ValueError(f"The batch lacks the columns {missing}.")
-    for name in required:
-        batch = batch.filter(
-            F.assert_true(F.col(name).isNotNull(), f"A row of the batch has no {name}.").isNull()
-        )
-    return first_rows(batch, key, [F.desc(STAMP), *tie_break])
+    # The check is part of the sort key: as a filter it would be pushed down to rejected rows.
+    complete = reduce(and_, [F.col(name).isNotNull() for name in required])
+    refusal = F.raise_error(f"A row of the batch has a null in one of {required}.")
+    latest = F.when(complete, F.col(STAMP)).otherwise(refusal).desc()
+    return first_rows(batch, key, [latest, *tie_break])
 
 
 def upsert(table: Table, batch: DataFrame, tie_break: Columns = ()) -> None:

@@ -57,42 +57,42 @@ class Inputs:
 
 
 class Extraction:
-    """Parses the chosen ``feeds`` once, side by side, and offers what follows from them."""
+    """Parses the chosen ``feeds`` once, side by side, and offers what follows from them.
+
+    ``manifest`` says where each file went and ``feeds`` holds each feed as extracted. If both
+    LinkedIn feeds were read, ``verdicts`` says which are corrupt.
+    """
 
     def __init__(self, inputs: Inputs, feeds: Collection[str] = ALL_FEEDS):
         self.inputs = inputs
         self.spark = inputs.files.sparkSession
         self.runs = inputs.files.select("run_date").distinct()
         fetched = [feed for feed in feeds if feed in API_FEEDS and inputs.responses is not None]
-        (self.manifest, self.feeds), *extracts = concurrently(
+        (self.manifest, self.feeds, self.verdicts), *extracts = concurrently(
             self.spark,
             partial(self._read_exports, [feed for feed in feeds if feed in LAYOUTS]),
             *[partial(self._read_replies, feed) for feed in fetched],
         )
         self.feeds.update(zip(fetched, extracts, strict=True))
 
-    def _read_exports(self, feeds: list[str]) -> tuple[DataFrame, dict[str, Extract]]:
+    def _read_exports(
+        self, feeds: list[str]
+    ) -> tuple[DataFrame, dict[str, Extract], DataFrame | None]:
         files = self.inputs.files
         manifest = routing.route(files, self.inputs.brands, self.inputs.accounts)
         manifest = materialize(manifest, "manifest")
         jobs = [partial(extract_export, files, manifest, LAYOUTS[feed]) for feed in feeds]
-        return manifest, dict(zip(feeds, concurrently(self.spark, *jobs), strict=True))
+        extracts = dict(zip(feeds, concurrently(self.spark, *jobs), strict=True))
+        if not extracts.keys() >= set(LINKEDIN_FEEDS):
+            return manifest, extracts, None
+        verdicts = checks.judge_exports(*[extracts[feed].rows for feed in LINKEDIN_FEEDS])
+        return manifest, extracts, materialize(verdicts, "verdicts")
 
     def _read_replies(self, feed: str) -> Extract:
         expected = instagram.account_runs(self.inputs.accounts, self.runs)
         return API_FEEDS[feed](self.inputs.responses, expected)
 
     @property
-    def _checks_linkedin(self) -> bool:
-        return all(feed in self.feeds for feed in LINKEDIN_FEEDS)
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """Which LinkedIn feeds are corrupt and which accounts are discarded for it."""
-        feeds = [self.feeds[feed].rows for feed in LINKEDIN_FEEDS]
-        return materialize(checks.judge_exports(*feeds), "verdicts")
-
-    @cached_property
     def _discarded(self) -> DataFrame:
         return self.verdicts.filter("discarded").select(*ACCOUNT_RUN)
 
@@ -124,7 +124,7 @@ class Extraction:
         """Everything that went wrong with the feeds that were read."""
         found = [routing.routing_issues(self.manifest)]
         found += [extract.issues for extract in self.feeds.values()]
-        if self._checks_linkedin:
+        if self.verdicts is not None:
             corrupt = self.verdicts.filter("corrupt").groupBy(*ACCOUNT_RUN)
             corrupt = corrupt.agg(F.array_sort(F.collect_list("feed")).alias("feeds"))
             missing = self.linkedin_status.filter(F.col("linkedin_status").startswith("no_"))
@@ -137,17 +137,17 @@ class Extraction:
         """Files of unknown accounts, rows with bad dates and the feeds of discarded accounts."""
         found = [held_back(routing.unregistered(self.manifest), "export_files", "unknown_account")]
         found += [extract.held for extract in self.feeds.values() if extract.held is not None]
-        if self._checks_linkedin:
+        if self.verdicts is not None:
             for feed in LINKEDIN_FEEDS:
                 rows = self.feeds[feed].rows.join(self._discarded, ACCOUNT_RUN, "left_semi")
                 found.append(held_back(rows, feed, "corrupt_export"))
         return union_all(found)
 
-    def record(self, warehouse: Warehouse, *more_issues: DataFrame) -> None:
-        """Write the issues, with those of later stages, and the held-back rows."""
+    def record(self, warehouse: Warehouse) -> None:
+        """Write the issues and the held-back rows."""
         concurrently(
             self.spark,
-            partial(record_issues, warehouse, self.inputs.accounts, self.issues(), *more_issues),
+            partial(record_issues, warehouse, self.inputs.accounts, self.issues()),
             partial(quarantine, warehouse, self.held()),
         )
 

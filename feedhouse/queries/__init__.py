@@ -6,7 +6,12 @@ shared checkpoint folder. None changes its inputs.
 
 from datetime import datetime
 
+from feedhouse.models import Models, offline
+
 # Defaults for the sample data: its embedding size and the times its batches are stamped with.
 EMBEDDING_SIZE = 32
 FEED_RUN_TIME = datetime(2026, 3, 6)
 MIGRATION_RUN_TIME = datetime(2026, 2, 1)
+
+# Posts that carry an embedding and a label reply need no model: their own answers are replayed.
+RECORDED_ANSWERS = Models(offline.replay, EMBEDDING_SIZE)

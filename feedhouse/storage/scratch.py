@@ -27,12 +27,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/feedhouse-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the written result.
+def materialize(frame: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the written result, in ``spark`` if given.
 
     This cuts lineage and pins the answers of models and services. Unlike ``checkpoint()`` it also
     gives later steps column pruning, filter pushdown and a true size for choosing joins.
     """
-    folder = new_folder(frame.sparkSession, purpose)
+    spark = spark or frame.sparkSession
+    folder = new_folder(spark, purpose)
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -59,10 +59,10 @@ class Table:
             changes = first_rows(changes, self.key, [F.desc("_write")])
         return changes.filter(~F.col("_removed")).select(*self.schema.names).unionByName(untouched)
 
-    def create(self) -> None:
-        """Write the table empty and typed, unless it exists."""
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Write the table with ``rows``, or empty and typed, unless it exists."""
         if not self.history():
-            self.replace(empty(self.spark, self.schema))
+            self.replace(empty(self.spark, self.schema) if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -41,3 +41,14 @@ class Warehouse:
     def table(self, name: str, schema: StructType, *key: str) -> Table:
         """The table ``name``, which reads as empty until it is first written."""
         return Table(self.spark, self.path(name), schema, key)
+
+    @property
+    def facts(self) -> dict[str, Table]:
+        """The fact tables by name."""
+        return {"metrics": self.metrics, "posts": self.posts, "terms": self.terms}
+
+    @property
+    def label_tables(self) -> dict[str, Table]:
+        """The three label lists by kind."""
+        tables = (self.formats, self.content_pillars, self.strategy_pillars)
+        return dict(zip(schemas.LABEL_KINDS, tables, strict=True))
