@@ -21,8 +21,8 @@ def is_json_object(text: Column) -> Column:
 def whole_number(member: Column) -> Column:
     """The bigint in a variant that holds a whole number or a string of digits, else null."""
     text = F.to_json(member)
-    number = F.regexp_extract(text, r"\A-?\d[\d.eE+-]*\z", 0).try_cast("decimal(38,18)")
-    digits = F.regexp_extract(text, r'\A"(\d+)"\z', 1)
+    number = F.when(text.rlike(r"\A-?\d"), text).try_cast("decimal(38,18)")
+    digits = F.when(text.rlike(r'\A"\d+"\z'), F.btrim(text, F.lit('"')))
     return F.coalesce(
         F.when(number == F.floor(number), number).try_cast("bigint"), digits.try_cast("bigint")
     )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_NUMBER = r"\A *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *\z"
+DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 BIGINT_LIMIT = 2.0**63
 
 
@@ -21,7 +21,7 @@ def counter(value: Column) -> Column:
 
 def parse_number(cell: Column) -> Column:
     """The finite decimal number in a text cell; null for cells like ``N/A`` or ``1,204``."""
-    return finite(F.regexp_extract(cell, DECIMAL_NUMBER, 1).try_cast("double"))
+    return finite(F.when(cell.rlike(DECIMAL_NUMBER), cell).cast("double"))
 
 
 def engagement_rate(engagements: Column, impressions: Column) -> Column:

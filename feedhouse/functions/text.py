@@ -19,17 +19,19 @@ def has_content(text: Column) -> Column:
     return text.isNotNull() & text.rlike(f"[^{SPACE}]")
 
 
+def _without_markup(text: Column) -> Column:
+    unlinked = F.regexp_replace(F.lower(text), f"http[^{SPACE}]+", "")
+    return F.regexp_replace(unlinked, f"@{WORD_CHARACTER}+|#(?={WORD_CHARACTER})", "")
+
+
 def clean_text(text: Column) -> Column:
     """Lower-case text without links, mentions or hash signs; other non-letters become spaces."""
-    text = F.lower(text)
-    for noise in (f"http[^{SPACE}]+", f"@{WORD_CHARACTER}+", f"#(?={WORD_CHARACTER})"):
-        text = F.regexp_replace(text, noise, "")
-    return F.regexp_replace(text, f"[^{LETTERS}{SPACE}]", " ")
+    return F.regexp_replace(_without_markup(text), f"[^{LETTERS}{SPACE}]", " ")
 
 
 def words(text: Column, stop_words: Collection[str] = ()) -> Column:
     """The words of two or more letters in the cleaned ``text``, in order, less the stop words."""
-    found = F.regexp_extract_all(clean_text(text), F.lit(f"[{LETTERS}]{{2,}}"), 0)
+    found = F.regexp_extract_all(_without_markup(text), F.lit(f"[{LETTERS}]{{2,}}"), 0)
     return F.filter(found, lambda word: ~word.isin(*stop_words)) if stop_words else found
 
 

@@ -2,7 +2,7 @@
 
 This is the Voronoi partitioning of Lu, Shen, Chen and Ooi, "Efficient processing of k nearest
 neighbor joins using MapReduce" (2012), applied again inside every cell that is still too large.
-The centres stay in a DataFrame and meet their points by co-grouping; nothing is broadcast.
+The centres stay in a DataFrame and meet their points by co-grouping, however many there are.
 """
 
 from collections.abc import Callable
@@ -12,16 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.partitioning import map_blocks
+from feedhouse.operators.partitioning import attach, map_blocks
 from feedhouse.storage.scratch import materialize
 
-# The first split is fine, to separate topics; later ones only have to bound the size.
-FIRST_FAN_OUT = 64
+# The first split aims at small cells, to separate topics; later ones only have to bound the size.
+FIRST_SPLIT_FINENESS = 12
+LATER_SPLIT_FINENESS = 3
 MAX_FAN_OUT = 256
 MAX_DEPTH = 16
 SAMPLE_PER_CENTRE = 48
@@ -36,48 +37,61 @@ def split_cells(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Move ``points`` down to cells of at most ``cell_size`` candidates.
 
-    Points have a starting ``cell``, a ``key`` that spreads evenly, a ``vector`` and, if they are
-    candidates, an ``id``. ``place`` turns vectors into Euclidean positions. Returns the points in
-    their final cells and the centres of each level of splits.
+    Points have a starting ``cell``, a unique ``key``, a ``vector`` and, if they are candidates, an
+    ``id``. ``place`` turns vectors into Euclidean positions. Returns all points in their final
+    cells and the centres of each level of splits. A sample only decides where the centres lie.
     """
+    settled: list[DataFrame] = []
     levels: list[DataFrame] = []
     while len(levels) < MAX_DEPTH:
         candidates = points.filter(F.col("id").isNotNull())
         crowded = candidates.groupBy("cell").count().filter(F.col("count") > cell_size)
         if crowded.isEmpty():
             break
-        fewest = 0 if levels else FIRST_FAN_OUT
-        fan_out = F.greatest(F.ceil(2 * F.col("count") / cell_size), F.lit(fewest))
-        crowded = crowded.withColumn("fan_out", F.least(fan_out, F.lit(MAX_FAN_OUT)))
+        fineness = LATER_SPLIT_FINENESS if levels else FIRST_SPLIT_FINENESS
+        fan_out = F.least(F.ceil(fineness * F.col("count") / cell_size), F.lit(MAX_FAN_OUT))
         sampled = F.pmod(F.xxhash64("key", "cell"), "count") < F.col("fan_out") * SAMPLE_PER_CENTRE
-        sample = candidates.join(materialize(crowded, "crowded-cells"), "cell").filter(sampled)
-        centres = sample.groupBy("cell").applyInArrow(
-            lambda rows: _fit_centres(rows, place), "cell string, child string, centre array<double>"
+        centres = (
+            attach(candidates, crowded.withColumn("fan_out", fan_out), ["cell"])
+            .filter(sampled)
+            .groupBy("cell")
+            .applyInArrow(
+                lambda sample: _fit_centres(sample, place),
+                "cell string, child string, centre array<double>",
+            )
         )
         centres = materialize(centres, "cell-centres")
-        moved = _with_centres(points, centres, partial(_move_down, place=place), points.schema)
-        stayed = points.join(centres, "cell", "left_anti")
-        points = materialize(moved.unionByName(stayed), "cell-points")
+        stayed, points = _step_down(points, centres, partial(_move, place=place), points.schema)
+        settled.append(stayed)
         levels.append(centres)
-    return points, levels
+    return union_all([*settled, points]), levels
 
 
 def cells_in_reach(queries: DataFrame, levels: list[DataFrame], place: Place) -> DataFrame:
     """One row per query and final cell that may hold a position within the query's ``reach``.
 
-    ``queries`` enter with the ``cell`` they had before :func:`split_cells`.
+    ``queries`` enter with the ``cell`` they had before :func:`split_cells`. Those whose cell was
+    never split have nowhere else to look and give no rows.
     """
     opened_schema = schemas.schema(queries.schema, children=ArrayType(schemas.STRING))
     visits = []
     for centres in levels:
-        visits.append(queries.join(centres, "cell", "left_anti"))
-        opened = _with_centres(queries, centres, partial(_open, place=place), opened_schema)
-        opened = materialize(opened, "cell-visits")
+        arrived, opened = _step_down(queries, centres, partial(_open, place=place), opened_schema)
+        visits.append(arrived)
         queries = opened.withColumn("cell", F.explode("children")).drop("children")
-    return union_all([*visits, queries])
+    return union_all([*visits[1:], queries])
 
 
-_with_centres = partial(map_blocks, key="cell", salt="key", block_rows=BLOCK_ROWS)
+def _step_down(
+    rows: DataFrame,
+    centres: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of cells that ``centres`` does not split, and what ``work`` makes of the others."""
+    split = rows.join(centres, "cell", "left_semi")
+    done = map_blocks(split, centres, work, schema, key="cell", salt="key", block_rows=BLOCK_ROWS)
+    return rows.join(centres, "cell", "left_anti"), materialize(done, "cell-step")
 
 
 def _gaps(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -102,7 +116,7 @@ def _fit_centres(sample: pa.Table, place: Place) -> pa.Table:
     return pa.table({"cell": [cell] * len(centres), "child": children, "centre": centres.tolist()})
 
 
-def _move_down(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
+def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     points, children = points.sort_by("key"), children.sort_by("child")
     centres = matrix_of(children["centre"])
     gaps = _gaps(place(points["vector"]), centres)

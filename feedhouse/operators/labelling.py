@@ -42,7 +42,7 @@ def with_label_names(posts: DataFrame, accounts: DataFrame, labels: DataFrame) -
         options, key = labels_of_kind(labels, kind), [f"{kind}_id"]
         if kind == "strategy_pillar":
             options, key = options.join(accounts, "brand_id"), ["account_id", *key]
-        posts = posts.join(options.select(*key, f"{kind}_name"), key, "left")
+        posts = attach(posts, options.select(*key, f"{kind}_name"), key, "left")
     return posts
 
 
@@ -102,7 +102,7 @@ def with_prompts(posts: DataFrame, neighbours: DataFrame, options: DataFrame) ->
         _block(POST_TITLE, "post_text"),
         _block(CONTEXT_TITLE, "context"),
     )
-    described = with_context(posts, neighbours).join(options, "account_id")
+    described = attach(with_context(posts, neighbours), options, ["account_id"])
     return described.select(*posts.columns, body.alias("prompt_body"))
 
 

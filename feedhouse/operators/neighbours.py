@@ -26,7 +26,7 @@ from feedhouse.functions.keys import fingerprint, group_key
 from feedhouse.functions.vectors import is_zero
 from feedhouse.operators.cells import Place, cells_in_reach, split_cells
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.partitioning import attach, map_blocks
+from feedhouse.operators.partitioning import map_blocks
 from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
@@ -34,8 +34,9 @@ from feedhouse.storage.scratch import materialize
 DECIMALS = 6
 PRECISION = 10.0**-DECIMALS
 UNLIMITED = 1e300
-QUERY_BLOCK_ROWS = 4096
-DISTANCES_IN_MEMORY = 2**18
+HOME_BLOCK_ROWS = 2048
+FAR_BLOCK_ROWS = 16384
+DISTANCES_IN_CACHE = 2**17
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Metric:
 
     place: Place
     between: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    span: Callable[[Column], Column]
+    span: Callable
 
 
 def _cosine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -56,7 +57,7 @@ def _euclidean(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(left.T, right.T, strict=True)))
 
 
-COSINE = Metric(unit_rows, _cosine, lambda distance: F.sqrt(2 * distance))
+COSINE = Metric(unit_rows, _cosine, lambda distance: (2 * distance) ** 0.5)
 EUCLIDEAN = Metric(matrix_of, _euclidean, lambda distance: distance)
 
 
@@ -106,9 +107,9 @@ def nearest(
     distinct = asked.select("_root", "_family", "_vector", "_key").dropDuplicates(["_key"])
     distinct = distinct.toDF("root", "family", "vector", "key").withColumn("cell", F.col("root"))
     points = materialize(union_all([distinct, _thin(offered, k, exclusive)]), "search-points")
-    found = _search(points, k, metric, search).withColumnRenamed("key", "_key")
-    neighbours = F.coalesce("neighbours", F.array()).alias("neighbours")
-    return attach(asked, found, ["_key"], "left").select(*queries.columns, "cell", neighbours)
+    found = materialize(_search(points, k, metric, search), "neighbours")
+    answered = asked.join(found.withColumnRenamed("key", "_key"), "_key")
+    return answered.select(*queries.columns, "cell", "neighbours")
 
 
 def _set_zero_queries_apart(asked: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,25 +145,25 @@ def _search(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFr
     hits = schemas.schema(
         distance=ArrayType(schemas.DOUBLE), neighbour_id=ArrayType(points.schema["id"].dataType)
     )
+    pairs = F.arrays_zip(*hits.names)
 
-    def visit(visitors: DataFrame, *keep: str) -> DataFrame:
+    def visit(visitors: DataFrame, work: Callable, block_rows: int, *keep: str) -> DataFrame:
         return map_blocks(
             visitors,
             candidates,
-            partial(_search_cell, k=k, metric=metric),
+            partial(work, k=k, metric=metric),
             schemas.schema(visitors.select(*keep).schema, hits),
             key="cell",
             salt="key",
-            block_rows=QUERY_BLOCK_ROWS,
+            block_rows=block_rows,
         )
 
     unlimited = queries.withColumn("limit", F.lit(UNLIMITED))
-    pairs = F.arrays_zip("distance", "neighbour_id")
     if not levels:
-        at_home = visit(unlimited, "key", "cell")
+        at_home = visit(unlimited, _search_cell, HOME_BLOCK_ROWS, "key", "cell")
         return at_home.select("key", "cell", F.sort_array(pairs).alias("neighbours"))
 
-    at_home = queries.join(visit(unlimited, "key"), "key", "left")
+    at_home = visit(unlimited, _search_cell, HOME_BLOCK_ROWS, *queries.columns)
     at_home = materialize(at_home, "search-home")
     worst = F.when(F.array_size("distance") == k, F.array_max("distance") + PRECISION)
     travellers = (
@@ -172,55 +173,72 @@ def _search(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFr
         .drop("root", *hits.names)
     )
     visits = cells_in_reach(travellers, levels, metric.place).filter(F.col("cell") != F.col("home"))
-    abroad = visit(visits.drop("home", "reach"), "key").select("key", F.inline(pairs))
+    abroad = visit(visits.drop("home", "reach"), _search_far_cell, FAR_BLOCK_ROWS, "key")
     abroad = (
-        first_rows(abroad, ["key"], hits.names, k)
+        first_rows(abroad.select("key", F.inline(pairs)), ["key"], hits.names, k)
         .groupBy("key")
         .agg(F.collect_list(F.struct(*hits.names)).alias("abroad"))
     )
-    merged = F.sort_array(F.flatten(F.array_compact(F.array(pairs, "abroad"))))
+    merged = F.sort_array(F.concat(pairs, F.coalesce("abroad", F.array())))
     return at_home.join(abroad, "key", "left").select(
         "key", "cell", F.slice(merged, 1, k).alias("neighbours")
     )
 
 
+def _strips(queries: int, candidates: int) -> list[slice]:
+    """Runs of queries whose distances to all candidates fit the processor's cache."""
+    step = max(1, DISTANCES_IN_CACHE // candidates)
+    return [slice(start, start + step) for start in range(0, queries, step)]
+
+
+def _search_far_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Most visitors find nothing, so a quick pass in single precision sends those away first."""
+    hopeful = np.zeros(len(queries), bool)
+    if len(candidates):
+        asking, offered = metric.place(queries["vector"]), metric.place(candidates["vector"])
+        own, theirs = (asking**2).sum(axis=1), (offered**2).sum(axis=1)
+        left = np.column_stack([asking, np.ones(len(asking))]).astype(np.float32)
+        right = np.vstack([-2 * offered.T, theirs]).astype(np.float32)
+        least = [(left[rows] @ right).min(axis=1) for rows in _strips(len(asking), len(offered))]
+        error = 4 * len(right) * np.finfo(np.float32).eps * (own + theirs.max())
+        closest = np.sqrt(np.maximum(own + np.concatenate(least) - error, 0))
+        hopeful = ~(closest > metric.span(queries["limit"].to_numpy())) | np.isinf(closest)
+    return _search_cell(queries.filter(hopeful), candidates, k, metric)
+
+
 def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
-    """The queries that have candidates within their ``limit``, with the k nearest of those."""
+    """``queries`` with the k nearest of the candidates that lie within their ``limit``."""
     candidates = candidates.sort_by("id")
-    asking, offered = metric.place(queries["vector"]), metric.place(candidates["vector"])
-    limits = queries["limit"].to_numpy()
-    families = candidates["family"].drop_null().unique()
-    own = pc.index_in(queries["family"], families).fill_null(-1).to_numpy()
-    theirs = pc.index_in(candidates["family"], families).fill_null(-2).to_numpy()
-
-    counts, columns, distances = [], [], []
-    strip = max(1, DISTANCES_IN_MEMORY // len(offered))
-    for start in range(0, len(asking), strip):
-        rows = slice(start, start + strip)
-        between = metric.between(asking[rows], offered)
-        if len(families):
-            between[own[rows, None] == theirs] = np.inf
-        chosen = _choose(between, limits[rows], k)
-        counts.append(np.bincount(chosen // len(offered), minlength=len(between)))
-        columns.append(chosen % len(offered))
-        distances.append(between.ravel()[chosen])
-
-    counts = np.concatenate(counts)
-    rounded = np.abs(np.concatenate(distances).round(DECIMALS))
-    ids = candidates["id"].take(np.concatenate(columns))
-    return (
-        queries.append_column("distance", lists_of(rounded, counts))
-        .append_column("neighbour_id", lists_of(ids, counts))
-        .filter(counts > 0)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(queries) and len(candidates):
+        asking, offered = metric.place(queries["vector"]), metric.place(candidates["vector"])
+        limits = queries["limit"].to_numpy()
+        families = candidates["family"].drop_null().unique()
+        own = pc.index_in(queries["family"], families).fill_null(-1).to_numpy()
+        theirs = pc.index_in(candidates["family"], families).fill_null(-2).to_numpy()
+        for strip in _strips(len(asking), len(offered)):
+            between = metric.between(asking[strip], offered)
+            if len(families):
+                between[own[strip, None] == theirs] = np.inf
+            rows, columns, distances = _choose(between, limits[strip], k)
+            found.append((rows + strip.start, columns, distances))
+
+    rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
+    counts = np.bincount(rows, minlength=len(queries))
+    return queries.append_column("distance", lists_of(distances, counts)).append_column(
+        "neighbour_id", lists_of(candidates["id"].take(columns), counts)
     )
 
 
-def _choose(distances: np.ndarray, limits: np.ndarray, k: int) -> np.ndarray:
-    """Flat indices of each row's k smallest distances within its limit; ties go to the left."""
-    close = distances <= limits[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > k)
-    if len(crowded):
-        order = np.rint(distances[crowded] * 10**DECIMALS)
-        order += np.arange(distances.shape[1]) / distances.shape[1]
-        close[crowded] &= order <= np.partition(order, k - 1, axis=1)[:, [k - 1]]
-    return np.flatnonzero(close)
+def _choose(between: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Row, column and rounded value of each row's k smallest entries; ties go to the left."""
+    width, lanes = between.shape[1], 8 * k
+    if width >= lanes:
+        # Each lane's minimum is a different entry, so the k-th of them bounds the row's k-th.
+        minima = between[:, : width - width % lanes].reshape(len(between), -1, lanes).min(axis=1)
+        limits = np.minimum(limits, np.partition(minima, k - 1)[:, k - 1] + PRECISION)
+    rows, columns = np.divmod(np.flatnonzero(between <= limits[:, None]), width)
+    values = np.abs(between[rows, columns].round(DECIMALS))
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    best = np.lexsort((values, rows))[rank < k]
+    return rows[best], columns[best], values[best]

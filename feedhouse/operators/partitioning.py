@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 from feedhouse.storage.scratch import materialize
 
 
+def full_width(spark: SparkSession) -> int:
+    """Enough partitions to keep every core busy."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash-partition by ``keys`` at full width; adaptive execution will not merge the parts."""
-    spark = frame.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(full_width(frame.sparkSession), *keys)
 
 
 def widen(frame: DataFrame) -> DataFrame:
@@ -26,13 +30,22 @@ def widen(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key summary back to its rows in a way that lets Spark split a hot key.
+def sized(summary: DataFrame) -> DataFrame:
+    """``summary`` ready to be joined to rows that may have a hot key.
 
-    Adaptive execution only splits a skewed join whose two sides come straight from a shuffle.
-    A summary is already partitioned by the key, so it has to be rebalanced to qualify.
+    If its estimated size is under the session's broadcast threshold, Spark broadcasts it as it is.
+    Otherwise it is written out. Spark then broadcasts it if its true size allows, and if not can
+    split the hot key's partition, which it never does for a join fed straight by an aggregation.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    estimate = summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = summary.sparkSession._jsparkSession.sessionState().conf()
+    small = int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return summary if small else materialize(summary, "summary")
+
+
+def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a per-key summary to its rows without piling a hot key into one task."""
+    return rows.join(sized(summary), list(on), how)
 
 
 def map_blocks(
@@ -48,18 +61,13 @@ def map_blocks(
     """Call ``work(block, shared)`` on blocks of about ``block_rows`` rows with one ``key``.
 
     Each key is salted by the ``salt`` column into as many blocks as it needs, and each block gets
-    all of the key's ``shared`` rows, whose number the caller must bound. Keys without shared rows
-    are skipped. ``rows`` is read twice and should be cheap to scan.
+    all of the key's ``shared`` rows, whose number the caller must bound. ``rows`` is read twice
+    and should be cheap to scan.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    sizes = materialize(sizes.join(shared, key, "left_semi"), "block-counts")
+    sizes = sized(rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")))
     left = rows.join(sizes, key).withColumn("_block", F.pmod(F.xxhash64(salt), "_blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     right = shared.join(sizes, key).withColumn("_block", every_block)
-    left, right = (
-        spread(side.drop("_blocks"), key, "_block").groupBy(key, "_block")
-        for side in (left.toDF(*left.columns), right.toDF(*right.columns))
-    )
     result = to_arrow_schema(schema)
 
     def run(block: pa.Table, others: pa.Table) -> pa.Table:
@@ -67,4 +75,17 @@ def map_blocks(
             return result.empty_table()
         return work(block, others).select(result.names).cast(result)
 
-    return left.cogroup(right).applyInArrow(run, schema)
+    return cogroup(left.drop("_blocks"), right.drop("_blocks"), [key, "_block"], run, schema)
+
+
+def cogroup(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``work`` on the rows that the two sides have for each key, which must be few enough."""
+    # Renaming gives the columns new identities, in case both sides stem from the same frame.
+    left, right = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (left, right))
+    return left.cogroup(right).applyInArrow(lambda first, second: work(first, second), schema)

@@ -57,7 +57,7 @@ def propagate_pillars(posts: DataFrame, stored: DataFrame, labels: DataFrame, si
     pillars = labels_of_kind(labels, "content_pillar")
     known = _first_stored(stored.join(pillars, "content_pillar_id", "left_semi"), "content_pillar_id")
     seeds = attach(_identified(with_vectors(posts, size)), known, ["identity"])
-    lists = materialize(neighbourhoods(posts, size).select("post_id", "neighbours"), "neighbours")
+    lists = neighbourhoods(posts, size)
     edges = lists.select("post_id", F.inline("neighbours"))
     reached = spread_labels(edges, seeds.withColumnRenamed("content_pillar_id", "label"))
     return lists.join(reached, "post_id", "left").select(

@@ -117,7 +117,7 @@ class TermModel:
         raw = F.col("occurrences") * F.col("idf")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("post_id")))
         return (
-            self.counts.join(self.vocabulary, [*self.group, "term"])
+            self.counts.join(self.vocabulary, ["term", *self.group])
             .withColumn("weight", raw / length)
             .withColumn("contribution", F.col("weight") * F.col("engagement_rate"))
         )

@@ -17,29 +17,38 @@ from feedhouse.channels.routing import FILE
 from feedhouse.functions.csv_text import csv_cells, csv_records
 from feedhouse.functions.dates import ISO_DAY, utc_time
 from feedhouse.operators.issues import as_issues
+from feedhouse.operators.partitioning import full_width
+from feedhouse.sources.xls import read_xls
 from feedhouse.sources.xlsx import Sheet, read_xlsx
 
 Decoder = Callable[[bytes], list[Sheet]]
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"
 DECODED = schemas.schema(sheets=schemas.WORKBOOK, read_error=schemas.STRING)
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
 ZIP_SIGNATURE = b"PK\x03\x04"
 
 
 def list_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Path, size, modification time and content of each file; unused content is not read."""
-    reader = spark.readStream if streaming else spark.read
+    """The run, path, size, modification time and content of each file.
+
+    A filter on the run or the time is applied to the listing, so the other files stay unopened.
+    """
+    reader = spark.readStream.options(**ANY_AGE) if streaming else spark.read
     reader = reader.format("binaryFile").schema(LISTING).option("recursiveFileLookup", True)
-    modified_at = utc_time(F.col("modificationTime"))
-    dated_folder = F.try_to_date(F.regexp_extract("path", rf"/({ISO_DAY})/[^/]+\z", 1))
-    return reader.load(folder).select(
-        F.coalesce(dated_folder, modified_at.cast("date")).alias("run_date"),
+    modified_at = utc_time(F.col("_metadata.file_modification_time"))
+    dated_folder = F.regexp_extract("_metadata.file_path", rf"/({ISO_DAY})/[^/]+\z", 1)
+    files = reader.load(folder).select(
+        F.coalesce(F.try_to_date(dated_folder), modified_at.cast("date")).alias("run_date"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "path",
         F.col("length").alias("file_bytes"),
         modified_at.alias("modified_at"),
         "content",
     )
+    # Spark budgets megabytes for opening a file, which makes a task of every few dozen exports.
+    return files.coalesce(4 * full_width(spark))
 
 
 def with_csv_text(files: DataFrame) -> DataFrame:
@@ -48,17 +57,14 @@ def with_csv_text(files: DataFrame) -> DataFrame:
     return files.withColumn("csv_text", F.when(F.col("file_name").contains(".csv"), text))
 
 
-def with_sheets(files: DataFrame, binary_decoder: Decoder | None = None) -> DataFrame:
+def with_sheets(files: DataFrame, binary_decoder: Decoder = read_xls) -> DataFrame:
     """:func:`list_files` with the ``sheets`` of each workbook, or else its ``read_error``.
 
-    The format is told from the content. Workbooks in the older binary format need a
-    ``binary_decoder``, for instance one built on ``xlrd``.
+    The format is told from the content: whatever is not ``.xlsx`` goes to ``binary_decoder``.
     """
 
     def decode(content: bytes) -> dict:
         decoder = read_xlsx if content.startswith(ZIP_SIGNATURE) else binary_decoder
-        if decoder is None:
-            return {"read_error": "Not in .xlsx format, and no other decoder was given."}
         try:
             return {"sheets": decoder(content)}
         except Exception as error:
@@ -69,18 +75,15 @@ def with_sheets(files: DataFrame, binary_decoder: Decoder | None = None) -> Data
         results = [None if content is None else decode(content) for content in contents.to_pylist()]
         return pa.array(results, to_arrow_type(DECODED))
 
-    content = F.col("content")
-    is_workbook = F.col("file_name").rlike(r"(?i)\.xls") | F.startswith(content, F.lit(ZIP_SIGNATURE))
-    with_result = files.withColumn("decoded", decoded(F.when(is_workbook, content)))
-    return with_result.select(*files.columns, "decoded.*")
+    zipped = F.startswith("content", F.lit(ZIP_SIGNATURE))
+    workbook = F.when(F.col("file_name").rlike(r"(?i)\.xls") | zipped, F.col("content"))
+    return files.withColumn("decoded", decoded(workbook)).select(*files.columns, "decoded.*")
 
 
-def read_exports(
-    spark: SparkSession, folder: str, binary_decoder: Decoder | None = None, streaming: bool = False
-) -> DataFrame:
-    """The folder in the shape that extraction reads, with a ``read_error`` where one occurred."""
-    files = with_sheets(with_csv_text(list_files(spark, folder, streaming)), binary_decoder)
-    return files.select(*schemas.EXPORT_FILES.names, "read_error")
+def as_exports(files: DataFrame, binary_decoder: Decoder = read_xls) -> DataFrame:
+    """:func:`list_files` in the shape that extraction reads, plus any ``read_error``."""
+    decoded = with_sheets(with_csv_text(files), binary_decoder)
+    return decoded.select(*schemas.EXPORT_FILES.names, "read_error")
 
 
 def reading_issues(files: DataFrame) -> DataFrame:

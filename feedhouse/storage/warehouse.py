@@ -42,6 +42,17 @@ class Warehouse:
         """The table ``name``, which reads as empty until it is first written."""
         return Table(self.spark, self.path(name), schema, key)
 
+    @property
+    def lookups(self) -> dict[str, Table]:
+        """The lookup tables by name."""
+        return {
+            "brands": self.brands,
+            "accounts": self.accounts,
+            **{f"{kind}s": table for kind, table in self.label_tables.items()},
+            "traffic_sources": self.traffic_sources,
+            "websites": self.websites,
+        }
+
     @property
     def facts(self) -> dict[str, Table]:
         """The fact tables by name."""

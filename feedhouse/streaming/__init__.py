@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedhouse.sources.drop_folder import ANY_AGE
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.warehouse import Warehouse
 
@@ -23,8 +24,7 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream. They are never moved or deleted."""
-    # By default the source ignores files that are a week older than the newest it has seen.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+    return spark.readStream.schema(schema).options(**ANY_AGE).parquet(folder)
 
 
 def start(
