@@ -4,7 +4,6 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,11 @@ from pyspark.sql import functions as F
 
 from feedhouse.models import Models, offline
 from feedhouse.models.ollama import ollama_models
-from feedhouse.operators.issues import record_issues
 from feedhouse.plans import audit, daily, database, migration, setup
 from feedhouse.plans.extraction import Inputs
+from feedhouse.plans.intake import gather
 from feedhouse.plans.lookups import Lookups
 from feedhouse.session import build_session
-from feedhouse.sources import drop_folder
 from feedhouse.sources.dataset import Dataset
 from feedhouse.sources.graph_api import GraphApi
 from feedhouse.sources.jdbc import Database
@@ -59,22 +57,14 @@ def migrate(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     return True
 
 
-def _live_inputs(options: argparse.Namespace, warehouse: Warehouse, data: Dataset) -> Inputs:
-    """The drop folder's pending runs; the files of finished runs are listed but not opened."""
-    listing = drop_folder.list_files(warehouse.spark, options.drop_folder)
-    pending = daily.pending_runs(listing, warehouse, options.run_time)
-    files = drop_folder.as_exports(listing.filter(F.col("run_date").isin(*pending)))
-    inputs = Inputs(materialize(files, "exports"), data["brands"], data["social_accounts"])
-    record_issues(warehouse, inputs.accounts, drop_folder.reading_issues(inputs.files))
-    if options.fetch_instagram and pending:
-        return replace(inputs, responses=GraphApi().fetch_run(inputs.accounts, max(pending)))
-    return inputs
-
-
 def sync(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Load every pending daily run."""
     data = Dataset(warehouse.spark, options.data)
-    inputs = _live_inputs(options, warehouse, data) if options.drop_folder else Inputs.of(data)
+    if options.drop_folder:
+        api = GraphApi() if options.fetch_instagram else None
+        inputs = gather(options.drop_folder, Lookups.of(data), warehouse, api, options.run_time)
+    else:
+        inputs = Inputs.of(data)
     labels, models = data["label_options"], _models(options)
     runs = daily.run_daily_sync(
         inputs, labels, data.stop_words(), warehouse, models, options.run_time

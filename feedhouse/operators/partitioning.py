@@ -68,14 +68,7 @@ def map_blocks(
     left = rows.join(sizes, key).withColumn("_block", F.pmod(F.xxhash64(salt), "_blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     right = shared.join(sizes, key).withColumn("_block", every_block)
-    result = to_arrow_schema(schema)
-
-    def run(block: pa.Table, others: pa.Table) -> pa.Table:
-        if not block.num_rows:
-            return result.empty_table()
-        return work(block, others).select(result.names).cast(result)
-
-    return cogroup(left.drop("_blocks"), right.drop("_blocks"), [key, "_block"], run, schema)
+    return cogroup(left.drop("_blocks"), right.drop("_blocks"), [key, "_block"], work, schema)
 
 
 def cogroup(
@@ -85,7 +78,14 @@ def cogroup(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Call ``work`` on the rows that the two sides have for each key, which must be few enough."""
+    """Call ``work`` on both sides' rows of each key of ``left``; they must fit in a task."""
+    result = to_arrow_schema(schema)
+
+    def run(first: pa.Table, second: pa.Table) -> pa.Table:
+        if not len(first):
+            return result.empty_table()
+        return work(first, second).select(result.names).cast(result)
+
     # Renaming gives the columns new identities, in case both sides stem from the same frame.
     left, right = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (left, right))
-    return left.cogroup(right).applyInArrow(lambda first, second: work(first, second), schema)
+    return left.cogroup(right).applyInArrow(run, schema)

@@ -31,6 +31,7 @@ class Warehouse:
         self.quarantine = self.table("quarantine", schemas.QUARANTINE, "record_id")
         self.runs = self.table("runs", schemas.RUNS, "run_date")
         self.run_report = self.table("run_report", schemas.RUN_REPORT, "run_date", "code")
+        self.api_log = self.table("api_log", schemas.API_RESPONSES, "response_id")
         self.manifest = self.table("manifest", schemas.MANIFEST, "route_id")
         self.file_ledger = self.table("file_ledger", schemas.FILE_LEDGER, "run_date", "file_name")
 
