@@ -129,24 +129,37 @@ def extract_export(files: DataFrame, manifest: DataFrame, layout: Layout) -> Ext
     )
 
 
-def header_drift(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
-    """The headers that a chosen file is ``missing`` and those that are ``unknown`` here."""
+def _drift(tables: DataFrame, found: Column, layout: Layout, *keep: str) -> DataFrame:
     expected = F.lit(layout.headers)
-    found = F.filter("header", lambda name: name != "")
     problems = F.create_map(
         F.lit("missing"),
         F.array_except(expected, found),
         F.lit("unknown"),
         F.array_except(found, expected),
     )
-    return (
+    return tables.select(*ACCOUNT_RUN, *keep, F.explode(problems)).select(
+        *ACCOUNT_RUN,
+        F.lit(layout.feed).alias("feed"),
+        F.explode("value").alias("header"),
+        F.col("key").alias("problem"),
+        *keep,
+    )
+
+
+def header_drift(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
+    """The headers that a chosen file is ``missing`` and those that are ``unknown`` here."""
+    found = F.filter("header", lambda name: name != "")
+    return _drift(_tables(files, manifest, layout), found, layout, "file_name")
+
+
+def daily_sheet_drift(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
+    """:func:`header_drift` over the date and total columns of all an account's sheets together."""
+    name = F.col("name")
+    counts = name.rlike("(?i)total") | (name == layout.date_header)
+    headers = (
         _tables(files, manifest, layout)
-        .select(*ACCOUNT_RUN, "file_name", F.explode(problems).alias("problem", "headers"))
-        .select(
-            *ACCOUNT_RUN,
-            F.lit(layout.feed).alias("feed"),
-            F.explode("headers").alias("header"),
-            "problem",
-            "file_name",
-        )
+        .select(*ACCOUNT_RUN, F.explode_outer("header").alias("name"))
+        .groupBy(*ACCOUNT_RUN)
+        .agg(F.collect_set(F.when(counts, name)).alias("found"))
     )
+    return _drift(headers, F.col("found"), layout)

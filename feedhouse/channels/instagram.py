@@ -180,9 +180,11 @@ def walk_pages(responses: DataFrame, expected: DataFrame) -> DataFrame:
     reached = materialize(follow_chains(pages, OBJECT_RUN, FIRST_PAGE), "instagram-walks")
     at_end = F.col("link") == NO_MORE_PAGES
     complete = reached.filter(at_end).select(*OBJECT_RUN, F.lit(True).alias("listing_complete"))
+    walks = expected.join(complete, OBJECT_RUN, "left").fillna({"listing_complete": False})
+    first = walks.withColumns({"link": F.lit(FIRST_PAGE), "position": F.lit(1), "offset": F.lit(0)})
+    later = attach(reached.filter(~at_end & (F.col("position") > 1)), walks, OBJECT_RUN)
     return (
-        attach(reached.filter(~at_end), expected.join(complete, OBJECT_RUN, "left"), OBJECT_RUN, "right")
-        .fillna({"link": FIRST_PAGE, "position": 1, "listing_complete": False})
+        first.unionByName(later)
         .join(pages, [*OBJECT_RUN, "link"], "left")
         .withColumnsRenamed({"position": "page_no", "size": "post_count"})
     )

@@ -1,4 +1,4 @@
-"""The command line: create, migrate, sync, check and publish a warehouse."""
+"""The command line: create, fill, check and publish a warehouse."""
 
 import argparse
 import logging
@@ -9,8 +9,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse import schemas
 from feedhouse.models import Models, offline
 from feedhouse.models.ollama import ollama_models
+from feedhouse.operators.conform import union_all
 from feedhouse.plans import audit, daily, database, migration, setup
 from feedhouse.plans.extraction import Inputs
 from feedhouse.plans.intake import gather
@@ -39,6 +41,12 @@ def _models(options: argparse.Namespace) -> Models:
     return ollama_models(options.model_server, options.embedding_model, options.chat_model)
 
 
+def _database(options: argparse.Namespace, warehouse: Warehouse) -> Database:
+    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    given = {name: value for name, value in login.items() if value}
+    return Database(warehouse.spark, options.url, given)
+
+
 def create(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Create the tables and load brands, accounts and label options."""
     setup.create_warehouse(warehouse, Lookups.of(Dataset(warehouse.spark, options.data)))
@@ -47,9 +55,17 @@ def create(options: argparse.Namespace, warehouse: Warehouse) -> bool:
 
 
 def migrate(options: argparse.Namespace, warehouse: Warehouse) -> bool:
-    """Move the legacy metrics, posts and terms into the warehouse."""
+    """Move the legacy metrics, posts and terms in, from the input tables or a database."""
     data = Dataset(warehouse.spark, options.data)
-    legacy = {target: data[f"legacy_{target}"] for target in warehouse.facts}
+
+    def read(target: str) -> DataFrame:
+        name = f"legacy_{target}"
+        if not options.url:
+            return data[name]
+        source = _database(options, warehouse)
+        return database.read_facts(source, target, schemas.INPUT_TABLES[name])
+
+    legacy = {target: read(target) for target in warehouse.facts}
     run_time = options.run_time or _now()
     outcome = migration.migrate(legacy, Lookups.of(data), warehouse, run_time, _models(options))
     totals = [F.sum(name).alias(name) for name in outcome.columns if name.endswith("_rows")]
@@ -57,6 +73,21 @@ def migrate(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     return True
 
 
+def adopt(options: argparse.Namespace, warehouse: Warehouse) -> bool:
+    """Fill the empty fact tables from a relational warehouse, under freshly computed keys."""
+    if not all(table.read().isEmpty() for table in warehouse.facts.values()):
+        print("Nothing was adopted: the warehouse already holds facts.")
+        return False
+    source = _database(options, warehouse)
+    stored = {
+        target: materialize(database.read_facts(source, target, table.schema), target)
+        for target, table in warehouse.facts.items()
+    }
+    outcomes = union_all(setup.rehash(warehouse, target, rows) for target, rows in stored.items())
+    _show("Stored rows", outcomes.groupBy("target", "outcome").count())
+    return True
+
+
 def sync(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Load every pending daily run."""
     data = Dataset(warehouse.spark, options.data)
@@ -91,9 +122,7 @@ def check(_: argparse.Namespace, warehouse: Warehouse) -> bool:
 
 def publish(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Bring a relational database up to date with the warehouse."""
-    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    given = {name: value for name, value in login.items() if value}
-    database.publish(Database(warehouse.spark, options.url, given), warehouse, options.since)
+    database.publish(_database(options, warehouse), warehouse, options.since)
     return True
 
 
@@ -118,7 +147,9 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--warehouse", required=True, help="folder of the warehouse")
         return own
 
-    creating, migrating, syncing, _, publishing = map(add, (create, migrate, sync, check, publish))
+    creating, migrating, adopting, syncing, _, publishing = map(
+        add, (create, migrate, adopt, sync, check, publish)
+    )
     for own in (creating, migrating, syncing):
         own.add_argument("--data", required=True, help="folder of the input tables")
     for own in (migrating, syncing):
@@ -130,8 +161,9 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--chat-model", default="qwen2.5:7b")
     syncing.add_argument("--drop-folder", help="read these files, not the recorded input tables")
     syncing.add_argument("--fetch-instagram", action="store_true", help="needs --drop-folder")
-    publishing.add_argument("--url", required=True, help="JDBC address of the database")
-    publishing.add_argument("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
+    for own in (migrating, adopting, publishing):
+        own.add_argument("--url", required=own is not migrating, help="JDBC address of a database")
+        own.add_argument("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
     publishing.add_argument("--since", type=_utc_time, help="send only facts stamped since then")
     return parser
 

@@ -20,7 +20,9 @@ def has_content(text: Column) -> Column:
 
 
 def _without_markup(text: Column) -> Column:
-    unlinked = F.regexp_replace(F.lower(text), f"http[^{SPACE}]+", "")
+    # Without a collation, lower-casing follows the locale of the JVM.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    unlinked = F.regexp_replace(lowered, f"http[^{SPACE}]+", "")
     return F.regexp_replace(unlinked, f"@{WORD_CHARACTER}+|#(?={WORD_CHARACTER})", "")
 
 

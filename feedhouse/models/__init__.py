@@ -6,10 +6,14 @@ from typing import NamedTuple
 
 
 class Prompt(NamedTuple):
-    """What the label model is asked about one post, and the reply that came with it, if any."""
+    """What the label model is asked about one post, and the reply that came with it, if any.
+
+    ``choices`` repeats the ids of the body's three lists, for models that can be held to them.
+    """
 
     instruction: str
     body: str
+    choices: tuple[tuple[int, ...], ...]
     recorded_reply: str | None = None
 
 

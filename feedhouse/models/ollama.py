@@ -4,6 +4,7 @@ import json
 import urllib.request
 from collections.abc import Callable, Sequence
 
+from feedhouse import schemas
 from feedhouse.models import Models, Prompt
 
 TIMEOUT_SECONDS = 300
@@ -17,6 +18,13 @@ def post_json(url: str, payload: dict) -> dict:
         return json.load(response)
 
 
+def _reply_schema(prompt: Prompt) -> dict:
+    """A JSON schema that lets the model name only ids that the post's account may use."""
+    lists = zip(schemas.LABEL_IDS, prompt.choices, strict=True)
+    members = {name: {"enum": list(ids) or [None]} for name, ids in lists}
+    return {"type": "object", "properties": members, "required": list(members)}
+
+
 def ollama_models(
     server: str,
     embedding_model: str,
@@ -34,7 +42,7 @@ def ollama_models(
             "model": chat_model,
             "system": prompt.instruction,
             "prompt": prompt.body,
-            "format": "json",
+            "format": _reply_schema(prompt),
             "stream": False,
             "options": {"temperature": temperature},
         }

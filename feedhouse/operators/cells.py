@@ -89,8 +89,8 @@ def _step_down(
     schema: StructType,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of cells that ``centres`` does not split, and what ``work`` makes of the others."""
-    split = rows.join(centres, "cell", "left_semi")
-    done = map_blocks(split, centres, work, schema, key="cell", salt="key", block_rows=BLOCK_ROWS)
+    blocks = {"key": "cell", "salt": "key", "block_rows": BLOCK_ROWS, "needs_shared": True}
+    done = map_blocks(rows, centres, work, schema, **blocks)
     return rows.join(centres, "cell", "left_anti"), materialize(done, "cell-step")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.operators.partitioning import attach
 from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
@@ -28,8 +29,8 @@ def follow_chains(
     if long_chains.isEmpty():
         return _walk_in_row(links, chain, start)
     long_chains = materialize(long_chains, "long-chains")
-    short = _walk_in_row(links.join(long_chains, chain, "left_anti"), chain, start)
-    long = _walk_by_doubling(links.join(long_chains, chain, "left_semi"), chain, start)
+    short = _walk_in_row(attach(links, long_chains, chain, "left_anti"), chain, start)
+    long = _walk_by_doubling(attach(links, long_chains, chain, "left_semi"), chain, start)
     return short.unionByName(long)
 
 

@@ -54,13 +54,16 @@ def with_replies(prompts: DataFrame, instruction: str, complete: Completer) -> D
     """``prompts`` with the model's ``label_reply`` to their ``prompt_body``; null if it failed."""
 
     @F.arrow_udf(schemas.STRING)
-    def reply(bodies: pa.Array, recorded: pa.Array) -> pa.Array:
-        pairs = zip(bodies.to_pylist(), recorded.to_pylist(), strict=True)
-        asked = [Prompt(instruction, body, earlier) for body, earlier in pairs]
+    def reply(bodies: pa.Array, choices: pa.Array, recorded: pa.Array) -> pa.Array:
+        rows = zip(bodies.to_pylist(), choices.to_pylist(), recorded.to_pylist(), strict=True)
+        asked = [
+            Prompt(instruction, body, tuple(map(tuple, lists)), earlier)
+            for body, lists, earlier in rows
+        ]
         replies = _answers(asked, partial(_complete_each, complete), PROMPTS_PER_CALL)
         return pa.array(replies, pa.string())
 
     recorded = F.col("label_reply") if "label_reply" in prompts.columns else F.lit(None)
     # The optimiser may repeat a deterministic function wherever its result is used.
     ask = reply.asNondeterministic()
-    return prompts.withColumn("label_reply", ask("prompt_body", recorded.cast("string")))
+    return prompts.withColumn("label_reply", ask("prompt_body", "choices", recorded.cast("string")))

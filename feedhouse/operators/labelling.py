@@ -57,23 +57,28 @@ def _block(title: str, text: Column | str) -> Column:
 
 
 def option_lists(accounts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per account, the three lists of options as prompt text."""
-    listing = _lines("label_id", F.concat_ws(" -> ", "label_id", "label_name"))
-    kind = F.col("label_kind")
-    formats, pillars = (
-        labels.filter(kind == shared).agg(listing).scalar() for shared in schemas.LABEL_KINDS[:2]
+    """Per account, the three lists of options as prompt text, and their ids as ``choices``."""
+    listing = F.struct(
+        _lines("label_id", F.concat_ws(" -> ", "label_id", "label_name")).alias("text"),
+        F.sort_array(F.collect_list("label_id")).alias("ids"),
     )
-    strategies = (
-        labels.filter(kind == "strategy_pillar")
-        .groupBy("brand_id")
-        .agg(listing.alias("strategies"), F.count("*").alias("count"))
+    formats, pillars, strategies = (
+        labels.filter(F.col("label_kind") == kind) for kind in schemas.LABEL_KINDS
     )
-    return attach(accounts, strategies, ["brand_id"], "left").select(
-        "account_id",
-        _block(FORMATS_TITLE, formats).alias("format_options"),
-        _block(CONTENT_TITLE, pillars).alias("content_options"),
-        _block(STRATEGY_TITLE, "strategies").alias("strategy_options"),
-        F.zeroifnull("count").cast("int").alias("strategy_count"),
+    own = strategies.groupBy("brand_id").agg(listing.alias("own"))
+    shared = {"formats": formats.agg(listing).scalar(), "pillars": pillars.agg(listing).scalar()}
+    own_ids = F.coalesce("own.ids", F.array())
+    return (
+        attach(accounts, own, ["brand_id"], "left")
+        .withColumns(shared)
+        .select(
+            "account_id",
+            _block(FORMATS_TITLE, "formats.text").alias("format_options"),
+            _block(CONTENT_TITLE, "pillars.text").alias("content_options"),
+            _block(STRATEGY_TITLE, "own.text").alias("strategy_options"),
+            F.array_size(own_ids).alias("strategy_count"),
+            F.array("formats.ids", "pillars.ids", own_ids).alias("choices"),
+        )
     )
 
 
@@ -103,7 +108,7 @@ def with_prompts(posts: DataFrame, neighbours: DataFrame, options: DataFrame) ->
         _block(CONTEXT_TITLE, "context"),
     )
     described = attach(with_context(posts, neighbours), options, ["account_id"])
-    return described.select(*posts.columns, body.alias("prompt_body"))
+    return described.select(*posts.columns, body.alias("prompt_body"), "choices")
 
 
 def parse_replies(posts: DataFrame, accounts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
-"""Small MLlib models over posts: label classifiers, an engagement predictor and topics."""
+"""Models learnt from posts: label classifiers, an engagement predictor and topics."""
 
 import math
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.text import words
@@ -18,10 +15,14 @@ from feedhouse.operators.partitioning import attach
 from feedhouse.storage.scratch import materialize
 
 SEED = 42
-WORD_BUCKETS = 2**16
 ROWS_PER_PARTITION = 500_000
 # An account's own average counts fully only once it has many more posts than this.
 ACCOUNT_PRIOR_POSTS = 5
+# Likewise for a word's own spread over the labels.
+WORD_PRIOR_POSTS = 5
+TELLING_DEVIATIONS = 2.5
+# A word that every post is taken to contain; its weights are the labels' prior odds.
+EVERY_POST = ""
 
 
 def split_of(target: Column) -> Column:
@@ -34,41 +35,63 @@ def split_of(target: Column) -> Column:
 
 
 def with_words(posts: DataFrame) -> DataFrame:
-    """``posts`` with the ``words`` that a :class:`LabelClassifier` reads."""
-    return posts.withColumn("words", words(F.coalesce("post_text", F.lit(""))))
+    """``posts`` with the distinct ``words`` that a :class:`LabelClassifier` reads."""
+    return posts.withColumn("words", F.array_distinct(words(F.coalesce("post_text", F.lit("")))))
 
 
 class LabelClassifier(NamedTuple):
-    """Naive Bayes over hashed words: one pass to fit, and a size that no vocabulary changes."""
+    """Naive Bayes over the words that tell labels apart, as a table of weights.
 
-    model: PipelineModel
+    Most words say nothing about a post's format, and there are so many of them that they drown
+    the few that do. A word therefore counts only if a G-test finds it unevenly spread.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> "LabelClassifier":
-        """Learn the bigint column ``label`` from ``words``."""
-        stages = [
-            StringIndexer(inputCol="_label", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-            NaiveBayes(smoothing=0.1),
-        ]
-        rows = examples.select("words", F.col(label).cast("string").alias("_label"))
-        return cls(Pipeline(stages=stages).fit(rows))
+        """Learn the column ``label`` from ``words``."""
+        examples = examples.select("words", F.col(label).alias("label_id"))
+        count, share, word = F.col("count"), F.col("share"), Window.partitionBy("word")
+        shares = examples.groupBy("label_id").count()
+        freedom, total = (shares.agg(of).scalar() for of in (F.count("*") - 1, F.sum(count)))
+        shares = shares.select("label_id", (count / total).alias("share"), freedom.alias("freedom"))
+        by_chance = F.col("freedom") + TELLING_DEVIATIONS * F.sqrt(2 * F.col("freedom"))
+        telling = (
+            examples.select("label_id", F.explode("words").alias("word"))
+            .groupBy("word", "label_id")
+            .count()
+            .transform(attach, shares, ["label_id"])
+            .withColumn("expected", F.sum(count).over(word) * share)
+            .withColumn("g", 2 * F.sum(count * F.log(count / F.col("expected"))).over(word))
+            .filter(F.col("g") > by_chance)
+            .select("word", "label_id", F.log1p(count / (WORD_PRIOR_POSTS * share)).alias("weight"))
+        )
+        weights = telling.union(shares.select(F.lit(EVERY_POST), "label_id", F.log(share)))
+        # Whole numbers add up the same in any order, so equal texts always get equal labels.
+        exact = weights.withColumn("weight", (F.col("weight") * 1e6).cast("bigint"))
+        return cls(materialize(exact, "word-weights"))
 
     @classmethod
-    def load(cls, path: str) -> "LabelClassifier":
+    def load(cls, spark: SparkSession, path: str) -> "LabelClassifier":
         """A classifier written by :meth:`save`."""
-        return cls(PipelineModel.load(path))
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
         """Write the classifier to a folder that does not exist yet."""
-        self.model.save(path)
-
-    def predict(self, posts: DataFrame) -> DataFrame:
-        """``posts`` with ``predicted_label_id``."""
-        indexer, hashing, bayes = self.model.stages
-        label_id = F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).cast("bigint")
-        scored = bayes.transform(hashing.transform(posts))
-        return scored.select(*posts.columns, label_id.alias("predicted_label_id"))
+        self.weights.write.parquet(path)
+
+    def predict(self, posts: DataFrame, key: str) -> DataFrame:
+        """``posts``, unique by ``key``, with ``predicted_label_id``; null if nothing was learnt."""
+        choices = (
+            posts.select(key, F.explode(F.array_append("words", EVERY_POST)).alias("word"))
+            .join(self.weights, "word")
+            .groupBy(key, "label_id")
+            .agg(F.sum("weight").alias("score"))
+            .groupBy(key)
+            .agg(F.max_by("label_id", F.struct("score", "label_id")).alias("predicted_label_id"))
+        )
+        return posts.join(choices, key, "left")
 
 
 class RatePredictor(NamedTuple):

@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from feedhouse.storage.scratch import materialize
 
+TASKS_PER_CORE = 3
+
 
 def full_width(spark: SparkSession) -> int:
-    """Enough partitions to keep every core busy."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+    """Enough partitions to keep every core busy, including cores that may yet be allocated."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return wanted if may_grow else min(wanted, TASKS_PER_CORE * cores)
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
@@ -30,22 +34,29 @@ def widen(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
-def sized(summary: DataFrame) -> DataFrame:
-    """``summary`` ready to be joined to rows that may have a hot key.
-
-    If its estimated size is under the session's broadcast threshold, Spark broadcasts it as it is.
-    Otherwise it is written out. Spark then broadcasts it if its true size allows, and if not can
-    split the hot key's partition, which it never does for a join fed straight by an aggregation.
-    """
-    estimate = summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = summary.sparkSession._jsparkSession.sessionState().conf()
-    small = int(estimate) <= settings.autoBroadcastJoinThreshold()
-    return summary if small else materialize(summary, "summary")
+def _is_small(frame: DataFrame) -> bool:
+    """Whether Spark estimates ``frame`` to be under the session's broadcast threshold."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return int(estimate) <= settings.autoBroadcastJoinThreshold()
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key summary to its rows without piling a hot key into one task."""
-    return rows.join(sized(summary), list(on), how)
+    """Join a per-key summary to its rows without piling a hot key into one task.
+
+    Spark broadcasts a summary that is estimated to be small. Any other is written out, so that it
+    is still broadcast if its true size allows. If not, adaptive execution splits the hot key, but
+    only when no aggregation before or after the join shares its partitioning: the write rules out
+    the one, and joining on a struct of the key the other.
+    """
+    on = list(on)
+    if _is_small(summary):
+        joined = rows.join(summary, on, how)
+    else:
+        written = materialize(summary.dropna(subset=on), "summary")
+        left, right = (side.withColumn("_on", F.struct(*on)) for side in (rows, written))
+        joined = left.join(right.drop(*on), "_on", how).drop("_on")
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def map_blocks(
@@ -57,14 +68,19 @@ def map_blocks(
     key: str,
     salt: str,
     block_rows: int,
+    needs_shared: bool = False,
 ) -> DataFrame:
     """Call ``work(block, shared)`` on blocks of about ``block_rows`` rows with one ``key``.
 
     Each key is salted by the ``salt`` column into as many blocks as it needs, and each block gets
-    all of the key's ``shared`` rows, whose number the caller must bound. ``rows`` is read twice
-    and should be cheap to scan.
+    all of the key's ``shared`` rows, whose number the caller must bound. With ``needs_shared``,
+    keys that have none are left out. ``rows`` is read twice and should be cheap to scan.
     """
-    sizes = sized(rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")))
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    if needs_shared:
+        sizes = sizes.join(shared.select(key).distinct(), key)
+    if not _is_small(sizes):
+        sizes = materialize(sizes, "block-counts")
     left = rows.join(sizes, key).withColumn("_block", F.pmod(F.xxhash64(salt), "_blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     right = shared.join(sizes, key).withColumn("_block", every_block)

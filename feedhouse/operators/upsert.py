@@ -100,5 +100,5 @@ def append(table: Table, rows: DataFrame) -> None:
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
     """Make ``rows`` the only rows of the groups listed in ``groups``; other groups stay."""
-    outdated = table.read().join(groups, groups.columns, "left_semi")
+    outdated = attach(table.read(), groups, groups.columns, "left_semi")
     table.change(rows, removed=outdated.join(rows, table.key, "left_anti"))

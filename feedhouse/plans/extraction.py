@@ -17,6 +17,7 @@ from feedhouse.channels.layouts import LAYOUTS
 from feedhouse.functions.keys import metric_key, post_key, row_hash
 from feedhouse.operators.conform import conform, run_midnight, union_all
 from feedhouse.operators.issues import as_issues, held_back, quarantine, record_issues
+from feedhouse.operators.partitioning import attach
 from feedhouse.operators.ranking import first_rows
 from feedhouse.operators.upsert import replace_groups
 from feedhouse.session import concurrently
@@ -98,7 +99,7 @@ class Extraction:
 
     def _usable(self, subject: str) -> DataFrame:
         feeds = [extract.rows for feed, extract in self.feeds.items() if feed.endswith(subject)]
-        return union_all(feeds).join(self._discarded, ACCOUNT_RUN, "left_anti")
+        return attach(union_all(feeds), self._discarded, ACCOUNT_RUN, "left_anti")
 
     @cached_property
     def metrics(self) -> DataFrame:

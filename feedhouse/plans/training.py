@@ -11,7 +11,7 @@ from feedhouse.functions.numbers import finite
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.labelling import labels_of_kind
 from feedhouse.operators.learning import LabelClassifier, RatePredictor, split_of, with_words
-from feedhouse.operators.partitioning import widen
+from feedhouse.operators.partitioning import attach, widen
 from feedhouse.operators.similarity import with_vectors
 from feedhouse.session import concurrently
 from feedhouse.storage.scratch import materialize
@@ -54,34 +54,34 @@ def _report(scored: DataFrame, path: str, measure: str, score: Column, baseline:
 
 def _learn_kind(
     warehouse: Warehouse, posts: DataFrame, labels: DataFrame, kind: str
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, DataFrame]:
     stored = F.col("stored_label_id")
     known = labels_of_kind(labels, kind).withColumn("stored_label_id", F.col(f"{kind}_id"))
-    rows = with_words(widen(posts)).join(known, f"{kind}_id", "left").select(
-        "row_hash", F.lit(kind).alias("label_kind"), split_of(stored).alias("split"), stored, "words"
+    rows = attach(posts, known, [f"{kind}_id"], "left").select(
+        "row_hash",
+        F.lit(kind).alias("label_kind"),
+        split_of(stored).alias("split"),
+        "stored_label_id",
+        "words",
     )
-    rows = materialize(rows, "label-examples")
     examples = _split(rows, "train")
-    if examples.isEmpty():
-        return rows.withColumn("predicted_label_id", F.lit(None).cast("bigint")), None
-
     classifier = LabelClassifier.fit(examples, "stored_label_id")
     path = _new_model_path(warehouse, kind)
     classifier.save(path)
-    scored = classifier.predict(rows)
-    commonest = examples.agg(F.mode(stored, deterministic=True)).scalar()
+    scored = materialize(classifier.predict(rows, "row_hash").drop("words"), "predicted-labels")
+    commonest = _split(scored, "train").agg(F.mode(stored, deterministic=True)).scalar()
     right = F.col("predicted_label_id") == stored
     return scored, _report(scored, path, "accuracy", right, commonest == stored)
 
 
 def learn_labels(warehouse: Warehouse, stored: DataFrame, labels: DataFrame) -> DataFrame:
     """Train a text classifier per label kind on stored posts and return its choice for each."""
-    posts = stored.dropna(subset="post_text")
+    texts = stored.select("row_hash", "post_text", *schemas.LABEL_IDS).dropna(subset="post_text")
+    posts = materialize(with_words(widen(texts)), "post-words")
     jobs = [partial(_learn_kind, warehouse, posts, labels, kind) for kind in LEARNED_KINDS]
-    results = concurrently(warehouse.spark, *jobs)
-    if reports := [report for _, report in results if report is not None]:
-        model_reports(warehouse).change(union_all(reports))
-    return union_all(scored for scored, _ in results).drop("words")
+    predictions, reports = zip(*concurrently(warehouse.spark, *jobs), strict=True)
+    model_reports(warehouse).change(union_all(reports))
+    return union_all(predictions)
 
 
 def learn_rate(warehouse: Warehouse, posts: DataFrame, size: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
 from feedhouse.channels import layouts, routing
-from feedhouse.channels.exports import header_drift
+from feedhouse.channels.exports import daily_sheet_drift, header_drift
 from feedhouse.operators.conform import move_after, union_all
 from feedhouse.plans.extraction import LINKEDIN_FEEDS, Extraction, Inputs, record_manifest
 from feedhouse.sources.dataset import Dataset
@@ -68,9 +68,19 @@ def detect_corrupt_exports(
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headers that have vanished from an export or are new to it.
 
-    LinkedIn's daily sheets are left out: each holds only some of the columns by design.
+    LinkedIn's daily sheets each hold only some of the columns and have a check of their own.
     """
     data = Dataset(spark, data_dir)
     manifest = manifest_of(data)
     checked = (layouts.X_METRICS, layouts.X_POSTS, layouts.LINKEDIN_POSTS)
     return union_all(header_drift(data["export_files"], manifest, layout) for layout in checked)
+
+
+def check_daily_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per LinkedIn account and run, the daily measures lost to a changed or absent workbook.
+
+    A header is ``missing`` if none of the account's daily sheets has it. One that is not mapped is
+    ``unknown`` only if it says "total": the other columns are breakdowns, which nothing uses.
+    """
+    data = Dataset(spark, data_dir)
+    return daily_sheet_drift(data["export_files"], manifest_of(data), layouts.LINKEDIN_METRICS)

@@ -42,7 +42,7 @@ def embed_posts(
 def render_label_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats, content pillars and strategy pillars open to each account, as prompt text."""
     data = Dataset(spark, data_dir)
-    return labelling.option_lists(data["social_accounts"], data["label_options"])
+    return labelling.option_lists(data["social_accounts"], data["label_options"]).drop("choices")
 
 
 def neighbour_context(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
@@ -54,8 +54,9 @@ def neighbour_context(spark: SparkSession, data_dir: str, size: int = EMBEDDING_
 
 def build_prompts(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """The labelling prompt of every post of a registered account."""
-    posts = Dataset(spark, data_dir)["post_feed"]
-    options = render_label_options(spark, data_dir)
+    data = Dataset(spark, data_dir)
+    posts = data["post_feed"]
+    options = labelling.option_lists(data["social_accounts"], data["label_options"])
     prompts = labelling.with_prompts(posts, similar_posts(posts, size), options)
     instruction = F.lit(labelling.INSTRUCTION).alias("instruction")
     return prompts.select("post_id", instruction, "prompt_body")

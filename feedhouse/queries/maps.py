@@ -1,17 +1,21 @@
 """The 2-D map of posts: its stages, its upkeep and its topics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.operators import layout, stored_posts
 from feedhouse.operators.learning import cluster_topics
 from feedhouse.operators.partitioning import widen
 from feedhouse.operators.projection import principal_axes
+from feedhouse.operators.ranking import top_rows
 from feedhouse.operators.similarity import neighbourhoods, with_vectors
+from feedhouse.operators.terms import TermModel, TermRules
 from feedhouse.queries import EMBEDDING_SIZE
 from feedhouse.sources.dataset import Dataset
 from feedhouse.storage.warehouse import Warehouse
 
 TOPICS = 20
+TOPIC_TERMS = 10
 
 
 def fuzzy_graph(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
@@ -52,3 +56,14 @@ def topic_clusters(
     members, centres = cluster_topics(points, size, TOPICS)
     Warehouse(spark, location).table("topic_centres", centres.schema, "cluster_id").replace(centres)
     return members
+
+
+def topic_terms(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
+    """A name for each region of the map: the ten terms that drive most engagement in its topic."""
+    data = Dataset(spark, data_dir)
+    members, _ = cluster_topics(with_vectors(data["post_feed"], size), size, TOPICS)
+    topic = ["cluster_id", "cluster_size"]
+    posts = data["post_feed"].join(members, "post_id")
+    scores = TermModel(posts, topic, TermRules(data.stop_words())).scores
+    best = top_rows(scores, topic, [F.desc("engagement_score"), "term"], TOPIC_TERMS, "term_rank")
+    return best.select(*topic, "term_rank", "term", "engagement_score", "post_count")

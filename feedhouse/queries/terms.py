@@ -98,7 +98,7 @@ def monthly_term_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different terms each account uses, from HyperLogLog sketches with 1% error.
+    """How many different terms each account uses, from HyperLogLog sketches with 2% error.
 
     Only one sketch per account and partition is shuffled, not the terms.
     """
@@ -112,6 +112,6 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count_if(F.col("position") == 0).alias("posts_with_terms"),
             F.count("*").alias("term_occurrences"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("term", 14)).alias("distinct_terms"),
+            F.approx_count_distinct("term", rsd=0.02).alias("distinct_terms"),
         )
     )

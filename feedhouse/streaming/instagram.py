@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse import schemas
 from feedhouse.channels import api_log, instagram
+from feedhouse.operators.partitioning import attach
 from feedhouse.operators.ranking import first_rows
 from feedhouse.operators.upsert import insert_missing, replace_groups
 from feedhouse.storage.scratch import materialize
@@ -51,7 +52,7 @@ def keep_account_days(
     def load(batch: DataFrame) -> None:
         insert_missing(received, batch)
         touched = connected.join(batch, "object_id", "left_semi")
-        history = received.read().join(touched, "object_id", "left_semi")
+        history = attach(received.read(), touched, ["object_id"], "left_semi")
         paired = instagram.pair_replies(api_log.deciding_attempts(history).filter("succeeded"))
         days = instagram.daily_metrics(paired.join(touched, "object_id"))
         latest = materialize(first_rows(days, table.key, [F.desc("run_date")]), "account-days")

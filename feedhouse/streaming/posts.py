@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedhouse import schemas
 from feedhouse.operators.conform import conform
 from feedhouse.operators.labelling import parse_replies
+from feedhouse.operators.partitioning import attach
 from feedhouse.operators.terms import TermModel, TermRules
 from feedhouse.operators.upsert import insert_missing, newest_rows, replace_groups
 from feedhouse.plans import deliveries
@@ -91,7 +92,7 @@ def keep_terms(
     def load(batch: DataFrame) -> None:
         insert_missing(received, batch)
         touched = batch.select("account_id").distinct()
-        posts = received.read().join(touched, "account_id", "left_semi")
+        posts = attach(received.read(), touched, ["account_id"], "left_semi")
         scores = materialize(TermModel(posts, ["account_id"], rules).scores, "term-scores")
         replace_groups(live_terms(warehouse), scores, touched)
 

@@ -110,8 +110,10 @@ def test_ollama_requests():
 
     models = ollama_models("http://models.example/", "embedder", "chatter", post)
     assert models.embedding_size == 3 and len(models.embed(["a", "b"])) == 2
-    assert models.complete([Prompt("Do this.", "To that.")], 0.0) == ["{}"]
+    assert models.complete([Prompt("Do this.", "To that.", ((1, 2), (3,), ()))], 0.0) == ["{}"]
     url, payload = sent[-1]
     assert url == "http://models.example/api/generate" and payload["model"] == "chatter"
     assert (payload["system"], payload["prompt"]) == ("Do this.", "To that.")
+    allowed = [member["enum"] for member in payload["format"]["properties"].values()]
+    assert allowed == [[1, 2], [3], [None]]
     assert payload["options"] == {"temperature": 0.0}

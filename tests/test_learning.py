@@ -25,11 +25,11 @@ def test_label_classifiers_beat_the_commonest_label(spark, medium_data, warehous
         tested = [row for row in rows if row.split == "test"]
         accuracy = mean(row.predicted_label_id == row.stored_label_id for row in tested)
         baseline = mean(commonest == row.stored_label_id for row in tested)
-        assert accuracy > baseline
+        assert accuracy > baseline + 0.2
 
         (report,) = [report for report in reports if f"/{kind}-" in report.path]
         assert (report.score, report.baseline) == pytest.approx((accuracy, baseline))
-        reloaded = LabelClassifier.load(report.path).predict(stored)
+        reloaded = LabelClassifier.load(spark, report.path).predict(stored, "row_hash")
         expected = sorted((row.row_hash, row.predicted_label_id) for row in rows)
         assert rows_of(reloaded, "row_hash", "predicted_label_id") == expected
 

@@ -120,3 +120,15 @@ def test_topics_are_tight_settled_and_repeatable(spark, medium_data, warehouse):
     with support.settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = rows_of(maps.topic_clusters(spark, medium_data), "post_id", "cluster_id")
     assert again == [row[:2] for row in rows]
+
+
+def test_topics_are_named_by_their_own_terms(spark, tmp_path):
+    topics = {"oak": (0, 3), "elm": (1, 4), "fir": (2, 2)}
+    feed = [
+        {"post_text": word, "engagement_rate": 0.1, "embedding": np.eye(32)[axis].tolist()}
+        for word, (axis, posts) in topics.items()
+        for _ in range(posts)
+    ]
+    feed = [{"post_id": number, **post} for number, post in enumerate(feed)]
+    names = maps.topic_terms(spark, support.write_dataset(tmp_path, post_feed=feed))
+    assert rows_of(names.drop("cluster_id")) == [(3, 1, "oak", 1.0, 3), (4, 1, "elm", 1.0, 4)]
