@@ -96,12 +96,13 @@ def _merge_workbooks(rows: DataFrame, layout: Layout) -> DataFrame:
     for header, name in layout.measures.items():
         exported = F.get("positions", layout.headers.index(header)) >= 0
         measures.append(F.max_by(name, F.when(exported, F.col("precedence"))).alias(name))
-    return (
+    days = (
         rows.withColumn("precedence", precedence)
         .groupBy(*ACCOUNT_RUN, layout.date_column)
         .agg(*measures)
         .withColumn("engagements", F.col("impressions") * F.col("engagement_rate"))
     )
+    return materialize(days, "linkedin-days")
 
 
 _FINISH = {

@@ -7,6 +7,7 @@ from feedhouse import schemas
 from feedhouse.channels import ACCOUNT_RUN, LINKEDIN, X
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.partitioning import attach
+from feedhouse.storage.scratch import materialize
 
 FILE = ["run_date", "file_name"]
 
@@ -76,6 +77,7 @@ def route(files: DataFrame, brands: DataFrame, accounts: DataFrame) -> DataFrame
         .join(match_brands(files, brands), FILE, "left")
     )
     routed = attach(routed, channel_accounts(accounts), ["brand_id", "channel"], "left")
+    routed = materialize(routed, "routed-files")
     slot = [*ACCOUNT_RUN, "slot"]
     newest = routed.groupBy(*slot).agg(F.max(F.struct("modified_at", "file_name")).alias("newest"))
     return (

@@ -4,6 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -37,8 +38,10 @@ def _show(title: str, rows: DataFrame) -> None:
 
 def _models(options: argparse.Namespace) -> Models:
     if options.stand_in_models:
-        return offline.STAND_INS
-    return ollama_models(options.model_server, options.embedding_model, options.chat_model)
+        models = offline.STAND_INS
+    else:
+        models = ollama_models(options.model_server, options.embedding_model, options.chat_model)
+    return replace(models, exact_context=not options.approximate_context)
 
 
 def _database(options: argparse.Namespace, warehouse: Warehouse) -> Database:
@@ -120,6 +123,14 @@ def check(_: argparse.Namespace, warehouse: Warehouse) -> bool:
     return all(rows.isEmpty() for rows in findings.values())
 
 
+def compact(_: argparse.Namespace, warehouse: Warehouse) -> bool:
+    """Rewrite each fact table as one folder of plain Parquet files."""
+    for table in warehouse.facts.values():
+        table.compact()
+        print(f"{table.path}/{table.history()[-1]}")
+    return True
+
+
 def publish(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Bring a relational database up to date with the warehouse."""
     database.publish(_database(options, warehouse), warehouse, options.since)
@@ -145,10 +156,11 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__, help=command.__doc__)
         own.set_defaults(command=command)
         own.add_argument("--warehouse", required=True, help="folder of the warehouse")
+        own.add_argument("--conf", action="append", default=[], help="a Spark setting, NAME=VALUE")
         return own
 
-    creating, migrating, adopting, syncing, _, publishing = map(
-        add, (create, migrate, adopt, sync, check, publish)
+    creating, migrating, adopting, syncing, _, _, publishing = map(
+        add, (create, migrate, adopt, sync, check, compact, publish)
     )
     for own in (creating, migrating, syncing):
         own.add_argument("--data", required=True, help="folder of the input tables")
@@ -159,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         models.add_argument("--stand-in-models", action="store_true", help="for dry runs only")
         own.add_argument("--embedding-model", default="nomic-embed-text")
         own.add_argument("--chat-model", default="qwen2.5:7b")
+        own.add_argument("--approximate-context", action="store_true", help="for huge accounts")
     syncing.add_argument("--drop-folder", help="read these files, not the recorded input tables")
     syncing.add_argument("--fetch-instagram", action="store_true", help="needs --drop-folder")
     for own in (migrating, adopting, publishing):
@@ -175,4 +188,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command is sync and options.fetch_instagram and not options.drop_folder:
         parser.error("--fetch-instagram needs --drop-folder")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return 0 if options.command(options, Warehouse(build_session(), options.warehouse)) else 1
+    spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
+    return 0 if options.command(options, Warehouse(spark, options.warehouse)) else 1

@@ -26,8 +26,13 @@ Completer = Callable[[Sequence[Prompt], float], Sequence[str | None]]
 
 @dataclass(frozen=True)
 class Models:
-    """The models of a load. Without ``embed``, posts must bring an ``embedding`` of their own."""
+    """The models of a load. Without ``embed``, posts must bring an ``embedding`` of their own.
+
+    Without ``exact_context``, the similar posts shown to the label model may be near misses, which
+    is far cheaper for accounts with millions of posts in one batch.
+    """
 
     complete: Completer
     embedding_size: int
     embed: Embedder | None = None
+    exact_context: bool = True

@@ -145,7 +145,7 @@ def by_kind(posts: DataFrame, *keep: str) -> DataFrame:
 
 
 def fill_by_vote(labelled: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each missing label, the id most of the post's neighbours have; the nearest breaks ties."""
+    """For each missing label, the commonest id among the neighbours; the nearest breaks ties."""
     given = by_kind(labelled, "post_id")
     gap = ["post_id", "label_kind"]
     gaps = given.filter(F.col("label_id").isNull()).select(*gap)

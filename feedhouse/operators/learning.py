@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import words
 from feedhouse.functions.vectors import dot, is_zero, unit, vector_sum
-from feedhouse.operators.partitioning import attach
+from feedhouse.operators.partitioning import attach, widen
 from feedhouse.storage.scratch import materialize
 
 SEED = 42
@@ -144,20 +144,21 @@ def cluster_topics(points: DataFrame, size: int, topics: int) -> tuple[DataFrame
     Returns the posts with their ``cluster_id`` and ``centre_distance``, and the clusters with
     their ``centre``; both have ``cluster_size``.
     """
-    points = points.filter(~is_zero(F.col("vector"))).select("post_id", "vector")
-    count = points.count()
-    # MLlib draws its first centres per partition, so the partitions must depend on the data alone.
-    arranged = (
-        points.repartition(max(8, math.ceil(count / ROWS_PER_PARTITION)), "post_id")
-        .sortWithinPartitions("post_id")
-        .withColumn("vector", unit(F.col("vector")))
-        .withColumn("features", array_to_vector("vector"))
-    )
-    if count:
-        means = KMeans(k=topics, seed=SEED, maxIter=50, tol=1e-3, predictionCol="cluster_id")
-        members = means.fit(arranged).transform(arranged)
+    points = widen(points.filter(~is_zero(F.col("vector"))).select("post_id", "vector"))
+    points = points.withColumn("vector", unit(F.col("vector")))
+    # MLlib fails if it draws the same first centre twice, so copies are fitted as one heavy point.
+    distinct = materialize(points.groupBy("vector").count(), "topic-points")
+    count = distinct.count()
+    if count > 1:
+        # It draws per partition, so the partitions must depend on the data alone.
+        parts = max(8, math.ceil(count / ROWS_PER_PARTITION))
+        arranged = distinct.repartition(parts, "vector").sortWithinPartitions("vector")
+        means = KMeans(k=min(topics, count), initMode="random", seed=SEED, maxIter=60, tol=1e-3)
+        means.setWeightCol("count").setPredictionCol("cluster_id")
+        model = means.fit(arranged.withColumn("features", array_to_vector("vector")))
+        members = model.transform(points.withColumn("features", array_to_vector("vector")))
     else:
-        members = arranged.withColumn("cluster_id", F.lit(0))
+        members = points.withColumn("cluster_id", F.lit(0))
     members = materialize(members.drop("features"), "topic-members")
 
     clusters = (

@@ -237,7 +237,12 @@ def _choose(between: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray
         # Each lane's minimum is a different entry, so the k-th of them bounds the row's k-th.
         minima = between[:, : width - width % lanes].reshape(len(between), -1, lanes).min(axis=1)
         limits = np.minimum(limits, np.partition(minima, k - 1)[:, k - 1] + PRECISION)
-    rows, columns = np.divmod(np.flatnonzero(between <= limits[:, None]), width)
+    close = between <= limits[:, None]
+    if np.count_nonzero(close) > lanes * len(between):
+        # Near-copies tie in droves; cut those before sorting, with the column as the last digits.
+        order = np.rint(between * 10**DECIMALS) + np.arange(width) / width
+        close &= order <= np.partition(order, k - 1)[:, [k - 1]]
+    rows, columns = np.divmod(np.flatnonzero(close), width)
     values = np.abs(between[rows, columns].round(DECIMALS))
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
     best = np.lexsort((values, rows))[rank < k]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from feedhouse.storage.scratch import materialize
 
 TASKS_PER_CORE = 3
+MIN_TASK_BYTES = 64 * 1024
 
 
 def full_width(spark: SparkSession) -> int:
@@ -28,17 +29,21 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
 def widen(frame: DataFrame) -> DataFrame:
     """Repartition a scan of fewer files than there are cores; leave any other frame alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or not 0 < len(frame.inputFiles()) < cores:
+    if frame.isStreaming:
         return frame
-    return frame.repartition(cores)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    parts = min(cores, _estimated_bytes(frame) // MIN_TASK_BYTES)
+    return frame.repartition(parts) if 0 < len(frame.inputFiles()) < parts else frame
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _is_small(frame: DataFrame) -> bool:
     """Whether Spark estimates ``frame`` to be under the session's broadcast threshold."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -55,7 +55,7 @@ def similar_posts(
 
 
 def nearest_others(points: DataFrame, k: int, **options) -> DataFrame:
-    """``points`` with the k nearest ``neighbours`` among themselves, their own ``post_id`` aside."""
+    """``points``, unique by ``post_id``, each with the k nearest others as its ``neighbours``."""
     lists = nearest(points, points.withColumnRenamed("post_id", "id"), k + 1, **options)
     others = F.filter("neighbours", lambda hit: hit["neighbour_id"] != F.col("post_id"))
     return lists.withColumn("neighbours", F.slice(others, 1, k))

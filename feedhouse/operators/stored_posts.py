@@ -39,9 +39,8 @@ def reuse_labels(
     posts: DataFrame, stored: DataFrame, accounts: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """Whether each post is ``new``, can ``reuse`` its stored labels or needs to ``relabel``."""
-    named = with_label_names(
-        _first_stored(stored, "account_id", *schemas.LABEL_IDS), accounts, labels
-    )
+    known = _first_stored(stored, "account_id", *schemas.LABEL_IDS)
+    named = with_label_names(known, accounts, labels).select("identity", "row_hash", *LABEL_NAMES)
     sound = F.concat(*LABEL_NAMES).isNotNull()
     decision = F.when(F.col("row_hash").isNull(), "new").when(sound, "reuse").otherwise("relabel")
     return attach(_identified(posts), named, ["identity"], "left").select(
@@ -52,10 +51,13 @@ def reuse_labels(
     )
 
 
-def propagate_pillars(posts: DataFrame, stored: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def propagate_pillars(
+    posts: DataFrame, stored: DataFrame, labels: DataFrame, size: int
+) -> DataFrame:
     """Spread stored content pillars along the neighbour graph; wave 0 is the stored label."""
     pillars = labels_of_kind(labels, "content_pillar")
-    known = _first_stored(stored.join(pillars, "content_pillar_id", "left_semi"), "content_pillar_id")
+    labelled = attach(stored, pillars, ["content_pillar_id"], "left_semi")
+    known = _first_stored(labelled, "content_pillar_id")
     seeds = attach(_identified(with_vectors(posts, size)), known, ["identity"])
     lists = neighbourhoods(posts, size)
     edges = lists.select("post_id", F.inline("neighbours"))

@@ -1,12 +1,14 @@
 """The ways a batch enters a table. Each is one all-or-nothing write and safe to repeat."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.operators.conform import stamp
 from feedhouse.operators.partitioning import attach
 from feedhouse.operators.ranking import Columns, first_rows
 from feedhouse.storage.table import Table
@@ -39,18 +41,25 @@ def newest_rows(batch: DataFrame, key: Sequence[str], tie_break: Columns = ()) -
     return first_rows(batch, key, [latest, *tie_break])
 
 
-def upsert(table: Table, batch: DataFrame, tie_break: Columns = ()) -> None:
-    """Insert new keys, and replace a stored row, nulls included, by a strictly later one.
+def winning_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], tie_break: Columns = ()
+) -> DataFrame:
+    """The batch's newest row per key, where the key is new or the row is strictly later.
 
     Only stored rows at least as new as the batch's oldest can hold a key against it. That filter
     reaches the Parquet scan, so a daily load skips nearly all of the table.
     """
-    incoming = newest_rows(batch, table.key, tie_break).alias("incoming")
-    oldest = batch.agg(F.min(STAMP)).scalar()
-    stored = table.read().filter(F.col(STAMP) >= oldest).alias("stored")
-    same_key = [F.col(f"incoming.{name}") == F.col(f"stored.{name}") for name in table.key]
+    incoming = newest_rows(batch, key, tie_break).alias("incoming")
+    (oldest,) = batch.agg(F.min(STAMP)).first()
+    stored = stored.filter(F.col(STAMP) >= stamp(oldest or datetime.max)).alias("stored")
+    same_key = [F.col(f"incoming.{name}") == F.col(f"stored.{name}") for name in key]
     not_later = F.col(f"incoming.{STAMP}") <= F.col(f"stored.{STAMP}")
-    table.change(incoming.join(stored, [*same_key, not_later], "left_anti"))
+    return incoming.join(stored, [*same_key, not_later], "left_anti")
+
+
+def upsert(table: Table, batch: DataFrame, tie_break: Columns = ()) -> None:
+    """Write the :func:`winning_rows`; each replaces every column of its key, nulls included."""
+    table.change(winning_rows(table.read(), batch, table.key, tie_break))
 
 
 def upsert_outcomes(stored: DataFrame, batch: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -41,7 +41,9 @@ def quarantine_rejected(warehouse: Warehouse, screened: DataFrame) -> None:
     quarantine(warehouse, held_back(rejected(screened), "post_feed", F.col("rejection")))
 
 
-def merge_delivery(warehouse: Warehouse, table: Table, feed: DataFrame, accounts: DataFrame) -> None:
+def merge_delivery(
+    warehouse: Warehouse, table: Table, feed: DataFrame, accounts: DataFrame
+) -> None:
     """Upsert ``feed`` into ``table``; of equally new rows the first to arrive wins."""
     screened = screen(feed, accounts)
     concurrently(

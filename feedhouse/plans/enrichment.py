@@ -11,6 +11,7 @@ from feedhouse.operators import labelling
 from feedhouse.operators.inference import with_embeddings, with_replies
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.layout import lay_out
+from feedhouse.operators.neighbours import APPROXIMATE, EXACT
 from feedhouse.operators.partitioning import spread
 from feedhouse.operators.similarity import similar_posts
 from feedhouse.session import concurrently
@@ -36,7 +37,8 @@ def label(
     The model sees the account's options and the five most similar posts of the same account and
     ``batch``. Its replies are written out before they are parsed.
     """
-    neighbours = similar_posts(posts, models.embedding_size, [*batch, "account_id"])
+    search = EXACT if models.exact_context else APPROXIMATE
+    neighbours = similar_posts(posts, models.embedding_size, [*batch, "account_id"], search)
     prompts = labelling.with_prompts(posts, neighbours, labelling.option_lists(accounts, labels))
     replies = with_replies(spread(prompts, "post_id"), labelling.INSTRUCTION, models.complete)
     replies = materialize(replies.select("post_id", "account_id", "label_reply"), "label-replies")

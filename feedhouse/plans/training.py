@@ -42,7 +42,9 @@ def _split(rows: DataFrame, name: str) -> DataFrame:
     return rows.filter(F.col("split") == name)
 
 
-def _report(scored: DataFrame, path: str, measure: str, score: Column, baseline: Column) -> DataFrame:
+def _report(
+    scored: DataFrame, path: str, measure: str, score: Column, baseline: Column
+) -> DataFrame:
     tested = _split(scored, "test").select(score.alias("score"), baseline.alias("baseline"))
     return tested.agg(
         F.lit(path).alias("path"),

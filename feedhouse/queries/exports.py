@@ -8,14 +8,12 @@ from feedhouse.channels.exports import daily_sheet_drift, header_drift
 from feedhouse.operators.conform import move_after, union_all
 from feedhouse.plans.extraction import LINKEDIN_FEEDS, Extraction, Inputs, record_manifest
 from feedhouse.sources.dataset import Dataset
-from feedhouse.storage.scratch import materialize
 from feedhouse.storage.warehouse import Warehouse
 
 
 def manifest_of(data: Dataset) -> DataFrame:
     """Where each of the dataset's export files goes."""
-    manifest = routing.route(data["export_files"], data["brands"], data["social_accounts"])
-    return materialize(manifest, "manifest")
+    return routing.route(data["export_files"], data["brands"], data["social_accounts"])
 
 
 def _extract(spark: SparkSession, data_dir: str, location: str | None, feed: str) -> DataFrame:

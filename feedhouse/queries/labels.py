@@ -69,7 +69,7 @@ def classify_posts(
     complete: Completer = offline.pick_by_hash,
     size: int = EMBEDDING_SIZE,
 ) -> DataFrame:
-    """Label every post with the model ``complete``. A failure costs one post and becomes an issue."""
+    """Label every post with the model ``complete``. A failure costs one post and is recorded."""
     data = Dataset(spark, data_dir)
     posts, models = data["post_feed"], Models(complete, size)
     labelled = enrichment.label(posts, data["social_accounts"], data["label_options"], models)

@@ -20,7 +20,11 @@ from feedhouse.storage.warehouse import Warehouse
 
 
 def _migrate_one(
-    data: Dataset, location: str | None, target: str, run_time: datetime, models: Models | None = None
+    data: Dataset,
+    location: str | None,
+    target: str,
+    run_time: datetime,
+    models: Models | None = None,
 ) -> Table:
     warehouse = Warehouse(data.spark, location)
     migrate({target: data[f"legacy_{target}"]}, Lookups.of(data), warehouse, run_time, models)

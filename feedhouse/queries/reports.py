@@ -48,6 +48,6 @@ def engagement_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def learn_engagement_rate(
     spark: SparkSession, data_dir: str, location: str | None = None, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
-    """Train and save a predictor of a post's rate from its content and account; return its guesses."""
+    """Predict each post's rate from its content and account, and save the trained model."""
     posts = Dataset(spark, data_dir)["post_feed"]
     return training.learn_rate(Warehouse(spark, location), posts, size)

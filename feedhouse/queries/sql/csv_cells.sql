@@ -15,7 +15,8 @@ WITH texts AS (
     ) AS line, regexp_replace(token, '(,|\r?\n)$', '') AS raw
     FROM tokens
 ), filled AS (
-    SELECT * FROM lines QUALIFY raw <> '' OR count(*) OVER (PARTITION BY run_date, file_name, line) > 1
+    SELECT * FROM lines
+    QUALIFY raw <> '' OR count(*) OVER (PARTITION BY run_date, file_name, line) > 1
 )
 SELECT run_date, file_name,
     dense_rank() OVER (PARTITION BY run_date, file_name ORDER BY line)::INT - 1 AS row_no,

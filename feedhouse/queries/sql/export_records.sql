@@ -21,7 +21,8 @@ SELECT *,
             regexp_extract(t['Date'], '^[A-Za-z]{3}, ([A-Za-z]{3} \d\d?, \d{4})$', 1), '%b %d, %Y')
         ELSE try_strptime(
             regexp_extract(
-                t[if(feed = 'linkedin_posts', 'Fecha de creación', 'Fecha')], '^\d\d?/\d\d?/\d{4}$'),
+                t[if(feed = 'linkedin_posts', 'Fecha de creación', 'Fecha')],
+                '^\d\d?/\d\d?/\d{4}$'),
             '%m/%d/%Y')
     END AS day
 FROM mapped

@@ -3,7 +3,9 @@ WITH totals AS (
     SELECT brand_id, label_kind, label_id, label_name, count(*) AS post_count,
         (sum(impressions) FILTER (p.engagements IS NOT NULL))::BIGINT AS impressions,
         (sum(engagements) FILTER (p.impressions IS NOT NULL))::BIGINT AS engagements
-    FROM stored_posts p JOIN social_accounts USING (account_id) JOIN account_labels USING (account_id)
+    FROM stored_posts p
+    JOIN social_accounts USING (account_id)
+    JOIN account_labels USING (account_id)
     WHERE label_id = CASE label_kind
         WHEN 'format' THEN format_id
         WHEN 'content_pillar' THEN content_pillar_id

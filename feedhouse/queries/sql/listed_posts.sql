@@ -10,7 +10,8 @@ WITH entries AS (
     )
 )
 SELECT e.run_date, account_id, entry, json_extract_string(entry, '$.id') AS platform_post_id,
-    row_number() OVER (PARTITION BY e.run_date, account_id ORDER BY page_no, entry_no)::INT AS row_no,
+    row_number() OVER (PARTITION BY e.run_date, account_id ORDER BY page_no, entry_no)::INT
+        AS row_no,
     reply AS insights
 FROM entries e
 LEFT JOIN settled_requests r

@@ -112,6 +112,9 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     assert rows_of(warehouse.metrics.read(), "impressions") == [(11,), (40,)]
     assert len(list(day.iterdir())) == 3
 
+    assert cli.main(["compact", *place]) == 0
+    plain = spark.read.parquet(capsys.readouterr().out.splitlines()[-3])
+    assert rows_of(plain, "impressions") == [(11,), (40,)]
     assert cli.main(["check", *place]) == 0
     warehouse.accounts.replace(warehouse.accounts.read().filter("account_id > 1"))
     assert cli.main(["check", *place]) == 1

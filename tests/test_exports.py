@@ -61,7 +61,11 @@ def extraction(spark):
         '9,9,"Mon, Jan 5, 2026",0,N/A\r\n'
         '"1,204", 2.9 ,"Tue, Jan 6, 2026"'
     )
-    posts = 'Post id,Date,Post text\n00123,"Mon, Jan 5, 2026"," a ""b""\r\nc\\"\n"","Mon, Jan 5, 2026"'
+    posts = (
+        "Post id,Date,Post text\n"
+        '00123,"Mon, Jan 5, 2026"," a ""b""\r\nc\\"\n'
+        '"","Mon, Jan 5, 2026"'
+    )
     days = [["1/5/2026", "100", "0.29"], ["1/5/2026", "1", "1"], ["Total"], None]
     files = [
         export("alder_overview.csv", overview),

@@ -129,7 +129,8 @@ def test_csv_oddities(spark):
     check(spark, split_csv, "string", cases)
 
 
-TABLES = st.lists(st.lists(st.text('ab ,"\\\r\né🌲', max_size=6), min_size=1, max_size=4), max_size=4)
+CELLS = st.text('ab ,"\\\r\né🌲', max_size=6)
+TABLES = st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=4)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

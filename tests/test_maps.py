@@ -115,8 +115,8 @@ def test_topics_are_tight_settled_and_repeatable(spark, medium_data, warehouse):
     assert np.mean(to_centres.argmin(axis=1) == clusters) >= 0.98
     assert (distances**2).mean() <= 0.65 * units.var(axis=0).sum()
 
-    written = spark.read.parquet(warehouse.path("topic_centres/*"))
-    np.testing.assert_allclose([row[1] for row in rows_of(written, "cluster_id", "centre")], centres)
+    written = spark.read.parquet(warehouse.path("topic_centres/*")).orderBy("cluster_id")
+    np.testing.assert_allclose([row.centre for row in written.collect()], centres)
     with support.settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = rows_of(maps.topic_clusters(spark, medium_data), "post_id", "cluster_id")
     assert again == [row[:2] for row in rows]

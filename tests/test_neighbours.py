@@ -67,6 +67,14 @@ def test_the_neighbour_graph_is_exact_over_several_levels(spark, odd_posts, monk
     assert rows_of(similarity.neighbour_graph(lists)) == expected
 
 
+def test_near_copies_tie_by_id(spark):
+    scales = np.random.default_rng(0).uniform(0.5, 2, size=(400, 1))
+    vectors = (clustered_vectors(1) * scales).astype(np.float32)
+    posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
+    lists = rows_of(similarity.neighbourhoods(posts, 8), "post_id", "neighbours.neighbour_id")
+    assert lists == [(post, [n for n in range(15) if n != post][:14]) for post in range(400)]
+
+
 def test_euclidean_search_breaks_ties_by_text_ids(spark):
     places = np.random.default_rng(0).integers(0, 15, size=(400, 2)) + 5000.0
     names = [f"{row:03d}" for row in range(len(places))]

@@ -60,7 +60,10 @@ def test_rollup_rates_use_only_days_with_both_figures(spark, metrics):
 def test_restatements_skip_runs_without_the_day_and_treat_nulls_as_equal(spark):
     day = {"account_id": 1, "metric_date": datetime(2026, 1, 1)}
     reported = {2: None, 3: None, 6: 5, 7: 5}
-    rows = [{**day, "updated_at": datetime(2026, 1, at), "impressions": n} for at, n in reported.items()]
+    rows = [
+        {**day, "updated_at": datetime(2026, 1, run), "impressions": impressions}
+        for run, impressions in reported.items()
+    ]
     changes = reports.restatements(frame(spark, "stored_metrics", rows))
     assert rows_of(changes, "previous_updated_at", "impressions", "days_late") == [
         (datetime(2026, 1, 3), 5, 5)

@@ -1,6 +1,7 @@
 """The properties of the plans that matter on a cluster."""
 
 import re
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql.types import StructType
 from feedhouse.channels.routing import match_brands
 from feedhouse.operators.partitioning import attach, map_blocks
 from feedhouse.operators.ranking import first_rows, number_rows
-from feedhouse.operators.upsert import newest_rows
+from feedhouse.operators.upsert import newest_rows, winning_rows
 from feedhouse.queries import terms
 from feedhouse.sources.dataset import Dataset
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, frame, rows_of, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,6 +44,15 @@ def test_a_hot_group_is_cut_down_before_the_shuffle(skewed):
         assert re.search(r"WindowGroupLimit .*Partial", final_plan(rows))
 
 
+def test_an_upsert_scans_only_the_keys_and_stamps_of_recent_stored_rows(spark, small_data):
+    stored = Dataset(spark, small_data)["stored_posts"]
+    batch = frame(spark, "row_hash string, updated_at timestamp_ntz", [("a", datetime(2026, 3, 1))])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(winning_rows(stored, batch, ["row_hash"]))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(updated_at", plan)
+    assert "post_text" not in plan
+
+
 def test_blocks_are_bounded_and_lose_no_row(skewed):
     def sizes(block, shared):
         return pa.table({"rows": [len(block)], "shared": [len(shared)]})
@@ -58,7 +68,7 @@ def test_blocks_are_bounded_and_lose_no_row(skewed):
 def test_rows_are_numbered_across_partitions(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(skewed, [F.desc("id")], "number")
-        assert rows_of(numbered.groupBy(F.col("id") + F.col("number")).count()) == [(60_000, 60_000)]
+        assert numbered.filter("id + number = 60000").count() == numbered.count() == 60_000
 
 
 def test_keywords_are_matched_without_a_nested_loop(spark, small_data):

@@ -5,9 +5,15 @@ from collections import Counter
 
 from feedhouse.operators.terms import TermModel, TermRules
 from feedhouse.queries import terms
+from feedhouse.sources.dataset import Dataset
 from tests.support import frame, rows_of
 
-EXAMPLE = [("robot data data", 0.1), ("robot and data", 0.2), ("robot team", 0.05), ("team día", 0.0)]
+EXAMPLE = [
+    ("robot data data", 0.1),
+    ("robot and data", 0.2),
+    ("robot team", 0.05),
+    ("team día", 0.0),
+]
 
 
 def model(spark, accounts, **rules):
@@ -53,7 +59,7 @@ def test_the_end_of_a_long_text_counts(spark):
 
 
 def test_vocabulary_sizes_are_close_to_exact_counts(spark, medium_data):
-    owner = dict(rows_of(spark.read.parquet(f"{medium_data}/post_feed.parquet"), "post_id", "account_id"))
+    owner = dict(rows_of(Dataset(spark, medium_data)["post_feed"], "post_id", "account_id"))
     rows = [row for row in terms.post_terms(spark, medium_data).collect() if owner[row.post_id]]
     sizes = Counter(account for account, _ in {(owner[row.post_id], row.term) for row in rows})
     posts = Counter(owner[post] for post in {row.post_id for row in rows})

@@ -95,7 +95,8 @@ def test_brands_can_swap_ids_but_not_merge(spark, data_dir):
     before = Lookups.of(Dataset(spark, data_dir))
 
     def rekey(*changes):
-        return lookups.rekey_brands(before, frame(spark, "brand_id long, new_brand_id long", changes))
+        listed = frame(spark, "brand_id long, new_brand_id long", changes)
+        return lookups.rekey_brands(before, listed)
 
     after = rekey((1, 2), (2, 1), (4, 77))
     assert dict(rows_of(after.accounts, "account_id", "brand_id")) == (
