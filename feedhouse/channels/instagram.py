@@ -13,7 +13,7 @@ from feedhouse.channels.api_log import replies
 from feedhouse.functions.dates import parse_iso_day, parse_iso_time
 from feedhouse.functions.numbers import engagement_rate, finite
 from feedhouse.operators.chains import follow_chains
-from feedhouse.operators.conform import for_each_run
+from feedhouse.operators.conform import for_each_run, move_after
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.partitioning import attach
 from feedhouse.storage.scratch import materialize
@@ -249,7 +249,8 @@ def extract_posts(responses: DataFrame, expected: DataFrame) -> Extract:
         F.zeroifnull("comments_count").alias("comments"),
     )
     posts = attach(listed, post_insights(responses), ["run_date", "platform_post_id"], "left")
-    posts = materialize(posts.withColumn("views", F.col("impressions")), "instagram-posts")
+    posts = move_after(posts.withColumn("views", F.col("impressions")), "impressions", "views")
+    posts = materialize(posts, "instagram-posts")
     broken = pages.filter(~F.col("listing_complete") & (F.col("page_no") == 1))
     unanswered = posts.filter(F.col("answered").isNull())
     issues = as_issues(broken, "fetch", "listing_failed", "object_id").unionByName(

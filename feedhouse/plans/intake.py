@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from feedhouse.channels.routing import FILE
 from feedhouse.operators.issues import record_issues
+from feedhouse.operators.ranking import first_rows
 from feedhouse.plans.daily import pending_runs
 from feedhouse.plans.extraction import Inputs
 from feedhouse.plans.lookups import Lookups
@@ -29,7 +31,8 @@ def gather(
     listing = drop_folder.list_files(warehouse.spark, folder)
     pending = pending_runs(listing, warehouse, run_time)
     files = drop_folder.as_exports(listing.filter(F.col("run_date").isin(*pending)))
-    files = materialize(files, "exports")
+    # Two subfolders may hold a file of the same name and run.
+    files = materialize(first_rows(files, FILE, [F.desc("modified_at"), "path"]), "exports")
     record_issues(warehouse, lookups.accounts, drop_folder.reading_issues(files))
 
     log = warehouse.api_log

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.channels import ACCOUNT_RUN, Extract, api_log, instagram
-from feedhouse.operators.conform import move_after
 from feedhouse.operators.issues import record_issues
 from feedhouse.sources.dataset import Dataset
 from feedhouse.sources.graph_api import GraphApi
@@ -71,5 +70,4 @@ def extract_instagram_posts(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Listed posts with their insights; a post whose lookup failed stays, without them."""
-    posts = _extract(Dataset(spark, data_dir), location, instagram.extract_posts)
-    return move_after(move_after(posts, "row_no", "platform_post_id"), "impressions", "views")
+    return _extract(Dataset(spark, data_dir), location, instagram.extract_posts)

@@ -1,6 +1,7 @@
 -- uses: account_days
 SELECT brand_id, month_start, scope AS channel, count(*) AS account_days,
-    sum(COLUMNS(['impressions', 'engagements', 'followers_gained']))::BIGINT,
+    sum(impressions)::BIGINT AS impressions, sum(engagements)::BIGINT AS engagements,
+    sum(followers_gained)::BIGINT AS followers_gained,
     if(sum(impressions) FILTER (has_both) = 0, 0,
         sum(engagements) FILTER (has_both) / sum(impressions) FILTER (has_both)) AS engagement_rate
 FROM (

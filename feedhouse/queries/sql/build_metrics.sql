@@ -1,6 +1,8 @@
 -- uses: extract_x_metrics, extract_instagram_metrics, detect_corrupt_exports
 WITH days AS (
-    SELECT *, NULL::DOUBLE AS followers_total
+    SELECT run_date, account_id, metric_date, bookmarks, clicks, comments, engagement_rate,
+        engagements, followers_gained, NULL::DOUBLE AS followers_total, impressions, reactions,
+        shares, unfollows
     FROM (
         SELECT * FROM extract_x_metrics
         UNION ALL BY NAME SELECT * FROM extract_linkedin_metrics
@@ -11,10 +13,12 @@ WITH days AS (
     QUALIFY row_number() OVER (PARTITION BY run_date, account_id, metric_date ORDER BY row_no) = 1
 )
 SELECT md5(account_id || '|' || strftime(metric_date, '%Y-%m-%d %H:%M:%S')) AS row_hash,
-    account_id, metric_date, run_date::TIMESTAMP AS updated_at,
+    account_id, metric_date,
+    try_cast(floor(COLUMNS(['bookmarks', 'clicks', 'comments'])) AS BIGINT),
     if(isfinite(engagement_rate), engagement_rate, NULL) AS engagement_rate,
     try_cast(floor(COLUMNS([
-        'bookmarks', 'clicks', 'comments', 'engagements', 'followers_gained', 'followers_total',
-        'impressions', 'reactions', 'shares', 'unfollows'
-    ])) AS BIGINT)
+        'engagements', 'followers_gained', 'followers_total', 'impressions', 'reactions', 'shares',
+        'unfollows'
+    ])) AS BIGINT),
+    run_date::TIMESTAMP AS updated_at
 FROM days

@@ -81,9 +81,9 @@ def with_sheets(files: DataFrame, binary_decoder: Decoder = read_xls) -> DataFra
 
 
 def as_exports(files: DataFrame, binary_decoder: Decoder = read_xls) -> DataFrame:
-    """:func:`list_files` in the shape that extraction reads, plus any ``read_error``."""
+    """:func:`list_files` in the shape that extraction reads, plus ``path`` and ``read_error``."""
     decoded = with_sheets(with_csv_text(files), binary_decoder)
-    return decoded.select(*schemas.EXPORT_FILES.names, "read_error")
+    return decoded.select(*schemas.EXPORT_FILES.names, "path", "read_error")
 
 
 def reading_issues(files: DataFrame) -> DataFrame:

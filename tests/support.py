@@ -63,10 +63,10 @@ def run_sql(statement, data_dir):
 
 
 def assert_matches_sql(result, statement, data_dir):
-    """The frame has the statement's columns and rows, in any order."""
+    """The frame has the statement's columns, and its rows in any order."""
     columns, expected = run_sql(statement, data_dir)
-    assert sorted(result.columns) == sorted(columns)
-    actual = [tuple(row) for row in result.select(*columns).collect()]
+    assert result.columns == columns
+    actual = [tuple(row) for row in result.collect()]
     assert len(actual) == len(expected)
     for ours, theirs in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert all(map(_alike, ours, theirs)), f"{columns}\n{ours}\n{theirs}"

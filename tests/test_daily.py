@@ -122,6 +122,7 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
 
 def test_a_run_is_fetched_once_and_future_runs_wait(spark, tmp_path, warehouse):
     drop(tmp_path / "drop", "alder_overview.csv", overview(1), "2026-03-02T08:00:00+00:00")
+    drop(tmp_path / "drop" / "old", "alder_overview.csv", overview(0), "2026-03-02T07:00:00+00:00")
     drop(tmp_path / "drop" / "2026-04-01", "alder_overview.csv", overview(2))
     lookups = Lookups.of(Dataset(spark, write_dataset(tmp_path, **LOOKUPS)))
     for answer in ("first", "second"):
@@ -129,4 +130,5 @@ def test_a_run_is_fetched_once_and_future_runs_wait(spark, tmp_path, warehouse):
         api = GraphApi(lambda url, timeout, body=body: (200, body), concurrency=2)
         inputs = gather(str(tmp_path / "drop"), lookups, warehouse, api, MORNING)
         assert list(pending_runs(inputs.files, warehouse, None)) == [RUN]
+        assert rows_of(inputs.files, "csv_text") == [(overview(1),)]
         assert rows_of(inputs.responses, "run_date", "body") == [(RUN, '{"answer": "first"}')] * 3

@@ -96,7 +96,7 @@ def test_brands_can_swap_ids_but_not_merge(spark, data_dir):
 
     def rekey(*changes):
         listed = frame(spark, "brand_id long, new_brand_id long", changes)
-        return lookups.rekey_brands(before, listed)
+        return lookups.rekey_brands(before, listed, websites=frame(spark, "brand_id long", [(3,)]))
 
     after = rekey((1, 2), (2, 1), (4, 77))
     assert dict(rows_of(after.accounts, "account_id", "brand_id")) == (
@@ -106,6 +106,8 @@ def test_brands_can_swap_ids_but_not_merge(spark, data_dir):
         rekey((1, 2))
     with pytest.raises(ValueError, match="a brand two ids"):
         rekey((1, 8), (1, 9))
+    with pytest.raises(ValueError, match="has websites"):
+        rekey((3, 8))
 
 
 def test_registering_adds_each_missing_account_once(spark, data_dir, warehouse):
