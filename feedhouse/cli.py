@@ -70,7 +70,8 @@ def migrate(options: argparse.Namespace, warehouse: Warehouse) -> bool:
 
     legacy = {target: read(target) for target in warehouse.facts}
     run_time = options.run_time or _now()
-    outcome = migration.migrate(legacy, Lookups.of(data), warehouse, run_time, _models(options))
+    lookups = Lookups.of(data).registered_in(warehouse)
+    outcome = migration.migrate(legacy, lookups, warehouse, run_time, _models(options))
     totals = [F.sum(name).alias(name) for name in outcome.columns if name.endswith("_rows")]
     _show("Legacy rows", outcome.groupBy("target").agg(*totals))
     return True
@@ -94,14 +95,14 @@ def adopt(options: argparse.Namespace, warehouse: Warehouse) -> bool:
 def sync(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Load every pending daily run."""
     data = Dataset(warehouse.spark, options.data)
+    lookups, models = Lookups.of(data).registered_in(warehouse), _models(options)
     if options.drop_folder:
         api = GraphApi() if options.fetch_instagram else None
-        inputs = gather(options.drop_folder, Lookups.of(data), warehouse, api, options.run_time)
+        inputs = gather(options.drop_folder, lookups, warehouse, api, options.run_time)
     else:
-        inputs = Inputs.of(data)
-    labels, models = data["label_options"], _models(options)
+        inputs = replace(Inputs.of(data), accounts=lookups.accounts)
     runs = daily.run_daily_sync(
-        inputs, labels, data.stop_words(), warehouse, models, options.run_time
+        inputs, lookups.labels, data.stop_words(), warehouse, models, options.run_time
     )
     issues = warehouse.run_report.read().join(runs, "run_date", "left_semi")
     _show("Runs", runs)
@@ -189,4 +190,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("--fetch-instagram needs --drop-folder")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
-    return 0 if options.command(options, Warehouse(spark, options.warehouse)) else 1
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.command is not create and not warehouse.accounts.exists():
+        parser.error(f"there is no warehouse at {warehouse.location}; run 'create' first")
+    return 0 if options.command(options, warehouse) else 1

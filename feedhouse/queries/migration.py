@@ -88,7 +88,7 @@ def replace_account_terms(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
 
     def start_from_legacy() -> None:
-        if not warehouse.terms.history():
+        if not warehouse.terms.exists():
             _migrate_one(data, warehouse.location, "terms", MIGRATION_RUN_TIME)
 
     scores = term_rows(account_model(data).scores, stamp(run_time))

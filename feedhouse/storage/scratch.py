@@ -35,5 +35,6 @@ def materialize(frame: DataFrame, purpose: str, spark: SparkSession | None = Non
     """
     spark = spark or frame.sparkSession
     folder = new_folder(spark, purpose)
-    frame.write.parquet(folder)
+    # Vectors and hashes rarely repeat, and trying to dictionary-encode them is most of the cost.
+    frame.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +33,11 @@ class Table:
 
     def history(self) -> list[str]:
         """Names of the committed writes, oldest first."""
-        files, root = self._locate(self.path)
-        if not files.exists(root):
-            return []
-        names = (entry.getPath().getName() for entry in files.listStatus(root))
-        return sorted(
-            name
-            for name in filter(FOLDER_NAME.fullmatch, names)
-            if files.exists(self._locate(f"{self.path}/{name}/{MARKER}")[1])
-        )
+        return sorted(self._newest_first())
+
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._next_number() > 0
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned frame."""
@@ -61,12 +57,12 @@ class Table:
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table with ``rows``, or empty and typed, unless it exists."""
-        if not self.history():
+        if not self.exists():
             self.replace(empty(self.spark, self.schema) if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        number = len(self.history())
+        number = self._next_number()
         self._commit(self._write(rows.to(self.schema), number, "full"), number)
 
     def change(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -74,7 +70,7 @@ class Table:
 
         Nothing is committed if both are empty.
         """
-        number = len(self.history())
+        number = self._next_number()
         changes = rows.to(self.schema).withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
@@ -90,14 +86,26 @@ class Table:
         """Fold all changes into one full write, which reads without a join."""
         self.replace(self.read())
 
+    def _newest_first(self) -> Iterator[str]:
+        files, root = self._locate(self.path)
+        entries = files.listStatus(root) if files.exists(root) else []
+        names = filter(FOLDER_NAME.fullmatch, (entry.getPath().getName() for entry in entries))
+        for name in sorted(names, reverse=True):
+            if files.exists(self._locate(f"{self.path}/{name}/{MARKER}")[1]):
+                yield name
+
+    def _next_number(self) -> int:
+        newest = next(self._newest_first(), None)
+        return int(newest.partition("-")[0]) + 1 if newest else 0
+
     def _current_folders(self) -> tuple[str | None, list[str]]:
-        full, change_sets = None, []
-        for name in self.history():
+        """The last full write, if any, and the changes since."""
+        change_sets = []
+        for name in self._newest_first():
             if "-full-" in name:
-                full, change_sets = f"{self.path}/{name}", []
-            else:
-                change_sets.append(f"{self.path}/{name}")
-        return full, change_sets
+                return f"{self.path}/{name}", change_sets
+            change_sets.append(f"{self.path}/{name}")
+        return None, change_sets
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
@@ -105,7 +113,7 @@ class Table:
         return folder
 
     def _commit(self, folder: str, number: int) -> None:
-        if len(self.history()) != number:
+        if self._next_number() != number:
             raise RuntimeError(f"Another job wrote to {self.path}; this write was not committed.")
         files, marker = self._locate(f"{folder}/{MARKER}")
         files.create(marker, False).close()

@@ -6,6 +6,8 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pytest
+
 from feedhouse import cli
 from feedhouse.models import Models, offline
 from feedhouse.plans.daily import pending_runs, run_daily_sync
@@ -92,11 +94,18 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     drop(day, "alder_overview.csv", overview(10))
     drop(day, "alder_content (1).xlsx", samples.xlsx(sheets))
     drop(day, "alder_followers.xls", b"not a workbook")
+    drop(day, "refused_overview.csv", overview(99))
+    refused = {
+        "brands": [*LOOKUPS["brands"], (9, "A name that is too long", "refused")],
+        "social_accounts": [*LOOKUPS["social_accounts"], (9, 9, "X")],
+    }
     legacy = [("x", "al", "pine", 1.0)]
     place = ["--warehouse", warehouse.location]
-    data = ["--data", write_dataset(tmp_path, legacy_terms=legacy, **LOOKUPS)]
+    data = ["--data", write_dataset(tmp_path, legacy_terms=legacy, **LOOKUPS | refused)]
     sync = ["sync", *place, *data, "--stand-in-models", "--drop-folder", str(day.parent)]
 
+    with pytest.raises(SystemExit):
+        cli.main(["check", *place])
     assert cli.main(["create", *place, *data]) == 0
     assert cli.main(["migrate", *place, *data, "--stand-in-models"]) == 0
     assert cli.main(sync) == 0
