@@ -61,22 +61,28 @@ def split_cells(
             )
         )
         centres = materialize(centres, "cell-centres")
-        stayed, points = _step_down(points, centres, partial(_move, place=place), points.schema)
+        outcome = schemas.schema(points.schema, margins=ArrayType(schemas.DOUBLE))
+        stayed, moved = _step_down(points, centres, partial(_move, place=place), outcome)
+        points = moved.dropna(subset="key").drop("margins")
         settled.append(stayed)
-        levels.append(centres)
+        levels.append(_with_margins(centres, moved))
     return union_all([*settled, points]), levels
 
 
-def cells_in_reach(queries: DataFrame, levels: list[DataFrame], place: Place) -> DataFrame:
+def cells_in_reach(
+    queries: DataFrame, levels: list[DataFrame], place: Place, thoroughness: float
+) -> DataFrame:
     """One row per query and final cell that may hold a position within the query's ``reach``.
 
     ``queries`` enter with the ``cell`` they had before :func:`split_cells`. Those whose cell was
-    never split have nowhere else to look and give no rows.
+    never split have nowhere else to look and give no rows. Cells whose border is further than
+    ``thoroughness`` times the reach are skipped, which at 1 loses nothing.
     """
     opened_schema = schemas.schema(queries.schema, children=ArrayType(schemas.STRING))
+    open_children = partial(_open, place=place, thoroughness=thoroughness)
     visits = []
     for centres in levels:
-        arrived, opened = _step_down(queries, centres, partial(_open, place=place), opened_schema)
+        arrived, opened = _step_down(queries, centres, open_children, opened_schema)
         visits.append(arrived)
         queries = opened.withColumn("cell", F.explode("children")).drop("children")
     return union_all([*visits[1:], queries])
@@ -94,6 +100,19 @@ def _step_down(
     return rows.join(centres, "cell", "left_anti"), materialize(done, "cell-step")
 
 
+def _with_margins(centres: DataFrame, moved: DataFrame) -> DataFrame:
+    """``centres`` with the least of the ``margins`` that the blocks measured for each."""
+    in_order = F.sort_array(F.collect_list(F.struct("sibling", "margin")))
+    margins = (
+        moved.select(F.col("cell").alias("child"), F.posexplode("margins"))
+        .groupBy("child", F.col("pos").alias("sibling"))
+        .agg(F.min("col").alias("margin"))
+        .groupBy("child")
+        .agg(in_order["margin"].alias("margins"))
+    )
+    return materialize(centres.join(margins, "child", "left"), "cell-margins")
+
+
 def _gaps(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances to the centres, less a constant per position."""
     return (centres * centres).sum(axis=1) - 2 * positions @ centres.T
@@ -117,22 +136,44 @@ def _fit_centres(sample: pa.Table, place: Place) -> pa.Table:
 
 
 def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
+    """The points in their nearest child, then a row of ``margins`` per child that got candidates.
+
+    A margin is the least by which those candidates are further from a sibling than from the child.
+    """
     points, children = points.sort_by("key"), children.sort_by("child")
     centres = matrix_of(children["centre"])
     gaps = _gaps(place(points["vector"]), centres)
     # Seeded noise shares out points that no centre tells apart, so every split makes progress.
-    gaps += np.random.default_rng(0).random(gaps.shape) * _tolerance(centres)
-    cells = children["child"].take(gaps.argmin(axis=1))
-    return points.drop_columns("cell").append_column("cell", cells)
+    noise = np.random.default_rng(0).random(gaps.shape) * _tolerance(centres)
+    nearest = (gaps + noise).argmin(axis=1)
+    moved = points.drop_columns("cell").append_column("cell", children["child"].take(nearest))
+
+    is_candidate = points["id"].is_valid().to_numpy()
+    filled = np.unique(nearest[is_candidate])
+    leads = gaps - np.take_along_axis(gaps, nearest[:, None], axis=1)
+    margins = [leads[is_candidate & (nearest == child)].min(axis=0) for child in filled]
+    measured = pa.table({"cell": children["child"].take(filled), "margins": margins})
+    return pa.concat_tables([moved, measured], promote_options="default")
 
 
-def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
-    """A cell lies beyond the plane halfway between its centre and the query's nearest centre."""
+def _open(queries: pa.Table, children: pa.Table, place: Place, thoroughness: float) -> pa.Table:
+    """The queries with the ``children`` in their reach.
+
+    A child's candidates lie at least their margin beyond the plane halfway between its centre and
+    the query's nearest centre.
+    """
+    children = children.sort_by("child")
     centres = matrix_of(children["centre"])
-    gaps = _gaps(place(queries["vector"]), centres)
+    empty = [np.inf] * len(centres)
+    margins = np.array([row or empty for row in children["margins"].to_pylist()])
     apart = np.stack([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+
+    gaps = _gaps(place(queries["vector"]), centres)
+    nearest = gaps.argmin(axis=1)
     lead = gaps - gaps.min(axis=1, keepdims=True) - 2 * _tolerance(centres)
-    to_plane = lead / (2 * apart[gaps.argmin(axis=1)] + _tolerance(centres))
-    within = ~(to_plane > queries["reach"].to_numpy()[:, None])
+    slope = 2 * apart[nearest] + _tolerance(centres)
+    reach = queries["reach"].to_numpy()[:, None]
+    to_border, to_candidates = lead / slope, (lead + margins.T[nearest]) / slope
+    within = ~((to_border > thoroughness * reach) | (to_candidates > reach))
     names = children["child"].take(within.nonzero()[1])
     return queries.append_column("children", lists_of(names, within.sum(axis=1)))

@@ -36,7 +36,7 @@ PRECISION = 10.0**-DECIMALS
 UNLIMITED = 1e300
 HOME_BLOCK_ROWS = 2048
 FAR_BLOCK_ROWS = 16384
-DISTANCES_IN_CACHE = 2**17
+DISTANCES_IN_CACHE = 2**19
 
 
 @dataclass(frozen=True)
@@ -168,12 +168,13 @@ def _search(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFr
     worst = F.when(F.array_size("distance") == k, F.array_max("distance") + PRECISION)
     travellers = (
         at_home.withColumn("limit", worst.otherwise(UNLIMITED))
-        .withColumn("reach", metric.span(F.col("limit")) * search.thoroughness)
+        .withColumn("reach", metric.span(F.col("limit")))
         .withColumns({"home": F.col("cell"), "cell": F.col("root")})
         .drop("root", *hits.names)
     )
-    visits = cells_in_reach(travellers, levels, metric.place).filter(F.col("cell") != F.col("home"))
-    abroad = visit(visits.drop("home", "reach"), _search_far_cell, FAR_BLOCK_ROWS, "key")
+    visits = cells_in_reach(travellers, levels, metric.place, search.thoroughness)
+    visits = visits.filter(F.col("cell") != F.col("home")).drop("home", "reach")
+    abroad = visit(visits, _search_far_cell, FAR_BLOCK_ROWS, "key")
     abroad = (
         first_rows(abroad.select("key", F.inline(pairs)), ["key"], hits.names, k)
         .groupBy("key")
