@@ -92,6 +92,7 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     day = tmp_path / "drop" / str(RUN)
     sheets = samples.content_sheets([["1/5/2026", "40"]], [["1/5/2026", "hola", "8", "0.5"]])
     drop(day, "alder_overview.csv", overview(10))
+    drop(day.parent / "copy" / day.name, "alder_overview.csv", overview(3), "2026-03-01T01:00:00Z")
     drop(day, "alder_content (1).xlsx", samples.xlsx(sheets))
     drop(day, "alder_followers.xls", b"not a workbook")
     drop(day, "refused_overview.csv", overview(99))
@@ -119,7 +120,7 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     drop(day, "alder_overview.csv", overview(11), "2026-03-02T09:00:00+00:00")
     assert cli.main([*sync, "--run-time", "2026-03-02T10:00"]) == 0
     assert rows_of(warehouse.metrics.read(), "impressions") == [(11,), (40,)]
-    assert len(list(day.iterdir())) == 3
+    assert len(list(day.iterdir())) == 4
 
     assert cli.main(["compact", *place]) == 0
     plain = spark.read.parquet(capsys.readouterr().out.splitlines()[-3])
