@@ -16,30 +16,39 @@ from feedhouse import schemas
 from feedhouse.functions.keys import term_key
 from feedhouse.functions.numbers import finite
 from feedhouse.functions.text import has_content, words, words_and_pairs
-from feedhouse.operators.partitioning import spread
+from feedhouse.operators.partitioning import attach, spread
 from feedhouse.operators.ranking import top_rows
 
+# A short list, or for any length a table with the column ``word``.
+StopWords = Collection[str] | DataFrame
+
 
 @dataclass(frozen=True)
 class TermRules:
     """What counts as a term, and how much evidence a score needs."""
 
-    stop_words: Collection[str] = ()
+    stop_words: StopWords = ()
     min_posts: int = 3
     min_posts_per_term: int = 2
     vocabulary_size: int = 500
     min_score: float = 0.05
 
 
-def with_terms(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def with_terms(posts: DataFrame, stop_words: StopWords) -> DataFrame:
     """``posts`` with ``terms``: the words and word pairs of ``post_text``, repeats included."""
-    with_words = posts.withColumn("terms", words(F.col("post_text"), stop_words))
-    return with_words.withColumn("terms", words_and_pairs(F.col("terms")))
-
-
-def count_terms(
-    posts: DataFrame, stop_words: Collection[str], keep: Sequence[str] = ()
-) -> DataFrame:
+    if isinstance(stop_words, DataFrame):
+        split = posts.withColumn("terms", words(F.col("post_text")))
+        used = split.select("post_id", F.explode(F.array_distinct("terms")).alias("word"))
+        stopped = attach(used, stop_words, ["word"], "left_semi").groupBy("post_id")
+        stopped = stopped.agg(F.collect_list("word").alias("stopped"))
+        kept = F.filter("terms", lambda word: ~F.array_contains("stopped", word).eqNullSafe(True))
+        split = split.join(stopped, "post_id", "left").withColumn("terms", kept).drop("stopped")
+    else:
+        split = posts.withColumn("terms", words(F.col("post_text"), stop_words))
+    return split.withColumn("terms", words_and_pairs(F.col("terms")))
+
+
+def count_terms(posts: DataFrame, stop_words: StopWords, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``post_id`` and term, with its ``occurrences`` and the ``keep`` columns.
 
     Posts are shuffled before they are split, which moves far less than their terms would.

@@ -103,7 +103,7 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Only one sketch per account and partition is shuffled, not the terms.
     """
     data = Dataset(spark, data_dir)
-    posts = widen(data["post_feed"].select("account_id", "post_text").dropna())
+    posts = widen(data["post_feed"].select("post_id", "account_id", "post_text").dropna())
     return (
         terms.with_terms(posts, data.stop_words())
         .select("account_id", F.posexplode_outer("terms").alias("position", "term"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
 
-# Stop words become a literal set in the query plan, so their number is checked.
-MAX_STOP_WORDS = 20_000
+# Listed stop words become a literal set in the query plan.
+MAX_LISTED_STOP_WORDS = 2000
 
 
 class Dataset:
@@ -19,9 +19,8 @@ class Dataset:
         reader = self.spark.read.schema(schemas.INPUT_TABLES[name])
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def stop_words(self) -> list[str]:
-        """The words of every stop list."""
-        rows = self["stop_words"].select("word").dropna().take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words.")
-        return sorted({row.word for row in rows})
+    def stop_words(self) -> list[str] | DataFrame:
+        """The words of every stop list: as a list if they are few, else as a table to join."""
+        table = self["stop_words"].select("word").dropna()
+        rows = table.take(MAX_LISTED_STOP_WORDS + 1)
+        return table if len(rows) > MAX_LISTED_STOP_WORDS else sorted({row.word for row in rows})

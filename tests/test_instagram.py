@@ -9,9 +9,10 @@ import pytest
 
 from feedhouse.channels import api_log, instagram
 from feedhouse.operators.chains import follow_chains
+from feedhouse.queries.instagram import fetch_with_retries
 from feedhouse.sources.graph_api import GraphApi
 from tests.samples import ACCOUNTS, RUN, TOKEN, attempt, media_page, series
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_dataset
 
 
 def log_and_accounts(spark, attempts, *object_ids):
@@ -163,3 +164,10 @@ def test_fetching_retries_follows_pages_and_logs_no_token(spark, tmp_path):
     assert rows_of(instagram.extract_metrics(log, expected).rows, "followers_gained") == [(7.0,)]
     assert waits.read_text() == "24" * 4
     assert TOKEN not in str(log.collect())
+
+
+def test_the_request_log_can_come_from_a_transport(spark, tmp_path):
+    api = GraphApi(lambda url, timeout: (503, url), concurrency=2, wait=lambda seconds: None)
+    log = fetch_with_retries(spark, write_dataset(tmp_path, social_accounts=ACCOUNTS), api=api)
+    assert rows_of(log, "attempts", "http_status", "succeeded") == [(3, 503, False)] * 3
+    assert all(row.error_body.endswith("access_token=REDACTED") for row in log.collect())

@@ -4,9 +4,9 @@ import math
 from collections import Counter
 
 from feedhouse.operators.terms import TermModel, TermRules
-from feedhouse.queries import terms
+from feedhouse.queries import sql, terms
 from feedhouse.sources.dataset import Dataset
-from tests.support import frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of
 
 EXAMPLE = [
     ("robot data data", 0.1),
@@ -58,6 +58,13 @@ def test_the_end_of_a_long_text_counts(spark):
     }
 
 
+def test_a_long_stop_list_is_joined_with_the_same_result(spark, small_data, monkeypatch):
+    monkeypatch.setattr("feedhouse.sources.dataset.MAX_LISTED_STOP_WORDS", 10)
+    assert not isinstance(Dataset(spark, small_data).stop_words(), list)
+    statement = sql.statements()["post_terms"]
+    assert_matches_sql(terms.post_terms(spark, small_data), statement, small_data)
+
+
 def test_vocabulary_sizes_are_close_to_exact_counts(spark, medium_data):
     owner = dict(rows_of(Dataset(spark, medium_data)["post_feed"], "post_id", "account_id"))
     rows = [row for row in terms.post_terms(spark, medium_data).collect() if owner[row.post_id]]
