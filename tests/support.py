@@ -55,7 +55,7 @@ def _alike(left, right):
 
 def run_sql(statement, data_dir):
     """The column names and rows of a DuckDB statement over the input tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in schemas.INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(statement)
