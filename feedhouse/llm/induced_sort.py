@@ -121,8 +121,8 @@ class _Level:
         self, seeds: Iterable[np.ndarray], prefixes: _Prefixes | None = None
     ) -> Iterator[np.ndarray]:
         """Blocks of all suffix tuples in the falling order that follows from the seeds' order."""
-        rising = BucketQueue(self.bounds, self.spill)
         last = [self.codes[self.length - 1], self.length - 1, *([0] if prefixes else [])]
+        rising = BucketQueue(self.bounds, len(last), self.spill)
         rising.push(np.array(last, np.int64)[:, None])
         for positions in seeds:
             shared = [prefixes.compare(positions)] if prefixes else []
@@ -134,7 +134,7 @@ class _Level:
             if block.size:
                 large.append(self.spill.park(block))
 
-        falling = BucketQueue(1 - self.bounds[::-1], self.spill)
+        falling = BucketQueue(1 - self.bounds[::-1], len(last), self.spill)
         following = 0
         while large:
             block = large.pop()()[:, ::-1]

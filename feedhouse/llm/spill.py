@@ -6,9 +6,12 @@ outside the task reads them, they vanish with it, and a retried task simply make
 
 import heapq
 import os
+import sys
 import tempfile
+from array import array
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -21,42 +24,45 @@ MAX_BLOCK = 1 << 16
 
 
 class Spill:
-    """Holds up to ``memory_bytes`` of parked arrays in memory and any more on disk."""
+    """A memory budget. Half of it holds parked arrays and half a queue; the rest goes to disk."""
 
     def __init__(self, memory_bytes: int):
         self.block = max(2, min(MAX_BLOCK, memory_bytes // BYTES_PER_BLOCK_TUPLE))
+        self.queue_bytes = self._free = memory_bytes // 2
         self.disk_bytes = 0
         self._largest_array = memory_bytes // 4
-        self._free = memory_bytes
         self._file = _spill_file()
 
     def close(self) -> None:
-        """Give up everything that is parked on disk."""
+        """Give up everything that is on disk."""
         self._file.close()
 
-    def park(self, array: np.ndarray) -> Parked:
-        """Set an array aside. The returned function hands it back, once."""
-        shape, dtype, size = array.shape, array.dtype, array.nbytes
-        if size <= self._free:
-            self._free -= size
-            held = [array.copy()]
-
-            def from_memory() -> np.ndarray:
-                self._free += size
-                return held.pop()
+    def write(self, values: np.ndarray) -> int:
+        """Append an array to the spill file and return its offset."""
+        offset = self._file.seek(0, os.SEEK_END)
+        self.disk_bytes += self._file.write(np.ascontiguousarray(values))
+        return offset
 
-            return from_memory
+    def read(self, offset: int, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+        """The array that was written at ``offset``."""
+        values = np.empty(shape, dtype)
+        self._file.seek(offset)
+        self._file.readinto(values)
+        return values
 
-        offset = self._file.seek(0, os.SEEK_END)
-        self.disk_bytes += self._file.write(np.ascontiguousarray(array))
+    def park(self, values: np.ndarray) -> Parked:
+        """Set an array aside. The returned function hands it back, once."""
+        size = values.nbytes
+        if size > self._free:
+            return partial(self.read, self.write(values), values.shape, values.dtype)
+        self._free -= size
+        held = [values.copy()]
 
-        def from_disk() -> np.ndarray:
-            read = np.empty(shape, dtype)
-            self._file.seek(offset)
-            self._file.readinto(read)
-            return read
+        def from_memory() -> np.ndarray:
+            self._free += size
+            return held.pop()
 
-        return from_disk
+        return from_memory
 
     def zeros(self, length: int, dtype: type) -> np.ndarray:
         """An array for random access. A large one is a mapped file that the system pages."""
@@ -68,18 +74,30 @@ class Spill:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
 
 
+class _Range:
+    """The tuples of one range of keys: the older ones on disk, the newer ones in memory."""
+
+    def __init__(self):
+        self.offsets, self.counts, self.served = array("q"), array("q"), 0
+        self.buffered: deque[np.ndarray] = deque()
+
+    def __bool__(self) -> bool:
+        return self.served < len(self.offsets) or bool(self.buffered)
+
+
 class BucketQueue:
-    """A disk-backed priority queue of tuples: the columns of arrays whose first row is the key.
+    """A disk-backed priority queue of tuples: columns of ``width`` integers, the key first.
 
-    ``bounds`` cuts the keys into ranges, each with a list of parked blocks in order of arrival. A
+    ``bounds`` cuts the keys into ranges, each of which keeps its tuples in order of arrival. New
+    tuples are buffered, and all buffers are written out when together they exceed the budget. A
     range of one key may grow to any size. The caller sees to it that wider ones fit in memory.
     """
 
-    def __init__(self, bounds: np.ndarray, spill: Spill):
-        self._bounds = bounds
-        self._spill = spill
-        self._ranges: dict[int, deque[Parked]] = {}
+    def __init__(self, bounds: np.ndarray, width: int, spill: Spill):
+        self._bounds, self._width, self._spill = bounds, width, spill
+        self._ranges: dict[int, _Range] = {}
         self._filled: list[int] = []
+        self._buffered_bytes = 0
 
     def __bool__(self) -> bool:
         return bool(self._filled)
@@ -98,10 +116,18 @@ class BucketQueue:
         start = 0
         for number, size in zip(np.flatnonzero(sizes).tolist(), sizes[sizes > 0].tolist()):
             if number not in self._ranges:
-                self._ranges[number] = deque()
+                self._ranges[number] = _Range()
                 heapq.heappush(self._filled, number)
-            self._ranges[number].append(self._spill.park(tuples[:, start : start + size]))
+            part = tuples[:, start : start + size].copy()
+            self._ranges[number].buffered.append(part)
+            self._buffered_bytes += sys.getsizeof(part)
             start += size
+        if self._buffered_bytes > self._spill.queue_bytes:
+            for waiting in self._ranges.values():
+                while waiting.buffered:
+                    block = self._unbuffer(waiting)
+                    waiting.offsets.append(self._spill.write(block))
+                    waiting.counts.append(block.shape[1])
 
     def pop(self) -> tuple[np.ndarray, int | None]:
         """Tuples of the lowest range, in order of arrival.
@@ -113,13 +139,27 @@ class BucketQueue:
         waiting = self._ranges[number]
         low, high = self._bounds[number : number + 2]
         wide = high - low > 1
-        taken, size = [], 0
-        while waiting and (wide or size < self._spill.block):
-            taken.append(waiting.popleft()())
-            size += taken[-1].shape[1]
+        blocks = [self._oldest_block(waiting)]
+        while wide and waiting:
+            blocks.append(self._oldest_block(waiting))
         if not waiting:
             del self._ranges[heapq.heappop(self._filled)]
-        return np.hstack(taken), int(high) if wide else None
+        return (np.hstack(blocks), int(high)) if wide else (blocks[0], None)
+
+    def _oldest_block(self, waiting: _Range) -> np.ndarray:
+        if waiting.served == len(waiting.offsets):
+            return self._unbuffer(waiting)
+        offset, count = waiting.offsets[waiting.served], waiting.counts[waiting.served]
+        waiting.served += 1
+        return self._spill.read(offset, (self._width, count), np.int64)
+
+    def _unbuffer(self, waiting: _Range) -> np.ndarray:
+        parts, count = [], 0
+        while waiting.buffered and count < self._spill.block:
+            parts.append(waiting.buffered.popleft())
+            count += parts[-1].shape[1]
+            self._buffered_bytes -= sys.getsizeof(parts[-1])
+        return np.hstack(parts)
 
 
 def _spill_file() -> BinaryIO:
