@@ -37,7 +37,9 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The memory of ``values``, cut at the element ``offsets`` into one binary value per row."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    offsets = offsets.astype(np.int64, copy=False)
+    in_bytes = offsets * values.itemsize if values.itemsize > 1 else offsets
+    buffers = [None, pa.py_buffer(in_bytes), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

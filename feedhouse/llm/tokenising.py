@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedhouse.llm.tasks import binary_of, bytes_of
-from feedhouse.llm.words import WHITESPACE
+from feedhouse.llm.words import WHITESPACE, string_hashes
 
 ID = np.dtype("<u4")
 # Larger slices hold each word more often, which saves look-ups.
-SLICE_BYTES = 4 << 20
-CACHE_BYTES = 192 << 20
-CACHE_ENTRY_BYTES = 130
+SLICE_BYTES = 2 << 20
+CACHED_WORDS = 1 << 21
+BYTES_PER_CACHED_VALUE = 24
+SLOTS_PER_WORD = 4
 
 
 def read_tokenizer(path: str) -> str:
@@ -39,6 +40,53 @@ def id_column(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
 
+class _Shelf:
+    """Byte strings end to end in a buffer of fixed size. Entry 0 is empty."""
+
+    def __init__(self, entries: int):
+        self.data = np.empty(entries * BYTES_PER_CACHED_VALUE, np.uint8)
+        self.offsets = np.zeros(entries + 1, np.int64)
+        self.count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return binary_of(self.data, self.offsets[: self.count + 1]).take(entries)
+
+    def extend(self, values: pa.Array) -> bool:
+        """Add the values if there is room."""
+        data, offsets = bytes_of(values)
+        used = self.offsets[self.count]
+        if self.count + len(offsets) > len(self.offsets) or used + len(data) > len(self.data):
+            return False
+        self.data[used : used + len(data)] = data
+        self.offsets[self.count : self.count + len(offsets)] = used + offsets
+        self.count += len(values)
+        return True
+
+
+class _WordCache:
+    """The packed ids of recent words, in arrays. A word's hash names the one slot it may be in."""
+
+    def __init__(self, size: int):
+        self._words, self._ids = _Shelf(size), _Shelf(size)
+        self._entries = np.zeros(SLOTS_PER_WORD * size, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The packed ids of distinct words. The unknown ones are encoded and remembered."""
+        slots = (string_hashes(words) % len(self._entries)).view(np.int64)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words.cast(pa.large_binary()))
+        new_words = words.filter(is_new)
+        new_ids = pa.array(encode(new_words.to_numpy(False).tolist()), pa.large_binary())
+        found = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+
+        first = self._words.count
+        if self._words.extend(new_words) and self._ids.extend(new_ids):
+            self._entries[slots[np.asarray(is_new)]] = np.arange(first, self._words.count)
+        else:
+            self._entries[:], self._words.count, self._ids.count = 0, 1, 1
+        return found
+
+
 class TextEncoder:
     """Turns texts into ids, given ``encode``, which turns a list of strings into packed ids.
 
@@ -49,8 +97,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _WordCache(CACHED_WORDS)
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._by_word = (
             bool(getattr(tokenizer.model, "end_of_word_suffix", None))
@@ -63,20 +110,9 @@ class TextEncoder:
         if self._by_word:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
-            data, offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
+            packed = self._cache.look_up(words.dictionary, self._encode)
+            data, offsets = bytes_of(packed.take(words.indices))
             offsets = offsets[split.offsets.to_numpy()]
         else:
             data, offsets = bytes_of(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
         return data.view(ID), offsets // ID.itemsize
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._cache.get, words)), pa.large_binary())
-        new_words = words[np.asarray(known.is_null())].tolist()
-        new_ids = self._encode(new_words)
-        self._cache.update(zip(new_words, new_ids))
-        new_ids = pa.array(new_ids, pa.large_binary())
-        self._cached_bytes += CACHE_ENTRY_BYTES * len(new_ids) + new_ids.nbytes
-        return pc.replace_with_mask(known, known.is_null(), new_ids)

@@ -53,9 +53,9 @@ def test_endless_words_are_encoded_whole(both):
     assert by_codec(codec, batch) == [by_library(tokenizer, text) for text in batch]
 
 
-def test_a_full_word_cache_changes_nothing(both, monkeypatch):
-    codec, tokenizer = both
-    monkeypatch.setattr(tokenising, "CACHE_BYTES", 10_000)
+def test_a_full_word_cache_changes_nothing(monkeypatch):
+    monkeypatch.setattr(tokenising, "CACHED_WORDS", 1500)
+    codec, tokenizer = Codec(read_tokenizer(tokenizer_file())), Tokenizer.from_file(tokenizer_file())
     for seed in range(8):
         assert by_codec(codec, [prose(seed, 900)]) == [by_library(tokenizer, prose(seed, 900))]
 
