@@ -51,12 +51,15 @@ def with_terms(posts: DataFrame, stop_words: StopWords) -> DataFrame:
 def count_terms(posts: DataFrame, stop_words: StopWords, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``post_id`` and term, with its ``occurrences`` and the ``keep`` columns.
 
-    Posts are shuffled before they are split, which moves far less than their terms would.
+    Posts are shuffled before they are split, which moves far less than their terms would. Posts
+    that have been through :func:`with_terms` are not split again.
     """
-    texts = spread(posts.select("post_id", "post_text", *keep), "post_id")
+    if "terms" in posts.columns:
+        split = spread(posts.select("post_id", "terms", *keep), "post_id")
+    else:
+        split = with_terms(spread(posts.select("post_id", "post_text", *keep), "post_id"), stop_words)
     return (
-        with_terms(texts, stop_words)
-        .select("post_id", *keep, F.explode_outer("terms").alias("term"))
+        split.select("post_id", *keep, F.explode_outer("terms").alias("term"))
         .filter(F.col("term").isNotNull())
         .groupBy("post_id", *keep, "term")
         .agg(F.count("*").alias("occurrences"))
@@ -67,6 +70,12 @@ def _has_rate() -> Column:
     return finite(F.col("engagement_rate")).isNotNull()
 
 
+def scorable(posts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The posts that have all ``group`` columns, a finite rate, and text or ready ``terms``."""
+    rated = posts.dropna(subset=list(group)).filter(_has_rate())
+    return rated if "terms" in posts.columns else rated.filter(has_content(F.col("post_text")))
+
+
 def eligibility(posts: DataFrame, group: Sequence[str], rules: TermRules) -> DataFrame:
     """Per group, how many posts can be scored, why the others cannot, and whether that will do."""
     has_text = F.col("has_text")
@@ -87,16 +96,14 @@ def eligibility(posts: DataFrame, group: Sequence[str], rules: TermRules) -> Dat
 class TermModel:
     """The stages of term scoring as lazy frames.
 
-    ``posts`` needs a unique ``post_id``, ``post_text``, ``engagement_rate`` and the ``group``
-    columns. Posts with a null group column, no text or no finite rate take no part.
+    ``posts`` needs a unique ``post_id``, ``post_text`` or its ``terms``, ``engagement_rate`` and
+    the ``group`` columns. Only the :func:`scorable` ones take part.
     """
 
     def __init__(self, posts: DataFrame, group: Sequence[str], rules: TermRules):
         self.group = list(group)
         self.rules = rules
-        self.posts = posts.dropna(subset=self.group).filter(
-            has_content(F.col("post_text")) & _has_rate()
-        )
+        self.posts = scorable(posts, group)
 
     @cached_property
     def counts(self) -> DataFrame:

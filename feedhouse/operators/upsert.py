@@ -41,17 +41,22 @@ def newest_rows(batch: DataFrame, key: Sequence[str], tie_break: Columns = ()) -
     return first_rows(batch, key, [latest, *tie_break])
 
 
+def rival_rows(stored: DataFrame, batch: DataFrame, oldest: datetime | None = None) -> DataFrame:
+    """The stored rows that can hold a key against the batch: those as new as its ``oldest``.
+
+    That filter reaches the Parquet scan, so a daily load skips nearly all of the table. The oldest
+    stamp is looked up in the batch unless it is given.
+    """
+    oldest = oldest or batch.agg(F.min(STAMP)).first()[0] or datetime.max
+    return stored.filter(F.col(STAMP) >= stamp(oldest))
+
+
 def winning_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], tie_break: Columns = ()
 ) -> DataFrame:
-    """The batch's newest row per key, where the key is new or the row is strictly later.
-
-    Only stored rows at least as new as the batch's oldest can hold a key against it. That filter
-    reaches the Parquet scan, so a daily load skips nearly all of the table.
-    """
+    """The batch's newest row per key, where the key is new or the row is strictly later."""
     incoming = newest_rows(batch, key, tie_break).alias("incoming")
-    (oldest,) = batch.agg(F.min(STAMP)).first()
-    stored = stored.filter(F.col(STAMP) >= stamp(oldest or datetime.max)).alias("stored")
+    stored = rival_rows(stored, batch).alias("stored")
     same_key = [F.col(f"incoming.{name}") == F.col(f"stored.{name}") for name in key]
     not_later = F.col(f"incoming.{STAMP}") <= F.col(f"stored.{STAMP}")
     return incoming.join(stored, [*same_key, not_later], "left_anti")
@@ -62,6 +67,12 @@ def upsert(table: Table, batch: DataFrame, tie_break: Columns = ()) -> None:
     table.change(winning_rows(table.read(), batch, table.key, tie_break))
 
 
+def upsert_as_of(table: Table, rows: DataFrame, time: datetime) -> None:
+    """:func:`upsert` for rows that are unique by key and are all to be stamped with ``time``."""
+    rivals = rival_rows(table.read(), rows, time)
+    table.change(rows.withColumn(STAMP, stamp(time)).join(rivals, table.key, "left_anti"))
+
+
 def upsert_outcomes(stored: DataFrame, batch: DataFrame, key: str, row_id: str) -> DataFrame:
     """What :func:`upsert` does with each batch row when ties go to the lowest ``row_id``.
 
@@ -90,7 +101,9 @@ def upsert_outcomes(stored: DataFrame, batch: DataFrame, key: str, row_id: str)
 
 def insert_missing(table: Table, rows: DataFrame) -> None:
     """Add the rows whose key is new; rows of one key must be copies."""
-    table.change(rows.dropDuplicates(table.key).join(table.read(), table.key, "left_anti"))
+    group = table.sectioned_by
+    held = table.read_groups(rows.select(group).distinct()) if group else table.read()
+    table.change(rows.dropDuplicates(table.key).join(held, table.key, "left_anti"))
 
 
 def append(table: Table, rows: DataFrame) -> None:
@@ -109,5 +122,4 @@ def append(table: Table, rows: DataFrame) -> None:
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
     """Make ``rows`` the only rows of the groups listed in ``groups``; other groups stay."""
-    outdated = attach(table.read(), groups, groups.columns, "left_semi")
-    table.change(rows, removed=outdated.join(rows, table.key, "left_anti"))
+    table.change(rows, removed=table.read_groups(groups).join(rows, table.key, "left_anti"))

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +10,41 @@ from pyspark.sql.types import StructType
 
 from feedhouse import schemas
 from feedhouse.operators.conform import empty
+from feedhouse.operators.partitioning import attach, full_width
 from feedhouse.operators.ranking import first_rows
+from feedhouse.storage import layouts
+from feedhouse.storage.files import locate, names_in, qualified
 
-MARKER = "_COMMITTED"
-FOLDER_NAME = re.compile(r"\d{8}-(full|changes)-[0-9a-f]+")
+COMMITS = "_commits"
+FOLDER_NAME = re.compile(r"\d{8}-(full|changes)-\d+-[0-9a-f]+")
 MAX_CHANGE_SETS = 30
 
 
 class Table:
     """A folder of numbered Parquet writes, each holding either all rows or only changed ones.
 
-    A write counts once its marker file exists, so it is all or nothing even on object stores.
-    Nothing is overwritten or deleted, and a daily load writes its batch rather than the table.
-    One job at a time may write to a table; any number may read.
+    A write counts once the marker of its number names it, so it is all or nothing. Nothing is
+    overwritten or deleted, and a daily load writes its batch rather than the table. One job at a
+    time may write to a table, and a second one fails; any number may read.
+
+    A full write is bucketed by the key, so reading joins the changes in without shuffling it. A
+    table that is mostly read by :meth:`read_groups` is instead laid out ``sectioned_by`` a column,
+    whose value must never change for a key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        sectioned_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.sectioned_by = sectioned_by
 
     def history(self) -> list[str]:
         """Names of the committed writes, oldest first."""
@@ -41,19 +56,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned frame."""
-        full, change_sets = self._current_folders()
-        if full:
-            rows = self.spark.read.schema(self.schema).parquet(full)
-        else:
-            rows = empty(self.spark, self.schema)
-        if not change_sets:
-            return rows
-        change_schema = schemas.schema(self.schema, _write=schemas.INT, _removed=schemas.BOOLEAN)
-        changes = self.spark.read.schema(change_schema).parquet(*change_sets)
-        untouched = rows.join(changes, self.key, "left_anti")
-        if len(change_sets) > 1:
-            changes = first_rows(changes, self.key, [F.desc("_write")])
-        return changes.filter(~F.col("_removed")).select(*self.schema.names).unionByName(untouched)
+        return self._read(range(layouts.SECTIONS))
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The rows that match one of ``groups``. Sections that can hold none are not opened."""
+        sections = range(layouts.SECTIONS)
+        if self.sectioned_by in groups.columns:
+            used = groups.select(layouts.section_of(self.sectioned_by)).distinct()
+            sections = [section for (section,) in used.collect()]
+        return attach(self._read(sections), groups, groups.columns, "left_semi")
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table with ``rows``, or empty and typed, unless it exists."""
@@ -73,51 +84,86 @@ class Table:
         number = self._next_number()
         changes = rows.to(self.schema).withColumn("_removed", F.lit(False))
         if removed is not None:
-            gone = removed.select(*self.key, F.lit(True).alias("_removed"))
+            place = dict.fromkeys([*self.key, self.sectioned_by or self.key[0]])
+            gone = removed.select(*place, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_write", F.lit(number)), number, "changes")
-        if self.spark.read.schema(self.schema).parquet(folder).isEmpty():
+        name = self._write(changes.withColumn("_write", F.lit(number)), number, "changes")
+        if self._scan([name], self.schema, range(layouts.SECTIONS)).isEmpty():
             return
-        self._commit(folder, number)
-        if len(self._current_folders()[1]) >= MAX_CHANGE_SETS:
+        self._commit(name, number)
+        if number + 1 >= MAX_CHANGE_SETS and len(self._current_writes()[1]) >= MAX_CHANGE_SETS:
             self.compact()
 
     def compact(self) -> None:
         """Fold all changes into one full write, which reads without a join."""
         self.replace(self.read())
 
+    def _read(self, sections: Collection[int]) -> DataFrame:
+        full, change_sets = self._current_writes()
+        if full and change_sets and not self.sectioned_by:
+            folder, buckets = qualified(self.spark, f"{self.path}/{full[0]}"), full[0].split("-")[2]
+            rows = layouts.read_bucketed(self.spark, folder, self.schema, self.key, int(buckets))
+        else:
+            rows = self._scan(full, self.schema, sections)
+        if not change_sets:
+            return rows
+        change_schema = schemas.schema(self.schema, _write=schemas.INT, _removed=schemas.BOOLEAN)
+        changes = self._scan(change_sets, change_schema, sections)
+        untouched = rows.join(changes, self.key, "left_anti")
+        if len(change_sets) > 1:
+            changes = first_rows(changes, self.key, [F.desc("_write")])
+        return changes.filter(~F.col("_removed")).select(*self.schema.names).unionByName(untouched)
+
+    def _scan(self, writes: list[str], schema: StructType, sections: Collection[int]) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name in writes]
+        if self.sectioned_by:
+            wanted = {f"{layouts.SECTION}={section}" for section in sections}
+            found = [(folder, name) for folder in folders for name in names_in(self.spark, folder)]
+            folders = [f"{folder}/{name}" for folder, name in found if name in wanted]
+        if not folders:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _numbers(self) -> list[str]:
+        return sorted(filter(str.isdigit, names_in(self.spark, f"{self.path}/{COMMITS}")))
+
     def _newest_first(self) -> Iterator[str]:
-        files, root = self._locate(self.path)
-        entries = files.listStatus(root) if files.exists(root) else []
-        names = filter(FOLDER_NAME.fullmatch, (entry.getPath().getName() for entry in entries))
-        for name in sorted(names, reverse=True):
-            if files.exists(self._locate(f"{self.path}/{name}/{MARKER}")[1]):
-                yield name
+        for number in reversed(self._numbers()):
+            marker = f"{self.path}/{COMMITS}/{number}"
+            yield from filter(FOLDER_NAME.fullmatch, names_in(self.spark, marker))
 
     def _next_number(self) -> int:
-        newest = next(self._newest_first(), None)
-        return int(newest.partition("-")[0]) + 1 if newest else 0
+        return max(map(int, self._numbers()), default=-1) + 1
 
-    def _current_folders(self) -> tuple[str | None, list[str]]:
+    def _current_writes(self) -> tuple[list[str], list[str]]:
         """The last full write, if any, and the changes since."""
         change_sets = []
         for name in self._newest_first():
             if "-full-" in name:
-                return f"{self.path}/{name}", change_sets
-            change_sets.append(f"{self.path}/{name}")
-        return None, change_sets
+                return [name], change_sets
+            change_sets.append(name)
+        return [], change_sets
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        return folder
+        buckets = full_width(self.spark) if kind == "full" and not self.sectioned_by else 0
+        name = f"{number:08d}-{kind}-{buckets}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/{name}"
+        if self.sectioned_by:
+            layouts.write_sectioned(rows, folder, self.sectioned_by)
+        elif buckets:
+            layouts.write_bucketed(rows, qualified(self.spark, folder), self.key, buckets)
+        else:
+            rows.write.parquet(folder)
+        return name
 
-    def _commit(self, folder: str, number: int) -> None:
-        if self._next_number() != number:
-            raise RuntimeError(f"Another job wrote to {self.path}; this write was not committed.")
-        files, marker = self._locate(f"{folder}/{MARKER}")
-        files.create(marker, False).close()
+    def _commit(self, name: str, number: int) -> None:
+        """Rename a folder that holds the write's name to the marker of its number.
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        Only the first of several writers can: a later rename fails or lands inside the marker.
+        """
+        draft, marker = (f"{self.path}/{COMMITS}/{at}" for at in (f"_{name}", f"{number:08d}"))
+        files, entry = locate(self.spark, f"{draft}/{name}")
+        files.create(entry, False).close()
+        files.rename(entry.getParent(), locate(self.spark, marker)[1])
+        if name not in names_in(self.spark, marker):
+            raise RuntimeError(f"Another job wrote to {self.path}; this write was not committed.")

@@ -34,14 +34,20 @@ class Warehouse:
         self.api_log = self.table("api_log", schemas.API_RESPONSES, "response_id")
         self.manifest = self.table("manifest", schemas.MANIFEST, "route_id")
         self.file_ledger = self.table("file_ledger", schemas.FILE_LEDGER, "run_date", "file_name")
+        # The status and issues of loads that a correction of the same run has followed.
+        self.earlier_loads = self.table("earlier_loads", schemas.RUNS, "stamp")
+        stamped_issues = schemas.schema(schemas.ISSUES, stamp=schemas.TIMESTAMP)
+        self.earlier_issues = self.table("earlier_issues", stamped_issues, "stamp", "issue_id")
 
     def path(self, name: str) -> str:
         """Where the warehouse keeps ``name``."""
         return f"{self.location}/{name}"
 
-    def table(self, name: str, schema: StructType, *key: str) -> Table:
+    def table(
+        self, name: str, schema: StructType, *key: str, sectioned_by: str | None = None
+    ) -> Table:
         """The table ``name``, which reads as empty until it is first written."""
-        return Table(self.spark, self.path(name), schema, key)
+        return Table(self.spark, self.path(name), schema, key, sectioned_by)
 
     @property
     def lookups(self) -> dict[str, Table]:

@@ -1,6 +1,6 @@
 """Streams of export files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse import schemas
@@ -8,10 +8,26 @@ from feedhouse.channels import routing
 from feedhouse.operators.upsert import insert_missing
 from feedhouse.plans import daily
 from feedhouse.plans.extraction import EXPORTED_METRIC_FEEDS, Extraction, Inputs
+from feedhouse.sources import drop_folder
+from feedhouse.storage.files import names_in
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import Warehouse
-from feedhouse.streaming import UNTIL_CAUGHT_UP, Trigger, start
+from feedhouse.streaming import UNTIL_CAUGHT_UP, Trigger, read_inbox, start
+
+
+def announce_files(spark: SparkSession, folder: str, inbox: str) -> None:
+    """Add the files that are new or changed in a real drop folder to the listing in ``inbox``."""
+    files = drop_folder.list_files(spark, folder)
+    if names_in(spark, inbox):
+        known = spark.read.schema(drop_folder.LISTING).parquet(inbox)
+        files = files.join(known, ["folder", "path", "modified_at"], "left_anti")
+    files.write.mode("append").parquet(inbox)
+
+
+def announced_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The contents of the files that :func:`announce_files` finds, as a stream."""
+    return drop_folder.read_files(read_inbox(spark, inbox, drop_folder.LISTING))
 
 
 def arrivals(warehouse: Warehouse) -> Table:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse import schemas
 from feedhouse.channels import api_log, instagram
-from feedhouse.operators.partitioning import attach
 from feedhouse.operators.ranking import first_rows
 from feedhouse.operators.upsert import insert_missing, replace_groups
 from feedhouse.storage.scratch import materialize
@@ -25,7 +24,8 @@ ACCOUNT_DAYS = schemas.schema(
 
 def account_days(warehouse: Warehouse) -> Table:
     """Instagram figures per account and day, from the latest run that reported the day."""
-    return warehouse.table("instagram_metrics", ACCOUNT_DAYS, "account_id", "metric_date")
+    key = ("account_id", "metric_date")
+    return warehouse.table("instagram_metrics", ACCOUNT_DAYS, *key, sectioned_by="account_id")
 
 
 def keep_account_days(
@@ -37,22 +37,24 @@ def keep_account_days(
     """Keep :func:`account_days` current while attempts arrive in any order.
 
     A late attempt can complete a run's pair of replies or overturn the one that counted. The
-    parsed attempts, without their bodies and so without tokens, are therefore kept in a table,
-    and the accounts that a delivery touches are worked out afresh.
+    parsed attempts, without their bodies and so without tokens, are therefore kept in a table. A
+    delivery reads only the sections of the accounts that it touches and works those out afresh.
     """
     attempts = (
         api_log.judge_attempts(instagram.unpaged(responses, *instagram.ACCOUNT_ENDPOINTS))
         .withColumn("points", instagram.account_points(F.when(F.col("succeeded"), F.col("body"))))
         .drop("body")
     )
-    received = warehouse.table("instagram_attempts", attempts.schema.toNullable(), "response_id")
+    received = warehouse.table(
+        "instagram_attempts", attempts.schema.toNullable(), "response_id", sectioned_by="object_id"
+    )
     connected = instagram.connected_accounts(accounts).select("account_id", "object_id")
     table = account_days(warehouse)
 
     def load(batch: DataFrame) -> None:
         insert_missing(received, batch)
         touched = connected.join(batch, "object_id", "left_semi")
-        history = attach(received.read(), touched, ["object_id"], "left_semi")
+        history = received.read_groups(touched.select("object_id"))
         paired = instagram.pair_replies(api_log.deciding_attempts(history).filter("succeeded"))
         days = instagram.daily_metrics(paired.join(touched, "object_id"))
         latest = materialize(first_rows(days, table.key, [F.desc("run_date")]), "account-days")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
 from feedhouse.operators.conform import conform
 from feedhouse.operators.labelling import parse_replies
-from feedhouse.operators.partitioning import attach
-from feedhouse.operators.terms import TermModel, TermRules
-from feedhouse.operators.upsert import insert_missing, newest_rows, replace_groups
+from feedhouse.operators.terms import TermModel, TermRules, scorable, with_terms
+from feedhouse.operators.upsert import insert_missing, newest_rows, replace_groups, rival_rows
 from feedhouse.plans import deliveries
 from feedhouse.session import concurrently
 from feedhouse.storage.scratch import materialize
@@ -25,10 +25,10 @@ LABEL_FAILURES = schemas.schema(
     **dict.fromkeys(LABEL_ERRORS, schemas.LONG),
     failure_share=schemas.DOUBLE,
 )
-SCORED_TEXTS = schemas.schema(
+SPLIT_POSTS = schemas.schema(
     post_id=schemas.LONG,
     account_id=schemas.LONG,
-    post_text=schemas.STRING,
+    terms=ArrayType(schemas.STRING),
     engagement_rate=schemas.DOUBLE,
 )
 
@@ -41,7 +41,7 @@ def live_posts(warehouse: Warehouse) -> Table:
 def live_terms(warehouse: Warehouse) -> Table:
     """Each account's engagement terms over all posts received so far."""
     schema = schemas.without(schemas.TERMS, "row_hash", "updated_at")
-    return warehouse.table("live_terms", schema, "account_id", "term")
+    return warehouse.table("live_terms", schema, "account_id", "term", sectioned_by="account_id")
 
 
 def label_failures(warehouse: Warehouse) -> Table:
@@ -69,10 +69,11 @@ def keep_posts(
             F.col("held.row_hash") == F.col("incoming.row_hash"),
             (ours > theirs) | ((ours == theirs) & came_first),
         ]
+        held = rival_rows(table.read(), batch).alias("held")
         once = deliveries.rejected(screened).dropDuplicates(["post_id"])
         concurrently(
             warehouse.spark,
-            lambda: table.change(incoming.join(table.read().alias("held"), holds, "left_anti")),
+            lambda: table.change(incoming.join(held, holds, "left_anti")),
             lambda: deliveries.quarantine_rejected(warehouse, once),
         )
 
@@ -84,19 +85,21 @@ def keep_terms(
 ) -> StreamingQuery:
     """Keep :func:`live_terms` current.
 
-    One new post shifts the weights of all its account's posts, so the texts are kept in a table
-    and the accounts that a delivery touches are scored afresh. Other accounts cost nothing.
+    One new post shifts the weights of all its account's posts. So each post is split into terms
+    once and kept in a table that is sectioned by account, and a delivery reads only the sections of
+    the accounts that it touches and scores those accounts afresh.
     """
-    received = warehouse.table("live_term_texts", SCORED_TEXTS, "post_id")
+    received = warehouse.table("live_term_posts", SPLIT_POSTS, "post_id", sectioned_by="account_id")
 
     def load(batch: DataFrame) -> None:
-        insert_missing(received, batch)
+        batch = scorable(batch, ["account_id"])
+        insert_missing(received, with_terms(batch, rules.stop_words))
         touched = batch.select("account_id").distinct()
-        posts = attach(received.read(), touched, ["account_id"], "left_semi")
-        scores = materialize(TermModel(posts, ["account_id"], rules).scores, "term-scores")
-        replace_groups(live_terms(warehouse), scores, touched)
+        model = TermModel(received.read_groups(touched), ["account_id"], rules)
+        replace_groups(live_terms(warehouse), materialize(model.scores, "term-scores"), touched)
 
-    return start("terms", feed.select(*SCORED_TEXTS.names), warehouse, load, trigger)
+    texts = feed.select("post_id", "account_id", "post_text", "engagement_rate")
+    return start("terms", texts, warehouse, load, trigger)
 
 
 def monitor_labels(

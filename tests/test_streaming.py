@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from feedhouse import schemas
 from feedhouse.functions.keys import post_key
 from feedhouse.operators.terms import TermRules
-from feedhouse.sources import drop_folder
 from feedhouse.storage.table import Table
 from feedhouse.streaming import exports, instagram, posts, read_inbox
 from tests import samples
@@ -72,10 +71,15 @@ def test_files_stay_pending_while_the_ledger_cannot_be_written(
 def test_a_real_drop_folder_can_be_streamed(spark, tmp_path, brands, warehouse):
     day = tmp_path / "drop" / str(RUN)
     day.mkdir(parents=True)
-    (day / "alder.xlsx").write_bytes(samples.xlsx([[["a"], ["b"]]]))
-    files = drop_folder.as_exports(drop_folder.list_files(spark, str(day.parent), streaming=True))
-    exports.keep_ledger(files, brands, warehouse).awaitTermination()
-    assert rows_of(exports.arrivals(warehouse).read(), "run_date", "sheet_rows") == [(RUN, 2)]
+    inbox = str(tmp_path / "inbox")
+    for name, content in {"alder.xlsx": samples.xlsx([[["a"], ["b"]]]), "_b 08:30.csv": b""}.items():
+        (day / name).write_bytes(content)
+        exports.announce_files(spark, str(day.parent), inbox)
+        files = exports.announced_files(spark, inbox)
+        exports.keep_ledger(files, brands, warehouse).awaitTermination()
+    assert spark.read.parquet(inbox).count() == 2
+    ledger = exports.arrivals(warehouse).read()
+    assert rows_of(ledger, "run_date", "sheet_rows") == [(RUN, 0), (RUN, 2)]
 
 
 def test_a_late_run_adds_its_days_but_restates_no_newer_one(deliver, brands, accounts, warehouse):

@@ -1,7 +1,9 @@
 """Parquet tables and the ways a batch enters them."""
 
-import os
+import glob
 import random
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -13,7 +15,7 @@ from feedhouse import schemas
 from feedhouse.operators.upsert import KeyClash, append, insert_missing, replace_groups, upsert
 from feedhouse.storage import scratch
 from feedhouse.storage import table as table_module
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of, settings
 
 ROWS = schemas.schema(row_hash=schemas.STRING, value=schemas.INT, updated_at=schemas.TIMESTAMP)
 EARLY, LATE = datetime(2026, 1, 1), datetime(2026, 1, 2)
@@ -81,7 +83,7 @@ def test_a_write_without_its_marker_is_invisible(spark, table, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(table, "_commit", lambda *_: None)
         table.change(frame(spark, ROWS, [("a", 2, LATE)]))
-    assert len(os.listdir(table.path)) == 2
+    assert len(glob.glob(f"{table.path}/0*")) == 2
     table.change(frame(spark, ROWS, [("b", 3, LATE)]))
     assert rows_of(table.read(), "value") == [(1,), (3,)]
 
@@ -99,6 +101,43 @@ def test_a_second_writer_is_noticed(spark, warehouse, table, monkeypatch):
     assert rows_of(table.read(), "value") == [(1,)]
 
 
+def test_of_racing_commits_exactly_one_counts(table):
+    for number in range(5):
+        names = [f"{number:08d}-changes-0-{writer}" for writer in range(6)]
+        with ThreadPoolExecutor(len(names)) as pool:
+            commits = {name: pool.submit(table._commit, name, number) for name in names}
+        winners = [name for name, commit in commits.items() if not commit.exception()]
+        assert len(winners) == 1 and table.history()[number:] == winners
+
+
+def test_reading_shuffles_the_changes_but_not_the_table(spark, table):
+    def rows(count, value):
+        return spark.range(count).selectExpr("string(id) AS row_hash", f"{value} AS value")
+
+    table.create(rows(1000, 0))
+    table.change(rows(30, 1))
+    table.change(rows(10, 2))
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}
+    with settings(spark, large):
+        plan = final_plan(table.read())
+        assert rows_of(table.read().groupBy("value").count()) == [(0, 970), (1, 20), (2, 10)]
+    above_the_table = re.search(r"LeftAnti(.*?)Bucketed: true", plan, re.DOTALL)[1]
+    assert "Exchange" not in above_the_table
+
+
+def test_one_group_is_read_from_its_own_section_only(spark, warehouse):
+    table = warehouse.table("things", ROWS, "row_hash", sectioned_by="value")
+    table.create(frame(spark, ROWS, [(f"old {n}", n % 40) for n in range(80)]))
+    insert_missing(table, frame(spark, ROWS, [("old 7", 7), *[(f"new {n}", n) for n in range(40)]]))
+    seven = frame(spark, "value int", [(7,)])
+    group = table.read_groups(seven)
+    assert rows_of(group, "row_hash") == [("new 7",), ("old 47",), ("old 7",)]
+    assert len(group.inputFiles()) == 2 < len(table.read().inputFiles())
+    replace_groups(table, frame(spark, ROWS, [("only", 7)]), seven)
+    assert rows_of(table.read_groups(seven), "row_hash") == [("only",)]
+    assert table.read().count() == 118
+
+
 def test_append_is_all_or_nothing(spark, table):
     table.create(frame(spark, ROWS, [("a", 1)]))
     with pytest.raises(KeyClash) as refusal:
