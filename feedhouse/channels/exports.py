@@ -9,9 +9,11 @@ from feedhouse.channels.routing import FILE, kind_of
 from feedhouse.functions.csv_text import csv_cells, csv_records
 from feedhouse.functions.numbers import engagement_rate, parse_number
 from feedhouse.operators.issues import as_issues, held_back
-from feedhouse.operators.partitioning import widen
+from feedhouse.operators.partitioning import spread
 from feedhouse.storage.scratch import materialize
 
+ROWS_PER_BLOCK = 256
+
 
 def below_title(sheet: Column) -> Column:
     """A sheet's rows from its header on; content workbooks have a title row above it."""
@@ -32,7 +34,7 @@ def _tables(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
     candidates = files.filter(kind_of(F.col("file_name")).isin(*layout.file_kinds))
     chosen = manifest.filter("chosen").select(*FILE, "account_id")
     return (
-        widen(candidates.select(*FILE, "modified_at", content.alias("content")))
+        candidates.select(*FILE, "modified_at", content.alias("content"))
         .join(chosen, FILE)
         .withColumn("lines", lines)
         .withColumn("header", F.coalesce(_cells(F.get("lines", 0), layout), F.array()))
@@ -42,7 +44,8 @@ def _tables(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
 def read_rows(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
     """Every data row of the chosen files, typed; a row with an unreadable date has it null.
 
-    ``positions`` tells where the row's file has each of the layout's headers, -1 for nowhere.
+    ``positions`` tells where the row's file has each of the layout's headers, -1 for nowhere. Rows
+    are dealt out in blocks before they are typed, so a long export does not hold up one task.
     """
     positions = F.transform(
         F.lit(layout.headers), lambda name: (F.array_position("header", name) - 1).cast("int")
@@ -57,6 +60,7 @@ def read_rows(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFram
         .withColumn("positions", positions)
         .select(*origin, F.posexplode_outer("lines").alias("row_no", "line"))
         .filter(F.col("row_no") > 0)
+        .transform(spread, *FILE, F.floor(F.col("row_no") / ROWS_PER_BLOCK))
         .withColumn("cells", _cells(F.col("line"), layout))
         .select(
             *origin,

@@ -1,15 +1,19 @@
 """The folder that exports are uploaded to, as a table with one row per file.
 
 A file in a subfolder named like ``2026-03-02`` belongs to that day's run; any other to the run of
-the day it was last modified. Spark hides names that start with a dot or an underscore.
+the day it was last modified. Tasks list and open the files themselves, because Spark's file source
+passes over empty files and names that start with a dot or an underscore, and fails on a colon.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
 from feedhouse.channels.exports import below_title
@@ -17,108 +21,187 @@ from feedhouse.channels.routing import FILE
 from feedhouse.functions.csv_text import csv_cells, csv_records
 from feedhouse.functions.dates import ISO_DAY, utc_time
 from feedhouse.operators.issues import as_issues
-from feedhouse.operators.partitioning import full_width
+from feedhouse.operators.partitioning import spread
 from feedhouse.sources.xls import read_xls
-from feedhouse.sources.xlsx import Sheet, read_xlsx
+from feedhouse.sources.xlsx import Cell, Sheet, read_cells, read_xlsx
+from feedhouse.storage.files import qualified, task_file_system
+from feedhouse.storage.scratch import materialize
 
 Decoder = Callable[[bytes], list[Sheet]]
 
-LISTING = "path string, modificationTime timestamp, length long, content binary"
-DECODED = schemas.schema(sheets=schemas.WORKBOOK, read_error=schemas.STRING)
-# By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_AGE = {"maxFileAge": "36500d"}
+LISTING = schemas.schema(
+    run_date=schemas.DATE,
+    file_name=schemas.STRING,
+    folder=schemas.STRING,
+    path=schemas.STRING,
+    file_bytes=schemas.LONG,
+    modified_at=schemas.TIMESTAMP,
+)
+ENTRY = schemas.schema(
+    path=schemas.STRING, is_folder=schemas.BOOLEAN, file_bytes=schemas.LONG, micros=schemas.LONG
+)
+TYPED_CELL = schemas.schema(text=schemas.STRING, date=schemas.TIMESTAMP, number=schemas.DOUBLE)
 ZIP_SIGNATURE = b"PK\x03\x04"
+ENTRIES_PER_BATCH = 4096
+# A task hands on what it has decoded whenever it has read this much.
+BYTES_PER_BATCH = 1 << 20
 
 
-def list_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The run, path, size, modification time and content of each file.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The run, name, size and modification time of every file, and its ``path`` in the ``folder``.
 
-    A filter on the run or the time is applied to the listing, so the other files stay unopened.
+    No file is opened. Subfolders are listed side by side, and the listing is written out, so that
+    all later steps see the same files.
     """
-    reader = spark.readStream.options(**ANY_AGE) if streaming else spark.read
-    reader = reader.format("binaryFile").schema(LISTING).option("recursiveFileLookup", True)
-    modified_at = utc_time(F.col("_metadata.file_modification_time"))
-    dated_folder = F.regexp_extract("_metadata.file_path", rf"/({ISO_DAY})/[^/]+\z", 1)
-    files = reader.load(folder).select(
-        F.coalesce(F.try_to_date(dated_folder), modified_at.cast("date")).alias("run_date"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+    folder = qualified(spark, folder)
+
+    def entries_below(folders: DataFrame, recursive: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = task_file_system(folder)
+            for batch in batches:
+                yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+                for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                    below = fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
+                    for infos in batched(system.get_file_info(below), ENTRIES_PER_BATCH):
+                        rows = [_entry(info, root) for info in infos]
+                        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+        return folders.mapInArrow(run, ENTRY)
+
+    unknown = F.lit(None).cast("long")
+    top = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(True), unknown, unknown).toDF(*ENTRY.names)
+    entries = entries_below(spread(entries_below(top, False), "path"), True)
+    modified_at = utc_time(F.timestamp_micros("micros"))
+    dated_folder = F.regexp_extract(F.concat(F.lit(f"{folder}/"), "path"), rf"/({ISO_DAY})/[^/]+\z", 1)
+    files = entries.filter(~F.col("is_folder")).select(
+        F.coalesce(F.try_to_date(dated_folder), modified_at.cast("date")),
+        F.substring_index("path", "/", -1),
+        F.lit(folder),
         "path",
-        F.col("length").alias("file_bytes"),
-        modified_at.alias("modified_at"),
-        "content",
+        "file_bytes",
+        modified_at,
     )
-    # Spark budgets megabytes for opening a file, which makes a task of every few dozen exports.
-    return files.coalesce(4 * full_width(spark))
+    return materialize(files.toDF(*LISTING.names), "listing")
 
 
-def with_csv_text(files: DataFrame) -> DataFrame:
-    """:func:`list_files` with the ``csv_text`` of each CSV file; stray bytes become U+FFFD."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.withColumn("csv_text", F.when(F.col("file_name").contains(".csv"), text))
+def _entry(info: fs.FileInfo, root: str) -> dict:
+    return {
+        "path": info.path.removeprefix(root).lstrip("/"),
+        "is_folder": info.type == fs.FileType.Directory,
+        "file_bytes": info.size,
+        "micros": max(info.mtime_ns or 0, 0) // 1000,
+    }
 
 
-def with_sheets(files: DataFrame, binary_decoder: Decoder = read_xls) -> DataFrame:
-    """:func:`list_files` with the ``sheets`` of each workbook, or else its ``read_error``.
+def read_files(
+    listing: DataFrame, binary_decoder: Decoder = read_xls, typed: bool = False
+) -> DataFrame:
+    """Rows of :func:`list_files` with each file's ``csv_text`` or ``sheets``, or its ``read_error``.
 
-    The format is told from the content: whatever is not ``.xlsx`` goes to ``binary_decoder``.
+    Stray bytes in a CSV file become U+FFFD. A workbook's format is told from its content: whatever
+    is not ``.xlsx`` goes to ``binary_decoder``. Cells are texts, or if ``typed``, structs that also
+    hold their date or number. A file that cannot be opened or decoded costs no other.
     """
+    cell = TYPED_CELL if typed else schemas.STRING
+    added = schemas.schema(
+        csv_text=schemas.STRING,
+        sheets=ArrayType(ArrayType(ArrayType(cell))),
+        read_error=schemas.STRING,
+    )
 
-    def decode(content: bytes) -> dict:
-        decoder = read_xlsx if content.startswith(ZIP_SIGNATURE) else binary_decoder
-        try:
-            return {"sheets": decoder(content)}
-        except Exception as error:
-            return {"read_error": f"{type(error).__name__}: {error}"}
-
-    @F.arrow_udf(DECODED)
-    def decoded(contents: pa.Array) -> pa.Array:
-        results = [None if content is None else decode(content) for content in contents.to_pylist()]
-        return pa.array(results, to_arrow_type(DECODED))
-
-    zipped = F.startswith("content", F.lit(ZIP_SIGNATURE))
-    workbook = F.when(F.col("file_name").rlike(r"(?i)\.xls") | zipped, F.col("content"))
-    return files.withColumn("decoded", decoded(workbook)).select(*files.columns, "decoded.*")
-
-
-def as_exports(files: DataFrame, binary_decoder: Decoder = read_xls) -> DataFrame:
-    """:func:`list_files` in the shape that extraction reads, plus ``path`` and ``read_error``."""
-    decoded = with_sheets(with_csv_text(files), binary_decoder)
-    return decoded.select(*schemas.EXPORT_FILES.names, "path", "read_error")
+    def decode(name: str, content: bytes) -> dict:
+        if content.startswith(ZIP_SIGNATURE):
+            return {"sheets": read_cells(content) if typed else read_xlsx(content)}
+        if ".csv" in name:
+            return {"csv_text": content.decode(errors="replace")}
+        if ".xls" not in name.lower():
+            return {}
+        sheets = binary_decoder(content)
+        if typed:
+            sheets = [[[Cell(text) for text in row] for row in sheet] for sheet in sheets]
+        return {"sheets": sheets}
+
+    result = schemas.schema(listing.schema.toNullable(), added)
+    arrow_schema = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        systems, done, size = {}, [], 0
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            if file["folder"] not in systems:
+                systems[file["folder"]] = task_file_system(file["folder"])
+            system, root = systems[file["folder"]]
+            try:
+                with system.open_input_stream(f"{root}/{file['path']}", None) as stream:
+                    file |= decode(file["file_name"], stream.read())
+            except Exception as error:
+                file["read_error"] = f"{type(error).__name__}: {error}"
+            done.append(file)
+            size += file["file_bytes"] or 1
+            if size >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                done, size = [], 0
+        yield pa.RecordBatch.from_pylist(done, arrow_schema)
+
+    return spread(listing, "path").mapInArrow(run, result)
 
 
 def reading_issues(files: DataFrame) -> DataFrame:
-    """One issue per workbook that could not be decoded."""
+    """One issue per file that could not be read."""
     unreadable = files.dropna(subset="read_error")
     return as_issues(unreadable, "read", "unreadable_file", "file_name", "read_error")
 
 
-def _cells(tables: DataFrame, keep: list[str], split: Callable[[Column], Column]) -> DataFrame:
-    """The non-empty cells below the first of each table's ``lines``, under their header."""
+def _cells(
+    tables: DataFrame,
+    keep: list[str],
+    split: Callable[[Column], Column] = lambda line: line,
+    text: Callable[[Column], Column] = lambda cell: cell,
+) -> DataFrame:
+    """Each non-empty ``cell`` below the first of a table's ``lines``, under its header."""
     return (
         tables.withColumn("headers", split(F.get("lines", 0)))
         .select(*keep, "headers", F.posexplode_outer("lines").alias("row_no", "line"))
         .filter(F.col("row_no") > 0)
-        .select("*", F.posexplode(split(F.col("line"))).alias("index", "cell_text"))
+        .select("*", F.posexplode(split(F.col("line"))).alias("index", "cell"))
+        .withColumn("cell_text", text(F.col("cell")))
         .filter(F.col("cell_text") != "")
         .withColumn("column_no", F.col("index") + 1)
-        .withColumn("header", F.nullif(F.get("headers", "index"), F.lit("")))
+        .withColumn("header", F.nullif(text(F.get("headers", "index")), F.lit("")))
     )
 
 
 def csv_cell_table(files: DataFrame) -> DataFrame:
-    """Every non-empty data cell of :func:`with_csv_text`; cells beyond the header are ignored."""
+    """Every non-empty data cell of the CSV files; cells beyond the header are ignored."""
     keep = [*FILE, "file_bytes"]
     cells = _cells(files.withColumn("lines", csv_records(F.col("csv_text"))), keep, csv_cells)
     under_header = cells.filter(F.col("index") < F.array_size("headers"))
     return under_header.select(*keep, "row_no", "column_no", "header", "cell_text")
 
 
-def workbook_cell_table(files: DataFrame) -> DataFrame:
-    """Every non-empty data cell in the first sheet, or first two of a content workbook."""
+_SHEET = [*FILE, "sheet_no"]
+_SHEET_CELL = [*_SHEET, "row_no", "column_no", "header"]
+
+
+def _used_sheets(files: DataFrame) -> DataFrame:
     used = F.slice("sheets", 1, F.when(F.col("file_name").contains("content"), 2).otherwise(1))
-    sheets = files.select(*FILE, F.posexplode(used).alias("sheet_index", "sheet")).withColumns(
+    return files.select(*FILE, F.posexplode(used).alias("sheet_index", "sheet")).withColumns(
         {"sheet_no": F.col("sheet_index") + 1, "lines": below_title(F.col("sheet"))}
     )
-    keep = [*FILE, "sheet_no"]
-    cells = _cells(sheets, keep, lambda line: line)
-    return cells.select(*keep, "row_no", "column_no", "header", "cell_text")
+
+
+def workbook_cell_table(files: DataFrame) -> DataFrame:
+    """Every non-empty data cell in the first sheet, or first two of a content workbook."""
+    return _cells(_used_sheets(files), _SHEET).select(*_SHEET_CELL, "cell_text")
+
+
+def typed_cell_table(files: DataFrame) -> DataFrame:
+    """:func:`workbook_cell_table` of typed files: each cell is a date, a number or a text."""
+    date, number = F.col("cell.date"), F.col("cell.number")
+    kind = F.when(date.isNotNull(), "date").when(number.isNotNull(), "number").otherwise("text")
+    return _cells(_used_sheets(files), _SHEET, text=lambda cell: cell["text"]).select(
+        *_SHEET_CELL,
+        kind.alias("cell_type"),
+        date.alias("date_value"),
+        number.alias("number_value"),
+        F.when(kind == "text", F.col("cell_text")).alias("cell_text"),
+    )

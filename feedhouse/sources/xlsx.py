@@ -1,9 +1,11 @@
-"""Reading the cell texts of one ``.xlsx`` workbook, for use inside a task."""
+"""Reading the cells of one ``.xlsx`` workbook, for use inside a task."""
 
 import io
 import posixpath
 import re
 import zipfile
+from datetime import datetime, timedelta
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 Sheet = list[list[str | None]]
@@ -13,23 +15,68 @@ ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
 MAX_ROWS = 2**20
 
+# The built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
+DATE_FORMATS = frozenset([14, 15, 16, 17, 22, *range(27, 32), 36, *range(50, 59)])
+# What a format code shows as it is, or uses for colours and conditions.
+FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
+# Day 0 of the two date systems. The 1900 system also counts a 29 February 1900, as day 60.
+EPOCH_1900, EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+
+
+class Cell(NamedTuple):
+    """A cell as text, and its value if it is a date or a number. Dates read month first."""
+
+    text: str
+    date: datetime | None = None
+    number: float | None = None
+
+
+class _Book(NamedTuple):
+    strings: list[str]
+    date_styles: set[str]
+    epoch: datetime
+
 
 def read_xlsx(content: bytes) -> list[Sheet]:
-    """The workbook's sheets in order. Skipped rows are empty lists and skipped cells ``None``."""
+    """The texts of :func:`read_cells`."""
+    return [[[c and c.text for c in row] for row in sheet] for sheet in read_cells(content)]
+
+
+def read_cells(content: bytes) -> list[list[list[Cell | None]]]:
+    """The workbook's sheets in order. Skipped rows are empty lists and skipped cells ``None``.
+
+    A number is a date if its format shows one. No format changes a value.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
         def part(name: str) -> ElementTree.Element:
             return ElementTree.fromstring(archive.read(posixpath.join("xl", name).lstrip("/")))
 
-        strings = []
-        if "xl/sharedStrings.xml" in archive.namelist():
-            strings = [_text(item) for item in part("sharedStrings.xml")]
+        workbook, names = part("workbook.xml"), archive.namelist()
+        flags = [settings.get("date1904") for settings in workbook.iterfind("{*}workbookPr")]
+        book = _Book(
+            [*map(_text, part("sharedStrings.xml"))] if "xl/sharedStrings.xml" in names else [],
+            _date_styles(part("styles.xml")) if "xl/styles.xml" in names else set(),
+            EPOCH_1904 if {"1", "true"} & set(flags) else EPOCH_1900,
+        )
         targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
         links = [
             next(value for name, value in sheet.items() if name.endswith("}id"))
-            for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet")
+            for sheet in workbook.iterfind("{*}sheets/{*}sheet")
         ]
-        return [_rows(part(targets[link]), strings) for link in links]
+        return [_rows(part(targets[link]), book) for link in links]
+
+
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """The numbers of the cell styles whose format shows a date."""
+    shows_date = dict.fromkeys(DATE_FORMATS, True)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        signs = set(FORMAT_LITERAL.sub("", custom.get("formatCode", "").lower()))
+        # Beside hours or seconds, an m means minutes.
+        dated = signs & set("dy") or "m" in signs and not signs & set("hs")
+        shows_date[int(custom.get("numFmtId"))] = bool(dated)
+    formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(number) for number, format_id in enumerate(formats) if shows_date.get(format_id)}
 
 
 def _text(item: ElementTree.Element) -> str:
@@ -48,9 +95,9 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _rows(sheet: ElementTree.Element, strings: list[str]) -> Sheet:
+def _rows(sheet: ElementTree.Element, book: _Book) -> list[list[Cell | None]]:
     namespace = sheet.tag.removesuffix("worksheet")
-    rows: Sheet = []
+    rows = []
     for row in sheet.iter(f"{namespace}row"):
         number = int(row.get("r", len(rows) + 1))
         if number > MAX_ROWS:
@@ -61,8 +108,27 @@ def _rows(sheet: ElementTree.Element, strings: list[str]) -> Sheet:
             if address := cell.get("r"):
                 cells.extend([None] * (_column_index(address) - len(cells)))
             if (inline := cell.find(f"{namespace}is")) is not None:
-                cells.append(_text(inline))
+                cells.append(Cell(_text(inline)))
+            elif (value := cell.findtext(f"{namespace}v")) is not None:
+                cells.append(_cell(value, cell.get("t", "n"), cell.get("s", "0"), book))
             else:
-                value = cell.findtext(f"{namespace}v")
-                cells.append(strings[int(value)] if value and cell.get("t") == "s" else value)
+                cells.append(None)
     return rows
+
+
+def _cell(value: str, kind: str, style: str, book: _Book) -> Cell:
+    if not value or kind not in ("s", "d", "n"):
+        return Cell(value)
+    if kind == "s":
+        return Cell(book.strings[int(value)])
+    if kind == "d":
+        return _dated(datetime.fromisoformat(value).replace(tzinfo=None))
+    number = float(value)
+    if style in book.date_styles and 0 <= number < (datetime.max - book.epoch).days + 1:
+        before_leap_day = book.epoch == EPOCH_1900 and number < 60
+        return _dated(book.epoch + timedelta(before_leap_day, round(number * 86_400, 3)))
+    return Cell(value, number=number)
+
+
+def _dated(time: datetime) -> Cell:
+    return Cell(f"{time:%m/%d/%Y}", date=time)

@@ -5,7 +5,7 @@ import json
 import zipfile
 from datetime import date, datetime
 from itertools import count
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
 
@@ -68,15 +68,21 @@ def series(name, *points):
     return {"name": name, "values": values}
 
 
-def xlsx(sheets):
-    """A workbook with shared strings, whose sheet files are named against the order of the tabs."""
-    strings, parts, tabs, links = [], {}, "", ""
+def xlsx(sheets, from_1904=False):
+    """A workbook with shared strings, whose sheet files are named against the order of the tabs.
+
+    A cell is a text, or a number together with a built-in format's id or a custom format's code.
+    """
+    strings, formats, parts, tabs, links = [], [0], {}, "", ""
     for index, rows in enumerate(sheets):
         body = ""
         for number, row in enumerate(rows, start=1):
             cells = ""
             for letter, text in zip("ABCDEFGH", row):
-                if text is not None:
+                if isinstance(text, tuple):
+                    cells += f'<c r="{letter}{number}" s="{len(formats)}"><v>{text[0]}</v></c>'
+                    formats.append(text[1])
+                elif text is not None:
                     cells += f'<c r="{letter}{number}" t="s"><v>{len(strings)}</v></c>'
                     strings.append(f"<si><t>{escape(text).replace(chr(13), '_x000D_')}</t></si>")
             body += f'<row r="{number}">{cells}</row>' if cells else ""
@@ -84,7 +90,12 @@ def xlsx(sheets):
         parts[name] = f'<worksheet xmlns="urn:sheet"><sheetData>{body}</sheetData></worksheet>'
         tabs += f'<sheet r:id="r{index}"/>'
         links += f'<Relationship Id="r{index}" Target="/{name}"/>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns:r="urn:link"><sheets>{tabs}</sheets></workbook>'
+    custom = {code: 164 + at for at, code in enumerate(formats) if isinstance(code, str)}
+    codes = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(c)}/>' for c, n in custom.items())
+    styles = "".join(f'<xf numFmtId="{custom.get(code, code)}"/>' for code in formats)
+    parts["xl/styles.xml"] = f"<styles><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styles>"
+    book = f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets>'
+    parts["xl/workbook.xml"] = f'<workbook xmlns:r="urn:link">{book}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="urn:sheet">{"".join(strings)}</sst>'
     buffer = io.BytesIO()

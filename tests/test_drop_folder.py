@@ -4,8 +4,12 @@ import sys
 from datetime import datetime
 from types import SimpleNamespace
 
+import pytest
+
 from feedhouse.sources import drop_folder
 from feedhouse.sources.xls import read_xls
+from feedhouse.sources.xlsx import read_cells, read_xlsx
+from feedhouse.storage.files import qualified
 from tests.samples import RUN, xlsx
 from tests.support import rows_of
 
@@ -26,7 +30,7 @@ def test_csv_files_of_different_layouts(spark, tmp_path):
         "header.csv": b"x,y\n",
         "notes.txt": b"x\n1",
     }
-    cells = drop_folder.csv_cell_table(drop_folder.with_csv_text(listing(spark, tmp_path, files)))
+    cells = drop_folder.csv_cell_table(drop_folder.read_files(listing(spark, tmp_path, files)))
     assert rows_of(cells) == [
         (RUN, "a 100% (1).csv", 29, 1, 1, "x", "1"),
         (RUN, "a 100% (1).csv", 29, 1, 2, None, " é\n"),
@@ -42,7 +46,7 @@ def test_workbooks_keep_gaps_and_texts_and_a_broken_one_is_reported(spark, tmp_p
         "binary.xls": b"old format",
         "cut.xlsx": xlsx([[["h"], ["v"]]])[:60],
     }
-    decoded = drop_folder.with_sheets(
+    decoded = drop_folder.read_files(
         listing(spark, tmp_path, files), lambda content: [[["h"], [content.decode()]]]
     )
     assert rows_of(drop_folder.workbook_cell_table(decoded).drop("run_date")) == [
@@ -56,10 +60,41 @@ def test_workbooks_keep_gaps_and_texts_and_a_broken_one_is_reported(spark, tmp_p
     assert code == "unreadable_file" and "cut.xlsx" in detail
 
 
-def test_files_of_other_runs_are_not_opened(spark, tmp_path):
-    files = listing(spark, tmp_path, {"a.csv": b"x\n1"})
+def test_no_name_or_size_hides_a_file(spark, tmp_path):
+    texts = dict.fromkeys(["_b.csv", "b 08:30.csv", "[a]*?#%41.csv", "b.csv.gz"], b"h\nv")
+    books = dict.fromkeys(["_b.xlsx", ".c.xlsx"], xlsx([[["h"], ["v"]]]))
+    found = listing(spark, tmp_path, {**texts, **books, "empty.csv": b""})
+    assert ("empty.csv", 0) in rows_of(found, "file_name", "file_bytes")
+    files = drop_folder.read_files(found)
+    assert rows_of(drop_folder.csv_cell_table(files), "file_name") == sorted(zip(texts))
+    assert rows_of(drop_folder.workbook_cell_table(files), "file_name") == sorted(zip(books))
+
+
+def test_only_wanted_files_are_opened_and_one_that_has_gone_is_reported(spark, tmp_path):
+    files = listing(spark, tmp_path, {"a.csv": b"x\n1", "b.csv": b"x\n2"})
     (tmp_path / str(RUN) / "a.csv").unlink()
-    assert drop_folder.as_exports(files.filter("run_date = DATE '2026-01-01'")).collect() == []
+    assert drop_folder.read_files(files.filter("run_date = DATE '2026-01-01'")).collect() == []
+    read = drop_folder.read_files(files)
+    assert rows_of(read, "csv_text") == [(None,), ("x\n2",)]
+    ((detail,),) = rows_of(drop_folder.reading_issues(read), "detail")
+    assert "FileNotFoundError" in detail
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark):
+    assert qualified(spark, "/some/where/") == "file:/some/where"
+
+
+@pytest.mark.parametrize("from_1904", [False, True])
+def test_a_typed_workbook_reads_like_its_text_twin(from_1904):
+    day = 46027 - 1462 * from_1904
+    dates = [(day, 14), (day, r"[$-409]d\ mmmm\ yyyy;@"), (day + 0.75, "m/d/yy h:mm")]
+    numbers = [(0.2915, 10), (day, '0 "days"'), (1.5, "[h]:mm"), (-7, "[Red]0")]
+    content = xlsx([[dates, numbers]], from_1904)
+    twin = [[["01/05/2026"] * 3, ["0.2915", str(day), "1.5", "-7"]]]
+    assert read_xlsx(content) == read_xlsx(xlsx(twin)) == twin
+    ((first, second),) = read_cells(content)
+    assert [cell.date for cell in first] == [datetime(2026, 1, 5, hour) for hour in (0, 0, 18)]
+    assert [cell.number for cell in second] == [value for value, _ in numbers]
 
 
 def test_binary_workbook_cells_become_text(monkeypatch):
