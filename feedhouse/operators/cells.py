@@ -9,6 +9,7 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,21 @@ from pyspark.sql.types import ArrayType, StructType
 from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.partitioning import attach, map_blocks
+from feedhouse.operators.partitioning import attach, map_blocks, spread
 from feedhouse.storage.scratch import materialize
 
 # The first split aims at small cells, to separate topics; later ones only have to bound the size.
 FIRST_SPLIT_FINENESS = 12
 LATER_SPLIT_FINENESS = 3
 MAX_FAN_OUT = 256
-MAX_DEPTH = 16
-SAMPLE_PER_CENTRE = 48
 LLOYD_STEPS = 6
 BLOCK_ROWS = 8192
+# A cell that is more than so many times its intended size is split.
+SLACK = 1.5
 
 Place = Callable[[pa.ChunkedArray], np.ndarray]
+_STEP = schemas.schema(cell=schemas.STRING, probes=schemas.LONG, is_home=schemas.BOOLEAN)
+_CENTRES = "cell string, block long, fan_out long, key string, vector array<double>, size long"
 
 
 def split_cells(
@@ -39,47 +42,82 @@ def split_cells(
 
     Points have a starting ``cell``, a unique ``key``, a ``vector`` and, if they are candidates, an
     ``id``. ``place`` turns vectors into Euclidean positions. Returns all points in their final
-    cells and the centres of each level of splits. A sample only decides where the centres lie.
+    cells and the centres of each level of splits.
     """
     settled: list[DataFrame] = []
     levels: list[DataFrame] = []
-    while len(levels) < MAX_DEPTH:
-        candidates = points.filter(F.col("id").isNotNull())
-        crowded = candidates.groupBy("cell").count().filter(F.col("count") > cell_size)
-        if crowded.isEmpty():
-            break
-        fineness = LATER_SPLIT_FINENESS if levels else FIRST_SPLIT_FINENESS
-        fan_out = F.least(F.ceil(fineness * F.col("count") / cell_size), F.lit(MAX_FAN_OUT))
-        sampled = F.pmod(F.xxhash64("key", "cell"), "count") < F.col("fan_out") * SAMPLE_PER_CENTRE
-        centres = (
-            attach(candidates, crowded.withColumn("fan_out", fan_out), ["cell"])
-            .filter(sampled)
-            .groupBy("cell")
-            .applyInArrow(
-                lambda sample: _fit_centres(sample, place),
-                "cell string, child string, centre array<double>",
-            )
-        )
-        centres = materialize(centres, "cell-centres")
+    fineness = FIRST_SPLIT_FINENESS
+    while centres := _fit_level(points, place, cell_size, cell_size / fineness):
         outcome = schemas.schema(points.schema, margins=ArrayType(schemas.DOUBLE))
         stayed, moved = _step_down(points, centres, partial(_move, place=place), outcome)
-        points = moved.dropna(subset="key").drop("margins")
+        points, fineness = moved.dropna(subset="key").drop("margins"), LATER_SPLIT_FINENESS
         settled.append(stayed)
         levels.append(_with_margins(centres, moved))
     return union_all([*settled, points]), levels
 
 
-def cells_in_reach(
-    queries: DataFrame, levels: list[DataFrame], place: Place, thoroughness: float
+def probe_cells(
+    points: DataFrame, place: Place, probes: int, probed_size: int, cell_size: int
 ) -> DataFrame:
+    """Put each candidate into its nearest cell and each query into its ``probes`` nearest.
+
+    ``points`` are as for :func:`split_cells`. Cells hold about ``probed_size`` candidates where one
+    split can make them so small, and never more than ``cell_size``. A query shares its budget among
+    the branches that it follows, so it ends up in no more than ``probes`` cells however deep they
+    lie. ``is_home`` marks its row in the nearest.
+    """
+    points = points.withColumns({"probes": F.lit(probes).cast("long"), "is_home": F.lit(True)})
+    outcome = schemas.schema(schemas.without(points.schema, *_STEP.names), steps=ArrayType(_STEP))
+    choose = partial(_choose_children, place=place, cell_size=cell_size)
+    settled, limit = [], min(SLACK * probed_size, cell_size)
+    while centres := _fit_level(points, place, limit, probed_size):
+        stayed, moved = _step_down(points, centres, choose, outcome)
+        points, limit = moved.select("*", F.inline("steps")).drop("steps"), cell_size
+        settled.append(stayed)
+    return union_all([*settled, points])
+
+
+def _fit_level(points: DataFrame, place: Place, limit: float, aim: float) -> DataFrame | None:
+    """Centres for children of about ``aim`` candidates in every cell that has over ``limit``.
+
+    All candidates take part: each block of them is reduced by k-means to weighted means, and those
+    of several blocks are clustered again until one set is left (Guha et al., "Clustering data
+    streams", 2000). Returns nothing once no cell is too large.
+    """
+    candidates = points.filter(F.col("id").isNotNull())
+    crowded = candidates.groupBy("cell").count().filter(F.col("count") > limit)
+    (largest,) = crowded.agg(F.max("count")).first()
+    if largest is None:
+        return None
+    fan_out = F.least(F.greatest(F.ceil(F.col("count") / aim), F.lit(2)), F.lit(MAX_FAN_OUT))
+    means = attach(candidates, crowded, ["cell"]).select(
+        "cell",
+        F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / BLOCK_ROWS)).alias("block"),
+        fan_out.alias("fan_out"),
+        "vector",
+        F.lit(1).alias("size"),
+    )
+    means, covered, merged = _reduce_blocks(means, place), BLOCK_ROWS, BLOCK_ROWS // MAX_FAN_OUT
+    while covered < largest:
+        means = _reduce_blocks(means.withColumn("block", F.expr(f"block DIV {merged}")), matrix_of)
+        covered *= merged
+    named = means.select("cell", F.col("key").alias("child"), F.col("vector").alias("centre"), "size")
+    return materialize(named, "cell-centres")
+
+
+def _reduce_blocks(rows: DataFrame, place: Place) -> DataFrame:
+    blocks = spread(rows, "cell", "block").groupBy("cell", "block")
+    return blocks.applyInArrow(lambda block: _fit_centres(block, place), _CENTRES)
+
+
+def cells_in_reach(queries: DataFrame, levels: list[DataFrame], place: Place) -> DataFrame:
     """One row per query and final cell that may hold a position within the query's ``reach``.
 
     ``queries`` enter with the ``cell`` they had before :func:`split_cells`. Those whose cell was
-    never split have nowhere else to look and give no rows. Cells whose border is further than
-    ``thoroughness`` times the reach are skipped, which at 1 loses nothing.
+    never split have nowhere else to look and give no rows.
     """
     opened_schema = schemas.schema(queries.schema, children=ArrayType(schemas.STRING))
-    open_children = partial(_open, place=place, thoroughness=thoroughness)
+    open_children = partial(_open, place=place)
     visits = []
     for centres in levels:
         arrived, opened = _step_down(queries, centres, open_children, opened_schema)
@@ -123,16 +161,52 @@ def _tolerance(centres: np.ndarray) -> float:
     return 1e-12 * (1 + (centres * centres).sum(axis=1).max())
 
 
-def _fit_centres(sample: pa.Table, place: Place) -> pa.Table:
-    positions = place(sample.sort_by("key")["vector"])
-    centres = positions[: sample["fan_out"][0].as_py()].copy()
+def _fit_centres(block: pa.Table, place: Place) -> pa.Table:
+    """Weighted k-means. Centres that end up without points stay, to take a share of any ties."""
+    positions, weights = place(block["vector"]), block["size"].to_numpy()
+    # An order that depends on the values alone, and that says nothing about where they lie.
+    order = pd.util.hash_pandas_object(pd.DataFrame(positions, weights)).to_numpy().argsort()
+    positions, weights = positions[order], weights[order]
+    centres = positions[: block["fan_out"][0].as_py()].copy()
     for _ in range(LLOYD_STEPS):
         nearest = _gaps(positions, centres).argmin(axis=1)
-        for index in np.unique(nearest):
-            centres[index] = positions[nearest == index].mean(axis=0)
-    cell = sample["cell"][0].as_py()
-    children = [f"{cell}/{index}" for index in range(len(centres))]
-    return pa.table({"cell": [cell] * len(centres), "child": children, "centre": centres.tolist()})
+        sizes = np.bincount(nearest, weights, len(centres))
+        sums = [np.bincount(nearest, weights * axis, len(centres)) for axis in positions.T]
+        np.divide(np.transpose(sums), sizes[:, None], out=centres, where=sizes[:, None] > 0)
+    origin = block.select(["cell", "block", "fan_out"]).take(np.zeros(len(centres), int))
+    names = [f"{block['cell'][0]}/{index}" for index in range(len(centres))]
+    found = {"key": names, "vector": centres.tolist(), "size": sizes.astype(np.int64)}
+    return pa.table(dict(zip(origin.column_names, origin.columns, strict=True)) | found)
+
+
+def _noisy_gaps(points: pa.Table, children: pa.Table, place: Place) -> tuple[np.ndarray, ...]:
+    """:func:`_gaps`, and the same with seeded noise.
+
+    The noise shares out points that no centre tells apart, so every split makes progress.
+    """
+    centres = matrix_of(children["centre"])
+    gaps = _gaps(place(points["vector"]), centres)
+    random = np.random.default_rng(list(children["child"][0].as_py().encode()))
+    return gaps, gaps + random.random(gaps.shape) * _tolerance(centres)
+
+
+def _choose_children(points: pa.Table, children: pa.Table, place: Place, cell_size: int) -> pa.Table:
+    """The points with their ``steps``: nearest child first, for as long as their probes last.
+
+    A final cell takes one probe, and one that is going to be split takes half of those left.
+    """
+    points, children = points.sort_by("key"), children.sort_by("child")
+    left = np.where(points["id"].is_valid().to_numpy(), 1, points["probes"].to_numpy())
+    nearest = _noisy_gaps(points, children, place)[1].argsort(axis=1)[:, : left.max()]
+    shares = np.zeros_like(nearest)
+    for rank, crowded in enumerate(children["size"].to_numpy()[nearest.T] > cell_size):
+        shares[:, rank] = np.where(crowded, (left + 1) // 2, np.minimum(left, 1))
+        left = left - shares[:, rank]
+    rows, ranks = shares.nonzero()
+    names = children["child"].combine_chunks().take(nearest[rows, ranks])
+    is_home = points["is_home"].to_numpy()[rows] & (ranks == 0)
+    steps = pa.StructArray.from_arrays([names, shares[rows, ranks], is_home], _STEP.names)
+    return points.append_column("steps", lists_of(steps, np.count_nonzero(shares, axis=1)))
 
 
 def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
@@ -141,11 +215,8 @@ def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     A margin is the least by which those candidates are further from a sibling than from the child.
     """
     points, children = points.sort_by("key"), children.sort_by("child")
-    centres = matrix_of(children["centre"])
-    gaps = _gaps(place(points["vector"]), centres)
-    # Seeded noise shares out points that no centre tells apart, so every split makes progress.
-    noise = np.random.default_rng(0).random(gaps.shape) * _tolerance(centres)
-    nearest = (gaps + noise).argmin(axis=1)
+    gaps, noisy = _noisy_gaps(points, children, place)
+    nearest = noisy.argmin(axis=1)
     moved = points.drop_columns("cell").append_column("cell", children["child"].take(nearest))
 
     is_candidate = points["id"].is_valid().to_numpy()
@@ -156,7 +227,7 @@ def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     return pa.concat_tables([moved, measured], promote_options="default")
 
 
-def _open(queries: pa.Table, children: pa.Table, place: Place, thoroughness: float) -> pa.Table:
+def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     """The queries with the ``children`` in their reach.
 
     A child's candidates lie at least their margin beyond the plane halfway between its centre and
@@ -173,7 +244,6 @@ def _open(queries: pa.Table, children: pa.Table, place: Place, thoroughness: flo
     lead = gaps - gaps.min(axis=1, keepdims=True) - 2 * _tolerance(centres)
     slope = 2 * apart[nearest] + _tolerance(centres)
     reach = queries["reach"].to_numpy()[:, None]
-    to_border, to_candidates = lead / slope, (lead + margins.T[nearest]) / slope
-    within = ~((to_border > thoroughness * reach) | (to_candidates > reach))
+    within = ~((lead + margins.T[nearest]) / slope > reach)
     names = children["child"].take(within.nonzero()[1])
     return queries.append_column("children", lists_of(names, within.sum(axis=1)))

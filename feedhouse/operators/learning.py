@@ -3,12 +3,15 @@
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedhouse.functions.arrays import matrix_of
 from feedhouse.functions.text import words
 from feedhouse.functions.vectors import dot, is_zero, unit, vector_sum
 from feedhouse.operators.partitioning import attach, widen
@@ -16,12 +19,15 @@ from feedhouse.storage.scratch import materialize
 
 SEED = 42
 ROWS_PER_PARTITION = 500_000
+# Topics are refined until at most this share of the posts is nearer to another topic's centre.
+MAX_STRAYS = 0.02
+OPENING_STEPS = 60
 # An account's own average counts fully only once it has many more posts than this.
 ACCOUNT_PRIOR_POSTS = 5
 # Likewise for a word's own spread over the labels.
 WORD_PRIOR_POSTS = 5
 TELLING_DEVIATIONS = 2.5
-# A word that every post is taken to contain; its weights are the labels' prior odds.
+# The word under which the labels' prior odds are stored.
 EVERY_POST = ""
 
 
@@ -83,15 +89,22 @@ class LabelClassifier(NamedTuple):
 
     def predict(self, posts: DataFrame, key: str) -> DataFrame:
         """``posts``, unique by ``key``, with ``predicted_label_id``; null if nothing was learnt."""
+        is_prior = F.col("word") == EVERY_POST
+        priors = self.weights.filter(is_prior).select("label_id", F.col("weight").alias("score"))
         choices = (
-            posts.select(key, F.explode(F.array_append("words", EVERY_POST)).alias("word"))
-            .join(self.weights, "word")
+            posts.select(key, F.explode("words").alias("word"))
+            .transform(attach, self.weights.filter(~is_prior), ["word"])
             .groupBy(key, "label_id")
-            .agg(F.sum("weight").alias("score"))
+            .agg(F.sum("weight").alias("evidence"))
+            .transform(attach, priors, ["label_id"])
+            .withColumn("score", F.col("score") + F.col("evidence"))
             .groupBy(key)
-            .agg(F.max_by("label_id", F.struct("score", "label_id")).alias("predicted_label_id"))
+            .agg(F.max(F.struct("score", "label_id")).alias("choice"))
         )
-        return posts.join(choices, key, "left")
+        # Words only ever add to a score, so of the labels without any only the likeliest can win.
+        best = F.greatest("choice", priors.agg(F.max(F.struct("score", "label_id"))).scalar())
+        predicted = best["label_id"].alias("predicted_label_id")
+        return posts.join(choices, key, "left").select(*posts.columns, predicted)
 
 
 class RatePredictor(NamedTuple):
@@ -133,7 +146,7 @@ class RatePredictor(NamedTuple):
         """``posts`` with ``predicted_rate``, cut to the digits that summing order cannot move."""
         scored = self.content.transform(self._with_features(posts))
         rate = F.round(F.greatest(F.col("prediction") + F.zeroifnull("offset"), F.lit(0.0)), 8)
-        return scored.join(self.offsets, "account_id", "left").select(
+        return attach(scored, self.offsets, ["account_id"], "left").select(
             *posts.columns, rate.alias("predicted_rate")
         )
 
@@ -153,23 +166,46 @@ def cluster_topics(points: DataFrame, size: int, topics: int) -> tuple[DataFrame
         # It draws per partition, so the partitions must depend on the data alone.
         parts = max(8, math.ceil(count / ROWS_PER_PARTITION))
         arranged = distinct.repartition(parts, "vector").sortWithinPartitions("vector")
-        means = KMeans(k=min(topics, count), initMode="random", seed=SEED, maxIter=60, tol=1e-3)
-        means.setWeightCol("count").setPredictionCol("cluster_id")
+        means = KMeans(k=min(topics, count), initMode="random", seed=SEED, tol=1e-3)
+        means.setMaxIter(OPENING_STEPS).setWeightCol("count").setPredictionCol("cluster_id")
         model = means.fit(arranged.withColumn("features", array_to_vector("vector")))
         members = model.transform(points.withColumn("features", array_to_vector("vector")))
     else:
         members = points.withColumn("cluster_id", F.lit(0))
-    members = materialize(members.drop("features"), "topic-members")
+    members = members.drop("features")
+    while True:
+        members = materialize(members, "topic-members")
+        clusters = materialize(_centres(members, size), "topic-centres")
+        moved = members.withColumn("nearest", _nearest_centre(clusters.collect()))
+        strays = moved.agg(F.avg((F.col("nearest") != F.col("cluster_id")).cast("double")))
+        if (strays.first()[0] or 0) <= MAX_STRAYS:
+            break
+        members = moved.drop("cluster_id").withColumnRenamed("nearest", "cluster_id")
 
-    clusters = (
-        members.groupBy("cluster_id")
-        .agg(F.count("*").alias("cluster_size"), vector_sum("vector", size).alias("centre"))
-        .withColumn("centre", F.transform("centre", lambda total: total / F.col("cluster_size")))
-    )
-    clusters = materialize(clusters, "topic-centres")
     placed = (
         members.join(clusters, "cluster_id")
         .withColumn("gap", F.zip_with("vector", "centre", lambda own, centre: own - centre))
         .withColumn("centre_distance", F.sqrt(dot(F.col("gap"), F.col("gap"))))
     )
     return placed.select("post_id", "cluster_id", "centre_distance", "cluster_size"), clusters
+
+
+def _centres(members: DataFrame, size: int) -> DataFrame:
+    return (
+        members.groupBy("cluster_id")
+        .agg(F.count("*").alias("cluster_size"), vector_sum("vector", size).alias("centre"))
+        .withColumn("centre", F.transform("centre", lambda total: total / F.col("cluster_size")))
+    )
+
+
+def _nearest_centre(clusters: list[Row]) -> Column:
+    """The topic whose centre is nearest to ``vector``; on a tie, a post stays where it is."""
+    ids, centres = (np.array([row[name] for row in clusters]) for name in ("cluster_id", "centre"))
+
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array, own: pa.Array) -> pa.Array:
+        gaps = (centres**2).sum(axis=1) - 2 * matrix_of(vectors) @ centres.T
+        gaps -= 1e-9 * (own.to_numpy()[:, None] == ids)
+        return pa.array(ids[gaps.argmin(axis=1)], pa.int32())
+
+    return nearest("vector", "cluster_id")

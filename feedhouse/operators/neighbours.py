@@ -6,6 +6,9 @@
 3. Each query searches its own cell. Its k-th distance there bounds how far it has to look.
 4. It then visits only the cells within that reach, and the best of all its visits are kept.
 
+Step 4 is exact, but reaches ever more cells where vectors have no structure. The approximate
+search replaces steps 3 and 4 by a fixed number of visits per query, so its cost is linear.
+
 A task holds one cell and one block of queries, and emits at most k neighbours per query.
 """
 
@@ -24,9 +27,9 @@ from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of, unit_rows
 from feedhouse.functions.keys import fingerprint, group_key
 from feedhouse.functions.vectors import is_zero
-from feedhouse.operators.cells import Place, cells_in_reach, split_cells
+from feedhouse.operators.cells import Place, cells_in_reach, probe_cells, split_cells
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.partitioning import map_blocks
+from feedhouse.operators.partitioning import attach, map_blocks, spread
 from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
@@ -37,6 +40,7 @@ UNLIMITED = 1e300
 HOME_BLOCK_ROWS = 2048
 FAR_BLOCK_ROWS = 16384
 DISTANCES_IN_CACHE = 2**19
+HIT = ["distance", "neighbour_id"]
 
 
 @dataclass(frozen=True)
@@ -65,17 +69,18 @@ EUCLIDEAN = Metric(matrix_of, _euclidean, lambda distance: distance)
 class Search:
     """How thoroughly to search, and how many candidates one task may hold.
 
-    A ``thoroughness`` of 1 is exact. Below 1, a query skips the cells whose border is further than
-    that share of its reach. In many dimensions few neighbours lie straight across a border, so
-    this saves most visits and loses few neighbours. Lists are always full and distances exact.
+    Without ``probes`` the search is exact. With them, groups are cut into cells of about
+    ``probed_size`` candidates, and a query looks only into so many of the nearest. Its list is
+    still as long as the exact one, and its distances are exact.
     """
 
-    thoroughness: float = 1.0
+    probes: int | None = None
+    probed_size: int = 160
     cell_size: int = 8192
 
 
 EXACT = Search()
-APPROXIMATE = Search(thoroughness=0.3)
+APPROXIMATE = Search(probes=12)
 
 
 def nearest(
@@ -107,8 +112,9 @@ def nearest(
     distinct = asked.select("_root", "_family", "_vector", "_key").dropDuplicates(["_key"])
     distinct = distinct.toDF("root", "family", "vector", "key").withColumn("cell", F.col("root"))
     points = materialize(union_all([distinct, _thin(offered, k, exclusive)]), "search-points")
-    found = materialize(_search(points, k, metric, search), "neighbours")
-    answered = asked.join(found.withColumnRenamed("key", "_key"), "_key")
+    method = _search_probes if search.probes else _search_exactly
+    found = materialize(method(points, k, metric, search), "neighbours")
+    answered = attach(asked, found.withColumnRenamed("key", "_key"), ["_key"])
     return answered.select(*queries.columns, "cell", "neighbours")
 
 
@@ -138,54 +144,78 @@ def _thin(candidates: DataFrame, k: int, exclusive: bool) -> DataFrame:
     return kept.withColumn("key", fingerprint("id"))
 
 
-def _search(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFrame:
+def _visit(
+    visitors: DataFrame, candidates: DataFrame, work: Callable, block_rows: int, *keep: str
+) -> DataFrame:
+    """What each visitor finds in its ``cell``, as an array of ``hits``."""
+    found = schemas.schema(
+        visitors.select(*keep).schema,
+        distance=ArrayType(schemas.DOUBLE),
+        neighbour_id=ArrayType(candidates.schema["id"].dataType),
+    )
+    candidates = candidates.select("cell", "id", "family", "vector")
+    lists = map_blocks(visitors, candidates, work, found, key="cell", salt="key", block_rows=block_rows)
+    return lists.select(*keep, F.arrays_zip(*HIT).alias("hits"))
+
+
+def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFrame:
     points, levels = split_cells(points, metric.place, search.cell_size)
-    candidates = points.filter(F.col("id").isNotNull()).select("cell", "id", "family", "vector")
+    candidates = points.filter(F.col("id").isNotNull())
     queries = points.filter(F.col("id").isNull()).drop("id")
-    hits = schemas.schema(
-        distance=ArrayType(schemas.DOUBLE), neighbour_id=ArrayType(points.schema["id"].dataType)
-    )
-    pairs = F.arrays_zip(*hits.names)
-
-    def visit(visitors: DataFrame, work: Callable, block_rows: int, *keep: str) -> DataFrame:
-        return map_blocks(
-            visitors,
-            candidates,
-            partial(work, k=k, metric=metric),
-            schemas.schema(visitors.select(*keep).schema, hits),
-            key="cell",
-            salt="key",
-            block_rows=block_rows,
-        )
+    near, far = (partial(work, k=k, metric=metric) for work in (_search_cell, _search_far_cell))
 
     unlimited = queries.withColumn("limit", F.lit(UNLIMITED))
     if not levels:
-        at_home = visit(unlimited, _search_cell, HOME_BLOCK_ROWS, "key", "cell")
-        return at_home.select("key", "cell", F.sort_array(pairs).alias("neighbours"))
+        at_home = _visit(unlimited, candidates, near, HOME_BLOCK_ROWS, "key", "cell")
+        return at_home.select("key", "cell", F.sort_array("hits").alias("neighbours"))
 
-    at_home = visit(unlimited, _search_cell, HOME_BLOCK_ROWS, *queries.columns)
+    at_home = _visit(unlimited, candidates, near, HOME_BLOCK_ROWS, *queries.columns)
     at_home = materialize(at_home, "search-home")
-    worst = F.when(F.array_size("distance") == k, F.array_max("distance") + PRECISION)
+    worst = F.when(F.array_size("hits") == k, F.array_max("hits.distance") + PRECISION)
     travellers = (
         at_home.withColumn("limit", worst.otherwise(UNLIMITED))
         .withColumn("reach", metric.span(F.col("limit")))
         .withColumns({"home": F.col("cell"), "cell": F.col("root")})
-        .drop("root", *hits.names)
+        .drop("root", "hits")
     )
-    visits = cells_in_reach(travellers, levels, metric.place, search.thoroughness)
+    visits = cells_in_reach(travellers, levels, metric.place)
     visits = visits.filter(F.col("cell") != F.col("home")).drop("home", "reach")
-    abroad = visit(visits, _search_far_cell, FAR_BLOCK_ROWS, "key")
+    abroad = _visit(visits, candidates, far, FAR_BLOCK_ROWS, "key")
     abroad = (
-        first_rows(abroad.select("key", F.inline(pairs)), ["key"], hits.names, k)
+        first_rows(abroad.select("key", F.inline("hits")), ["key"], HIT, k)
         .groupBy("key")
-        .agg(F.collect_list(F.struct(*hits.names)).alias("abroad"))
+        .agg(F.collect_list(F.struct(*HIT)).alias("abroad"))
     )
-    merged = F.sort_array(F.concat(pairs, F.coalesce("abroad", F.array())))
+    merged = F.sort_array(F.concat("hits", F.coalesce("abroad", F.array())))
     return at_home.join(abroad, "key", "left").select(
         "key", "cell", F.slice(merged, 1, k).alias("neighbours")
     )
 
 
+def _search_probes(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFrame:
+    points = points.withColumn("root", F.col("cell"))
+    points = probe_cells(points, metric.place, search.probes, search.probed_size, search.cell_size)
+    candidates = points.filter(F.col("id").isNotNull())
+    queries = points.filter(F.col("id").isNull()).drop("id")
+
+    # The probed cells may hold too few candidates of other families. So the emptied top cell of a
+    # split group gets a reserve that can fill any list, and every query visits that too.
+    was_split, top = F.col("cell") != F.col("root"), {"cell": F.col("root"), "is_home": F.lit(False)}
+    reserve = first_rows(candidates.filter(was_split), ["root", "family"], ["id"], k)
+    reserve = first_rows(reserve, ["root"], ["id"], 2 * k).withColumns(top)
+    visitors = queries.union(queries.filter(was_split & F.col("is_home")).withColumns(top))
+    visitors = visitors.drop("root", "probes").withColumn("limit", F.lit(UNLIMITED))
+
+    work = partial(_search_cell, k=k, metric=metric)
+    found = _visit(visitors, candidates.union(reserve), work, FAR_BLOCK_ROWS, "key", "cell", "is_home")
+    # A neighbour is found twice at most: in its own cell and in the reserve.
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, 2 * k)
+    return spread(found, "key").groupBy("key").agg(
+        F.max(F.when(F.col("is_home"), F.col("cell"))).alias("cell"),
+        F.slice(F.array_distinct(best), 1, k).alias("neighbours"),
+    )
+
+
 def _strips(queries: int, candidates: int) -> list[slice]:
     """Runs of queries whose distances to all candidates fit the processor's cache."""
     step = max(1, DISTANCES_IN_CACHE // candidates)

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.operators import layout
-from feedhouse.operators.neighbours import Search
+from feedhouse.operators import layout, learning
 from feedhouse.queries import maps
 from tests import brute_force, support
 from tests.samples import clustered_vectors
@@ -85,10 +84,9 @@ def test_the_layout_beats_the_principal_axes(spark, small_data):
 def test_a_layout_in_many_cells_is_good_and_independent_of_partitioning(spark, medium_data):
     vectors = brute_force.embedded_posts(medium_data)[1]
     posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
-    search = Search(thoroughness=0.3, cell_size=1500)
-    first = rows_of(layout.lay_out(posts, 32, search=search))
+    first = rows_of(layout.lay_out(posts, 32))
     with support.settings(spark, {"spark.sql.shuffle.partitions": "11"}):
-        assert rows_of(layout.lay_out(posts.repartition(5), 32, search=search)) == first
+        assert rows_of(layout.lay_out(posts.repartition(5), 32)) == first
     assert_beats_principal_axes(np.array(first)[:, 1:], vectors)
 
 
@@ -101,7 +99,9 @@ def test_degenerate_groups_get_finite_places(spark):
     assert len(places) == len(rows) and np.isfinite(places).all()
 
 
-def test_topics_are_tight_settled_and_repeatable(spark, medium_data, warehouse):
+@pytest.mark.parametrize("steps", [1, learning.OPENING_STEPS])
+def test_topics_are_tight_settled_and_repeatable(spark, medium_data, warehouse, monkeypatch, steps):
+    monkeypatch.setattr(learning, "OPENING_STEPS", steps)
     ids, vectors = brute_force.embedded_posts(medium_data)
     ids, units = ids[vectors.any(axis=1)], brute_force.unit_length(vectors[vectors.any(axis=1)])
     rows = rows_of(maps.topic_clusters(spark, medium_data, warehouse.location))
@@ -115,7 +115,7 @@ def test_topics_are_tight_settled_and_repeatable(spark, medium_data, warehouse):
     assert np.mean(to_centres.argmin(axis=1) == clusters) >= 0.98
     assert (distances**2).mean() <= 0.65 * units.var(axis=0).sum()
 
-    written = spark.read.parquet(warehouse.path("topic_centres/*")).orderBy("cluster_id")
+    written = spark.read.parquet(warehouse.path("topic_centres/0*")).orderBy("cluster_id")
     np.testing.assert_allclose([row.centre for row in written.collect()], centres)
     with support.settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = rows_of(maps.topic_clusters(spark, medium_data), "post_id", "cluster_id")

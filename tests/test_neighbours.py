@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import unit_rows
 from feedhouse.operators import similarity
-from feedhouse.operators.cells import split_cells
+from feedhouse.operators.cells import probe_cells, split_cells
 from feedhouse.operators.graphs import connected_components, spread_labels
 from feedhouse.operators.neighbours import APPROXIMATE, EUCLIDEAN, Search, nearest
 from feedhouse.queries import labels, sql
@@ -108,13 +108,48 @@ def test_the_shorter_search_finds_nine_in_ten_neighbours(spark, medium_data, clu
     furthest = np.sort(distances + np.diag(np.full(len(vectors), np.inf)))[:, 13]
 
     posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
-    lists = similarity.neighbourhoods(posts, 32, Search(APPROXIMATE.thoroughness, cell_size=500))
+    lists = similarity.neighbourhoods(posts, 32, APPROXIMATE)
     edges = rows_of(lists.select("post_id", F.inline("neighbours")))
     assert len(set(edges)) == 14 * len(vectors)
     assert all(distance == distances[post, other] for post, distance, other in edges)
     assert np.mean([distance <= furthest[post] for post, distance, _ in edges]) >= 0.9
 
 
+def test_approximate_lists_of_a_split_account_are_full_valid_and_mostly_right(spark, odd_posts):
+    # In account 5, every post near the common text has that text too.
+    lonely = clustered_vectors(303, topics=1, seed=1) * np.repeat([1, -1], [300, 3])[:, None]
+    texts = ["common"] * 300 + ["a", "b", "b"]
+    posts = [*odd_posts, *zip(range(900, 1203), [5] * 303, texts, lonely.tolist())]
+    distances = brute_force.cosine_distances([post[3] for post in posts])
+    search = Search(probes=5, probed_size=20, cell_size=40)
+    found = defaultdict(list)
+    for row in similarity.similar_posts(frame(spark, POSTS, posts), 8, search=search).collect():
+        assert row.similarity == round(1 - distances[row.post_id, row.neighbour_id], 6)
+        found[row.post_id].append(row.neighbour_id)
+
+    hits = []
+    for post_id, account, text, _ in posts:
+        rivals = [o[0] for o in posts if o[1] == account and (o[2] or "") != (text or "")]
+        assert len(found[post_id]) == len(set(found[post_id]) & set(rivals)) == min(5, len(rivals))
+        if account == 1:
+            hits.extend(distances[post_id, found[post_id]] <= np.sort(distances[post_id, rivals])[4])
+    assert np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_visits_grow_in_proportion_even_without_structure(spark, size, monkeypatch):
+    monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 16)
+    monkeypatch.setattr("feedhouse.operators.cells.BLOCK_ROWS", 128)
+    vectors = np.random.default_rng(0).normal(size=(size, 64)).tolist()
+    rows = [("all", f"{n} {i}", i, v) for n, v in enumerate(vectors) for i in (n, None)]
+    points = frame(spark, "cell string, key string, id long, vector array<float>", rows)
+    placed = probe_cells(points, unit_rows, probes=8, probed_size=20, cell_size=60).collect()
+    visits = Counter(row.key for row in placed if row.id is None)
+    sizes = Counter(row.cell for row in placed if row.id is not None)
+    assert len(visits) == sizes.total() == size == sum(r.is_home for r in placed if r.id is None)
+    assert max(visits.values()) <= 8 and max(sizes.values()) <= 60
+
+
 def test_components_of_long_chains_and_hubs_across_blocks(spark):
     chain = [(1, node, node + 1) for node in range(600)]
     star = [(1, 1000, node) for node in range(1001, 1200)]
