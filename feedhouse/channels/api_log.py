@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.json_text import is_json_object
 from feedhouse.functions.text import redact_tokens
+from feedhouse.operators.issues import as_issues
 
 REQUEST = ["run_date", "endpoint", "object_id", "page_url"]
 
@@ -61,3 +62,16 @@ def request_log(responses: DataFrame) -> DataFrame:
         F.element_at(F.lit(waited), F.col("attempt")).alias("backoff_seconds"),
         F.when(~F.col("succeeded"), redact_tokens(F.col("body"))).alias("error_body"),
     )
+
+
+def request_issues(log: DataFrame) -> DataFrame:
+    """One issue, with its cause, per request of a :func:`request_log` that finally failed."""
+    status = F.col("http_status")
+    cause = (
+        F.when(status.isNull(), "timeout")
+        .when(status == 200, "invalid_json")
+        .otherwise(F.concat(F.lit("http_"), status))
+    )
+    failed = log.filter(~F.col("succeeded")).withColumnRenamed("error_body", "detail")
+    details = ("response_id", "endpoint", "object_id", "cause", "detail")
+    return as_issues(failed.withColumn("cause", cause), "fetch", "request_failed", *details)

@@ -1,69 +1,110 @@
-"""Calling caller-supplied models from Spark tasks, in batches."""
+"""Calling caller-supplied models from Spark tasks, in batches, with retries.
 
-import logging
+A call that fails for good gives a null answer and a failure: the ``cause``, which is the type of
+the error, its message as ``detail``, and whether it was ``transient``, a fault of the connection
+or the service rather than of the question.
+"""
+
+import time
 from collections.abc import Callable, Hashable, Sequence
-from functools import partial
 from itertools import batched
+from typing import Any
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedhouse import schemas
+from feedhouse.functions.keys import fingerprint
+from feedhouse.functions.text import redact_tokens
 from feedhouse.models import Completer, Embedder, Prompt
+from feedhouse.operators.partitioning import attach, spread
+from feedhouse.operators.ranking import first_rows
+from feedhouse.storage.scratch import materialize
 
 TEMPERATURE = 0.0
 TEXTS_PER_CALL = 128
 PROMPTS_PER_CALL = 8
+# Seconds before the second and the third attempt, if a failure was transient.
+RETRY_WAITS = (0.25, 1.0)
 
-log = logging.getLogger(__name__)
+FAILURE = schemas.schema(cause=schemas.STRING, detail=schemas.STRING, transient=schemas.BOOLEAN)
+EMBEDDED = schemas.schema(answer=schemas.VECTOR, failure=FAILURE)
+REPLIED = schemas.schema(answer=schemas.STRING, failure=FAILURE)
 
+Outcome = dict[str, Any]
 
-def _answers(questions: list[Hashable], call: Callable[[Sequence], Sequence], size: int) -> list:
-    """The answer to each question; one that repeats within the list is asked once."""
-    answers = {}
-    for batch in batched(dict.fromkeys(questions), size):
-        answers.update(zip(batch, call(batch), strict=True))
-    return [answers[question] for question in questions]
 
+def _attempt(call: Callable[[Sequence], Sequence], questions: Sequence) -> list[Outcome]:
+    """A failed batch is asked again in halves, so that only the culprits go without an answer."""
+    try:
+        return [{"answer": answer} for _, answer in zip(questions, call(questions), strict=True)]
+    except Exception as error:
+        if half := len(questions) // 2:
+            return _attempt(call, questions[:half]) + _attempt(call, questions[half:])
+        refused = isinstance(error, HTTPError) and error.code in (400, 413, 422)
+        transient = isinstance(error, OSError) and not refused
+        failure = {"cause": type(error).__name__, "detail": str(error), "transient": transient}
+        return [{"failure": failure}]
 
-def with_embeddings(posts: DataFrame, embed: Embedder) -> DataFrame:
-    """``posts`` with the ``embedding`` of their whole text; a null text is embedded as empty."""
 
-    @F.arrow_udf(schemas.VECTOR)
-    def embedding(texts: pa.Array) -> pa.Array:
-        return pa.array(_answers(texts.to_pylist(), embed, TEXTS_PER_CALL), pa.list_(pa.float32()))
+def _ask(questions: list[Hashable], call: Callable[[Sequence], Sequence], size: int) -> list:
+    """The outcome of each question; one that repeats within the list is asked once."""
+    outcomes: dict[Hashable, Outcome] = {}
+    pending = list(dict.fromkeys(questions))
+    for wait in (*RETRY_WAITS, 0):
+        for batch in batched(pending, size):
+            outcomes.update(zip(batch, _attempt(call, batch), strict=True))
+        pending = [question for question in pending if "failure" in outcomes[question]]
+        if any(outcomes[question]["failure"]["transient"] for question in pending):
+            time.sleep(wait)
+    return [outcomes[question] for question in questions]
 
-    return posts.withColumn("embedding", embedding(F.coalesce("post_text", F.lit(""))))
 
+def _unpack(asked: DataFrame, answer: str, failure: str) -> DataFrame:
+    found = F.col("outcome.failure")
+    redacted = found.withField("detail", redact_tokens(found["detail"]))
+    return asked.withColumns({answer: F.col("outcome.answer"), failure: redacted}).drop("outcome")
 
-def _complete_each(complete: Completer, prompts: Sequence[Prompt]) -> list[str | None]:
-    """Replies to ``prompts``. A failed batch is asked again singly, to lose only the culprit."""
-    try:
-        replies = complete(prompts, TEMPERATURE)
-        pairs = zip(prompts, replies, strict=True)
-        return [reply if isinstance(reply, str) else None for _, reply in pairs]
-    except Exception as error:
-        if len(prompts) > 1:
-            return [_complete_each(complete, [prompt])[0] for prompt in prompts]
-        log.info("The label model failed on a post: %r", error)
-        return [None]
+
+def with_embeddings(posts: DataFrame, embed: Embedder) -> DataFrame:
+    """``posts`` with the ``embedding`` of their whole text, or else an ``embed_failure``.
+
+    A null text is embedded as empty. The model sees each distinct text once, and its answers are
+    written out, so reading the result calls nothing again.
+    """
+
+    @F.arrow_udf(EMBEDDED)
+    def ask(texts: pa.Array) -> pa.Array:
+        return pa.array(_ask(texts.to_pylist(), embed, TEXTS_PER_CALL), to_arrow_type(EMBEDDED))
+
+    text = F.coalesce("post_text", F.lit(""))
+    keyed = posts.drop("embedding").withColumn("_text_key", fingerprint(text))
+    distinct = first_rows(keyed.select("_text_key", text.alias("text")), ["_text_key"], [F.lit(0)])
+    # The optimiser may repeat a deterministic function wherever its result is used.
+    outcome = ask.asNondeterministic()("text").alias("outcome")
+    asked = spread(distinct, F.hash("_text_key")).select("_text_key", outcome)
+    vectors = materialize(_unpack(asked, "embedding", "embed_failure"), "embeddings")
+    return attach(keyed, vectors, ["_text_key"]).drop("_text_key")
 
 
 def with_replies(prompts: DataFrame, instruction: str, complete: Completer) -> DataFrame:
-    """``prompts`` with the model's ``label_reply`` to their ``prompt_body``; null if it failed."""
+    """``prompts`` with the ``label_reply`` to their ``prompt_body``, or else a ``label_failure``."""
+
+    def call(batch: Sequence[Prompt]) -> list[str | None]:
+        return [reply if isinstance(reply, str) else None for reply in complete(batch, TEMPERATURE)]
 
-    @F.arrow_udf(schemas.STRING)
-    def reply(bodies: pa.Array, choices: pa.Array, recorded: pa.Array) -> pa.Array:
+    @F.arrow_udf(REPLIED)
+    def ask(bodies: pa.Array, choices: pa.Array, recorded: pa.Array) -> pa.Array:
         rows = zip(bodies.to_pylist(), choices.to_pylist(), recorded.to_pylist(), strict=True)
         asked = [
             Prompt(instruction, body, tuple(map(tuple, lists)), earlier)
             for body, lists, earlier in rows
         ]
-        replies = _answers(asked, partial(_complete_each, complete), PROMPTS_PER_CALL)
-        return pa.array(replies, pa.string())
+        return pa.array(_ask(asked, call, PROMPTS_PER_CALL), to_arrow_type(REPLIED))
 
     recorded = F.col("label_reply") if "label_reply" in prompts.columns else F.lit(None)
-    # The optimiser may repeat a deterministic function wherever its result is used.
-    ask = reply.asNondeterministic()
-    return prompts.withColumn("label_reply", ask("prompt_body", "choices", recorded.cast("string")))
+    outcome = ask.asNondeterministic()("prompt_body", "choices", recorded.cast("string"))
+    return _unpack(prompts.withColumn("outcome", outcome), "label_reply", "label_failure")

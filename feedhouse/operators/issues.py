@@ -31,7 +31,12 @@ def as_issues(frame: DataFrame, stage: str, code: Column | str, *details: str) -
     Run, brand, channel and account are taken from ``frame`` where it has them. Together with the
     details they identify the issue.
     """
-    detail = redact_tokens(F.to_json(F.struct(*details)))
+    types = dict(frame.dtypes)
+    values = [
+        redact_tokens(F.col(name)).alias(name) if types[name] == "string" else F.col(name)
+        for name in details
+    ]
+    detail = F.to_json(F.struct(*values))
     described = frame.withColumns({"stage": F.lit(stage), "code": F.lit(code), "detail": detail})
     return conform(described, schemas.ISSUE)
 
@@ -63,6 +68,14 @@ def count_issues(issues: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(issues: DataFrame) -> DataFrame:
+    """The failed calls among ``issues``: their stage, request or post, ``cause`` and ``detail``."""
+    fields = "response_id bigint, post_id bigint, cause string, detail string"
+    calls = issues.select("stage", F.inline(F.array(F.from_json("detail", fields))))
+    subject = F.coalesce("response_id", "post_id").alias("subject_id")
+    return calls.dropna(subset="cause").select("stage", subject, "cause", "detail")
+
+
 def held_back(frame: DataFrame, source: str, reason: Column | str) -> DataFrame:
     """The rows of ``frame`` as quarantine records. A ``copies`` column counts repeated rows."""
     content = [name for name in frame.columns if name not in NOT_QUARANTINED]

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.models import Models
 from feedhouse.operators import labelling
-from feedhouse.operators.inference import with_embeddings, with_replies
+from feedhouse.operators.inference import FAILURE, with_embeddings, with_replies
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.layout import lay_out
 from feedhouse.operators.neighbours import APPROXIMATE, EXACT
@@ -19,10 +19,10 @@ from feedhouse.storage.scratch import materialize
 
 
 def embed(posts: DataFrame, models: Models) -> DataFrame:
-    """``posts`` with embeddings, written out so that no later step calls the model again."""
+    """``posts`` with their ``embedding``, or else the ``embed_failure`` that kept them from one."""
     if models.embed is None:
-        return posts
-    return materialize(with_embeddings(spread(posts, "post_id"), models.embed), "embeddings")
+        return posts.withColumn("embed_failure", F.lit(None).cast(FAILURE))
+    return materialize(with_embeddings(posts, models.embed), "embedded-posts")
 
 
 def label(
@@ -31,19 +31,24 @@ def label(
     labels: DataFrame,
     models: Models,
     batch: Sequence[str] = (),
+    wanted: Column | str = "true",
 ) -> DataFrame:
-    """The label ids and ``label_error`` per ``post_id`` of a registered account.
+    """The label ids, ``label_error`` and ``label_failure`` per ``post_id`` of a known account.
 
-    The model sees the account's options and the five most similar posts of the same account and
-    ``batch``. Its replies are written out before they are parsed.
+    The model is asked only about the ``wanted`` posts. It sees the account's options and the five
+    most similar of all posts of the same account and ``batch``. Its replies are written out before
+    they are parsed.
     """
     search = EXACT if models.exact_context else APPROXIMATE
     neighbours = similar_posts(posts, models.embedding_size, [*batch, "account_id"], search)
     prompts = labelling.with_prompts(posts, neighbours, labelling.option_lists(accounts, labels))
-    replies = with_replies(spread(prompts, "post_id"), labelling.INSTRUCTION, models.complete)
-    replies = materialize(replies.select("post_id", "account_id", "label_reply"), "label-replies")
-    parsed = labelling.parse_replies(replies, accounts, labels)
-    return parsed.select("post_id", *schemas.LABEL_IDS, "label_error")
+    prompts = spread(prompts.filter(wanted), "post_id")
+    replies = with_replies(prompts, labelling.INSTRUCTION, models.complete)
+    replies = replies.select("post_id", "account_id", "label_reply", "label_failure")
+    parsed = labelling.parse_replies(materialize(replies, "label-replies"), accounts, labels)
+    garbled = F.struct("label_error", "label_reply", F.lit(False)).cast(FAILURE)
+    failure = F.coalesce("label_failure", F.when(F.col("label_error") == "invalid_json", garbled))
+    return parsed.select("post_id", *schemas.LABEL_IDS, "label_error", failure.alias("label_failure"))
 
 
 def enrich(
@@ -52,19 +57,37 @@ def enrich(
     labels: DataFrame,
     models: Models,
     batch: Sequence[str] = (),
+    wanted: Column | str = "true",
 ) -> DataFrame:
-    """``posts`` with labels and map coordinates; each ``batch`` gets a map of its own."""
+    """The ``wanted`` posts with labels and map coordinates; each ``batch`` gets its own map."""
     posts = embed(posts, models)
     labelled, placed = concurrently(
         posts.sparkSession,
-        lambda: label(posts, accounts, labels, models, batch),
+        lambda: label(posts, accounts, labels, models, batch, wanted),
         lambda: lay_out(posts, models.embedding_size, batch),
     )
-    enriched = posts.join(labelled, "post_id", "left").join(placed, "post_id", "left")
+    enriched = posts.filter(wanted).join(labelled, "post_id", "left").join(placed, "post_id", "left")
     return materialize(enriched.drop(*schemas.MODEL_ANSWERS), "enriched-posts")
 
 
+def embedding_issues(embedded: DataFrame, *details: str) -> DataFrame:
+    """One issue, with its cause, per post that got no embedding; ``details`` name the post."""
+    failed = _with_cause(embedded.dropna(subset="embed_failure"), F.col("embed_failure"))
+    return as_issues(failed, "embed", "embed_failed", *details, "cause", "detail")
+
+
 def label_issues(labelled: DataFrame, *details: str) -> DataFrame:
-    """One issue per post whose labelling failed; ``details`` are the columns that name the post."""
+    """One issue per post whose labelling failed, with its cause if a model was called."""
     failed = labelled.dropna(subset="label_error")
+    if "label_failure" in failed.columns:
+        failed, details = _with_cause(failed, F.col("label_failure")), (*details, "cause", "detail")
     return as_issues(failed, "label", F.col("label_error"), *details)
+
+
+def model_issues(enriched: DataFrame, *details: str) -> DataFrame:
+    """:func:`embedding_issues` and :func:`label_issues` together."""
+    return embedding_issues(enriched, *details).unionByName(label_issues(enriched, *details))
+
+
+def _with_cause(posts: DataFrame, failure: Column) -> DataFrame:
+    return posts.withColumns({"cause": failure["cause"], "detail": failure["detail"]})

@@ -29,13 +29,15 @@ def fetch_with_retries(
     """Write a token-free log of how each request ended after up to three attempts.
 
     With an ``api``, today's requests are really made through its transport. Without one, the
-    attempts recorded in the dataset are replayed.
+    attempts recorded in the dataset are replayed. Each request that finally failed becomes an issue.
     """
     data = Dataset(spark, data_dir)
     attempts = api.fetch_run(data["social_accounts"]) if api else data["api_responses"]
     log = api_log.request_log(attempts)
-    table = Warehouse(spark, location).table("api_requests", log.schema, "response_id")
+    warehouse = Warehouse(spark, location)
+    table = warehouse.table("api_requests", log.schema, "response_id")
     table.change(log)
+    record_issues(warehouse, data["social_accounts"], api_log.request_issues(table.read()))
     return table.read()
 
 

@@ -32,11 +32,17 @@ def _report_failures(data: Dataset, location: str | None, labelled: DataFrame) -
 
 
 def embed_posts(
-    spark: SparkSession, data_dir: str, embed: Embedder = offline.count_tokens
+    spark: SparkSession,
+    data_dir: str,
+    embed: Embedder = offline.count_tokens,
+    location: str | None = None,
 ) -> DataFrame:
-    """The embedding that ``embed`` gives each post's whole text."""
-    texts = widen(Dataset(spark, data_dir)["post_feed"].select("post_id", "post_text"))
-    return with_embeddings(texts, embed).select("post_id", "embedding")
+    """The embedding that ``embed`` gives each post's whole text. Failures are null and recorded."""
+    data = Dataset(spark, data_dir)
+    embedded = with_embeddings(data["post_feed"], embed)
+    issues = enrichment.embedding_issues(embedded, "post_id")
+    record_issues(Warehouse(spark, location), data["social_accounts"], issues)
+    return embedded.select("post_id", "embedding")
 
 
 def render_label_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def classify_posts(
     labelled = enrichment.label(posts, data["social_accounts"], data["label_options"], models)
     labelled = materialize(labelled, "labels")
     _report_failures(data, location, labelled.join(posts, "post_id"))
-    return labelled
+    return labelled.select(*LABELLED)
 
 
 def parse_label_replies(

@@ -119,13 +119,18 @@ class GraphApi:
             link = _redact(url, token)
 
     def _attempt(self, url: str) -> tuple[int | None, str | None, dict | None]:
-        """Status, body and, on success, the parsed reply. No failure escapes to other requests."""
+        """Status, body and, on success, the parsed reply. No failure escapes to other requests.
+
+        If no answer came, the error stands in for the body.
+        """
         status = body = None
         try:
             status, body = self.transport(url, TIMEOUT_SECONDS)
             reply = json.loads(body) if status == 200 else None
-        except Exception:
+        except Exception as error:
             reply = None
+            if status is None:
+                body = f"{type(error).__name__}: {error}"
         return status, body, reply if isinstance(reply, dict) else None
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from feedhouse.channels import api_log, instagram
 from feedhouse.operators.chains import follow_chains
+from feedhouse.operators.issues import failure_causes
 from feedhouse.queries.instagram import fetch_with_retries
 from feedhouse.sources.graph_api import GraphApi
 from tests.samples import ACCOUNTS, RUN, TOKEN, attempt, media_page, series
@@ -171,3 +172,15 @@ def test_the_request_log_can_come_from_a_transport(spark, tmp_path):
     log = fetch_with_retries(spark, write_dataset(tmp_path, social_accounts=ACCOUNTS), api=api)
     assert rows_of(log, "attempts", "http_status", "succeeded") == [(3, 503, False)] * 3
     assert all(row.error_body.endswith("access_token=REDACTED") for row in log.collect())
+
+
+def test_the_cause_of_an_unanswered_request_is_recorded(spark, tmp_path, warehouse):
+    def unreachable(url, timeout):
+        raise ConnectionRefusedError(url)
+
+    api = GraphApi(unreachable, concurrency=2, wait=lambda seconds: None)
+    data = write_dataset(tmp_path, social_accounts=ACCOUNTS)
+    fetch_with_retries(spark, data, warehouse.location, api)
+    causes = failure_causes(warehouse.issues.read()).collect()
+    assert [row.detail.partition(":")[0] for row in causes] == ["ConnectionRefusedError"] * 3
+    assert TOKEN not in str(causes)

@@ -9,9 +9,10 @@ from feedhouse.models import Models, Prompt
 from feedhouse.models.ollama import ollama_models
 from feedhouse.operators import labelling
 from feedhouse.operators.inference import with_embeddings
+from feedhouse.operators.issues import failure_causes
 from feedhouse.plans import enrichment
 from feedhouse.queries import labels
-from tests.samples import ACCOUNTS, LABELS
+from tests.samples import ACCOUNTS, LABELS, TOKEN
 from tests.support import frame, rows_of, write_dataset
 
 
@@ -95,10 +96,39 @@ def test_the_stand_in_embedding_counts_all_tokens(spark, tmp_path):
         assert vector == [buckets.count(bucket) for bucket in range(32)]
 
 
-def test_the_embedder_gets_batches_without_repeats(spark):
-    posts = frame(spark, "post_text string", [("ab",), ("c",), ("ab",), (None,)]).coalesce(1)
-    embedded = with_embeddings(posts, lambda texts: [[len(text), len(texts)] for text in texts])
-    assert rows_of(embedded, "embedding") == [([0, 3],), ([1, 3],), ([2, 3],), ([2, 3],)]
+def test_the_embedder_sees_each_text_once_in_batches(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def embed(texts):
+        with calls.open("a") as log:
+            log.write(json.dumps(texts) + "\n")
+        return [[len(text)] for text in texts]
+
+    texts = [None, *["x" * (number % 50) for number in range(500)]]
+    embedded = with_embeddings(frame(spark, "post_text string", zip(texts)).repartition(7), embed)
+    for _ in range(2):
+        assert rows_of(embedded, "embedding") == sorted(([len(text or "")],) for text in texts)
+    batches = [json.loads(line) for line in calls.read_text().splitlines()]
+    assert sorted(text for batch in batches for text in batch) == sorted(set(texts[1:]))
+    assert max(map(len, batches)) > 1
+
+
+def test_embedding_is_retried_and_a_lasting_failure_is_explained(spark):
+    hiccups = [TimeoutError(), ConnectionError()]
+
+    def embed(texts):
+        if "refused" in texts:
+            raise ValueError(f'No luck at "https://models.example?access_token={TOKEN}"')
+        if texts == ("flaky",) and hiccups:
+            raise hiccups.pop()
+        return [[1.0]] * len(texts)
+
+    posts = frame(spark, "post_id long, post_text string", enumerate(["fine", "flaky", "refused"]))
+    embedded = with_embeddings(posts, embed)
+    assert rows_of(embedded, "post_id", "embedding") == [(0, [1.0]), (1, [1.0]), (2, None)]
+    assert rows_of(failure_causes(enrichment.embedding_issues(embedded, "post_id"))) == [
+        ("embed", 2, "ValueError", 'No luck at "https://models.example?access_token=REDACTED"')
+    ]
 
 
 def test_ollama_requests():
