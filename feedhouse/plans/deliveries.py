@@ -7,6 +7,7 @@ from feedhouse import schemas
 from feedhouse.functions.keys import post_key
 from feedhouse.operators.conform import conform
 from feedhouse.operators.issues import held_back, quarantine
+from feedhouse.operators.partitioning import attach
 from feedhouse.operators.upsert import upsert
 from feedhouse.session import concurrently
 from feedhouse.storage.table import Table
@@ -21,7 +22,7 @@ def screen(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     rejection = F.when(F.col("registered").isNull(), "unknown_account").when(
         F.col("updated_at").isNull(), "no_stamp"
     )
-    return feed.join(registered, "account_id", "left").select(
+    return attach(feed, registered, ["account_id"], "left").select(
         *feed.columns, post_key().alias("row_hash"), rejection.alias("rejection")
     )
 

@@ -22,6 +22,7 @@ from feedhouse.operators.ranking import first_rows
 from feedhouse.operators.upsert import replace_groups
 from feedhouse.session import concurrently
 from feedhouse.sources.dataset import Dataset
+from feedhouse.sources.drop_folder import reading_issues
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.warehouse import Warehouse
 
@@ -124,6 +125,8 @@ class Extraction:
     def issues(self) -> DataFrame:
         """Everything that went wrong with the feeds that were read."""
         found = [routing.routing_issues(self.manifest)]
+        if "read_error" in self.inputs.files.columns:
+            found.append(reading_issues(self.inputs.files))
         found += [extract.issues for extract in self.feeds.values()]
         if self.verdicts is not None:
             corrupt = self.verdicts.filter("corrupt").groupBy(*ACCOUNT_RUN)
@@ -144,11 +147,11 @@ class Extraction:
                 found.append(held_back(rows, feed, "corrupt_export"))
         return union_all(found)
 
-    def record(self, warehouse: Warehouse) -> None:
+    def record(self, warehouse: Warehouse, *more_issues: DataFrame) -> None:
         """Write the issues and the held-back rows."""
         concurrently(
             self.spark,
-            partial(record_issues, warehouse, self.inputs.accounts, self.issues()),
+            partial(record_issues, warehouse, self.inputs.accounts, self.issues(), *more_issues),
             partial(quarantine, warehouse, self.held()),
         )
 

@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from feedhouse.channels.routing import FILE
-from feedhouse.operators.issues import record_issues
+from feedhouse.channels.routing import FILE, is_listed
 from feedhouse.operators.ranking import first_rows
-from feedhouse.plans.daily import pending_runs
+from feedhouse.plans.daily import pending_runs, unconsumed
 from feedhouse.plans.extraction import Inputs
 from feedhouse.plans.lookups import Lookups
 from feedhouse.sources import drop_folder
@@ -23,17 +22,17 @@ def gather(
     api: GraphApi | None = None,
     run_time: datetime | None = None,
 ) -> Inputs:
-    """Decode the files of the folder's pending runs and fetch Instagram for the latest of them.
+    """Read the folder's unconsumed files and fetch Instagram for the latest of their runs.
 
     The API only knows the present, so its token-free log is kept in the warehouse: a run that has
     to be redone sees the replies it saw the first time.
     """
-    listing = drop_folder.list_files(warehouse.spark, folder)
-    pending = pending_runs(listing, warehouse, run_time)
-    files = drop_folder.as_exports(listing.filter(F.col("run_date").isin(*pending)))
+    listing = drop_folder.list_files(warehouse.spark, folder).filter(is_listed(F.col("file_name")))
     # Two subfolders may hold a file of the same name and run.
-    files = materialize(first_rows(files, FILE, [F.desc("modified_at"), "path"]), "exports")
-    record_issues(warehouse, lookups.accounts, drop_folder.reading_issues(files))
+    listing = first_rows(listing, FILE, [F.desc("modified_at"), "path"])
+    pending = pending_runs(listing, warehouse, run_time)
+    waiting = unconsumed(listing.filter(F.col("run_date").isin(*pending)), warehouse)
+    files = materialize(drop_folder.read_files(waiting), "exports")
 
     log = warehouse.api_log
     if api and pending and log.read().filter(F.col("run_date") == max(pending)).isEmpty():

@@ -85,9 +85,11 @@ ACCOUNTS = schema(account_id=LONG, brand_id=LONG, channel=STRING)
 SHARED_LABELS = schema(label_id=LONG, label_name=STRING)
 STRATEGY_PILLARS = schema(label_id=LONG, brand_id=LONG, label_name=STRING)
 TRAFFIC_SOURCES = schema(
-    source_id=LONG, source=STRING, medium=STRING, campaign=STRING, brand_id=LONG
+    source_id=LONG, utm_source=STRING, utm_medium=STRING, utm_campaign=STRING, brand_id=LONG
+)
+WEBSITES = schema(
+    website_id=LONG, site_url=STRING, page_name=STRING, property_id=LONG, brand_id=LONG
 )
-WEBSITES = schema(website_id=LONG, url=STRING, page_name=STRING, property_id=LONG, brand_id=LONG)
 
 # Bookkeeping tables.
 ISSUE = schema(
@@ -102,7 +104,10 @@ ISSUE = schema(
 ISSUES = schema(ISSUE, issue_id=STRING)
 HELD_ROW = schema(source=STRING, reason=STRING, record=STRING, copies=LONG)
 QUARANTINE = schema(HELD_ROW, record_id=STRING)
-RUNS = schema(run_date=DATE, stamp=TIMESTAMP, loaded=BOOLEAN, issue_count=LONG, status=STRING)
+# ``uploads`` is a checksum of the names and times of the files that the run's last load took.
+RUNS = schema(
+    run_date=DATE, stamp=TIMESTAMP, uploads=LONG, loaded=BOOLEAN, issue_count=LONG, status=STRING
+)
 RUN_REPORT = schema(run_date=DATE, stage=STRING, code=STRING, issue_count=LONG)
 ROUTE = schema(
     run_date=DATE,
@@ -159,6 +164,9 @@ INPUT_TABLES = {
     "post_feed": POST_FEED,
     "stored_metrics": METRICS,
     "stored_posts": POSTS,
+    "stored_terms": TERMS,
+    "traffic_sources": TRAFFIC_SOURCES,
+    "websites": WEBSITES,
     "legacy_metrics": schema(
         **LEGACY_CODES, metric_date=TIMESTAMP, **dict.fromkeys(DAILY_MEASURES, DOUBLE)
     ),

@@ -10,8 +10,8 @@ import pytest
 
 from feedhouse import cli
 from feedhouse.models import Models, offline
-from feedhouse.plans.daily import pending_runs, run_daily_sync
-from feedhouse.plans.extraction import Inputs
+from feedhouse.plans.daily import load_metrics, pending_runs, run_daily_sync
+from feedhouse.plans.extraction import EXPORTED_METRIC_FEEDS, Extraction, Inputs
 from feedhouse.plans.intake import gather
 from feedhouse.plans.lookups import Lookups
 from feedhouse.sources.dataset import Dataset
@@ -118,7 +118,7 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     history = warehouse.runs.history()
     assert cli.main(sync) == 0 and warehouse.runs.history() == history
     drop(day, "alder_overview.csv", overview(11), "2026-03-02T09:00:00+00:00")
-    assert cli.main([*sync, "--run-time", "2026-03-02T10:00"]) == 0
+    assert cli.main(sync) == 0
     assert rows_of(warehouse.metrics.read(), "impressions") == [(11,), (40,)]
     assert len(list(day.iterdir())) == 4
 
@@ -128,6 +128,75 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     assert cli.main(["check", *place]) == 0
     warehouse.accounts.replace(warehouse.accounts.read().filter("account_id > 1"))
     assert cli.main(["check", *place]) == 1
+    findings = spark.read.parquet(warehouse.path("findings/00000001-*"))
+    assert rows_of(findings, "table_name") == [("stored_metrics",), ("stored_terms",)]
+
+
+def test_corrected_uploads_are_loaded_but_never_beat_a_later_run(spark, tmp_path, warehouse):
+    lookups = Lookups.of(Dataset(spark, write_dataset(tmp_path, **LOOKUPS)))
+
+    def upload(run, text, modified):
+        drop(tmp_path / "drop" / str(run), "alder_overview.csv", text, f"2026-03-{modified}:00Z")
+        inputs = gather(str(tmp_path / "drop"), lookups, warehouse)
+        run_daily_sync(inputs, lookups.labels, [], warehouse, offline.STAND_INS)
+        return [count for _, count in rows_of(warehouse.metrics.read(), "metric_date", "impressions")]
+
+    def bad_dates(table):
+        return table.read().filter("code = 'bad_date'").count()
+
+    tuesday = '\n"Tue, Jan 6, 2026",'
+    drop(tmp_path / "drop" / str(NEXT_RUN), "alder_overview.csv", f"Date,Impressions{tuesday}20")
+    assert upload(RUN, f"{overview(10)}\nTotal,10", "02T08") == [10, 20]
+    assert bad_dates(warehouse.issues) == 1
+    assert upload(RUN, f"{overview(999)}{tuesday}5", "04T09") == [999, 20]
+    assert (bad_dates(warehouse.issues), bad_dates(warehouse.earlier_issues)) == (0, 1)
+    assert rows_of(warehouse.earlier_loads.read(), "stamp") == [(datetime(2026, 3, 2),)]
+
+    history = warehouse.metrics.history(), warehouse.runs.history()
+    upload(RUN, f"{overview(999)}{tuesday}5", "04T09")
+    assert (warehouse.metrics.history(), warehouse.runs.history()) == history
+
+
+def test_an_empty_newest_upload_supersedes_the_older_one(spark, tmp_path, warehouse):
+    day = tmp_path / "drop" / str(RUN)
+    drop(day, "alder_overview.csv", overview(10))
+    drop(day, "alder_overview 13:00.csv", "", "2026-03-01T13:00:00Z")
+    drop(day, "_alder_content.xlsx", samples.xlsx(samples.content_sheets([[(46027, 14), (40, 0)]])))
+    lookups = Lookups.of(Dataset(spark, write_dataset(tmp_path, **LOOKUPS)))
+    inputs = gather(str(day.parent), lookups, warehouse)
+    load_metrics(Extraction(inputs, EXPORTED_METRIC_FEEDS), warehouse)
+    loaded = rows_of(warehouse.metrics.read(), "account_id", "metric_date", "impressions")
+    assert loaded == [(2, datetime(2026, 1, 5), 40)]
+
+
+def test_repeats_are_context_and_a_failing_text_costs_at_most_its_run(spark, tmp_path, warehouse):
+    asked = tmp_path / "asked"
+
+    def embed(texts):
+        if "unlucky" in texts:
+            raise ConnectionResetError
+        if "too long" in texts:
+            raise ValueError
+        return offline.count_tokens(texts)
+
+    def complete(prompts, temperature):
+        with asked.open("a") as log:
+            log.writelines(json.dumps(prompt.body) + "\n" for prompt in prompts)
+        return ["{}"] * len(prompts)
+
+    files = [
+        export("alder_posts.csv", f'{X_POSTS}"Mon, Jan 5, 2026",too long,1,1'),
+        export("alder_posts.csv", 'Date,Post text\n"Mon, Jan 5, 2026",unlucky', NEXT_RUN),
+    ]
+    data = Dataset(spark, write_dataset(tmp_path, export_files=files, **LOOKUPS))
+    models = Models(complete, 32, embed)
+    runs = run_daily_sync(Inputs.of(data), data["label_options"], [], warehouse, models)
+    assert rows_of(runs, "run_date", "loaded") == [(RUN, True), (NEXT_RUN, False)]
+    placed = rows_of(warehouse.posts.read().selectExpr("post_text", "umap_x IS NOT NULL AS placed"))
+    assert placed == [("oak chair", True), ("oak table", True), ("too long", False)]
+    bodies = [json.loads(line) for line in asked.read_text().splitlines()]
+    assert sum("POST:\noak table" in body for body in bodies) == 1
+    assert any(body.endswith("SOURCE:\n- oak table\n- oak table") for body in bodies)
 
 
 def test_a_run_is_fetched_once_and_future_runs_wait(spark, tmp_path, warehouse):
