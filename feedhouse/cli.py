@@ -10,11 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse import schemas
 from feedhouse.models import Models, offline
 from feedhouse.models.ollama import ollama_models
-from feedhouse.operators.conform import union_all
-from feedhouse.plans import audit, daily, database, migration, setup
+from feedhouse.plans import audit, daily, database, migration, relational, setup, web_lookups
 from feedhouse.plans.extraction import Inputs
 from feedhouse.plans.intake import gather
 from feedhouse.plans.lookups import Lookups
@@ -22,7 +20,6 @@ from feedhouse.session import build_session
 from feedhouse.sources.dataset import Dataset
 from feedhouse.sources.graph_api import GraphApi
 from feedhouse.sources.jdbc import Database
-from feedhouse.storage.scratch import materialize
 from feedhouse.storage.warehouse import Warehouse
 
 ROWS_SHOWN = 50
@@ -51,8 +48,11 @@ def _database(options: argparse.Namespace, warehouse: Warehouse) -> Database:
 
 
 def create(options: argparse.Namespace, warehouse: Warehouse) -> bool:
-    """Create the tables and load brands, accounts and label options."""
-    setup.create_warehouse(warehouse, Lookups.of(Dataset(warehouse.spark, options.data)))
+    """Create the tables and load brands, accounts, labels, traffic sources and websites."""
+    data = Dataset(warehouse.spark, options.data)
+    setup.create_warehouse(warehouse, Lookups.of(data))
+    if web := {name: data[name] for name in ("traffic_sources", "websites") if name in data}:
+        web_lookups.load_web_lookups(warehouse, web)
     _show("In quarantine", warehouse.quarantine.read().groupBy("source", "reason").count())
     return True
 
@@ -60,15 +60,10 @@ def create(options: argparse.Namespace, warehouse: Warehouse) -> bool:
 def migrate(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Move the legacy metrics, posts and terms in, from the input tables or a database."""
     data = Dataset(warehouse.spark, options.data)
-
-    def read(target: str) -> DataFrame:
-        name = f"legacy_{target}"
-        if not options.url:
-            return data[name]
-        source = _database(options, warehouse)
-        return database.read_facts(source, target, schemas.INPUT_TABLES[name])
-
-    legacy = {target: read(target) for target in warehouse.facts}
+    if options.url:
+        legacy = relational.read_legacy(_database(options, warehouse))
+    else:
+        legacy = {target: data[f"legacy_{target}"] for target in warehouse.facts}
     run_time = options.run_time or _now()
     lookups = Lookups.of(data).registered_in(warehouse)
     outcome = migration.migrate(legacy, lookups, warehouse, run_time, _models(options))
@@ -82,13 +77,9 @@ def adopt(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     if not all(table.read().isEmpty() for table in warehouse.facts.values()):
         print("Nothing was adopted: the warehouse already holds facts.")
         return False
-    source = _database(options, warehouse)
-    stored = {
-        target: materialize(database.read_facts(source, target, table.schema), target)
-        for target, table in warehouse.facts.items()
-    }
-    outcomes = union_all(setup.rehash(warehouse, target, rows) for target, rows in stored.items())
-    _show("Stored rows", outcomes.groupBy("target", "outcome").count())
+    relational.adopt(_database(options, warehouse), warehouse)
+    keys = relational.adopted_keys(warehouse).read()
+    _show("Stored rows", keys.groupBy("target", "outcome").count())
     return True
 
 
@@ -111,17 +102,11 @@ def sync(options: argparse.Namespace, warehouse: Warehouse) -> bool:
 
 
 def check(_: argparse.Namespace, warehouse: Warehouse) -> bool:
-    """Check the warehouse's row rules, unique keys and foreign keys."""
-    tables = audit.tables_of(warehouse)
-    findings = {
-        "Broken row rules": audit.check_rows(tables).filter(F.col("violations") > 0),
-        "Repeated keys": audit.check_unique_keys(tables),
-        "Ids without a parent": audit.check_foreign_keys(tables),
-    }
-    findings = {title: materialize(rows, "findings") for title, rows in findings.items()}
-    for title, rows in findings.items():
-        _show(title, rows)
-    return all(rows.isEmpty() for rows in findings.values())
+    """Check row rules, unique keys and foreign keys, and write the findings table."""
+    findings = audit.record_findings(warehouse)
+    _show("Findings by kind", findings.groupBy("kind", "table_name").count())
+    _show(f"The first findings; all are in {warehouse.path('findings')}", findings)
+    return findings.isEmpty()
 
 
 def compact(_: argparse.Namespace, warehouse: Warehouse) -> bool:
@@ -133,8 +118,10 @@ def compact(_: argparse.Namespace, warehouse: Warehouse) -> bool:
 
 
 def publish(options: argparse.Namespace, warehouse: Warehouse) -> bool:
-    """Bring a relational database up to date with the warehouse."""
-    database.publish(_database(options, warehouse), warehouse, options.since)
+    """Update a relational warehouse in its own columns, or else keep a plain copy there."""
+    target = _database(options, warehouse)
+    update = relational.publish if relational.is_declared(target) else database.publish
+    update(target, warehouse, options.since)
     return True
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.channels.routing import unregistered
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.issues import quarantine
-from feedhouse.plans import audit, lookups, setup
+from feedhouse.plans import audit, lookups, setup, web_lookups
 from feedhouse.plans.lookups import Lookups
 from feedhouse.queries.exports import manifest_of
 from feedhouse.session import concurrently
@@ -47,6 +47,21 @@ def create_warehouse(spark: SparkSession, data_dir: str, location: str | None =
     )
 
 
+def load_web_lookups(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the brands' traffic sources and websites, and tell what became of each offered row."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    titles = {"traffic_sources": "sources", "websites": "websites"}
+    setup.load_brands(warehouse, data["brands"])
+    web_lookups.load_web_lookups(warehouse, {name: data[name] for name in titles})
+    rows = union_all(
+        web_lookups.outcomes(warehouse, name).withColumn("table_name", F.lit(title))
+        for name, title in titles.items()
+    )
+    member = F.coalesce("source_id", "website_id").alias("member_id")
+    values = ["brand_id", *audit.UTM_TAGS, "site_url", "page_name", "property_id"]
+    return rows.select("table_name", member, *values, "outcome", "kept_id")
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that point to no parent row, and posts labelled with another brand's strategy pillar."""
     return audit.check_foreign_keys(_tables(spark, data_dir, KEYED_TABLES))

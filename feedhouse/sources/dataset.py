@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse import schemas
+from feedhouse.storage.files import names_in
 
 # Listed stop words become a literal set in the query plan.
 MAX_LISTED_STOP_WORDS = 2000
@@ -19,6 +20,9 @@ class Dataset:
         reader = self.spark.read.schema(schemas.INPUT_TABLES[name])
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        return f"{name}.parquet" in names_in(self.spark, self.folder)
+
     def stop_words(self) -> list[str] | DataFrame:
         """The words of every stop list: as a list if they are few, else as a table to join."""
         table = self["stop_words"].select("word").dropna()
