@@ -7,21 +7,26 @@ The chance of the next id is a weighted sum of four predictions:
 - any id of the vocabulary, for those that the block has not shown yet.
 
 The weights follow how often each prediction has been right, and are kept apart by how sure the two
-higher orders are and whether they agree. Everything starts afresh in each block, so a block can be
-decoded alone and damage stays within it. That also lets many blocks be coded side by side, one
-array lane each. All arithmetic is exact, so files decode alike on every machine.
+higher orders are. The model adapts after every short *stride* of ids rather than after each one,
+which lets it learn, and the encoder predict, a whole stride in one array operation.
+
+Everything starts afresh in each block, so a block can be decoded alone and damage stays within it.
+That also lets many blocks be coded side by side, one array lane each. All arithmetic is exact, so
+files decode alike on every machine.
 
 A block is, in little-endian 32-bit words: a CRC-32 of all that follows, ``MAGIC``, the vocabulary
 size, the block length, the number of real ids, the CRC-32 of those ids, and the coder's digits.
 A short block is filled up with its last id, which costs next to nothing.
+
+In place of branches, ``difference >> 31`` (or 63) is used as a mask that is all ones below zero.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from feedhouse.llm.tokenising import ID
 
@@ -37,120 +42,170 @@ CHANCE_BITS = 26
 MIN_RANGE, FULL_RANGE = 1 << 30, 1 << 62
 DIGIT_BITS, DIGIT_MASK = 32, (1 << 32) - 1
 
-# The three weights of a state are 16-bit fields of one integer: order 1, order 2 and new ids.
-# Order 0 has the rest. At each use they lose a 32nd, and the one that was right gains.
-_FIELDS = 1 | 1 << 16 | 1 << 32
-_GAIN = 1900
-_GAINS = np.array([0, _GAIN, _GAIN << 16, _GAIN << 16, _GAIN << 32]) + (1 | 1 << 16 | 16 << 32)
-_FIRST_WEIGHTS = 4000 | 4000 << 16 | 24000 << 32
-_N_STATES = 32
-_PAIR_SLOTS = 4096
+MIN_STRIDE, MAX_STRIDE = 8, 128
+LANES_IN_CACHE = 128
+PAIR_SLOTS = 2048
+# How sure the two higher orders are, from 0 to 3 each, is the state that weights are kept for.
+N_STATES = 16
+# An outcome names the highest order that was right, or that the id was new. A state starts out as
+# if it had seen these numbers of each.
+NEW = 3
+FIRST_OUTCOMES = (3, 1, 1, 3)
+OUTCOME_WEIGHT = 4
 
 
 class DamagedBlock(ValueError):
     """A block fails one of its checks."""
 
 
+class _Mixture(NamedTuple):
+    """The prediction at some places. Pairs are for order 1 and order 2.
+
+    Symbols take their shares in order: ``unit`` for each time they have occurred, and an order's
+    ``bonus`` if they are what it ``expected``. New ids follow from ``new_start``, ``new_unit`` each.
+    """
+
+    entries: tuple[np.ndarray, np.ndarray]
+    expected: tuple[np.ndarray, np.ndarray]
+    bonus: tuple[np.ndarray, np.ndarray]
+    unit: np.ndarray
+    new_start: np.ndarray
+    new_unit: np.ndarray
+
+
 class _Mixer:
-    """The model of many blocks, one per lane. Coder and decoder drive it through the same steps.
+    """The model of many blocks, which coder and decoder teach alike. The last axis is the lane.
 
-    It works on *symbols*, which number a block's ids from 1 in order of first appearance.
+    It works on *symbols*, which number a block's ids from 1 in order of first appearance. An entry
+    of orders 1 and 2 is four times the expected symbol plus how sure it is.
     """
 
     def __init__(self, lanes: int, steps: int, vocabulary: int):
+        lane = np.arange(lanes, dtype=np.int32)
         self.vocabulary = vocabulary
-        self.lanes = np.arange(lanes)
-        self.rows = self.lanes * (steps + 3)
-        self.next_symbol = np.ones(lanes, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.history = np.zeros((steps, lanes), np.uint16)
-        self.step, self.next_tally = 0, 0
-
-        # An entry of orders 1 and 2 is four times the expected symbol plus a confidence of 0 to 3.
-        self.pair_rows = lanes * (steps + 3) + self.lanes * _PAIR_SLOTS
-        self.followers = np.zeros(lanes * (steps + 3 + _PAIR_SLOTS), np.uint16)
-        self.contexts = np.stack([self.rows, self.pair_rows])
-        self.below = np.zeros((lanes, steps + 3), np.uint16)
-        self.weights = np.full(lanes * _N_STATES, _FIRST_WEIGHTS)
-        self.state_rows = self.lanes * _N_STATES
-
-    def _tally(self) -> None:
-        """Bring order 0 up to date. Symbols that appear before the next tally count once."""
-        self.next_tally = self.step + max(16, self.step // 2)
-        width = self.next_symbol.max() + self.next_tally - self.step + 1
-        width = min(width, self.below.shape[1] - 1)
-        cells = self.history[: self.step].T + self.lanes[:, None] * width
-        counts = np.bincount(cells.ravel(), minlength=len(self.lanes) * width)
-        self.counts = np.maximum(counts, 1).reshape(-1, width)
-        self.below[:, 1 : width + 1] = np.cumsum(self.counts, axis=1)
-        self.symbol_at = None
-
-    def predict(self) -> None:
-        """Work out the mixture for the next symbol of every lane."""
-        if self.step == self.next_tally:
-            self._tally()
-        self.entries = self.followers.take(self.contexts)
-        expected, self.sureness = self.entries >> 2, self.entries & 3
-        state = self.sureness[0] * 8 + self.sureness[1] * 2 + (expected[0] == expected[1])
-        self.expected = expected.astype(np.int64)
-        self.states = self.state_rows + state
-        self.packed = self.weights.take(self.states)
-        fields = self.packed.astype("<i8", copy=False).view("<u2").reshape(-1, 4).T
-        shares = fields[:3].astype(np.int64, order="C") << (CHANCE_BITS - 16)
-        self.bonus = shares[:2]
-        self.new_start = (1 << CHANCE_BITS) - shares[2]
-        self.new_unit = shares[2] // self.vocabulary
-        seen = self.below.take(self.rows + self.next_symbol)
-        self.unit = _quotient(self.new_start - shares[0] - shares[1], seen)
-
-    def interval(self, symbols: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.counts = np.zeros((lanes, steps + 3), np.int16)
+        self.below = np.zeros_like(self.counts)
+        self.rows = lane * self.counts.shape[1]
+        self.followers = np.zeros(self.counts.size + lanes * PAIR_SLOTS, np.uint16)
+        self.pair_rows = self.counts.size + lane * PAIR_SLOTS
+        self.outcomes = np.tile(np.array(FIRST_OUTCOMES)[:, None], lanes * N_STATES)
+        self.state_rows = lane * N_STATES
+        self.next_tally = 0
+
+    def prepare(self, step: int, known: np.ndarray) -> None:
+        """Get ready for the stride that starts at ``step``, with so many symbols ``known``."""
+        each = _quotient((1 << CHANCE_BITS) - 2 * MAX_VOCABULARY, self.outcomes.sum(axis=0))
+        _, first, second, new = self.outcomes.astype(np.int32) * each
+        self.weights = np.stack([first, second, new // self.vocabulary + 1])
+        if step >= self.next_tally:
+            # Order 0 changes ever more slowly. Symbols that come before the next tally count once.
+            self.next_tally = max(2 * step, MIN_STRIDE)
+            width = known.max() + self.next_tally - step + 2
+            self.tallied = np.maximum(self.counts[:, :-1][:, :width], 1)
+            self.below[:, 1 : width + 1] = np.cumsum(self.tallied, axis=1, dtype=np.int16)
+            self.repeats = self.below.take(self.rows + known + 1) - known
+            self.symbol_at = None
+
+    def _contexts(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.rows + last, self.pair_rows + (before_last * 1237 + last & PAIR_SLOTS - 1)
+
+    def _states(self, entries: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        return self.state_rows + (entries[0] & 3) * 4 + (entries[1] & 3)
+
+    def predict(self, before_last: np.ndarray, last: np.ndarray, known: np.ndarray) -> _Mixture:
+        """The mixture that follows two symbols."""
+        contexts = self._contexts(before_last, last)
+        entries = tuple(self.followers.take(context).astype(np.int32) for context in contexts)
+        first, second, new_unit = self.weights.take(self._states(entries), axis=1)
+        new_start = (1 << CHANCE_BITS) - new_unit * self.vocabulary
+        unit = _quotient(new_start - first - second, known + self.repeats)
+        expected = (entries[0] >> 2, entries[1] >> 2)
+        return _Mixture(entries, expected, (first, second), unit, new_start, new_unit)
+
+    def interval(
+        self, mixture: _Mixture, symbols: np.ndarray, is_new: np.ndarray, ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's share. ``ids`` matter only for new symbols."""
-        cells = self.rows + symbols
-        below = self.below.take(cells)
-        self.hits, self.is_new = self.expected == symbols, symbols == self.next_symbol
-        passed, own = self.bonus * (self.expected < symbols), self.bonus * self.hits
-        start = self.unit * below + passed[0] + passed[1]
-        size = self.unit * (self.below.take(cells + 1) - below) + own[0] + own[1]
-        start += (self.new_start + ids * self.new_unit - start) * self.is_new
-        size += (self.new_unit - size) * self.is_new
+        cells = (self.rows + symbols).astype(np.intp)
+        start = mixture.unit * self.below.take(cells)
+        size = mixture.unit * self.below.ravel()[1:].take(cells) - start
+        for expected, bonus in zip(mixture.expected, mixture.bonus):
+            start += bonus & (expected - symbols >> 31)
+            size += bonus * (expected == symbols)
+        new = -is_new.astype(np.int32)
+        start += (mixture.new_start + ids * mixture.new_unit - start) & new
+        size += (mixture.new_unit - size) & new
         return start, size
 
-    def find(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols, and for new symbols the ids, whose shares hold the targets."""
+    def find(self, mixture: _Mixture, targets: np.ndarray, known: np.ndarray) -> tuple:
+        """The arguments for which :meth:`interval` holds the targets."""
         if self.symbol_at is None:
-            numbers = np.tile(np.arange(self.counts.shape[1], dtype=np.uint16), len(self.lanes))
-            self.symbol_at = np.repeat(numbers, self.counts.ravel())
-            totals = self.counts.sum(axis=1)
-            self.slot_rows = np.cumsum(totals) - totals
-        starts = self.unit * self.below.take(self.rows + self.expected)
-        second_first = self.expected[1] < self.expected[0]
-        starts[0] += self.bonus[1] * second_first
-        starts[1] += self.bonus[0] * ~second_first
-        inside = np.minimum(np.maximum(targets - starts, 0), self.bonus)
-        slots = self.slot_rows + _quotient(targets - inside[0] - inside[1], self.unit)
-        symbols = self.symbol_at.take(slots, mode="clip").astype(np.int64)
-        beyond = targets - self.new_start
-        symbols += (self.next_symbol - symbols) * (beyond >= 0)
-        return symbols, _quotient(beyond, self.new_unit)
-
-    def learn(self, symbols: np.ndarray) -> None:
-        """Adapt to the symbols whose interval was just taken."""
-        hits, is_new = self.hits.view(np.uint8), self.is_new.view(np.uint8)
-        gains = _GAINS.take(hits[0] + 2 * hits[1] + 4 * is_new)
-        self.weights[self.states] = self.packed - (self.packed >> 5 & 0x7FF * _FIELDS) + gains
-
-        # A hit raises the confidence and a miss lowers it; at the bottom the symbol is replaced.
-        entries = self.entries + (self.hits & (self.sureness < 3)) - ~self.hits
-        replaced = ~self.hits & (self.sureness < 2)
-        self.history[self.step] = symbols
-        entries += (self.history[self.step] * 4 + 1 - entries) * replaced
-        self.followers[self.contexts] = entries
-
-        self.contexts[0] = self.rows + symbols
-        self.contexts[1] = self.pair_rows + (self.last * 2531 + symbols & _PAIR_SLOTS - 1)
-        self.next_symbol += self.is_new
-        self.last = symbols
-        self.step += 1
+            numbers = np.tile(np.arange(self.tallied.shape[1], dtype=np.int16), len(self.rows))
+            self.symbol_at = np.repeat(numbers, self.tallied.ravel())
+            totals = self.below[:, self.tallied.shape[1]]
+            self.slot_rows = np.cumsum(totals, dtype=np.int32) - totals
+        (first, second), bonus = mixture.expected, mixture.bonus
+        swapped = second - first >> 31
+        passed = (bonus[1] & swapped, bonus[0] & ~swapped)
+        rest = targets
+        for expected, own, other in zip(mixture.expected, bonus, passed):
+            beyond = targets - other - mixture.unit * self.below.take(self.rows + expected)
+            rest = rest - np.minimum(beyond & ~(beyond >> 31), own)
+        symbols = self.symbol_at.take(self.slot_rows + _quotient(rest, mixture.unit), mode="clip")
+        beyond = targets - mixture.new_start
+        symbols = symbols + ((known + 1 - symbols) & ~(beyond >> 31))
+        return symbols, beyond >= 0, _quotient(beyond, mixture.new_unit)
+
+    def learn(self, symbols: np.ndarray, is_new: np.ndarray, entries: tuple) -> None:
+        """Adapt to a stride of ``symbols``, given with the two before it and what was expected."""
+        contexts, symbols = self._contexts(symbols[:-2], symbols[1:-1]), symbols[2:]
+        outcomes = is_new * np.int8(NEW)
+        for order, (context, entry) in enumerate(zip(contexts, entries), start=1):
+            # A hit makes an entry surer and a miss less sure; an unsure one gives way.
+            hit, sureness = entry >> 2 == symbols, (entry & 3).astype(np.int8)
+            updated = entry + ((hit & (sureness < 3)).view(np.int8) - (~hit).view(np.int8))
+            updated += (4 * symbols + 1 - updated) * (~hit & (sureness < 2))
+            self.followers[_by_lane(context, np.intp)] = _by_lane(updated, np.uint16)
+            np.maximum(outcomes, hit * np.int8(order), out=outcomes)
+        cells = self._states(entries) + outcomes * np.int32(self.outcomes.shape[1])
+        seen = np.bincount(cells.ravel(), minlength=self.outcomes.size)
+        self.outcomes += OUTCOME_WEIGHT * seen.reshape(self.outcomes.shape) - (self.outcomes >> 3)
+        np.add.at(self.counts.ravel(), _by_lane(self.rows + symbols, np.intp), np.int16(1))
+
+
+def _strides(steps: int) -> Iterator[tuple[int, int]]:
+    start = 0
+    while start < steps:
+        stop = start + min(max(start, MIN_STRIDE), MAX_STRIDE)
+        yield start, min(stop, steps)
+        start = stop
+
+
+def _intervals(blocks: Sequence[np.ndarray], vocabulary: int, steps: int) -> np.ndarray:
+    """The start and the size of every id's share, by step and lane."""
+    ids = np.empty((len(blocks), steps), np.int32)
+    symbols = np.zeros((len(blocks), steps + 2), np.int16)
+    places, symbol_of = np.arange(steps, dtype=np.int16), np.empty(vocabulary, np.int16)
+    for lane, block in enumerate(blocks):
+        if block.max() >= vocabulary:
+            raise ValueError(f"Id {block.max()} lies outside the vocabulary of {vocabulary}.")
+        ids[lane, : len(block)], ids[lane, len(block) :] = block, block[-1]
+        own = ids[lane].astype(np.intp)
+        symbol_of[own[::-1].copy()] = places[::-1].copy()
+        firsts = own.compress(symbol_of.take(own) == places)
+        symbol_of[firsts] = places[: len(firsts)] + 1
+        symbols[lane, 2:] = symbol_of.take(own)
+    ids, symbols = _turned(ids), _turned(symbols)
+    known = np.maximum.accumulate(symbols[1:])
+
+    mixer, found = _Mixer(len(blocks), steps, vocabulary), np.empty((2, *ids.shape), np.int32)
+    for start, stop in _strides(steps):
+        stride, before = symbols[start : stop + 2], known[start:stop]
+        mixer.prepare(start, before[0])
+        mixture, is_new = mixer.predict(stride[:-2], stride[1:-1], before), stride[2:] > before
+        found[:, start:stop] = mixer.interval(mixture, stride[2:], is_new, ids[start:stop])
+        mixer.learn(stride, is_new, mixture.entries)
+    return found
 
 
 def encode_blocks(
@@ -161,38 +216,30 @@ def encode_blocks(
         raise ValueError(f"At most {MAX_VOCABULARY} different ids, and {MAX_BLOCK_IDS} in a block.")
     if not blocks:
         return []
-    ids = np.empty((len(blocks), block_ids), ID)
-    symbols = np.empty(ids.shape, np.uint16)
-    for lane, block in enumerate(blocks):
-        ids[lane, : len(block)], ids[lane, len(block) :] = block, block[-1]
-        symbols[lane] = pd.factorize(ids[lane])[0] + 1
-    if ids.max() >= vocabulary:
-        raise ValueError(f"Id {ids.max()} lies outside the vocabulary of {vocabulary}.")
-
-    # What is added to the interval's start between two shifts is summed in a cell of its own.
-    sums = np.zeros((len(blocks), block_ids + 2), np.int64)
-    origins = np.arange(len(blocks)) * sums.shape[1]
-    cursors, low, span = origins.copy(), np.zeros_like(origins), np.full(len(blocks), FULL_RANGE)
-    mixer = _Mixer(len(blocks), block_ids, vocabulary)
-    for step_symbols, step_ids in zip(_by_step(symbols), _by_step(ids)):
-        mixer.predict()
-        start, size = mixer.interval(step_symbols, step_ids)
-        mixer.learn(step_symbols)
+    starts, sizes = intervals = np.empty((2, block_ids, len(blocks)), np.int32)
+    for at in range(0, len(blocks), LANES_IN_CACHE):
+        group = slice(at, at + LANES_IN_CACHE)
+        intervals[..., group] = _intervals(blocks[group], vocabulary, block_ids)
+
+    # What is added to the range's lower end between two shifts is summed in a cell of its own.
+    sums = np.zeros((block_ids + 1, len(blocks)), np.int64)
+    cursors = np.arange(len(blocks))
+    low, span = np.zeros_like(cursors), np.full(len(blocks), FULL_RANGE)
+    for start, size in zip(starts, sizes):
         span >>= CHANCE_BITS
         low += span * start
         span *= size
-        narrow = span < MIN_RANGE
         sums.ravel()[cursors] = low
-        cursors += narrow
-        low *= ~narrow
-        span <<= narrow * DIGIT_BITS
-    sums.ravel()[cursors] = low
+        narrow = span - MIN_RANGE >> 63
+        cursors += narrow & len(blocks)
+        low &= ~narrow
+        span <<= narrow & DIGIT_BITS
 
-    coded = []
-    for block, cells, count in zip(blocks, sums, cursors - origins + 1):
+    coded, counts = [], cursors // len(blocks) + 1
+    for block, cells, count in zip(blocks, sums[: counts.max()].T, counts):
         checksum = zlib.crc32(np.ascontiguousarray(block, ID))
         body = struct.pack(HEADER, MAGIC, vocabulary, block_ids, len(block), checksum)
-        body += _digits(cells[:count])
+        body += _digits(cells[:count].copy())
         coded.append(zlib.crc32(body).to_bytes(4, "little") + body)
     return coded
 
@@ -212,29 +259,39 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     span = np.full(len(coded), FULL_RANGE)
 
     mixer = _Mixer(len(coded), block_ids, vocabulary)
-    id_of = np.zeros(mixer.below.shape, ID)
-    for _ in range(block_ids):
-        mixer.predict()
-        span >>= CHANCE_BITS
-        targets = (code / span + 0.5).astype(np.int64)
-        targets -= targets * span > code
-        symbols, ids = mixer.find(targets)
-        id_of.ravel()[mixer.rows + mixer.next_symbol] = ids  # Stands once the symbol is new.
-        start, size = mixer.interval(symbols, ids)
-        mixer.learn(symbols)
-        code -= span * start
-        span *= size
-        narrow = span < MIN_RANGE
-        shifts = narrow * DIGIT_BITS
-        code = (code << shifts) + digits.take(cursors) * narrow
-        span <<= shifts
-        cursors += narrow
-
-    blocks = []
-    for (_, _, count, checksum), lane_ids, symbols in zip(headers, id_of, _by_step(mixer.history)):
-        blocks.append(lane_ids.take(symbols[:count]))
-        if zlib.crc32(blocks[-1]) != checksum:
-            raise DamagedBlock("The decoded ids do not match their checksum.")
+    symbols, ids, *entries = np.zeros((4, MAX_STRIDE + 2, len(coded)), np.int32)
+    is_new, known = np.zeros(symbols.shape, bool), np.zeros(len(coded), np.int32)
+    id_of, decoded = np.zeros(mixer.counts.size, ID), np.empty((len(coded), block_ids), ID)
+    for first, stop in _strides(block_ids):
+        mixer.prepare(first, known)
+        steps = stop - first
+        for at in range(steps):
+            mixture = mixer.predict(symbols[at], symbols[at + 1], known)
+            span >>= CHANCE_BITS
+            targets = (code / span + 0.5).astype(np.int64)
+            targets += code - targets * span >> 63
+            found = mixer.find(mixture, targets.astype(np.int32), known)
+            start, size = mixer.interval(mixture, *found)
+            symbols[at + 2], is_new[at], ids[at] = found
+            entries[0][at], entries[1][at] = mixture.entries
+            known = np.maximum(known, found[0])
+
+            code -= span * start
+            span *= size
+            narrow = span - MIN_RANGE >> 63
+            shifts = narrow & DIGIT_BITS
+            code = code << shifts | digits.take(cursors) & narrow
+            span <<= shifts
+            cursors -= narrow
+        mixer.learn(symbols[: steps + 2], is_new[:steps], [entry[:steps] for entry in entries])
+        cells, fresh = mixer.rows + symbols[2 : steps + 2], np.flatnonzero(is_new[:steps])
+        id_of[cells.take(fresh).astype(np.intp)] = ids.view(ID).take(fresh)
+        decoded[:, first:stop] = id_of.take(cells.T)
+        symbols[:2] = symbols[steps : steps + 2]
+
+    blocks = [lane[:count] for lane, (_, _, count, _) in zip(decoded, headers)]
+    if any(zlib.crc32(block) != header[-1] for block, header in zip(blocks, headers)):
+        raise DamagedBlock("The decoded ids do not match their checksum.")
     return blocks
 
 
@@ -253,12 +310,19 @@ def _digits(sums: np.ndarray) -> bytes:
     return np.frombuffer(total, ">u4").astype(ID).tobytes()
 
 
-def _by_step(matrix: np.ndarray):
-    """The columns of a matrix as 64-bit rows, turned a cache-sized strip at a time."""
-    for start in range(0, matrix.shape[1], 32):
-        yield from matrix[:, start : start + 32].copy().T.astype(np.int64, order="C")
+def _by_lane(values: np.ndarray, dtype: type) -> np.ndarray:
+    """A stride's values lane after lane, so that each lane's tables are visited in one go."""
+    return values.T.astype(dtype, order="C").ravel()
+
+
+def _turned(matrix: np.ndarray) -> np.ndarray:
+    """The transpose as 32-bit integers, made a cache-sized strip at a time."""
+    turned = np.empty(matrix.shape[::-1], np.int32)
+    for at in range(0, len(turned), 64):
+        turned[at : at + 64] = matrix[:, at : at + 64].copy().T
+    return turned
 
 
-def _quotient(dividends: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+def _quotient(dividends: np.ndarray | int, divisors: np.ndarray) -> np.ndarray:
     """Integer division by way of doubles, which is exact at these sizes and much faster."""
-    return (dividends / divisors).astype(np.int64)
+    return (dividends / divisors).astype(np.int32)
