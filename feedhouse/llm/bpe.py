@@ -21,18 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedhouse.llm.tasks import binary_of, bytes_of, once_per_worker, text_function
-from feedhouse.llm.tokenising import (
-    ID,
-    SLICE_BYTES,
-    TextEncoder,
-    id_column,
-    id_type,
-    read_tokenizer,
-)
-from feedhouse.operators.partitioning import widen
-
-MAX_KNOWN_PAIRS = 1 << 18
+from feedhouse.llm.tasks import binary_of, bytes_of, for_python, once_per_worker, text_function
+from feedhouse.llm.tokenising import ID, TextEncoder, id_column, id_type, read_tokenizer
+
+MAX_KNOWN_PAIRS = 160_000
 NO_TOKEN = -1
 
 
@@ -135,7 +127,8 @@ class Codec:
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-        tokenizer = Tokenizer.from_str(definition)
+        steps_only = settings | {"model": model | {"vocab": {}, "merges": []}}
+        tokenizer = Tokenizer.from_str(json.dumps(steps_only))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.encode = TextEncoder(tokenizer, lambda texts: [self._encode_one(t) for t in texts])
 
@@ -185,8 +178,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, packed: bool = F
         return [np.diff(offsets), id_column(ids, offsets, packed), codec().decode(ids, offsets)]
 
     fields = f"n_tokens bigint, ids {id_type(packed)}, decoded string"
-    tokens = text_function(transcode, fields, SLICE_BYTES)("text").alias("tokens")
-    return widen(documents).select("doc_id", tokens).select("doc_id", "tokens.*")
+    tokens = text_function(transcode, fields)("text").alias("tokens")
+    return for_python(documents).select("doc_id", tokens).select("doc_id", "tokens.*")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

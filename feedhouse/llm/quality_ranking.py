@@ -16,10 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.tasks import binary_of, bytes_of, text_function
+from feedhouse.llm.tasks import binary_of, bytes_of, for_python, text_function
 from feedhouse.llm.training import fit_calibration, fit_logistic, sample_labels, sigmoid
 from feedhouse.llm.words import first_appearances, number_tuples, split_lines, split_words
-from feedhouse.operators.partitioning import widen
 from feedhouse.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
@@ -120,13 +119,13 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the text is scored. A null or empty one has no features and is ranked like any other.
     """
-    scored = widen(documents).select("doc_id", model.score("text").alias("score"))
+    scored = for_python(documents).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``documents`` that :func:`score_quality` lets pass."""
-    return widen(documents).filter(model.score("text") >= PASS_MARK)
+    return for_python(documents).filter(model.score("text") >= PASS_MARK)
 
 
 def _shares(texts: pa.Array) -> np.ndarray:
@@ -179,7 +178,7 @@ def _grades(text: Column | str) -> Column:
 
 
 def _graded(documents: DataFrame) -> DataFrame:
-    graded = widen(documents).select("doc_id", _grades("text").alias("grades"))
+    graded = for_python(documents).select("doc_id", _grades("text").alias("grades"))
     return materialize(graded, "quality-grades")
 
 

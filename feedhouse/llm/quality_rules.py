@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import broadcast_if_few
-from feedhouse.llm.tasks import bytes_of, readable, slices, text_function
+from feedhouse.llm.tasks import bytes_of, for_python, readable, slices, text_function
 from feedhouse.llm.words import (
     GOLDEN,
     Units,
@@ -26,7 +26,6 @@ from feedhouse.llm.words import (
     split_words,
     string_hashes,
 )
-from feedhouse.operators.partitioning import widen
 
 BUCKETS = 1 << 18
 PSEUDO_COUNT = 10.0
@@ -65,7 +64,7 @@ def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCK
         yield pa.record_batch({"bucket": used, "raw": (other + target)[used], "target": target[used]})
 
     marks = broadcast_if_few(trusted.select("doc_id", F.lit(True).alias("mark")).distinct())
-    texts = widen(documents.select("doc_id", "text")).join(marks, "doc_id", "left")
+    texts = for_python(documents.select("doc_id", "text")).join(marks, "doc_id", "left")
     totals = (
         texts.select(readable("text").alias("text"), F.col("mark").isNotNull().alias("trusted"))
         .mapInArrow(count, "bucket bigint, raw bigint, target bigint")
@@ -115,7 +114,7 @@ def apply_quality_rules(
     measures = text_function(measure, _MEASURES)("text").alias("measures")
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    measured = widen(documents).select("doc_id", measures).select("doc_id", "measures.*")
+    measured = for_python(documents).select("doc_id", measures).select("doc_id", "measures.*")
     return measured.select(
         *measured.columns[:-1],
         failed.alias("base_failed"),

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import let, whole_rows
+from feedhouse.llm.tasks import for_python
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.graphs import BLOCK_EDGES, connected_components
-from feedhouse.operators.partitioning import attach, full_width, widen
+from feedhouse.operators.partitioning import attach, full_width
 from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
@@ -49,7 +50,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    hashed = widen(documents).select(F.col("doc_id").cast("long"), let(words, hashes).alias("hashes"))
+    hashed = for_python(documents).select(F.col("doc_id").cast("long"), let(words, hashes).alias("hashes"))
     return hashed.mapInArrow(_majority_bits, "doc_id bigint, fingerprint bigint")
 
 

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from feedhouse.llm.frames import short_lived_shuffles, whole_rows
 from feedhouse.llm.induced_sort import sorted_suffixes
 from feedhouse.llm.spill import Spill
-from feedhouse.llm.tasks import bytes_of, slices
+from feedhouse.llm.tasks import bytes_of, for_python, slices
 from feedhouse.llm.words import GOLDEN
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.partitioning import full_width, widen
+from feedhouse.operators.partitioning import full_width
 from feedhouse.storage.scratch import materialize
 
 WINDOW_BYTES = 100
@@ -103,7 +103,7 @@ def remove_repeats(
 def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
     if window < 2:
         raise ValueError("window must be at least 2 bytes.")
-    rows = whole_rows(widen(documents)).withColumns(
+    rows = whole_rows(for_python(documents)).withColumns(
         {"doc_id": F.col("row.doc_id").cast("long"), "version": F.xxhash64("row.text")}
     )
     texts = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("row.text") >= window)).select(

@@ -6,12 +6,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from feedhouse.operators.partitioning import widen
+
 SLICE_BYTES = 1 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_python(documents: DataFrame) -> DataFrame:
+    """``documents``, spread over the cores and bound to reach Python in batches of a few slices.
+
+    Spark's default batch of 64 MB is held several times over on both sides of every task. Unless
+    the session has a limit of its own, it is given a smaller one.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, 4 * SLICE_BYTES)
+    return widen(documents)
 
 
 def readable(text: Column | str) -> Column:
@@ -19,10 +34,10 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole rows that hold about ``size`` bytes each."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of whole rows that hold about ``SLICE_BYTES`` each."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
-    runs = (np.cumsum(lengths) - lengths) // size
+    runs = (np.cumsum(lengths) - lengths) // SLICE_BYTES
     for start, stop in pairwise(np.flatnonzero(np.diff(runs, prepend=-1, append=-1))):
         yield slice(start, stop)
 
@@ -44,9 +59,7 @@ def binary_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def text_function(
-    work: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
-    fields: str,
-    slice_bytes: int = SLICE_BYTES,
+    work: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]], fields: str
 ) -> Callable[[Column | str], Column]:
     """A function from a text column to a struct of the DDL ``fields``.
 
@@ -58,7 +71,7 @@ def text_function(
     @F.arrow_udf(schema)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts, slice_bytes):
+            for rows in slices(texts):
                 columns = [
                     (column if isinstance(column, pa.Array) else pa.array(column)).cast(field.type)
                     for column, field in zip(work(texts[rows]), arrow_fields, strict=True)

@@ -21,15 +21,8 @@ from tokenizers import Tokenizer
 
 from feedhouse.llm.frames import broadcast_if_few
 from feedhouse.llm.range_coder import BLOCK_IDS, DamagedBlock, decode_blocks, encode_blocks
-from feedhouse.llm.tasks import once_per_worker, readable, slices
-from feedhouse.llm.tokenising import (
-    ID,
-    SLICE_BYTES,
-    TextEncoder,
-    id_column,
-    id_type,
-    read_tokenizer,
-)
+from feedhouse.llm.tasks import for_python, once_per_worker, readable, slices
+from feedhouse.llm.tokenising import ID, TextEncoder, id_column, id_type, read_tokenizer
 
 # About so many blocks are coded side by side.
 LANES = 1400
@@ -68,7 +61,7 @@ def write_token_files(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[_Segment]:
         offset = 0
         for batch in batches:
-            for rows in slices(batch["text"], SLICE_BYTES):
+            for rows in slices(batch["text"]):
                 ids, starts = encoder()(batch["text"][rows])
                 ids = np.insert(ids, starts[1:], end_id)
                 blocks = [ids[at : at + block_ids] for at in range(0, len(ids), block_ids)]
@@ -91,7 +84,8 @@ def write_token_files(
                 }
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("version"))
+    texts = for_python(documents.select(F.col("doc_id").cast("long"), "text"))
+    texts = texts.withColumn("version", F.hash("text"))
     shards = texts.repartitionByRange("doc_id", "version").sortWithinPartitions("doc_id", "version")
     shards = shards.select(
         F.spark_partition_id().alias("shard"), "doc_id", readable("text").alias("text")

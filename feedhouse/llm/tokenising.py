@@ -12,9 +12,7 @@ from feedhouse.llm.tasks import binary_of, bytes_of
 from feedhouse.llm.words import WHITESPACE, string_hashes
 
 ID = np.dtype("<u4")
-# Larger slices hold each word more often, which saves look-ups.
-SLICE_BYTES = 2 << 20
-CACHED_WORDS = 1 << 21
+CACHED_WORDS = 1 << 20
 BYTES_PER_CACHED_VALUE = 24
 SLOTS_PER_WORD = 4
 

@@ -23,6 +23,7 @@ from feedhouse.functions.arrays import lists_of
 from feedhouse.llm.tasks import (
     binary_of,
     bytes_of,
+    for_python,
     once_per_worker,
     readable,
     slices,
@@ -37,7 +38,6 @@ from feedhouse.llm.words import (
     split_words,
     string_hashes,
 )
-from feedhouse.operators.partitioning import widen
 from feedhouse.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 30_000
@@ -210,7 +210,7 @@ def fit_toxicity(
     labels nothing is toxic.
     """
     spark = documents.sparkSession
-    texts = widen(documents.select("doc_id", "text"))
+    texts = for_python(documents.select("doc_id", "text"))
     sample = texts.join(F.broadcast(sample_labels(labels, max_rows)), "doc_id")
     sample = materialize(sample.select(readable("text").alias("text"), "label"), "toxicity-sample")
 
@@ -295,7 +295,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         score = sigmoid(slope * np.arcsinh(evidence) + intercept)
         return [score, evidence, lists_of(passages, np.bincount(rows, minlength=len(texts)))]
 
-    judged = widen(documents).select("doc_id", text_function(judge, _FIELDS)("text").alias("found"))
+    judged = for_python(documents).select("doc_id", text_function(judge, _FIELDS)("text").alias("found"))
     predicted = (F.col("found.score") >= 0.5).cast("int").alias("predicted")
     return judged.select("doc_id", "found.score", predicted, "found.evidence", "found.passages")
 
