@@ -136,7 +136,8 @@ class Codec:
         self._gap = b"" if settings["decoder"] else b" "
         spell = _raw_bytes if settings["decoder"] else str.encode
         names = {number: name for name, number in (model["vocab"] | self._added).items()}
-        entries = [spell(names[n]) + self._gap if n in names else b"" for n in range(max(names) + 2)]
+        numbers = range(max(names) + 2)  # The last entry is for all larger ids.
+        entries = [spell(names[n]) + self._gap if n in names else b"" for n in numbers]
         self._table = pa.array(entries, pa.large_binary())
 
     def _encode_one(self, text: str) -> bytes:
@@ -147,7 +148,9 @@ class Codec:
                 continue
             if self._normalizer is not None:
                 part = self._normalizer.normalize_str(part)
-            pieces = [(part, 0)] if self._splitter is None else self._splitter.pre_tokenize_str(part)
+            pieces = [(part, None)]
+            if self._splitter is not None:
+                pieces = self._splitter.pre_tokenize_str(part)
             packed += [self._pieces.encode(piece) for piece, _ in pieces if piece]
         return b"".join(packed)
 
@@ -209,7 +212,7 @@ def _checked(definition: str) -> dict:
     """The parsed definition, if it asks for nothing that this codec would get wrong."""
     settings = json.loads(definition)
     model, decoder = settings["model"], settings["decoder"]
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
     refused = [option for option in options if model.get(option)]
     for option in ("single_word", "lstrip", "rstrip"):
         refused += [option for token in settings["added_tokens"] if token[option]]

@@ -16,7 +16,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def broadcast_if_few(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of short rows for broadcast if its count allows; else it is joined by shuffle."""
+    """Mark a table of short rows for broadcast if its count allows; else leave it to shuffle."""
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 

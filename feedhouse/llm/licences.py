@@ -67,7 +67,8 @@ def _best_matches(files: DataFrame, templates: DataFrame, min_cosine: float) ->
     frequencies = materialize(frequencies, "document-frequencies")
 
     def weighted(texts: DataFrame, *keys: str) -> DataFrame:
-        counts = texts.select(*keys, F.explode("terms").alias("term")).groupBy(*keys, "term").count()
+        terms = texts.select(*keys, F.explode("terms").alias("term"))
+        counts = terms.groupBy(*keys, "term").count()
         idf = F.log((1 + n_files) / (1 + F.coalesce("files", F.lit(0)))) + 1
         weight = ((1 + F.log("count")) * idf).alias("weight")
         return counts.join(frequencies, "term", "left").select(*keys, "term", weight)
@@ -75,7 +76,8 @@ def _best_matches(files: DataFrame, templates: DataFrame, min_cosine: float) ->
     templates = templates.select("licence", _terms("text").alias("terms")).dropna().distinct()
     templates = templates.withColumn("template", F.xxhash64("licence", "terms"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    vectors = weighted(templates, "licence", "template").withColumn("unit", F.col("weight") / length)
+    vectors = weighted(templates, "licence", "template")
+    vectors = vectors.withColumn("unit", F.col("weight") / length)
     vectors = materialize(vectors.drop("weight"), "template-vectors")
 
     passage = ["file", "passage"]
@@ -165,7 +167,7 @@ def _inherit(files: DataFrame) -> DataFrame:
     return attach(files, nearest, ["directory"], "left").select(
         "doc_id",
         "path",
-        F.when(origin != "none", F.coalesce(match["licence"], F.lit(UNRECOGNISED))).alias("licence"),
+        F.coalesce(match["licence"], F.when(origin != "none", UNRECOGNISED)).alias("licence"),
         origin.alias("origin"),
         match["cosine"].alias("cosine"),
         F.when(origin == "inherited", F.col("offer.path")).alias("inherited_from"),

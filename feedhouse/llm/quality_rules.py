@@ -61,7 +61,8 @@ def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCK
                 counts += np.bincount(cells.ravel(), minlength=len(counts))
         other, target = counts.reshape(-1, 2).T
         used = np.flatnonzero(other + target)
-        yield pa.record_batch({"bucket": used, "raw": (other + target)[used], "target": target[used]})
+        columns = {"bucket": used, "raw": (other + target)[used], "target": target[used]}
+        yield pa.record_batch(columns)
 
     marks = broadcast_if_few(trusted.select("doc_id", F.lit(True).alias("mark")).distinct())
     texts = for_python(documents.select("doc_id", "text")).join(marks, "doc_id", "left")

@@ -62,7 +62,7 @@ class _Mixture(NamedTuple):
     """The prediction at some places. Pairs are for order 1 and order 2.
 
     Symbols take their shares in order: ``unit`` for each time they have occurred, and an order's
-    ``bonus`` if they are what it ``expected``. New ids follow from ``new_start``, ``new_unit`` each.
+    ``bonus`` if they are what it ``expected``. From ``new_start``, each new id has ``new_unit``.
     """
 
     entries: tuple[np.ndarray, np.ndarray]
@@ -245,7 +245,7 @@ def encode_blocks(
 
 
 def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of blocks that share a vocabulary and a block length. Raises :class:`DamagedBlock`."""
+    """The ids of blocks of one vocabulary and block length. Raises :class:`DamagedBlock`."""
     if not coded:
         return []
     headers = [_checked_header(block) for block in coded]

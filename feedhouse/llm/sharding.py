@@ -54,7 +54,7 @@ def grown(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
 
 
 def place(key: Column, tree: Sequence[Shard]) -> Column:
-    """The ``shard``, ``region`` and ``rack`` of a key, as a struct. Null is a key like any other."""
+    """A struct of the key's ``shard``, ``region`` and ``rack``. Null is a key like any other."""
 
     def straw(node: Column, index: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, node["name"]), 12) + 0.5) / 2.0**52

@@ -50,7 +50,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    hashed = for_python(documents).select(F.col("doc_id").cast("long"), let(words, hashes).alias("hashes"))
+    doc_id = F.col("doc_id").cast("long")
+    hashed = for_python(documents).select(doc_id, let(words, hashes).alias("hashes"))
     return hashed.mapInArrow(_majority_bits, "doc_id bigint, fingerprint bigint")
 
 
@@ -66,7 +67,8 @@ def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             tallies = _bits(hashes[chunk]).astype(np.uint16).view(np.uint64)
             votes[rows[chunk][heads]] += np.add.reduceat(tallies, heads).view(np.uint16)
         chosen = np.packbits(2 * votes > counts.to_numpy()[:, None], axis=1, bitorder="little")
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": chosen.view(np.int64)[:, 0]})
+        prints = chosen.view(np.int64).ravel()
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
 
 def near_duplicate_groups(
@@ -138,17 +140,19 @@ def _buckets(nodes: DataFrame, radius: int, max_bucket: int) -> DataFrame:
             ),
         )
 
-    crowded = nodes.select("node", F.lit(0).alias("bucket"), F.lit(_first_masks(parts)).alias("masks"))
+    crowded = nodes.withColumns({"bucket": F.lit(0), "masks": F.lit(_first_masks(parts))})
     settled = []
     while True:
         bucket = F.xxhash64("bucket", "mask", F.col("node").bitwiseAND(F.col("mask")))
-        dealt = crowded.withColumn("mask", F.explode("masks")).select(bucket.alias("bucket"), "node")
+        masked = crowded.withColumn("mask", F.explode("masks"))
+        dealt = masked.select(bucket.alias("bucket"), "node")
         if settled:
             dealt = materialize(dealt, "fingerprint-buckets")
         varying = F.bit_or("node").bitwiseXOR(F.bit_and("node")).alias("varying")
         sizes = dealt.groupBy("bucket").agg(F.count("*").alias("size"), varying)
         large = sizes.filter(F.col("size") > max_bucket)
-        large = materialize(large.select("bucket", masks(F.col("varying")).alias("masks")), "crowds")
+        large = large.select("bucket", masks(F.col("varying")).alias("masks"))
+        large = materialize(large, "crowded-buckets")
         if large.isEmpty():
             return union_all([*settled, dealt])
         settled.append(dealt.join(large, "bucket", "left_anti"))

@@ -72,7 +72,7 @@ def find_repeats(
     are the maximal removed runs, from ``start`` to before ``end``.
 
     A null text is empty. A repeated row is the same document and gets the same result. Different
-    texts under one id are ordered by their hash. A row without an id takes no part and loses nothing.
+    texts under one id are ordered by their hash. A row without an id takes no part and stays whole.
     """
     found = _with_spans(documents.select("doc_id", "text"), window, limits)
     content = F.coalesce("row.text", F.lit("")).cast("binary")
@@ -106,7 +106,8 @@ def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
     rows = whole_rows(for_python(documents)).withColumns(
         {"doc_id": F.col("row.doc_id").cast("long"), "version": F.xxhash64("row.text")}
     )
-    texts = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("row.text") >= window)).select(
+    long_enough = F.octet_length("row.text") >= window
+    texts = rows.filter(F.col("doc_id").isNotNull() & long_enough).select(
         "doc_id",
         "version",
         F.lit(0).cast("long").alias("start"),

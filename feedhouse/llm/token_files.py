@@ -123,7 +123,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
         for batch in batches:
             for shard, offset, doc_ids, lengths, blocks in zip(*batch.columns):
                 lengths = lengths.values.to_numpy()
-                yield _Segment(shard.as_py(), offset.as_py(), doc_ids.values, lengths, blocks.as_py())
+                place = shard.as_py(), offset.as_py()
+                yield _Segment(*place, doc_ids.values, lengths, blocks.as_py())
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in _recode(unpack(batches), decode_blocks):
@@ -150,7 +151,7 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _recode(segments: Iterable[_Segment], code: Callable[[list], list]) -> Iterator[_Segment]:
-    """The segments with their blocks passed through ``code``, enough at a time to fill the lanes."""
+    """The segments with their blocks passed through ``code``, a full set of lanes at a time."""
     segments = iter(segments)
     while True:
         group, blocks = [], []

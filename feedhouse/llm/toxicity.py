@@ -295,7 +295,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         score = sigmoid(slope * np.arcsinh(evidence) + intercept)
         return [score, evidence, lists_of(passages, np.bincount(rows, minlength=len(texts)))]
 
-    judged = for_python(documents).select("doc_id", text_function(judge, _FIELDS)("text").alias("found"))
+    found = text_function(judge, _FIELDS)("text").alias("found")
+    judged = for_python(documents).select("doc_id", found)
     predicted = (F.col("found.score") >= 0.5).cast("int").alias("predicted")
     return judged.select("doc_id", "found.score", predicted, "found.evidence", "found.passages")
 

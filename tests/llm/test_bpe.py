@@ -55,7 +55,8 @@ def test_endless_words_are_encoded_whole(both):
 
 def test_a_full_word_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenising, "CACHED_WORDS", 1500)
-    codec, tokenizer = Codec(read_tokenizer(tokenizer_file())), Tokenizer.from_file(tokenizer_file())
+    definition = read_tokenizer(tokenizer_file())
+    codec, tokenizer = Codec(definition), Tokenizer.from_str(definition)
     for seed in range(8):
         assert by_codec(codec, [prose(seed, 900)]) == [by_library(tokenizer, prose(seed, 900))]
 
@@ -87,7 +88,8 @@ def test_odd_rows(spark):
 
 def test_stored_ids_are_decoded(spark):
     rows = [(1, [3306, None, 10**6, -5, 1002]), (2, None), (3, [])]
-    decoded = decode_documents(frame(spark, "doc_id bigint, ids array<int>", rows), tokenizer_file())
+    stored = frame(spark, "doc_id bigint, ids array<int>", rows)
+    decoded = decode_documents(stored, tokenizer_file())
     assert rows_of(decoded) == [(1, "hello</w> world</w>"), (2, ""), (3, "")]
 
 
@@ -102,6 +104,7 @@ def test_the_query_equals_the_library(spark, small_data):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
     for doc_id, text in sorted(table_rows(small_data, "documents", "doc_id", "text")):
         ids, decoded = by_library(tokenizer, text)
-        digests = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, ID), decoded.encode()))
+        contents = (np.array(ids, ID), decoded.encode())
+        digests = (hashlib.sha256(data).hexdigest() for data in contents)
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_digests(spark, small_data)) == expected

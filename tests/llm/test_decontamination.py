@@ -28,7 +28,8 @@ def test_every_pair_of_substitutions_is_found_and_no_triple(spark):
     item = words("item", 13)
     patterns = [places for count in range(4) for places in combinations(range(13), count)]
     rows = [(n, f"{prose(n, n % 3)} {substituted(item, p)}") for n, p in enumerate(patterns)]
-    result = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, [(7, " ".join(item))]))
+    benchmark = frame(spark, BENCHMARK, [(7, " ".join(item))])
+    result = find_contamination(documents(spark, rows), benchmark)
     for doc_id, _, overlaps in result.collect():
         changed = len(patterns[doc_id])
         assert overlaps == ([(7, doc_id % 3, 13, changed)] if changed <= 2 else [])
@@ -38,8 +39,9 @@ def test_every_pair_of_substitutions_is_found_and_no_triple(spark):
 @pytest.mark.parametrize("max_broadcast_seeds", [0, 10_000])
 def test_partial_and_damaged_quotes_agree_with_brute_force(spark, max_broadcast_seeds):
     items = [words(f"item {number}", 45) for number in range(3)]
+    quotes = [items[n % 3][n % 7 : 12 + n % 30] for n in range(120)]
     rows = [
-        (n, f"{prose(n, 9)} {substituted(items[n % 3][n % 7 : 12 + n % 30], range(0, 45, 3 + n % 5))}")
+        (n, f"{prose(n, 9)} {substituted(quotes[n], range(0, 45, 3 + n % 5))}")
         for n in range(120)
     ]
     benchmark = frame(spark, BENCHMARK, [(n, " ".join(item)) for n, item in enumerate(items)])

@@ -11,6 +11,7 @@ from tests.llm.samples import prose, words
 from tests.support import frame, rows_of
 
 FILES = "doc_id bigint, path string, text string, licence string, file string, match string"
+TEMPLATES = "licence string, text string"
 
 
 def comment(mark, text):
@@ -69,7 +70,7 @@ def test_cosines_equal_a_comparison_of_every_text_with_every_template(spark):
 
     result = scan_licences(
         frame(spark, FILES, [(n, f"{n}/x", " ".join(terms)) for n, terms in texts.items()]),
-        frame(spark, "licence string, text string", [(n, " ".join(t)) for n, t in templates.items()]),
+        frame(spark, TEMPLATES, [(name, " ".join(terms)) for name, terms in templates.items()]),
         min_cosine=0.6,
     )
     for doc_id, licence, cosine in rows_of(result, "doc_id", "licence", "cosine"):

@@ -40,7 +40,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, side_tables):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, side_tables)
     texts = rows_of(docs, "doc_id", "text")
-    assert rows_of(tokens, "doc_id", "ids") == [(n, tokenizer.encode(t or "").ids) for n, t in texts]
+    expected = [(doc_id, tokenizer.encode(text or "").ids) for doc_id, text in texts]
+    assert rows_of(tokens, "doc_id", "ids") == expected
 
 
 def test_an_empty_table_passes_every_stage(spark, side_tables):

@@ -63,7 +63,8 @@ def test_equally_strong_documents_share_their_verdict(spark):
 @pytest.mark.parametrize("rows", [[], ROWS[:8]], ids=["no documents", "one label only"])
 def test_with_nothing_to_prefer_everything_passes(spark, rows):
     table = documents(spark, rows)
-    assert keep_good(table, fit_on_labels(table, frame(spark, LABELS, [(1, 0)]))).count() == len(rows)
+    model = fit_on_labels(table, frame(spark, LABELS, [(1, 0)]))
+    assert keep_good(table, model).count() == len(rows)
 
 
 def test_the_sample_is_bounded_and_free_of_contradictions(spark):
@@ -78,5 +79,6 @@ def test_the_query_is_accurate_on_held_out_labels(spark, medium_data):
     assert result.columns == ["doc_id", "held_out", "score", "predicted"]
     unseen = [row for row in result.collect() if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) >= 0.97
-    trained_on = {row.doc_id for row in queries.training_labels(spark, medium_data, "quality").collect()}
+    training = queries.training_labels(spark, medium_data, "quality")
+    trained_on = {row.doc_id for row in training.collect()}
     assert trained_on == truth.keys() - {row.doc_id for row in unseen}

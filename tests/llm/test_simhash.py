@@ -7,7 +7,7 @@ import xxhash
 
 from feedhouse.llm import queries, simhash
 from feedhouse.llm.simhash import close_pairs, near_duplicate_groups, remove_near_duplicates
-from tests.llm.samples import documents, in_order, odd_rows, prose, table_rows, words
+from tests.llm.samples import documents, in_order, odd_rows, table_rows, words
 from tests.support import frame, rows_of
 
 

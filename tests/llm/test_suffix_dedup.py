@@ -34,8 +34,9 @@ def brute_force(rows, window=100):
     return in_order(results[row] for row in rows)
 
 
+few_bytes = st.sampled_from([0, 1, 2, 255])
 repetitive_bytes = st.lists(
-    st.tuples(st.lists(st.sampled_from([0, 1, 2, 255]), min_size=1, max_size=9), st.integers(1, 12)),
+    st.tuples(st.lists(few_bytes, min_size=1, max_size=9), st.integers(1, 12)),
     max_size=8,
 ).map(lambda parts: b"".join(bytes(unit) * times for unit, times in parts))
 
@@ -102,7 +103,8 @@ def test_patchworks_of_shared_passages_equal_brute_force(spark, window, limits):
     rows = [(n, "".join(patch(f"{n} {at}") for at in range(n % 5))) for n in range(80)]
     rows += [(100 + n, pool[0]) for n in range(20)] + [(-1, pool[1]), (-1, pool[1])]
     draw.shuffle(rows)
-    assert rows_of(find_repeats(documents(spark, rows), window, limits)) == brute_force(rows, window)
+    found = find_repeats(documents(spark, rows), window, limits)
+    assert rows_of(found) == brute_force(rows, window)
 
 
 def test_edges_of_the_rule_and_odd_rows(spark):
