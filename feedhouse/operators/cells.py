@@ -101,7 +101,7 @@ def _fit_level(points: DataFrame, place: Place, limit: float, aim: float) -> Dat
     while covered < largest:
         means = _reduce_blocks(means.withColumn("block", F.expr(f"block DIV {merged}")), matrix_of)
         covered *= merged
-    named = means.select("cell", F.col("key").alias("child"), F.col("vector").alias("centre"), "size")
+    named = means.select("cell", "key", "vector", "size").toDF("cell", "child", "centre", "size")
     return materialize(named, "cell-centres")
 
 
@@ -190,7 +190,9 @@ def _noisy_gaps(points: pa.Table, children: pa.Table, place: Place) -> tuple[np.
     return gaps, gaps + random.random(gaps.shape) * _tolerance(centres)
 
 
-def _choose_children(points: pa.Table, children: pa.Table, place: Place, cell_size: int) -> pa.Table:
+def _choose_children(
+    points: pa.Table, children: pa.Table, place: Place, cell_size: int
+) -> pa.Table:
     """The points with their ``steps``: nearest child first, for as long as their probes last.
 
     A final cell takes one probe, and one that is going to be split takes half of those left.

@@ -91,7 +91,7 @@ def with_embeddings(posts: DataFrame, embed: Embedder) -> DataFrame:
 
 
 def with_replies(prompts: DataFrame, instruction: str, complete: Completer) -> DataFrame:
-    """``prompts`` with the ``label_reply`` to their ``prompt_body``, or else a ``label_failure``."""
+    """``prompts`` with the ``label_reply`` to their ``prompt_body``, or a ``label_failure``."""
 
     def call(batch: Sequence[Prompt]) -> list[str | None]:
         return [reply if isinstance(reply, str) else None for reply in complete(batch, TEMPERATURE)]

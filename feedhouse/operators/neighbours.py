@@ -154,7 +154,8 @@ def _visit(
         neighbour_id=ArrayType(candidates.schema["id"].dataType),
     )
     candidates = candidates.select("cell", "id", "family", "vector")
-    lists = map_blocks(visitors, candidates, work, found, key="cell", salt="key", block_rows=block_rows)
+    blocks = {"key": "cell", "salt": "key", "block_rows": block_rows}
+    lists = map_blocks(visitors, candidates, work, found, **blocks)
     return lists.select(*keep, F.arrays_zip(*HIT).alias("hits"))
 
 
@@ -200,14 +201,16 @@ def _search_probes(points: DataFrame, k: int, metric: Metric, search: Search) ->
 
     # The probed cells may hold too few candidates of other families. So the emptied top cell of a
     # split group gets a reserve that can fill any list, and every query visits that too.
-    was_split, top = F.col("cell") != F.col("root"), {"cell": F.col("root"), "is_home": F.lit(False)}
+    was_split = F.col("cell") != F.col("root")
+    top = {"cell": F.col("root"), "is_home": F.lit(False)}
     reserve = first_rows(candidates.filter(was_split), ["root", "family"], ["id"], k)
     reserve = first_rows(reserve, ["root"], ["id"], 2 * k).withColumns(top)
     visitors = queries.union(queries.filter(was_split & F.col("is_home")).withColumns(top))
     visitors = visitors.drop("root", "probes").withColumn("limit", F.lit(UNLIMITED))
 
     work = partial(_search_cell, k=k, metric=metric)
-    found = _visit(visitors, candidates.union(reserve), work, FAR_BLOCK_ROWS, "key", "cell", "is_home")
+    candidates = candidates.union(reserve)
+    found = _visit(visitors, candidates, work, FAR_BLOCK_ROWS, "key", "cell", "is_home")
     # A neighbour is found twice at most: in its own cell and in the reserve.
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, 2 * k)
     return spread(found, "key").groupBy("key").agg(

@@ -57,7 +57,8 @@ def count_terms(posts: DataFrame, stop_words: StopWords, keep: Sequence[str] = (
     if "terms" in posts.columns:
         split = spread(posts.select("post_id", "terms", *keep), "post_id")
     else:
-        split = with_terms(spread(posts.select("post_id", "post_text", *keep), "post_id"), stop_words)
+        texts = spread(posts.select("post_id", "post_text", *keep), "post_id")
+        split = with_terms(texts, stop_words)
     return (
         split.select("post_id", *keep, F.explode_outer("terms").alias("term"))
         .filter(F.col("term").isNotNull())

@@ -48,7 +48,8 @@ def label(
     parsed = labelling.parse_replies(materialize(replies, "label-replies"), accounts, labels)
     garbled = F.struct("label_error", "label_reply", F.lit(False)).cast(FAILURE)
     failure = F.coalesce("label_failure", F.when(F.col("label_error") == "invalid_json", garbled))
-    return parsed.select("post_id", *schemas.LABEL_IDS, "label_error", failure.alias("label_failure"))
+    labelled = parsed.withColumn("label_failure", failure)
+    return labelled.select("post_id", *schemas.LABEL_IDS, "label_error", "label_failure")
 
 
 def enrich(
@@ -66,7 +67,8 @@ def enrich(
         lambda: label(posts, accounts, labels, models, batch, wanted),
         lambda: lay_out(posts, models.embedding_size, batch),
     )
-    enriched = posts.filter(wanted).join(labelled, "post_id", "left").join(placed, "post_id", "left")
+    kept = posts.filter(wanted)
+    enriched = kept.join(labelled, "post_id", "left").join(placed, "post_id", "left")
     return materialize(enriched.drop(*schemas.MODEL_ANSWERS), "enriched-posts")
 
 

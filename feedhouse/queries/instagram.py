@@ -29,7 +29,7 @@ def fetch_with_retries(
     """Write a token-free log of how each request ended after up to three attempts.
 
     With an ``api``, today's requests are really made through its transport. Without one, the
-    attempts recorded in the dataset are replayed. Each request that finally failed becomes an issue.
+    attempts recorded in the dataset are replayed. A request that finally failed becomes an issue.
     """
     data = Dataset(spark, data_dir)
     attempts = api.fetch_run(data["social_accounts"]) if api else data["api_responses"]

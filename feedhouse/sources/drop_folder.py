@@ -20,6 +20,7 @@ from feedhouse.channels.exports import below_title
 from feedhouse.channels.routing import FILE
 from feedhouse.functions.csv_text import csv_cells, csv_records
 from feedhouse.functions.dates import ISO_DAY, utc_time
+from feedhouse.operators.conform import literal_rows
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.partitioning import spread
 from feedhouse.sources.xls import read_xls
@@ -68,11 +69,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
         return folders.mapInArrow(run, ENTRY)
 
-    unknown = F.lit(None).cast("long")
-    top = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(True), unknown, unknown).toDF(*ENTRY.names)
+    top = literal_rows(spark, ENTRY, [("", True, None, None)])
     entries = entries_below(spread(entries_below(top, False), "path"), True)
     modified_at = utc_time(F.timestamp_micros("micros"))
-    dated_folder = F.regexp_extract(F.concat(F.lit(f"{folder}/"), "path"), rf"/({ISO_DAY})/[^/]+\z", 1)
+    whole_path = F.concat(F.lit(f"{folder}/"), "path")
+    dated_folder = F.regexp_extract(whole_path, rf"/({ISO_DAY})/[^/]+\z", 1)
     files = entries.filter(~F.col("is_folder")).select(
         F.coalesce(F.try_to_date(dated_folder), modified_at.cast("date")),
         F.substring_index("path", "/", -1),
@@ -96,7 +97,7 @@ def _entry(info: fs.FileInfo, root: str) -> dict:
 def read_files(
     listing: DataFrame, binary_decoder: Decoder = read_xls, typed: bool = False
 ) -> DataFrame:
-    """Rows of :func:`list_files` with each file's ``csv_text`` or ``sheets``, or its ``read_error``.
+    """Rows of :func:`list_files` with the file's ``csv_text``, ``sheets`` or ``read_error``.
 
     Stray bytes in a CSV file become U+FFFD. A workbook's format is told from its content: whatever
     is not ``.xlsx`` goes to ``binary_decoder``. Cells are texts, or if ``typed``, structs that also

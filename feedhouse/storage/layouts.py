@@ -35,7 +35,7 @@ def read_bucketed(
 
 @contextmanager
 def _borrowed_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    """Spark knows of buckets only by its catalog. Dropping an external table keeps its files."""
     name = f"feedhouse_{uuid.uuid4().hex}"
     try:
         yield name

@@ -91,9 +91,12 @@ def xlsx(sheets, from_1904=False):
         tabs += f'<sheet r:id="r{index}"/>'
         links += f'<Relationship Id="r{index}" Target="/{name}"/>'
     custom = {code: 164 + at for at, code in enumerate(formats) if isinstance(code, str)}
-    codes = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(c)}/>' for c, n in custom.items())
+    codes = "".join(
+        f'<numFmt numFmtId="{at}" formatCode={quoteattr(code)}/>' for code, at in custom.items()
+    )
     styles = "".join(f'<xf numFmtId="{custom.get(code, code)}"/>' for code in formats)
-    parts["xl/styles.xml"] = f"<styles><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styles>"
+    sections = f"<numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs>"
+    parts["xl/styles.xml"] = f"<styleSheet>{sections}</styleSheet>"
     book = f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets>'
     parts["xl/workbook.xml"] = f'<workbook xmlns:r="urn:link">{book}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"

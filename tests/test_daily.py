@@ -139,7 +139,8 @@ def test_corrected_uploads_are_loaded_but_never_beat_a_later_run(spark, tmp_path
         drop(tmp_path / "drop" / str(run), "alder_overview.csv", text, f"2026-03-{modified}:00Z")
         inputs = gather(str(tmp_path / "drop"), lookups, warehouse)
         run_daily_sync(inputs, lookups.labels, [], warehouse, offline.STAND_INS)
-        return [count for _, count in rows_of(warehouse.metrics.read(), "metric_date", "impressions")]
+        days = rows_of(warehouse.metrics.read(), "metric_date", "impressions")
+        return [impressions for _, impressions in days]
 
     def bad_dates(table):
         return table.read().filter("code = 'bad_date'").count()

@@ -132,7 +132,8 @@ def test_approximate_lists_of_a_split_account_are_full_valid_and_mostly_right(sp
         rivals = [o[0] for o in posts if o[1] == account and (o[2] or "") != (text or "")]
         assert len(found[post_id]) == len(set(found[post_id]) & set(rivals)) == min(5, len(rivals))
         if account == 1:
-            hits.extend(distances[post_id, found[post_id]] <= np.sort(distances[post_id, rivals])[4])
+            fifth = np.sort(distances[post_id, rivals])[4]
+            hits.extend(distances[post_id, found[post_id]] <= fifth)
     assert np.mean(hits) >= 0.9
 
 

@@ -72,7 +72,8 @@ def test_a_real_drop_folder_can_be_streamed(spark, tmp_path, brands, warehouse):
     day = tmp_path / "drop" / str(RUN)
     day.mkdir(parents=True)
     inbox = str(tmp_path / "inbox")
-    for name, content in {"alder.xlsx": samples.xlsx([[["a"], ["b"]]]), "_b 08:30.csv": b""}.items():
+    uploads = {"alder.xlsx": samples.xlsx([[["a"], ["b"]]]), "_b 08:30.csv": b""}
+    for name, content in uploads.items():
         (day / name).write_bytes(content)
         exports.announce_files(spark, str(day.parent), inbox)
         files = exports.announced_files(spark, inbox)
