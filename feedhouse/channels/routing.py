@@ -7,6 +7,7 @@ from feedhouse import schemas
 from feedhouse.channels import ACCOUNT_RUN, LINKEDIN, X
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.partitioning import attach
+from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
 FILE = ["run_date", "file_name"]
@@ -77,14 +78,11 @@ def route(files: DataFrame, brands: DataFrame, accounts: DataFrame) -> DataFrame
         .join(match_brands(files, brands), FILE, "left")
     )
     routed = attach(routed, channel_accounts(accounts), ["brand_id", "channel"], "left")
-    routed = materialize(routed, "routed-files")
-    slot = [*ACCOUNT_RUN, "slot"]
-    newest = routed.groupBy(*slot).agg(F.max(F.struct("modified_at", "file_name")).alias("newest"))
-    return (
-        attach(routed, newest, slot, "left")
-        .withColumn("chosen", F.col("newest.file_name").eqNullSafe(F.col("file_name")))
-        .select(*schemas.ROUTE.names)
-    )
+    order = [F.desc("modified_at"), F.desc("file_name")]
+    newest = first_rows(routed.dropna(subset="account_id"), [*ACCOUNT_RUN, "slot"], order)
+    chosen = newest.select(*FILE, "account_id", F.lit(True).alias("chosen"))
+    manifest = routed.join(chosen, [*FILE, "account_id"], "left").fillna({"chosen": False})
+    return materialize(manifest.select(*schemas.ROUTE.names), "manifest")
 
 
 def unregistered(manifest: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def split_cells(
     settled: list[DataFrame] = []
     levels: list[DataFrame] = []
     fineness = FIRST_SPLIT_FINENESS
-    while centres := _fit_level(points, place, cell_size, cell_size / fineness):
+    while (largest := _largest_cell(points)) > cell_size:
+        centres = _fit_level(points, place, cell_size, cell_size / fineness, largest)
         outcome = schemas.schema(points.schema, margins=ArrayType(schemas.DOUBLE))
         stayed, moved = _step_down(points, centres, partial(_move, place=place), outcome)
         points, fineness = moved.dropna(subset="key").drop("margins"), LATER_SPLIT_FINENESS
@@ -70,25 +71,37 @@ def probe_cells(
     outcome = schemas.schema(schemas.without(points.schema, *_STEP.names), steps=ArrayType(_STEP))
     choose = partial(_choose_children, place=place, cell_size=cell_size)
     settled, limit = [], min(SLACK * probed_size, cell_size)
-    while centres := _fit_level(points, place, limit, probed_size):
+    largest = _largest_cell(points)
+    while largest > limit:
+        centres = _fit_level(points, place, limit, probed_size, largest)
         stayed, moved = _step_down(points, centres, choose, outcome)
         points, limit = moved.select("*", F.inline("steps")).drop("steps"), cell_size
         settled.append(stayed)
+        if largest > limit:  # No child can be larger than its parent.
+            largest = _largest_cell(points)
     return union_all([*settled, points])
 
 
-def _fit_level(points: DataFrame, place: Place, limit: float, aim: float) -> DataFrame | None:
+def _cell_sizes(points: DataFrame) -> DataFrame:
+    return points.filter(F.col("id").isNotNull()).groupBy("cell").count()
+
+
+def _largest_cell(points: DataFrame) -> int:
+    largest = _cell_sizes(points).orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
+
+
+def _fit_level(
+    points: DataFrame, place: Place, limit: float, aim: float, largest: int
+) -> DataFrame:
     """Centres for children of about ``aim`` candidates in every cell that has over ``limit``.
 
     All candidates take part: each block of them is reduced by k-means to weighted means, and those
     of several blocks are clustered again until one set is left (Guha et al., "Clustering data
-    streams", 2000). Returns nothing once no cell is too large.
+    streams", 2000).
     """
     candidates = points.filter(F.col("id").isNotNull())
-    crowded = candidates.groupBy("cell").count().filter(F.col("count") > limit)
-    (largest,) = crowded.agg(F.max("count")).first()
-    if largest is None:
-        return None
+    crowded = _cell_sizes(points).filter(F.col("count") > limit)
     fan_out = F.least(F.greatest(F.ceil(F.col("count") / aim), F.lit(2)), F.lit(MAX_FAN_OUT))
     means = attach(candidates, crowded, ["cell"]).select(
         "cell",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.dates import month_start
 from feedhouse.functions.numbers import engagement_rate, finite
 from feedhouse.operators.labelling import by_kind
+from feedhouse.operators.partitioning import attach
 from feedhouse.operators.ranking import first_rows
 
 HEADLINE_MEASURES = ("impressions", "engagements", "followers_gained")
@@ -110,8 +111,9 @@ def label_performance(posts: DataFrame, accounts: DataFrame, labels: DataFrame)
     """Each brand's labels ranked within their kind by the engagement rate of their posts."""
     label = ["label_kind", "label_id"]
     measures = ("impressions", "engagements")
+    owned = attach(posts, accounts.select("account_id", "brand_id"), ["account_id"])
     totals = (
-        by_kind(posts.join(accounts, "account_id"), "brand_id", *measures)
+        by_kind(owned, "brand_id", *measures)
         .groupBy("brand_id", *label)
         .agg(
             F.count("*").alias("post_count"),
@@ -141,7 +143,7 @@ def rate_quantiles(posts: DataFrame, accounts: DataFrame) -> DataFrame:
             finite(F.col("engagement_rate")).alias("rate"),
         )
         .dropna()
-        .join(accounts, "account_id")
+        .transform(attach, accounts.select("account_id", "channel"), ["account_id"])
         .groupBy("channel", "month_start")
         .agg(
             F.count("*").alias("post_count"),

@@ -82,7 +82,6 @@ class Extraction:
     ) -> tuple[DataFrame, dict[str, Extract], DataFrame | None]:
         files = self.inputs.files
         manifest = routing.route(files, self.inputs.brands, self.inputs.accounts)
-        manifest = materialize(manifest, "manifest")
         jobs = [partial(extract_export, files, manifest, LAYOUTS[feed]) for feed in feeds]
         extracts = dict(zip(feeds, concurrently(self.spark, *jobs), strict=True))
         if not extracts.keys() >= set(LINKEDIN_FEEDS):

@@ -9,7 +9,7 @@ from feedhouse.functions.dates import month_start
 from feedhouse.functions.text import clean_text
 from feedhouse.operators import terms
 from feedhouse.operators.conform import stamp
-from feedhouse.operators.partitioning import widen
+from feedhouse.operators.partitioning import attach, widen
 from feedhouse.operators.terms import TermModel, TermRules
 from feedhouse.queries import FEED_RUN_TIME
 from feedhouse.sources.dataset import Dataset
@@ -79,7 +79,7 @@ def terms_by_content_pillar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     posts = (
         data["stored_posts"]
-        .join(data["social_accounts"].select("account_id", "brand_id"), "account_id")
+        .transform(attach, data["social_accounts"].select("account_id", "brand_id"), ["account_id"])
         .join(pillars, "content_pillar_id", "left_semi")
         .withColumnRenamed("row_hash", "post_id")
     )

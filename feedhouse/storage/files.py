@@ -1,5 +1,7 @@
 """Reaching the folders that Spark names by path, from the application and from inside tasks."""
 
+from contextlib import closing
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def holds_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether any Parquet file under ``folder`` has a row, told from footers without a job."""
+    parquet, (files, location) = spark._jvm.org.apache.parquet.hadoop, locate(spark, folder)
+    for entry in files.listStatus(location):
+        name = entry.getPath().getName()
+        if entry.isDirectory() and holds_rows(spark, f"{folder}/{name}"):
+            return True
+        if name.endswith(".parquet"):
+            source = parquet.util.HadoopInputFile.fromStatus(entry, files.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                if reader.getRecordCount():
+                    return True
+    return False
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the file system that Spark would take it to be on, so that tasks agree."""
     if ":/" in path:

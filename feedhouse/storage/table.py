@@ -13,7 +13,7 @@ from feedhouse.operators.conform import empty
 from feedhouse.operators.partitioning import attach, full_width
 from feedhouse.operators.ranking import first_rows
 from feedhouse.storage import layouts
-from feedhouse.storage.files import locate, names_in, qualified
+from feedhouse.storage.files import holds_rows, locate, names_in, qualified
 
 COMMITS = "_commits"
 FOLDER_NAME = re.compile(r"\d{8}-(full|changes)-\d+-[0-9a-f]+")
@@ -88,7 +88,7 @@ class Table:
             gone = removed.select(*place, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         name = self._write(changes.withColumn("_write", F.lit(number)), number, "changes")
-        if self._scan([name], self.schema, range(layouts.SECTIONS)).isEmpty():
+        if not holds_rows(self.spark, f"{self.path}/{name}"):
             return
         self._commit(name, number)
         if number + 1 >= MAX_CHANGE_SETS and len(self._current_writes()[1]) >= MAX_CHANGE_SETS:
