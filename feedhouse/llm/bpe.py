@@ -22,10 +22,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedhouse.llm.tasks import binary_of, bytes_of, for_python, once_per_worker, text_function
-from feedhouse.llm.tokenising import ID, TextEncoder, id_column, id_type, read_tokenizer
+from feedhouse.llm.tokenising import (
+    BYTE_STAND_INS,
+    ID,
+    TextEncoder,
+    id_column,
+    id_type,
+    read_tokenizer,
+)
 
 MAX_KNOWN_PAIRS = 160_000
 NO_TOKEN = -1
+_TO_LATIN_1 = {stand_in: byte for byte, stand_in in BYTE_STAND_INS.items()}
 
 
 class BacktrackingEncoder:
@@ -83,8 +91,8 @@ class BacktrackingEncoder:
         return False
 
     def encode(self, piece: str) -> bytes:
-        """The packed ids of a non-empty piece. Characters outside the vocabulary are skipped."""
-        symbols = map(self._symbols.get, [*piece[:-1], piece[-1] + self._word_end])
+        """The packed ids of a piece. Characters outside the vocabulary are skipped."""
+        symbols = map(self._symbols.get, [*piece[:-1], piece[-1:] + self._word_end])
         spelling = "".join(filter(None, symbols))
         # Matches come in order of their ends, so the longest from each start is written last.
         longest = {end - back: rank for end, (back, rank) in self._automaton.iter(spelling)}
@@ -130,7 +138,11 @@ class Codec:
         steps_only = settings | {"model": model | {"vocab": {}, "merges": []}}
         tokenizer = Tokenizer.from_str(json.dumps(steps_only))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self.encode = TextEncoder(tokenizer, lambda texts: [self._encode_one(t) for t in texts])
+        self.encode = TextEncoder(
+            tokenizer,
+            lambda texts: [self._encode_one(text) for text in texts],
+            lambda pieces: [self._pieces.encode(piece) for piece in pieces],
+        )
 
         # Without a decoder, the tokens' names are joined by spaces.
         self._gap = b"" if settings["decoder"] else b" "
@@ -227,12 +239,6 @@ def _checked(definition: str) -> dict:
     return settings
 
 
-# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others in turn as
-# the characters from U+0100.
-_HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-_TO_LATIN_1 = {0x100 + turn: byte for turn, byte in enumerate(_HIDDEN_BYTES)}
-
-
 def _raw_bytes(name: str) -> bytes:
     plain = name.translate(_TO_LATIN_1)
     return plain.encode("latin-1") if max(plain) <= "\xff" else name.encode()

@@ -9,6 +9,7 @@ file system:
 - ``manifest``: where in the stream each shard starts. It is written last and completes the store.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from feedhouse.llm.tasks import for_python, once_per_worker, readable, slices
 from feedhouse.llm.tokenising import ID, TextEncoder, id_column, id_type, read_tokenizer
 
 # About so many blocks are coded side by side.
-LANES = 1400
+LANES = 2048
 ROW_GROUP_BYTES = 16 << 20
 
 SEGMENTS = (
@@ -176,4 +177,8 @@ def _library_encoder(definition: str) -> TextEncoder:
             for encoding in tokenizer.encode_batch_fast(texts[at : at + 256], False, False)
         ]
 
-    return TextEncoder(tokenizer, encode)
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        tokenized = map(tokenizer.model.tokenize, pieces)
+        return [struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) for tokens in tokenized]
+
+    return TextEncoder(tokenizer, encode, encode_pieces)

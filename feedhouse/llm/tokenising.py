@@ -1,5 +1,6 @@
 """What the tokenising operators share: reading a tokenizer, and encoding each word only once."""
 
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,6 +17,17 @@ CACHED_WORDS = 1 << 20
 BYTES_PER_CACHED_VALUE = 24
 SLOTS_PER_WORD = 4
 
+# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others in turn as
+# the characters from U+0100.
+_HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+BYTE_STAND_INS = {byte: 0x100 + turn for turn, byte in enumerate(_HIDDEN_BYTES)}
+
+# A plain word is Latin-1 letters and then punctuation.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = "".join(mark for mark in string.punctuation if mark not in "'<")
+
+Encode = Callable[[list[str]], list[bytes]]
+
 
 def read_tokenizer(path: str) -> str:
     """The definition in a ``tokenizers`` JSON file, with truncation and padding switched off."""
@@ -68,49 +80,89 @@ class _WordCache:
         self._words, self._ids = _Shelf(size), _Shelf(size)
         self._entries = np.zeros(SLOTS_PER_WORD * size, np.int32)
 
-    def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
-        """The packed ids of distinct words. The unknown ones are encoded and remembered."""
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of words. The unknown ones are encoded, each once, and remembered."""
+        numbered = words.dictionary_encode()
+        words = numbered.dictionary
         slots = (string_hashes(words) % len(self._entries)).view(np.int64)
         entries = self._entries[slots]
         is_new = pc.not_equal(self._words.take(entries), words.cast(pa.large_binary()))
-        new_words = words.filter(is_new)
-        new_ids = pa.array(encode(new_words.to_numpy(False).tolist()), pa.large_binary())
-        found = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
-
+        known_ids, new_words = self._ids.take(entries), words.filter(is_new)
+        new_ids = encode(new_words)
+        # ``encode`` may use this cache too, and so have stored some of the words already.
+        stored = (self._entries[slots] != entries)[is_new]
+        self._remember(slots[is_new][~stored], new_words.filter(~stored), new_ids.filter(~stored))
+        return pc.replace_with_mask(known_ids, is_new, new_ids).take(numbered.indices)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
         first = self._words.count
-        if self._words.extend(new_words) and self._ids.extend(new_ids):
-            self._entries[slots[np.asarray(is_new)]] = np.arange(first, self._words.count)
+        if self._words.extend(words) and self._ids.extend(ids):
+            self._entries[slots] = np.arange(first, self._words.count)
         else:
             self._entries[:], self._words.count, self._ids.count = 0, 1, 1
-        return found
 
 
 class TextEncoder:
-    """Turns texts into ids, given ``encode``, which turns a list of strings into packed ids.
+    """Turns texts into ids by two functions from a list of strings to their packed ids.
+
+    ``encode`` is the whole tokenizer, and ``encode_pieces`` its last step, which takes text that
+    has been normalised and split. Two short cuts are taken where the tokenizer allows them:
 
-    A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands.
-    Its texts are split into words, and only words that are not in a bounded cache reach ``encode``.
-    Any other tokenizer is handed the whole texts.
+    - One that marks word ends and drops white space encodes a word alike wherever it stands, so
+      only the words that are not in a bounded cache are encoded.
+    - If, moreover, it merely lower-cases a plain word and parts its letters from its punctuation,
+      those two are looked up on their own and go straight to ``encode_pieces``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, encode: Encode, encode_pieces: Encode):
+        self._encode, self._encode_pieces = encode, encode_pieces
         self._cache = _WordCache(CACHED_WORDS)
-        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._by_word = (
             bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-            and not set(added) & set(WHITESPACE)
+            and not set("".join(added)) & set(WHITESPACE)
             and set(encode([f"a{space}a" for space in WHITESPACE])) == {2 * encode(["a"])[0]}
         )
+        probes = pa.array([3 * LETTERS + 3 * MARKS, *(f"aB{mark}" for mark in MARKS)])
+        self._by_piece = (
+            self._by_word
+            and not any(_is_plain(pa.array(added, pa.string())).to_pylist())
+            and self._from_pieces(probes) == self._whole(probes)
+        )
+        if not self._by_piece:  # The probes may have left wrong ids behind.
+            self._cache = _WordCache(CACHED_WORDS)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text and of the end."""
         if self._by_word:
             split = pc.ascii_split_whitespace(texts)
-            words = split.flatten().dictionary_encode()
-            packed = self._cache.look_up(words.dictionary, self._encode)
-            data, offsets = bytes_of(packed.take(words.indices))
+            data, offsets = bytes_of(self._cache.look_up(split.flatten(), self._new_words))
             offsets = offsets[split.offsets.to_numpy()]
         else:
-            data, offsets = bytes_of(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, offsets = bytes_of(self._whole(texts))
         return data.view(ID), offsets // ID.itemsize
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        if not self._by_piece:
+            return self._whole(words)
+        plain = np.asarray(_is_plain(words))
+        parts = [self._from_pieces(words.filter(plain)), self._whole(words.filter(~plain))]
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._encode(texts.to_numpy(False).tolist()), pa.large_binary())
+
+    def _from_pieces(self, words: pa.Array) -> pa.Array:
+        def encode(pieces: pa.Array) -> pa.Array:
+            raw = pieces.cast(pa.binary()).to_numpy(False)
+            spelled = [piece.decode("latin-1").translate(BYTE_STAND_INS) for piece in raw]
+            return pa.array(self._encode_pieces(spelled), pa.large_binary())
+
+        pieces = pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), pc.utf8_ltrim(words, LETTERS)
+        letters, marks = (self._cache.look_up(part, encode) for part in pieces)
+        return pc.binary_join_element_wise(letters, marks, pa.scalar(b"", letters.type))
+
+
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.equal(pc.ascii_ltrim(pc.utf8_ltrim(words, LETTERS), MARKS), "")

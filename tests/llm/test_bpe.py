@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ AWKWARD = [
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "12", "İ", "Σ"],
     *[" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "́", "\x00", "e", "aaa", "!!", "🙂"],
 ]
-texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=8), max_size=12).map("".join)
+latin = st.text(tokenising.LETTERS, max_size=6) | st.text(string.punctuation + " ", max_size=4)
+texts = st.lists(st.sampled_from(AWKWARD) | latin | st.text(max_size=8), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -53,12 +55,19 @@ def test_endless_words_are_encoded_whole(both):
     assert by_codec(codec, batch) == [by_library(tokenizer, text) for text in batch]
 
 
-def test_a_full_word_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenising, "CACHED_WORDS", 1500)
+@pytest.mark.parametrize("size, words, batches", [(1500, 900, 8), (12, 3, 300)])
+def test_a_full_or_crowded_word_cache_changes_nothing(monkeypatch, size, words, batches):
+    monkeypatch.setattr(tokenising, "CACHED_WORDS", size)
     definition = read_tokenizer(tokenizer_file())
     codec, tokenizer = Codec(definition), Tokenizer.from_str(definition)
-    for seed in range(8):
-        assert by_codec(codec, [prose(seed, 900)]) == [by_library(tokenizer, prose(seed, 900))]
+    for text in (f" {prose(seed, words)}" for seed in range(batches)):
+        assert by_codec(codec, [text]) == [by_library(tokenizer, text)]
+
+
+def test_a_tokenizer_that_keeps_case_is_not_given_the_short_cut_for_plain_words():
+    definition = json.dumps(json.loads(read_tokenizer(tokenizer_file())) | {"normalizer": None})
+    text = "Plain WORDS, aB. ab."
+    assert by_codec(Codec(definition), [text]) == [by_library(Tokenizer.from_str(definition), text)]
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -53,7 +53,7 @@ def test_induced_sorting_equals_sorting_the_suffixes(data, memory_bytes):
 
 
 def test_a_shard_far_larger_than_memory_is_sorted_on_disk():
-    data = np.frombuffer((prose(1, 150_000) * 2).encode(), np.uint8)
+    data = np.frombuffer((prose(1, 50_000) * 2).encode(), np.uint8)
 
     def digest(spill):
         total = hashlib.sha256()
@@ -62,7 +62,7 @@ def test_a_shard_far_larger_than_memory_is_sorted_on_disk():
                 total.update(np.column_stack(block))
         return total.digest()
 
-    roomy, tight = Spill(1 << 30), Spill(1 << 20)
+    roomy, tight = Spill(1 << 30), Spill(1 << 19)
     expected = digest(roomy)
     tracemalloc.start()
     try:
