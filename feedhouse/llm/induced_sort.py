@@ -24,22 +24,19 @@ BYTE_CODES = 512
 
 
 def sorted_suffixes(
-    chunks: Iterable[np.ndarray], length: int, limit: int, spill: Spill
+    text: np.ndarray, limit: int, spill: Spill
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The suffixes of the ``length`` bytes in ``chunks``, from the last in order to the first.
+    """The suffixes of the bytes in ``text``, from the last in order to the first.
 
     Yields blocks of their positions, and of how many bytes each shares with the one before it,
     counted up to ``limit``.
     """
-    if not length:
+    if not len(text):
         return
-    text = spill.zeros(length + limit, np.uint8)
-    filled = 0
-    for chunk in chunks:
-        text[filled : filled + len(chunk)] = chunk
-        filled += len(chunk)
-    level = _Level(text[:length], np.arange(256), spill)
-    for block in level.induce(level.sorted_seeds(), _Prefixes(text, limit)):
+    padded = spill.zeros(len(text) + limit, np.uint8)
+    padded[: len(text)] = text
+    level = _Level(text, np.arange(256), spill)
+    for block in level.induce(level.sorted_seeds(), _Prefixes(padded, limit)):
         yield block[POSITION], block[SHARED]
 
 

@@ -11,13 +11,15 @@ windows always meet:
 3. Each shard is suffix-sorted by :mod:`feedhouse.llm.induced_sort`. Among suffixes that share a
    window's length, all but the earliest are repeats.
 
-A very frequent anchor would flood its shard. Its pieces are first grouped by their bytes, and one
-of each kind is dealt again by the hashes of whole windows. Hashes only route text and never decide.
+A very frequent anchor would flood its shard, so its pieces are salted over several. The windows
+that are first in their shard are then dealt again, now by the hash of the whole window, until no
+anchor is that frequent. Hashes only route text; every removal is decided by a suffix array.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,7 @@ from feedhouse.llm.frames import short_lived_shuffles, whole_rows
 from feedhouse.llm.induced_sort import sorted_suffixes
 from feedhouse.llm.spill import Spill
 from feedhouse.llm.tasks import bytes_of, for_python, slices
-from feedhouse.llm.words import GOLDEN
+from feedhouse.llm.words import GOLDEN, scramble
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.partitioning import full_width
 from feedhouse.storage.scratch import materialize
@@ -44,8 +46,8 @@ OWNER_BYTES = 8192
 HASH_CHUNK = 1 << 15
 # ``version``, a hash of the text, tells apart rows that share an id.
 PLACE = ["doc_id", "version", "start"]
-_PIECES = "doc_id bigint, version bigint, start bigint, bytes binary, owner bigint"
-_SPANS = "doc_id bigint, version bigint, start bigint, end bigint"
+_PIECES = "doc_id bigint, version bigint, start bigint, bytes binary, owner bigint, salted boolean"
+_SPANS = "doc_id bigint, version bigint, start bigint, end bigint, bytes binary"
 _FIRST, _REPEAT = 1, 2
 
 
@@ -101,8 +103,8 @@ def remove_repeats(
 
 
 def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
-    if window < 2:
-        raise ValueError("window must be at least 2 bytes.")
+    if min(window, limits.max_anchor_count) < 2:
+        raise ValueError("window and max_anchor_count must be at least 2.")
     rows = whole_rows(for_python(documents)).withColumns(
         {"doc_id": F.col("row.doc_id").cast("long"), "version": F.xxhash64("row.text")}
     )
@@ -119,28 +121,22 @@ def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int, limits: Limits) -> DataFrame:
-    owned, spans = [], []
-    for gram in (max(window // 3, 1), window):
+    sort_shard = partial(_sort_shard, window=window, memory_bytes=limits.memory_bytes)
+    spans, gram = [], max(window // 3, 1)
+    while True:
         pieces = materialize(_cut(texts, window, gram, limits.max_anchor_count), "text-pieces")
-        owned.append(pieces.filter(F.col("owner").isNotNull()))
-        frequent = pieces.filter(F.col("owner").isNull())
-        kinds = frequent.groupBy("bytes").agg(F.min(F.struct(*PLACE)).alias("first"))
-        texts = materialize(kinds.select("first.*", "bytes"), "frequent-pieces")
+        size = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
+        n_shards = max(math.ceil(size / limits.shard_bytes), full_width(pieces.sparkSession))
+        shards = pieces.repartition(n_shards, "owner").sortWithinPartitions(*PLACE).drop("owner")
+        found = materialize(shards.mapInArrow(sort_shard, _SPANS), "shard-spans")
+        spans.append(found.filter(F.col("bytes").isNull()).drop("bytes"))
+        texts, gram = found.filter(F.col("bytes").isNotNull()).drop("end"), window
         if texts.isEmpty():
-            break
-        end = (F.col("start") + F.length("bytes")).alias("end")
-        spans.append(frequent.select(*PLACE, end).join(texts, PLACE, "left_anti"))
-
-    pieces = union_all(owned)
-    size = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    n_shards = max(math.ceil(size / limits.shard_bytes), full_width(pieces.sparkSession))
-    shards = pieces.repartition(n_shards, "owner").sortWithinPartitions(*PLACE).drop("owner")
-    found = shards.mapInArrow(lambda rows: _sort_shard(rows, window, limits.memory_bytes), _SPANS)
-    return union_all([found, *spans])
+            return union_all(spans)
 
 
 def _cut(texts: DataFrame, window: int, gram: int, max_count: int) -> DataFrame:
-    """The pieces of ``texts`` whose anchors repeat. Very frequent anchors have no ``owner``.
+    """The pieces of ``texts`` whose anchors repeat, each with its ``owner``, ``salted`` or not.
 
     A piece stands for the windows that lie wholly in it, and every window is in one piece at most.
     """
@@ -162,12 +158,14 @@ def _cut(texts: DataFrame, window: int, gram: int, max_count: int) -> DataFrame:
     counts = anchors.groupBy("anchor").agg(
         F.count("*").alias("count"), F.min(F.xxhash64("doc_id", "start", "stretch")).alias("owner")
     )
-    owner = F.when(F.col("count") <= max_count, F.col("owner")).alias("owner")
-    repeated = materialize(counts.filter("count > 1").select("anchor", owner), "repeated-anchors")
+    # A power of two, so that neighbouring anchors of about equal counts are salted alike.
+    salts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / max_count)))).cast("long")
+    repeated = counts.filter("count > 1").select("anchor", "owner", salts.alias("salts"))
+    repeated = materialize(repeated, "repeated-anchors")
     routes = (
         anchors.join(repeated, "anchor")
         .groupBy("doc_id", "start")
-        .agg(F.collect_list(F.struct("anchor", "owner")).alias("routes"))
+        .agg(F.collect_list(F.struct("anchor", "owner", "salts")).alias("routes"))
     )
     routed = texts.join(materialize(routes, "anchor-routes"), ["doc_id", "start"])
     return routed.mapInArrow(cut, _PIECES)
@@ -221,63 +219,81 @@ def _cut_part(part: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
     rows, starts, stops, anchors = anchor_runs(part["bytes"], window, gram)
     found = pd.Index(known).get_indexer(anchors)
     rows, starts, stops, found = (column[found >= 0] for column in (rows, starts, stops, found))
-    owners = routes.field("owner").take(firsts[found])
+    owners, salts = (routes.field(name).to_numpy()[firsts[found]] for name in ("owner", "salts"))
+    doc_ids, origins = (part[name].to_numpy()[rows] for name in ("doc_id", "start"))
+    stretches = scramble(doc_ids).view(np.int64) + (origins + starts) // OWNER_BYTES
+    owners, salted = owners + stretches % salts, salts > 1
 
-    owner, owned = owners.fill_null(0).to_numpy(), np.asarray(owners.is_valid())
     continues = (rows[1:] == rows[:-1]) & (starts[1:] == stops[:-1])
-    continues &= (owner[1:] == owner[:-1]) & owned[1:] & owned[:-1]
+    continues &= (owners[1:] == owners[:-1]) & (salted[1:] == salted[:-1])
     heads, tails = np.append(True, ~continues), np.append(~continues, True)
-    rows, starts, ends = rows[heads], starts[heads], stops[tails] + window - 1
-
     data, offsets = bytes_of(part["bytes"])
-    content = data.tobytes()
-    bounds = zip((offsets[rows] + starts).tolist(), (offsets[rows] + ends).tolist())
+    offsets = offsets[rows[heads]]
     return pa.record_batch(
         {
-            "doc_id": part["doc_id"].take(rows),
-            "version": part["version"].take(rows),
-            "start": part["start"].to_numpy()[rows] + starts,
-            "bytes": pa.array([content[start:end] for start, end in bounds], pa.binary()),
-            "owner": owners.filter(heads),
+            "doc_id": doc_ids[heads],
+            "version": part["version"].take(rows[heads]),
+            "start": (origins + starts)[heads],
+            "bytes": _excerpts(data, offsets + starts[heads], offsets + stops[tails] + window - 1),
+            "owner": owners[heads],
+            "salted": salted[heads],
         }
     )
 
 
+def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    content = data.tobytes()
+    return pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+
 def _sort_shard(
     batches: Iterator[pa.RecordBatch], window: int, memory_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The spans of repeated windows in a shard whose pieces come in the order of the corpus."""
+    """The spans of repeated windows in a shard whose pieces come in the order of the corpus.
+
+    The other windows of salted pieces are still in doubt, and their spans come with their bytes.
+    """
     with closing(Spill(memory_bytes)) as spill:
-        texts, tables, length, previous = [], [], 0, np.full((len(PLACE), 1), -1)
+        parts, length, previous = [], 0, np.full((len(PLACE), 1), -1)
         for part in _parts(batches):
             places = np.hstack([previous, [part[name].to_numpy() for name in PLACE]])
             new, previous = (places[:, 1:] != places[:, :-1]).any(axis=0), places[:, -1:]
             if new.any():  # The other pieces come from repeated rows.
                 data, offsets = bytes_of(part["bytes"].filter(new))
-                table = [*places[:, 1:][:, new], length + offsets[:-1], length + offsets[1:]]
-                texts.append(spill.park(data))
-                tables.append(spill.park(np.array(table)))
+                bounds, salted = length + offsets, np.asarray(part["salted"])[new]
+                table = np.array([*places[:, 1:][:, new], salted, bounds[:-1], bounds[1:]])
+                parts.append((spill.park(data), spill.park(table)))
                 length += len(data)
 
-        states = spill.zeros(length, np.int8)
-        for number, parked in enumerate(tables):
+        text, states, tables = spill.zeros(length, np.uint8), spill.zeros(length, np.int8), []
+        for data, parked in parts:
             *_, begins, ends = table = parked()
-            states[begins[0] : ends[-1]] = _FIRST
+            text[begins[0] : ends[-1]], states[begins[0] : ends[-1]] = data(), _FIRST
             for back in range(1, window):
                 states[ends - back] = 0
-            tables[number] = spill.park(table)
-
-        _mark_repeats(sorted_suffixes((t() for t in texts), length, window, spill), states, window)
+            tables.append(spill.park(table))
 
+        _mark_repeats(sorted_suffixes(text, window, spill), states, window)
         for parked in tables:
-            doc_ids, versions, origins, begins, ends = parked()
-            repeated = states[begins[0] : ends[-1]] == _REPEAT
-            edges = begins[0] + np.flatnonzero(np.diff(repeated, prepend=False))
-            starts, stops = edges.reshape(-1, 2).T
-            piece = np.searchsorted(begins, starts, "right") - 1
-            shift = (origins - begins)[piece]
-            columns = [doc_ids[piece], versions[piece], starts + shift, stops + shift + window - 1]
-            yield pa.record_batch(columns, names=[*PLACE, "end"])
+            yield from _spans_of(parked(), text, states, window)
+
+
+def _spans_of(
+    table: np.ndarray, text: np.ndarray, states: np.ndarray, window: int
+) -> Iterator[pa.RecordBatch]:
+    doc_ids, versions, origins, salted, begins, ends = table
+    for state in (_REPEAT, _FIRST):
+        edges = np.flatnonzero(np.diff(states[begins[0] : ends[-1]] == state, prepend=False))
+        starts, stops = (begins[0] + edges.reshape(-1, 2) + [0, window - 1]).T
+        piece = np.searchsorted(begins, starts, "right") - 1
+        if state == _REPEAT:
+            contents = pa.nulls(len(piece), pa.binary())
+        else:
+            starts, stops, piece = (column[salted[piece] > 0] for column in (starts, stops, piece))
+            contents = _excerpts(text, starts, stops)
+        shift = (origins - begins)[piece]
+        columns = [doc_ids[piece], versions[piece], starts + shift, stops + shift, contents]
+        yield pa.record_batch(columns, names=[*PLACE, "end", "bytes"])
 
 
 def _mark_repeats(

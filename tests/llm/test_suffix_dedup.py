@@ -45,7 +45,7 @@ repetitive_bytes = st.lists(
 @given(repetitive_bytes | st.binary(max_size=200), st.sampled_from([0, 4096, 1 << 20]))
 def test_induced_sorting_equals_sorting_the_suffixes(data, memory_bytes):
     with closing(Spill(memory_bytes)) as spill:
-        blocks = list(sorted_suffixes([np.frombuffer(data, np.uint8)], len(data), 11, spill))
+        blocks = list(sorted_suffixes(np.frombuffer(data, np.uint8), 11, spill))
     order = sorted(range(len(data)), key=lambda at: data[at:], reverse=True)
     pairs = zip([len(data), *order], order)
     shared = [len(commonprefix([data[a : a + 11], data[b : b + 11]])) for a, b in pairs]
@@ -58,7 +58,7 @@ def test_a_shard_far_larger_than_memory_is_sorted_on_disk():
     def digest(spill):
         total = hashlib.sha256()
         with closing(spill):
-            for block in sorted_suffixes(np.array_split(data, 50), len(data), 100, spill):
+            for block in sorted_suffixes(data, 100, spill):
                 total.update(np.column_stack(block))
         return total.digest()
 
@@ -88,7 +88,7 @@ def test_the_queue_serves_low_keys_first_and_equal_keys_in_turn():
 
 @pytest.mark.parametrize(
     "window, limits",
-    [(100, Limits()), (100, Limits(3, 2000, 100_000)), (12, Limits(max_anchor_count=10))],
+    [(100, Limits()), (100, Limits(6, 2000, 100_000)), (12, Limits(max_anchor_count=10))],
     ids=["default", "frequent anchors and small shards", "short window"],
 )
 def test_patchworks_of_shared_passages_equal_brute_force(spark, window, limits):
