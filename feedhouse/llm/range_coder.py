@@ -33,7 +33,7 @@ from feedhouse.llm.tokenising import ID
 MAGIC = b"FHT1"
 HEADER = "<4sIIII"
 HEADER_END = 4 + struct.calcsize(HEADER)
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 MAX_BLOCK_IDS = 8192
 MAX_VOCABULARY = 1 << 19
 
@@ -44,7 +44,7 @@ DIGIT_BITS, DIGIT_MASK = 32, (1 << 32) - 1
 
 MIN_STRIDE, MAX_STRIDE = 8, 128
 LANES_IN_CACHE = 128
-PAIR_SLOTS = 2048
+PAIR_SLOTS = 1024
 # How sure the two higher orders are, from 0 to 3 each, is the state that weights are kept for.
 N_STATES = 16
 # An outcome names the highest order that was right, or that the id was new. A state starts out as
@@ -59,15 +59,15 @@ class DamagedBlock(ValueError):
 
 
 class _Mixture(NamedTuple):
-    """The prediction at some places. Pairs are for order 1 and order 2.
+    """The prediction at some places. Pairs along the first axis are for order 1 and order 2.
 
     Symbols take their shares in order: ``unit`` for each time they have occurred, and an order's
     ``bonus`` if they are what it ``expected``. From ``new_start``, each new id has ``new_unit``.
     """
 
-    entries: tuple[np.ndarray, np.ndarray]
-    expected: tuple[np.ndarray, np.ndarray]
-    bonus: tuple[np.ndarray, np.ndarray]
+    entries: np.ndarray
+    expected: np.ndarray
+    bonus: np.ndarray
     unit: np.ndarray
     new_start: np.ndarray
     new_unit: np.ndarray
@@ -81,96 +81,104 @@ class _Mixer:
     """
 
     def __init__(self, lanes: int, steps: int, vocabulary: int):
-        lane = np.arange(lanes, dtype=np.int32)
+        lane = np.arange(lanes)
         self.vocabulary = vocabulary
         self.counts = np.zeros((lanes, steps + 3), np.int16)
         self.below = np.zeros_like(self.counts)
+        self.up_to = self.below.ravel()[1:]
         self.rows = lane * self.counts.shape[1]
-        self.followers = np.zeros(self.counts.size + lanes * PAIR_SLOTS, np.uint16)
-        self.pair_rows = self.counts.size + lane * PAIR_SLOTS
-        self.outcomes = np.tile(np.array(FIRST_OUTCOMES)[:, None], lanes * N_STATES)
+        self.followers = np.zeros(self.counts.size + lanes * PAIR_SLOTS, np.int16)
+        self.follower_rows = np.stack([self.rows, self.counts.size + lane * PAIR_SLOTS])
+        self.outcomes = np.tile(np.array(FIRST_OUTCOMES, np.int32)[:, None], lanes * N_STATES)
         self.state_rows = lane * N_STATES
         self.next_tally = 0
 
     def prepare(self, step: int, known: np.ndarray) -> None:
         """Get ready for the stride that starts at ``step``, with so many symbols ``known``."""
-        each = _quotient((1 << CHANCE_BITS) - 2 * MAX_VOCABULARY, self.outcomes.sum(axis=0))
-        _, first, second, new = self.outcomes.astype(np.int32) * each
-        self.weights = np.stack([first, second, new // self.vocabulary + 1])
+        each = _quotient((1 << CHANCE_BITS) - 2 * MAX_VOCABULARY, sum(self.outcomes))
+        self.weights = self.outcomes[1:] * each
+        self.weights[-1] = self.weights[-1] // self.vocabulary + 1
         if step >= self.next_tally:
             # Order 0 changes ever more slowly. Symbols that come before the next tally count once.
             self.next_tally = max(2 * step, MIN_STRIDE)
-            width = known.max() + self.next_tally - step + 2
+            width = int(known.max()) + self.next_tally - step + 2
             self.tallied = np.maximum(self.counts[:, :-1][:, :width], 1)
             self.below[:, 1 : width + 1] = np.cumsum(self.tallied, axis=1, dtype=np.int16)
-            self.repeats = self.below.take(self.rows + known + 1) - known
+            self.repeats = self.up_to.take(self.rows + known) - known
             self.symbol_at = None
 
-    def _contexts(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.rows + last, self.pair_rows + (before_last * 1237 + last & PAIR_SLOTS - 1)
-
-    def _states(self, entries: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        return self.state_rows + (entries[0] & 3) * 4 + (entries[1] & 3)
-
     def predict(self, before_last: np.ndarray, last: np.ndarray, known: np.ndarray) -> _Mixture:
         """The mixture that follows two symbols."""
-        contexts = self._contexts(before_last, last)
-        entries = tuple(self.followers.take(context).astype(np.int32) for context in contexts)
-        first, second, new_unit = self.weights.take(self._states(entries), axis=1)
-        new_start = (1 << CHANCE_BITS) - new_unit * self.vocabulary
-        unit = _quotient(new_start - first - second, known + self.repeats)
-        expected = (entries[0] >> 2, entries[1] >> 2)
-        return _Mixture(entries, expected, (first, second), unit, new_start, new_unit)
+        rows = self.follower_rows if last.ndim == 1 else self.follower_rows[:, None]
+        entries = self.followers.take(rows + _contexts(before_last, last))
+        weights = self.weights.take(self.state_rows + _states(entries), axis=1)
+        new_start = (1 << CHANCE_BITS) - weights[2] * self.vocabulary
+        unit = _quotient(new_start - weights[0] - weights[1], known + self.repeats)
+        return _Mixture(entries, entries >> 2, weights[:2], unit, new_start, weights[2])
 
     def interval(
         self, mixture: _Mixture, symbols: np.ndarray, is_new: np.ndarray, ids: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's share. ``ids`` matter only for new symbols."""
-        cells = (self.rows + symbols).astype(np.intp)
+        cells = self.rows + symbols
         start = mixture.unit * self.below.take(cells)
-        size = mixture.unit * self.below.ravel()[1:].take(cells) - start
-        for expected, bonus in zip(mixture.expected, mixture.bonus):
-            start += bonus & (expected - symbols >> 31)
-            size += bonus * (expected == symbols)
-        new = -is_new.astype(np.int32)
-        start += (mixture.new_start + ids * mixture.new_unit - start) & new
-        size += (mixture.new_unit - size) & new
+        passed = mixture.bonus * (mixture.expected < symbols)
+        own = mixture.bonus * (mixture.expected == symbols)
+        size = mixture.unit * self.up_to.take(cells) - start + own[0] + own[1]
+        start += passed[0] + passed[1]
+        new = is_new.astype(np.int32)
+        start += (mixture.new_start + ids * mixture.new_unit - start) * new
+        size += (mixture.new_unit - size) * new
         return start, size
 
     def find(self, mixture: _Mixture, targets: np.ndarray, known: np.ndarray) -> tuple:
         """The arguments for which :meth:`interval` holds the targets."""
         if self.symbol_at is None:
-            numbers = np.tile(np.arange(self.tallied.shape[1], dtype=np.int16), len(self.rows))
-            self.symbol_at = np.repeat(numbers, self.tallied.ravel())
-            totals = self.below[:, self.tallied.shape[1]]
-            self.slot_rows = np.cumsum(totals, dtype=np.int32) - totals
-        (first, second), bonus = mixture.expected, mixture.bonus
-        swapped = second - first >> 31
-        passed = (bonus[1] & swapped, bonus[0] & ~swapped)
-        rest = targets
-        for expected, own, other in zip(mixture.expected, bonus, passed):
-            beyond = targets - other - mixture.unit * self.below.take(self.rows + expected)
-            rest = rest - np.minimum(beyond & ~(beyond >> 31), own)
-        symbols = self.symbol_at.take(self.slot_rows + _quotient(rest, mixture.unit), mode="clip")
-        beyond = targets - mixture.new_start
-        symbols = symbols + ((known + 1 - symbols) & ~(beyond >> 31))
-        return symbols, beyond >= 0, _quotient(beyond, mixture.new_unit)
-
-    def learn(self, symbols: np.ndarray, is_new: np.ndarray, entries: tuple) -> None:
+            firsts = self.below[:, 1 : self.tallied.shape[1] + 1]
+            marks = np.zeros((len(firsts), int(firsts[:, -1].max()) + 1), np.int16)
+            self.slot_rows = np.arange(len(marks)) * marks.shape[1]
+            marks.ravel()[(firsts + self.slot_rows[:, None]).ravel()] = 1
+            self.symbol_at = np.cumsum(marks, axis=1, out=marks)
+        expected, bonus = mixture.expected, mixture.bonus
+        beyond = targets - mixture.unit * self.below.take(self.rows + expected)
+        # Where both orders expect the same symbol, their bonuses lie one after the other.
+        beyond[0] -= bonus[1] * (expected[1] < expected[0])
+        beyond[1] -= bonus[0] * (expected[0] <= expected[1])
+        inside = np.minimum(beyond & ~(beyond >> 31), bonus)
+        slots = self.slot_rows + _quotient(targets - inside[0] - inside[1], mixture.unit)
+        is_new = targets >= mixture.new_start
+        symbols = self.symbol_at.take(slots, mode="clip")
+        symbols += (known + 1 - symbols) * is_new
+        return symbols, is_new, _quotient(targets - mixture.new_start, mixture.new_unit)
+
+    def learn(self, symbols: np.ndarray, is_new: np.ndarray, entries: np.ndarray) -> None:
         """Adapt to a stride of ``symbols``, given with the two before it and what was expected."""
-        contexts, symbols = self._contexts(symbols[:-2], symbols[1:-1]), symbols[2:]
-        outcomes = is_new * np.int8(NEW)
-        for order, (context, entry) in enumerate(zip(contexts, entries), start=1):
-            # A hit makes an entry surer and a miss less sure; an unsure one gives way.
-            hit, sureness = entry >> 2 == symbols, (entry & 3).astype(np.int8)
-            updated = entry + ((hit & (sureness < 3)).view(np.int8) - (~hit).view(np.int8))
-            updated += (4 * symbols + 1 - updated) * (~hit & (sureness < 2))
-            self.followers[_by_lane(context, np.intp)] = _by_lane(updated, np.uint16)
-            np.maximum(outcomes, hit * np.int8(order), out=outcomes)
-        cells = self._states(entries) + outcomes * np.int32(self.outcomes.shape[1])
-        seen = np.bincount(cells.ravel(), minlength=self.outcomes.size)
+        # A hit makes an entry surer and a miss less sure; an unsure one gives way.
+        hit, sureness = entries >> 2 == symbols[2:], entries & 3
+        updated = entries + ((hit & (sureness < 3)).view(np.int8) - (~hit).view(np.int8))
+        updated += (4 * symbols[2:] + 1 - updated) * (~hit & (sureness < 2))
+        outcomes = np.maximum(hit[1] * np.int8(2), hit[0]) + is_new * np.int8(NEW)
+        cells = outcomes * np.intp(self.outcomes.shape[1]) + self.state_rows + _states(entries)
+        seen = np.bincount(cells.ravel(), minlength=self.outcomes.size).astype(np.int32)
         self.outcomes += OUTCOME_WEIGHT * seen.reshape(self.outcomes.shape) - (self.outcomes >> 3)
-        np.add.at(self.counts.ravel(), _by_lane(self.rows + symbols, np.intp), np.int16(1))
+
+        # A few lanes at a time, so that their tables stay in the processor's cache.
+        for at in range(0, len(self.rows), LANES_IN_CACHE):
+            lanes = slice(at, at + LANES_IN_CACHE)
+            own = symbols[:, lanes].T.copy()
+            cells = self.follower_rows[:, lanes, None] + _contexts(own[:, :-2], own[:, 1:-1])
+            self.followers[cells.ravel()] = updated[..., lanes].swapaxes(1, 2).ravel()
+            cells = self.rows[lanes, None] + own[:, 2:]
+            np.add.at(self.counts.ravel(), cells.ravel(), np.int16(1))
+
+
+def _contexts(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return np.array([last, before_last * 1237 + last & PAIR_SLOTS - 1])
+
+
+def _states(entries: np.ndarray) -> np.ndarray:
+    sureness = entries & 3
+    return 4 * sureness[0] + sureness[1]
 
 
 def _strides(steps: int) -> Iterator[tuple[int, int]]:
@@ -253,14 +261,15 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
         raise DamagedBlock("Blocks of different vocabularies or lengths are mixed.")
     vocabulary, block_ids = headers[0][:2]
     payloads = [block[HEADER_END:] for block in coded]
-    digits = np.frombuffer(b"".join([*payloads, bytes(4)]), ID)
+    digits = np.frombuffer(b"".join(payloads), ID)
     cursors = np.cumsum([0, *map(len, payloads[:-1])]) // 4 + 2
     code = digits[cursors - 2].astype(np.int64) << DIGIT_BITS | digits[cursors - 1]
     span = np.full(len(coded), FULL_RANGE)
 
     mixer = _Mixer(len(coded), block_ids, vocabulary)
-    symbols, ids, *entries = np.zeros((4, MAX_STRIDE + 2, len(coded)), np.int32)
-    is_new, known = np.zeros(symbols.shape, bool), np.zeros(len(coded), np.int32)
+    stride = (MAX_STRIDE + 2, len(coded))
+    symbols, entries = np.zeros(stride, np.int16), np.zeros((2, *stride), np.int16)
+    is_new, ids, known = np.zeros(stride, bool), np.zeros(stride, np.int32), symbols[0].copy()
     id_of, decoded = np.zeros(mixer.counts.size, ID), np.empty((len(coded), block_ids), ID)
     for first, stop in _strides(block_ids):
         mixer.prepare(first, known)
@@ -273,20 +282,21 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
             found = mixer.find(mixture, targets.astype(np.int32), known)
             start, size = mixer.interval(mixture, *found)
             symbols[at + 2], is_new[at], ids[at] = found
-            entries[0][at], entries[1][at] = mixture.entries
+            entries[:, at] = mixture.entries
             known = np.maximum(known, found[0])
 
             code -= span * start
             span *= size
-            narrow = span - MIN_RANGE >> 63
-            shifts = narrow & DIGIT_BITS
-            code = code << shifts | digits.take(cursors) & narrow
-            span <<= shifts
-            cursors -= narrow
-        mixer.learn(symbols[: steps + 2], is_new[:steps], [entry[:steps] for entry in entries])
-        cells, fresh = mixer.rows + symbols[2 : steps + 2], np.flatnonzero(is_new[:steps])
-        id_of[cells.take(fresh).astype(np.intp)] = ids.view(ID).take(fresh)
-        decoded[:, first:stop] = id_of.take(cells.T)
+            (narrow,) = (span < MIN_RANGE).nonzero()
+            places = cursors[narrow]
+            code[narrow] = code[narrow] << DIGIT_BITS | digits[places]
+            span[narrow] <<= DIGIT_BITS
+            cursors[narrow] = places + 1
+        mixer.learn(symbols[: steps + 2], is_new[:steps], entries[:, :steps])
+        cells = mixer.rows[:, None] + symbols[2 : steps + 2].T.copy()
+        fresh = np.flatnonzero(is_new[:steps])
+        id_of[mixer.rows.take(fresh % len(coded)) + symbols[2:].take(fresh)] = ids.take(fresh)
+        decoded[:, first:stop] = id_of.take(cells)
         symbols[:2] = symbols[steps : steps + 2]
 
     blocks = [lane[:count] for lane, (_, _, count, _) in zip(decoded, headers)]
@@ -310,14 +320,9 @@ def _digits(sums: np.ndarray) -> bytes:
     return np.frombuffer(total, ">u4").astype(ID).tobytes()
 
 
-def _by_lane(values: np.ndarray, dtype: type) -> np.ndarray:
-    """A stride's values lane after lane, so that each lane's tables are visited in one go."""
-    return values.T.astype(dtype, order="C").ravel()
-
-
 def _turned(matrix: np.ndarray) -> np.ndarray:
-    """The transpose as 32-bit integers, made a cache-sized strip at a time."""
-    turned = np.empty(matrix.shape[::-1], np.int32)
+    """The transpose, made a cache-sized strip at a time."""
+    turned = np.empty(matrix.shape[::-1], matrix.dtype)
     for at in range(0, len(turned), 64):
         turned[at : at + 64] = matrix[:, at : at + 64].copy().T
     return turned

@@ -26,7 +26,7 @@ from feedhouse.llm.tasks import for_python, once_per_worker, readable, slices
 from feedhouse.llm.tokenising import ID, TextEncoder, id_column, id_type, read_tokenizer
 
 # About so many blocks are coded side by side.
-LANES = 2048
+LANES = 4096
 ROW_GROUP_BYTES = 16 << 20
 
 SEGMENTS = (

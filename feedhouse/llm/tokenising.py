@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedhouse.llm.tasks import binary_of, bytes_of
-from feedhouse.llm.words import WHITESPACE, string_hashes
+from feedhouse.llm.words import GOLDEN, WHITESPACE
 
 ID = np.dtype("<u4")
 CACHED_WORDS = 1 << 20
@@ -84,7 +84,7 @@ class _WordCache:
         """The packed ids of words. The unknown ones are encoded, each once, and remembered."""
         numbered = words.dictionary_encode()
         words = numbered.dictionary
-        slots = (string_hashes(words) % len(self._entries)).view(np.int64)
+        slots = _slots(words, len(self._entries))
         entries = self._entries[slots]
         is_new = pc.not_equal(self._words.take(entries), words.cast(pa.large_binary()))
         known_ids, new_words = self._ids.take(entries), words.filter(is_new)
@@ -164,5 +164,17 @@ class TextEncoder:
         return pc.binary_join_element_wise(letters, marks, pa.scalar(b"", letters.type))
 
 
+def _slots(words: pa.Array, count: int) -> np.ndarray:
+    """A quick hash below ``count`` of each word's length and its first and last eight bytes."""
+    data, offsets = bytes_of(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    lengths = np.diff(offsets)
+    unused_bits = (64 - 8 * np.minimum(lengths, 8)).view(np.uint64)
+    head = (eights[offsets[:-1]] << unused_bits >> unused_bits) * GOLDEN
+    tail = eights[np.maximum(offsets[1:] - 8, offsets[:-1])] << unused_bits
+    mixed = ((head ^ head >> 32) + (tail ^ tail >> 29) + lengths.view(np.uint64)) * GOLDEN
+    return ((mixed >> 32) * np.uint64(count) >> 32).view(np.int64)
+
+
 def _is_plain(words: pa.Array) -> pa.Array:
     return pc.equal(pc.ascii_ltrim(pc.utf8_ltrim(words, LETTERS), MARKS), "")

@@ -10,7 +10,6 @@ from tokenizers import Tokenizer
 
 from feedhouse.llm import queries
 from feedhouse.llm.range_coder import (
-    BLOCK_IDS,
     MAX_BLOCK_IDS,
     MAX_VOCABULARY,
     DamagedBlock,
@@ -23,6 +22,8 @@ from tests.llm.samples import documents, in_order, odd_rows, prose, table_rows,
 from tests.support import rows_of
 from tests.support import settings as session_settings
 
+SAMPLE_IDS = 4096
+
 
 def stream(rows, name="word_bpe_49k.json"):
     """``(doc_id, start, n_tokens, ids)`` by encoding one document after the other."""
@@ -53,10 +54,10 @@ def test_each_order_of_context_pays_off_and_noise_costs_little():
     random = np.random.default_rng(0)
     few = random.choice(50_000, 16, replace=False)
     by_pair = [0, 1]  # The last two ids fix the next one; the last alone says next to nothing.
-    while len(by_pair) < BLOCK_IDS:
+    while len(by_pair) < SAMPLE_IDS:
         by_pair.append((by_pair[-1] + 11 * by_pair[-2]) % 13)
-    assert bits_per_id(few[random.integers(16, size=BLOCK_IDS)]) < 4.5
-    assert bits_per_id(np.resize(few, BLOCK_IDS)) < 0.5
+    assert bits_per_id(few[random.integers(16, size=SAMPLE_IDS)]) < 4.5
+    assert bits_per_id(np.resize(few, SAMPLE_IDS)) < 0.5
     assert bits_per_id(few[by_pair]) < 1
     assert bits_per_id(random.permutation(50_000)[:MAX_BLOCK_IDS]) < 16
     assert bits_per_id(np.zeros(MAX_BLOCK_IDS, int)) < 0.2
