@@ -57,8 +57,10 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, rising with the text's strength and ``PASS_MARK`` at the threshold."""
         odds = math.log(PASS_MARK / (1 - PASS_MARK))
-        margin = _strength(_grades(text), self.weights) - self.threshold
-        return 1 / (1 + F.exp(-margin - odds))
+        weights = self.weights
+        # One function, not two chained ones, which would each take a Python worker of their own.
+        measure = text_function(lambda texts: [_strengths(_grades(texts), weights)], "value double")
+        return 1 / (1 + F.exp(self.threshold - measure(text)["value"] - odds))
 
 
 def fit_on_preferences(
@@ -167,30 +169,22 @@ def _shares(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _grades(text: Column | str) -> Column:
-    """One byte per share of the text: how many of ``GRADES`` it exceeds."""
-
-    def grade(texts: pa.Array) -> list[pa.Array]:
-        grades = np.searchsorted(GRADES, _shares(texts)).astype(np.uint8)
-        return [binary_of(grades.ravel(), np.arange(len(texts) + 1) * N_SHARES)]
-
-    return text_function(grade, "grades binary")(text)["grades"]
+def _grades(texts: pa.Array) -> np.ndarray:
+    """One byte per text and share: how many of ``GRADES`` the share exceeds."""
+    return np.searchsorted(GRADES, _shares(texts)).astype(np.uint8)
 
 
 def _graded(documents: DataFrame) -> DataFrame:
-    graded = for_python(documents).select("doc_id", _grades("text").alias("grades"))
-    return materialize(graded, "quality-grades")
+    def grade(texts: pa.Array) -> list[pa.Array]:
+        return [binary_of(_grades(texts).ravel(), np.arange(len(texts) + 1) * N_SHARES)]
 
+    grades = text_function(grade, "grades binary")("text")["grades"].alias("grades")
+    return materialize(for_python(documents).select("doc_id", grades), "quality-grades")
 
-def _strength(grades: Column, weights: np.ndarray) -> Column:
-    gains = np.cumsum(np.pad(weights, ((0, 0), (1, 0))), axis=1)
 
-    @F.arrow_udf("double")
-    def strength(column: pa.Array) -> pa.Array:
-        sums = gains[np.arange(N_SHARES), bytes_of(column)[0].reshape(-1, N_SHARES)].sum(axis=1)
-        return pa.array(np.rint(sums * STRENGTH_STEPS) / STRENGTH_STEPS)
-
-    return strength(grades)
+def _strengths(grades: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    gains = np.cumsum(np.pad(weights, ((0, 0), (1, 0))), axis=1)
+    return np.rint(gains[np.arange(N_SHARES), grades].sum(axis=1) * STRENGTH_STEPS) / STRENGTH_STEPS
 
 
 def _collect(graded: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Table]:
@@ -210,7 +204,12 @@ def _bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray
 
 def _histogram(graded: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct strengths of all documents in rising order, and how often each occurs."""
-    strengths = graded.select(_strength(F.col("grades"), weights).alias("strength"))
+
+    @F.arrow_udf("double")
+    def strength(grades: pa.Array) -> pa.Array:
+        return pa.array(_strengths(bytes_of(grades)[0].reshape(-1, N_SHARES), weights))
+
+    strengths = graded.select(strength("grades").alias("strength"))
     table = strengths.groupBy("strength").count().toArrow().sort_by("strength")
     return table["strength"].to_numpy(), table["count"].to_numpy()
 
