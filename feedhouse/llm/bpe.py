@@ -31,6 +31,7 @@ from feedhouse.llm.tokenising import (
     read_tokenizer,
 )
 
+CACHED_WORDS = 1 << 20
 MAX_KNOWN_PAIRS = 160_000
 NO_TOKEN = -1
 _TO_LATIN_1 = {stand_in: byte for byte, stand_in in BYTE_STAND_INS.items()}
@@ -142,6 +143,7 @@ class Codec:
             tokenizer,
             lambda texts: [self._encode_one(text) for text in texts],
             lambda pieces: [self._pieces.encode(piece) for piece in pieces],
+            CACHED_WORDS,
         )
 
         # Without a decoder, the tokens' names are joined by spaces.

@@ -27,6 +27,7 @@ from feedhouse.llm.tokenising import ID, TextEncoder, id_column, id_type, read_t
 
 # About so many blocks are coded side by side.
 LANES = 4096
+CACHED_WORDS = 1 << 21
 ROW_GROUP_BYTES = 16 << 20
 
 SEGMENTS = (
@@ -181,4 +182,4 @@ def _library_encoder(definition: str) -> TextEncoder:
         tokenized = map(tokenizer.model.tokenize, pieces)
         return [struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) for tokens in tokenized]
 
-    return TextEncoder(tokenizer, encode, encode_pieces)
+    return TextEncoder(tokenizer, encode, encode_pieces, CACHED_WORDS)

@@ -13,7 +13,6 @@ from feedhouse.llm.tasks import binary_of, bytes_of
 from feedhouse.llm.words import GOLDEN, WHITESPACE
 
 ID = np.dtype("<u4")
-CACHED_WORDS = 1 << 20
 BYTES_PER_CACHED_VALUE = 24
 SLOTS_PER_WORD = 4
 
@@ -109,14 +108,14 @@ class TextEncoder:
     has been normalised and split. Two short cuts are taken where the tokenizer allows them:
 
     - One that marks word ends and drops white space encodes a word alike wherever it stands, so
-      only the words that are not in a bounded cache are encoded.
+      only the words that are not among the last ``cached`` ones are encoded.
     - If, moreover, it merely lower-cases a plain word and parts its letters from its punctuation,
       those two are looked up on their own and go straight to ``encode_pieces``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Encode, encode_pieces: Encode):
+    def __init__(self, tokenizer: Tokenizer, encode: Encode, encode_pieces: Encode, cached: int):
         self._encode, self._encode_pieces = encode, encode_pieces
-        self._cache = _WordCache(CACHED_WORDS)
+        self._cache = _WordCache(cached)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._by_word = (
             bool(getattr(tokenizer.model, "end_of_word_suffix", None))
@@ -130,7 +129,7 @@ class TextEncoder:
             and self._from_pieces(probes) == self._whole(probes)
         )
         if not self._by_piece:  # The probes may have left wrong ids behind.
-            self._cache = _WordCache(CACHED_WORDS)
+            self._cache = _WordCache(cached)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text and of the end."""

@@ -57,7 +57,7 @@ def test_endless_words_are_encoded_whole(both):
 
 @pytest.mark.parametrize("size, words, batches", [(1500, 900, 8), (12, 3, 300)])
 def test_a_full_or_crowded_word_cache_changes_nothing(monkeypatch, size, words, batches):
-    monkeypatch.setattr(tokenising, "CACHED_WORDS", size)
+    monkeypatch.setattr("feedhouse.llm.bpe.CACHED_WORDS", size)
     definition = read_tokenizer(tokenizer_file())
     codec, tokenizer = Codec(definition), Tokenizer.from_str(definition)
     for text in (f" {prose(seed, words)}" for seed in range(batches)):
