@@ -9,14 +9,15 @@ windows always meet:
 2. Each repeated anchor is given an *owner*, one of the stretches of text that hold it. The anchors
    along a copied passage have the same owner, so the passage travels to its shard in one piece.
 3. Each shard is suffix-sorted by :mod:`feedhouse.llm.induced_sort`. Among suffixes that share a
-   window's length, all but the earliest are repeats.
+   window's length, all but the earliest are repeats. Of identical pieces only the first is sorted.
 
 A very frequent anchor would flood its shard, so its pieces are salted over several. The windows
 that are first in their shard are then dealt again, now by the hash of the whole window, until no
-anchor is that frequent. Hashes only route text; every removal is decided by a suffix array.
+anchor is that frequent. Hashes only route text and never decide a removal.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
@@ -25,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -246,6 +248,25 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
+class _KnownPieces:
+    """The pieces of a shard so far, as many as fit. A copy of any other is left to the sort."""
+
+    def __init__(self, room: int):
+        self._pieces: set[bytes] = set()
+        self._room = room
+
+    def note(self, pieces: pa.Array) -> np.ndarray:
+        """Whether each piece is known already."""
+        known = np.zeros(len(pieces), bool)
+        for at, piece in enumerate(pieces.to_pylist()):
+            if piece in self._pieces:
+                known[at] = True
+            elif self._room > 0:
+                self._pieces.add(piece)
+                self._room -= sys.getsizeof(piece)
+        return known
+
+
 def _sort_shard(
     batches: Iterator[pa.RecordBatch], window: int, memory_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -255,10 +276,18 @@ def _sort_shard(
     """
     with closing(Spill(memory_bytes)) as spill:
         parts, length, previous = [], 0, np.full((len(PLACE), 1), -1)
+        known = _KnownPieces(memory_bytes // 4)
         for part in _parts(batches):
+            # A piece at the same place as the one before it comes from a repeated row.
             places = np.hstack([previous, [part[name].to_numpy() for name in PLACE]])
             new, previous = (places[:, 1:] != places[:, :-1]).any(axis=0), places[:, -1:]
-            if new.any():  # The other pieces come from repeated rows.
+            is_copy = known.note(part["bytes"])
+            copies = part.filter(new & is_copy)
+            ends = pc.add(copies["start"], pc.binary_length(copies["bytes"]))
+            spans = copies.select(PLACE).append_column("end", ends)
+            yield spans.append_column("bytes", pa.nulls(len(spans), pa.binary()))
+            new &= ~is_copy
+            if new.any():
                 data, offsets = bytes_of(part["bytes"].filter(new))
                 bounds, salted = length + offsets, np.asarray(part["salted"])[new]
                 table = np.array([*places[:, 1:][:, new], salted, bounds[:-1], bounds[1:]])
