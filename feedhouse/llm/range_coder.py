@@ -24,6 +24,7 @@ In place of branches, ``difference >> 31`` (or 63) is used as a mask that is all
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,22 +78,29 @@ class _Mixer:
     """The model of many blocks, which coder and decoder teach alike. The last axis is the lane.
 
     It works on *symbols*, which number a block's ids from 1 in order of first appearance. An entry
-    of orders 1 and 2 is four times the expected symbol plus how sure it is.
+    of orders 1 and 2 is four times the expected symbol plus how sure it is. A table has a row per
+    symbol or state, so the frequent ones of all lanes lie together in memory.
     """
 
     def __init__(self, lanes: int, steps: int, vocabulary: int):
-        lane = np.arange(lanes)
-        self.vocabulary = vocabulary
-        self.counts = np.zeros((lanes, steps + 3), np.int16)
-        self.below = np.zeros_like(self.counts)
-        self.up_to = self.below.ravel()[1:]
-        self.rows = lane * self.counts.shape[1]
-        self.followers = np.zeros(self.counts.size + lanes * PAIR_SLOTS, np.int16)
-        self.follower_rows = np.stack([self.rows, self.counts.size + lane * PAIR_SLOTS])
-        self.outcomes = np.tile(np.array(FIRST_OUTCOMES, np.int32)[:, None], lanes * N_STATES)
-        self.state_rows = lane * N_STATES
+        self.lanes, self.vocabulary = np.arange(lanes, dtype=np.int32), vocabulary
+        self.counts = np.zeros((steps + 2, lanes), np.int16)
+        self.bounds = np.zeros(self.counts.shape, np.int32)
+        self.followers = np.zeros((PAIR_SLOTS + steps + 2, lanes), np.int16)
+        self.outcomes = np.tile(np.array(FIRST_OUTCOMES, np.int32)[:, None], N_STATES * lanes)
         self.next_tally = 0
 
+    def cells(self, rows: np.ndarray, lanes: slice = slice(None)) -> np.ndarray:
+        """Where a flattened table has the given row of each lane."""
+        cells = rows.astype(np.int32)
+        cells *= len(self.lanes)
+        cells += self.lanes[lanes]
+        return cells.astype(np.intp)
+
+    def read(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each lane's value in its row of ``table``. Rows beyond the table give any value."""
+        return table.take(self.cells(rows), mode="clip")
+
     def prepare(self, step: int, known: np.ndarray) -> None:
         """Get ready for the stride that starts at ``step``, with so many symbols ``known``."""
         each = _quotient((1 << CHANCE_BITS) - 2 * MAX_VOCABULARY, sum(self.outcomes))
@@ -102,16 +110,19 @@ class _Mixer:
             # Order 0 changes ever more slowly. Symbols that come before the next tally count once.
             self.next_tally = max(2 * step, MIN_STRIDE)
             width = int(known.max()) + self.next_tally - step + 2
-            self.tallied = np.maximum(self.counts[:, :-1][:, :width], 1)
-            self.below[:, 1 : width + 1] = np.cumsum(self.tallied, axis=1, dtype=np.int16)
-            self.repeats = self.up_to.take(self.rows + known) - known
+            self.tallied = np.maximum(self.counts[:width], 1)
+            # A symbol's bounds are its own count in the upper half and all before it in the lower.
+            for lanes in _lane_groups(len(self.lanes)):
+                counts = self.tallied[:, lanes].astype(np.int32)
+                self.bounds[:width, lanes] = counts.cumsum(0, np.int32) - counts | counts << 16
+            last = self.read(self.bounds, known)
+            self.repeats = (last & 0xFFFF) + (last >> 16) - known
             self.symbol_at = None
 
     def predict(self, before_last: np.ndarray, last: np.ndarray, known: np.ndarray) -> _Mixture:
         """The mixture that follows two symbols."""
-        rows = self.follower_rows if last.ndim == 1 else self.follower_rows[:, None]
-        entries = self.followers.take(rows + _contexts(before_last, last))
-        weights = self.weights.take(self.state_rows + _states(entries), axis=1)
+        entries = self.read(self.followers, _contexts(before_last, last))
+        weights = self.weights.take(self.cells(_states(entries)), axis=1, mode="clip")
         new_start = (1 << CHANCE_BITS) - weights[2] * self.vocabulary
         unit = _quotient(new_start - weights[0] - weights[1], known + self.repeats)
         return _Mixture(entries, entries >> 2, weights[:2], unit, new_start, weights[2])
@@ -120,11 +131,11 @@ class _Mixer:
         self, mixture: _Mixture, symbols: np.ndarray, is_new: np.ndarray, ids: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's share. ``ids`` matter only for new symbols."""
-        cells = self.rows + symbols
-        start = mixture.unit * self.below.take(cells)
+        bounds = self.read(self.bounds, symbols)
+        start = mixture.unit * (bounds & 0xFFFF)
         passed = mixture.bonus * (mixture.expected < symbols)
         own = mixture.bonus * (mixture.expected == symbols)
-        size = mixture.unit * self.up_to.take(cells) - start + own[0] + own[1]
+        size = mixture.unit * (bounds >> 16) + own[0] + own[1]
         start += passed[0] + passed[1]
         new = is_new.astype(np.int32)
         start += (mixture.new_start + ids * mixture.new_unit - start) * new
@@ -134,46 +145,61 @@ class _Mixer:
     def find(self, mixture: _Mixture, targets: np.ndarray, known: np.ndarray) -> tuple:
         """The arguments for which :meth:`interval` holds the targets."""
         if self.symbol_at is None:
-            firsts = self.below[:, 1 : self.tallied.shape[1] + 1]
-            marks = np.zeros((len(firsts), int(firsts[:, -1].max()) + 1), np.int16)
-            self.slot_rows = np.arange(len(marks)) * marks.shape[1]
-            marks.ravel()[(firsts + self.slot_rows[:, None]).ravel()] = 1
-            self.symbol_at = np.cumsum(marks, axis=1, out=marks)
+            self.symbol_at = self._symbols_by_slot()
         expected, bonus = mixture.expected, mixture.bonus
-        beyond = targets - mixture.unit * self.below.take(self.rows + expected)
+        beyond = targets - mixture.unit * (self.read(self.bounds, expected) & 0xFFFF)
         # Where both orders expect the same symbol, their bonuses lie one after the other.
         beyond[0] -= bonus[1] * (expected[1] < expected[0])
         beyond[1] -= bonus[0] * (expected[0] <= expected[1])
         inside = np.minimum(beyond & ~(beyond >> 31), bonus)
-        slots = self.slot_rows + _quotient(targets - inside[0] - inside[1], mixture.unit)
+        slots = _quotient(targets - inside[0] - inside[1], mixture.unit)
         is_new = targets >= mixture.new_start
-        symbols = self.symbol_at.take(slots, mode="clip")
+        symbols = self.read(self.symbol_at, slots * ~is_new)
         symbols += (known + 1 - symbols) * is_new
         return symbols, is_new, _quotient(targets - mixture.new_start, mixture.new_unit)
 
+    def _symbols_by_slot(self) -> np.ndarray:
+        """A table that lists each lane's symbols in order, each as often as it was tallied."""
+        ends = self.bounds[: len(self.tallied)].astype(np.int16) + self.tallied
+        marks = np.zeros((int(ends[-1].max()) + 1, len(self.lanes)), np.int16)
+        for row in ends:
+            marks.ravel()[self.cells(row)] = 1
+        for above, row in pairwise(marks):
+            row += above
+        return marks
+
     def learn(self, symbols: np.ndarray, is_new: np.ndarray, entries: np.ndarray) -> None:
         """Adapt to a stride of ``symbols``, given with the two before it and what was expected."""
+        for lanes in _lane_groups(len(self.lanes)):
+            parts = (np.ascontiguousarray(part[..., lanes]) for part in (symbols, is_new, entries))
+            self._learn(lanes, *parts)
+
+    def _learn(
+        self, lanes: slice, symbols: np.ndarray, is_new: np.ndarray, entries: np.ndarray
+    ) -> None:
         # A hit makes an entry surer and a miss less sure; an unsure one gives way.
         hit, sureness = entries >> 2 == symbols[2:], entries & 3
         updated = entries + ((hit & (sureness < 3)).view(np.int8) - (~hit).view(np.int8))
         updated += (4 * symbols[2:] + 1 - updated) * (~hit & (sureness < 2))
+        cells = self.cells(_contexts(symbols[:-2], symbols[1:-1]), lanes)
+        self.followers.ravel()[cells.ravel()] = updated.ravel()
+        np.add.at(self.counts.ravel(), self.cells(symbols[2:], lanes).ravel(), np.int16(1))
+
         outcomes = np.maximum(hit[1] * np.int8(2), hit[0]) + is_new * np.int8(NEW)
-        cells = outcomes * np.intp(self.outcomes.shape[1]) + self.state_rows + _states(entries)
-        seen = np.bincount(cells.ravel(), minlength=self.outcomes.size).astype(np.int32)
-        self.outcomes += OUTCOME_WEIGHT * seen.reshape(self.outcomes.shape) - (self.outcomes >> 3)
+        held = self.outcomes.reshape(-1, len(self.lanes))[:, lanes]
+        places = np.arange(held.shape[1], dtype=np.int16)
+        cells = (outcomes * np.int8(N_STATES) + _states(entries)) * len(places) + places
+        seen = np.bincount(cells.ravel(), minlength=held.size).astype(np.int32)
+        held += OUTCOME_WEIGHT * seen.reshape(held.shape) - (held >> 3)
+
 
-        # A few lanes at a time, so that their tables stay in the processor's cache.
-        for at in range(0, len(self.rows), LANES_IN_CACHE):
-            lanes = slice(at, at + LANES_IN_CACHE)
-            own = symbols[:, lanes].T.copy()
-            cells = self.follower_rows[:, lanes, None] + _contexts(own[:, :-2], own[:, 1:-1])
-            self.followers[cells.ravel()] = updated[..., lanes].swapaxes(1, 2).ravel()
-            cells = self.rows[lanes, None] + own[:, 2:]
-            np.add.at(self.counts.ravel(), cells.ravel(), np.int16(1))
+def _lane_groups(lanes: int) -> list[slice]:
+    """Runs of so few lanes that their tables stay in the processor's cache."""
+    return [slice(at, at + LANES_IN_CACHE) for at in range(0, lanes, LANES_IN_CACHE)]
 
 
 def _contexts(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return np.array([last, before_last * 1237 + last & PAIR_SLOTS - 1])
+    return np.array([last + PAIR_SLOTS, before_last * 1237 + last & PAIR_SLOTS - 1])
 
 
 def _states(entries: np.ndarray) -> np.ndarray:
@@ -225,8 +251,7 @@ def encode_blocks(
     if not blocks:
         return []
     starts, sizes = intervals = np.empty((2, block_ids, len(blocks)), np.int32)
-    for at in range(0, len(blocks), LANES_IN_CACHE):
-        group = slice(at, at + LANES_IN_CACHE)
+    for group in _lane_groups(len(blocks)):
         intervals[..., group] = _intervals(blocks[group], vocabulary, block_ids)
 
     # What is added to the range's lower end between two shifts is summed in a cell of its own.
@@ -244,10 +269,10 @@ def encode_blocks(
         span <<= narrow & DIGIT_BITS
 
     coded, counts = [], cursors // len(blocks) + 1
-    for block, cells, count in zip(blocks, sums[: counts.max()].T, counts):
+    for block, cells, count in zip(blocks, _turned(sums[: counts.max()]), counts):
         checksum = zlib.crc32(np.ascontiguousarray(block, ID))
         body = struct.pack(HEADER, MAGIC, vocabulary, block_ids, len(block), checksum)
-        body += _digits(cells[:count].copy())
+        body += _digits(cells[:count])
         coded.append(zlib.crc32(body).to_bytes(4, "little") + body)
     return coded
 
@@ -260,17 +285,20 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     if len({header[:2] for header in headers}) > 1:
         raise DamagedBlock("Blocks of different vocabularies or lengths are mixed.")
     vocabulary, block_ids = headers[0][:2]
-    payloads = [block[HEADER_END:] for block in coded]
-    digits = np.frombuffer(b"".join(payloads), ID)
-    cursors = np.cumsum([0, *map(len, payloads[:-1])]) // 4 + 2
-    code = digits[cursors - 2].astype(np.int64) << DIGIT_BITS | digits[cursors - 1]
+    digits = np.zeros((len(coded), (max(map(len, coded)) - HEADER_END) // 4), ID)
+    for row, block in zip(digits, coded):
+        row[: (len(block) - HEADER_END) // 4] = np.frombuffer(block, ID, offset=HEADER_END)
+    digits = _turned(digits)
+    cursors = 2 * len(coded) + np.arange(len(coded))
+    code = digits[0].astype(np.int64) << DIGIT_BITS | digits[1]
     span = np.full(len(coded), FULL_RANGE)
 
     mixer = _Mixer(len(coded), block_ids, vocabulary)
     stride = (MAX_STRIDE + 2, len(coded))
     symbols, entries = np.zeros(stride, np.int16), np.zeros((2, *stride), np.int16)
-    is_new, ids, known = np.zeros(stride, bool), np.zeros(stride, np.int32), symbols[0].copy()
-    id_of, decoded = np.zeros(mixer.counts.size, ID), np.empty((len(coded), block_ids), ID)
+    is_new, known = np.zeros(stride, bool), symbols[0].copy()
+    # The symbol at each place, or where it is new, the complement of its id.
+    decoded = np.empty((block_ids, len(coded)), np.int32)
     for first, stop in _strides(block_ids):
         mixer.prepare(first, known)
         steps = stop - first
@@ -281,30 +309,36 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
             targets += code - targets * span >> 63
             found = mixer.find(mixture, targets.astype(np.int32), known)
             start, size = mixer.interval(mixture, *found)
-            symbols[at + 2], is_new[at], ids[at] = found
+            symbols[at + 2], is_new[at], ids = found
+            decoded[first + at] = found[0] + (~ids - found[0]) * found[1]
             entries[:, at] = mixture.entries
             known = np.maximum(known, found[0])
 
             code -= span * start
             span *= size
-            (narrow,) = (span < MIN_RANGE).nonzero()
-            places = cursors[narrow]
-            code[narrow] = code[narrow] << DIGIT_BITS | digits[places]
-            span[narrow] <<= DIGIT_BITS
-            cursors[narrow] = places + 1
+            narrow = span - MIN_RANGE >> 63
+            shifts = narrow & DIGIT_BITS
+            span <<= shifts
+            code <<= shifts
+            code |= digits.take(cursors, mode="clip") & narrow
+            cursors += narrow & len(coded)
         mixer.learn(symbols[: steps + 2], is_new[:steps], entries[:, :steps])
-        cells = mixer.rows[:, None] + symbols[2 : steps + 2].T.copy()
-        fresh = np.flatnonzero(is_new[:steps])
-        id_of[mixer.rows.take(fresh % len(coded)) + symbols[2:].take(fresh)] = ids.take(fresh)
-        decoded[:, first:stop] = id_of.take(cells)
         symbols[:2] = symbols[steps : steps + 2]
 
-    blocks = [lane[:count] for lane, (_, _, count, _) in zip(decoded, headers)]
+    blocks = [_ids_of(lane[:count]) for lane, (_, _, count, _) in zip(_turned(decoded), headers)]
     if any(zlib.crc32(block) != header[-1] for block, header in zip(blocks, headers)):
         raise DamagedBlock("The decoded ids do not match their checksum.")
     return blocks
 
 
+def _ids_of(decoded: np.ndarray) -> np.ndarray:
+    (firsts,) = (decoded < 0).nonzero()
+    id_of = np.append(np.int32(0), ~decoded[firsts])
+    ids = id_of.take(np.maximum(decoded, 0), mode="clip")
+    ids[firsts] = id_of[1:]
+    return ids.astype(ID)
+
+
 def _checked_header(block: bytes) -> tuple[int, int, int, int]:
     whole = len(block) >= HEADER_END + 8 and block[4:8] == MAGIC
     if not whole or zlib.crc32(block[4:]) != int.from_bytes(block[:4], "little"):
