@@ -20,6 +20,7 @@ SLOTS_PER_WORD = 4
 # the characters from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 BYTE_STAND_INS = {byte: 0x100 + turn for turn, byte in enumerate(_HIDDEN_BYTES)}
+_SPELLING = [BYTE_STAND_INS.get(byte, byte) for byte in range(256)]
 
 # A plain word is Latin-1 letters and then punctuation.
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -154,8 +155,11 @@ class TextEncoder:
 
     def _from_pieces(self, words: pa.Array) -> pa.Array:
         def encode(pieces: pa.Array) -> pa.Array:
-            raw = pieces.cast(pa.binary()).to_numpy(False)
-            spelled = [piece.decode("latin-1").translate(BYTE_STAND_INS) for piece in raw]
+            # ASCII letters and marks stand for themselves.
+            spelled = [
+                piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SPELLING)
+                for piece in pieces.to_numpy(False).tolist()
+            ]
             return pa.array(self._encode_pieces(spelled), pa.large_binary())
 
         pieces = pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), pc.utf8_ltrim(words, LETTERS)
