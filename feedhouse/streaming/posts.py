@@ -25,6 +25,9 @@ LABEL_FAILURES = schemas.schema(
     **dict.fromkeys(LABEL_ERRORS, schemas.LONG),
     failure_share=schemas.DOUBLE,
 )
+LABEL_TALLIES = schemas.schema(
+    schemas.without(LABEL_FAILURES, "failure_share"), post_id=schemas.LONG
+)
 SPLIT_POSTS = schemas.schema(
     post_id=schemas.LONG,
     account_id=schemas.LONG,
@@ -109,23 +112,30 @@ def monitor_labels(
     warehouse: Warehouse,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep :func:`label_failures` current, counting in Spark's state store.
+    """Keep :func:`label_failures` current.
 
-    The state also holds every ``post_id`` seen, to ignore replays however late they come.
+    Spark's state store holds every ``post_id`` seen, to ignore replays however late they come. The
+    new posts are judged as a batch, where a hot account's join to its labels can be split, and
+    leave one tally per day and account. The days that a delivery touches are then summed afresh.
     """
-    posts = (
+    table = label_failures(warehouse)
+    tallies = warehouse.table("label_tallies", LABEL_TALLIES, "post_id", sectioned_by="batch_day")
+
+    def load(batch: DataFrame) -> None:
+        judged = parse_replies(batch, accounts, labels).groupBy(*table.key)
+        errors = [F.count_if(F.col("label_error") == name).alias(name) for name in LABEL_ERRORS]
+        # A tally is keyed by its first post, so a repeated attempt replaces it.
+        first = F.min("post_id").alias("post_id")
+        tallies.change(judged.agg(first, F.count("*").alias("post_count"), *errors))
+
+        touched = tallies.read_groups(batch.select(*table.key).distinct()).groupBy(*table.key)
+        sums = touched.agg(*[F.sum(name).alias(name) for name in ("post_count", *LABEL_ERRORS)])
+        share = sum(map(F.col, LABEL_ERRORS)) / F.col("post_count")
+        table.change(sums.withColumn("failure_share", share))
+
+    new_posts = (
         feed.dropna(subset=["updated_at", "account_id"])
         .select("post_id", "account_id", "label_reply", F.to_date("updated_at").alias("batch_day"))
         .dropDuplicates(["post_id"])
     )
-    error = F.col("label_error")
-    counts = (
-        parse_replies(posts, accounts, labels)
-        .groupBy("batch_day", "account_id")
-        .agg(
-            F.count("*").alias("post_count"),
-            *[F.count_if(error == name).alias(name) for name in LABEL_ERRORS],
-            (F.count(error) / F.count("*")).alias("failure_share"),
-        )
-    )
-    return start("label-failures", counts, warehouse, label_failures(warehouse).change, trigger)
+    return start("label-tallies", new_posts, warehouse, load, trigger)

@@ -13,7 +13,7 @@ from feedhouse.storage.table import Table
 from feedhouse.streaming import exports, instagram, posts, read_inbox
 from tests import samples
 from tests.samples import NEXT_RUN, RUN, TOKEN, attempt, export, series
-from tests.support import frame, rows_of, written_text
+from tests.support import frame, rows_of, settings, written_text
 
 EARLY, LATE = datetime(2020, 1, 1), datetime(2026, 1, 2)
 
@@ -141,6 +141,27 @@ def test_late_and_replayed_label_failures(spark, deliver, accounts, warehouse):
     ]
 
 
+def test_label_failures_count_once_after_a_half_written_delivery_without_broadcasts(
+    spark, deliver, accounts, warehouse, monkeypatch
+):
+    table, commit = posts.label_failures(warehouse), Table._commit
+
+    def full_disk(self, *write):
+        if self.path == table.path:
+            raise OSError("No space left.")
+        commit(self, *write)
+
+    labels = frame(spark, "label_options", samples.LABELS)
+    job = partial(posts.monitor_labels, accounts=accounts, labels=labels)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_commit", full_disk)
+        deliver(job, "post_feed", [post(2), post(3, label_reply="?")])
+    good = '{"format_id": 1, "content_pillar_id": 1, "strategy_pillar_id": 1}'
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(job, "post_feed", [post(1, label_reply=good), post(2), post(4)])
+    assert rows_of(table.read()) == [(LATE.date(), 1, 4, 2, 1, 0, 0.75)]
+
+
 def test_instagram_replies_pair_up_and_a_late_attempt_can_overturn_them(
     deliver, accounts, warehouse
 ):
