@@ -11,7 +11,8 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -32,6 +33,7 @@ SLACK = 1.5
 
 Place = Callable[[pa.ChunkedArray], np.ndarray]
 _STEP = schemas.schema(cell=schemas.STRING, probes=schemas.LONG, is_home=schemas.BOOLEAN)
+_STOP = schemas.schema(cell=schemas.STRING, seats=ArrayType(schemas.INT))
 _CENTRES = "cell string, block long, fan_out long, key string, vector array<double>, size long"
 
 
@@ -53,7 +55,8 @@ def split_cells(
         stayed, moved = _step_down(points, centres, partial(_move, place=place), outcome)
         points, fineness = moved.dropna(subset="key").drop("margins"), LATER_SPLIT_FINENESS
         settled.append(stayed)
-        levels.append(_with_margins(centres, moved))
+        centres = _with_bundles(_with_margins(centres, moved), points, cell_size)
+        levels.append(materialize(centres, "cell-margins"))
     return union_all([*settled, points]), levels
 
 
@@ -123,22 +126,28 @@ def _reduce_blocks(rows: DataFrame, place: Place) -> DataFrame:
     return blocks.applyInArrow(lambda block: _fit_centres(block, place), _CENTRES)
 
 
-def cells_in_reach(queries: DataFrame, levels: list[DataFrame], place: Place) -> DataFrame:
-    """One row per query and final cell that may hold a position within the query's ``reach``.
+def bundles_in_reach(queries: DataFrame, levels: list[DataFrame], place: Place) -> DataFrame:
+    """One row per query and bundle of final cells that may hold a position within its ``reach``.
 
+    ``cell`` names the bundle and ``seats`` the cells to search in it, never the query's ``home``.
     ``queries`` enter with the ``cell`` they had before :func:`split_cells`. Those whose cell was
     never split have nowhere else to look and give no rows.
     """
-    opened_schema = schemas.schema(queries.schema, children=ArrayType(schemas.STRING))
-    open_children = partial(_open, place=place)
+    outcome = schemas.schema(schemas.without(queries.schema, "cell"), stops=ArrayType(_STOP))
     visits = []
     for centres in levels:
-        arrived, opened = _step_down(queries, centres, open_children, opened_schema)
+        arrived, opened = _step_down(queries, centres, partial(_open, place=place), outcome)
         visits.append(arrived)
-        queries = opened.withColumn("cell", F.explode("children")).drop("children")
+        queries = opened.select("*", F.inline("stops")).drop("stops")
     return union_all([*visits[1:], queries])
 
 
+def in_bundles(points: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The points of split cells, with their bundle as ``cell`` and their own cell's ``seat``."""
+    seats = [centres.select(F.col("child").alias("cell"), "bundle", "seat") for centres in levels]
+    return points.join(union_all(seats), "cell").drop("cell").withColumnRenamed("bundle", "cell")
+
+
 def _step_down(
     rows: DataFrame,
     centres: DataFrame,
@@ -161,7 +170,24 @@ def _with_margins(centres: DataFrame, moved: DataFrame) -> DataFrame:
         .groupBy("child")
         .agg(in_order["margin"].alias("margins"))
     )
-    return materialize(centres.join(margins, "child", "left"), "cell-margins")
+    return centres.join(margins, "child", "left")
+
+
+def _with_bundles(centres: DataFrame, points: DataFrame, cell_size: int) -> DataFrame:
+    """``centres`` with the ``bundle`` that each child is searched in, and its ``seat`` there.
+
+    Small cells prune well, but a query would have to travel to each. So final siblings are packed
+    into bundles of about ``cell_size`` candidates, and never twice that. A child that is going to
+    be split stays alone under its own name.
+    """
+    sizes = _cell_sizes(points).withColumnRenamed("cell", "child")
+    siblings = Window.partitionBy("cell").orderBy("child")
+    is_final = F.col("count") <= cell_size
+    before = F.sum(F.when(is_final, F.col("count"))).over(siblings) - F.col("count")
+    packed = F.concat_ws("+", "cell", F.floor(before / cell_size))
+    bundle = F.when(is_final, packed).otherwise(F.col("child"))
+    sized = centres.join(sizes, "child", "left").fillna({"count": 0})
+    return sized.withColumns({"bundle": bundle, "seat": F.row_number().over(siblings)})
 
 
 def _gaps(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -243,7 +269,7 @@ def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
 
 
 def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
-    """The queries with the ``children`` in their reach.
+    """The queries with their ``stops``: the children in their reach, bundle by bundle.
 
     A child's candidates lie at least their margin beyond the plane halfway between its centre and
     the query's nearest centre.
@@ -260,5 +286,20 @@ def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     slope = 2 * apart[nearest] + _tolerance(centres)
     reach = queries["reach"].to_numpy()[:, None]
     within = ~((lead + margins.T[nearest]) / slope > reach)
-    names = children["child"].take(within.nonzero()[1])
-    return queries.append_column("children", lists_of(names, within.sum(axis=1)))
+    homes = pc.index_in(queries["home"], children["child"].combine_chunks()).fill_null(-1)
+    within &= homes.to_numpy()[:, None] != np.arange(len(children))
+    return queries.append_column("stops", _stops(within, children))
+
+
+def _stops(within: np.ndarray, children: pa.Table) -> pa.ListArray:
+    """For each row of a mask over ``children``, the bundles of those chosen and their seats."""
+    bundles = children["bundle"].combine_chunks().dictionary_encode()
+    numbers = bundles.indices.to_numpy()
+    by_bundle = numbers.argsort()
+    rows, places = within[:, by_bundle].nonzero()
+    chosen = by_bundle[places]
+    firsts = np.flatnonzero(np.diff(rows * len(children) + numbers[chosen], prepend=-1))
+    seats = lists_of(children["seat"].take(chosen), np.diff(firsts, append=len(chosen)))
+    names = bundles.dictionary.take(numbers[chosen[firsts]])
+    stops = pa.StructArray.from_arrays([names, seats], _STOP.names)
+    return lists_of(stops, np.bincount(rows[firsts], minlength=len(within)))

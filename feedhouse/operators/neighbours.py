@@ -5,11 +5,13 @@
 2. Groups with many candidates are split into cells of nearby vectors (see ``cells``).
 3. Each query searches its own cell. Its k-th distance there bounds how far it has to look.
 4. It then visits only the cells within that reach, and the best of all its visits are kept.
+   Sibling cells are bundled, and a query's vector is sent once to a bundle, not to each cell.
 
 Step 4 is exact, but reaches ever more cells where vectors have no structure. The approximate
 search replaces steps 3 and 4 by a fixed number of visits per query, so its cost is linear.
 
-A task holds one cell and one block of queries, and emits at most k neighbours per query.
+A task holds one cell or bundle and one block of queries, and emits at most k neighbours per query
+and cell.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,7 +29,7 @@ from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of, unit_rows
 from feedhouse.functions.keys import fingerprint, group_key
 from feedhouse.functions.vectors import is_zero
-from feedhouse.operators.cells import Place, cells_in_reach, probe_cells, split_cells
+from feedhouse.operators.cells import Place, bundles_in_reach, in_bundles, probe_cells, split_cells
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.partitioning import attach, map_blocks, spread
 from feedhouse.operators.ranking import first_rows
@@ -153,7 +155,7 @@ def _visit(
         distance=ArrayType(schemas.DOUBLE),
         neighbour_id=ArrayType(candidates.schema["id"].dataType),
     )
-    candidates = candidates.select("cell", "id", "family", "vector")
+    candidates = candidates.drop("key", "root", "probes", "is_home")
     blocks = {"key": "cell", "salt": "key", "block_rows": block_rows}
     lists = map_blocks(visitors, candidates, work, found, **blocks)
     return lists.select(*keep, F.arrays_zip(*HIT).alias("hits"))
@@ -163,7 +165,7 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
     points, levels = split_cells(points, metric.place, search.cell_size)
     candidates = points.filter(F.col("id").isNotNull())
     queries = points.filter(F.col("id").isNull()).drop("id")
-    near, far = (partial(work, k=k, metric=metric) for work in (_search_cell, _search_far_cell))
+    near, far = (partial(work, k=k, metric=metric) for work in (_search_cell, _search_bundle))
 
     unlimited = queries.withColumn("limit", F.lit(UNLIMITED))
     if not levels:
@@ -179,9 +181,8 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
         .withColumns({"home": F.col("cell"), "cell": F.col("root")})
         .drop("root", "hits")
     )
-    visits = cells_in_reach(travellers, levels, metric.place)
-    visits = visits.filter(F.col("cell") != F.col("home")).drop("home", "reach")
-    abroad = _visit(visits, candidates, far, FAR_BLOCK_ROWS, "key")
+    visits = bundles_in_reach(travellers, levels, metric.place).drop("home", "reach")
+    abroad = _visit(visits, in_bundles(candidates, levels), far, FAR_BLOCK_ROWS, "key")
     abroad = (
         first_rows(abroad.select("key", F.inline("hits")), ["key"], HIT, k)
         .groupBy("key")
@@ -225,6 +226,18 @@ def _strips(queries: int, candidates: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, queries, step)]
 
 
+def _search_bundle(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Search each cell of a bundle for the queries that list its seat."""
+    seats, held = queries["seats"].combine_chunks(), candidates["seat"].to_numpy()
+    visitors, wanted = pc.list_parent_indices(seats).to_numpy(), seats.flatten().to_numpy()
+    queries = queries.drop_columns("seats").combine_chunks()
+    cells = (
+        (queries.take(visitors[wanted == seat]), candidates.filter(held == seat))
+        for seat in np.unique(wanted)
+    )
+    return pa.concat_tables(_search_far_cell(*cell, k, metric) for cell in cells)
+
+
 def _search_far_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Most visitors find nothing, so a quick pass in single precision sends those away first."""
     hopeful = np.zeros(len(queries), bool)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import unit_rows
 from feedhouse.operators import similarity
-from feedhouse.operators.cells import probe_cells, split_cells
+from feedhouse.operators.cells import bundles_in_reach, in_bundles, probe_cells, split_cells
 from feedhouse.operators.graphs import connected_components, spread_labels
 from feedhouse.operators.neighbours import APPROXIMATE, EUCLIDEAN, Search, nearest
 from feedhouse.queries import labels, sql
@@ -99,6 +99,22 @@ def test_cells_stay_bounded_when_no_centre_can_tell_the_points_apart(spark):
     assert sum(sizes) == 500 and max(sizes) <= 50
 
 
+def test_a_query_that_reaches_every_cell_travels_once_per_bounded_bundle(spark):
+    vectors = np.random.default_rng(0).normal(size=(1000, 16)).tolist()
+    rows = [("all", str(row), row, vector) for row, vector in enumerate(vectors)]
+    points = frame(spark, "cell string, key string, id long, vector array<float>", rows)
+    placed, levels = split_cells(points, unit_rows, 200)
+    seat_of = {row.id: (row.cell, row.seat) for row in in_bundles(placed, levels).collect()}
+    sizes, seats = Counter(bundle for bundle, _ in seat_of.values()), set(seat_of.values())
+    assert sizes.total() == 1000 and max(sizes.values()) < 400 and len(seats) >= 10 * len(sizes)
+
+    start = {"home": F.col("cell"), "cell": F.lit("all"), "reach": F.lit(1e9)}
+    visits = bundles_in_reach(placed.withColumns(start), levels, unit_rows).collect()
+    assert len(visits) <= 1000 * len(sizes)
+    searched = sorted((row.id, (row.cell, seat)) for row in visits for seat in row.seats)
+    assert searched == sorted((n, seat) for n, home in seat_of.items() for seat in seats - {home})
+
+
 @pytest.mark.parametrize("clustered", [True, False])
 def test_the_shorter_search_finds_nine_in_ten_neighbours(spark, medium_data, clustered):
     vectors = brute_force.embedded_posts(medium_data)[1]
