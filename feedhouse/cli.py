@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         models.add_argument("--stand-in-models", action="store_true", help="for dry runs only")
         own.add_argument("--embedding-model", default="nomic-embed-text")
         own.add_argument("--chat-model", default="qwen2.5:7b")
-        own.add_argument("--approximate-context", action="store_true", help="for huge accounts")
+        own.add_argument("--approximate-context", action="store_true", help="probe cells first")
     syncing.add_argument("--drop-folder", help="read these files, not the recorded input tables")
     syncing.add_argument("--fetch-instagram", action="store_true", help="needs --drop-folder")
     for own in (migrating, adopting, publishing):

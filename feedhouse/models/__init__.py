@@ -28,8 +28,8 @@ Completer = Callable[[Sequence[Prompt], float], Sequence[str | None]]
 class Models:
     """The models of a load. Without ``embed``, posts must bring an ``embedding`` of their own.
 
-    Without ``exact_context``, the similar posts shown to the label model may be near misses, which
-    is far cheaper for accounts with millions of posts in one batch.
+    Without ``exact_context``, the similar posts shown to the label model are found by probing small
+    cells first. They are the same posts; only the cost differs.
     """
 
     complete: Completer

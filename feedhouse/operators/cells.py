@@ -61,25 +61,36 @@ def split_cells(
 
 
 def probe_cells(
-    points: DataFrame, place: Place, probes: int, probed_size: int, cell_size: int
+    points: DataFrame,
+    place: Place,
+    probes: int,
+    probed_size: int,
+    cell_size: int,
+    levels: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Put each candidate into its nearest cell and each query into its ``probes`` nearest.
 
     ``points`` are as for :func:`split_cells`. Cells hold about ``probed_size`` candidates where one
     split can make them so small, and never more than ``cell_size``. A query shares its budget among
     the branches that it follows, so it ends up in no more than ``probes`` cells however deep they
-    lie. ``is_home`` marks its row in the nearest.
+    lie. ``is_home`` marks its row in the nearest. The centres of each level of splits are appended
+    to ``levels``, if given, so that :func:`bundles_in_reach` can find what the probes left out.
     """
     points = points.withColumns({"probes": F.lit(probes).cast("long"), "is_home": F.lit(True)})
-    outcome = schemas.schema(schemas.without(points.schema, *_STEP.names), steps=ArrayType(_STEP))
+    carried = schemas.without(points.schema, *_STEP.names)
+    outcome = schemas.schema(carried, steps=ArrayType(_STEP), margins=ArrayType(schemas.DOUBLE))
     choose = partial(_choose_children, place=place, cell_size=cell_size)
     settled, limit = [], min(SLACK * probed_size, cell_size)
     largest = _largest_cell(points)
     while largest > limit:
         centres = _fit_level(points, place, limit, probed_size, largest)
         stayed, moved = _step_down(points, centres, choose, outcome)
-        points, limit = moved.select("*", F.inline("steps")).drop("steps"), cell_size
+        moved = moved.select("*", F.inline("steps")).drop("steps")
+        points, limit = moved.dropna(subset="key").drop("margins"), cell_size
         settled.append(stayed)
+        if levels is not None:
+            centres = _with_bundles(_with_margins(centres, moved), points, cell_size)
+            levels.append(materialize(centres, "cell-margins"))
         if largest > limit:  # No child can be larger than its parent.
             largest = _largest_cell(points)
     return union_all([*settled, points])
@@ -129,9 +140,9 @@ def _reduce_blocks(rows: DataFrame, place: Place) -> DataFrame:
 def bundles_in_reach(queries: DataFrame, levels: list[DataFrame], place: Place) -> DataFrame:
     """One row per query and bundle of final cells that may hold a position within its ``reach``.
 
-    ``cell`` names the bundle and ``seats`` the cells to search in it, never the query's ``home``.
-    ``queries`` enter with the ``cell`` they had before :func:`split_cells`. Those whose cell was
-    never split have nowhere else to look and give no rows.
+    ``cell`` names the bundle and ``seats`` the cells to search in it, never the query's ``home``
+    nor those in its ``probed``, if it has that column. ``queries`` enter with the ``cell`` they had
+    before the splits. Those whose cell was never split have nowhere else to look and give no rows.
     """
     outcome = schemas.schema(schemas.without(queries.schema, "cell"), stops=ArrayType(_STOP))
     visits = []
@@ -234,11 +245,13 @@ def _choose_children(
 ) -> pa.Table:
     """The points with their ``steps``: nearest child first, for as long as their probes last.
 
-    A final cell takes one probe, and one that is going to be split takes half of those left.
+    A final cell takes one probe, and one that is going to be split takes half of those left. Rows
+    of ``margins`` follow as in :func:`_move`, each with one step to its child.
     """
     points, children = points.sort_by("key"), children.sort_by("child")
     left = np.where(points["id"].is_valid().to_numpy(), 1, points["probes"].to_numpy())
-    nearest = _noisy_gaps(points, children, place)[1].argsort(axis=1)[:, : left.max()]
+    gaps, noisy = _noisy_gaps(points, children, place)
+    nearest = noisy.argsort(axis=1)[:, : left.max()]
     shares = np.zeros_like(nearest)
     for rank, crowded in enumerate(children["size"].to_numpy()[nearest.T] > cell_size):
         shares[:, rank] = np.where(crowded, (left + 1) // 2, np.minimum(left, 1))
@@ -247,7 +260,12 @@ def _choose_children(
     names = children["child"].combine_chunks().take(nearest[rows, ranks])
     is_home = points["is_home"].to_numpy()[rows] & (ranks == 0)
     steps = pa.StructArray.from_arrays([names, shares[rows, ranks], is_home], _STEP.names)
-    return points.append_column("steps", lists_of(steps, np.count_nonzero(shares, axis=1)))
+    moved = points.append_column("steps", lists_of(steps, np.count_nonzero(shares, axis=1)))
+
+    measured = _measure_margins(points, children, gaps, nearest[:, 0])
+    to_child = pa.array([[{"cell": name}] for name in measured["cell"].to_pylist()], moved[-1].type)
+    measured = measured.append_column("steps", to_child)
+    return pa.concat_tables([moved, measured], promote_options="default")
 
 
 def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
@@ -259,13 +277,18 @@ def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     gaps, noisy = _noisy_gaps(points, children, place)
     nearest = noisy.argmin(axis=1)
     moved = points.drop_columns("cell").append_column("cell", children["child"].take(nearest))
+    measured = _measure_margins(points, children, gaps, nearest)
+    return pa.concat_tables([moved, measured], promote_options="default")
 
+
+def _measure_margins(
+    points: pa.Table, children: pa.Table, gaps: np.ndarray, nearest: np.ndarray
+) -> pa.Table:
     is_candidate = points["id"].is_valid().to_numpy()
     filled = np.unique(nearest[is_candidate])
     leads = gaps - np.take_along_axis(gaps, nearest[:, None], axis=1)
     margins = [leads[is_candidate & (nearest == child)].min(axis=0) for child in filled]
-    measured = pa.table({"cell": children["child"].take(filled), "margins": margins})
-    return pa.concat_tables([moved, measured], promote_options="default")
+    return pa.table({"cell": children["child"].take(filled), "margins": margins})
 
 
 def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
@@ -286,8 +309,13 @@ def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     slope = 2 * apart[nearest] + _tolerance(centres)
     reach = queries["reach"].to_numpy()[:, None]
     within = ~((lead + margins.T[nearest]) / slope > reach)
-    homes = pc.index_in(queries["home"], children["child"].combine_chunks()).fill_null(-1)
+    names = children["child"].combine_chunks()
+    homes = pc.index_in(queries["home"], names).fill_null(-1)
     within &= homes.to_numpy()[:, None] != np.arange(len(children))
+    if "probed" in queries.column_names:
+        probed = queries["probed"].combine_chunks()
+        seen = pc.index_in(probed.flatten(), names).fill_null(-1).to_numpy()
+        within[pc.list_parent_indices(probed).to_numpy()[seen >= 0], seen[seen >= 0]] = False
     return queries.append_column("stops", _stops(within, children))
 
 

@@ -7,8 +7,9 @@
 4. It then visits only the cells within that reach, and the best of all its visits are kept.
    Sibling cells are bundled, and a query's vector is sent once to a bundle, not to each cell.
 
-Step 4 is exact, but reaches ever more cells where vectors have no structure. The approximate
-search replaces steps 3 and 4 by a fixed number of visits per query, so its cost is linear.
+Step 4 is exact, but reaches ever more cells where vectors have no structure. A probing search
+uses smaller cells and visits several of the nearest in step 3, so that step 4 is left only with
+the queries whose k-th distance still reaches a cell they have not seen.
 
 A task holds one cell or bundle and one block of queries, and emits at most k neighbours per query
 and cell.
@@ -69,11 +70,11 @@ EUCLIDEAN = Metric(matrix_of, _euclidean, lambda distance: distance)
 
 @dataclass(frozen=True)
 class Search:
-    """How thoroughly to search, and how many candidates one task may hold.
+    """Where to search first, and how many candidates one task may hold.
 
-    Without ``probes`` the search is exact. With them, groups are cut into cells of about
-    ``probed_size`` candidates, and a query looks only into so many of the nearest. Its list is
-    still as long as the exact one, and its distances are exact.
+    With ``probes``, groups are cut into cells of about ``probed_size`` candidates, and a query
+    starts in so many of the nearest instead of its own alone. Either way it goes on to every other
+    cell in its reach, so these settings decide the cost and never the neighbours.
     """
 
     probes: int | None = None
@@ -165,7 +166,7 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
     points, levels = split_cells(points, metric.place, search.cell_size)
     candidates = points.filter(F.col("id").isNotNull())
     queries = points.filter(F.col("id").isNull()).drop("id")
-    near, far = (partial(work, k=k, metric=metric) for work in (_search_cell, _search_bundle))
+    near = partial(_search_cell, k=k, metric=metric)
 
     unlimited = queries.withColumn("limit", F.lit(UNLIMITED))
     if not levels:
@@ -173,6 +174,13 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
         return at_home.select("key", "cell", F.sort_array("hits").alias("neighbours"))
 
     at_home = _visit(unlimited, candidates, near, HOME_BLOCK_ROWS, *queries.columns)
+    return _search_in_reach(at_home, candidates, levels, k, metric)
+
+
+def _search_in_reach(
+    at_home: DataFrame, candidates: DataFrame, levels: list[DataFrame], k: int, metric: Metric
+) -> DataFrame:
+    """Complete each query's first ``hits`` from the other cells that could hold a nearer one."""
     at_home = materialize(at_home, "search-home")
     worst = F.when(F.array_size("hits") == k, F.array_max("hits.distance") + PRECISION)
     travellers = (
@@ -181,7 +189,8 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
         .withColumns({"home": F.col("cell"), "cell": F.col("root")})
         .drop("root", "hits")
     )
-    visits = bundles_in_reach(travellers, levels, metric.place).drop("home", "reach")
+    visits = bundles_in_reach(travellers, levels, metric.place).drop("home", "probed", "reach")
+    far = partial(_search_bundle, k=k, metric=metric)
     abroad = _visit(visits, in_bundles(candidates, levels), far, FAR_BLOCK_ROWS, "key")
     abroad = (
         first_rows(abroad.select("key", F.inline("hits")), ["key"], HIT, k)
@@ -195,29 +204,24 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
 
 
 def _search_probes(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFrame:
-    points = points.withColumn("root", F.col("cell"))
-    points = probe_cells(points, metric.place, search.probes, search.probed_size, search.cell_size)
+    levels: list[DataFrame] = []
+    sizes = (search.probed_size, search.cell_size)
+    points = probe_cells(points, metric.place, search.probes, *sizes, levels)
     candidates = points.filter(F.col("id").isNotNull())
-    queries = points.filter(F.col("id").isNull()).drop("id")
-
-    # The probed cells may hold too few candidates of other families. So the emptied top cell of a
-    # split group gets a reserve that can fill any list, and every query visits that too.
-    was_split = F.col("cell") != F.col("root")
-    top = {"cell": F.col("root"), "is_home": F.lit(False)}
-    reserve = first_rows(candidates.filter(was_split), ["root", "family"], ["id"], k)
-    reserve = first_rows(reserve, ["root"], ["id"], 2 * k).withColumns(top)
-    visitors = queries.union(queries.filter(was_split & F.col("is_home")).withColumns(top))
-    visitors = visitors.drop("root", "probes").withColumn("limit", F.lit(UNLIMITED))
+    queries = points.filter(F.col("id").isNull()).drop("id", "probes")
 
+    visitors = queries.drop("root", "is_home").withColumn("limit", F.lit(UNLIMITED))
     work = partial(_search_cell, k=k, metric=metric)
-    candidates = candidates.union(reserve)
-    found = _visit(visitors, candidates, work, FAR_BLOCK_ROWS, "key", "cell", "is_home")
-    # A neighbour is found twice at most: in its own cell and in the reserve.
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, 2 * k)
-    return spread(found, "key").groupBy("key").agg(
-        F.max(F.when(F.col("is_home"), F.col("cell"))).alias("cell"),
-        F.slice(F.array_distinct(best), 1, k).alias("neighbours"),
+    found = _visit(visitors, candidates, work, FAR_BLOCK_ROWS, "key", "cell")
+    if not levels:
+        return found.select("key", "cell", F.sort_array("hits").alias("neighbours"))
+
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
+    found = spread(found, "key").groupBy("key").agg(
+        F.collect_list("cell").alias("probed"), best.alias("hits")
     )
+    at_home = queries.filter("is_home").drop("is_home").join(found, "key")
+    return _search_in_reach(at_home, candidates, levels, k, metric)
 
 
 def _strips(queries: int, candidates: int) -> list[slice]:

@@ -16,7 +16,7 @@ def similar_posts_topk(spark: SparkSession, data_dir: str, size: int = EMBEDDING
 def similar_posts_approx(
     spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
-    """:func:`similar_posts_topk` with a shorter search inside large accounts."""
+    """:func:`similar_posts_topk` by a search that starts in the nearest small cells."""
     return similarity.similar_posts(Dataset(spark, data_dir)["post_feed"], size, search=APPROXIMATE)
 
 
@@ -41,6 +41,6 @@ def knn_graph(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) ->
 
 
 def knn_graph_approx(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """:func:`knn_graph` with a shorter search: a few neighbours are not the very nearest."""
+    """:func:`knn_graph` by a search that starts in the nearest small cells."""
     posts = Dataset(spark, data_dir)["post_feed"]
     return similarity.neighbour_graph(similarity.neighbourhoods(posts, size, APPROXIMATE))

@@ -153,6 +153,30 @@ def test_approximate_lists_of_a_split_account_are_full_valid_and_mostly_right(sp
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("cell_size", [8192, 40], ids=["one level", "two levels"])
+def test_probing_loses_no_neighbour_in_a_topic_of_many_cells(spark, cell_size, monkeypatch):
+    monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 32)
+    hot, others = clustered_vectors(1200, 32, topics=1), clustered_vectors(300, 32, seed=1)
+    vectors = np.vstack([hot, others, np.zeros((2, 32), np.float32)])
+    posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
+    search = Search(probes=12, probed_size=20, cell_size=cell_size)
+    lists = similarity.neighbourhoods(posts, 32, search)
+    expected = brute_force.nearest_others(brute_force.cosine_distances(vectors), 14).tolist()
+    assert rows_of(lists, "post_id", "neighbours.neighbour_id") == list(enumerate(expected))
+
+
+def test_probes_that_meet_only_the_own_text_still_lead_to_the_nearest_posts(spark):
+    vectors = clustered_vectors(240, topics=1) * np.repeat([1, -1], [200, 40])[:, None]
+    posts = zip(range(240), [1] * 240, ["common"] * 200 + ["rare"] * 40, vectors.tolist())
+    search = Search(probes=2, probed_size=20)
+    found = similarity.similar_posts(frame(spark, POSTS, posts), 8, search=search)
+    distances = brute_force.cosine_distances(vectors)
+    distances[:200, :200] = distances[200:, 200:] = np.inf
+    best = distances.argsort(axis=1, kind="stable")[:, :5]
+    expected = [(post, rank + 1, other) for (post, rank), other in np.ndenumerate(best)]
+    assert rows_of(found, "post_id", "neighbour_rank", "neighbour_id") == expected
+
+
 @pytest.mark.parametrize("size", [500, 2000])
 def test_visits_grow_in_proportion_even_without_structure(spark, size, monkeypatch):
     monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 16)
