@@ -5,6 +5,8 @@ vectors. A file without a notice of its own inherits from the nearest directory
 a licence file.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([._-].*)?$"
 # The break between paragraphs: lines that hold nothing but comment marks and the like.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# The end of a sentence, which "v. 2.0" is not, or a dash or bar between the parts of a banner.
+SENTENCE_BREAK = r"""(?:\.(?<!\b[vV]\.)|[!?;])["')\]]*+(?=\s|\h)|\h[-|–—•]++\h"""
+COPYRIGHT = r"(?i)copyright|\(c\)|©"
 COMMENT_BLOCK = r"(?m)^(?:[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
 
 
@@ -30,7 +35,8 @@ def scan_licences(
     """For every row of ``doc_id, path, text``: its ``licence``, ``origin`` and ``cosine``.
 
     ``templates`` has a ``licence`` and a ``text``, and may hold several texts per licence. Every
-    line, paragraph and comment block of a file is a possible header, wherever it stands, and a
+    sentence, line, paragraph and comment block of a file is a possible header, wherever it stands.
+    A sentence that claims copyright is also cut where a template's first words appear, and a
     licence file is also compared whole. Of the matches that reach ``min_cosine``, a grant beats a
     mere reservation of rights, then the highest cosine wins, then the first name.
 
@@ -81,8 +87,8 @@ def _best_matches(files: DataFrame, templates: DataFrame, min_cosine: float) ->
     vectors = materialize(vectors.drop("weight"), "template-vectors")
 
     passage = ["file", "passage"]
-    passages = weighted(_passages(files, _telling_terms(vectors, min_cosine)), *passage)
-    passages = materialize(passages, "passage-vectors")
+    passages = _passages(files, _telling_terms(vectors, min_cosine), _notice_start(templates))
+    passages = materialize(weighted(passages, *passage), "passage-vectors")
     lengths = passages.groupBy(passage).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = (
         passages.join(broadcast_if_few(vectors), "term")
@@ -115,13 +121,29 @@ def _telling_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
     return [row.term for row in rows]
 
 
-def _passages(files: DataFrame, telling: list[str]) -> DataFrame:
+def _notice_start(templates: DataFrame) -> str:
+    """A pattern for the place just before the first two terms of any template."""
+    rows = templates.select(F.slice("terms", 1, 2)).distinct().collect()
+    openings = sorted(r"\W+".join(map(re.escape, terms)) for (terms,) in rows if terms)
+    return rf"(?iU)\b(?=(?:{'|'.join(openings)})\b)"
+
+
+def _passages(files: DataFrame, telling: list[str], notice_start: str) -> DataFrame:
     """The ``terms`` of each ``passage`` of a ``file`` that holds a telling term."""
 
     def tells(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(telling))
 
+    # A sentence may be wrapped over several lines, or end with its line and without a full stop.
+    sentences = F.concat(
+        F.split("text", rf"{SENTENCE_BREAK}|{PARAGRAPH_BREAK}"),
+        F.split("text", rf"{SENTENCE_BREAK}|\n"),
+    )
+    claims = F.filter(sentences, lambda sentence: sentence.rlike(COPYRIGHT))
+    notices = F.flatten(F.transform(claims, lambda claim: F.split(claim, notice_start)))
     texts = F.concat(
+        sentences,
+        F.when(F.col("text").rlike(COPYRIGHT), notices).otherwise(F.array()),
         F.split("text", "\n"),
         F.split("text", PARAGRAPH_BREAK),
         F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0),

@@ -47,6 +47,24 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     assert Counter(found) == Counter(case[:2] + case[3:] for case in cases)
 
 
+def test_a_notice_is_found_beside_a_copyright_statement(spark):
+    # The holders and their notices are made up for the test.
+    cases = [
+        ("Copyright (c) 2020 Acme Inc. All rights reserved.", RIGHTS_RESERVED),
+        ("Copyright 2020 Acme Inc. Released under the MIT License.", "MIT"),
+        ("Copyright 2011 Birch Ltd. All rights reserved. Released under the MIT License.", "MIT"),
+        ("Licensed under the Apache License, Version 2.0. Copyright 2012 Cedar Co.", "Apache-2.0"),
+        ("# Copyright 2013 Dune Works. Released under\n# the MIT License.", "MIT"),
+        ("/*! elm.js 4.7 | (c) 2014 Elm Team | Released under the MIT License */", "MIT"),
+        ("Copyright 2015 Fern Labs, licensed under the Apache License, Version 2.0", "Apache-2.0"),
+        ("© 2016 Gorse Media Group All Rights Reserved", RIGHTS_RESERVED),
+    ]
+    rows = [(n, str(n), f"{prose(n)}\n{text}\n{prose(n + 1)}") for n, (text, _) in enumerate(cases)]
+    result = scan_licences(frame(spark, FILES, [*rows, (99, "LICENSE", HEADERS["ISC"])]))
+    expected = [(n, licence, "header", 1.0) for n, (_, licence) in enumerate(cases)]
+    assert rows_of(result, "doc_id", "licence", "origin", "cosine")[:-1] == expected
+
+
 def test_a_licence_file_at_the_top_covers_the_whole_tree(spark):
     rows = [(1, "LICENSE", HEADERS["Unlicense"]), (2, "x", ""), (3, "a/b/c/d/e", "")]
     result = scan_licences(frame(spark, FILES, rows))
