@@ -90,6 +90,21 @@ def test_a_layout_in_many_cells_is_good_and_independent_of_partitioning(spark, m
     assert_beats_principal_axes(np.array(first)[:, 1:], vectors)
 
 
+def test_the_map_of_one_large_topic_is_drawn_from_the_true_neighbours(spark, monkeypatch):
+    search, searched = layout.nearest_others, []
+
+    def recording(*arguments, **options):
+        searched.append(search(*arguments, **options))
+        return searched[-1]
+
+    monkeypatch.setattr(layout, "nearest_others", recording)
+    vectors = np.random.default_rng(0).normal(1, 0.3, size=(3000, 32)).astype(np.float32)
+    posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
+    assert layout.lay_out(posts, 32).count() == len(vectors)
+    expected = brute_force.nearest_others(brute_force.cosine_distances(vectors), 14).tolist()
+    assert rows_of(searched[0], "post_id", "neighbours.neighbour_id") == list(enumerate(expected))
+
+
 def test_degenerate_groups_get_finite_places(spark):
     groups = {1: [[1.0, 2.0]], 2: [[1.0, 1.0]] * 30, 3: [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]}
     rows = [(run, vector) for run, vectors in groups.items() for vector in vectors]
