@@ -24,3 +24,8 @@ def lists_of(values: pa.ChunkedArray | np.ndarray, lengths: np.ndarray) -> pa.Li
         values = values.combine_chunks()
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive integers from each of ``starts`` on, end to end."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -12,6 +12,8 @@ from feedhouse.storage.scratch import materialize
 
 TASKS_PER_CORE = 3
 MIN_TASK_BYTES = 64 * 1024
+HOT_KEY_ROWS = 128
+MAX_HOT_KEYS = 20_000
 
 
 def full_width(spark: SparkSession) -> int:
@@ -64,6 +66,19 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key has a row in ``summary``, joined to it, whatever the keys' skew.
+
+    ``summary`` has short rows and tells in ``count`` how many rows each key has. Its most frequent
+    keys, never more than ``MAX_HOT_KEYS``, are broadcast, so that only rows of rarer keys are
+    shuffled. Both frames are read more than once and should be cheap to scan.
+    """
+    frequent = summary.filter(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), key)
+    hot = F.broadcast(frequent.limit(MAX_HOT_KEYS))
+    others = rows.join(hot, key, "left_anti").join(summary, key)
+    return rows.join(hot, key).unionByName(others).drop("count")
+
+
 def map_blocks(
     rows: DataFrame,
     shared: DataFrame,
