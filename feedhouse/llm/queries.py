@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from feedhouse.llm import (
     bpe,
     decontamination,
+    lexical_search,
+    periodic_runs,
     quality_ranking,
     quality_rules,
     sharding,
     simhash,
+    substring_dedup,
     suffix_dedup,
     token_files,
     toxicity,
@@ -130,6 +133,38 @@ def token_file_index(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document earlier ones hold in 50-word windows, and what is left."""
+    found = substring_dedup.find_copied_spans(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_summary(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all and of the rest.
+
+    Of equally long runs the one with the smallest start, then period, is shown.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    found = periodic_runs.find_runs(documents).withColumn("longest", F.array_min(ranked)["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its terms best."""
+    documents, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(documents, benchmark)
+
+
 def _with_fold(scores: DataFrame) -> DataFrame:
     fold = held_out(F.col("doc_id")).alias("held_out")
     return scores.select("doc_id", fold, *scores.columns[1:])

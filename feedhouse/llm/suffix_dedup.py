@@ -34,7 +34,7 @@ from feedhouse.llm.frames import short_lived_shuffles, whole_rows
 from feedhouse.llm.induced_sort import sorted_suffixes
 from feedhouse.llm.spill import Spill
 from feedhouse.llm.tasks import bytes_of, for_python, slices
-from feedhouse.llm.words import GOLDEN, scramble
+from feedhouse.llm.words import GOLDEN, fold_windows, scramble
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.partitioning import full_width
 from feedhouse.storage.scratch import materialize
@@ -187,9 +187,9 @@ def anchor_runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, ..
     for at in range(0, len(data) - window + 1, HASH_CHUNK):
         origin = max(at - 1, 0)
         chunk = data[origin : at + HASH_CHUNK + window - 1].astype(np.uint64)
-        hashes = _fold(chunk, gram, lambda left, right: (left ^ left >> 29) * GOLDEN + right)
+        hashes = fold_windows(chunk, gram, lambda left, right: (left ^ left >> 29) * GOLDEN + right)
         hashes = (hashes * GOLDEN).view(np.int64)
-        least = _fold(hashes, window - gram + 1, np.minimum)
+        least = fold_windows(hashes, window - gram + 1, np.minimum)
         moved = (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])
         found = np.flatnonzero(np.append(at == 0, moved))
         changes.append(origin + found)
@@ -206,15 +206,6 @@ def anchor_runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, ..
     return rows, starts - offsets[rows], stops - offsets[rows], anchors
 
 
-def _fold(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the covered width at each step."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _cut_part(part: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
     routes = part["routes"].flatten()
     known, firsts = np.unique(routes.field("anchor").to_numpy(), return_index=True)

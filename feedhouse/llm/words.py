@@ -1,5 +1,6 @@
 """The words and lines of a slice of texts as integer arrays."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from feedhouse.functions.arrays import lists_of
 from feedhouse.llm.tasks import bytes_of
 
 WHITESPACE = " \t\n\v\f\r"
@@ -27,6 +29,22 @@ class Units(NamedTuple):
         sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
         return np.diff(sums[np.cumsum(self.counts)], prepend=0)
 
+    @property
+    def firsts(self) -> np.ndarray:
+        """Per text, the index of its first unit."""
+        return np.cumsum(self.counts) - self.counts
+
+    def joined(self, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The ``chosen`` units as texts of ``counts`` units each, with single spaces between."""
+        lists = lists_of(self.distinct.take(self.ids[chosen]), counts)
+        return pc.binary_join(lists, pa.scalar(" ", self.distinct.type))
+
+    def outside(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each unit lies in none of the ranges of indices, which may overlap."""
+        size = len(self.ids) + 1
+        steps = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
+        return np.cumsum(steps)[:-1] == 0
+
 
 def split_words(texts: pa.Array) -> Units:
     """The runs of characters between ASCII white space."""
@@ -59,6 +77,15 @@ def first_appearances(numbers: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
+def fold_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine every ``width`` consecutive values, doubling the covered width at each step."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits well mixed."""
     return pd.util.hash_array(values)
