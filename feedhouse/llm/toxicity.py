@@ -41,7 +41,8 @@ from feedhouse.llm.words import (
 from feedhouse.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 30_000
-MAX_LEXICON_ENTRIES = 2_000_000
+# All words and stems are hashed into one table, which bounds the model whatever the vocabulary.
+LEXICON_BITS = 22
 PRIOR_WEIGHT = 10.0
 STEM_LETTERS = 4
 TOKEN_COST = 1.0
@@ -60,7 +61,7 @@ _FIELDS = (
 class ToxicityModel:
     """What :func:`fit_toxicity` learns.
 
-    ``lexicon`` counts for each hashed word and stem its ``toxic`` and ``total`` contexts, and
+    ``lexicon`` counts for each bucket of words and stems its ``toxic`` and ``total`` contexts, and
     ``toxic_share`` is their overall ratio. ``decay`` and ``density`` are lambda and K of the
     extreme-value law; ``slope`` and ``intercept`` turn a text's evidence into log-odds.
     """
@@ -133,7 +134,7 @@ class _Scanner:
     """Scores tokens by the lexicon and finds their maximal segments."""
 
     def __init__(self, lexicon: pa.Table, toxic_share: float):
-        self.index = pd.Index(lexicon["entry"].to_numpy().view(np.uint64))
+        self.index = pd.Index(lexicon["entry"].to_numpy())
         # Unknown entries are looked up at -1, which is the appended column of zeros.
         self.counts = np.pad([lexicon["toxic"], lexicon["total"]], ((0, 0), (0, 1)))
         self.toxic_share = toxic_share
@@ -145,8 +146,8 @@ class _Scanner:
         # Dirichlet priors: a stem's is centred on the corpus, and a word's on its stem.
         rate = self.toxic_share
         counted = None if labels is None else tokens.contexts()[1]
-        for entries in (tokens.stems, tokens.words):
-            found = self.index.get_indexer(entries)
+        for hashes in (tokens.stems, tokens.words):
+            found = self.index.get_indexer(_entries(hashes))
             toxic, total = self.counts[:, found].take(ids, axis=1)
             if labels is not None:
                 groups = number_tuples(rows, found[ids] + 1)
@@ -196,18 +197,14 @@ def maximal_segments(before: Sequence[int], after: Sequence[int]) -> list[tuple[
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_entries: int = MAX_LEXICON_ENTRIES,
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Learn from rows of ``doc_id`` and ``label``, where 1 marks a toxic text.
 
-    The fit uses at most ``max_rows`` labelled documents, chosen by hash, and keeps their
-    ``max_entries`` most frequent words and stems. A word counts once for each distinct word before
-    it, so copies and boilerplate do not multiply their vote. The extreme-value law and the final
-    scale are fitted on scores that leave out each text's own counts. Without examples of both
-    labels nothing is toxic.
+    The fit uses at most ``max_rows`` labelled documents, chosen by hash, and counts every one of
+    their words and stems. A word counts once for each distinct word before it, so copies and
+    boilerplate do not multiply their vote. The extreme-value law and the final scale are fitted on
+    scores that leave out each text's own counts. Without examples of both labels nothing is toxic.
     """
     spark = documents.sparkSession
     texts = for_python(documents.select("doc_id", "text"))
@@ -215,7 +212,7 @@ def fit_toxicity(
     sample = materialize(sample.select(readable("text").alias("text"), "label"), "toxicity-sample")
 
     words = (
-        sample.mapInArrow(_emit_contexts, "word bigint, stem bigint, context int, label int")
+        sample.mapInArrow(_emit_contexts, "word int, stem int, context int, label int")
         .distinct()
         .groupBy("word", "stem")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
@@ -225,9 +222,6 @@ def fit_toxicity(
         .groupBy("entry")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     )
-    lexicon = materialize(lexicon, "toxicity-lexicon")
-    if lexicon.count() > max_entries:
-        lexicon = lexicon.orderBy(F.desc("total"), "entry").limit(max_entries)
     lexicon = lexicon.toArrow().combine_chunks()
     toxic, total = (lexicon[name].to_numpy().sum() for name in ("toxic", "total"))
     if not 0 < toxic < total:
@@ -273,8 +267,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``score`` is the chance that the text is toxic, and ``predicted`` is 1 from 0.5 up. ``passages``
     lists every segment with a p-value of at most ``SIGNIFICANCE``, from its ``start`` to before its
-    ``end`` in characters from 0. Only the text is scored; a null or empty one has no passage and
-    no evidence.
+    ``end`` in characters from 0. Of equally high segments the shortest counts.
+
+    Only the text is scored, and all of it, so repeated rows get equal results. A null or empty text
+    has no passage and no evidence. Further columns are ignored, and an empty table gives no rows.
     """
     scanner = once_per_worker(documents.sparkSession, _Scanner, model.lexicon, model.toxic_share)
     decay, density, slope, intercept = model.decay, model.density, model.slope, model.intercept
@@ -309,14 +305,18 @@ def _emit_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ids = tokens.units.ids[new]
             yield pa.record_batch(
                 {
-                    "word": tokens.words[ids].view(np.int64),
-                    "stem": tokens.stems[ids].view(np.int64),
+                    "word": _entries(tokens.words)[ids],
+                    "stem": _entries(tokens.stems)[ids],
                     "context": contexts[new].astype(np.int32),
                     "label": batch["label"][rows].to_numpy()[tokens.units.rows[new]],
                 }
             )
 
 
+def _entries(hashes: np.ndarray) -> np.ndarray:
+    return (scramble(hashes) >> np.uint64(64 - LEXICON_BITS)).astype(np.int32)
+
+
 def _logit(rate: np.ndarray | float) -> np.ndarray:
     rate = np.clip(rate, 1e-9, 1 - 1e-9)
     return np.log(rate / (1 - rate))
