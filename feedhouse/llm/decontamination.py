@@ -8,12 +8,15 @@ Words are runs of letters and digits in lower case, so case, spacing and punctua
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_few, let, whole_rows
+from feedhouse.functions.keys import fingerprint
+from feedhouse.llm.frames import MAX_BROADCAST_ROWS, merge_spans, whole_rows
 from feedhouse.operators.partitioning import attach, widen
 from feedhouse.storage.scratch import materialize
 
@@ -24,12 +27,24 @@ def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
 
 
+def _missed(masks: tuple[str, ...], window: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places of substitutions that hide a window from all of ``masks``, if there are any."""
+    seeds = [
+        {shift + offset for offset in _offsets(mask)}
+        for mask in masks
+        for shift in range(window - len(mask) + 1)
+    ]
+    patterns = combinations(range(window), substitutions)
+    return next((at for at in patterns if not any(seed.isdisjoint(at) for seed in seeds)), None)
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """What counts as an overlap, and masks that are checked to miss none.
 
-    An item shorter than ``window`` must occur whole and unchanged. That takes a mask without gaps
-    that fits it, so by default items of fewer than seven words are too short to count as evidence.
+    An item's window is ``window`` words, or all of it if it has fewer. The words that may differ
+    are in proportion to the window's length, rounded down: by default none of up to six words, one
+    of seven to twelve and two of thirteen.
     """
 
     window: int = 13
@@ -37,13 +52,21 @@ class OverlapRule:
     masks: tuple[str, ...] = ("#######", "###-#-###", "###-#----###")
 
     def __post_init__(self):
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(
-                all(shift + offset not in changed for offset in _offsets(mask))
-                for mask in self.masks
-                for shift in range(self.window - len(mask) + 1)
-            ):
-                raise ValueError(f"No mask finds a window with substitutions at {changed}.")
+        if (changed := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"No mask finds a window with substitutions at {changed}.")
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks for a window of so many words.
+
+        A short one gets the fullest mask with evenly spaced gaps, or none, that misses no overlap.
+        """
+        if length == self.window:
+            return self.masks
+        tolerance = self.substitutions * length // self.window
+        spaced = [("#" * run + "-") * length for run in range(1, length + 1)]
+        masks = [mask[:span] for span in range(1, length + 1) for mask in spaced]
+        safe = [mask for mask in masks if _missed((mask,), length, tolerance) is None]
+        return (max(safe, key=lambda mask: mask.count("#")),)
 
 
 def find_contamination(
@@ -52,18 +75,22 @@ def find_contamination(
     rule: OverlapRule = OverlapRule(),
     max_broadcast_seeds: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """For every document: ``doc_id``, ``contaminated`` and its ``overlaps`` with the benchmark.
+    """For every row: ``doc_id``, ``contaminated`` and its ``overlaps`` with the benchmark.
+
+    ``benchmark`` has ``item_id`` and ``text``, and items of every length count. An overlap is a
+    maximal stretch of the document that matching windows of one item cover: its ``item_id``, the
+    ``first_word`` (from 0), its ``n_words``, and the ``n_substituted`` of its closest window.
 
-    ``benchmark`` has ``item_id`` and ``text``; repeated items count once. An overlap is one
-    alignment with an item: its ``item_id``, the document's ``first_word`` (from 0), and the
-    ``n_words`` from the first to the last matching window, of which ``n_substituted`` differ.
-    Null and empty texts are clean, as is everything when the benchmark is empty.
+    Null and empty texts are clean, as is everything when the benchmark is empty, and long texts are
+    searched whole. Repeated items count once, items with the same passage are all listed, and
+    repeated documents get the same result. Further columns are ignored.
 
-    The benchmark's seeds are broadcast if they are at most ``max_broadcast_seeds``, so that only
-    hits are shuffled. A larger benchmark is joined by shuffle, with the same result.
+    The benchmark is broadcast if it has at most ``max_broadcast_seeds`` seeds, so that only
+    verified windows are shuffled. A larger one is joined by shuffle, with the same result.
     """
     found = _with_overlaps(documents.select("doc_id", "text"), benchmark, rule, max_broadcast_seeds)
-    return found.select("row.doc_id", (F.size("overlaps") > 0).alias("contaminated"), "overlaps")
+    overlaps = F.coalesce("overlaps", F.array()).alias("overlaps")
+    return found.select("doc_id", F.col("overlaps").isNotNull().alias("contaminated"), overlaps)
 
 
 def remove_contaminated(
@@ -74,43 +101,60 @@ def remove_contaminated(
 ) -> DataFrame:
     """The rows of ``documents`` in which :func:`find_contamination` finds nothing."""
     found = _with_overlaps(documents, benchmark, rule, max_broadcast_seeds)
-    return found.filter(F.size("overlaps") == 0).select("row.*")
+    return found.filter(F.col("overlaps").isNull()).select("row.*")
 
 
 def _with_overlaps(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int
 ) -> DataFrame:
-    items = benchmark.select("item_id", _words("text").alias("words")).distinct()
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
-    item_seeds = _seeds(items, "item", rule).withColumnRenamed("at", "item_at")
-
-    # Each row is verified against its own text, so a clash of these keys costs only time.
-    rows = whole_rows(widen(documents)).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
-    hits = _seeds(rows.select("key", _words("row.text").alias("words")), "key", rule).join(
-        broadcast_if_few(item_seeds, max_broadcast_seeds), "seed"
+    rows = whole_rows(widen(documents)).withColumns(
+        {"doc_id": F.col("row.doc_id"), "key": fingerprint("row.doc_id", "row.text")}
     )
-    alignments = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.greatest(F.min("item_at") - rule.window + 1, F.lit(0)).alias("start"),
-        (F.max("item_at") + rule.window).alias("stop"),
-    )
-    candidate = F.struct(
+    texts = rows.select("key", _words("row.text").alias("words"))
+    windows = _verified(_hits(texts, benchmark, rule, max_broadcast_seeds), rule)
+    overlap = F.struct(
         "item_id",
-        (F.col("start") + F.col("shift")).alias("at"),
-        F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start")).alias("expected"),
+        F.col("start").alias("first_word"),
+        (F.col("end") - F.col("start")).alias("n_words"),
+        "n_substituted",
     )
-    candidates = (
-        attach(alignments, items, ["item"])
+    overlaps = (
+        merge_spans(windows, ["key", "item_id"], F.min("n_substituted").alias("n_substituted"))
         .groupBy("key")
-        .agg(F.collect_list(candidate).alias("candidates"))
+        .agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
     )
+    return rows.join(overlaps, "key", "left")
 
-    def verify(words: Column) -> Column:
-        overlaps = F.transform("candidates", lambda one: _overlap(words, one, rule))
-        return F.sort_array(F.array_compact(overlaps))
 
-    overlaps = F.when(F.col("candidates").isNotNull(), let(_words("row.text"), verify))
-    joined = rows.join(candidates, "key", "left")
-    return joined.select("row", overlaps.otherwise(F.array()).alias("overlaps"))
+def _hits(
+    texts: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int
+) -> DataFrame:
+    """One row per seed that a text has ``at`` one of its ``words`` and an item at ``item_at``."""
+    items = benchmark.select("item_id", _words("text").alias("words")).distinct()
+    window = F.least(F.size("words"), F.lit(rule.window))
+    items = items.withColumns({"item": fingerprint("item_id", "words"), "window": window})
+    items = materialize(items.filter("window > 0"), "benchmark-items")
+    lengths, n_words = items.agg(F.collect_set("window"), F.sum(F.size("words"))).first()
+    users = {mask: [rule.window] for mask in rule.masks}
+    for length in sorted(lengths):
+        for mask in rule.masks_for(length):
+            users.setdefault(mask, []).append(length)
+
+    # Of an item's equal seeds in equal surroundings, one finds all that the others would.
+    around = [F.get("words", F.col("at") + step) for step in range(1 - rule.window, rule.window)]
+    own = [F.when(F.col("window").isin(used_by), _seed(mask)) for mask, used_by in users.items()]
+    item_seeds = (
+        _seeds(items, own)
+        .groupBy("item", "seed", F.array(*around))
+        .agg(F.min("at").alias("item_at"))
+        .select("item", "seed", "item_at")
+    )
+    items = items.withColumnRenamed("words", "item_words")
+    seeds = _seeds(texts, [_seed(mask) for mask in users])
+    if (n_words or 0) * len(rule.masks) <= max_broadcast_seeds:
+        return seeds.join(F.broadcast(item_seeds), "seed").join(F.broadcast(items), "item")
+    hits = attach(seeds.drop("words"), item_seeds, ["seed"])
+    return attach(hits, items, ["item"]).join(texts.dropDuplicates(["key"]), "key")
 
 
 def _words(text: str) -> Column:
@@ -118,46 +162,32 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """One row of ``key, at, seed`` for every mask at every word position where it fits."""
-    at, size = F.col("at"), F.size("words")
-    seeds = [
-        F.when(
-            at + len(mask) <= size,
-            F.xxhash64(F.lit(number), *(F.get("words", at + offset) for offset in _offsets(mask))),
-        )
-        for number, mask in enumerate(rule.masks)
+def _seed(mask: str) -> Column:
+    """The hash of the ``words`` under a mask laid ``at`` one of them; null if it does not fit."""
+    at = F.col("at")
+    covered = [F.get("words", at + offset) for offset in _offsets(mask)]
+    return F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(mask), *covered))
+
+
+def _seeds(texts: DataFrame, seeds: list[Column]) -> DataFrame:
+    """Each row of ``texts`` once for every ``seed`` that it has ``at`` one of its ``words``."""
+    positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    return positions.withColumn("seed", F.explode(F.array(*seeds))).dropna(subset="seed")
+
+
+def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The windows around the hits that lie within both texts and differ in few enough words."""
+    at, item_at, back, window = map(F.col, ("at", "item_at", "back", "window"))
+    ahead = F.least(F.size("words") - at, F.size("item_words") - item_at, window)
+    least, most = window - ahead, F.least(at, item_at, window - 1)
+    windows = hits.withColumn("back", F.explode(F.when(least <= most, F.sequence(least, most))))
+    # Beyond the end of a short item there is nothing to differ from.
+    differences = [
+        F.when(F.get("words", at - back + step) != F.get("item_words", item_at - back + step), 1)
+        for step in range(rule.window)
     ]
-    positions = texts.select(key, "words", F.explode(F.sequence(F.lit(0), size)).alias("at"))
-    return positions.select(key, "at", F.explode(F.array(*seeds)).alias("seed")).dropna()
-
-
-def _overlap(words: Column, candidate: Column, rule: OverlapRule) -> Column:
-    """The overlap of the document's ``words`` with a candidate, or null if no window matches."""
-    expected = candidate["expected"]
-    window = F.least(F.size(expected), F.lit(rule.window))
-    allowed = F.when(window == rule.window, rule.substitutions).otherwise(0)
-
-    def cost(word: Column, index: Column) -> Column:
-        differs = (F.get(words, candidate["at"] + index) != word).cast("int")
-        return F.coalesce(differs, F.lit(rule.window))  # No window may leave the document.
-
-    def measure(costs: Column) -> Column:
-        def total(start: Column, length: Column) -> Column:
-            return F.aggregate(F.slice(costs, start + 1, length), F.lit(0), lambda a, b: a + b)
-
-        def describe(starts: Column) -> Column:
-            first = F.array_min(starts)
-            length = F.array_max(starts) + window - first
-            overlap = F.struct(
-                candidate["item_id"].alias("item_id"),
-                (candidate["at"] + first).alias("first_word"),
-                length.alias("n_words"),
-                total(first, length).alias("n_substituted"),
-            )
-            return F.when(first.isNotNull(), overlap)
-
-        starts = F.sequence(F.lit(0), F.size(expected) - window)
-        return let(F.filter(starts, lambda start: total(start, window) <= allowed), describe)
-
-    return let(F.transform(expected, cost), measure)
+    measured = windows.groupBy(
+        "key", "item_id", (at - back).alias("start"), (at - back + window).alias("end")
+    ).agg(F.min(reduce(add, map(F.zeroifnull, differences))).alias("n_substituted"))
+    length = F.col("end") - F.col("start")
+    return measured.filter(F.col("n_substituted") * rule.window <= rule.substitutions * length)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -25,6 +25,16 @@ def whole_rows(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct("*").alias("row"))
 
 
+def merge_spans(spans: DataFrame, key: list[str], *summaries: Column) -> DataFrame:
+    """The spans from ``start`` to ``end`` of each key, those that overlap or touch made one."""
+    in_order = Window.partitionBy(key).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = spans.withColumn("follows_gap", F.col("start") > reached)
+    runs = gaps.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy(*key, "run")
+    merged = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), *summaries)
+    return merged.drop("run")
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it has ended.

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedhouse.functions.arrays import ranges
-from feedhouse.llm.frames import short_lived_shuffles, whole_rows
+from feedhouse.llm.frames import merge_spans, short_lived_shuffles, whole_rows
 from feedhouse.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from feedhouse.llm.tasks import for_python, readable, slices
 from feedhouse.llm.words import GOLDEN, Units, fold_windows, scramble, split_words, string_hashes
@@ -112,7 +112,7 @@ def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
             matches.append(found)
             if passages.isEmpty():
                 break
-        spans = _merged(union_all(matches), DOCUMENT).groupBy(DOCUMENT)
+        spans = merge_spans(union_all(matches), DOCUMENT).groupBy(DOCUMENT)
         spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         spans = materialize(spans, "copied-spans")
     return rows.join(spans, DOCUMENT, "left")
@@ -169,7 +169,7 @@ def _match_passages(
     visits = dealt.filter(~F.col("is_reference")).select(*PASSAGE, "shard", "text")
     matches = materialize(_stream(visits, automata, window, limits), "maximal-matches")
 
-    starts = _merged(matches.withColumn("end", F.col("end") - window + 1), PASSAGE)
+    starts = merge_spans(matches.withColumn("end", F.col("end") - window + 1), PASSAGE)
     matched = starts.select(*PASSAGE, (F.col("start") - F.col("end")).alias("count"))
     balances = union_all([leads.filter(~F.col("is_reference")), matched]).groupBy(PASSAGE)
     misled = balances.agg(F.sum("count").alias("unmatched")).filter("unmatched > 0")
@@ -281,15 +281,6 @@ def _list_fingerprints(
         yield _rows(part.select(PASSAGE), words.rows[at], hash=fingerprints)
 
 
-def _merged(spans: DataFrame, key: list[str]) -> DataFrame:
-    """The spans of each ``key``, with those that overlap or touch made one."""
-    in_order = Window.partitionBy(key).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = spans.withColumn("follows_gap", F.col("start") > reached)
-    runs = gaps.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy(*key, "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
-
-
 def _without_spans(text: Column) -> Column:
     """``n_words``, ``n_removed`` and the words ``kept`` outside the column ``spans``."""
 

@@ -27,10 +27,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.frames import short_lived_shuffles, whole_rows
+from feedhouse.llm.frames import merge_spans, short_lived_shuffles, whole_rows
 from feedhouse.llm.induced_sort import sorted_suffixes
 from feedhouse.llm.spill import Spill
 from feedhouse.llm.tasks import bytes_of, for_python, slices
@@ -335,15 +335,8 @@ def _mark_repeats(
 def _merge(spans: DataFrame) -> DataFrame:
     """Each document's overlapping and touching spans as one sorted list of maximal ``spans``."""
     document = ["doc_id", "version"]
-    in_order = Window.partitionBy(document).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-    runs = (
-        opened.withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*document, "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    )
-    return runs.groupBy(document).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    runs = merge_spans(spans, document).groupBy(document)
+    return runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _without_spans(content: Column, whole_characters: bool) -> Column:

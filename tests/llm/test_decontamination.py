@@ -1,5 +1,6 @@
+import random
 import re
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -54,12 +55,50 @@ def test_partial_and_damaged_quotes_agree_with_brute_force(spark, max_broadcast_
     assert 20 < sum(flag for _, flag in expected) < 100
 
 
+def covered_by_brute_force(tokens, item):
+    size, covered = min(len(item), 13), set()
+    for at in range(len(tokens) - size + 1):
+        for start in range(len(item) - size + 1):
+            if sum(map(str.__ne__, tokens[at : at + size], item[start:])) <= 2 * size // 13:
+                covered.update(range(at, at + size))
+    runs = [list(run) for inside, run in groupby(range(len(tokens)), covered.__contains__) if inside]
+    return [(run[0], len(run)) for run in runs]
+
+
+def test_items_of_every_length_agree_with_brute_force(spark):
+    draw = random.Random(3)
+    items = [draw.choices("abc", k=size) for size in range(1, 21)]
+    texts = [
+        draw.choices("abc", k=5) + substituted(item, [at, other]).split() + draw.choices("abc", k=3)
+        for item in items
+        for at in range(len(item) + 1)
+        for other in (at, draw.randrange(len(item)))
+    ]
+    benchmark = frame(spark, BENCHMARK, [(n, " ".join(item)) for n, item in enumerate(items)])
+    found = find_contamination(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark)
+    for doc_id, _, overlaps in found.collect():
+        assert [overlap[:3] for overlap in overlaps] == [
+            (n, *span)
+            for n, item in enumerate(items)
+            for span in covered_by_brute_force(texts[doc_id], item)
+        ]
+
+
+def test_a_repetitive_text_has_one_overlap(spark):
+    benchmark = frame(spark, BENCHMARK, [(7, "0 " * 61)])
+    found = find_contamination(documents(spark, [(1, "x " + "0 " * 20_000)]), benchmark)
+    assert rows_of(found) == [(1, True, [(7, 0, 20_001, 0)])]
+
+
 def test_odd_documents_and_items(spark):
     item, short, tiny = words("a", 30), words("b", 8), words("c", 4)
     texts = [(1, item), (1, item), (None, short), (3, tiny)]
     benchmark = [(number, " ".join(text)) for number, text in texts] + [(4, None), (5, "")]
-    clean = [*odd_rows(), (1, substituted(short, [7])), (2, " ".join(tiny)), (3, prose("other"))]
+    clean = [*odd_rows(), (1, substituted(short, [0, 7])), (2, substituted(tiny, [1]))]
+    clean.append((3, prose("other")))
     dirty = [
+        (1, substituted(short, [7])),
+        (2, " ".join(tiny)),
         (3, ",\n".join(word.replace("a", "A") for word in item)),
         (None, " ".join(short)),
         (4, f"{prose('long', 60_000)} {' '.join(item)}"),
