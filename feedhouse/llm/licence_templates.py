@@ -1,7 +1,11 @@
-"""The licence notices that a scan recognises unless it is given templates of its own."""
+"""The licence notices and texts that a scan recognises unless it is given templates of its own."""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedhouse.operators.conform import literal_rows
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -13,28 +17,38 @@ NOTICES = (
     "This work is licensed under the {}.",
 )
 
+# The six Creative Commons licences, abbreviated and in full.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # SPDX identifiers and the names that notices use for them.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
     "Apache-2.0": ("Apache License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
+    **{
+        f"CC-{short}-4.0": (f"CC {short} 4.0", f"Creative Commons {name} 4.0 International License")
+        for short, name in CREATIVE_COMMONS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2",),
     "GPL-3.0": ("GNU General Public License, version 3",),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, v. 2.0",),
 }
 
@@ -51,6 +65,11 @@ _BSD_GRANT = (
     "list of conditions and the following disclaimer in the documentation and/or other materials "
     "provided with the distribution."
 )
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
 
 # The standard headers and grants, as the licences' stewards publish them.
 HEADERS = {
@@ -61,11 +80,8 @@ HEADERS = {
         "http://www.apache.org/licenses/LICENSE-2.0"
     ),
     "BSD-2-Clause": _BSD_GRANT,
-    "BSD-3-Clause": (
-        f"{_BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors "
-        "may be used to endorse or promote products derived from this software without specific "
-        "prior written permission."
-    ),
+    "BSD-3-Clause": f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}",
+    "GPL-1.0": _GNU_HEADER.format("General Public License", "1"),
     "GPL-2.0": _GNU_HEADER.format("General Public License", "2"),
     "GPL-3.0": _GNU_HEADER.format("General Public License", "3"),
     "ISC": (
@@ -73,6 +89,7 @@ HEADERS = {
         "or without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_HEADER.format("Library General Public License", "2"),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General Public License", "3"),
     "MIT": (
@@ -92,12 +109,36 @@ HEADERS = {
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The titles of the licences whose full texts lie in the folder ``licence_texts``.
+TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "Artistic-1.0-Perl": 'The "Artistic License", Preamble',
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
+
+def full_text(licence: str) -> str:
+    """The published text of one of the licences in ``TITLES``."""
+    return (resources.files(__package__) / "licence_texts" / f"{licence}.txt").read_text("utf-8")
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of common headers, one-line notices and SPDX tags."""
-    rows = list(HEADERS.items())
+    """``licence`` and ``text`` of headers, notices, SPDX tags and, with a ``title``, full texts."""
+    notices = [*HEADERS.items(), ("BSD-3-Clause", _BSD_THIRD_CLAUSE)]
     for licence, names in NAMES.items():
-        rows.append((licence, f"SPDX-License-Identifier: {licence}"))
-        rows += [(licence, notice.format(name)) for name in names for notice in NOTICES]
-    records = [F.struct(F.lit(name).alias("licence"), F.lit(t).alias("text")) for name, t in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+        notices.append((licence, f"SPDX-License-Identifier: {licence}"))
+        notices += [(licence, notice.format(name)) for name in names for notice in NOTICES]
+    rows = [(licence, text, None) for licence, text in notices]
+    rows += [(licence, full_text(licence), title) for licence, title in TITLES.items()]
+    schema = StructType.fromDDL("licence string, text string, title string")
+    return literal_rows(spark, schema, rows)

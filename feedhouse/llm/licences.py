@@ -13,14 +13,33 @@ from pyspark.sql import functions as F
 from feedhouse.llm.frames import broadcast_if_few
 from feedhouse.llm.licence_templates import RIGHTS_RESERVED, standard_templates
 from feedhouse.operators.partitioning import attach, widen
+from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
 MIN_COSINE = 0.8
 MAX_TELLING_TERMS = 100_000
 UNRECOGNISED = "NOASSERTION"
+WHOLE_FILE = 0
 
 TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([._-].*)?$"
+SOURCE_CODE = (
+    r"(?i)\.(c|cc|cpp|cs|css|dart|go|gradle|h|hpp|java|js|json|jsx|kt|lua|m|php|pl|pm|ps1|py|pyc"
+    r"|pyi|r|rb|rs|scala|sh|sql|svg|swift|toml|ts|tsx|vue|xml|ya?ml)$"
+)
+# A word or a number can be all that tells two licences apart, which a cosine hardly notices. So a
+# passage must have a template's names and numbers, and exactly its conditions.
+NAME = (
+    r"\b(?:agpl|all rights|apache|attribution|bsd|cc|documentation license|general public|gfdl|gpl"
+    r"|isc|lgpl|mit|mozilla|mpl)\b"
+)
+NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+CONDITION = (
+    r"\b(?:advertising|affero|endorse|lesser|library general|nc|nd|sa|no ?deriv\w*|non ?commercial"
+    r"|share ?alike)\b"
+)
+# Licences whose text is part of another's, so that they show up wherever that one does.
+PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 # The break between paragraphs: lines that hold nothing but comment marks and the like.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 # The end of a sentence, which "v. 2.0" is not, or a dash or bar between the parts of a banner.
@@ -32,31 +51,38 @@ COMMENT_BLOCK = r"(?m)^(?:[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
 def scan_licences(
     files: DataFrame, templates: DataFrame | None = None, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
-    """For every row of ``doc_id, path, text``: its ``licence``, ``origin`` and ``cosine``.
+    """For every row of ``doc_id, path, text``: all its ``licences`` and their ``origin``.
 
     ``templates`` has a ``licence`` and a ``text``, and may hold several texts per licence. Every
-    sentence, line, paragraph and comment block of a file is a possible header, wherever it stands.
-    A sentence that claims copyright is also cut where a template's first words appear, and a
-    licence file is also compared whole. Of the matches that reach ``min_cosine``, a grant beats a
-    mere reservation of rights, then the highest cosine wins, then the first name.
-
-    ``origin`` is ``header``, ``licence_file``, ``inherited`` or ``none``; ``inherited_from`` is the
-    path of the licence file that applies. One that matches no template is ``NOASSERTION`` and
-    passes that on, since it still overrides the directories above. Paths are split at ``/``. A file
-    without a path inherits nothing; a null or empty text has no notice.
+    sentence, line, paragraph and comment block of a file is a possible header, wherever it stands,
+    and a sentence that claims copyright is also cut where a template's first words appear. A
+    passage matches the closest template of each name that reaches ``min_cosine`` and agrees with it
+    in version and conditions; a tie goes to the first licence. A template with a ``title`` is a
+    full text. It is compared with whole licence files that bear the title, and the passages that
+    belong to it then name no other licence. A reservation of rights counts only without a grant.
+
+    ``licence`` joins the sorted ``licences`` by `` AND ``, and ``cosine`` is that of the weakest.
+    ``origin`` is ``header``, ``licence_file``, ``inherited`` or ``none``. All licence files of the
+    nearest directory apply, and ``inherited_from`` is the first one's path. One that matches no
+    template is ``NOASSERTION`` and passes that on. Source code is never a licence file.
+
+    Paths are split at ``/``, and a file without one inherits nothing. A null or empty text has no
+    notice, a long one is searched whole, and repeated rows get the same result. Further columns are
+    ignored, and an empty table gives an empty result.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1.")
     if templates is None:
         templates = standard_templates(files.sparkSession)
-    is_licence_file = F.substring_index("path", "/", -1).rlike(LICENCE_FILE)
+    name = F.substring_index("path", "/", -1)
+    is_licence_file = name.rlike(LICENCE_FILE) & ~name.rlike(SOURCE_CODE)
     files = widen(files.select("doc_id", "path", "text")).withColumns(
         {
             "file": F.struct("doc_id", F.xxhash64("path", "text").alias("version")),
             "is_licence_file": F.coalesce(is_licence_file, F.lit(False)),
         }
     )
-    matches = _best_matches(files, templates, min_cosine)
+    matches = _gathered(_matches(files, _described(templates), min_cosine), "file")
     judged = files.drop("text").join(matches, "file", "left").drop("file")
     return _inherit(materialize(judged, "own-licences"))
 
@@ -65,8 +91,33 @@ def _terms(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def _best_matches(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The best ``match`` of each ``file`` that has one. Matches sort best first."""
+def _phrase(terms: Column | str) -> Column:
+    """Terms as one text with a space around each, and version 2.0 written as 2."""
+    spaced = F.concat(F.lit(" "), F.array_join(terms, " "), F.lit(" "))
+    return F.replace(spaced, F.lit(".0 "), F.lit(" "))
+
+
+def _marks(phrase: str) -> Column:
+    kinds = {"names": NAME, "numbers": NUMBER, "conditions": CONDITION}
+    found = {kind: F.regexp_extract_all(phrase, F.lit(mark), 0) for kind, mark in kinds.items()}
+    return F.struct(*[F.sort_array(F.array_distinct(found[kind])).alias(kind) for kind in kinds])
+
+
+def _described(templates: DataFrame) -> DataFrame:
+    """Each distinct ``template`` with its ``terms``, its ``wording`` and the marks it ``needs``."""
+    title = _phrase(_terms("title")) if "title" in templates.columns else F.lit(None).cast("string")
+    distinct = templates.select("licence", _terms("text").alias("terms"), title.alias("title"))
+    described = (
+        distinct.dropna(subset=["licence", "terms"])
+        .distinct()
+        .withColumns({"template": F.xxhash64(*distinct.columns), "wording": _phrase("terms")})
+        .withColumn("needs", _marks("wording"))
+    )
+    return materialize(described, "templates")
+
+
+def _matches(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``file``, ``licence`` and ``cosine`` of every match that counts."""
     n_files = files.count()
     frequencies = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
     frequencies = frequencies.groupBy("term").agg(F.count("*").alias("files"))
@@ -79,31 +130,66 @@ def _best_matches(files: DataFrame, templates: DataFrame, min_cosine: float) ->
         weight = ((1 + F.log("count")) * idf).alias("weight")
         return counts.join(frequencies, "term", "left").select(*keys, "term", weight)
 
-    templates = templates.select("licence", _terms("text").alias("terms")).dropna().distinct()
-    templates = templates.withColumn("template", F.xxhash64("licence", "terms"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    vectors = weighted(templates, "licence", "template")
-    vectors = vectors.withColumn("unit", F.col("weight") / length)
+    vectors = templates.withColumn("is_full", F.col("title").isNotNull())
+    vectors = weighted(vectors, "template", "is_full").withColumn("unit", F.col("weight") / length)
     vectors = materialize(vectors.drop("weight"), "template-vectors")
 
     passage = ["file", "passage"]
-    passages = _passages(files, _telling_terms(vectors, min_cosine), _notice_start(templates))
-    passages = materialize(weighted(passages, *passage), "passage-vectors")
-    lengths = passages.groupBy(passage).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    telling = _telling_terms(vectors.filter(~F.col("is_full")), min_cosine)
+    passages = _passages(files, telling, _notice_start(templates.filter("title IS NULL")))
+    passages = materialize(first_rows(passages, passage, [F.lit(0)]), "passages")
+    weights = materialize(weighted(passages, *passage), "passage-vectors")
+    lengths = weights.groupBy(passage).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    kinds = F.when(F.col("passage") == WHOLE_FILE, F.lit([False, True])).otherwise(F.lit([False]))
     products = (
-        passages.join(broadcast_if_few(vectors), "term")
-        .groupBy(*passage, "licence", "template")
+        weights.withColumn("is_full", F.explode(kinds))
+        .join(broadcast_if_few(vectors), ["term", "is_full"])
+        .groupBy(*passage, "template")
         .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     )
     cosine = F.round(F.col("product") / F.col("length"), 6)
-    match = F.struct(
-        (F.col("licence") == RIGHTS_RESERVED).alias("grants_nothing"),
-        (-cosine).alias("distance"),
-        "licence",
-        cosine.alias("cosine"),
-    )
     close = products.join(lengths, passage).filter(cosine >= min_cosine)
-    return close.groupBy("file").agg(F.min(match).alias("match"))
+    close = close.select(*passage, "template", cosine.alias("cosine"))
+    phrases = passages.select(*passage, _phrase("terms").alias("phrase"))
+    return _confirmed(close.join(phrases, passage), templates)
+
+
+def _confirmed(close: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``close`` pairs whose marks or title agree, less the passages of a matching full text."""
+    has, needs = F.col("has"), F.col("needs")
+    agrees = has["conditions"] == needs["conditions"]
+    for kind in ("names", "numbers"):
+        agrees &= F.size(F.array_except(needs[kind], has[kind])) == 0
+    pairs = attach(close, templates.drop("terms", "wording"), ["template"])
+    pairs = pairs.withColumn("has", _marks("phrase"))
+    confirmed = pairs.filter(F.coalesce(F.col("phrase").contains(F.col("title")), agrees))
+    rivals = ["file", "passage", "title", "needs.names"]
+    best = materialize(first_rows(confirmed, rivals, [F.desc("cosine"), "licence"]), "matches")
+
+    full = best.dropna(subset="title").select("file", "template")
+    wordings = attach(full, templates.select("template", "wording"), ["template"])
+    is_part = F.col("title").isNull() & F.col("wording").contains(F.col("phrase"))
+    in_full = [F.col("file") == F.col("whole"), is_part]
+    return best.join(wordings.select(F.col("file").alias("whole"), "wording"), in_full, "left_anti")
+
+
+def _gathered(matches: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, its ``matches``: each licence that counts, in order, with its best cosine."""
+    licences = F.col("matches.licence")
+    grants = F.array_except(licences, F.lit([RIGHTS_RESERVED, UNRECOGNISED]))
+    implied = F.array(
+        F.when(F.size(grants) > 0, RIGHTS_RESERVED),
+        *[F.when(F.array_contains(licences, whole), part) for part, whole in PART_OF.items()],
+    )
+    counted = F.filter("matches", lambda one: F.array_position(implied, one["licence"]) == 0)
+    return (
+        matches.groupBy(key, "licence")
+        .agg(F.max("cosine").alias("cosine"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("licence", "cosine"))).alias("matches"))
+        .withColumn("matches", counted)
+    )
 
 
 def _telling_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
@@ -115,21 +201,28 @@ def _telling_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
     lightest_first = Window.partitionBy("template").orderBy("unit", "term")
     reach = F.round(F.sqrt(F.sum(F.col("unit") ** 2).over(lightest_first)), 6)
     telling = vectors.withColumn("reach", reach).filter(F.col("reach") >= min_cosine)
-    rows = telling.select("term").distinct().take(MAX_TELLING_TERMS + 1)
+    return _few(telling.select("term"))
+
+
+def _few(values: DataFrame) -> list:
+    rows = values.distinct().take(MAX_TELLING_TERMS + 1)
     if len(rows) > MAX_TELLING_TERMS:
-        raise ValueError(f"The templates hold more than {MAX_TELLING_TERMS} distinct terms.")
-    return [row.term for row in rows]
+        raise ValueError(f"The templates have over {MAX_TELLING_TERMS} distinct terms or openings.")
+    return [value for (value,) in rows]
 
 
 def _notice_start(templates: DataFrame) -> str:
     """A pattern for the place just before the first two terms of any template."""
-    rows = templates.select(F.slice("terms", 1, 2)).distinct().collect()
-    openings = sorted(r"\W+".join(map(re.escape, terms)) for (terms,) in rows if terms)
+    firsts = _few(templates.select(F.slice("terms", 1, 2)))
+    openings = sorted(r"\W+".join(map(re.escape, terms)) for terms in firsts if terms)
     return rf"(?iU)\b(?=(?:{'|'.join(openings)})\b)"
 
 
 def _passages(files: DataFrame, telling: list[str], notice_start: str) -> DataFrame:
-    """The ``terms`` of each ``passage`` of a ``file`` that holds a telling term."""
+    """The ``terms`` of each ``passage`` of a ``file`` that holds a telling term.
+
+    Passage ``WHOLE_FILE`` is all of a licence file, whatever it holds.
+    """
 
     def tells(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(telling))
@@ -147,23 +240,29 @@ def _passages(files: DataFrame, telling: list[str], notice_start: str) -> DataFr
         F.split("text", "\n"),
         F.split("text", PARAGRAPH_BREAK),
         F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0),
-        F.when(F.col("is_licence_file"), F.array("text")).otherwise(F.array()),
     )
     passages = F.filter(F.transform(F.array_distinct(texts), _terms), tells)
-    promising = files.filter(tells(_terms("text")))
-    return promising.select("file", F.posexplode(passages).alias("passage", "terms"))
+    passages = F.array_prepend(passages, F.when(F.col("is_licence_file"), _terms("text")))
+    promising = files.filter(F.col("is_licence_file") | tells(_terms("text")))
+    return promising.select("file", F.posexplode(passages).alias("passage", "terms")).dropna()
 
 
 def _inherit(files: DataFrame) -> DataFrame:
-    """Give files without a ``match`` the licence of their nearest ancestor directory."""
+    """Give files without ``matches`` the licences of their nearest ancestor directory."""
     steps = F.array_remove(F.split(F.regexp_replace("path", r"[^/]*+\z", ""), "/"), "")
-    files = files.withColumn("directory", F.array_join(F.array_remove(steps, "."), "/"))
+    unknown = F.struct(F.lit(UNRECOGNISED).alias("licence"), F.lit(None).alias("cosine"))
+    files = files.withColumns(
+        {
+            "directory": F.array_join(F.array_remove(steps, "."), "/"),
+            "matches": F.coalesce("matches", F.when(F.col("is_licence_file"), F.array(unknown))),
+        }
+    )
 
-    offer = F.struct(F.col("match").isNull().alias("unrecognised"), "match", "path")
+    offered = files.filter("is_licence_file").withColumnRenamed("directory", "ancestor")
     offers = (
-        files.filter("is_licence_file")
-        .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min(offer).alias("offer"))
+        _gathered(offered.select("ancestor", F.inline("matches")), "ancestor")
+        .join(offered.groupBy("ancestor").agg(F.min("path").alias("path")), "ancestor")
+        .select("ancestor", F.struct("matches", "path").alias("offer"))
     )
     depths = F.sequence(F.lit(0), F.size(F.split("directory", "/")))
     ancestors = (
@@ -181,16 +280,17 @@ def _inherit(files: DataFrame) -> DataFrame:
 
     origin = (
         F.when(F.col("is_licence_file"), "licence_file")
-        .when(F.col("match").isNotNull(), "header")
+        .when(F.col("matches").isNotNull(), "header")
         .when(F.col("offer").isNotNull(), "inherited")
         .otherwise("none")
     )
-    match = F.when(origin == "inherited", F.col("offer.match")).otherwise(F.col("match"))
+    matches = F.coalesce("matches", "offer.matches")
     return attach(files, nearest, ["directory"], "left").select(
         "doc_id",
         "path",
-        F.coalesce(match["licence"], F.when(origin != "none", UNRECOGNISED)).alias("licence"),
+        F.array_join(matches["licence"], " AND ").alias("licence"),
         origin.alias("origin"),
-        match["cosine"].alias("cosine"),
+        F.array_min(matches["cosine"]).alias("cosine"),
         F.when(origin == "inherited", F.col("offer.path")).alias("inherited_from"),
+        F.coalesce(matches["licence"], F.array()).alias("licences"),
     )

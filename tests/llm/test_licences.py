@@ -1,11 +1,12 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
 
-from feedhouse.llm.licence_templates import HEADERS, RIGHTS_RESERVED
+from feedhouse.llm.licence_templates import HEADERS, RIGHTS_RESERVED, TITLES, full_text
 from feedhouse.llm.licences import UNRECOGNISED, scan_licences
 from tests.llm.samples import prose, words
 from tests.support import frame, rows_of
@@ -65,6 +66,66 @@ def test_a_notice_is_found_beside_a_copyright_statement(spark):
     assert rows_of(result, "doc_id", "licence", "origin", "cosine")[:-1] == expected
 
 
+def test_real_texts_and_close_relatives_are_told_apart(spark):
+    affero = full_text("GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    clauses = HEADERS["BSD-3-Clause"].replace(". ", ".\n\n").replace(": ", ":\n\n")
+    two_headers = comment("//", HEADERS["Apache-2.0"]) + "\n" + comment("//", HEADERS["GPL-3.0"])
+    cases = {
+        **{f"{licence}/LICENSE": (full_text(licence), licence) for licence in TITLES},
+        "affero/COPYING": (affero.replace("GNU General", "GNU Affero General"), "AGPL-3.0"),
+        "more/LICENSE": (f"{full_text('MPL-2.0')}\n\n{HEADERS['GPL-2.0']}", "GPL-2.0 AND MPL-2.0"),
+        "bsd/LICENSE": (f"All rights reserved.\n\n{clauses}", "BSD-3-Clause"),
+        "vague/LICENSE": ("Some works are\nreleased under this License.", UNRECOGNISED),
+        "a": ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        "b": ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        "c": ("Licensed under CC BY 3.0.", None),
+        "d": ("Licensed under the Apache License, Version 1.1.", None),
+        "e": ("SPDX-License-Identifier: EPL-2.0", None),
+        "f.c": (two_headers, "Apache-2.0 AND GPL-3.0"),
+        "p/LICENSE": (HEADERS["MIT"], "MIT"),
+        "p/src/license.py": ("def check_key(): ...", "MIT"),
+        "p/src/main.py": ("import license", "MIT"),
+        "q/LICENSE-MIT": (HEADERS["MIT"], "MIT"),
+        "q/LICENSE-GPL": (full_text("GPL-3.0"), "GPL-3.0"),
+        "q/main.c": ("", "GPL-3.0 AND MIT"),
+    }
+    rows = [(n, path, text) for n, (path, (text, _)) in enumerate(cases.items())]
+    others = [(n, None, prose(n)) for n in range(100, 400)]
+    for table in (rows, rows + others):
+        found = scan_licences(frame(spark, FILES, table).coalesce(2)).dropna(subset="path")
+        assert dict(rows_of(found, "path", "licence")) == {at: c[1] for at, c in cases.items()}
+
+
+def test_a_random_tree_agrees_with_a_walk_up_from_every_file(spark):
+    draw = random.Random(4)
+    templates = {f"L{number}": prose(f"licence {number}", 25) for number in range(4)}
+    files = {}
+    for number in range(300):
+        folder = "/".join(["top", *draw.choices("abc", k=draw.randrange(1, 5))])
+        name = f"LICENSE-{number}" if draw.random() < 0.08 else f"file-{number}"
+        files[folder, name] = draw.sample(sorted(templates), draw.choice([0, 0, 0, 1, 1, 2]))
+
+    def expected(folder, name):
+        if name.startswith("LICENSE") or files[folder, name]:
+            return sorted(files[folder, name] or [UNRECOGNISED])
+        while folder:
+            here = [file for file in files if file[0] == folder and file[1].startswith("LICENSE")]
+            if here:
+                return sorted({licence for file in here for licence in expected(*file)})
+            folder = folder.rpartition("/")[0]
+        return []
+
+    def text(seed, stated):
+        forms = [lambda t: f"\n{comment('#', t)}", "\n{}\n".format, ". {}. ".format]
+        return "".join(prose(seed) + draw.choice(forms)(templates[name]) for name in stated)
+
+    rows = [(n, "/".join(file), text(n, stated)) for n, (file, stated) in enumerate(files.items())]
+    # A second licence with the very same text loses every tie.
+    table = frame(spark, TEMPLATES, [*templates.items(), ("L9", templates["L0"])])
+    found = scan_licences(frame(spark, FILES, rows), table)
+    assert dict(rows_of(found, "path", "licences")) == {"/".join(f): expected(*f) for f in files}
+
+
 def test_a_licence_file_at_the_top_covers_the_whole_tree(spark):
     rows = [(1, "LICENSE", HEADERS["Unlicense"]), (2, "x", ""), (3, "a/b/c/d/e", "")]
     result = scan_licences(frame(spark, FILES, rows))
