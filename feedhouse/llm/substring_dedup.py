@@ -9,23 +9,23 @@ Streaming every document through every shard would take quadratic time, so hashe
 what cannot match. They never decide a removal.
 
 1. Equal windows have the same *anchor*, the least hash of the shorter stretches in them. Only the
-   *passages* around anchors that two documents share go further.
-2. Equal windows have the same *fingerprint*. A passage is reference text if it is the first to hold
-   a fingerprint that returns later, and it visits just the shards that hold its own ones first.
-3. A passage that matches fewer windows than it has such fingerprints was misled by a clash of
+   *passages* around anchors that several documents share go further. All passages of one anchor
+   meet in one shard, as reference text for the later ones and as visitors of the earlier ones.
+2. A *crowded* anchor would flood its shard, so its passages go by a *fingerprint* of each whole
+   window instead, of which only the first holder is reference text.
+3. A passage that then matches fewer windows than its fingerprints promised was misled by a clash of
    hashes. Those passages go through step 2 again with new hashes, which makes the result exact.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,27 +36,30 @@ from feedhouse.llm.tasks import for_python, readable, slices
 from feedhouse.llm.words import GOLDEN, Units, fold_windows, scramble, split_words, string_hashes
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.partitioning import full_width, look_up, map_blocks, widen
-from feedhouse.storage.scratch import materialize
+from feedhouse.storage.scratch import materialize, materialize_with
 
 WINDOW_WORDS = 50
 # A long document is spread over the shards in parts of so many words.
-PART_WORDS = 16_384
+PART_WORDS = 2048
 # ``version``, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ["doc_id", "version"]
 PASSAGE = [*DOCUMENT, "origin"]
 _PASSAGE_TYPES = "doc_id bigint, version bigint, origin bigint"
+_PASSAGES = f"{_PASSAGE_TYPES}, is_crowded boolean, n_words bigint, text string"
 _MATCHES = f"{_PASSAGE_TYPES}, start bigint, end bigint"
 
 
 class Limits(NamedTuple):
     """How the work is cut up. None of these changes the result.
 
-    A passage has at most ``passage_windows`` windows and a shard about ``shard_words`` words. If
-    all automata together have at most ``broadcast_bytes``, every executor gets them all. Beyond
-    that, each is sent only to the blocks of about ``block_passages`` passages that visit its shard.
+    A passage has at most ``passage_windows`` windows, an anchor that occurs more than ``max_crowd``
+    times is crowded, and a shard has about ``shard_words`` words. If all automata together have at
+    most ``broadcast_bytes``, every executor gets them all. Beyond that, each is sent only to the
+    blocks of about ``block_passages`` passages that visit its shard.
     """
 
     passage_windows: int = 512
+    max_crowd: int = 32
     shard_words: int = 100_000
     broadcast_bytes: int = 16 << 20
     block_passages: int = 2048
@@ -106,76 +109,93 @@ def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
     )
     texts = rows.dropna(subset="doc_id").select(*DOCUMENT, readable("row.text").alias("text"))
     with short_lived_shuffles(documents.sparkSession):
-        passages, matches = _shared_passages(texts, window, limits.passage_windows), []
-        for seed in count():
-            found, passages = _match_passages(passages, window, seed, limits)
+        passages, leads = _shared_passages(texts, window, limits)
+        matches, crowded = [_match(passages, leads, window, limits)], passages.filter("is_crowded")
+        while not crowded.isEmpty():
+            found, crowded = _match_by_fingerprints(crowded, window, len(matches), limits)
             matches.append(found)
-            if passages.isEmpty():
-                break
         spans = merge_spans(union_all(matches), DOCUMENT).groupBy(DOCUMENT)
         spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         spans = materialize(spans, "copied-spans")
     return rows.join(spans, DOCUMENT, "left")
 
 
-def _shared_passages(texts: DataFrame, window: int, size: int) -> DataFrame:
-    """Of every ``size`` windows, the text from the first to the last that has a shared anchor."""
+def _shared_passages(texts: DataFrame, window: int, limits: Limits) -> tuple[DataFrame, DataFrame]:
+    """The passages around shared anchors, and the leads of those that are not crowded."""
     anchors = texts.mapInArrow(
-        partial(_list_anchors, window=window, size=size),
-        "doc_id bigint, version bigint, start bigint, end bigint, hash bigint",
+        partial(_list_anchors, window=window, size=limits.passage_windows),
+        f"{_PASSAGE_TYPES}, end bigint, hash bigint",
     )
+    is_crowded = (F.count("*") > limits.max_crowd).alias("is_crowded")
     extents = (
-        _shared(anchors)
-        .groupBy(*DOCUMENT, F.floor(F.col("start") / size))
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("extent"))
-        .groupBy(DOCUMENT)
-        .agg(F.collect_list("extent").alias("extents"))
+        _leads(anchors, is_crowded)
+        .repartition(*DOCUMENT)
+        .groupBy(*DOCUMENT, F.floor(F.col("origin") / limits.passage_windows), "is_crowded")
+        .agg(
+            F.struct(F.min("origin").alias("origin"), F.max("end"), "is_crowded").alias("extent"),
+            F.collect_set(F.struct("home", "gives", "takes")).alias("leads"),
+        )
     )
-    marked = texts.join(materialize(extents, "passage-extents"), DOCUMENT).dropDuplicates(DOCUMENT)
-    passages = marked.mapInArrow(_cut_passages, f"{_PASSAGE_TYPES}, n_words bigint, text string")
-    return materialize(passages, "passages")
+    extents = materialize(extents.select(*DOCUMENT, "extent", "leads"), "passage-extents")
+    listed = extents.groupBy(DOCUMENT).agg(F.collect_list("extent").alias("extents"))
+    marked = texts.join(listed, DOCUMENT).dropDuplicates(DOCUMENT)
+    passages = materialize(marked.mapInArrow(_cut_passages, _PASSAGES), "passages")
+    leads = extents.filter(~F.col("extent.is_crowded"))
+    return passages, leads.select(*DOCUMENT, "extent.origin", F.inline("leads"))
 
 
-def _shared(hashes: DataFrame, *details: Column) -> DataFrame:
-    """The rows whose ``hash`` occurs under several ids, with the least of them as ``first``."""
+def _leads(hashes: DataFrame, *details: Column) -> DataFrame:
+    """The rows whose ``hash`` occurs under several ids, with the ``home`` where they are to meet.
+
+    A row ``gives`` if a larger id has its hash, and ``takes`` if a smaller one has.
+    """
     hashes = materialize(hashes, "window-hashes")
-    ids = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    holders = hashes.groupBy("hash").agg(*ids, F.count("*").alias("count"), *details)
-    shared = holders.filter(F.col("first") < F.col("last")).drop("last")
-    return look_up(hashes, materialize(shared, "shared-hashes"), "hash")
+    holders = hashes.groupBy("hash").agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.min(F.floor(F.col("origin") / PART_WORDS)).alias("part"),
+        F.count("*").alias("count"),
+        *details,
+    )
+    shared = materialize(holders.filter(F.col("first") < F.col("last")), "shared-hashes")
+    roles = {"gives": F.col("doc_id") < F.col("last"), "takes": F.col("doc_id") > F.col("first")}
+    home = F.xxhash64("first", "part")
+    return look_up(hashes, shared, "hash").withColumns({"home": home, **roles})
 
 
-def _match_passages(
+def _match_by_fingerprints(
     passages: DataFrame, window: int, seed: int, limits: Limits
 ) -> tuple[DataFrame, DataFrame]:
-    """The maximal matches that passages find in the shards they visit, and the misled passages."""
+    """What passages match in the first holders of their windows, and those that were misled."""
     fingerprints = widen(passages).mapInArrow(
         partial(_list_fingerprints, window=window, seed=seed, bits=limits.fingerprint_bits),
         f"{_PASSAGE_TYPES}, hash bigint",
     )
-    part = F.min_by(F.floor(F.col("origin") / PART_WORDS), "doc_id").alias("part")
-    is_reference = (F.col("first") == F.col("doc_id")).alias("is_reference")
-    home = F.xxhash64("first", "part").alias("home")
-    leads = _shared(fingerprints, part).groupBy(*PASSAGE, is_reference, home).count()
-    leads = materialize(leads, "passage-leads")
-
-    references = passages.join(leads.filter("is_reference"), PASSAGE, "left_semi")
-    n_words = references.agg(F.sum("n_words")).first()[0] or 0
-    n_shards = max(math.ceil(n_words / limits.shard_words), full_width(passages.sparkSession))
-    shard = F.pmod("home", F.lit(n_shards)).cast("int").alias("shard")
-    stops = leads.select(*PASSAGE, "is_reference", shard).distinct()
-    dealt = materialize(passages.join(stops, PASSAGE), "dealt-passages")
-    automata = _automata(dealt.filter("is_reference"), n_shards)
-    visits = dealt.filter(~F.col("is_reference")).select(*PASSAGE, "shard", "text")
-    matches = materialize(_stream(visits, automata, window, limits), "maximal-matches")
+    leads = _leads(fingerprints).groupBy(*PASSAGE, "home", "takes").count()
+    leads = materialize(leads.withColumn("gives", ~F.col("takes")), "passage-leads")
+    matches = _match(passages, leads, window, limits)
 
     starts = merge_spans(matches.withColumn("end", F.col("end") - window + 1), PASSAGE)
     matched = starts.select(*PASSAGE, (F.col("start") - F.col("end")).alias("count"))
-    balances = union_all([leads.filter(~F.col("is_reference")), matched]).groupBy(PASSAGE)
+    balances = union_all([leads.filter("takes"), matched]).groupBy(PASSAGE)
     misled = balances.agg(F.sum("count").alias("unmatched")).filter("unmatched > 0")
     return matches, materialize(passages.join(misled, PASSAGE, "left_semi"), "misled-passages")
 
 
+def _match(passages: DataFrame, leads: DataFrame, window: int, limits: Limits) -> DataFrame:
+    """The maximal matches of the passages that take in those that give, home by home."""
+    references = passages.join(leads.filter("gives"), PASSAGE)
+    n_words = references.agg(F.sum("n_words")).first()[0] or 0
+    n_shards = max(math.ceil(n_words / limits.shard_words), full_width(passages.sparkSession))
+    shard = F.pmod("home", F.lit(n_shards)).cast("int").alias("shard")
+    roles = [F.bool_or(role).alias(role) for role in ("gives", "takes")]
+    dealt = passages.join(leads.groupBy(*PASSAGE, shard).agg(*roles), PASSAGE)
+    dealt = materialize(dealt, "dealt-passages")
+    visits = dealt.filter("takes").select(*PASSAGE, "shard", "text")
+    found = _stream(visits, _automata(dealt.filter("gives"), n_shards), window, limits)
+    return materialize(found, "maximal-matches")
+
+
 def _automata(references: DataFrame, n_shards: int) -> DataFrame:
     """Each shard's packed ``automaton``. Of equal passages, only the first one matters."""
 
@@ -187,7 +207,7 @@ def _automata(references: DataFrame, n_shards: int) -> DataFrame:
 
     distinct = references.groupBy("shard", "text").agg(F.min("doc_id").alias("doc_id"))
     shards = distinct.repartitionById(n_shards, "shard").groupBy("shard")
-    return materialize(shards.applyInArrow(build, "shard int, automaton binary"), "automata")
+    return shards.applyInArrow(build, "shard int, automaton binary")
 
 
 def _stream(visits: DataFrame, automata: DataFrame, window: int, limits: Limits) -> DataFrame:
@@ -198,7 +218,8 @@ def _stream(visits: DataFrame, automata: DataFrame, window: int, limits: Limits)
         parts = _parts(block.combine_chunks().to_batches())
         return pa.Table.from_batches(_maximal_matches(*part, automaton, window) for part in parts)
 
-    if (automata.agg(F.sum(F.length("automaton"))).first()[0] or 0) > limits.broadcast_bytes:
+    automata, totals = materialize_with(automata, "automata", size=F.sum(F.length("automaton")))
+    if (totals["size"] or 0) > limits.broadcast_bytes:
         blocks = {"key": "shard", "salt": "salt", "block_rows": limits.block_passages}
         visits = visits.withColumn("salt", F.xxhash64(*PASSAGE))
         return map_blocks(visits, automata, match_block, StructType.fromDDL(_MATCHES), **blocks)
@@ -260,16 +281,17 @@ def _list_anchors(
         heads = np.flatnonzero((starts % size == 0) | (anchors != np.roll(anchors, 1)))
         ends = starts[heads] + np.diff(heads, append=len(at)) + window - 1
         keys = part.select(DOCUMENT)
-        yield _rows(keys, rows[heads], start=starts[heads], end=ends, hash=anchors[heads])
+        yield _rows(keys, rows[heads], origin=starts[heads], end=ends, hash=anchors[heads])
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, words in _parts(batches):
         rows = pc.list_parent_indices(part["extents"]).to_numpy()
-        starts, ends = (field.to_numpy() for field in part["extents"].flatten().flatten())
+        starts, ends, crowded = map(np.asarray, part["extents"].flatten().flatten())
         lengths = ends - starts
         texts = words.joined(ranges(words.firsts[rows] + starts, lengths), lengths)
-        yield _rows(part.select(DOCUMENT), rows, origin=starts, n_words=lengths, text=texts)
+        keys = part.select(DOCUMENT)
+        yield _rows(keys, rows, origin=starts, is_crowded=crowded, n_words=lengths, text=texts)
 
 
 def _list_fingerprints(

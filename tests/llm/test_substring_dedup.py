@@ -60,7 +60,7 @@ def test_matching_statistics_count_only_earlier_texts(references, streamed):
     [
         Limits(),
         Limits(passage_windows=5, shard_words=200, broadcast_bytes=0, block_passages=7),
-        Limits(fingerprint_bits=14),
+        Limits(max_crowd=2, fingerprint_bits=14),
     ],
     ids=["broadcast to all", "sent to blocks", "clashing hashes"],
 )
