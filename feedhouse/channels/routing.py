@@ -30,6 +30,17 @@ def kind_of(name: Column) -> Column:
     return F.when(name.contains(".xls"), workbook).when(name.contains(".csv"), csv_file)
 
 
+def rows_before(files: DataFrame) -> Column:
+    """How many data rows of its file come before a piece; 0 where files are not cut into pieces."""
+    name = "rows_before"
+    return F.col(name) if name in files.columns else F.lit(0).alias(name)
+
+
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file."""
+    return files.filter(rows_before(files) == 0)
+
+
 def channel_accounts(accounts: DataFrame) -> DataFrame:
     """The account of each brand and channel; the lowest id if several are registered."""
     return accounts.groupBy("brand_id", "channel").agg(F.min("account_id").alias("account_id"))
@@ -69,6 +80,7 @@ def route(files: DataFrame, brands: DataFrame, accounts: DataFrame) -> DataFrame
     The newest upload of each kind is chosen per run and account. Followers and visitors workbooks
     share the kind ``other`` and are told apart by their header row.
     """
+    files = first_pieces(files)
     header = F.coalesce(F.get(F.get("sheets", 0), 0), F.array())
     layout = F.when(F.col("file_kind") == "other", F.md5(F.to_json(header)))
     routed = (
@@ -99,13 +111,14 @@ def routing_issues(manifest: DataFrame) -> DataFrame:
 
 def ledger_rows(files: DataFrame, brands: DataFrame) -> DataFrame:
     """What the file ledger notes about each dropped file."""
+    files = first_pieces(files)
     brand_counts = match_brands(files, brands).groupBy(*FILE).count()
     sheet_rows = F.aggregate(
         "sheets", F.lit(0), lambda total, sheet: total + F.zeroifnull(F.array_size(sheet))
     )
     sizes = {
-        "text_bytes": F.zeroifnull(F.octet_length("csv_text")),
-        "sheet_rows": F.zeroifnull(sheet_rows),
+        name: F.zeroifnull(name if name in files.columns else size)
+        for name, size in (("text_bytes", F.octet_length("csv_text")), ("sheet_rows", sheet_rows))
     }
     return (
         _listed_files(files)

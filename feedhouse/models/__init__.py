@@ -28,11 +28,14 @@ Completer = Callable[[Sequence[Prompt], float], Sequence[str | None]]
 class Models:
     """The models of a load. Without ``embed``, posts must bring an ``embedding`` of their own.
 
-    Without ``exact_context``, the similar posts shown to the label model are found by probing small
-    cells first. They are the same posts; only the cost differs.
+    Without ``exact_context``, the similar posts that the label model is shown for a very large
+    account are found approximately. The answers of a model that has a name are kept from run to
+    run, so the name must change whenever the model does.
     """
 
     complete: Completer
     embedding_size: int
     embed: Embedder | None = None
     exact_context: bool = True
+    embedder_name: str | None = None
+    labeller_name: str | None = None

@@ -30,8 +30,9 @@ def ollama_models(
     embedding_model: str,
     chat_model: str,
     post: Callable[[str, dict], dict] = post_json,
+    embedding_size: int | None = None,
 ) -> Models:
-    """The named models of a server. One trial call finds the size of the embeddings."""
+    """The named models of a server. Unless the embeddings' size is given, one call finds it."""
     api = f"{server.rstrip('/')}/api"
 
     def embed(texts: Sequence[str]) -> list[list[float]]:
@@ -51,4 +52,5 @@ def ollama_models(
     def complete(prompts: Sequence[Prompt], temperature: float) -> list[str]:
         return [answer(prompt, temperature) for prompt in prompts]
 
-    return Models(complete, len(embed(["size"])[0]), embed)
+    size = embedding_size or len(embed(["size"])[0])
+    return Models(complete, size, embed, embedder_name=embedding_model, labeller_name=chat_model)

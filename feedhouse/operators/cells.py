@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -50,7 +50,8 @@ def split_cells(
     levels: list[DataFrame] = []
     fineness = FIRST_SPLIT_FINENESS
     while (largest := _largest_cell(points)) > cell_size:
-        centres = _fit_level(points, place, cell_size, cell_size / fineness, largest)
+        fan_out = F.ceil(F.col("count") / (cell_size / fineness))
+        centres = _fit_level(points, place, cell_size, fan_out, largest)
         outcome = schemas.schema(points.schema, margins=ArrayType(schemas.DOUBLE))
         stayed, moved = _step_down(points, centres, partial(_move, place=place), outcome)
         points, fineness = moved.dropna(subset="key").drop("margins"), LATER_SPLIT_FINENESS
@@ -70,20 +71,22 @@ def probe_cells(
 ) -> DataFrame:
     """Put each candidate into its nearest cell and each query into its ``probes`` nearest.
 
-    ``points`` are as for :func:`split_cells`. Cells hold about ``probed_size`` candidates where one
-    split can make them so small, and never more than ``cell_size``. A query shares its budget among
+    ``points`` are as for :func:`split_cells`. Cells hold about ``probed_size`` candidates, after as
+    many even splits as that takes, and never over ``cell_size``. A query shares its budget among
     the branches that it follows, so it ends up in no more than ``probes`` cells however deep they
     lie. ``is_home`` marks its row in the nearest. The centres of each level of splits are appended
     to ``levels``, if given, so that :func:`bundles_in_reach` can find what the probes left out.
     """
     points = points.withColumns({"probes": F.lit(probes).cast("long"), "is_home": F.lit(True)})
-    carried = schemas.without(points.schema, *_STEP.names)
+    carried = schemas.without(points.schema.toNullable(), *_STEP.names)
     outcome = schemas.schema(carried, steps=ArrayType(_STEP), margins=ArrayType(schemas.DOUBLE))
     choose = partial(_choose_children, place=place, cell_size=cell_size)
     settled, limit = [], min(SLACK * probed_size, cell_size)
+    wanted = F.greatest(F.col("count") / probed_size, F.lit(2))
+    fan_out = F.ceil(wanted ** (1 / F.ceil(F.log(float(MAX_FAN_OUT), wanted))))
     largest = _largest_cell(points)
     while largest > limit:
-        centres = _fit_level(points, place, limit, probed_size, largest)
+        centres = _fit_level(points, place, limit, fan_out, largest)
         stayed, moved = _step_down(points, centres, choose, outcome)
         moved = moved.select("*", F.inline("steps")).drop("steps")
         points, limit = moved.dropna(subset="key").drop("margins"), cell_size
@@ -106,9 +109,9 @@ def _largest_cell(points: DataFrame) -> int:
 
 
 def _fit_level(
-    points: DataFrame, place: Place, limit: float, aim: float, largest: int
+    points: DataFrame, place: Place, limit: float, fan_out: Column, largest: int
 ) -> DataFrame:
-    """Centres for children of about ``aim`` candidates in every cell that has over ``limit``.
+    """Centres for ``fan_out`` children in every cell whose ``count`` is over ``limit``.
 
     All candidates take part: each block of them is reduced by k-means to weighted means, and those
     of several blocks are clustered again until one set is left (Guha et al., "Clustering data
@@ -116,7 +119,7 @@ def _fit_level(
     """
     candidates = points.filter(F.col("id").isNotNull())
     crowded = _cell_sizes(points).filter(F.col("count") > limit)
-    fan_out = F.least(F.greatest(F.ceil(F.col("count") / aim), F.lit(2)), F.lit(MAX_FAN_OUT))
+    fan_out = F.least(F.greatest(fan_out, F.lit(2)), F.lit(MAX_FAN_OUT))
     means = attach(candidates, crowded, ["cell"]).select(
         "cell",
         F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / BLOCK_ROWS)).alias("block"),

@@ -1,110 +1,138 @@
-"""Calling caller-supplied models from Spark tasks, in batches, with retries.
+"""Calling caller-supplied models from Spark tasks, in batches and behind a circuit breaker.
 
 A call that fails for good gives a null answer and a failure: the ``cause``, which is the type of
-the error, its message as ``detail``, and whether it was ``transient``, a fault of the connection
-or the service rather than of the question.
+the error, its message as ``detail``, and whether it was an ``outage`` of the model rather than a
+fault of the question.
 """
 
-import time
-from collections.abc import Callable, Hashable, Sequence
-from itertools import batched
-from typing import Any
-from urllib.error import HTTPError
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from feedhouse import schemas
-from feedhouse.functions.keys import fingerprint
+from feedhouse.functions.json_text import is_json_object
 from feedhouse.functions.text import redact_tokens
 from feedhouse.models import Completer, Embedder, Prompt
+from feedhouse.models.breaker import CircuitBreaker
+from feedhouse.operators.conform import union_all
 from feedhouse.operators.partitioning import attach, spread
 from feedhouse.operators.ranking import first_rows
-from feedhouse.storage.scratch import materialize
+from feedhouse.storage.answers import SavedAnswers
+from feedhouse.storage.scratch import materialize, materialize_with
 
 TEMPERATURE = 0.0
 TEXTS_PER_CALL = 128
 PROMPTS_PER_CALL = 8
-# Seconds before the second and the third attempt, if a failure was transient.
-RETRY_WAITS = (0.25, 1.0)
+TRIAL_TEXTS = ("Good morning.", "Our shop opens at nine.", "Thank you all.")
 
-FAILURE = schemas.schema(cause=schemas.STRING, detail=schemas.STRING, transient=schemas.BOOLEAN)
+FAILURE = schemas.schema(cause=schemas.STRING, detail=schemas.STRING, outage=schemas.BOOLEAN)
 EMBEDDED = schemas.schema(answer=schemas.VECTOR, failure=FAILURE)
 REPLIED = schemas.schema(answer=schemas.STRING, failure=FAILURE)
 
-Outcome = dict[str, Any]
 
+class ModelOutage(RuntimeError):
+    """A model answers nothing at all, so nothing that depends on it may be stored."""
 
-def _attempt(call: Callable[[Sequence], Sequence], questions: Sequence) -> list[Outcome]:
-    """A failed batch is asked again in halves, so that only the culprits go without an answer."""
-    try:
-        return [{"answer": answer} for _, answer in zip(questions, call(questions), strict=True)]
-    except Exception as error:
-        if half := len(questions) // 2:
-            return _attempt(call, questions[:half]) + _attempt(call, questions[half:])
-        refused = isinstance(error, HTTPError) and error.code in (400, 413, 422)
-        transient = isinstance(error, OSError) and not refused
-        failure = {"cause": type(error).__name__, "detail": str(error), "transient": transient}
-        return [{"failure": failure}]
 
+def unless_broken(answered: DataFrame, failure: str, purpose: str) -> DataFrame:
+    """``answered``, written out. Raises :class:`ModelOutage` if its ``failure`` ever is one."""
+    cause = F.concat_ws(": ", f"{failure}.cause", f"{failure}.detail")
+    outage = F.min(F.when(F.col(f"{failure}.outage"), cause))
+    written, found = materialize_with(answered, purpose, outage=outage)
+    if found["outage"]:
+        raise ModelOutage(found["outage"])
+    return written
 
-def _ask(questions: list[Hashable], call: Callable[[Sequence], Sequence], size: int) -> list:
-    """The outcome of each question; one that repeats within the list is asked once."""
-    outcomes: dict[Hashable, Outcome] = {}
-    pending = list(dict.fromkeys(questions))
-    for wait in (*RETRY_WAITS, 0):
-        for batch in batched(pending, size):
-            outcomes.update(zip(batch, _attempt(call, batch), strict=True))
-        pending = [question for question in pending if "failure" in outcomes[question]]
-        if any(outcomes[question]["failure"]["transient"] for question in pending):
-            time.sleep(wait)
-    return [outcomes[question] for question in questions]
 
-
-def _unpack(asked: DataFrame, answer: str, failure: str) -> DataFrame:
-    found = F.col("outcome.failure")
-    redacted = found.withField("detail", redact_tokens(found["detail"]))
-    return asked.withColumns({answer: F.col("outcome.answer"), failure: redacted}).drop("outcome")
-
-
-def with_embeddings(posts: DataFrame, embed: Embedder) -> DataFrame:
+def with_embeddings(
+    posts: DataFrame, embed: Embedder, saved: SavedAnswers | None = None
+) -> DataFrame:
     """``posts`` with the ``embedding`` of their whole text, or else an ``embed_failure``.
 
     A null text is embedded as empty. The model sees each distinct text once, and its answers are
-    written out, so reading the result calls nothing again.
+    written out, so reading the result calls nothing again. With ``saved`` it sees only texts that
+    it has never embedded, and ``embedded_in`` names the run that asked.
     """
 
     @F.arrow_udf(EMBEDDED)
-    def ask(texts: pa.Array) -> pa.Array:
-        return pa.array(_ask(texts.to_pylist(), embed, TEXTS_PER_CALL), to_arrow_type(EMBEDDED))
+    def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        breaker = CircuitBreaker(embed, TRIAL_TEXTS, TEXTS_PER_CALL)
+        for texts in batches:
+            yield pa.array(breaker.ask(texts.to_pylist()), to_arrow_type(EMBEDDED))
 
-    text = F.coalesce("post_text", F.lit(""))
-    keyed = posts.drop("embedding").withColumn("_text_key", fingerprint(text))
-    distinct = first_rows(keyed.select("_text_key", text.alias("text")), ["_text_key"], [F.lit(0)])
-    # The optimiser may repeat a deterministic function wherever its result is used.
-    outcome = ask.asNondeterministic()("text").alias("outcome")
-    asked = spread(distinct, F.hash("_text_key")).select("_text_key", outcome)
-    vectors = materialize(_unpack(asked, "embedding", "embed_failure"), "embeddings")
-    return attach(keyed, vectors, ["_text_key"]).drop("_text_key")
+    texts = posts.drop("embedding").withColumn("_text", F.coalesce("post_text", F.lit("")))
+    found = _ask_once(texts, F.col("_text"), ask, ["_text"], saved, F.isnotnull("answer"))
+    names = {"answer": "embedding", "failure": "embed_failure", "asked_in": "embedded_in"}
+    return found.drop("_text").withColumnsRenamed(names)
 
 
-def with_replies(prompts: DataFrame, instruction: str, complete: Completer) -> DataFrame:
-    """``prompts`` with the ``label_reply`` to their ``prompt_body``, or a ``label_failure``."""
+def with_replies(
+    prompts: DataFrame, instruction: str, complete: Completer, saved: SavedAnswers | None = None
+) -> DataFrame:
+    """``prompts`` with the ``label_reply`` to their ``prompt_body``, or a ``label_failure``.
+
+    With ``saved`` the model sees each distinct prompt once, and only if it has never answered that
+    prompt with JSON. ``labelled_in`` then names the run that asked.
+    """
+    trials = [Prompt(instruction, text, ((1,),) * len(schemas.LABEL_IDS)) for text in TRIAL_TEXTS]
 
     def call(batch: Sequence[Prompt]) -> list[str | None]:
         return [reply if isinstance(reply, str) else None for reply in complete(batch, TEMPERATURE)]
 
     @F.arrow_udf(REPLIED)
-    def ask(bodies: pa.Array, choices: pa.Array, recorded: pa.Array) -> pa.Array:
-        rows = zip(bodies.to_pylist(), choices.to_pylist(), recorded.to_pylist(), strict=True)
-        asked = [
-            Prompt(instruction, body, tuple(map(tuple, lists)), earlier)
-            for body, lists, earlier in rows
-        ]
-        return pa.array(_ask(asked, call, PROMPTS_PER_CALL), to_arrow_type(REPLIED))
-
-    recorded = F.col("label_reply") if "label_reply" in prompts.columns else F.lit(None)
-    outcome = ask.asNondeterministic()("prompt_body", "choices", recorded.cast("string"))
-    return _unpack(prompts.withColumn("outcome", outcome), "label_reply", "label_failure")
+    def ask(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        breaker = CircuitBreaker(call, trials, PROMPTS_PER_CALL)
+        for columns in batches:
+            asked = [
+                Prompt(instruction, body, tuple(map(tuple, lists)), earlier)
+                for body, lists, earlier in zip(*(column.to_pylist() for column in columns))
+            ]
+            yield pa.array(breaker.ask(asked), to_arrow_type(REPLIED))
+
+    if "label_reply" not in prompts.columns:
+        prompts = prompts.withColumn("label_reply", F.lit(None).cast("string"))
+    parts = ["prompt_body", "choices", "label_reply"]
+    if saved:
+        prompts = materialize(prompts, "prompts")
+        whole = F.concat_ws("\n", F.lit(instruction), "prompt_body")
+        found = _ask_once(prompts, whole, ask, parts, saved, is_json_object(F.col("answer")))
+    else:
+        found = _ask(prompts, ask, parts)
+    names = {"answer": "label_reply", "failure": "label_failure", "asked_in": "labelled_in"}
+    return found.drop("label_reply").withColumnsRenamed(names)
+
+
+def _ask(rows: DataFrame, model: Callable, parts: list[str]) -> DataFrame:
+    """``rows`` with the ``answer`` or ``failure`` of the ``model`` for their ``parts``."""
+    # The optimiser may repeat a deterministic function wherever its result is used.
+    asked = rows.withColumn("outcome", model.asNondeterministic()(*parts))
+    failure = F.col("outcome.failure")
+    redacted = failure.withField("detail", redact_tokens(failure["detail"]))
+    return asked.select(*rows.columns, "outcome.answer", redacted.alias("failure"))
+
+
+def _ask_once(
+    rows: DataFrame,
+    question: Column,
+    model: Callable,
+    parts: list[str],
+    saved: SavedAnswers | None,
+    is_sound: Column,
+) -> DataFrame:
+    """:func:`_ask` each distinct ``question`` that is not ``saved``, and save the sound answers."""
+    keyed = rows.withColumn("question", F.sha2(question, 256))
+    pending = first_rows(keyed.select("question", *parts), ["question"], [F.lit(0)])
+    if saved:
+        known = saved.find(keyed.select("question").distinct(), model.returnType["answer"].dataType)
+        known = materialize(known, "known-answers")
+        pending = pending.join(known, "question", "left_anti")
+    answers = _ask(spread(pending, F.hash("question")), model, parts).drop(*parts)
+    answers = materialize(answers, "answers")
+    if saved:
+        answers = answers.withColumn("asked_in", F.lit(saved.run))
+        saved.add(answers.filter(is_sound))
+        answers = union_all([answers, known])
+    return attach(keyed, answers, ["question"]).drop("question")

@@ -83,7 +83,6 @@ class Search:
 
 
 EXACT = Search()
-APPROXIMATE = Search(probes=12)
 
 
 def nearest(
@@ -224,7 +223,7 @@ def _search_probes(points: DataFrame, k: int, metric: Metric, search: Search) ->
     return _search_in_reach(at_home, candidates, levels, k, metric)
 
 
-def _strips(queries: int, candidates: int) -> list[slice]:
+def strips(queries: int, candidates: int) -> list[slice]:
     """Runs of queries whose distances to all candidates fit the processor's cache."""
     step = max(1, DISTANCES_IN_CACHE // candidates)
     return [slice(start, start + step) for start in range(0, queries, step)]
@@ -250,7 +249,7 @@ def _search_far_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Me
         own, theirs = (asking**2).sum(axis=1), (offered**2).sum(axis=1)
         left = np.column_stack([asking, np.ones(len(asking))]).astype(np.float32)
         right = np.vstack([-2 * offered.T, theirs]).astype(np.float32)
-        least = [(left[rows] @ right).min(axis=1) for rows in _strips(len(asking), len(offered))]
+        least = [(left[rows] @ right).min(axis=1) for rows in strips(len(asking), len(offered))]
         error = 4 * len(right) * np.finfo(np.float32).eps * (own + theirs.max())
         closest = np.sqrt(np.maximum(own + np.concatenate(least) - error, 0))
         hopeful = ~(closest > metric.span(queries["limit"].to_numpy())) | np.isinf(closest)
@@ -267,7 +266,7 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric
         families = candidates["family"].drop_null().unique()
         own = pc.index_in(queries["family"], families).fill_null(-1).to_numpy()
         theirs = pc.index_in(candidates["family"], families).fill_null(-2).to_numpy()
-        for strip in _strips(len(asking), len(offered)):
+        for strip in strips(len(asking), len(offered)):
             between = metric.between(asking[strip], offered)
             if len(families):
                 between[own[strip, None] == theirs] = np.inf

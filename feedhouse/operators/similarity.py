@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from feedhouse.functions.keys import fingerprint
 from feedhouse.functions.numbers import finite
 from feedhouse.functions.vectors import dot, is_usable, unit, vector_sum
+from feedhouse.operators.descent import Descent, nearest_by_descent
 from feedhouse.operators.graphs import connected_components
-from feedhouse.operators.neighbours import DECIMALS, EXACT, Search, nearest
+from feedhouse.operators.neighbours import DECIMALS, EXACT, PRECISION, Search, nearest
 from feedhouse.operators.partitioning import attach, widen
 from feedhouse.storage.scratch import materialize
 
@@ -38,17 +39,26 @@ def _ranked(lists: DataFrame, neighbours: Column, *keep: str) -> DataFrame:
     return exploded.select(*keep, rank, "hit.neighbour_id", "hit.distance")
 
 
+def _among(points: DataFrame, k: int, search: Search | Descent = EXACT, **options) -> DataFrame:
+    """``points``, unique by ``post_id``, each with its k nearest among them."""
+    points = points.withColumnRenamed("post_id", "id")
+    if isinstance(search, Descent):
+        lists = nearest_by_descent(points, k, search=search, **options)
+    else:
+        lists = nearest(points, points, k, search=search, **options)
+    return lists.withColumnRenamed("id", "post_id")
+
+
 def similar_posts(
     posts: DataFrame,
     size: int,
     within: Sequence[str] = ("account_id",),
-    search: Search = EXACT,
+    search: Search | Descent = EXACT,
     k: int = SIMILAR_POSTS,
 ) -> DataFrame:
     """Each post's k most similar posts of its own group that have a different text, ranked."""
     pool = with_vectors(posts.dropna(subset=list(within)), size)
-    candidates = pool.withColumnRenamed("post_id", "id")
-    lists = nearest(pool, candidates, k, within=within, differing_in=_text(), search=search)
+    lists = _among(pool, k, search, within=within, differing_in=_text())
     ranked = _ranked(lists, F.col("neighbours"), "post_id", *within)
     similarity = F.round(1 - F.col("distance"), DECIMALS)
     return ranked.withColumn("similarity", similarity).drop("distance")
@@ -56,12 +66,12 @@ def similar_posts(
 
 def nearest_others(points: DataFrame, k: int, **options) -> DataFrame:
     """``points``, unique by ``post_id``, each with the k nearest others as its ``neighbours``."""
-    lists = nearest(points, points.withColumnRenamed("post_id", "id"), k + 1, **options)
+    lists = _among(points, k + 1, **options)
     others = F.filter("neighbours", lambda hit: hit["neighbour_id"] != F.col("post_id"))
     return lists.withColumn("neighbours", F.slice(others, 1, k))
 
 
-def neighbourhoods(posts: DataFrame, size: int, search: Search = EXACT) -> DataFrame:
+def neighbourhoods(posts: DataFrame, size: int, search: Search | Descent = EXACT) -> DataFrame:
     """Each post with the other ``neighbours`` that make up its neighbourhood, over all accounts."""
     points = with_vectors(posts, size).select("post_id", "vector")
     return nearest_others(points, GRAPH_NEIGHBOURS - 1, search=search)
@@ -73,6 +83,26 @@ def neighbour_graph(lists: DataFrame) -> DataFrame:
     return _ranked(lists, F.array_prepend("neighbours", itself), "post_id")
 
 
+def search_recall(lists: DataFrame, is_tested: Column) -> DataFrame:
+    """For the tested posts of some :func:`neighbourhoods`, how many true neighbours they list.
+
+    Each is searched exactly among all posts. A listed post is a hit if it is no further away than
+    the last true neighbour, so any of several tied ones will do.
+    """
+    candidates = lists.select(F.col("post_id").alias("id"), "vector")
+    tested = lists.filter(is_tested).drop("cell").withColumnRenamed("neighbours", "listed")
+    others = F.filter("neighbours", lambda hit: hit["neighbour_id"] != F.col("post_id"))
+    true = F.slice(others, 1, GRAPH_NEIGHBOURS - 1)
+    reach = F.round(F.array_max(true["distance"]) + PRECISION, DECIMALS)
+    hits = F.size(F.filter("listed", lambda hit: hit["distance"] <= F.col("reach")))
+    return (
+        nearest(tested, candidates, GRAPH_NEIGHBOURS)
+        .withColumn("reach", reach)
+        .select("post_id", F.size(true).alias("neighbour_count"), hits.alias("hit_count"))
+        .withColumn("recall", F.try_divide("hit_count", "neighbour_count"))
+    )
+
+
 def similarity_profile(posts: DataFrame, size: int) -> DataFrame:
     """Each post's mean cosine distance to all of its account's posts with a different text.
 
@@ -104,7 +134,7 @@ def similarity_profile(posts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def theme_groups(posts: DataFrame, size: int, search: Search = EXACT) -> DataFrame:
+def theme_groups(posts: DataFrame, size: int, search: Search | Descent = EXACT) -> DataFrame:
     """Groups of posts chained by being among each other's :func:`similar_posts`."""
     ends = ["post_id", "neighbour_id"]
     mutual = (

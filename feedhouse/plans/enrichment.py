@@ -8,21 +8,29 @@ from pyspark.sql import functions as F
 from feedhouse import schemas
 from feedhouse.models import Models
 from feedhouse.operators import labelling
-from feedhouse.operators.inference import FAILURE, with_embeddings, with_replies
-from feedhouse.operators.issues import as_issues
+from feedhouse.operators.descent import APPROXIMATE
+from feedhouse.operators.inference import FAILURE, unless_broken, with_embeddings, with_replies
+from feedhouse.operators.issues import as_issues, record_issues
 from feedhouse.operators.layout import lay_out
-from feedhouse.operators.neighbours import APPROXIMATE, EXACT
+from feedhouse.operators.neighbours import EXACT
 from feedhouse.operators.partitioning import spread
 from feedhouse.operators.similarity import similar_posts
 from feedhouse.session import concurrently
+from feedhouse.storage.answers import AnswerStore
 from feedhouse.storage.scratch import materialize
+from feedhouse.storage.warehouse import Warehouse
 
 
-def embed(posts: DataFrame, models: Models) -> DataFrame:
-    """``posts`` with their ``embedding``, or else the ``embed_failure`` that kept them from one."""
+def embed(posts: DataFrame, models: Models, store: AnswerStore | None = None) -> DataFrame:
+    """``posts`` with their ``embedding``, or the ``embed_failure`` by which the model refused it.
+
+    Raises :class:`ModelOutage` if the model is broken. What it answered until then is saved.
+    """
     if models.embed is None:
         return posts.withColumn("embed_failure", F.lit(None).cast(FAILURE))
-    return materialize(with_embeddings(posts, models.embed), "embedded-posts")
+    saved = store and store.of("embeddings", models.embedder_name)
+    embedded = with_embeddings(posts, models.embed, saved)
+    return unless_broken(embedded, "embed_failure", "embedded-posts")
 
 
 def label(
@@ -32,24 +40,27 @@ def label(
     models: Models,
     batch: Sequence[str] = (),
     wanted: Column | str = "true",
+    store: AnswerStore | None = None,
 ) -> DataFrame:
     """The label ids, ``label_error`` and ``label_failure`` per ``post_id`` of a known account.
 
     The model is asked only about the ``wanted`` posts. It sees the account's options and the five
     most similar of all posts of the same account and ``batch``. Its replies are written out before
-    they are parsed.
+    they are parsed. If they are kept in a ``store``, ``labelled_in`` names the run that asked.
     """
     search = EXACT if models.exact_context else APPROXIMATE
     neighbours = similar_posts(posts, models.embedding_size, [*batch, "account_id"], search)
     prompts = labelling.with_prompts(posts, neighbours, labelling.option_lists(accounts, labels))
     prompts = spread(prompts.filter(wanted), "post_id")
-    replies = with_replies(prompts, labelling.INSTRUCTION, models.complete)
-    replies = replies.select("post_id", "account_id", "label_reply", "label_failure")
+    saved = store and store.of("replies", models.labeller_name)
+    kept = ["label_failure", "labelled_in"] if saved else ["label_failure"]
+    replies = with_replies(prompts.drop("embedding"), labelling.INSTRUCTION, models.complete, saved)
+    replies = replies.select("post_id", "account_id", "label_reply", *kept)
     parsed = labelling.parse_replies(materialize(replies, "label-replies"), accounts, labels)
     garbled = F.struct("label_error", "label_reply", F.lit(False)).cast(FAILURE)
     failure = F.coalesce("label_failure", F.when(F.col("label_error") == "invalid_json", garbled))
     labelled = parsed.withColumn("label_failure", failure)
-    return labelled.select("post_id", *schemas.LABEL_IDS, "label_error", "label_failure")
+    return labelled.select("post_id", *schemas.LABEL_IDS, "label_error", *kept)
 
 
 def enrich(
@@ -59,17 +70,49 @@ def enrich(
     models: Models,
     batch: Sequence[str] = (),
     wanted: Column | str = "true",
+    store: AnswerStore | None = None,
 ) -> DataFrame:
-    """The ``wanted`` posts with labels and map coordinates; each ``batch`` gets its own map."""
-    posts = embed(posts, models)
+    """The ``wanted`` posts with labels and map coordinates; each ``batch`` gets its own map.
+
+    A post that the embedder gives no usable vector is put in the middle of the map. If either model
+    is broken, :class:`ModelOutage` is raised: the result would erase stored labels and places.
+    """
+    posts = embed(posts, models, store)
     labelled, placed = concurrently(
         posts.sparkSession,
-        lambda: label(posts, accounts, labels, models, batch, wanted),
+        lambda: label(posts, accounts, labels, models, batch, wanted, store),
         lambda: lay_out(posts, models.embedding_size, batch),
     )
-    kept = posts.filter(wanted)
+    kept = posts.filter(wanted).drop(*schemas.MODEL_ANSWERS)
     enriched = kept.join(labelled, "post_id", "left").join(placed, "post_id", "left")
-    return materialize(enriched.drop(*schemas.MODEL_ANSWERS), "enriched-posts")
+    if models.embed is not None:
+        enriched = enriched.fillna(0.0, list(schemas.MAP_PLACE))
+    return unless_broken(enriched, "label_failure", "enriched-posts")
+
+
+def ask_models(
+    posts: DataFrame,
+    accounts: DataFrame,
+    labels: DataFrame,
+    models: Models,
+    warehouse: Warehouse,
+    run: str,
+) -> DataFrame:
+    """Embed and label delivered posts side by side, through the warehouse's saved answers.
+
+    Similar posts are found by the embeddings that the posts came with. Nothing is loaded, but the
+    ``run``'s failures are recorded, and a later load with the same named models reuses the answers.
+    """
+    store = warehouse.answers(run)
+    embedded, labelled = concurrently(
+        warehouse.spark,
+        lambda: embed(posts.select("post_id", "account_id", "post_text"), models, store),
+        lambda: label(posts, accounts, labels, models, store=store),
+    )
+    answered = embedded.join(labelled, "post_id", "left").withColumn("run", F.lit(run))
+    answered = materialize(answered.drop("post_text"), "answered-posts")
+    record_issues(warehouse, accounts, model_issues(answered, "run", "post_id"))
+    return answered
 
 
 def embedding_issues(embedded: DataFrame, *details: str) -> DataFrame:

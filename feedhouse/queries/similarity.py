@@ -1,9 +1,10 @@
 """Similar posts within an account, and the neighbour graph over all accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.operators import similarity
-from feedhouse.operators.neighbours import APPROXIMATE
+from feedhouse.operators.descent import APPROXIMATE
 from feedhouse.queries import EMBEDDING_SIZE
 from feedhouse.sources.dataset import Dataset
 
@@ -16,7 +17,7 @@ def similar_posts_topk(spark: SparkSession, data_dir: str, size: int = EMBEDDING
 def similar_posts_approx(
     spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
-    """:func:`similar_posts_topk` by a search that starts in the nearest small cells."""
+    """:func:`similar_posts_topk` for very large accounts, at the price of a few neighbours."""
     return similarity.similar_posts(Dataset(spark, data_dir)["post_feed"], size, search=APPROXIMATE)
 
 
@@ -41,6 +42,14 @@ def knn_graph(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) ->
 
 
 def knn_graph_approx(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """:func:`knn_graph` by a search that starts in the nearest small cells."""
+    """:func:`knn_graph` without comparing every pair, at the price of a few neighbours."""
     posts = Dataset(spark, data_dir)["post_feed"]
     return similarity.neighbour_graph(similarity.neighbourhoods(posts, size, APPROXIMATE))
+
+
+def knn_graph_recall(
+    spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE, every: int = 100
+) -> DataFrame:
+    """How good :func:`knn_graph_approx` is: every hundredth post is searched exactly among all."""
+    lists = similarity.neighbourhoods(Dataset(spark, data_dir)["post_feed"], size, APPROXIMATE)
+    return similarity.search_recall(lists, F.col("post_id") % every == 0)

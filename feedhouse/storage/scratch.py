@@ -3,10 +3,11 @@
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from feedhouse.storage.files import qualified
+from feedhouse.storage.files import holds_rows, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,10 +34,21 @@ def materialize(frame: DataFrame, purpose: str, spark: SparkSession | None = Non
     """Compute ``frame`` once and return a scan of the written result, in ``spark`` if given.
 
     This cuts lineage and pins the answers of models and services. Unlike ``checkpoint()`` it also
-    gives later steps column pruning, filter pushdown and a true size for choosing joins.
+    gives later steps column pruning, filter pushdown and a true size for choosing joins. An empty
+    result is marked as such, so that the optimiser drops all work that depends on it.
     """
     spark = spark or frame.sparkSession
     folder = new_folder(spark, purpose)
     # Vectors and hashes rarely repeat, and trying to dictionary-encode them is most of the cost.
     frame.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    written = spark.read.schema(frame.schema).parquet(folder)
+    return written if holds_rows(spark, folder) else written.limit(0)
+
+
+def materialize_with(
+    frame: DataFrame, purpose: str, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and some small aggregates of the rows, which the write itself takes."""
+    seen = Observation()
+    observed = frame.observe(seen, *[total.alias(name) for name, total in totals.items()])
+    return materialize(observed, purpose), seen.get

@@ -17,7 +17,6 @@ from feedhouse.storage.files import holds_rows, locate, names_in, qualified
 
 COMMITS = "_commits"
 FOLDER_NAME = re.compile(r"\d{8}-(full|changes)-\d+-[0-9a-f]+")
-MAX_CHANGE_SETS = 30
 
 
 class Table:
@@ -71,10 +70,11 @@ class Table:
         if not self.exists():
             self.replace(empty(self.spark, self.schema) if rows is None else rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Make ``rows`` the whole table, in so many ``buckets`` or else enough for all cores."""
         number = self._next_number()
-        self._commit(self._write(rows.to(self.schema), number, "full"), number)
+        buckets = 0 if self.sectioned_by else buckets or full_width(self.spark)
+        self._commit(self._write(rows.to(self.schema), number, "full", buckets), number)
 
     def change(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Set ``rows``, at most one per key, and drop the keys in ``removed``, in one write.
@@ -88,15 +88,16 @@ class Table:
             gone = removed.select(*place, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         name = self._write(changes.withColumn("_write", F.lit(number)), number, "changes")
-        if not holds_rows(self.spark, f"{self.path}/{name}"):
-            return
-        self._commit(name, number)
-        if number + 1 >= MAX_CHANGE_SETS and len(self._current_writes()[1]) >= MAX_CHANGE_SETS:
-            self.compact()
+        if holds_rows(self.spark, f"{self.path}/{name}"):
+            self._commit(name, number)
 
-    def compact(self) -> None:
+    def change_count(self) -> int:
+        """How many writes a read has to join to the last full one."""
+        return len(self._current_writes()[1])
+
+    def compact(self, buckets: int | None = None) -> None:
         """Fold all changes into one full write, which reads without a join."""
-        self.replace(self.read())
+        self.replace(self.read(), buckets)
 
     def _read(self, sections: Collection[int]) -> DataFrame:
         full, change_sets = self._current_writes()
@@ -144,8 +145,7 @@ class Table:
             change_sets.append(name)
         return [], change_sets
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
-        buckets = full_width(self.spark) if kind == "full" and not self.sectioned_by else 0
+    def _write(self, rows: DataFrame, number: int, kind: str, buckets: int = 0) -> str:
         name = f"{number:08d}-{kind}-{buckets}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{name}"
         if self.sectioned_by:

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from feedhouse import schemas
+from feedhouse.storage.answers import AnswerStore
 from feedhouse.storage.scratch import new_folder
 from feedhouse.storage.table import Table
 
@@ -14,6 +15,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/") if location else new_folder(spark, "warehouse")
+        self._opened: dict[str, Table] = {}
 
         self.brands = self.table("brands", schemas.BRANDS, "brand_id")
         self.accounts = self.table("accounts", schemas.ACCOUNTS, "account_id")
@@ -47,7 +49,18 @@ class Warehouse:
         self, name: str, schema: StructType, *key: str, sectioned_by: str | None = None
     ) -> Table:
         """The table ``name``, which reads as empty until it is first written."""
-        return Table(self.spark, self.path(name), schema, key, sectioned_by)
+        self._opened[name] = Table(self.spark, self.path(name), schema, key, sectioned_by)
+        return self._opened[name]
+
+    def answers(self, run: object) -> AnswerStore:
+        """The saved answers of the models, for use by the named ``run``."""
+        return AnswerStore(self.path("answers"), str(run))
+
+    def compact(self, min_changes: int = 1) -> None:
+        """Compact the tables opened so far that have so many changes. No load does this itself."""
+        for table in self._opened.values():
+            if table.change_count() >= min_changes:
+                table.compact()
 
     @property
     def lookups(self) -> dict[str, Table]:

@@ -1,12 +1,15 @@
 """Edge weights, principal axes, the 2-D layout and topics."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.operators import layout, learning
+from feedhouse.operators.graph_blocks import balanced_blocks
+from feedhouse.operators.neighbours import Search
 from feedhouse.queries import maps
 from tests import brute_force, support
 from tests.samples import clustered_vectors
@@ -90,7 +93,7 @@ def test_a_layout_in_many_cells_is_good_and_independent_of_partitioning(spark, m
     assert_beats_principal_axes(np.array(first)[:, 1:], vectors)
 
 
-def test_the_map_of_one_large_topic_is_drawn_from_the_true_neighbours(spark, monkeypatch):
+def test_the_map_of_one_large_topic_is_drawn_from_most_or_all_true_neighbours(spark, monkeypatch):
     search, searched = layout.nearest_others, []
 
     def recording(*arguments, **options):
@@ -100,10 +103,32 @@ def test_the_map_of_one_large_topic_is_drawn_from_the_true_neighbours(spark, mon
     monkeypatch.setattr(layout, "nearest_others", recording)
     vectors = np.random.default_rng(0).normal(1, 0.3, size=(3000, 32)).astype(np.float32)
     posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
-    assert layout.lay_out(posts, 32).count() == len(vectors)
+    assert layout.lay_out(posts, 32, search=Search(probes=12)).count() == len(vectors)
     expected = brute_force.nearest_others(brute_force.cosine_distances(vectors), 14).tolist()
     assert rows_of(searched[0], "post_id", "neighbours.neighbour_id") == list(enumerate(expected))
 
+    assert layout.lay_out(posts, 32).count() == len(vectors)
+    lists = rows_of(searched[1], "post_id", "neighbours.neighbour_id")
+    assert np.mean([len(set(found) & set(expected[post])) / 14 for post, found in lists]) >= 0.95
+
+
+def test_blocks_are_equal_whatever_the_cells_and_keep_linked_points_together(spark):
+    # Tight groups of 64 points lie in one huge cell, in many tiny ones, and in a second graph.
+    random, ids = np.random.default_rng(0), np.random.default_rng(1).permutation(6400)
+    rows = [
+        ("b" if at > 96 else "a", str(max(at, 63)), int(post), [(0.1, int(n)) for n in linked])
+        for at, group in enumerate(ids.reshape(-1, 64))
+        for post, linked in zip(group, random.choice(group, (64, 14)))
+    ]
+    hits = "neighbours array<struct<distance: double, neighbour_id: long>>"
+    lists = frame(spark, f"map string, cell string, post_id long, {hits}", rows)
+    cut = balanced_blocks(lists, "map", 256).collect()
+    sizes = Counter((row.map, row.blocks, row.block) for row in cut)
+    assert sorted(sizes) == [*[("a", 25, block) for block in range(25)], ("b", 1, 0)]
+    assert set(sizes.values()) == {248, 249, 192}
+    block = {row.post_id: row.block for row in cut}
+    assert np.mean([block[n] == row.block for row in cut for _, n in row.neighbours]) > 0.8
+
 
 def test_degenerate_groups_get_finite_places(spark):
     groups = {1: [[1.0, 2.0]], 2: [[1.0, 1.0]] * 30, 3: [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from feedhouse.functions.arrays import unit_rows
 from feedhouse.operators import similarity
 from feedhouse.operators.cells import bundles_in_reach, in_bundles, probe_cells, split_cells
+from feedhouse.operators.descent import APPROXIMATE
 from feedhouse.operators.graphs import connected_components, spread_labels
-from feedhouse.operators.neighbours import APPROXIMATE, EUCLIDEAN, Search, nearest
+from feedhouse.operators.neighbours import EUCLIDEAN, Search, nearest
 from feedhouse.queries import labels, sql
 from tests import brute_force
 from tests.samples import clustered_vectors

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedhouse.channels.routing import match_brands
-from feedhouse.operators.partitioning import attach, map_blocks
+from feedhouse.operators.partitioning import attach, look_up, map_blocks
 from feedhouse.operators.ranking import first_rows, number_rows
 from feedhouse.operators.upsert import newest_rows, winning_rows
 from feedhouse.queries import terms
@@ -38,6 +38,14 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, sk
         assert "skew=true" in final_plan(attach(skewed, summary, ["key"]))
 
 
+def test_the_rows_of_a_hot_key_are_looked_up_where_they_lie(spark, skewed):
+    summary = skewed.filter("key != 5").groupBy("key").agg(F.count("*").alias("count"), F.max("id"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        found = look_up(skewed, summary, "key")
+        assert rows_of(found) == rows_of(skewed.join(summary, "key").drop("count"))
+        assert max(rows_of(found.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
+
+
 def test_a_hot_group_is_cut_down_before_the_shuffle(skewed):
     batch = skewed.withColumn("updated_at", F.timestamp_seconds("id"))
     for rows in (first_rows(skewed, ["key"], ["id"], 5), newest_rows(batch, ["key"])):

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feedhouse import schemas
 from feedhouse.operators.upsert import KeyClash, append, insert_missing, replace_groups, upsert
 from feedhouse.storage import scratch
-from feedhouse.storage import table as table_module
 from tests.support import final_plan, frame, rows_of, settings
 
 ROWS = schemas.schema(row_hash=schemas.STRING, value=schemas.INT, updated_at=schemas.TIMESTAMP)
@@ -58,12 +57,13 @@ def test_newest_row_wins(spark, table):
     assert table.history() == history
 
 
-def test_the_order_of_batches_does_not_matter(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 3)
+def test_the_order_of_batches_does_not_matter(spark, table):
     rows = [(f"key {n % 30}", n, datetime(2026, 1, 1, n // 60, n % 60)) for n in range(200)]
     shuffled = random.Random(1).sample(rows, len(rows))
     for start in range(5):
         upsert(table, frame(spark, ROWS, shuffled[start::5]))
+        if table.change_count() == 3:
+            table.compact(buckets=3)
     assert rows_of(table.read()) == sorted(rows[-30:])
     assert [name.split("-")[1] for name in table.history()][2:5] == ["changes", "full", "changes"]
 
