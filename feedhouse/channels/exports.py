@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.channels import ACCOUNT_RUN, Extract
 from feedhouse.channels.layouts import Layout
-from feedhouse.channels.routing import FILE, kind_of
+from feedhouse.channels.routing import FILE, kind_of, rows_before
 from feedhouse.functions.csv_text import csv_cells, csv_records
 from feedhouse.functions.numbers import engagement_rate, parse_number
 from feedhouse.operators.issues import as_issues, held_back
@@ -21,12 +21,22 @@ def below_title(sheet: Column) -> Column:
     return F.slice(sheet, header_row, F.array_size(sheet))
 
 
+def data_lines(tables: DataFrame, *keep: str) -> DataFrame:
+    """Each ``line`` below the first of a table's ``lines``, with its ``row_no`` in the file."""
+    lines = F.posexplode_outer("lines").alias("row_no", "line")
+    return (
+        tables.select(*keep, rows_before(tables), lines)
+        .filter(F.col("row_no") > 0)
+        .select(*keep, (F.col("rows_before") + F.col("row_no")).alias("row_no"), "line")
+    )
+
+
 def _cells(line: Column, layout: Layout) -> Column:
     return csv_cells(line) if layout.sheet is None else line
 
 
 def _tables(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
-    """One row per chosen file and account, with its ``header`` and ``lines``, header included."""
+    """One row per chosen piece and account, with its ``header`` and ``lines``, header included."""
     if layout.sheet is None:
         content, lines = F.col("csv_text"), csv_records(F.col("content"))
     else:
@@ -34,7 +44,7 @@ def _tables(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFrame:
     candidates = files.filter(kind_of(F.col("file_name")).isin(*layout.file_kinds))
     chosen = manifest.filter("chosen").select(*FILE, "account_id")
     return (
-        candidates.select(*FILE, "modified_at", content.alias("content"))
+        candidates.select(*FILE, "modified_at", rows_before(files), content.alias("content"))
         .join(chosen, FILE)
         .withColumn("lines", lines)
         .withColumn("header", F.coalesce(_cells(F.get("lines", 0), layout), F.array()))
@@ -58,8 +68,7 @@ def read_rows(files: DataFrame, manifest: DataFrame, layout: Layout) -> DataFram
     return (
         _tables(files, manifest, layout)
         .withColumn("positions", positions)
-        .select(*origin, F.posexplode_outer("lines").alias("row_no", "line"))
-        .filter(F.col("row_no") > 0)
+        .transform(data_lines, *origin)
         .transform(spread, *FILE, F.floor(F.col("row_no") / ROWS_PER_BLOCK))
         .withColumn("cells", _cells(F.col("line"), layout))
         .select(

@@ -137,8 +137,11 @@ class Extraction:
         return union_all(found)
 
     def held(self) -> DataFrame:
-        """Files of unknown accounts, rows with bad dates and the feeds of discarded accounts."""
+        """Unreadable files, those of unknown accounts, rows with bad dates, discarded feeds."""
         found = [held_back(routing.unregistered(self.manifest), "export_files", "unknown_account")]
+        if "read_error" in self.inputs.files.columns:
+            errors = self.inputs.files.select(*routing.FILE, "path", "modified_at", "read_error")
+            found.append(held_back(errors.dropna(), "export_files", "unreadable_file"))
         found += [extract.held for extract in self.feeds.values() if extract.held is not None]
         if self.verdicts is not None:
             for feed in LINKEDIN_FEEDS:

@@ -1,12 +1,13 @@
-"""The folder that exports are uploaded to, as a table with one row per file.
+"""The folder that exports are uploaded to, as a table of files and their contents.
 
 A file in a subfolder named like ``2026-03-02`` belongs to that day's run; any other to the run of
 the day it was last modified. Tasks list and open the files themselves, because Spark's file source
 passes over empty files and names that start with a dot or an underscore, and fails on a colon.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, islice
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,17 +17,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
-from feedhouse.channels.exports import below_title
-from feedhouse.channels.routing import FILE
+from feedhouse.channels import X
+from feedhouse.channels.exports import below_title, data_lines
+from feedhouse.channels.routing import FILE, channel_of, rows_before
 from feedhouse.functions.csv_text import csv_cells, csv_records
 from feedhouse.functions.dates import ISO_DAY, utc_time
-from feedhouse.operators.conform import literal_rows
+from feedhouse.operators.conform import literal_rows, union_all
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.partitioning import spread
+from feedhouse.operators.ranking import first_rows
+from feedhouse.sources.csv_splits import plan_pieces
 from feedhouse.sources.xls import read_xls
-from feedhouse.sources.xlsx import Cell, Sheet, read_cells, read_xlsx
-from feedhouse.storage.files import qualified, task_file_system
-from feedhouse.storage.scratch import materialize
+from feedhouse.sources.xlsx import Cell, Sheet, pull_sheets
+from feedhouse.storage.files import ListedFiles, qualified, task_file_system
+from feedhouse.storage.scratch import materialize, materialize_with
 
 Decoder = Callable[[bytes], list[Sheet]]
 
@@ -44,8 +48,16 @@ ENTRY = schemas.schema(
 TYPED_CELL = schemas.schema(text=schemas.STRING, date=schemas.TIMESTAMP, number=schemas.DOUBLE)
 ZIP_SIGNATURE = b"PK\x03\x04"
 ENTRIES_PER_BATCH = 4096
-# A task hands on what it has decoded whenever it has read this much.
+# A task hands on what it has decoded whenever it has about this much.
 BYTES_PER_BATCH = 1 << 20
+BYTES_PER_CELL = 16
+
+
+class PieceSize(NamedTuple):
+    """How much of a file one row holds, roughly. Neither changes what is read."""
+
+    csv_bytes: int = 4 << 20
+    sheet_rows: int = 2000
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,13 +76,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 for path in batch["path"].filter(batch["is_folder"]).to_pylist():
                     below = fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
                     for infos in batched(system.get_file_info(below), ENTRIES_PER_BATCH):
-                        rows = [_entry(info, root) for info in infos]
+                        rows = [entry_of(info, root) for info in infos]
                         yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
         return folders.mapInArrow(run, ENTRY)
 
     top = literal_rows(spark, ENTRY, [("", True, None, None)])
     entries = entries_below(spread(entries_below(top, False), "path"), True)
+    return materialize(as_listing(entries, folder), "listing")
+
+
+def as_listing(entries: DataFrame, folder: str) -> DataFrame:
+    """The files among the :func:`entry_of` rows of a folder, each with its run."""
     modified_at = utc_time(F.timestamp_micros("micros"))
     whole_path = F.concat(F.lit(f"{folder}/"), "path")
     dated_folder = F.regexp_extract(whole_path, rf"/({ISO_DAY})/[^/]+\z", 1)
@@ -82,10 +99,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         "file_bytes",
         modified_at,
     )
-    return materialize(files.toDF(*LISTING.names), "listing")
+    return files.toDF(*LISTING.names)
 
 
-def _entry(info: fs.FileInfo, root: str) -> dict:
+def entry_of(info: fs.FileInfo, root: str) -> dict:
+    """What a file system says about something below ``root``, as a row of ``ENTRY``."""
     return {
         "path": info.path.removeprefix(root).lstrip("/"),
         "is_folder": info.type == fs.FileType.Directory,
@@ -95,55 +113,105 @@ def _entry(info: fs.FileInfo, root: str) -> dict:
 
 
 def read_files(
-    listing: DataFrame, binary_decoder: Decoder = read_xls, typed: bool = False
+    listing: DataFrame,
+    binary_decoder: Decoder = read_xls,
+    typed: bool = False,
+    size: PieceSize = PieceSize(),
 ) -> DataFrame:
     """Rows of :func:`list_files` with the file's ``csv_text``, ``sheets`` or ``read_error``.
 
+    A long file gives several *pieces*, each like a short export with the same header, and a long
+    CSV file is read by several tasks. ``rows_before`` counts the data rows of the earlier pieces,
+    and the piece where it is 0 has the whole file's ``text_bytes`` and ``sheet_rows``.
+
     Stray bytes in a CSV file become U+FFFD. A workbook's format is told from its content: whatever
     is not ``.xlsx`` goes to ``binary_decoder``. Cells are texts, or if ``typed``, structs that also
-    hold their date or number. A file that cannot be opened or decoded costs no other.
+    hold their date or number. A file that cannot be read to its end gives only its error, and costs
+    no other. The result is written out, so reading it opens no file again.
     """
-    cell = TYPED_CELL if typed else schemas.STRING
-    added = schemas.schema(
+    result = schemas.schema(
+        listing.schema.toNullable(),
+        rows_before=schemas.INT,
         csv_text=schemas.STRING,
-        sheets=ArrayType(ArrayType(ArrayType(cell))),
+        sheets=ArrayType(ArrayType(ArrayType(TYPED_CELL if typed else schemas.STRING))),
+        text_bytes=schemas.LONG,
+        sheet_rows=schemas.LONG,
         read_error=schemas.STRING,
     )
-
-    def decode(name: str, content: bytes) -> dict:
-        if content.startswith(ZIP_SIGNATURE):
-            return {"sheets": read_cells(content) if typed else read_xlsx(content)}
-        if ".csv" in name:
-            return {"csv_text": content.decode(errors="replace")}
-        if ".xls" not in name.lower():
-            return {}
-        sheets = binary_decoder(content)
-        if typed:
-            sheets = [[[Cell(text) for text in row] for row in sheet] for sheet in sheets]
-        return {"sheets": sheets}
-
-    result = schemas.schema(listing.schema.toNullable(), added)
     arrow_schema = to_arrow_schema(result)
 
+    def contents(listed: ListedFiles, file: dict) -> Iterator[dict]:
+        name = file["file_name"]
+        try:
+            with listed.open(file) as stream:
+                if stream.read(len(ZIP_SIGNATURE)) == ZIP_SIGNATURE and file.get("start") is None:
+                    convert = (lambda cell: cell) if typed else (lambda cell: cell and cell.text)
+                    yield from _sheet_pieces(pull_sheets(stream), convert, name, size.sheet_rows)
+                elif ".csv" in name:
+                    yield _csv_piece(stream, file)
+                elif ".xls" in name.lower():
+                    stream.seek(0)
+                    sheets, convert = binary_decoder(stream.read()), Cell if typed else lambda t: t
+                    yield from _sheet_pieces(sheets, convert, name, size.sheet_rows)
+                else:
+                    yield {}
+        except Exception as error:
+            yield {"read_error": f"{type(error).__name__}: {error}"}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        systems, done, size = {}, [], 0
+        listed, done, weight = ListedFiles(), [], 0
         for file in (row for batch in batches for row in batch.to_pylist()):
-            if file["folder"] not in systems:
-                systems[file["folder"]] = task_file_system(file["folder"])
-            system, root = systems[file["folder"]]
-            try:
-                with system.open_input_stream(f"{root}/{file['path']}", None) as stream:
-                    file |= decode(file["file_name"], stream.read())
-            except Exception as error:
-                file["read_error"] = f"{type(error).__name__}: {error}"
-            done.append(file)
-            size += file["file_bytes"] or 1
-            if size >= BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(done, arrow_schema)
-                done, size = [], 0
+            for content in contents(listed, file):
+                done.append(file | content)
+                n_cells = sum(len(row) for rows in content.get("sheets", ()) for row in rows or ())
+                weight += len(content.get("csv_text", "")) + BYTES_PER_CELL * (n_cells + 1)
+                if weight >= BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                    done, weight = [], 0
         yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
-    return spread(listing, "path").mapInArrow(run, result)
+    is_csv = channel_of(F.col("file_name")).eqNullSafe(X)
+    is_long = is_csv & (F.col("file_bytes") > size.csv_bytes)
+    wanted = listing.filter(~is_long).withColumn("rows_before", F.lit(0))
+    if not listing.filter(is_long).isEmpty():
+        wanted = union_all([wanted, plan_pieces(listing.filter(is_long), size.csv_bytes)])
+    return _all_or_nothing(spread(wanted, "path", "rows_before").mapInArrow(run, result), listing)
+
+
+def _csv_piece(stream: BinaryIO, piece: dict) -> dict:
+    start, end = piece.get("start") or 0, piece.get("end") or piece["file_bytes"]
+    stream.seek(0)
+    header = stream.read(piece["header_bytes"]) if start else b""
+    stream.seek(start)
+    text = (header + stream.read(end - start)).decode(errors="replace")
+    return {"csv_text": text, "text_bytes": piece["file_bytes"]}
+
+
+def _sheet_pieces(
+    sheets: Iterable[Iterable[list]], convert: Callable, file_name: str, size: int
+) -> Iterator[dict]:
+    """A piece for every ``size`` further rows of a sheet, and last one with the top of each."""
+    tops, n_rows, n_heading = [], 0, 2 if "content" in file_name else 1
+    for sheet in sheets:
+        rows = ([convert(cell) for cell in row] for row in sheet)
+        top = list(islice(rows, n_heading + size))
+        for number, block in enumerate(batched(rows, size), start=1):
+            continued = [*[None] * len(tops), [*top[:n_heading], *block]]
+            yield {"sheets": continued, "rows_before": number * size}
+            n_rows += len(block)
+        tops.append(top)
+    yield {"sheets": tops, "sheet_rows": n_rows + sum(map(len, tops))}
+
+
+def _all_or_nothing(pieces: DataFrame, listing: DataFrame) -> DataFrame:
+    totals = {"errors": F.count("read_error"), "rows_before": F.max("rows_before")}
+    pieces, found = materialize_with(pieces, "exports", **totals)
+    if not all(found.values()):
+        return pieces
+    failed = first_rows(pieces.dropna(subset="read_error"), ["folder", "path"], ["rows_before"])
+    errors = failed.select(*listing.columns, "read_error", F.lit(0).alias("rows_before"))
+    whole = pieces.join(failed, ["folder", "path"], "left_anti")
+    return materialize(union_all([whole, errors]).select(*pieces.columns), "exports")
 
 
 def reading_issues(files: DataFrame) -> DataFrame:
@@ -161,8 +229,7 @@ def _cells(
     """Each non-empty ``cell`` below the first of a table's ``lines``, under its header."""
     return (
         tables.withColumn("headers", split(F.get("lines", 0)))
-        .select(*keep, "headers", F.posexplode_outer("lines").alias("row_no", "line"))
-        .filter(F.col("row_no") > 0)
+        .transform(data_lines, *keep, "headers")
         .select("*", F.posexplode(split(F.col("line"))).alias("index", "cell"))
         .withColumn("cell_text", text(F.col("cell")))
         .filter(F.col("cell_text") != "")
@@ -185,7 +252,8 @@ _SHEET_CELL = [*_SHEET, "row_no", "column_no", "header"]
 
 def _used_sheets(files: DataFrame) -> DataFrame:
     used = F.slice("sheets", 1, F.when(F.col("file_name").contains("content"), 2).otherwise(1))
-    return files.select(*FILE, F.posexplode(used).alias("sheet_index", "sheet")).withColumns(
+    sheets = F.posexplode(used).alias("sheet_index", "sheet")
+    return files.select(*FILE, rows_before(files), sheets).withColumns(
         {"sheet_no": F.col("sheet_index") + 1, "lines": below_title(F.col("sheet"))}
     )
 

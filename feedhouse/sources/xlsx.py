@@ -1,11 +1,12 @@
-"""Reading the cells of one ``.xlsx`` workbook, for use inside a task."""
+"""Reading the cells of one ``.xlsx`` workbook row by row, for use inside a task."""
 
 import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 Sheet = list[list[str | None]]
@@ -43,28 +44,49 @@ def read_xlsx(content: bytes) -> list[Sheet]:
 
 
 def read_cells(content: bytes) -> list[list[list[Cell | None]]]:
-    """The workbook's sheets in order. Skipped rows are empty lists and skipped cells ``None``.
+    """All of :func:`pull_sheets` at once."""
+    return [list(rows) for rows in pull_sheets(io.BytesIO(content))]
 
-    A number is a date if its format shows one. No format changes a value.
+
+def pull_sheets(file: BinaryIO) -> Iterator[Iterator[list[Cell | None]]]:
+    """The rows of each sheet in order. Skipped rows are empty lists and skipped cells ``None``.
+
+    Rows are parsed as they are asked for, so only the workbook's table of distinct texts is ever
+    held whole. A number is a date if its format shows one. No format changes a value.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(file) as archive:
+
+        def opened(name: str) -> BinaryIO:
+            return archive.open(posixpath.join("xl", name).lstrip("/"))
 
         def part(name: str) -> ElementTree.Element:
-            return ElementTree.fromstring(archive.read(posixpath.join("xl", name).lstrip("/")))
+            with opened(name) as xml:
+                return ElementTree.parse(xml).getroot()
 
         workbook, names = part("workbook.xml"), archive.namelist()
         flags = [settings.get("date1904") for settings in workbook.iterfind("{*}workbookPr")]
+        has_strings = "xl/sharedStrings.xml" in names
         book = _Book(
-            [*map(_text, part("sharedStrings.xml"))] if "xl/sharedStrings.xml" in names else [],
+            [*map(_text, _pull(opened("sharedStrings.xml"), "sst", "si"))] if has_strings else [],
             _date_styles(part("styles.xml")) if "xl/styles.xml" in names else set(),
             EPOCH_1904 if {"1", "true"} & set(flags) else EPOCH_1900,
         )
         targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
-        links = [
-            next(value for name, value in sheet.items() if name.endswith("}id"))
-            for sheet in workbook.iterfind("{*}sheets/{*}sheet")
-        ]
-        return [_rows(part(targets[link]), book) for link in links]
+        for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
+            link = next(value for name, value in sheet.items() if name.endswith("}id"))
+            yield _rows(_pull(opened(targets[link]), "sheetData", "row"), book)
+
+
+def _pull(xml: BinaryIO, parent: str, child: str) -> Iterator[ElementTree.Element]:
+    """The children of one element, each dropped from the tree once it has been handed out."""
+    holder = wanted = None
+    with xml:
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if element.tag == wanted and event == "end":
+                yield element
+                holder.remove(element)
+            elif holder is None and element.tag.rpartition("}")[2] == parent:
+                holder, wanted = element, element.tag.removesuffix(parent) + child
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -95,15 +117,14 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _rows(sheet: ElementTree.Element, book: _Book) -> list[list[Cell | None]]:
-    namespace = sheet.tag.removesuffix("worksheet")
-    rows = []
-    for row in sheet.iter(f"{namespace}row"):
-        number = int(row.get("r", len(rows) + 1))
-        if number > MAX_ROWS:
-            raise ValueError(f"Row {number} lies outside a worksheet.")
-        rows.extend([] for _ in range(number - len(rows)))
-        cells = rows[number - 1]
+def _rows(rows: Iterator[ElementTree.Element], book: _Book) -> Iterator[list[Cell | None]]:
+    last = 0
+    for row in rows:
+        namespace, number = row.tag.removesuffix("row"), int(row.get("r", last + 1))
+        if not last < number <= MAX_ROWS:
+            raise ValueError(f"Row {number} cannot follow row {last} of a worksheet.")
+        yield from ([] for _ in range(number - last - 1))
+        cells, last = [], number
         for cell in row.iter(f"{namespace}c"):
             if address := cell.get("r"):
                 cells.extend([None] * (_column_index(address) - len(cells)))
@@ -113,7 +134,7 @@ def _rows(sheet: ElementTree.Element, book: _Book) -> list[list[Cell | None]]:
                 cells.append(_cell(value, cell.get("t", "n"), cell.get("s", "0"), book))
             else:
                 cells.append(None)
-    return rows
+        yield cells
 
 
 def _cell(value: str, kind: str, style: str, book: _Book) -> Cell:

@@ -1,6 +1,9 @@
 """Reaching the folders that Spark names by path, from the application and from inside tasks."""
 
-from contextlib import closing
+import io
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -51,3 +54,21 @@ def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+class ListedFiles:
+    """Opens files inside a task by the ``folder``, ``path`` and ``file_bytes`` of their listing."""
+
+    def __init__(self):
+        self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    @contextmanager
+    def open(self, file: dict) -> Iterator[BinaryIO]:
+        """The file for reading at any place, unless its size has changed since it was listed."""
+        if file["folder"] not in self._systems:
+            self._systems[file["folder"]] = task_file_system(file["folder"])
+        system, root = self._systems[file["folder"]]
+        with system.open_input_file(f"{root}/{file['path']}") as stream:
+            if stream.size() != file["file_bytes"]:
+                raise OSError("The file has changed since it was listed.")
+            yield io.BufferedReader(stream)

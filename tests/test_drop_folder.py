@@ -1,17 +1,25 @@
 """Reading real files. The damaged ones are made up."""
 
+import csv
+import io
+import random
 import sys
+import tracemalloc
+import zipfile
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedhouse.channels import routing
+from feedhouse.plans.extraction import EXPORTED_METRIC_FEEDS, Extraction, Inputs
 from feedhouse.sources import drop_folder
 from feedhouse.sources.xls import read_xls
-from feedhouse.sources.xlsx import read_cells, read_xlsx
+from feedhouse.sources.xlsx import pull_sheets, read_cells, read_xlsx
 from feedhouse.storage.files import qualified
-from tests.samples import RUN, xlsx
-from tests.support import rows_of
+from tests.samples import ACCOUNTS, BRANDS, RUN, content_sheets, xlsx
+from tests.support import frame, rows_of
 
 
 def listing(spark, tmp_path, files):
@@ -60,6 +68,70 @@ def test_workbooks_keep_gaps_and_texts_and_a_broken_one_is_reported(spark, tmp_p
     assert code == "unreadable_file" and "cut.xlsx" in detail
 
 
+@pytest.mark.parametrize("split_bytes", [5, 300])
+def test_byte_ranges_give_the_records_of_a_plain_csv_reader(spark, tmp_path, split_bytes):
+    draw = random.Random(0)
+    cells = ["a", "é", "", '5" disk', '""', '"x,y"', '"one\ntwo"', '"\n""\r\n,""\n\n"', '"\n"']
+
+    def text():
+        lines = (",".join(draw.choices(cells, k=3)) for _ in range(draw.randrange(1, 80)))
+        return "".join(line + draw.choice(["\n", "\r\n", "\n\n"]) for line in lines)
+
+    texts = {f"{n}.csv": "\n" * (n % 3) + text() + "z" * (n % 2) for n in range(12)}
+    files = {name: text.encode(draw.choice(["utf-8", "utf-8-sig"])) for name, text in texts.items()}
+    size = drop_folder.PieceSize(csv_bytes=split_bytes)
+    pieces = drop_folder.read_files(listing(spark, tmp_path, files), size=size)
+    assert max(len(text) for (text,) in rows_of(pieces, "csv_text")) < split_bytes + 100
+    expected = []
+    for name, text in texts.items():
+        header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        for row_no, record in enumerate(records, start=1):
+            filled = [(at, cell) for at, cell in enumerate(record) if cell]
+            expected += [(name, row_no, at + 1, header[at] or None, cell) for at, cell in filled]
+    found = drop_folder.csv_cell_table(pieces).drop("run_date", "file_bytes")
+    assert rows_of(found) == sorted(expected)
+
+
+def test_exports_in_pieces_load_like_whole_ones_and_a_damaged_one_not_at_all(spark, tmp_path):
+    days = [[f"1/{day % 20 + 1}/2026", str(day + 1)] for day in range(30)]
+    damaged = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(xlsx(content_sheets(days)))) as whole:
+        with zipfile.ZipFile(damaged, "w") as cut:
+            for name in whole.namelist():
+                cut.writestr(name, whole.read(name).replace(b'<row r="30">', b'<row r="3">'))
+    lines = "".join(f'"Mon, Jan {day % 20 + 1}, 2026",{day}\n' for day in range(30))
+    files = {
+        "alder_overview.csv": f"Date,Impressions\n{lines}Total,9".encode(),
+        "alder_content.xlsx": xlsx(content_sheets(days, [[day, "a", "1"] for day, _ in days])),
+        "birch_content.xlsx": damaged.getvalue(),
+    }
+    listed, brands = listing(spark, tmp_path, files), frame(spark, "brands", BRANDS)
+
+    def loaded(size):
+        read = drop_folder.read_files(listed, size=size)
+        inputs = Inputs(read, brands, frame(spark, "social_accounts", ACCOUNTS))
+        found = Extraction(inputs, EXPORTED_METRIC_FEEDS)
+        return [*map(rows_of, (found.metrics, found.issues(), routing.ledger_rows(read, brands)))]
+
+    metrics, *others = loaded(drop_folder.PieceSize(csv_bytes=64, sheet_rows=4))
+    assert [metrics, *others] == loaded(drop_folder.PieceSize()) and len(metrics) == 40
+
+
+def test_a_very_long_sheet_is_never_held_whole(spark, tmp_path):
+    content = xlsx([[["n"], *[[str(number)] for number in range(1, 200_001)]]])
+    pieces = drop_folder.read_files(listing(spark, tmp_path, {"long.xlsx": content}))
+    assert pieces.agg(F.max(F.size(F.flatten("sheets")))).first()[0] <= 2001
+    cells = drop_folder.workbook_cell_table(pieces).filter("header = 'n' AND cell_text = row_no")
+    assert cells.select("row_no").distinct().count() == 200_000
+
+    numbers = io.BytesIO(xlsx([[[""] * 8] * 5000]))
+    tracemalloc.start()
+    assert [sum(map(len, rows)) for rows in pull_sheets(numbers)] == [40_000]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 << 20
+
+
 def test_no_name_or_size_hides_a_file(spark, tmp_path):
     texts = dict.fromkeys(["_b.csv", "b 08:30.csv", "[a]*?#%41.csv", "b.csv.gz"], b"h\nv")
     books = dict.fromkeys(["_b.xlsx", ".c.xlsx"], xlsx([[["h"], ["v"]]]))
