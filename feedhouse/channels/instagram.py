@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.channels import ACCOUNT_RUN, INSTAGRAM, Extract
-from feedhouse.channels.api_log import replies
+from feedhouse.channels.api_log import deciding_attempts, judge_attempts, replies
 from feedhouse.functions.dates import parse_iso_day, parse_iso_time
 from feedhouse.functions.numbers import engagement_rate, finite
 from feedhouse.operators.chains import follow_chains
-from feedhouse.operators.conform import for_each_run, move_after
+from feedhouse.operators.conform import for_each_run, move_after, union_all
 from feedhouse.operators.issues import as_issues
 from feedhouse.operators.partitioning import attach
 from feedhouse.storage.scratch import materialize
@@ -154,24 +154,24 @@ def extract_metrics(responses: DataFrame, expected: DataFrame) -> Extract:
     return Extract(daily_metrics(paired), as_issues(failed, "fetch", "metrics_failed", "object_id"))
 
 
+def _link(url: str, absent: str) -> Column:
+    return F.coalesce(F.sha2(url, 256), F.lit(absent))
+
+
 def walk_pages(responses: DataFrame, expected: DataFrame) -> DataFrame:
     """The pages that each listing's links lead to, with their ``entries``.
 
     A failed page has no ``response_id``. ``listing_complete`` says whether the walk reached a page
     without a next link, and ``offset`` counts the entries of the pages before.
     """
-
-    def link(url: str, absent: str) -> Column:
-        return F.coalesce(F.sha2(url, 256), F.lit(absent))
-
     pages = (
         replies(responses.filter(F.col("endpoint") == "media"))
         .withColumn("body", F.from_json("body", MEDIA_BODY))
         .select(
             *OBJECT_RUN,
             "response_id",
-            link("page_url", FIRST_PAGE).alias("link"),
-            link("body.paging.next", NO_MORE_PAGES).alias("next_link"),
+            _link("page_url", FIRST_PAGE).alias("link"),
+            _link("body.paging.next", NO_MORE_PAGES).alias("next_link"),
             F.zeroifnull(F.array_size("body.data")).alias("size"),
             F.col("body.data").alias("entries"),
         )
@@ -213,6 +213,28 @@ def insight_requests(posts: DataFrame) -> DataFrame:
     )
 
 
+def fetch_report(responses: DataFrame, expected: DataFrame) -> DataFrame:
+    """The deciding attempt of each logged request of the ``expected`` :func:`account_runs`.
+
+    A request that serves several accounts is listed for each. ``page_no`` is its place in its
+    listing, or else 1, and ``entry_count`` is the length of a successful reply's data.
+    """
+    pages = walk_pages(responses, expected).withColumn("endpoint", F.lit("media"))
+    posts = insight_requests(listed_posts(pages)).withColumnRenamed("platform_post_id", "object_id")
+    figures = expected.withColumn("endpoint", F.explode(F.lit(list(ACCOUNT_ENDPOINTS))))
+    request = [*OBJECT_RUN, "endpoint", "link"]
+    wanted = (
+        union_all([figures, pages, posts.withColumn("endpoint", F.lit("post_insights"))])
+        .select(*request, "account_id", "page_no")
+        .fillna({"link": FIRST_PAGE, "page_no": 1})
+    )
+    entries = F.zeroifnull(F.array_size(F.from_json("body", "data array<string>")["data"]))
+    settled = deciding_attempts(judge_attempts(responses)).withColumns(
+        {"link": _link("page_url", FIRST_PAGE), "entry_count": F.when(F.col("succeeded"), entries)}
+    )
+    return wanted.join(settled.drop("body"), request)
+
+
 def post_insights(responses: DataFrame) -> DataFrame:
     """The measures of every post whose lookup was ``answered`` in a run."""
 

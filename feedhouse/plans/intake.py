@@ -11,7 +11,6 @@ from feedhouse.plans.extraction import Inputs
 from feedhouse.plans.lookups import Lookups
 from feedhouse.sources import drop_folder
 from feedhouse.sources.graph_api import GraphApi
-from feedhouse.storage.scratch import materialize
 from feedhouse.storage.warehouse import Warehouse
 
 
@@ -25,16 +24,16 @@ def gather(
     """Read the folder's unconsumed files and fetch Instagram for the latest of their runs.
 
     The API only knows the present, so its token-free log is kept in the warehouse: a run that has
-    to be redone sees the replies it saw the first time.
+    to be redone sees the replies it saw the first time, and a fetch that was cut short goes on.
     """
     listing = drop_folder.list_files(warehouse.spark, folder).filter(is_listed(F.col("file_name")))
     # Two subfolders may hold a file of the same name and run.
     listing = first_rows(listing, FILE, [F.desc("modified_at"), "path"])
     pending = pending_runs(listing, warehouse, run_time)
     waiting = unconsumed(listing.filter(F.col("run_date").isin(*pending)), warehouse)
-    files = materialize(drop_folder.read_files(waiting), "exports")
+    files = drop_folder.read_files(waiting)
 
     log = warehouse.api_log
     if api and pending and log.read().filter(F.col("run_date") == max(pending)).isEmpty():
-        log.change(api.fetch_run(lookups.accounts, max(pending)))
+        log.change(api.fetch_run(lookups.accounts, max(pending), warehouse.path("fetches")))
     return Inputs(files, lookups.brands, lookups.accounts, log.read())

@@ -1,6 +1,7 @@
 """Fetching a run's Instagram data inside Spark tasks, into a log with one row per attempt."""
 
 import json
+import math
 import re
 import time
 import urllib.error
@@ -8,18 +9,23 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedhouse import schemas
-from feedhouse.channels import api_log, instagram
+from feedhouse.channels import ACCOUNT_RUN, api_log, instagram
 from feedhouse.functions.text import REDACTED
-from feedhouse.storage.scratch import materialize
+from feedhouse.operators.conform import empty, union_all
+from feedhouse.operators.ranking import first_rows
+from feedhouse.sources.token_bucket import TokenBucket
+from feedhouse.storage.files import names_in
+from feedhouse.storage.scratch import materialize_with, new_folder
 
 # The API's address, and the path and query of the three requests made for each account.
 BASE_URL = "https://graph.facebook.com/v25.0"
@@ -38,6 +44,9 @@ TIMEOUT_SECONDS = 30
 TOKEN_PARAMETER = re.compile(r'access_token=[^&"\\\s]*')
 ATTEMPTS = schemas.without(schemas.API_RESPONSES, "response_id")
 ATTEMPTS_PER_BATCH = 256
+# A request with all the pages that it leads to.
+ERRAND = ["run_date", "endpoint", "object_id"]
+LOTS = 1 << 40
 
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -51,56 +60,107 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return error.code, error.read().decode(errors="replace")
 
 
+def saved_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """The attempts saved in ``folder``, each with the ``start_no`` of the fetch that made it."""
+    schema = schemas.schema(schemas.API_RESPONSES, start_no=schemas.INT)
+    if not names_in(spark, folder):
+        return empty(spark, schema)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class GraphApi:
-    """How to reach the API. At most ``concurrency`` requests are in flight at a time.
+    """How to reach the API.
 
-    ``transport(url, timeout)`` returns a status and a body, or raises if no answer came.
+    ``transport(url, timeout)`` returns a status and a body, or raises if no answer came. At most
+    ``concurrency`` calls are in flight at a time, and all tasks together make at most ``rate`` a
+    second, retries included. A task saves its ``chunk`` of about so many requests when it is done,
+    so a failure repeats no more than that.
     """
 
     transport: Transport = http_get
     base_url: str = BASE_URL
     concurrency: int = 16
     wait: Callable[[float], None] = time.sleep
-
-    def fetch_run(self, accounts: DataFrame, run_date: date | None = None) -> DataFrame:
-        """Fetch the insights and listing of every connected account, then each post's insights.
-
-        The per-post requests are spread anew, so one large account does not hold up a task.
-        """
+    rate: float = math.inf
+    chunk: int = 200
+    clock: Callable[[], float] = time.monotonic
+
+    def fetch_run(
+        self, accounts: DataFrame, run_date: date | None = None, folder: str | None = None
+    ) -> DataFrame:
+        """:meth:`fetch` one run, by default today's, for every connected account."""
         run = F.lit(run_date or datetime.now(UTC).date())
         connected = instagram.connected_accounts(accounts).withColumn("run_date", run)
-        paths = F.create_map(*[F.lit(part) for pair in ACCOUNT_REQUESTS.items() for part in pair])
-        log = self.fetch(connected.select("*", F.explode(paths).alias("endpoint", "path")))
-
-        pages = instagram.walk_pages(log, connected.select("run_date", "account_id", "object_id"))
-        lookups = (
-            instagram.insight_requests(instagram.listed_posts(pages))
-            .join(connected.select("account_id", "api_token"), "account_id")
-            .withColumnRenamed("platform_post_id", "object_id")
-            .withColumn("endpoint", F.lit("post_insights"))
-            .withColumn("path", F.concat(F.lit("insights?metric="), "metrics"))
-        )
-        return log.unionByName(self.fetch(lookups))
+        folder = folder or new_folder(accounts.sparkSession, "api-log")
+        return self.fetch(connected, folder).drop("start_no")
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Run ``requests``: ``run_date``, ``endpoint``, ``object_id``, ``path``, ``api_token``.
+    def fetch(self, accounts: DataFrame, folder: str) -> DataFrame:
+        """Fetch what ``folder`` lacks for rows of ``run_date, account_id, object_id, api_token``.
 
-        The log is written before it is returned, so that reading it calls nothing again.
+        First come each account's series and listing. Then come its totals, if the series arrived,
+        and the insights of each post of a complete listing, spread anew so that one large account
+        holds up no task. A saved request, failed or not, is never sent again, so calling this again
+        continues a fetch that was stopped. Returns the runs' :func:`saved_attempts`.
         """
-        request = ["run_date", "endpoint", "object_id"]
-        distinct = requests.select(*request, "path", "api_token").dropDuplicates(request)
-        attempts = distinct.repartition(self.concurrency).mapInArrow(self._run, ATTEMPTS)
+        spark, days = accounts.sparkSession, accounts.agg(F.collect_set("run_date")).first()[0]
+
+        def saved() -> DataFrame:
+            return saved_attempts(spark, folder).filter(F.col("run_date").isin(days))
+
+        def asking(owners: DataFrame, endpoint: str) -> DataFrame:
+            request = {"endpoint": F.lit(endpoint), "path": F.lit(ACCOUNT_REQUESTS[endpoint])}
+            return owners.withColumns(request)
+
+        start_no = (saved().agg(F.max("start_no")).first()[0] or 0) + 1
+        send = partial(self._send, accounts=accounts, folder=folder, start_no=start_no)
+        owners = accounts.select(*ACCOUNT_RUN, "object_id")
+        send(union_all(asking(owners, name) for name in ("account_series", "media")), saved())
+
+        series = api_log.replies(instagram.unpaged(saved(), "account_series"))
+        totals = asking(owners.join(series, instagram.OBJECT_RUN, "left_semi"), "account_totals")
+        posts = instagram.listed_posts(instagram.walk_pages(saved(), owners))
+        insights = instagram.insight_requests(posts).select(
+            *ACCOUNT_RUN,
+            F.col("platform_post_id").alias("object_id"),
+            F.lit("post_insights").alias("endpoint"),
+            F.concat(F.lit("insights?metric="), "metrics").alias("path"),
+        )
+        send(totals.unionByName(insights), saved())
+        return saved()
+
+    def _send(
+        self, requests: DataFrame, saved: DataFrame, accounts: DataFrame, folder: str, start_no: int
+    ) -> None:
+        """Send the unsaved requests in waves of one chunk per task. No token is ever written."""
+        unsaved = first_rows(requests.join(saved, ERRAND, "left_anti"), ERRAND, ["account_id"])
+        # In the order of their lots, so that a wave reads only its own stretch of each file.
+        lot = F.pmod(F.xxhash64(*ERRAND), F.lit(LOTS))
+        in_order = unsaved.withColumn("lot", lot).sortWithinPartitions("lot")
+        unsaved, found = materialize_with(in_order, "requests", count=F.count("*"))
+        n_waves = math.ceil(found["count"] / (self.chunk * self.concurrency))
+        n_tasks = min(self.concurrency, found["count"])
+        tokens = accounts.select(*ACCOUNT_RUN, "api_token")
+        for wave in range(n_waves):
+            lots = F.col("lot").between(LOTS * wave // n_waves, LOTS * (wave + 1) // n_waves - 1)
+            chunks = unsaved.filter(lots).join(tokens, ACCOUNT_RUN).repartition(n_tasks, "lot")
+            attempts = chunks.mapInArrow(partial(self._run, rate=self.rate / n_tasks), ATTEMPTS)
+            self._save(attempts.withColumn("start_no", F.lit(start_no)), folder)
+
+    def _save(self, attempts: DataFrame, folder: str) -> None:
+        """Each task commits on its own, so a wave that fails keeps the chunks that were done."""
         log = attempts.withColumn("response_id", F.xxhash64(*api_log.REQUEST, "attempt"))
-        return materialize(log.select(*schemas.API_RESPONSES.names), "api-log")
+        writer = log.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.mode("append").partitionBy("run_date").parquet(folder)
 
-    def _run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _run(self, batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
+        bucket = TokenBucket(rate, self.clock, self.wait)
         requests = (request for batch in batches for request in batch.to_pylist())
-        attempts = (attempt for request in requests for attempt in self._follow(request))
+        attempts = (attempt for request in requests for attempt in self._follow(request, bucket))
         for rows in batched(attempts, ATTEMPTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), to_arrow_schema(ATTEMPTS))
 
-    def _follow(self, request: dict) -> Iterator[dict]:
+    def _follow(self, request: dict, bucket: TokenBucket) -> Iterator[dict]:
         """The attempts of one request and, for a listing, of every page that it links to."""
         token = request["api_token"]
         address = f"{self.base_url}/{quote(request['object_id'], safe='')}/{request['path']}"
@@ -110,6 +170,7 @@ class GraphApi:
             for attempt, seconds in enumerate(api_log.WAITS, start=1):
                 if seconds:
                     self.wait(seconds)
+                bucket.take()
                 status, body, reply = self._attempt(url)
                 outcome = {"http_status": status, "body": _redact(body, token)}
                 yield {**request, "page_url": link, "attempt": attempt, **outcome}
@@ -126,7 +187,7 @@ class GraphApi:
         status = body = None
         try:
             status, body = self.transport(url, TIMEOUT_SECONDS)
-            reply = json.loads(body) if status == 200 else None
+            reply = json.loads(body, parse_constant=int) if status == 200 else None
         except Exception as error:
             reply = None
             if status is None:

@@ -2,18 +2,22 @@
 
 import json
 import random
+import time
 from datetime import datetime
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 
 from feedhouse.channels import api_log, instagram
 from feedhouse.operators.chains import follow_chains
 from feedhouse.operators.issues import failure_causes
 from feedhouse.queries.instagram import fetch_with_retries
 from feedhouse.sources.graph_api import GraphApi
+from feedhouse.sources.token_bucket import TokenBucket
 from tests.samples import ACCOUNTS, RUN, TOKEN, attempt, media_page, series
-from tests.support import frame, rows_of, write_dataset
+from tests.support import frame, rows_of, write_dataset, written_text
 
 
 def log_and_accounts(spark, attempts, *object_ids):
@@ -163,14 +167,51 @@ def test_fetching_retries_follows_pages_and_logs_no_token(spark, tmp_path):
     assert rows_of(posts.rows, "platform_post_id", "views") == [("photo", 4.0), ("reel", 7.0)]
     assert rows_of(posts.issues, "code", "account_id") == [("listing_failed", 7)]
     assert rows_of(instagram.extract_metrics(log, expected).rows, "followers_gained") == [(7.0,)]
-    assert waits.read_text() == "24" * 4
+    assert waits.read_text() == "24" * 3
     assert TOKEN not in str(log.collect())
 
 
+def test_a_token_bucket_keeps_its_rate_and_saves_up_only_its_burst():
+    now, times = [0.0], []
+    bucket = TokenBucket(4, lambda: now[-1], lambda seconds: now.append(now[-1] + seconds), burst=2)
+    for pause in (0, 0, 9.5, 0, 0, 0):
+        now.append(now[-1] + pause)
+        bucket.take()
+        times.append(now[-1])
+    assert times == [0.25, 0.5, 10, 10, 10.25, 10.5]
+
+
+def test_a_failed_task_repeats_only_its_chunk_and_all_keep_one_rate(spark, tmp_path):
+    calls, crashed = tmp_path / "calls", tmp_path / "crashed"
+    listing = json.dumps({"data": [{"id": f"post-{number}"} for number in range(60)]})
+
+    def service(url, timeout):
+        if "/post-7/" in url and not crashed.exists():
+            crashed.touch()
+            time.sleep(5)
+            raise KeyboardInterrupt
+        with calls.open("a") as log:
+            log.write(f"{time.time()} {url}\n")
+        return 200, listing if "/media" in url else "{}"
+
+    api, folder = GraphApi(service, concurrency=3, rate=40, chunk=7), str(tmp_path / "saved")
+    accounts = frame(spark, "social_accounts", ACCOUNTS)
+    with pytest.raises((Py4JError, PySparkException)):
+        api.fetch_run(accounts, RUN, folder)
+    for _ in range(2):
+        assert api.fetch_run(accounts, RUN, folder).count() == 63
+
+    times, urls = zip(*map(str.split, calls.read_text().splitlines()), strict=True)
+    assert len(set(urls)) == 63 and len(urls) - 63 <= 10
+    times = sorted(map(float, times))
+    assert all(later - first > 0.25 for first, later in zip(times, times[16:]))
+    assert TOKEN not in written_text(folder)
+
+
 def test_the_request_log_can_come_from_a_transport(spark, tmp_path):
     api = GraphApi(lambda url, timeout: (503, url), concurrency=2, wait=lambda seconds: None)
     log = fetch_with_retries(spark, write_dataset(tmp_path, social_accounts=ACCOUNTS), api=api)
-    assert rows_of(log, "attempts", "http_status", "succeeded") == [(3, 503, False)] * 3
+    assert rows_of(log, "attempts", "http_status", "succeeded") == [(3, 503, False)] * 2
     assert all(row.error_body.endswith("access_token=REDACTED") for row in log.collect())
 
 
@@ -182,5 +223,5 @@ def test_the_cause_of_an_unanswered_request_is_recorded(spark, tmp_path, warehou
     data = write_dataset(tmp_path, social_accounts=ACCOUNTS)
     fetch_with_retries(spark, data, warehouse.location, api)
     causes = failure_causes(warehouse.issues.read()).collect()
-    assert [row.detail.partition(":")[0] for row in causes] == ["ConnectionRefusedError"] * 3
+    assert [row.detail.partition(":")[0] for row in causes] == ["ConnectionRefusedError"] * 2
     assert TOKEN not in str(causes)
