@@ -21,6 +21,8 @@ from feedhouse.sources.dataset import Dataset
 from feedhouse.sources.graph_api import GraphApi
 from feedhouse.sources.jdbc import Database
 from feedhouse.storage.warehouse import Warehouse
+from feedhouse.streaming import catch_up
+from feedhouse.streaming.exports import watch_drop_folder
 
 ROWS_SHOWN = 50
 PASSWORD_VARIABLE = "FEEDHOUSE_DB_PASSWORD"
@@ -37,7 +39,8 @@ def _models(options: argparse.Namespace) -> Models:
     if options.stand_in_models:
         models = offline.STAND_INS
     else:
-        models = ollama_models(options.model_server, options.embedding_model, options.chat_model)
+        names = (options.embedding_model, options.chat_model)
+        models = ollama_models(options.model_server, *names, embedding_size=options.embedding_size)
     return replace(models, exact_context=not options.approximate_context)
 
 
@@ -101,6 +104,18 @@ def sync(options: argparse.Namespace, warehouse: Warehouse) -> bool:
     return runs.filter(~F.col("loaded")).isEmpty()
 
 
+def watch(options: argparse.Namespace, warehouse: Warehouse) -> bool:
+    """Stream the metrics of a drop folder's new and changed exports into the warehouse."""
+    data = Dataset(warehouse.spark, options.data)
+    brands, accounts, _ = Lookups.of(data).registered_in(warehouse)
+    query = watch_drop_folder(options.drop_folder, brands, accounts, warehouse, options.every)
+    if options.every:
+        query.awaitTermination()
+    else:
+        catch_up(query)
+    return True
+
+
 def check(_: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Check row rules, unique keys and foreign keys, and write the findings table."""
     findings = audit.record_findings(warehouse)
@@ -109,11 +124,12 @@ def check(_: argparse.Namespace, warehouse: Warehouse) -> bool:
     return findings.isEmpty()
 
 
-def compact(_: argparse.Namespace, warehouse: Warehouse) -> bool:
-    """Rewrite each fact table as one folder of plain Parquet files."""
+def compact(options: argparse.Namespace, warehouse: Warehouse) -> bool:
+    """Fold the changes of past loads in, leaving each table as one folder of plain Parquet."""
     for table in warehouse.facts.values():
-        table.compact()
+        table.compact(options.buckets)
         print(f"{table.path}/{table.history()[-1]}")
+    warehouse.compact()
     return True
 
 
@@ -147,10 +163,10 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--conf", action="append", default=[], help="a Spark setting, NAME=VALUE")
         return own
 
-    creating, migrating, adopting, syncing, _, _, publishing = map(
-        add, (create, migrate, adopt, sync, check, compact, publish)
+    creating, migrating, adopting, syncing, watching, _, compacting, publishing = map(
+        add, (create, migrate, adopt, sync, watch, check, compact, publish)
     )
-    for own in (creating, migrating, syncing):
+    for own in (creating, migrating, syncing, watching):
         own.add_argument("--data", required=True, help="folder of the input tables")
     for own in (migrating, syncing):
         own.add_argument("--run-time", type=_utc_time, help="ISO time in UTC, or 'now'")
@@ -158,8 +174,12 @@ def _parser() -> argparse.ArgumentParser:
         models.add_argument("--model-server", help="address of an Ollama server")
         models.add_argument("--stand-in-models", action="store_true", help="for dry runs only")
         own.add_argument("--embedding-model", default="nomic-embed-text")
+        own.add_argument("--embedding-size", type=int, help="lets a load start during an outage")
         own.add_argument("--chat-model", default="qwen2.5:7b")
-        own.add_argument("--approximate-context", action="store_true", help="probe cells first")
+        own.add_argument("--approximate-context", action="store_true", help="for huge accounts")
+    watching.add_argument("--drop-folder", required=True, help="the folder to watch")
+    watching.add_argument("--every", type=int, default=0, help="seconds between looks; else once")
+    compacting.add_argument("--buckets", type=int, help="files per fact table")
     syncing.add_argument("--drop-folder", help="read these files, not the recorded input tables")
     syncing.add_argument("--fetch-instagram", action="store_true", help="needs --drop-folder")
     for own in (migrating, adopting, publishing):

@@ -21,6 +21,8 @@ Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
+# A running stream is its tables' only writer, so it has to compact them itself now and then.
+BATCHES_PER_COMPACTION = 50
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -32,17 +34,19 @@ def start(
     name: str,
     stream: DataFrame,
     warehouse: Warehouse,
-    load: Callable[[DataFrame], None],
+    load: Callable[[DataFrame, int], None],
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Call ``load`` on each micro-batch, with a checkpoint called ``name`` in the warehouse.
+    """Call ``load`` on each micro-batch and its number, with a checkpoint called ``name``.
 
     The batch is written out and read back in the warehouse's session: ``load`` can then scan it
     repeatedly, and with the adaptive execution that a stream's own session may have turned off.
     """
 
-    def load_batch(batch: DataFrame, _: int) -> None:
-        load(materialize(batch, name, warehouse.spark))
+    def load_batch(batch: DataFrame, number: int) -> None:
+        load(materialize(batch, name, warehouse.spark), number)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            warehouse.compact(BATCHES_PER_COMPACTION // 2)
 
     return (
         stream.writeStream.outputMode("update")
@@ -51,3 +55,11 @@ def start(
         .foreachBatch(load_batch)
         .start()
     )
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has loaded all that has arrived, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -1,33 +1,29 @@
 """Streams of export files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse import schemas
 from feedhouse.channels import routing
-from feedhouse.operators.upsert import insert_missing
+from feedhouse.operators.conform import stamp
+from feedhouse.operators.ranking import first_rows
+from feedhouse.operators.upsert import insert_missing, upsert_as_of
 from feedhouse.plans import daily
 from feedhouse.plans.extraction import EXPORTED_METRIC_FEEDS, Extraction, Inputs
+from feedhouse.session import concurrently
 from feedhouse.sources import drop_folder
-from feedhouse.storage.files import names_in
+from feedhouse.sources.folder_stream import changed_files
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import Warehouse
-from feedhouse.streaming import UNTIL_CAUGHT_UP, Trigger, read_inbox, start
-
-
-def announce_files(spark: SparkSession, folder: str, inbox: str) -> None:
-    """Add the files that are new or changed in a real drop folder to the listing in ``inbox``."""
-    files = drop_folder.list_files(spark, folder)
-    if names_in(spark, inbox):
-        known = spark.read.schema(drop_folder.LISTING).parquet(inbox)
-        files = files.join(known, ["folder", "path", "modified_at"], "left_anti")
-    files.write.mode("append").parquet(inbox)
+from feedhouse.streaming import UNTIL_CAUGHT_UP, Trigger, start
 
-
-def announced_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The contents of the files that :func:`announce_files` finds, as a stream."""
-    return drop_folder.read_files(read_inbox(spark, inbox, drop_folder.LISTING))
+UPLOADS = schemas.schema(
+    drop_folder.LISTING, batch_no=schemas.LONG, upload_no=schemas.INT, stamp=schemas.TIMESTAMP
+)
 
 
 def arrivals(warehouse: Warehouse) -> Table:
@@ -40,7 +36,7 @@ def keep_ledger(
 ) -> StreamingQuery:
     """Note each arriving file once in :func:`arrivals`."""
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         rows = routing.ledger_rows(batch.dropDuplicates(routing.FILE), brands)
         insert_missing(arrivals(warehouse), rows)
 
@@ -60,8 +56,48 @@ def keep_metrics(
     and whether an export is corrupt, is decided among them.
     """
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         inputs = Inputs(materialize(batch.dropDuplicates(routing.FILE), "files"), brands, accounts)
         daily.load_metrics(Extraction(inputs, EXPORTED_METRIC_FEEDS), warehouse)
 
     return start("metrics", files, warehouse, load, trigger)
+
+
+def uploads(warehouse: Warehouse) -> Table:
+    """Each announcement of a file, with the number and the stamp of the upload that it came in."""
+    return warehouse.table("uploads", UPLOADS, "batch_no", "path")
+
+
+def watch_drop_folder(
+    folder: str, brands: DataFrame, accounts: DataFrame, warehouse: Warehouse, seconds: int = 0
+) -> StreamingQuery:
+    """Load the X and LinkedIn metrics of a real folder's new and changed files, as they come.
+
+    The folder is looked at every so many ``seconds``, and what has changed since is one upload. Its
+    stamp is its newest file's time, but always later than the last, so a corrected file wins even
+    if it is dated earlier. The stamp follows from the ledger, so a repeated attempt has the same.
+    """
+    ledger, spark = uploads(warehouse), warehouse.spark
+
+    def load(batch: DataFrame, number: int) -> None:
+        if (newest := batch.agg(F.max("modified_at")).first()[0]) is None:
+            return
+        earlier = ledger.read().filter(F.col("batch_no") < number)
+        last_no, last = earlier.agg(F.max("upload_no"), F.max("stamp")).first()
+        time = max(newest, (last or datetime.min) + daily.CORRECTION_STEP)
+
+        files = first_rows(batch, routing.FILE, [F.desc("modified_at"), "path"])
+        inputs = Inputs(drop_folder.read_files(files), brands, accounts)
+        extraction = Extraction(inputs, EXPORTED_METRIC_FEEDS)
+        latest = first_rows(extraction.metrics, ["row_hash"], [F.desc("run_date")])
+        concurrently(
+            spark,
+            lambda: upsert_as_of(warehouse.metrics, latest, time),
+            lambda: extraction.record(warehouse),
+        )
+        numbers = {"batch_no": F.lit(number), "upload_no": F.lit((last_no or 0) + 1)}
+        ledger.change(batch.withColumns({**numbers, "stamp": stamp(time)}))
+
+    changed = changed_files(spark, folder, warehouse.path("checkpoints/upload-listings"))
+    visible = changed.filter(routing.is_listed(F.col("file_name")))
+    return start("uploads", visible, warehouse, load, {"processingTime": f"{seconds} seconds"})

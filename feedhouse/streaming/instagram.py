@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedhouse import schemas
 from feedhouse.channels import api_log, instagram
 from feedhouse.operators.ranking import first_rows
-from feedhouse.operators.upsert import insert_missing, replace_groups
+from feedhouse.operators.upsert import replace_groups
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import Warehouse
 from feedhouse.streaming import UNTIL_CAUGHT_UP, Trigger, start
+from feedhouse.streaming.history import with_history
 
 ACCOUNT_DAYS = schemas.schema(
     account_id=schemas.LONG,
@@ -37,27 +38,23 @@ def keep_account_days(
     """Keep :func:`account_days` current while attempts arrive in any order.
 
     A late attempt can complete a run's pair of replies or overturn the one that counted. The
-    parsed attempts, without their bodies and so without tokens, are therefore kept in a table. A
-    delivery reads only the sections of the accounts that it touches and works those out afresh.
+    parsed attempts, without their bodies and so without tokens, are therefore kept as keyed state.
+    A delivery reads only that of the accounts that it touches, and works those out afresh.
     """
     attempts = (
         api_log.judge_attempts(instagram.unpaged(responses, *instagram.ACCOUNT_ENDPOINTS))
         .withColumn("points", instagram.account_points(F.when(F.col("succeeded"), F.col("body"))))
         .drop("body")
     )
-    received = warehouse.table(
-        "instagram_attempts", attempts.schema.toNullable(), "response_id", sectioned_by="object_id"
-    )
     connected = instagram.connected_accounts(accounts).select("account_id", "object_id")
     table = account_days(warehouse)
 
-    def load(batch: DataFrame) -> None:
-        insert_missing(received, batch)
-        touched = connected.join(batch, "object_id", "left_semi")
-        history = received.read_groups(touched.select("object_id"))
+    def load(history: DataFrame, _: int) -> None:
+        touched = connected.join(history, "object_id", "left_semi")
         paired = instagram.pair_replies(api_log.deciding_attempts(history).filter("succeeded"))
         days = instagram.daily_metrics(paired.join(touched, "object_id"))
         latest = materialize(first_rows(days, table.key, [F.desc("run_date")]), "account-days")
         replace_groups(table, latest, touched.select("account_id"))
 
-    return start("instagram", attempts, warehouse, load, trigger)
+    known = with_history(attempts, "object_id", "response_id")
+    return start("instagram", known, warehouse, load, trigger)

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
 from feedhouse.operators.conform import conform
 from feedhouse.operators.labelling import parse_replies
 from feedhouse.operators.terms import TermModel, TermRules, scorable, with_terms
-from feedhouse.operators.upsert import insert_missing, newest_rows, replace_groups, rival_rows
+from feedhouse.operators.upsert import newest_rows, replace_groups, rival_rows
 from feedhouse.plans import deliveries
 from feedhouse.session import concurrently
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import Warehouse
 from feedhouse.streaming import UNTIL_CAUGHT_UP, Trigger, start
+from feedhouse.streaming.history import with_history
 
 LABEL_ERRORS = ("no_reply", "invalid_json", "bad_label")
 LABEL_FAILURES = schemas.schema(
@@ -28,12 +28,7 @@ LABEL_FAILURES = schemas.schema(
 LABEL_TALLIES = schemas.schema(
     schemas.without(LABEL_FAILURES, "failure_share"), post_id=schemas.LONG
 )
-SPLIT_POSTS = schemas.schema(
-    post_id=schemas.LONG,
-    account_id=schemas.LONG,
-    terms=ArrayType(schemas.STRING),
-    engagement_rate=schemas.DOUBLE,
-)
+ACCOUNT_SLICES = 8
 
 
 def live_posts(warehouse: Warehouse) -> Table:
@@ -62,7 +57,7 @@ def keep_posts(
     """
     table = live_posts(warehouse)
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         screened = deliveries.screen(batch, accounts)
         rows = conform(deliveries.accepted(screened), table.schema)
         incoming = newest_rows(rows, table.key, ["post_id"]).alias("incoming")
@@ -84,25 +79,30 @@ def keep_posts(
 
 
 def keep_terms(
-    feed: DataFrame, rules: TermRules, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+    feed: DataFrame,
+    rules: TermRules,
+    warehouse: Warehouse,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    slices: int = ACCOUNT_SLICES,
 ) -> StreamingQuery:
     """Keep :func:`live_terms` current.
 
-    One new post shifts the weights of all its account's posts. So each post is split into terms
-    once and kept in a table that is sectioned by account, and a delivery reads only the sections of
-    the accounts that it touches and scores those accounts afresh.
+    One new post shifts the weights of all its account's posts. So the posts are kept as keyed
+    state, and a delivery reads only that of the accounts that it touches and scores those afresh.
+    Choose enough ``slices`` for one of the largest account's to fit in a task.
     """
-    received = warehouse.table("live_term_posts", SPLIT_POSTS, "post_id", sectioned_by="account_id")
 
-    def load(batch: DataFrame) -> None:
-        batch = scorable(batch, ["account_id"])
-        insert_missing(received, with_terms(batch, rules.stop_words))
-        touched = batch.select("account_id").distinct()
-        model = TermModel(received.read_groups(touched), ["account_id"], rules)
-        replace_groups(live_terms(warehouse), materialize(model.scores, "term-scores"), touched)
+    def load(history: DataFrame, _: int) -> None:
+        scores = materialize(TermModel(history, ["account_id"], rules).scores, "term-scores")
+        replace_groups(live_terms(warehouse), scores, history.select("account_id").distinct())
 
     texts = feed.select("post_id", "account_id", "post_text", "engagement_rate")
-    return start("terms", texts, warehouse, load, trigger)
+    kept = scorable(texts, ["account_id"])
+    if not isinstance(rules.stop_words, DataFrame):
+        # Without a join to make, each post can be split into terms once and for all.
+        kept = with_terms(kept, rules.stop_words).drop("post_text")
+    known = with_history(kept, "account_id", "post_id", slices)
+    return start("terms", known, warehouse, load, trigger)
 
 
 def monitor_labels(
@@ -121,7 +121,7 @@ def monitor_labels(
     table = label_failures(warehouse)
     tallies = warehouse.table("label_tallies", LABEL_TALLIES, "post_id", sectioned_by="batch_day")
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         judged = parse_replies(batch, accounts, labels).groupBy(*table.key)
         errors = [F.count_if(F.col("label_error") == name).alias(name) for name in LABEL_ERRORS]
         # A tally is keyed by its first post, so a repeated attempt replaces it.

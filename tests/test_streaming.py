@@ -1,5 +1,6 @@
 """Streams across restarts, replays and disorder. Replies and the token are made up."""
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,16 @@ from feedhouse import schemas
 from feedhouse.functions.keys import post_key
 from feedhouse.operators.terms import TermRules
 from feedhouse.storage.table import Table
-from feedhouse.streaming import exports, instagram, posts, read_inbox
+from feedhouse.streaming import (
+    UNTIL_CAUGHT_UP,
+    catch_up,
+    exports,
+    instagram,
+    posts,
+    read_inbox,
+    start,
+)
+from feedhouse.streaming.history import with_history
 from tests import samples
 from tests.samples import NEXT_RUN, RUN, TOKEN, attempt, export, series
 from tests.support import frame, rows_of, settings, written_text
@@ -68,19 +78,60 @@ def test_files_stay_pending_while_the_ledger_cannot_be_written(
     ]
 
 
-def test_a_real_drop_folder_can_be_streamed(spark, tmp_path, brands, warehouse):
+def test_a_real_drop_folder_is_streamed_with_its_corrections_across_restarts(
+    spark, tmp_path, brands, accounts, warehouse, monkeypatch
+):
     day = tmp_path / "drop" / str(RUN)
     day.mkdir(parents=True)
-    inbox = str(tmp_path / "inbox")
-    uploads = {"alder.xlsx": samples.xlsx([[["a"], ["b"]]]), "_b 08:30.csv": b""}
-    for name, content in uploads.items():
+
+    def upload(name, content, seconds):
         (day / name).write_bytes(content)
-        exports.announce_files(spark, str(day.parent), inbox)
-        files = exports.announced_files(spark, inbox)
-        exports.keep_ledger(files, brands, warehouse).awaitTermination()
-    assert spark.read.parquet(inbox).count() == 2
-    ledger = exports.arrivals(warehouse).read()
-    assert rows_of(ledger, "run_date", "sheet_rows") == [(RUN, 0), (RUN, 2)]
+        os.utime(day / name, (0, seconds))
+        catch_up(exports.watch_drop_folder(str(day.parent), brands, accounts, warehouse))
+        return rows_of(warehouse.metrics.read(), "impressions")
+
+    def overview(impressions):
+        return f'Date,Impressions\n"Mon, Jan 5, 2026",{impressions}'.encode()
+
+    def full_disk(self, *write):
+        if self.path == exports.uploads(warehouse).path:
+            raise OSError("No space left.")
+        commit(self, *write)
+
+    for name in ("_b 08:30.csv", ".hidden.csv", "alder_broken.xls"):
+        (day / name).touch()
+    sheets = samples.content_sheets([["1/5/2026", "4"]])
+    (day / "alder_content.xlsx").write_bytes(samples.xlsx(sheets))
+    assert upload("alder_overview.csv", overview(10), 5000) == [(4,), (10,)]
+    assert upload("alder_overview.csv", overview(999), 5000) == [(4,), (999,)]
+
+    commit = Table._commit
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_commit", full_disk)
+        upload("alder_overview.csv", overview(777), 4000)
+    for _ in range(2):
+        assert upload("alder_overview.csv", overview(777), 4000) == [(4,), (777,)]
+    assert len(warehouse.metrics.history()) == 3
+    assert rows_of(exports.uploads(warehouse).read(), "file_name", "upload_no") == [
+        *[(name, 1) for name in ("_b 08:30.csv", "alder_broken.xls", "alder_content.xlsx")],
+        *[("alder_overview.csv", number) for number in (1, 2, 3)],
+    ]
+    assert rows_of(warehouse.quarantine.read(), "reason") == [("unreadable_file",)]
+
+
+def test_a_delivery_brings_up_the_whole_history_of_its_own_groups_only(deliver):
+    batches = []
+
+    def job(feed, warehouse):
+        rows = feed.select("account_id", "post_id", "updated_at", "engagement_rate")
+        known = with_history(rows, "account_id", "post_id", slices=3)
+        return start("seen", known, warehouse, lambda b, _: batches.append(b), UNTIL_CAUGHT_UP)
+
+    first = [post(number, account_id=number % 20, engagement_rate=1 / 3) for number in range(200)]
+    deliver(job, "post_feed", first)
+    deliver(job, "post_feed", [first[3], post(-15, account_id=5, engagement_rate=1 / 3)])
+    touched = [*range(3, 200, 20), *range(-15, 200, 20)]
+    assert rows_of(batches[-1]) == [(number % 20, number, LATE, 1 / 3) for number in touched]
 
 
 def test_a_late_run_adds_its_days_but_restates_no_newer_one(deliver, brands, accounts, warehouse):
