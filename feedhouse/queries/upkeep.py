@@ -81,6 +81,25 @@ def check_row_constraints(
     return audit.check_rows(tables)
 
 
+def check_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Audit all ten tables of a warehouse, and return one finding per row and broken rule.
+
+    Tables that the warehouse lacks are first written from the dataset, unchecked.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    contents = [
+        (warehouse.brands, data["brands"]),
+        (warehouse.accounts, data["social_accounts"]),
+        (warehouse.traffic_sources, data["traffic_sources"]),
+        (warehouse.websites, data["websites"]),
+        *[(table, data[f"stored_{name}"]) for name, table in warehouse.facts.items()],
+    ]
+    for kind, table in warehouse.label_tables.items():
+        contents.append((table, data["label_options"].filter(F.col("label_kind") == kind)))
+    concurrently(spark, *[partial(table.create, rows) for table, rows in contents])
+    return audit.record_findings(warehouse)
+
+
 def cascade_brand_delete(
     spark: SparkSession,
     data_dir: str,

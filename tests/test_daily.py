@@ -1,7 +1,9 @@
 """The daily load from end to end. Files, replies and the token are made up."""
 
+import hashlib
 import json
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -10,10 +12,13 @@ import pytest
 
 from feedhouse import cli
 from feedhouse.models import Models, offline
+from feedhouse.operators.inference import ModelOutage
+from feedhouse.operators.issues import failure_causes
 from feedhouse.plans.daily import load_metrics, pending_runs, run_daily_sync
 from feedhouse.plans.extraction import EXPORTED_METRIC_FEEDS, Extraction, Inputs
 from feedhouse.plans.intake import gather
 from feedhouse.plans.lookups import Lookups
+from feedhouse.queries import loads
 from feedhouse.sources.dataset import Dataset
 from feedhouse.sources.graph_api import GraphApi
 from feedhouse.storage.scratch import new_folder
@@ -63,10 +68,10 @@ def test_a_failed_table_keeps_its_runs_pending_and_a_restart_finishes(spark, tmp
     assert rows_of(runs, "run_date", "stamp") == stamps
     assert rows_of(runs, "status") == [("failed",)] * 2
     assert rows_of(warehouse.metrics.read(), "impressions", "updated_at") == [(20, MORNING)]
-    assert rows_of(warehouse.terms.read(), "term") == [("oak",), ("oak table",), ("table",)]
-    assert warehouse.posts.read().isEmpty() and warehouse.file_ledger.read().isEmpty()
+    for table in (warehouse.posts, warehouse.terms, warehouse.file_ledger):
+        assert table.read().isEmpty()
     failures = warehouse.run_report.read().filter("stage = 'load'")
-    assert rows_of(failures, "code", "issue_count") == [("load_failed", 1)] * 2
+    assert rows_of(failures, "code", "issue_count") == [("load_failed", 2)] * 2
 
     restarted, history = Warehouse(spark, warehouse.location), warehouse.metrics.history()
     runs = run_daily_sync(*given, restarted, offline.STAND_INS, datetime(2026, 3, 3, 9))
@@ -76,6 +81,7 @@ def test_a_failed_table_keeps_its_runs_pending_and_a_restart_finishes(spark, tmp
         ("oak chair", 9, MORNING),
         ("oak table", 5, MORNING),
     ]
+    assert rows_of(restarted.terms.read(), "term") == [("oak",), ("oak table",), ("table",)]
     assert restarted.metrics.history() == history
     assert run_daily_sync(*given, restarted, offline.STAND_INS).isEmpty()
     for folder in (warehouse.location, *set(scratch.glob("*")) - earlier_scratch):
@@ -129,7 +135,7 @@ def test_the_commands_load_a_real_drop_folder(spark, tmp_path, warehouse, capsys
     warehouse.accounts.replace(warehouse.accounts.read().filter("account_id > 1"))
     assert cli.main(["check", *place]) == 1
     findings = spark.read.parquet(warehouse.path("findings/00000001-*"))
-    assert rows_of(findings, "table_name") == [("stored_metrics",), ("stored_terms",)]
+    assert rows_of(findings, "table_name") == [("metrics",), ("terms",)]
 
 
 def test_corrected_uploads_are_loaded_but_never_beat_a_later_run(spark, tmp_path, warehouse):
@@ -158,6 +164,58 @@ def test_corrected_uploads_are_loaded_but_never_beat_a_later_run(spark, tmp_path
     assert (warehouse.metrics.history(), warehouse.runs.history()) == history
 
 
+def test_a_correction_reaches_posts_and_terms_and_asks_only_about_new_texts(
+    spark, tmp_path, warehouse
+):
+    lookups = Lookups.of(Dataset(spark, write_dataset(tmp_path, **LOOKUPS)))
+    asked = tmp_path / "asked"
+
+    def embed(texts):
+        with asked.open("a") as log:
+            log.writelines(f"{text}\n" for text in texts)
+        return offline.count_tokens(texts)
+
+    def upload(text, modified):
+        drop(tmp_path / "drop" / str(RUN), "alder_posts.csv", text, modified)
+        inputs = gather(str(tmp_path / "drop"), lookups, warehouse)
+        models = replace(offline.STAND_INS, embed=embed, embedder_name="counts")
+        run_daily_sync(inputs, lookups.labels, [], warehouse, models)
+        return dict(rows_of(warehouse.terms.read(), "term", "engagement_score"))
+
+    before = upload(X_POSTS, "2026-03-02T08:00:00Z")
+    corrected = X_POSTS.replace("100,9", "100,90") + '"Mon, Jan 5, 2026",elm,100,1'
+    after = upload(corrected, "2026-03-02T09:00:00Z")
+    assert after["oak"] == 1 and after["table"] < before["table"] / 2
+    posts = rows_of(warehouse.posts.read(), "post_text", "engagements")
+    assert posts == [("elm", 1), ("oak chair", 90), ("oak table", 5)]
+    assert sorted(asked.read_text().splitlines()) == ["elm", "oak chair", "oak table"]
+
+
+@pytest.mark.parametrize("model", ["embed", "complete"])
+def test_a_broken_model_leaves_the_stored_posts_alone(spark, tmp_path, warehouse, model):
+    def broken(*_):
+        raise RuntimeError("out of memory")
+
+    key = hashlib.md5(b"1|oak table").hexdigest()
+    stored = [{"row_hash": key, "account_id": 1, "format_id": 2, "umap_x": 1.5, "umap_y": 2.5}]
+    files = [export("alder_posts.csv", X_POSTS)]
+    data = write_dataset(tmp_path, export_files=files, stored_posts=stored, **LOOKUPS)
+    with pytest.raises(ModelOutage, match="RuntimeError: out of memory"):
+        models = replace(offline.STAND_INS, **{model: broken})
+        loads.sync_posts(spark, data, warehouse.location, models)
+    assert rows_of(warehouse.posts.read()) == rows_of(Dataset(spark, data)["stored_posts"])
+
+
+def test_a_load_of_one_row_skips_the_work_for_absent_feeds(spark, tmp_path, warehouse):
+    files = [export("alder_overview.csv", overview(10))]
+    data, context = write_dataset(tmp_path, export_files=files, **LOOKUPS), spark.sparkContext
+    context.setJobGroup(str(tmp_path), "")
+    loads.daily_sync(spark, data, warehouse.location)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) < 90
+    assert rows_of(warehouse.metrics.read(), "impressions") == [(10,)]
+
+
 def test_an_empty_newest_upload_supersedes_the_older_one(spark, tmp_path, warehouse):
     day = tmp_path / "drop" / str(RUN)
     drop(day, "alder_overview.csv", overview(10))
@@ -170,7 +228,7 @@ def test_an_empty_newest_upload_supersedes_the_older_one(spark, tmp_path, wareho
     assert loaded == [(2, datetime(2026, 1, 5), 40)]
 
 
-def test_repeats_are_context_and_a_failing_text_costs_at_most_its_run(spark, tmp_path, warehouse):
+def test_repeats_are_context_and_a_refused_text_holds_nothing_up(spark, tmp_path, warehouse):
     asked = tmp_path / "asked"
 
     def embed(texts):
@@ -192,9 +250,11 @@ def test_repeats_are_context_and_a_failing_text_costs_at_most_its_run(spark, tmp
     data = Dataset(spark, write_dataset(tmp_path, export_files=files, **LOOKUPS))
     models = Models(complete, 32, embed)
     runs = run_daily_sync(Inputs.of(data), data["label_options"], [], warehouse, models)
-    assert rows_of(runs, "run_date", "loaded") == [(RUN, True), (NEXT_RUN, False)]
+    assert rows_of(runs, "run_date", "loaded") == [(RUN, True), (NEXT_RUN, True)]
     placed = rows_of(warehouse.posts.read().selectExpr("post_text", "umap_x IS NOT NULL AS placed"))
-    assert placed == [("oak chair", True), ("oak table", True), ("too long", False)]
+    assert placed == [(text, True) for text in ("oak chair", "oak table", "too long", "unlucky")]
+    refusals = failure_causes(warehouse.issues.read())
+    assert rows_of(refusals, "cause") == [("ConnectionResetError",), ("ValueError",)]
     bodies = [json.loads(line) for line in asked.read_text().splitlines()]
     assert sum("POST:\noak table" in body for body in bodies) == 1
     assert any(body.endswith("SOURCE:\n- oak table\n- oak table") for body in bodies)
