@@ -186,7 +186,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, packed: bool = F
     The ids and the text are those of the ``tokenizers`` library for the JSON file at
     ``tokenizer_path``, with no special token added or skipped and nothing truncated or padded.
     ``ids`` is an array, or if ``packed``, little-endian unsigned 32-bit integers. A null or empty
-    text has no ids and decodes to an empty text. Nothing is shuffled.
+    text has no ids and decodes to an empty text, a long one is encoded whole, and a repeated row
+    again. Further columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     codec = _shared_codec(documents, tokenizer_path)
 

@@ -39,11 +39,14 @@ def merge_spans(spans: DataFrame, key: list[str], *summaries: Column) -> DataFra
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it has ended.
 
-    For steps that write their result to the shared folder and so are never recomputed.
+    For steps that write their result to the shared folder and so are never recomputed. The setting
+    holds for the whole session meanwhile, so a session that has its own choice is left alone.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.unset(SHUFFLE_CLEANUP)

@@ -119,7 +119,9 @@ def fit_on_labels(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from ``PASS_MARK`` up) for every document.
 
-    Only the text is scored. A null or empty one has no features and is ranked like any other.
+    Only the text is scored, and all of it, so repeated rows and equally strong texts share their
+    verdict. A null or empty text has no features and is ranked like any other. Further columns are
+    ignored, and an empty table gives no rows.
     """
     scored = for_python(documents).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))

@@ -93,7 +93,9 @@ def apply_quality_rules(
     - ``base_failed``: there are fewer than 50 words, or more than half of them are repeated.
     - ``kept``: the base rules hold and ``log_ratio`` is at least ``min_log_ratio``.
 
-    A null or empty text measures 0 throughout and so fails the base rules.
+    A null or empty text measures 0 throughout and so fails the base rules, and a long one is
+    measured whole. A text exactly at a limit passes it. Repeated rows get equal results. Further
+    columns are ignored, and an empty table gives no rows.
     """
     steps = np.rint(log_ratios * RATIO_STEPS).astype(np.int32)
     shared = documents.sparkSession.sparkContext.broadcast(steps)

@@ -99,7 +99,8 @@ def assign_shards(
 
     Only the ``key`` column and the tree decide the shard; ``key="text"`` keeps equal texts
     together. ``size`` is the text's UTF-8 bytes plus 8, and a null text has no bytes and the
-    checksum 0. Rows with equal or null keys share a shard and get a slot each.
+    checksum 0. Rows with equal or null keys share a shard and get a slot each, repeated rows too.
+    Long texts are measured whole. Further columns are ignored, and an empty table gives no rows.
 
     ``slot`` numbers a shard's rows from 0 without gaps. A shard is cut by hash into ``lanes`` that
     are numbered side by side and then laid end to end, so no task handles a whole shard and the

@@ -83,6 +83,8 @@ def near_duplicate_groups(
     smallest ``doc_id`` that links lead to. Null and wordless texts share the fingerprint 0, which
     links like any other. A row without an id joins a group but never names it, so a group of such
     rows has a null ``component_id``. ``max_bucket`` bounds the work of a task, not the result.
+    Long texts are hashed whole, and a repeated row is listed again. Further columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"radius must be from 0 to {BITS - 1}.")

@@ -53,7 +53,8 @@ def write_token_files(
     Texts are encoded by the ``tokenizers`` library without special tokens, and each is followed by
     ``end_id``, so a null or empty text is that id alone. Rows without an id come first. Rows that
     share an id are all written, in the order of their texts' hashes. An empty table gives an empty
-    store. The write fails if ``path`` already holds one.
+    store. Long texts are written whole, and further columns are ignored. The write fails if
+    ``path`` already holds a store.
     """
     spark = documents.sparkSession
     definition = read_tokenizer(tokenizer_path)

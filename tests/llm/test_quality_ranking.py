@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -5,6 +7,8 @@ import pytest
 
 from feedhouse.llm import queries
 from feedhouse.llm.quality_ranking import (
+    CHARACTER_CLASSES,
+    GRADES,
     fit_on_labels,
     fit_on_preferences,
     keep_good,
@@ -38,6 +42,45 @@ def test_preferences_rank_unseen_documents_and_the_quantile_decides(spark):
         assert len(rejected) == pytest.approx(200 * share, abs=0 if share == 0.25 else 20)
 
 
+def features_by_brute_force(text):
+    def share(flags):
+        return sum(flags) / max(len(flags), 1)
+
+    def repeats(items):
+        return [item in items[:at] for at, item in enumerate(items)]
+
+    tokens, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+    signs, pairs = list(map(chr, text.encode())), list(zip([None, *tokens], tokens))
+    lengths = (lambda token: len(token) <= 3, lambda token: len(token) > 20)
+    word_tests = (*lengths, str.isupper, str.istitle, str.isalpha)
+    flags = [
+        [sign not in "".join(CHARACTER_CLASSES) for sign in signs],
+        *[[sign in members for sign in signs] for members in CHARACTER_CLASSES],
+        *[list(map(test, tokens)) for test in word_tests],
+        [before == token for before, token in pairs],
+        *map(repeats, (tokens, pairs, lines)),
+        [bool(re.search(r"""[.!?]["')\s]*$""", line)) for line in lines],
+    ]
+    shares = [*map(share, flags), len(tokens) / (len(tokens) + 100)]
+    return [int(value > grade) for value in shares for grade in GRADES]
+
+
+def test_weights_scores_and_verdicts_follow_from_plainly_counted_features(spark):
+    texts = [text + f"\n{prose(n, 4).title()}." * (n % 3) for n, text in ROWS]
+    pairs = [(n + step, n) for n in range(0, 200, 4) for step in (1, 2, 3)]
+    table = documents(spark, list(enumerate(texts)))
+    model = fit_on_preferences(table, frame(spark, PAIRS, pairs), 0.25)
+
+    features, weights = np.array(list(map(features_by_brute_force, texts))), model.weights.ravel()
+    gaps = [features[winner] - features[loser] for winner, loser in pairs]
+    pull = sum(gap / (1 + math.exp(gap @ weights)) for gap in gaps)
+    assert pull == pytest.approx(weights, abs=1e-3)
+    strengths = (features @ weights).round(2)
+    odds = 3 / 7 * np.exp(strengths - np.sort(strengths)[49:51].mean())
+    _, scores, verdicts = zip(*rows_of(score_quality(table, model)), strict=True)
+    assert scores == pytest.approx(odds / (1 + odds)) and sum(verdicts) == 150
+
+
 def test_odd_rows_and_labels(spark):
     rows = ROWS + odd_rows()
     table = documents(spark, rows)

@@ -1,8 +1,11 @@
+import json
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from feedhouse.llm import queries
@@ -30,6 +33,27 @@ def digests(rows):
     return in_order((doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in contents)
 
 
+def shard_by_brute_force(doc_id, tree):
+    seed = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)
+    leaves = {(shard.region, shard.rack, shard.number): shard.weight for shard in tree}
+    path = ()
+    for depth in (1, 2, 3):
+        straws = {}
+        for child in {leaf[:depth] for leaf in leaves if leaf[: depth - 1] == path}:
+            draw = ((xxhash.xxh64_intdigest(json.dumps(child).encode(), seed) >> 12) + 0.5) / 2**52
+            straws[child] = math.log(draw) / sum(leaves[at] for at in leaves if at[:depth] == child)
+        path = max(straws, key=straws.get)
+    return path
+
+
+def test_every_row_lands_where_a_plain_descent_of_the_tree_ends(spark):
+    tree = [shard._replace(weight=1 + shard.number % 5) for shard in TREE]
+    rows = [(doc_id, "x") for doc_id in [None, *range(500)]]
+    found = assign_shards(documents(spark, rows), tree)
+    expected = [(doc_id, *shard_by_brute_force(doc_id, tree)) for doc_id, _ in rows]
+    assert rows_of(found, "doc_id", "region", "rack", "shard") == expected
+
+
 def test_shares_follow_the_weights(spark):
     tree = [shard._replace(weight=shard.number % 5) for shard in TREE]
     counts = Counter(found.shard for (found,) in places(spark, tree))

@@ -98,6 +98,16 @@ def test_a_store_is_neither_overwritten_nor_read_in_part(spark, tmp_path):
         read_token_files(spark, str(tmp_path / "part"))
 
 
+def test_different_texts_under_one_id_are_all_written(spark, tmp_path):
+    rows = [(1, prose(number, 5 + number)) for number in range(4)]
+    write_token_files(documents(spark, rows), str(tmp_path / "ids"), tokenizer_file(), 2)
+    stored = rows_of(read_token_files(spark, str(tmp_path / "ids")), "start", "ids")
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for _, text in rows]
+    assert sorted(ids for _, ids in stored) == sorted(expected)
+    assert [start + len(ids) for start, ids in stored[:-1]] == [start for start, _ in stored[1:]]
+
+
 def test_no_documents_give_an_empty_store(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []

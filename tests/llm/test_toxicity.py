@@ -1,5 +1,6 @@
+import math
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -27,9 +28,13 @@ def insulting(seed):
     return " ".join(found)
 
 
+def training_rows():
+    return [(n, prose(n, 120) if n % 8 else insulting(n)) for n in range(400)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 120) if n % 8 else insulting(n)) for n in range(400)]
+    rows = training_rows()
     copies = [(n, insulting(0) + " bystander") for n in range(400, 440)]
     labels = [(n, int(n % 8 == 0 or n >= 400)) for n, _ in rows + copies]
     labels += [(None, 1), (1, None), (8, 1), (1000, 0), (1001, 1), (1006, 0)]
@@ -70,6 +75,37 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert all(found.p_value < 0.01 for found in result.passages)
 
 
+def test_passages_and_scores_follow_from_plainly_counted_log_odds(spark):
+    rows = training_rows()
+    labels = frame(spark, LABELS, [(n, int(n % 8 == 0)) for n, _ in rows])
+    fitted = fit_toxicity(documents(spark, rows), labels)
+    seen = {(*pair, n % 8 == 0) for n, text in rows for pair in pairwise([None, *text.split()])}
+    total = Counter(entry for _, word, _ in seen for entry in ((word[:4],), word))
+    toxic = Counter(entry for _, word, label in seen if label for entry in ((word[:4],), word))
+    share = toxic.total() / total.total()
+    assert fitted.lexicon["total"].to_numpy().sum() == total.total()
+
+    def thousandths(before, word):
+        rate = share
+        for entry in ((word[:4],), word):
+            rate = (toxic[entry] + 10 * rate) / (total[entry] + 10)
+        log_odds = math.log(rate / (1 - rate) / share * (1 - share))
+        return 0 if word == before else round(1000 * (log_odds - 1))
+
+    texts = [(insulting(n) if n % 2 else prose(n)).split()[:45] for n in range(600, 620)]
+    table = documents(spark, list(enumerate(map(" ".join, texts))))
+    for doc_id, score, *_, passages in score_toxicity(table, fitted).collect():
+        steps = [thousandths(*pair) for pair in pairwise([None, *texts[doc_id]])]
+        heights = [sum(steps[a : b + 1]) / 1000 for a, b in segments_by_definition(steps)]
+        chance = math.log(fitted.density * len(steps))
+        surprises = [fitted.decay * height - chance for height in heights]
+        telling = [at for at, one in enumerate(surprises) if -math.expm1(-math.exp(-one)) <= 0.01]
+        evidence = sum(surprises[at] for at in telling) or max(surprises, default=-max(chance, 0))
+        log_odds = fitted.slope * math.asinh(evidence) + fitted.intercept
+        assert [passage.score for passage in passages] == [heights[at] for at in telling]
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_stems_carry_over_to_new_words_but_copies_taint_none(spark, model):
     texts = [f"{prose(501)} grobnesque {prose(502)}", f"{prose(503)} bystander {prose(504)}"]
     result = score_toxicity(documents(spark, list(enumerate(texts))), model)
