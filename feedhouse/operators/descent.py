@@ -9,8 +9,8 @@
 4. The best links are measured on the full vectors, which go only to the cells that they lead to.
 
 Whatever this cannot answer is left to the exact search: points whose lists stay short, and those
-whose neighbours lie closer together than codes can tell. So are groups that the probes would cover
-whole. A task holds one cell and the circles of its nodes, both of bounded size.
+whose neighbours lie closer together than codes can tell. So are small groups, for which that is
+less work. A task holds one cell and the circles of its nodes, both of bounded size.
 """
 
 import math
@@ -41,8 +41,8 @@ from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize, materialize_with
 
 # A cell of more than so many times its intended size is split again.
-CELL_SLACK = 4
-VISITORS_PER_BLOCK = 8192
+CELL_SLACK = 8
+VISITORS_PER_BLOCK = 4096
 NODES_PER_MERGE = 1024
 # Codes do not rank cosine distances under this share of their remainder's squared length.
 RESOLUTION = 0.1
@@ -72,12 +72,14 @@ class Descent:
     A node starts in ``probes`` cells of about ``cell_size`` nodes and keeps ``width`` links. The
     lists have settled when a round renews no more than ``settled_share`` of them. Embeddings with
     little structure need a greater width; :func:`similarity.search_recall` tells what was found.
+    Groups of at most ``exact_size`` points are searched exactly.
     """
 
     probes: int = 8
     cell_size: int = 256
     width: int = 30
     settled_share: float = 0.02
+    exact_size: int = 2048
 
 
 APPROXIMATE = Descent()
@@ -97,7 +99,7 @@ def nearest_by_descent(
     """
     exactly = partial(nearest, k=k, within=within, differing_in=differing_in)
     rooted = points.withColumn("_root", group_key(within))
-    is_large = F.col("count") > search.probes * search.cell_size
+    is_large = F.col("count") > search.exact_size
     sizes, totals = materialize_with(
         rooted.groupBy("_root").count(),
         "group-sizes",
@@ -113,7 +115,7 @@ def nearest_by_descent(
     large = attach(keyed, sizes.filter(is_large), ["_root"], "left_semi")
     nodes = _distinct_nodes(large.withColumn("_family", family), k)
     lists = _settled_lists(nodes, math.ceil(totals["large"] / NODES_PER_MERGE), k, search)
-    found = _measured(nodes.drop("family").join(lists, "node"), k, differing_in is None)
+    found = _measured(nodes, lists, k, differing_in is None)
     found, counts = materialize_with(found, "neighbours", unsure=F.count_if(~F.col("is_sure")))
 
     sure = found.filter("is_sure").withColumnRenamed("key", "_key")
@@ -203,13 +205,14 @@ def _introduced(lists: DataFrame, book: Broadcast, width: int, number: int) -> D
     return cogroup(circles, members, ["block"], work, _OFFERS)
 
 
-def _measured(nodes: DataFrame, k: int, counts_itself: bool) -> DataFrame:
+def _measured(nodes: DataFrame, lists: DataFrame, k: int, counts_itself: bool) -> DataFrame:
     """Each node's k nearest ids among its best links, and whether that list ``is_sure``."""
     others, blocks = (F.slice(name, 1, 2 * k + 4) for name in ("others", "blocks"))
     shortlist = F.array_append(others, F.col("node")) if counts_itself else others
     stops = F.explode(F.array_distinct(F.array_append(blocks, F.col("block"))))
-    visitors = nodes.select("node", "vector", shortlist.alias("others"), stops.alias("block"))
-    residents = nodes.select("block", "node", "vector", "ids")
+    visits = lists.select("node", shortlist.alias("others"), stops.alias("block"))
+    residents = lists.select("node", "block").join(nodes.select("node", "vector", "ids"), "node")
+    visitors = visits.join(nodes.select("node", "vector"), "node")
     hits = schemas.schema(
         node=schemas.LONG,
         distance=ArrayType(schemas.DOUBLE),
@@ -217,13 +220,14 @@ def _measured(nodes: DataFrame, k: int, counts_itself: bool) -> DataFrame:
     )
     in_blocks = {"key": "block", "salt": "node", "block_rows": VISITORS_PER_BLOCK}
     best = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*HIT)))), 1, k)
-    found = map_blocks(visitors, residents, _measure, hits, **in_blocks)
+    found = map_blocks(visitors, residents, _measure, hits, counted=visits, **in_blocks)
     found = spread(found, "node").groupBy("node").agg(best.alias("neighbours"))
 
     all_tie = F.array_max("neighbours.distance") <= PRECISION
     is_sure = (F.size("neighbours") == k) & (all_tie | ~F.col("is_blurred"))
     cell = F.col("block").cast("string").alias("cell")
-    return found.join(nodes, "node").select("key", cell, "neighbours", is_sure.alias("is_sure"))
+    judged = found.join(lists, "node").select("node", cell, "neighbours", is_sure.alias("is_sure"))
+    return judged.join(nodes.select("node", "key"), "node").drop("node")
 
 
 class _Links(NamedTuple):

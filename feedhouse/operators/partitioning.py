@@ -66,8 +66,8 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key has a row in ``summary``, joined to it, whatever the keys' skew.
+def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of ``rows`` to a per-key ``summary`` that no skew can unbalance.
 
     ``summary`` has short rows and tells in ``count`` how many rows each key has. Its most frequent
     keys, never more than ``MAX_HOT_KEYS``, are broadcast, so that only rows of rarer keys are
@@ -75,7 +75,7 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """
     frequent = summary.filter(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), key)
     hot = F.broadcast(frequent.limit(MAX_HOT_KEYS))
-    others = rows.join(hot, key, "left_anti").join(summary, key)
+    others = rows.join(hot, key, "left_anti").join(summary, key, how)
     return rows.join(hot, key).unionByName(others).drop("count")
 
 
@@ -89,14 +89,17 @@ def map_blocks(
     salt: str,
     block_rows: int,
     needs_shared: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``work(block, shared)`` on blocks of about ``block_rows`` rows with one ``key``.
 
     Each key is salted by the ``salt`` column into as many blocks as it needs, and each block gets
     all of the key's ``shared`` rows, whose number the caller must bound. With ``needs_shared``,
-    keys that have none are left out. ``rows`` is read twice and should be cheap to scan.
+    keys that have none are left out. ``rows`` is read twice and should be cheap to scan, unless a
+    frame with as many rows per key is given to be ``counted`` in its place.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    n_blocks = F.ceil(F.count("*") / block_rows).alias("_blocks")
+    sizes = (rows if counted is None else counted).groupBy(key).agg(n_blocks)
     if needs_shared:
         sizes = sizes.join(shared.select(key).distinct(), key)
     if not _is_small(sizes):

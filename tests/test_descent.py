@@ -17,7 +17,7 @@ from tests import brute_force
 from tests.samples import clustered_vectors
 from tests.support import rows_of
 
-SMALL = Descent(probes=4, cell_size=40, width=20)
+SMALL = Descent(probes=4, cell_size=40, width=20, exact_size=160)
 
 
 def posts_of(spark, vectors, texts=None, accounts=None):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators import layout, learning
 from feedhouse.operators.graph_blocks import balanced_blocks
-from feedhouse.operators.neighbours import Search
 from feedhouse.queries import maps
 from tests import brute_force, support
 from tests.samples import clustered_vectors
@@ -87,13 +87,14 @@ def test_the_layout_beats_the_principal_axes(spark, small_data):
 def test_a_layout_in_many_cells_is_good_and_independent_of_partitioning(spark, medium_data):
     vectors = brute_force.embedded_posts(medium_data)[1]
     posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
-    first = rows_of(layout.lay_out(posts, 32))
+    search = replace(layout.MAP_SEARCH, exact_size=0)
+    first = rows_of(layout.lay_out(posts, 32, search=search))
     with support.settings(spark, {"spark.sql.shuffle.partitions": "11"}):
-        assert rows_of(layout.lay_out(posts.repartition(5), 32)) == first
+        assert rows_of(layout.lay_out(posts.repartition(5), 32, search=search)) == first
     assert_beats_principal_axes(np.array(first)[:, 1:], vectors)
 
 
-def test_the_map_of_one_large_topic_is_drawn_from_most_or_all_true_neighbours(spark, monkeypatch):
+def test_the_map_of_one_large_topic_is_drawn_from_the_true_neighbours(spark, monkeypatch):
     search, searched = layout.nearest_others, []
 
     def recording(*arguments, **options):
@@ -103,11 +104,12 @@ def test_the_map_of_one_large_topic_is_drawn_from_most_or_all_true_neighbours(sp
     monkeypatch.setattr(layout, "nearest_others", recording)
     vectors = np.random.default_rng(0).normal(1, 0.3, size=(3000, 32)).astype(np.float32)
     posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
-    assert layout.lay_out(posts, 32, search=Search(probes=12)).count() == len(vectors)
+    assert layout.lay_out(posts, 32).count() == len(vectors)
     expected = brute_force.nearest_others(brute_force.cosine_distances(vectors), 14).tolist()
     assert rows_of(searched[0], "post_id", "neighbours.neighbour_id") == list(enumerate(expected))
 
-    assert layout.lay_out(posts, 32).count() == len(vectors)
+    as_if_larger = replace(layout.MAP_SEARCH, exact_size=0)
+    assert layout.lay_out(posts, 32, search=as_if_larger).count() == len(vectors)
     lists = rows_of(searched[1], "post_id", "neighbours.neighbour_id")
     assert np.mean([len(set(found) & set(expected[post])) / 14 for post, found in lists]) >= 0.95
 
