@@ -119,7 +119,7 @@ def watch(options: argparse.Namespace, warehouse: Warehouse) -> bool:
 def check(_: argparse.Namespace, warehouse: Warehouse) -> bool:
     """Check row rules, unique keys and foreign keys, and write the findings table."""
     findings = audit.record_findings(warehouse)
-    _show("Findings by kind", findings.groupBy("kind", "table_name").count())
+    _show("Findings by rule", findings.groupBy("table_name", "column_name", "rule_name").count())
     _show(f"The first findings; all are in {warehouse.path('findings')}", findings)
     return findings.isEmpty()
 
