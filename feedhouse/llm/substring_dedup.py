@@ -117,7 +117,8 @@ def _with_spans(documents: DataFrame, window: int, limits: Limits) -> DataFrame:
         spans = merge_spans(union_all(matches), DOCUMENT).groupBy(DOCUMENT)
         spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         spans = materialize(spans, "copied-spans")
-    return rows.join(spans, DOCUMENT, "left")
+    # The spans are far smaller than their texts, so hashing them saves sorting the whole corpus.
+    return rows.join(spans.hint("shuffle_hash"), DOCUMENT, "left")
 
 
 def _shared_passages(texts: DataFrame, window: int, limits: Limits) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +139,7 @@ def _shared_passages(texts: DataFrame, window: int, limits: Limits) -> tuple[Dat
     )
     extents = materialize(extents.select(*DOCUMENT, "extent", "leads"), "passage-extents")
     listed = extents.groupBy(DOCUMENT).agg(F.collect_list("extent").alias("extents"))
-    marked = texts.join(listed, DOCUMENT).dropDuplicates(DOCUMENT)
+    marked = texts.join(listed.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
     passages = materialize(marked.mapInArrow(_cut_passages, _PASSAGES), "passages")
     leads = extents.filter(~F.col("extent.is_crowded"))
     return passages, leads.select(*DOCUMENT, "extent.origin", F.inline("leads"))

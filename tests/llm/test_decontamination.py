@@ -61,7 +61,7 @@ def covered_by_brute_force(tokens, item):
         for start in range(len(item) - size + 1):
             if sum(map(str.__ne__, tokens[at : at + size], item[start:])) <= 2 * size // 13:
                 covered.update(range(at, at + size))
-    runs = [list(run) for inside, run in groupby(range(len(tokens)), covered.__contains__) if inside]
+    runs = [list(run) for hit, run in groupby(range(len(tokens)), covered.__contains__) if hit]
     return [(run[0], len(run)) for run in runs]
 
 
