@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import broadcast_if_few
 from feedhouse.llm.licence_templates import RIGHTS_RESERVED, standard_templates
-from feedhouse.operators.partitioning import attach, widen
+from feedhouse.operators.partitioning import attach, look_up, widen
 from feedhouse.operators.ranking import first_rows
 from feedhouse.storage.scratch import materialize
 
@@ -120,27 +120,32 @@ def _matches(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataF
     """The ``file``, ``licence`` and ``cosine`` of every match that counts."""
     n_files = files.count()
     frequencies = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    frequencies = frequencies.groupBy("term").agg(F.count("*").alias("files"))
-    frequencies = materialize(frequencies, "document-frequencies")
+    frequencies = materialize(frequencies.groupBy("term").count(), "document-frequencies")
+    frequencies = frequencies.withColumn("files", F.col("count"))
 
     def weighted(texts: DataFrame, *keys: str) -> DataFrame:
         terms = texts.select(*keys, F.explode("terms").alias("term"))
-        counts = terms.groupBy(*keys, "term").count()
+        counts = terms.groupBy(*keys, "term").agg(F.count("*").alias("times"))
         idf = F.log((1 + n_files) / (1 + F.coalesce("files", F.lit(0)))) + 1
-        weight = ((1 + F.log("count")) * idf).alias("weight")
-        return counts.join(frequencies, "term", "left").select(*keys, "term", weight)
-
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    vectors = templates.withColumn("is_full", F.col("title").isNotNull())
-    vectors = weighted(vectors, "template", "is_full").withColumn("unit", F.col("weight") / length)
-    vectors = materialize(vectors.drop("weight"), "template-vectors")
+        weight = ((1 + F.log("times")) * idf).alias("weight")
+        return look_up(counts, frequencies, "term", "left").select(*keys, "term", weight)
+
+    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    kinded = templates.withColumn("is_full", F.col("title").isNotNull())
+    vectors = materialize(weighted(kinded, "template", "is_full"), "template-vectors")
+    norms = broadcast_if_few(vectors.groupBy("template").agg(length))
+    vectors = vectors.join(norms, "template").select(
+        "template", "is_full", "term", (F.col("weight") / F.col("length")).alias("unit")
+    )
+    vectors = materialize(vectors, "template-units")
 
     passage = ["file", "passage"]
     telling = _telling_terms(vectors.filter(~F.col("is_full")), min_cosine)
     passages = _passages(files, telling, _notice_start(templates.filter("title IS NULL")))
     passages = materialize(first_rows(passages, passage, [F.lit(0)]), "passages")
-    weights = materialize(weighted(passages, *passage), "passage-vectors")
-    lengths = weights.groupBy(passage).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    # Dealt out by passage, or one task would get all rows of a term that most templates have.
+    weights = materialize(weighted(passages, *passage).repartition(*passage), "passage-vectors")
+    lengths = weights.groupBy(passage).agg(length)
     kinds = F.when(F.col("passage") == WHOLE_FILE, F.lit([False, True])).otherwise(F.lit([False]))
     products = (
         weights.withColumn("is_full", F.explode(kinds))
