@@ -6,35 +6,35 @@
 3. A neighbour's neighbour is likely to be a neighbour (Dong, Charikar and Li, "Efficient k-nearest
    neighbor graph construction", 2011). So the nodes that link to a node or from it, its *circle*,
    are compared with each other, round after round, until the lists have settled.
-4. The best links are measured on the full vectors, which go only to the cells that they lead to.
-
-Whatever this cannot answer is left to the exact search: points whose lists stay short, and those
-whose neighbours lie closer together than codes can tell. So are small groups, for which that is
-less work. A task holds one cell and the circles of its nodes, both of bounded size.
+4. A sample of the lists is checked against all nodes. While too many true neighbours are missing,
+   the lists are made longer and step 3 goes on.
+5. The best links are measured on the full vectors, which go only to the cells that they lead to.
+
+Whatever this cannot answer is left to the exact search: points whose lists stay short, those whose
+neighbours lie closer together than codes can tell, and all of them if even the longest lists fail
+the check. So are small groups, for which that is less work. A task holds one cell and the circles
+of its nodes, both of bounded size.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
-from feedhouse.functions.arrays import lists_of, ranges, unit_rows
 from feedhouse.functions.keys import fingerprint, group_key
+from feedhouse.operators import links
 from feedhouse.operators.cells import probe_cells
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.neighbours import DECIMALS, HIT, PRECISION, nearest, strips
+from feedhouse.operators.neighbours import HIT, PRECISION, nearest
 from feedhouse.operators.partitioning import attach, cogroup, map_blocks, spread
 from feedhouse.operators.quantisation import fit_codebook
 from feedhouse.operators.ranking import first_rows
@@ -44,25 +44,8 @@ from feedhouse.storage.scratch import materialize, materialize_with
 CELL_SLACK = 8
 VISITORS_PER_BLOCK = 4096
 NODES_PER_MERGE = 1024
-# Codes do not rank cosine distances under this share of their remainder's squared length.
-RESOLUTION = 0.1
-
-# A node's links: the other nodes, the blocks that those live in, and the distances by code.
-_OFFERS = schemas.schema(
-    node=schemas.LONG,
-    block=schemas.INT,
-    others=ArrayType(schemas.LONG),
-    blocks=ArrayType(schemas.INT),
-    distances=schemas.VECTOR,
-)
-_LISTS = schemas.schema(
-    _OFFERS,
-    family=schemas.LONG,
-    code=BinaryType(),
-    is_new=ArrayType(schemas.BOOLEAN),
-    n_new=schemas.LONG,
-    is_blurred=schemas.BOOLEAN,
-)
+CHECKED_NODES = 256
+WIDENING, MAX_WIDTH = 1.5, 160
 
 
 @dataclass(frozen=True)
@@ -70,8 +53,8 @@ class Descent:
     """How hard the approximate search tries.
 
     A node starts in ``probes`` cells of about ``cell_size`` nodes and keeps ``width`` links. The
-    lists have settled when a round renews no more than ``settled_share`` of them. Embeddings with
-    little structure need a greater width; :func:`similarity.search_recall` tells what was found.
+    lists have settled when a round renews no more than ``settled_share`` of them, and are then
+    widened until they have ``min_recall``, which embeddings with little structure make costly.
     Groups of at most ``exact_size`` points are searched exactly.
     """
 
@@ -79,6 +62,7 @@ class Descent:
     cell_size: int = 256
     width: int = 30
     settled_share: float = 0.02
+    min_recall: float = 0.92
     exact_size: int = 2048
 
 
@@ -115,6 +99,8 @@ def nearest_by_descent(
     large = attach(keyed, sizes.filter(is_large), ["_root"], "left_semi")
     nodes = _distinct_nodes(large.withColumn("_family", family), k)
     lists = _settled_lists(nodes, math.ceil(totals["large"] / NODES_PER_MERGE), k, search)
+    if lists is None:
+        return exactly(points, points)
     found = _measured(nodes, lists, k, differing_in is None)
     found, counts = materialize_with(found, "neighbours", unsure=F.count_if(~F.col("is_sure")))
 
@@ -138,24 +124,55 @@ def _distinct_nodes(points: DataFrame, k: int) -> DataFrame:
     return materialize(nodes.withColumn("node", F.xxhash64("key")), "search-nodes")
 
 
-def _settled_lists(nodes: DataFrame, n_merges: int, k: int, search: Descent) -> DataFrame:
+def _settled_lists(nodes: DataFrame, n_merges: int, k: int, search: Descent) -> DataFrame | None:
+    """Each node's links, or nothing if no width gives them the wanted recall."""
     book = nodes.sparkSession.sparkContext.broadcast(fit_codebook(nodes))
-    width = max(search.width, k)
+    width, rounds = max(search.width, k), count()
 
     def merged(held: DataFrame, offers: DataFrame) -> tuple[DataFrame, float]:
         rows = union_all([held, offers]).withColumn("part", F.pmod("node", F.lit(n_merges)))
         parts = spread(rows, "part").groupBy("part")
-        lists = parts.applyInArrow(lambda part: _merge(part, book, width), _LISTS)
+        lists = parts.applyInArrow(lambda part: links.merge(part, book, width), links.LISTS)
         share = F.try_divide(F.sum("n_new"), F.sum(F.size("others")))
         lists, totals = materialize_with(lists, "neighbour-lists", renewed=share)
         return lists, totals["renewed"] or 0
 
     lists, renewed = merged(*_probed(nodes, book, width, search))
-    for number in count():
-        if renewed <= search.settled_share:
+    while width <= max(MAX_WIDTH, search.width, k):
+        while renewed > search.settled_share:
+            held = lists.select(*links.OFFERS.names, "group", "family", "code")
+            lists, renewed = merged(held, _introduced(lists, book, width, next(rounds)))
+        if not search.min_recall or _sampled_recall(lists, book, k) >= search.min_recall:
             return lists
-        held = lists.select(*_OFFERS.names, "family", "code")
-        lists, renewed = merged(held, _introduced(lists, book, width, number))
+        lists = lists.withColumn("is_new", F.array_repeat(F.lit(True), F.size("others")))
+        width, renewed = math.ceil(WIDENING * width), math.inf
+    return None
+
+
+def _sampled_recall(lists: DataFrame, book: Broadcast, k: int) -> float:
+    """The share of some nodes' first k links that are among their k nearest of all nodes, by code.
+
+    Of a random sample, the third whose links are most alike in length is checked. Those lie where
+    the points have least structure, so a hard topic cannot hide behind easy ones.
+    """
+    sample = lists.filter(F.size("others") >= k).orderBy("node").limit(3 * CHECKED_NODES)
+    flatness = F.try_divide(F.array_min("distances"), F.array_max("distances"))
+    hardest = sample.orderBy(flatness.desc(), "node").limit(CHECKED_NODES)
+    first_links = F.slice("distances", 1, k).alias("distances")
+    checked = hardest.select("group", "family", "code", first_links).toArrow()
+    if not len(checked):
+        return 1.0
+
+    def count_closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(checked) * k, np.int64)
+        for batch in batches:
+            counts += links.closer_than_links(checked, pa.table(batch), book).ravel()
+        yield pa.record_batch({"link": np.flatnonzero(counts), "closer": counts[counts > 0]})
+
+    everyone = lists.select("group", "family", "code")
+    tallies = everyone.mapInArrow(count_closer, "link bigint, closer bigint").groupBy("link")
+    misses = tallies.agg(F.sum("closer").alias("closer")).filter(F.col("closer") >= k).count()
+    return 1 - misses / (len(checked) * k)
 
 
 def _probed(
@@ -167,7 +184,8 @@ def _probed(
     def encode(vectors: pa.Array) -> pa.Array:
         return book.value.encode(vectors)
 
-    coded = nodes.select("cell", "node", "family", encode("vector").alias("vector"))
+    group = F.xxhash64("cell").alias("group")
+    coded = nodes.select("cell", "node", group, "family", encode("vector").alias("vector"))
     # Once with an id, to be found, and once without, to search.
     roles = materialize(coded, "codes").withColumn("id", F.explode(F.array("node", F.lit(None))))
     placed = probe_cells(
@@ -177,12 +195,12 @@ def _probed(
         search.cell_size,
         CELL_SLACK * search.cell_size,
     )
-    columns = ["cell", "node", "family", F.col("vector").alias("code")]
+    columns = ["cell", "node", "group", "family", F.col("vector").alias("code")]
     residents = placed.filter("id IS NOT NULL").select(*columns, F.hash("cell").alias("block"))
     visitors = placed.filter("id IS NULL").select(*columns)
     blocks = {"key": "cell", "salt": "node", "block_rows": VISITORS_PER_BLOCK}
-    work = partial(_probe, book=book, width=width)
-    return residents.drop("cell"), map_blocks(visitors, residents, work, _OFFERS, **blocks)
+    work = partial(links.probe, book=book, width=width)
+    return residents.drop("cell"), map_blocks(visitors, residents, work, links.OFFERS, **blocks)
 
 
 def _introduced(lists: DataFrame, book: Broadcast, width: int, number: int) -> DataFrame:
@@ -191,8 +209,8 @@ def _introduced(lists: DataFrame, book: Broadcast, width: int, number: int) -> D
     A node may be linked to by most others. So its circle takes ``width`` of them, new ones first
     and otherwise a fresh draw in every round.
     """
-    links = F.inline(F.arrays_zip("others", "blocks", "is_new"))
-    edges = lists.select("node", "block", links).toDF("node", "home", "other", "block", "is_new")
+    each = F.inline(F.arrays_zip("others", "blocks", "is_new"))
+    edges = lists.select("node", "block", each).toDF("node", "home", "other", "block", "is_new")
     draw = [F.desc("is_new"), F.xxhash64("node", "other", F.lit(number))]
     incoming = first_rows(edges, ["other"], draw, width).select("block", "other", "node", "is_new")
     circles = incoming.union(edges.select("home", "node", "other", "is_new"))
@@ -201,8 +219,8 @@ def _introduced(lists: DataFrame, book: Broadcast, width: int, number: int) -> D
     limit = F.coalesce(F.get("distances", width - 1), F.lit(math.inf).cast("float")).alias("limit")
     cards = lists.select("node", "family", "code", F.col("block").alias("home"), limit)
     members = circles.select("block", "node").distinct().join(cards, "node")
-    work = partial(_join_circles, book=book, width=width)
-    return cogroup(circles, members, ["block"], work, _OFFERS)
+    work = partial(links.join_circles, book=book, width=width)
+    return cogroup(circles, members, ["block"], work, links.OFFERS)
 
 
 def _measured(nodes: DataFrame, lists: DataFrame, k: int, counts_itself: bool) -> DataFrame:
@@ -220,7 +238,7 @@ def _measured(nodes: DataFrame, lists: DataFrame, k: int, counts_itself: bool) -
     )
     in_blocks = {"key": "block", "salt": "node", "block_rows": VISITORS_PER_BLOCK}
     best = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*HIT)))), 1, k)
-    found = map_blocks(visitors, residents, _measure, hits, counted=visits, **in_blocks)
+    found = map_blocks(visitors, residents, links.measure, hits, counted=visits, **in_blocks)
     found = spread(found, "node").groupBy("node").agg(best.alias("neighbours"))
 
     all_tie = F.array_max("neighbours.distance") <= PRECISION
@@ -228,145 +246,3 @@ def _measured(nodes: DataFrame, lists: DataFrame, k: int, counts_itself: bool) -
     cell = F.col("block").cast("string").alias("cell")
     judged = found.join(lists, "node").select("node", cell, "neighbours", is_sure.alias("is_sure"))
     return judged.join(nodes.select("node", "key"), "node").drop("node")
-
-
-class _Links(NamedTuple):
-    """Links from the rows of one table to those of another."""
-
-    owners: np.ndarray
-    targets: np.ndarray
-    distances: np.ndarray
-
-    @property
-    def pairs(self) -> np.ndarray:
-        return self.owners << 32 | self.targets
-
-    def best(self, width: int) -> "_Links":
-        """Each owner's nearest distinct targets, in order. Of a repeated link the first counts."""
-        kept = np.flatnonzero(~pd.Index(self.pairs).duplicated())
-        distances = np.maximum(self.distances[kept], 0, dtype=np.float32)
-        order = (self.owners[kept] << 32 | np.abs(distances).view(np.int32)).argsort()
-        order = order[ranges(0, np.bincount(self.owners[kept])) < width]
-        return _Links(self.owners[kept[order]], self.targets[kept[order]], distances[order])
-
-    def as_columns(self, n_owners: int, nodes: np.ndarray, blocks: np.ndarray) -> dict:
-        sizes = np.bincount(self.owners, minlength=n_owners)
-        values = [nodes[self.targets], blocks[self.targets], self.distances]
-        return {name: lists_of(value, sizes) for name, value in zip(_OFFERS.names[2:], values)}
-
-
-def _lifted(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two forms of the positions, whose dot products are half their squared distances."""
-    centred = positions - positions.mean(axis=0)
-    halves, ones = (centred * centred).sum(axis=1) / 2, np.ones(len(centred))
-    left, right = [centred, halves, ones], [-centred, ones, halves]
-    return np.column_stack(left).astype(np.float32), np.column_stack(right).astype(np.float32)
-
-
-def code_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The distances between all rows of the two :func:`_lifted` forms, or of stacks of them."""
-    return left @ right.swapaxes(-1, -2)
-
-
-def _probe(visitors: pa.Table, residents: pa.Table, book: Broadcast, width: int) -> pa.Table:
-    if not len(residents):
-        return pa.table(dict.fromkeys(_OFFERS.names, []))
-    visitors, residents = visitors.sort_by("node"), residents.sort_by("node")
-    codes = pa.chunked_array([*visitors["code"].chunks, *residents["code"].chunks])
-    left, right = _lifted(book.value.decode(codes))
-    between = code_distances(left[: len(visitors)], right[len(visitors) :])
-    between[visitors["family"].to_numpy()[:, None] == residents["family"].to_numpy()] = np.inf
-    best = between.argpartition(min(width, len(residents)) - 1, axis=1)[:, :width]
-    distances = np.take_along_axis(between, best, axis=1)
-    allowed = np.isfinite(distances)
-    links = _Links(allowed.nonzero()[0], best[allowed], distances[allowed])
-    nodes, blocks = (residents[name].to_numpy() for name in ("node", "block"))
-    origin = {"node": visitors["node"], "block": np.full(len(visitors), blocks[0])}
-    return pa.table(origin | links.as_columns(len(visitors), nodes, blocks))
-
-
-def _join_circles(circles: pa.Table, members: pa.Table, book: Broadcast, width: int) -> pa.Table:
-    """Compare each circle's new members with all its members; keep what beats one's ``limit``."""
-    members = members.sort_by("node")
-    nodes, families, homes = (members[name].to_numpy() for name in ("node", "family", "home"))
-    seats, n_new = _seating(circles, nodes)
-    left, right = _lifted(book.value.decode(members["code"]))
-    limits = members["limit"].to_numpy() - PRECISION / 10
-
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
-    for strip in strips(len(seats), seats.shape[1] * max(seats.shape[1], left.shape[1])):
-        everyone, cut = seats[strip], n_new[strip].max()
-        new, old = everyone[:, :cut], everyone[:, cut:]
-        between = code_distances(left[new], right[everyone])
-        for own, other, gaps in ((new, everyone, between), (old, new, between[:, :, cut:].mT)):
-            closer = np.flatnonzero(gaps < limits[own][:, :, None])
-            circle, row, column = np.unravel_index(closer, np.maximum(gaps.shape, 1))
-            found.append((own[circle, row], other[circle, column], gaps[circle, row, column]))
-
-    owners, targets, distances = map(np.concatenate, zip(*found, strict=True))
-    real = (owners >= 0) & (targets >= 0) & (families[owners] != families[targets])
-    links = _Links(owners[real], targets[real], distances[real]).best(width)
-    origin = {"node": nodes, "block": members["block"]}
-    offers = pa.table(origin | links.as_columns(len(nodes), nodes, homes))
-    return offers.take(np.flatnonzero(np.bincount(links.owners)))
-
-
-def _seating(circles: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The circles with new members, by their number, and that number.
-
-    A circle is a row of indices into ``nodes``, the new members first, filled up with -1.
-    """
-    centres = pd.factorize(circles["centre"].to_numpy(), sort=True)[0]
-    members = pd.Index(nodes).get_indexer(circles["node"].to_numpy())
-    entries = np.sort((2 * centres + ~circles["is_new"].to_numpy()) << 32 | members)
-    # A member that links both ways is seated once.
-    entries = entries[~pd.Index(entries | 1 << 32).duplicated()]
-    centres, is_old = np.divmod(entries >> 32, 2)
-    sizes = np.bincount(centres)
-    seats = np.full((len(sizes), sizes.max()), -1)
-    seats[centres, ranges(0, sizes)] = entries.astype(np.int32)
-    n_new = np.bincount(centres[is_old == 0], minlength=len(sizes))
-    order = n_new.argsort(kind="stable")[np.count_nonzero(n_new == 0) :]
-    return seats[order], n_new[order]
-
-
-def _merge(rows: pa.Table, book: Broadcast, width: int) -> pa.Table:
-    """Each node's row, the one with its code, with the best of its own and the offered links."""
-    rows = rows.sort_by([(name, "ascending") for name in ("node", "family", "block")])
-    is_own = rows["code"].is_valid().to_numpy()
-    own, sources = rows.filter(is_own), pc.list_parent_indices(rows["others"]).to_numpy()
-    others, blocks, distances = (pc.list_flatten(rows[n]).to_numpy() for n in _OFFERS.names[2:])
-    targets, nodes = pd.factorize(others)
-    homes = np.empty(len(nodes), np.int32)
-    homes[targets] = blocks
-
-    offered = _Links((np.cumsum(is_own) - 1)[sources], targets, distances)
-    links = offered.best(width)
-    is_new = ~pd.Index(links.pairs).isin(offered.pairs[is_own[sources]])
-    sizes = np.bincount(links.owners, minlength=len(own))
-    furthest = np.append(0, links.distances)[np.cumsum(sizes)]
-    finest = RESOLUTION * book.value.unpack(own["code"])["length"] ** 2
-    columns = {name: own[name] for name in ("node", "block", "family", "code")} | {
-        **links.as_columns(len(own), nodes, homes),
-        "is_new": lists_of(is_new, sizes),
-        "n_new": np.bincount(links.owners[is_new], minlength=len(own)),
-        "is_blurred": (sizes == width) & (furthest < finest),
-    }
-    return pa.table(columns).select(_LISTS.names)
-
-
-def _measure(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """The exact distance from each visitor to every id of the ``others`` that live here."""
-    found = pc.index_in(pc.list_flatten(visitors["others"]), residents["node"].combine_chunks())
-    rows = pc.list_parent_indices(visitors["others"]).filter(found.is_valid()).to_numpy()
-    found = found.drop_null().to_numpy()
-    asking, offered = unit_rows(visitors["vector"]), unit_rows(residents["vector"])
-    cosines = np.empty(len(rows))
-    for strip in strips(len(rows), asking.shape[1]):
-        cosines[strip] = np.einsum("ij,ij->i", asking[rows[strip]], offered[found[strip]])
-
-    ids = residents["ids"].take(found)
-    link = pc.list_parent_indices(ids).to_numpy()
-    sizes = np.bincount(rows[link], minlength=len(visitors))
-    hits = [np.abs((1 - cosines).round(DECIMALS))[link], pc.list_flatten(ids)]
-    return pa.table([visitors["node"], *(lists_of(hit, sizes) for hit in hits)], ["node", *HIT])

@@ -1,6 +1,7 @@
 """The approximate neighbour search and its codes, against brute force."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import lists_of
-from feedhouse.operators import descent, similarity
+from feedhouse.operators import descent, links, similarity
 from feedhouse.operators.descent import APPROXIMATE, Descent
 from feedhouse.operators.quantisation import fit_codebook
 from feedhouse.queries.similarity import knn_graph_recall
@@ -54,18 +55,20 @@ def test_codes_are_short_and_keep_cosine_distances(spark, size):
     assert len(codes[0].as_py()) <= size / 2 + 6
     positions = book.decode(codes)
     estimates = ((positions[-50:, None] - positions[:-50]) ** 2).sum(axis=2) / 2
-    assert np.abs(estimates - brute_force.cosine_distances(vectors)[-50:, :-50]).mean() < 0.01
+    errors = np.abs(estimates - brute_force.cosine_distances(vectors)[-50:, :-50])
+    # The errors of the pieces cancel out the more, the more pieces there are.
+    assert errors.mean() < 0.06 / size**0.5
 
 
 def test_four_times_the_points_cost_at_most_six_times_the_distances(spark, monkeypatch):
-    tally, plain = spark.sparkContext.accumulator(0), descent.code_distances
+    tally, plain = spark.sparkContext.accumulator(0), links.code_distances
 
     def counted(left, right):
         between = plain(left, right)
         tally.add(between.size)
         return between
 
-    monkeypatch.setattr(descent, "code_distances", counted)
+    monkeypatch.setattr(links, "code_distances", counted)
     monkeypatch.setattr(descent, "nearest", lambda *_, **__: pytest.fail("Searched exactly."))
     costs = []
     for rows in (10_000, 40_000):
@@ -82,6 +85,16 @@ def test_a_hot_account_with_a_hot_topic_in_many_dimensions(spark):
     assert rates.mean() >= 0.9 and rates[:150].mean() >= 0.9
 
 
+def test_lists_are_widened_until_they_have_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(descent, "nearest", lambda *_, **__: pytest.fail("Searched exactly."))
+    vectors, narrow = np.random.default_rng(0).normal(size=(3000, 256)), replace(SMALL, width=16)
+    rates = [
+        hit_rates(graph(spark, vectors, search), vectors, 14, every=5).mean()
+        for search in (replace(narrow, min_recall=0), narrow)
+    ]
+    assert rates[0] < 0.9 <= rates[1]
+
+
 def test_several_levels_of_cells_a_hub_and_a_knot_of_near_copies(spark, monkeypatch):
     monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 16)
     random = np.random.default_rng(0)
