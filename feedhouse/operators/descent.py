@@ -24,7 +24,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -38,6 +37,7 @@ from feedhouse.operators.neighbours import HIT, PRECISION, nearest
 from feedhouse.operators.partitioning import attach, cogroup, map_blocks, spread
 from feedhouse.operators.quantisation import fit_codebook
 from feedhouse.operators.ranking import first_rows
+from feedhouse.session import Shared
 from feedhouse.storage.scratch import materialize, materialize_with
 
 # A cell of more than so many times its intended size is split again.
@@ -126,7 +126,7 @@ def _distinct_nodes(points: DataFrame, k: int) -> DataFrame:
 
 def _settled_lists(nodes: DataFrame, n_merges: int, k: int, search: Descent) -> DataFrame | None:
     """Each node's links, or nothing if no width gives them the wanted recall."""
-    book = nodes.sparkSession.sparkContext.broadcast(fit_codebook(nodes))
+    book = Shared(nodes.sparkSession, fit_codebook(nodes))
     width, rounds = max(search.width, k), count()
 
     def merged(held: DataFrame, offers: DataFrame) -> tuple[DataFrame, float]:
@@ -149,7 +149,7 @@ def _settled_lists(nodes: DataFrame, n_merges: int, k: int, search: Descent) ->
     return None
 
 
-def _sampled_recall(lists: DataFrame, book: Broadcast, k: int) -> float:
+def _sampled_recall(lists: DataFrame, book: Shared, k: int) -> float:
     """The share of some nodes' first k links that are among their k nearest of all nodes, by code.
 
     Of a random sample, the third whose links are most alike in length is checked. Those lie where
@@ -176,7 +176,7 @@ def _sampled_recall(lists: DataFrame, book: Broadcast, k: int) -> float:
 
 
 def _probed(
-    nodes: DataFrame, book: Broadcast, width: int, search: Descent
+    nodes: DataFrame, book: Shared, width: int, search: Descent
 ) -> tuple[DataFrame, DataFrame]:
     """Each node's ``code`` and ``block``, and the links that it finds in its nearest cells."""
 
@@ -203,7 +203,7 @@ def _probed(
     return residents.drop("cell"), map_blocks(visitors, residents, work, links.OFFERS, **blocks)
 
 
-def _introduced(lists: DataFrame, book: Broadcast, width: int, number: int) -> DataFrame:
+def _introduced(lists: DataFrame, book: Shared, width: int, number: int) -> DataFrame:
     """The better links that the members of each circle find among each other in one round.
 
     A node may be linked to by most others. So its circle takes ``width`` of them, new ones first

@@ -6,12 +6,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql.types import ArrayType, BinaryType
 
 from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of, ranges, unit_rows
 from feedhouse.operators.neighbours import DECIMALS, HIT, PRECISION, strips
+from feedhouse.session import Shared
 
 # Codes do not rank cosine distances under this share of their remainder's squared length.
 RESOLUTION = 0.1
@@ -74,7 +74,7 @@ def code_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.swapaxes(-1, -2)
 
 
-def _between(visitors: pa.Table, residents: pa.Table, book: Broadcast) -> np.ndarray:
+def _between(visitors: pa.Table, residents: pa.Table, book: Shared) -> np.ndarray:
     """All distances by code; infinite for nodes that may not be linked."""
     codes = pa.chunked_array([*visitors["code"].chunks, *residents["code"].chunks])
     left, right = _lifted(book.value.decode(codes))
@@ -87,7 +87,7 @@ def _between(visitors: pa.Table, residents: pa.Table, book: Broadcast) -> np.nda
     return between
 
 
-def closer_than_links(checked: pa.Table, others: pa.Table, book: Broadcast) -> np.ndarray:
+def closer_than_links(checked: pa.Table, others: pa.Table, book: Shared) -> np.ndarray:
     """For each link of the ``checked`` nodes, how many of the ``others`` are closer."""
     limits, between = matrix_of(checked["distances"]) - PRECISION, _between(checked, others, book)
     rows, columns = (between < limits[:, -1:]).nonzero()
@@ -96,7 +96,7 @@ def closer_than_links(checked: pa.Table, others: pa.Table, book: Broadcast) -> n
     return counts
 
 
-def probe(visitors: pa.Table, residents: pa.Table, book: Broadcast, width: int) -> pa.Table:
+def probe(visitors: pa.Table, residents: pa.Table, book: Shared, width: int) -> pa.Table:
     """Each visitor's ``width`` best links to the residents of a cell, in no order."""
     if not len(residents):
         return pa.table(dict.fromkeys(OFFERS.names, []))
@@ -111,7 +111,7 @@ def probe(visitors: pa.Table, residents: pa.Table, book: Broadcast, width: int)
     return pa.table(origin | links.as_columns(len(visitors), nodes, blocks))
 
 
-def join_circles(circles: pa.Table, members: pa.Table, book: Broadcast, width: int) -> pa.Table:
+def join_circles(circles: pa.Table, members: pa.Table, book: Shared, width: int) -> pa.Table:
     """Compare each circle's new members with all its members; keep what beats one's ``limit``."""
     members = members.sort_by("node")
     nodes, families, homes = (members[name].to_numpy() for name in ("node", "family", "home"))
@@ -161,7 +161,7 @@ def _seating(circles: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return seats[order], n_new[order]
 
 
-def merge(rows: pa.Table, book: Broadcast, width: int) -> pa.Table:
+def merge(rows: pa.Table, book: Shared, width: int) -> pa.Table:
     """Each node's row, the one with its code, with the best of its own and the offered links."""
     rows = rows.sort_by([(name, "ascending") for name in ("node", "family", "block")])
     is_own = rows["code"].is_valid().to_numpy()

@@ -1,4 +1,4 @@
-"""Session set-up and concurrent job submission."""
+"""Session set-up, concurrent job submission and broadcasts."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -39,3 +39,23 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+class Shared:
+    """A named tuple of bounded size, broadcast to the tasks that ask for its ``value``.
+
+    A broadcast names classes instead of carrying them, and executors have no copy of this package.
+    So only the fields are broadcast, and the class travels with the task.
+    """
+
+    def __init__(self, spark: SparkSession, value: tuple):
+        self._kind, self._fields = type(value), spark.sparkContext.broadcast(tuple(value))
+
+    @property
+    def value(self) -> Any:
+        """The named tuple."""
+        return self._kind(*self._fields.value)
+
+    def destroy(self) -> None:
+        """Free it everywhere; no task may need it again."""
+        self._fields.destroy()
