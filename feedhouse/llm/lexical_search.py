@@ -24,6 +24,7 @@ from feedhouse.llm.tasks import binary_of, bytes_of, for_python, readable, text_
 from feedhouse.llm.words import Units, split_words
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.ranking import top_rows
+from feedhouse.session import Shared
 from feedhouse.storage.scratch import materialize
 
 RESULTS = 50
@@ -119,11 +120,11 @@ def _search_block(
     documents: DataFrame, queries: DataFrame, k: int, scoring: Scoring, limits: Limits
 ) -> DataFrame:
     """For each of a bounded block of queries, the k best documents of every task."""
-    context = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
     texts = F.concat_ws(" ", F.collect_list("text")).alias("text")
     items = queries.groupBy("item_id").agg(texts).toArrow()
     asked = split_terms(items["text"].combine_chunks())
-    vocabulary = context.broadcast(asked.distinct)
+    vocabulary = spark.sparkContext.broadcast(asked.distinct)
     counted = _count_terms(documents, vocabulary)
 
     n_documents, n_terms = counted.agg(F.count("*"), F.sum("length")).first()
@@ -133,7 +134,7 @@ def _search_block(
     terms = [np.unique(asked.ids[at : at + size]) for at, size in zip(asked.firsts, asked.counts)]
     weights = scoring.weights(frequencies, n_documents)
     item_ids = items["item_id"].combine_chunks()
-    block = context.broadcast(_Block(item_ids, terms, weights, n_documents, n_terms))
+    block = Shared(spark, _Block(item_ids, terms, weights, n_documents, n_terms))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rank_shards(_shards(batches, limits.shard_postings), block.value, k, scoring)
