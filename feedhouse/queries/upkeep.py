@@ -84,7 +84,8 @@ def check_row_constraints(
 def check_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Audit all ten tables of a warehouse, and return one finding per row and broken rule.
 
-    Tables that the warehouse lacks are first written from the dataset, unchecked.
+    Tables that the warehouse lacks are first copied from the dataset, unchecked and unshuffled;
+    their first compaction gives them buckets.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     contents = [
@@ -96,7 +97,7 @@ def check_warehouse(spark: SparkSession, data_dir: str, location: str | None = N
     ]
     for kind, table in warehouse.label_tables.items():
         contents.append((table, data["label_options"].filter(F.col("label_kind") == kind)))
-    concurrently(spark, *[partial(table.create, rows) for table, rows in contents])
+    concurrently(spark, *[partial(table.create, rows, buckets=0) for table, rows in contents])
     return audit.record_findings(warehouse)
 
 

@@ -26,9 +26,9 @@ class Table:
     overwritten or deleted, and a daily load writes its batch rather than the table. One job at a
     time may write to a table, and a second one fails; any number may read.
 
-    A full write is bucketed by the key, so reading joins the changes in without shuffling it. A
-    table that is mostly read by :meth:`read_groups` is instead laid out ``sectioned_by`` a column,
-    whose value must never change for a key.
+    A large full write is bucketed by the key, so reading joins the changes in without shuffling it.
+    A table that is mostly read by :meth:`read_groups` is instead laid out ``sectioned_by`` a
+    column, whose value must never change for a key.
     """
 
     def __init__(
@@ -65,15 +65,21 @@ class Table:
             sections = [section for (section,) in used.collect()]
         return attach(self._read(sections), groups, groups.columns, "left_semi")
 
-    def create(self, rows: DataFrame | None = None) -> None:
+    def create(self, rows: DataFrame | None = None, buckets: int | None = None) -> None:
         """Write the table with ``rows``, or empty and typed, unless it exists."""
         if not self.exists():
-            self.replace(empty(self.spark, self.schema) if rows is None else rows)
+            self.replace(empty(self.spark, self.schema) if rows is None else rows, buckets)
 
     def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Make ``rows`` the whole table, in so many ``buckets`` or else enough for all cores."""
+        """Make ``rows`` the whole table, in so many ``buckets`` or else enough for all cores.
+
+        With 0 buckets nothing is shuffled, which suits a table that gets no changes to join in.
+        """
         number = self._next_number()
-        buckets = 0 if self.sectioned_by else buckets or full_width(self.spark)
+        if self.sectioned_by:
+            buckets = 0
+        elif buckets is None:
+            buckets = full_width(self.spark)
         self._commit(self._write(rows.to(self.schema), number, "full", buckets), number)
 
     def change(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -101,9 +107,10 @@ class Table:
 
     def _read(self, sections: Collection[int]) -> DataFrame:
         full, change_sets = self._current_writes()
-        if full and change_sets and not self.sectioned_by:
-            folder, buckets = qualified(self.spark, f"{self.path}/{full[0]}"), full[0].split("-")[2]
-            rows = layouts.read_bucketed(self.spark, folder, self.schema, self.key, int(buckets))
+        buckets = int(full[0].split("-")[2]) if full else 0
+        if buckets and change_sets:
+            folder = qualified(self.spark, f"{self.path}/{full[0]}")
+            rows = layouts.read_bucketed(self.spark, folder, self.schema, self.key, buckets)
         else:
             rows = self._scan(full, self.schema, sections)
         if not change_sets:

@@ -125,6 +125,18 @@ def test_reading_shuffles_the_changes_but_not_the_table(spark, table):
     assert "Exchange" not in above_the_table
 
 
+def test_a_table_without_buckets_takes_changes_and_gets_buckets_by_compaction(spark, table):
+    table.create(frame(spark, ROWS, [("a", 1), ("b", 2)]), buckets=0)
+    table.change(frame(spark, ROWS, [("b", 3)]))
+    assert "Bucketed: true" not in final_plan(table.read())
+    assert rows_of(table.read(), "row_hash", "value") == [("a", 1), ("b", 3)]
+    table.compact()
+    table.change(frame(spark, ROWS, [("c", 4)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Bucketed: true" in final_plan(table.read())
+    assert rows_of(table.read(), "row_hash", "value") == [("a", 1), ("b", 3), ("c", 4)]
+
+
 def test_one_group_is_read_from_its_own_section_only(spark, warehouse):
     table = warehouse.table("things", ROWS, "row_hash", sectioned_by="value")
     table.create(frame(spark, ROWS, [(f"old {n}", n % 40) for n in range(80)]))
