@@ -5,255 +5,296 @@ one is a *seed* (Nong, Zhang and Chan, 2009). Once the seeds are in order, one r
 falling scan induce the order of all others. The seeds are ordered by naming the stretches between
 them and sorting that text, at most half as long, in the same way.
 
-As in Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory" (2013), the
-array is never held: tuples of key, position and common-prefix length flow through disk-backed
-priority queues, a block at a time. The text of each level is a mapped file. Prefix lengths enter
-with the sorted seeds of the top level, and its scans induce all others by range minima.
+As in Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory" (2013),
+neither the array nor a text need fit in memory:
+
+- Tuples flow through disk-backed priority queues, a block at a time. Beside its key and position,
+  each carries the symbols before it, so only one in an unusually long stretch reads the text again.
+- Every level induces common-prefix values with its order. The level above turns the names that two
+  seeds share into the length of those stretches, and compares only what follows them.
+- All other access to a text is sequential, or a batch that is served segment by segment.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from feedhouse.llm.spill import BucketQueue, Parked, Spill
+from feedhouse.llm.common_prefixes import KEY, POSITION, SHARED, Prefixes
+from feedhouse.llm.spill import BucketQueue, LongArray, Parked, Spill
 
-KEY, POSITION, SHARED = range(3)
 LARGE, SMALL = 0, 1
-BYTE_CODES = 512
+CARRIED_CODES = 6
+# Texts are compared in snippets of so many codes, whose differences fill one 16-bit mask.
+SNIPPET = 16
+# Up to this length, positions and codes fit tuples of 32-bit words.
+MAX_NARROW_LENGTH = 1 << 29
 
 
 def sorted_suffixes(
-    text: np.ndarray, limit: int, spill: Spill
+    text: np.ndarray | LongArray, limit: int, spill: Spill
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffixes of the bytes in ``text``, from the last in order to the first.
 
     Yields blocks of their positions, and of how many bytes each shares with the one before it,
     counted up to ``limit``.
     """
-    if not len(text):
-        return
-    padded = spill.zeros(len(text) + limit, np.uint8)
-    padded[: len(text)] = text
-    level = _Level(text, np.arange(256), spill)
-    for block in level.induce(level.sorted_seeds(), _Prefixes(padded, limit)):
-        yield block[POSITION], block[SHARED]
-
-
-class _Prefixes:
-    """Keeps each tuple's ``SHARED`` equal to its common prefix with the tuple scanned before it."""
-
-    def __init__(self, padded_text: np.ndarray, limit: int):
-        self.windows = sliding_window_view(padded_text, limit)
-        self.length = len(padded_text) - limit
-        self.limit = limit
-        self.restart()
-
-    def restart(self) -> None:
-        self.last_position = self.length
-        # By key, the least common prefix scanned since a tuple with that key was last induced.
-        self.least = np.zeros(BYTE_CODES, np.int64)
-
-    def compare(self, positions: np.ndarray) -> np.ndarray:
-        """Measure on the text what each of these suffixes shares with the one before it."""
-        positions = np.append(self.last_position, positions)
-        self.last_position = positions[-1]
-        starts = self.windows[positions]
-        differ = np.ones((len(positions) - 1, self.limit + 1), bool)
-        np.not_equal(starts[1:], starts[:-1], out=differ[:, :-1])
-        room = self.length - np.maximum(positions[1:], positions[:-1])
-        return np.minimum(differ.argmax(axis=1), room)
-
-    def induce(self, block: np.ndarray, induced: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """Neighbours under one key share one byte more than the least between their sources."""
-        block[SHARED, :1] = self.compare(block[POSITION, :1])  # Its neighbour may have another key.
-        self.last_position = block[POSITION, -1]
-        shared = np.append(block[SHARED], self.limit).astype(np.min_scalar_type(self.limit))
-
-        order = np.argsort(induced[KEY].astype(np.int16), kind="stable")
-        induced, stops = induced.take(order, axis=1), sources[order] + 1
-        firsts = np.flatnonzero(np.diff(induced[KEY], prepend=BYTE_CODES))
-        keys = np.abs(induced[KEY, firsts])
-        starts = np.roll(stops, 1)
-        tails = np.roll(starts[firsts], -1)
-        starts[firsts] = 0
-        least = _range_minima(shared, starts, stops).astype(np.int64)
-        least[firsts] = np.minimum(least[firsts], self.least[keys])
-        induced[SHARED] = np.minimum(least + 1, self.limit)
-
-        np.minimum(self.least, shared.min(), out=self.least)
-        self.least[keys] = [shared[tail:].min() for tail in tails]
-        return induced
+    if len(text):
+        for block in _Level(text, np.arange(256), limit, spill, is_top=True).suffixes():
+            yield block[POSITION], block[SHARED]
 
 
 class _Level:
-    """One text of the recursion. Fewer than a block of symbols lie between two ``splitters``."""
-
-    def __init__(self, symbols: np.ndarray, splitters: np.ndarray, spill: Spill):
-        self.length = len(symbols)
-        self.spill = spill
-        self.bounds = np.unique(np.append(0, 2 * splitters[:, None] + np.arange(3)))
-        # A code is twice the symbol, plus 1 for a small suffix. The end has a code of its own.
-        self.codes = spill.zeros(self.length + 1, np.min_scalar_type(-self.bounds[-1]))
-        self.codes[-1] = -2
+    """One text of the recursion. Fewer than a block of symbols lie between two ``splitters``.
+
+    The text is held as *codes*: twice the symbol plus 2, and 1 more for a small suffix. Beyond its
+    ends they are 0. The top level counts common symbols. Those below count common codes, which may
+    be a few less but are none between different keys.
+    """
+
+    def __init__(
+        self,
+        symbols: np.ndarray | LongArray,
+        splitters: np.ndarray,
+        limit: int,
+        spill: Spill,
+        is_top: bool = False,
+    ):
+        self.length, self.limit, self.spill, self.is_top = len(symbols), limit, spill, is_top
+        self.bounds = np.unique(np.append(2, 2 * splitters[:, None] + np.arange(2, 5)))
+        self.word = np.dtype(np.int32 if self.length <= MAX_NARROW_LENGTH else np.int64)
+        self.code_bits = int(self.bounds[-1]).bit_length()
+        self.carried_words = -(-CARRIED_CODES // ((8 * self.word.itemsize - 1) // self.code_bits))
+        self.codes = LongArray(self.length, np.min_scalar_type(-self.bounds[-1]), spill)
+        self.n_seeds = following = 0
         for stop in range(self.length, 0, -spill.block):
-            chunk = symbols[max(stop - spill.block, 0) : stop].astype(np.int64)
-            steps = np.diff(chunk, append=self.codes[stop] >> 1)
-            changes = np.where(steps != 0, np.arange(len(chunk)), len(chunk))
-            next_change = np.minimum.accumulate(changes[::-1])[::-1]
-            kinds = np.append(steps > 0, self.codes[stop] & 1)[next_change]
-            self.codes[stop - len(chunk) : stop] = 2 * chunk + kinds
-
-    def sorted_seeds(self) -> Iterator[np.ndarray]:
-        """Blocks of the seeds' positions in rising order of their suffixes."""
-        count = sum(len(seeds) for seeds in self._seeds())
-        if count < 2:
-            return self._seeds()
-        reduced, positions = self._reduce(count)
-        falling = reduced.induce(reduced.sorted_seeds())
-        parked = [self.spill.park(positions[block[POSITION]]) for block in falling]
-        return (block()[::-1].astype(np.int64) for block in reversed(parked))
-
-    def induce(
-        self, seeds: Iterable[np.ndarray], prefixes: _Prefixes | None = None
-    ) -> Iterator[np.ndarray]:
+            chunk = symbols[max(stop - spill.block, 0) : stop].astype(self.word) + 1
+            steps = np.diff(chunk, append=following >> 1)
+            changes = np.flatnonzero(steps)
+            runs = np.diff(changes, prepend=-1, append=len(chunk))
+            kinds = np.repeat(np.append(steps[changes] > 0, following & 1 == SMALL), runs)
+            codes = 2 * chunk + kinds[:-1]
+            self.codes.write(stop - len(chunk), codes)
+            self.n_seeds += int(np.count_nonzero(kinds[1:] > kinds[:-1]))
+            following = int(codes[0])
+
+    def suffixes(self) -> Iterator[np.ndarray]:
+        """Blocks of all suffix tuples in falling order, with their common prefixes."""
+        seeds = self._sorted_seeds() if self.n_seeds > 1 else self._seeds(with_prefixes=True)
+        return self._induce(seeds, with_prefixes=True)
+
+    def _tuples(self, positions: np.ndarray, codes: np.ndarray, with_prefixes: bool) -> np.ndarray:
+        """Tuples made from the rows of ``codes`` that begin ``CARRIED_CODES`` before each position.
+
+        The preceding codes are dealt to the last words in turn, the nearest into the lowest bits.
+        """
+        words = self.carried_words
+        tuples = np.zeros((2 + with_prefixes + words, len(positions)), self.word)
+        tuples[KEY], tuples[POSITION] = codes[:, CARRIED_CODES], positions
+        for back in range(CARRIED_CODES):
+            code = codes[:, CARRIED_CODES - 1 - back].astype(self.word)
+            tuples[back % words - words] |= code << back // words * self.code_bits
+        return tuples
+
+    def _read_tuples(self, positions: np.ndarray, with_prefixes: bool) -> np.ndarray:
+        codes = self.codes.peek(positions - CARRIED_CODES, CARRIED_CODES + 1)
+        return self._tuples(positions, codes, with_prefixes)
+
+    def _preceding(self, tuples: np.ndarray) -> np.ndarray:
+        return tuples[-self.carried_words] & (1 << self.code_bits) - 1
+
+    def _seeds(self, with_prefixes: bool) -> Iterator[np.ndarray]:
+        """Blocks of the seeds' tuples in the order of the text."""
+        for start, seeds in self._seed_offsets():
+            codes = self.codes[start - CARRIED_CODES : start + self.spill.block + 1]
+            around = np.array([codes[at:].take(seeds) for at in range(CARRIED_CODES + 1)])
+            yield self._tuples(start + seeds, around.T, with_prefixes)
+
+    def _seed_offsets(self) -> Iterator[tuple[int, np.ndarray]]:
+        for start in range(0, self.length, self.spill.block):
+            kinds = self.codes[start : start + self.spill.block + 1] & 1
+            yield start, 1 + np.flatnonzero(kinds[1:] > kinds[:-1])
+
+    def _sorted_seeds(self) -> Iterator[np.ndarray]:
+        """Blocks of the seeds' tuples in rising order, by sorting the reduced text."""
+        reduced, positions = self._reduce()
+        falling = [self.spill.park(block[[POSITION, SHARED]]) for block in reduced.suffixes()]
+        del reduced
+        located = (at[..., 0] for _, at in positions.gather(_partings(falling), np.asarray, 1))
+        lead = np.array([[CARRIED_CODES], [0], [0]])
+        for places, codes in self.codes.gather(located, lambda at: at - lead, SNIPPET):
+            seeds, known = self._tuples(places[0], codes[0], True), places[1] - places[0]
+            further = self._agreement(places[1:], codes[1:], self.limit - known)
+            seeds[SHARED] = np.minimum(known + further, self.limit)
+            yield seeds
+
+    def _agreement(self, places: np.ndarray, codes: np.ndarray, enough: np.ndarray) -> np.ndarray:
+        """How far the text agrees from pairs of ``places``, given a first snippet of each."""
+        total, pairs = np.zeros(len(enough), np.int64), np.arange(len(enough))
+        while len(pairs):
+            differing = _mask(codes[0] ^ codes[1] > int(self.is_top))
+            total[pairs] += np.frexp(~differing & differing - 1)[1]
+            pairs = pairs[differing == 0]
+            pairs = pairs[total[pairs] < enough[pairs]]
+            codes = self.codes.peek(places[:, pairs] + total[pairs], SNIPPET)
+        return total
+
+    def _measure(self, left: int, right: int) -> int:
+        places, enough = np.array([[left], [right]]), np.array([self.limit])
+        return min(self._agreement(places, self.codes.peek(places, SNIPPET), enough)[0], self.limit)
+
+    def _induce(self, seeds: Iterable[np.ndarray], with_prefixes: bool) -> Iterator[np.ndarray]:
         """Blocks of all suffix tuples in the falling order that follows from the seeds' order."""
-        last = [self.codes[self.length - 1], self.length - 1, *([0] if prefixes else [])]
-        rising = BucketQueue(self.bounds, len(last), self.spill)
-        rising.push(np.array(last, np.int64)[:, None])
-        for positions in seeds:
-            shared = [prefixes.compare(positions)] if prefixes else []
-            rising.push(np.array([self.codes[positions], positions, *shared]))
+        last = self._read_tuples(np.array([self.length - 1]), with_prefixes)
+        rising = BucketQueue(self.bounds, len(last), self.spill, self.word)
+        for block in seeds:
+            rising.push(block)
+        rising.push(last)
 
         large: list[Parked] = []
-        for block in self._scan(rising, LARGE, prefixes):
-            block = block.compress(block[KEY] & 1 == LARGE, axis=1)
-            if block.size:
-                large.append(self.spill.park(block))
+        for block in self._scan(rising, LARGE, with_prefixes):
+            is_large = block[KEY] & 1 == LARGE
+            if is_large.any():
+                large.append(self.spill.park(_chosen(block, is_large)))
 
-        falling = BucketQueue(1 - self.bounds[::-1], len(last), self.spill)
+        falling = BucketQueue(1 - self.bounds[::-1], len(last), self.spill, self.word)
         following = 0
         while large:
             block = large.pop()()[:, ::-1]
             block[KEY] *= -1
-            if prefixes:
+            if with_prefixes:
                 shifted = np.append(following, block[SHARED])
                 block[SHARED], following = shifted[:-1], shifted[-1]
             falling.push(block)
-        return self._scan(falling, SMALL, prefixes)
+        return self._scan(falling, SMALL, with_prefixes)
 
-    def _scan(
-        self, queue: BucketQueue, kind: int, prefixes: _Prefixes | None
-    ) -> Iterator[np.ndarray]:
+    def _scan(self, queue: BucketQueue, kind: int, with_prefixes: bool) -> Iterator[np.ndarray]:
         """Empty the queue in order, while each suffix adds the one before it if of ``kind``."""
-        if prefixes:
-            prefixes.restart()
+        prefixes = Prefixes(len(self.bounds), self.limit, self._measure if self.is_top else None)
         while queue:
             block, horizon = queue.pop()
             if horizon is not None:
-                block = self._complete(block, horizon, kind)
-            induced, sources = self._predecessors(block, kind)
-            if horizon is not None:
-                induced = induced.compress(induced[KEY] >= horizon, axis=1)
-            if prefixes:
-                induced = prefixes.induce(block, induced, sources)
-            queue.push(induced)
+                block, order, origins = self._complete(block, horizon, kind)
+                if with_prefixes:
+                    block = prefixes.settle(block, order, origins, kind)
+                else:
+                    block = block.take(order, axis=1)
+            keys, induces = self._preceding_keys(block, kind)
+            sources = np.flatnonzero(induces if horizon is None else induces & (keys >= horizon))
+            hand_on = None
+            if with_prefixes:
+                prefixes.enter(block)
+                hand_on = partial(prefixes.hand_on, block, sources)
+            queue.push(self._predecessors(block, sources, keys), hand_on)
             yield block
 
-    def _predecessors(self, block: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tuples that a block induces, and the index in it of each one's source."""
-        positions = block[POSITION] - 1
-        codes = self.codes[positions]
-        sources = np.flatnonzero((codes & 1 == kind) & (codes >= 0))
-        induced = np.empty((len(block), len(sources)), np.int64)
-        induced[KEY] = codes[sources] if kind == LARGE else -codes[sources]
-        induced[POSITION] = positions[sources]
-        return induced, sources
+    def _preceding_keys(self, block: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key of the suffix before each tuple, and whether there is one of this ``kind``."""
+        codes = self._preceding(block)
+        return codes if kind == LARGE else -codes, (codes & 1 == kind) & (codes > 0)
+
+    def _predecessors(self, block: np.ndarray, sources: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The tuples before those at ``sources``. One that has used up its codes reads more."""
+        words = self.carried_words
+        induced = np.zeros((len(block), len(sources)), self.word)
+        induced[KEY], induced[POSITION] = keys.take(sources), block[POSITION].take(sources) - 1
+        carried = block[-words:].take(sources, axis=1)
+        induced[-words:-1], induced[-1] = carried[1:], carried[0] >> self.code_bits
+        spent = np.flatnonzero(induced[-words] == 0)
+        if len(spent):
+            induced[-words:, spent] = self._read_tuples(induced[POSITION, spent], False)[-words:]
+        return induced
 
-    def _complete(self, block: np.ndarray, horizon: int, kind: int) -> np.ndarray:
-        """Sort a range of many keys together with all that it induces within itself.
+    def _complete(self, block: np.ndarray, horizon: int, kind: int) -> tuple[np.ndarray, ...]:
+        """A range of many keys and all that it induces within itself, their order, and the origins.
 
         Induced tuples follow the queued ones of their key, in the order of their sources. Sources
         may be induced themselves, so these chains are ranked by pointer doubling.
         """
         waves, links = [block], []
         while waves[-1].size:
-            induced, sources = self._predecessors(waves[-1], kind)
-            inside = induced[KEY] < horizon
-            waves.append(induced.compress(inside, axis=1))
-            links.append(sources[inside])
+            keys, induces = self._preceding_keys(waves[-1], kind)
+            links.append(np.flatnonzero(induces & (keys < horizon)))
+            waves.append(self._predecessors(waves[-1], links[-1], keys))
 
         roots, queued = links[0], block.shape[1]
-        links[0] = np.arange(len(roots))
-        offsets = np.cumsum([0, len(roots), *map(len, links)])
-        source = np.concatenate([links[0], *(link + at for link, at in zip(links, offsets))])
+        offsets = np.cumsum([0, queued, *map(len, links)])
+        origins = np.concatenate([link + at for link, at in zip(links, offsets)])
+        own = np.arange(len(roots))
+        source = np.concatenate([own, own, origins[len(roots) :] - queued + len(roots)])
         block = np.hstack(waves)
-        keys = (block[KEY] - block[KEY].min()) * (queued + len(source) + 1)
+        keys = (block[KEY] - block[KEY].min()).astype(np.int64) * (queued + len(source) + 1)
         rank = _dense(np.append(keys[roots] + roots, keys[queued:] + queued))
         for _ in range((len(links) - 1).bit_length()):
             rank, source = _dense(rank * len(rank) + rank[source]), source[source]
         arrival = np.append(np.arange(queued), queued + rank[len(roots) :])
-        return block.take(np.argsort(keys + arrival), axis=1)
-
-    def _is_seed(self, positions: np.ndarray) -> np.ndarray:
-        return (self.codes[positions] & 1 > self.codes[positions - 1] & 1) & (positions > 0)
-
-    def _seeds(self) -> Iterator[np.ndarray]:
-        for start in range(0, self.length, self.spill.block):
-            kinds = self.codes[start : start + self.spill.block + 1] & 1
-            yield start + 1 + np.flatnonzero(kinds[1:] > kinds[:-1])
+        return block, np.argsort(keys + arrival), origins
 
-    def _reduce(self, count: int) -> tuple["_Level", np.ndarray]:
+    def _reduce(self) -> tuple["_Level", LongArray]:
         """The text of the ranks of the stretches from seed to seed, and the seeds' positions."""
-        index_type = np.min_scalar_type(-self.length)
-        names = self.spill.zeros(self.length // 2 + 1, index_type)  # Seeds are never adjacent.
-        splitters = [np.array([count - 1])]
-        remaining, last_seed, last_name = count, self.length, count
-        for block in self.induce(self._seeds()):
-            seeds = block[POSITION, block[KEY] & 1 == SMALL]
-            seeds = seeds[self._is_seed(seeds)]
-            if len(seeds):
-                ranks = np.arange(remaining - 1, remaining - 1 - len(seeds), -1)
-                same = self._same_stretch(seeds, np.append(last_seed, seeds[:-1]))
-                found = np.minimum.accumulate(np.where(same, last_name, ranks))
-                names[seeds >> 1] = found
-                splitters.append(found[ranks[0] % self.spill.block :: self.spill.block].copy())
-                remaining, last_seed, last_name = remaining - len(seeds), seeds[-1], found[-1]
-
-        symbols, positions = (self.spill.zeros(count, index_type) for _ in range(2))
+        splitters = [np.array([self.n_seeds - 1])]
+        names = LongArray(self.length // 2 + 1, self.word, self.spill)  # Seeds are never adjacent.
+        names.scatter((seeds >> 1, found) for seeds, found in self._named_seeds(splitters))
+
+        symbols, positions = (LongArray(self.n_seeds, self.word, self.spill) for _ in range(2))
         filled = 0
-        for seeds in self._seeds():
-            symbols[filled : filled + len(seeds)] = names[seeds >> 1]
-            positions[filled : filled + len(seeds)] = seeds
+        for start, seeds in self._seed_offsets():
+            nearby = names[start >> 1 : (start + self.spill.block >> 1) + 1]
+            symbols.write(filled, nearby[(start + seeds >> 1) - (start >> 1)])
+            positions.write(filled, start + seeds)
             filled += len(seeds)
-        return _Level(symbols, np.concatenate(splitters), self.spill), positions
-
-    def _same_stretch(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the codes from two seeds agree up to and including the next seed."""
-        same = np.zeros(len(left), bool)
-        pairs = np.arange(len(left))
-        was_large = np.zeros(len(left), bool)
+        half_limit = -(-self.limit // 2)  # A name stands for two symbols or more.
+        return _Level(symbols, np.concatenate(splitters), half_limit, self.spill), positions
+
+    def _named_seeds(self, splitters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of seeds and their stretches' names. Adds one name per block to ``splitters``."""
+        blocks = (
+            block[POSITION].compress(self._preceding_keys(block, LARGE)[1] & (block[KEY] & 1 > 0))
+            for block in self._induce(self._seeds(with_prefixes=False), with_prefixes=False)
+        )
+        remaining = last_name = self.n_seeds
+        last_seed, last_codes = self.length, self.codes.peek(np.array([self.length]), SNIPPET)
+        for seeds, codes in self.codes.gather(filter(len, blocks), np.asarray, SNIPPET):
+            places = np.array([seeds, np.append(last_seed, seeds[:-1])])
+            same = self._same_stretch(places, codes, np.vstack([last_codes, codes[:-1]]))
+            ranks = np.arange(remaining - 1, remaining - 1 - len(seeds), -1)
+            found = np.minimum.accumulate(np.where(same, last_name, ranks))
+            splitters.append(found[ranks[0] % self.spill.block :: self.spill.block].copy())
+            yield seeds, found
+            remaining, last_name = remaining - len(seeds), found[-1]
+            last_seed, last_codes = seeds[-1], codes[-1:]
+
+    def _same_stretch(self, places: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Whether the codes from pairs of seeds agree up to and including the next seed."""
+        same, pairs = np.zeros(len(ours), bool), np.arange(len(ours))
         while len(pairs):
-            codes = self.codes[left]
-            agree, is_large = codes == self.codes[right], codes & 1 == LARGE
-            ended = was_large & ~is_large
-            same[pairs[agree & ended]] = True
-            going = np.flatnonzero(agree & ~ended)
-            pairs, was_large = pairs[going], is_large[going]
-            left, right = left[going] + 1, right[going] + 1
+            small = _mask(ours & 1 == SMALL)
+            seeds = small & ~(small << 1 | 1)
+            agree = _mask(ours != theirs) & (seeds ^ seeds - 1) == 0
+            same[pairs] = agree
+            going = np.flatnonzero(agree & (seeds == 0))
+            pairs, places = pairs[going], places[:, going] + SNIPPET - 1
+            ours, theirs = self.codes.peek(places, SNIPPET)
         return same
 
 
-def _dense(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+def _partings(falling: list[Parked]) -> Iterator[np.ndarray]:
+    """In rising order: each suffix, and where it and the one before it stop sharing their codes."""
+    last = np.zeros((2, 1), np.int64)
+    while falling:
+        rising = falling.pop()()[:, ::-1]
+        (before, shared), last = np.hstack([last, rising[:, :-1]]), rising[:, -1:]
+        yield np.array([rising[0], rising[0] + shared, before + shared])
 
 
-def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The minimum of each non-empty ``values[start:stop]``, from a sparse table."""
-    powers = np.frexp(stops - starts)[1].astype(np.int64) - 1
-    table = np.tile(values, (powers.max(initial=0) + 1, 1))
-    for power in range(1, len(table)):
-        half = 1 << (power - 1)
-        np.minimum(table[power - 1, :-half], table[power - 1, half:], out=table[power, :-half])
-    rows = powers * len(values)
-    return np.minimum(table.take(rows + starts), table.take(rows + stops - (1 << powers)))
+def _chosen(block: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return block if wanted.all() else block.compress(wanted, axis=1)
+
+
+def _mask(flags: np.ndarray) -> np.ndarray:
+    """Each row of ``SNIPPET`` flags as one number, the first flag in its lowest bit."""
+    return np.packbits(flags, bitorder="little").view("<u2")
+
+
+def _dense(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]

@@ -1,4 +1,4 @@
-"""Task-private storage that moves to disk beyond a memory budget, and a priority queue on it.
+"""Task-private storage that moves to disk beyond a memory budget: priority queues and arrays.
 
 The files lie nameless in the executor's own spill folder, like those of Spark's sorts. Nothing
 outside the task reads them, they vanish with it, and a retried task simply makes them again.
@@ -8,53 +8,67 @@ import heapq
 import os
 import sys
 import tempfile
-from array import array
+import weakref
 from collections import deque
-from collections.abc import Callable
-from functools import partial
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 Parked = Callable[[], np.ndarray]
 
 # The working arrays for one block take about this many bytes per tuple.
 BYTES_PER_BLOCK_TUPLE = 512
 MAX_BLOCK = 1 << 16
+# How far beyond its ends a long array can be read.
+MARGIN = 32
+LINK_BYTES = 16
 
 
 class Spill:
-    """A memory budget. Half of it holds parked arrays and half a queue; the rest goes to disk."""
+    """A memory budget: half for parked arrays, half per queue and a quarter per long array.
+
+    Whatever is beyond its share goes to disk; ``disk_bytes`` adds up those arrays. A few queues and
+    arrays live at a time, so a task needs a small multiple of the budget.
+    """
 
     def __init__(self, memory_bytes: int):
         self.block = max(2, min(MAX_BLOCK, memory_bytes // BYTES_PER_BLOCK_TUPLE))
         self.queue_bytes = self._free = memory_bytes // 2
-        self.disk_bytes = 0
-        self._largest_array = memory_bytes // 4
+        self.disk_bytes = self._end = 0
+        self.array_bytes = max(MARGIN, memory_bytes // 4)
         self._file = _spill_file()
 
     def close(self) -> None:
         """Give up everything that is on disk."""
         self._file.close()
 
-    def write(self, values: np.ndarray) -> int:
-        """Append an array to the spill file and return its offset."""
-        offset = self._file.seek(0, os.SEEK_END)
-        self.disk_bytes += self._file.write(np.ascontiguousarray(values))
+    def write(self, values: np.ndarray, offset: int | None = None) -> int:
+        """Write an array over the one at ``offset``, or else at the end, and return its offset."""
+        if offset is None:
+            offset = self.reserve(values.nbytes)
+            self.disk_bytes += values.nbytes
+        _write_at(self._file, np.ascontiguousarray(values), offset)
         return offset
 
-    def read(self, offset: int, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    def reserve(self, size: int) -> int:
+        """The offset of so many unused bytes of the spill file."""
+        self._end += size
+        return self._end - size
+
+    def read(self, offset: int, shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
         """The array that was written at ``offset``."""
         values = np.empty(shape, dtype)
-        self._file.seek(offset)
-        self._file.readinto(values)
+        os.preadv(self._file.fileno(), [values], offset)
         return values
 
     def park(self, values: np.ndarray) -> Parked:
         """Set an array aside. The returned function hands it back, once."""
         size = values.nbytes
         if size > self._free:
-            return partial(self.read, self.write(values), values.shape, values.dtype)
+            return _Stored(self, self.write(values), values.shape, values.dtype)
         self._free -= size
         held = [values.copy()]
 
@@ -64,25 +78,50 @@ class Spill:
 
         return from_memory
 
-    def zeros(self, length: int, dtype: type) -> np.ndarray:
-        """An array for random access. A large one is a mapped file that the system pages."""
-        size = length * np.dtype(dtype).itemsize
-        if size <= self._largest_array:
-            return np.zeros(length, dtype)
-        self.disk_bytes += size
-        with _spill_file() as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=length))
+
+class _Stored(NamedTuple):
+    """A parked array on disk. There is one per block of a shard, so it is kept small."""
+
+    spill: Spill
+    offset: int
+    shape: tuple[int, ...]
+    dtype: np.dtype
+
+    def __call__(self) -> np.ndarray:
+        return self.spill.read(self.offset, self.shape, self.dtype)
 
 
 class _Range:
-    """The tuples of one range of keys: the older ones on disk, the newer ones in memory."""
+    """The tuples of one range of keys: the older ones on disk, the newer ones in memory.
+
+    The blocks on disk form a chain, each followed by the offset and size of the next. So a range
+    takes the same memory however often it has been written out.
+    """
+
+    __slots__ = ("buffered", "head", "link", "stored")
 
     def __init__(self):
-        self.offsets, self.counts, self.served = array("q"), array("q"), 0
-        self.buffered: deque[np.ndarray] = deque()
+        self.buffered: list[np.ndarray] = []
+        self.head, self.link, self.stored = (0, 0), 0, 0
 
     def __bool__(self) -> bool:
-        return self.served < len(self.offsets) or bool(self.buffered)
+        return bool(self.stored or self.buffered)
+
+    def store(self, block: np.ndarray, spill: Spill) -> None:
+        place = spill.write(block), block.shape[1]
+        if self.stored:
+            spill.write(np.array(place, np.int64), self.link)
+        else:
+            self.head = place
+        self.link, self.stored = spill.reserve(LINK_BYTES), self.stored + 1
+
+    def load(self, width: int, dtype: DTypeLike, spill: Spill) -> np.ndarray:
+        offset, count = self.head
+        block = spill.read(offset, (width, count), dtype)
+        self.stored -= 1
+        if self.stored:
+            self.head = tuple(spill.read(offset + block.nbytes, (2,), np.int64).tolist())
+        return block
 
 
 class BucketQueue:
@@ -93,8 +132,8 @@ class BucketQueue:
     range of one key may grow to any size. The caller sees to it that wider ones fit in memory.
     """
 
-    def __init__(self, bounds: np.ndarray, width: int, spill: Spill):
-        self._bounds, self._width, self._spill = bounds, width, spill
+    def __init__(self, bounds: np.ndarray, width: int, spill: Spill, dtype: DTypeLike = np.int64):
+        self._bounds, self._width, self._spill, self._dtype = bounds, width, spill, dtype
         self._ranges: dict[int, _Range] = {}
         self._filled: list[int] = []
         self._buffered_bytes = 0
@@ -102,32 +141,36 @@ class BucketQueue:
     def __bool__(self) -> bool:
         return bool(self._filled)
 
-    def push(self, tuples: np.ndarray) -> None:
-        """Add tuples. Those of one range leave in the order in which they came."""
+    def push(self, tuples: np.ndarray, amend: Callable[..., None] | None = None) -> None:
+        """Add tuples. Those of one range leave in the order in which they came.
+
+        ``amend`` may change them once they are grouped by range. It gets the tuples, the index that
+        each had, and the groups' first indexes and range numbers.
+        """
         bounds, keys = self._bounds, tuples[0]
         if bounds[-1] - bounds[0] == len(bounds) - 1:
-            ranges = keys - bounds[0]
+            ranges = keys - int(bounds[0])
         else:
             ranges = np.searchsorted(bounds, keys, "right") - 1
         ranges = ranges.astype(np.min_scalar_type(len(bounds)))
+        order = np.argsort(ranges, kind="stable")
         if (ranges[1:] < ranges[:-1]).any():
-            tuples = tuples.take(np.argsort(ranges, kind="stable"), axis=1)
-        sizes = np.bincount(ranges)
-        start = 0
-        for number, size in zip(np.flatnonzero(sizes).tolist(), sizes[sizes > 0].tolist()):
+            tuples, ranges = tuples.take(order, axis=1), ranges.take(order)
+        starts = np.flatnonzero(np.append(len(ranges) > 0, ranges[1:] != ranges[:-1]))
+        numbers, cuts = ranges[starts], [*starts.tolist(), len(ranges)]
+        if amend:
+            amend(tuples, order, starts, numbers)
+        for number, start, stop in zip(numbers.tolist(), cuts, cuts[1:]):
             if number not in self._ranges:
                 self._ranges[number] = _Range()
                 heapq.heappush(self._filled, number)
-            part = tuples[:, start : start + size].copy()
+            part = tuples[:, start:stop].astype(self._dtype, order="C")
             self._ranges[number].buffered.append(part)
             self._buffered_bytes += sys.getsizeof(part)
-            start += size
         if self._buffered_bytes > self._spill.queue_bytes:
             for waiting in self._ranges.values():
                 while waiting.buffered:
-                    block = self._unbuffer(waiting)
-                    waiting.offsets.append(self._spill.write(block))
-                    waiting.counts.append(block.shape[1])
+                    waiting.store(self._unbuffer(waiting), self._spill)
 
     def pop(self) -> tuple[np.ndarray, int | None]:
         """Tuples of the lowest range, in order of arrival.
@@ -139,29 +182,151 @@ class BucketQueue:
         waiting = self._ranges[number]
         low, high = self._bounds[number : number + 2]
         wide = high - low > 1
-        blocks = [self._oldest_block(waiting)]
-        while wide and waiting:
-            blocks.append(self._oldest_block(waiting))
+        blocks, count = [], 0
+        while waiting and (wide or count < self._spill.block):
+            blocks.append(self._oldest_part(waiting))
+            count += blocks[-1].shape[1]
         if not waiting:
             del self._ranges[heapq.heappop(self._filled)]
-        return (np.hstack(blocks), int(high)) if wide else (blocks[0], None)
+        return np.concatenate(blocks, axis=1), int(high) if wide else None
+
+    def drain(self) -> Iterator[np.ndarray]:
+        """The tuples of every :meth:`pop` until the queue is empty."""
+        while self:
+            yield self.pop()[0]
 
-    def _oldest_block(self, waiting: _Range) -> np.ndarray:
-        if waiting.served == len(waiting.offsets):
-            return self._unbuffer(waiting)
-        offset, count = waiting.offsets[waiting.served], waiting.counts[waiting.served]
-        waiting.served += 1
-        return self._spill.read(offset, (self._width, count), np.int64)
+    def _oldest_part(self, waiting: _Range) -> np.ndarray:
+        if waiting.stored:
+            return waiting.load(self._width, self._dtype, self._spill)
+        self._buffered_bytes -= sys.getsizeof(waiting.buffered[0])
+        return waiting.buffered.pop(0)
 
     def _unbuffer(self, waiting: _Range) -> np.ndarray:
         parts, count = [], 0
-        while waiting.buffered and count < self._spill.block:
-            parts.append(waiting.buffered.popleft())
-            count += parts[-1].shape[1]
-            self._buffered_bytes -= sys.getsizeof(parts[-1])
-        return np.hstack(parts)
+        for part in waiting.buffered:
+            if count >= self._spill.block:
+                break
+            parts.append(part)
+            count += part.shape[1]
+            self._buffered_bytes -= sys.getsizeof(part)
+        del waiting.buffered[: len(parts)]
+        return np.concatenate(parts, axis=1)
+
+
+class LongArray:
+    """Integers that are zero at first and read as zero up to ``MARGIN`` beyond either end.
+
+    An array above its share of the budget is a file, of which one *segment* at most is in memory.
+    Scattered reads and writes queue up by segment, so that a batch of any size reads the file once.
+    """
+
+    def __init__(self, length: int, dtype: DTypeLike, spill: Spill):
+        self._length, self._dtype, self._spill = length, np.dtype(dtype), spill
+        self._segment = spill.array_bytes // self._dtype.itemsize
+        self._held = np.zeros(length + 2 * MARGIN, dtype) if length <= self._segment else None
+        if self._held is None:
+            self._file = _spill_file()
+            weakref.finalize(self, self._file.close)
+            spill.disk_bytes += self._file.truncate(self._offset(length + MARGIN))
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, span: slice) -> np.ndarray:
+        if self._held is not None:
+            return self._held[MARGIN + span.start : MARGIN + span.stop]
+        return np.frombuffer(self._read(span.start, span.stop - span.start), self._dtype)
+
+    def write(self, start: int, values: np.ndarray) -> None:
+        """Set the values from ``start`` on."""
+        if self._held is not None:
+            self._held[MARGIN + start : MARGIN + start + len(values)] = values
+        else:
+            _write_at(self._file, np.ascontiguousarray(values, self._dtype), self._offset(start))
+
+    def peek(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The ``width`` values from each start, at once. On disk that is one read per start."""
+        if self._held is not None:
+            return _windows(self._held, MARGIN + starts, width)
+        content = b"".join(self._read(start, width) for start in starts.ravel().tolist())
+        return np.frombuffer(content, self._dtype).reshape(*starts.shape, width)
+
+    def gather(
+        self, blocks: Iterable[np.ndarray], starts: Callable[[np.ndarray], np.ndarray], width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each block with what :meth:`peek` gives for its ``starts``, in one pass over the file."""
+        if self._held is not None:
+            yield from ((block, self.peek(starts(block), width)) for block in blocks)
+            return
+        questions, parked = self._segment_queue(4), deque()
+        for block in blocks:
+            asked = starts(block).ravel()
+            senders = np.full(len(asked), len(parked)), np.arange(len(asked))
+            questions.push(np.array([np.maximum(asked, 0) // self._segment, *senders, asked]))
+            parked.append(self._spill.park(block))
+
+        per_word = 8 // self._dtype.itemsize
+        words = -(-width // per_word)
+        answers = BucketQueue(np.arange(len(parked) + 1), 2 + words, self._spill)
+        for first, values, waiting in self._visit(questions):
+            for asked in waiting:
+                found = _windows(values, asked[3] - first, words * per_word).view(np.int64)
+                answers.push(np.vstack([asked[1:3], found.T]))
+
+        while parked:
+            block = parked.popleft()()
+            shape, missing = starts(block).shape, starts(block).size
+            found = np.empty((missing, words), np.int64)
+            while missing:
+                answered, _ = answers.pop()
+                found[answered[1]] = answered[2:].T
+                missing -= answered.shape[1]
+            yield block, found.view(self._dtype)[:, :width].reshape(*shape, width)
+
+    def scatter(self, changes: Iterable[tuple[np.ndarray, np.ndarray | int]]) -> None:
+        """Apply blocks of positions and their new values, in one pass over the file."""
+        if self._held is not None:
+            for positions, values in changes:
+                self._held[MARGIN:][positions] = values
+            return
+        queue = self._segment_queue(3)
+        for positions, values in changes:
+            queue.push(np.array(np.broadcast_arrays(positions // self._segment, positions, values)))
+        for first, values, waiting in self._visit(queue):
+            for _, positions, changed in waiting:
+                values[positions - first] = changed
+            self.write(first, values)
+
+    def _segment_queue(self, width: int) -> BucketQueue:
+        return BucketQueue(np.arange(self._length // self._segment + 2), width, self._spill)
+
+    def _visit(self, queue: BucketQueue) -> Iterator[tuple[int, np.ndarray, Iterator[np.ndarray]]]:
+        """Each wanted segment with margins: its first position, its values and its tuples."""
+        for number, waiting in groupby(queue.drain(), lambda block: int(block[0, 0])):
+            first = number * self._segment - MARGIN
+            yield first, self[first : first + self._segment + 2 * MARGIN].copy(), waiting
+
+    def _offset(self, position: int) -> int:
+        return (MARGIN + int(position)) * self._dtype.itemsize
+
+    def _read(self, start: int, count: int) -> bytes:
+        return os.pread(self._file.fileno(), count * self._dtype.itemsize, self._offset(start))
+
+
+def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` values from each start. Taken as one item each, they are copied much faster."""
+    item = np.dtype((np.void, width * values.itemsize))
+    items = np.ndarray(len(values) - width + 1, item, values, strides=values.strides)
+    return items[starts.ravel()].view(values.dtype).reshape(*starts.shape, width)
+
+
+def _write_at(file: BinaryIO, values: np.ndarray, offset: int) -> None:
+    rest = values.reshape(-1).view(np.uint8)
+    while len(rest):
+        written = os.pwrite(file.fileno(), rest, offset)
+        rest, offset = rest[written:], offset + written
 
 
 def _spill_file() -> BinaryIO:
-    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
-    return tempfile.TemporaryFile(dir=folder or None)
+    folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
+    return tempfile.TemporaryFile(dir=folders[os.getpid() % len(folders)] or None)

@@ -21,6 +21,7 @@ import sys
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,11 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import merge_spans, short_lived_shuffles, whole_rows
 from feedhouse.llm.induced_sort import sorted_suffixes
-from feedhouse.llm.spill import Spill
+from feedhouse.llm.spill import LongArray, Spill
 from feedhouse.llm.tasks import bytes_of, for_python, slices
 from feedhouse.llm.words import GOLDEN, fold_windows, scramble
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.partitioning import full_width
+from feedhouse.operators.partitioning import full_width, look_up
 from feedhouse.storage.scratch import materialize
 
 WINDOW_BYTES = 100
@@ -77,6 +78,7 @@ def find_repeats(
 
     A null text is empty. A repeated row is the same document and gets the same result. Different
     texts under one id are ordered by their hash. A row without an id takes no part and stays whole.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     found = _with_spans(documents.select("doc_id", "text"), window, limits)
     content = F.coalesce("row.text", F.lit("")).cast("binary")
@@ -162,10 +164,10 @@ def _cut(texts: DataFrame, window: int, gram: int, max_count: int) -> DataFrame:
     )
     # A power of two, so that neighbouring anchors of about equal counts are salted alike.
     salts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / max_count)))).cast("long")
-    repeated = counts.filter("count > 1").select("anchor", "owner", salts.alias("salts"))
+    repeated = counts.filter("count > 1").withColumn("salts", salts)
     repeated = materialize(repeated, "repeated-anchors")
     routes = (
-        anchors.join(repeated, "anchor")
+        look_up(anchors.drop("stretch"), repeated, "anchor")
         .groupBy("doc_id", "start")
         .agg(F.collect_list(F.struct("anchor", "owner", "salts")).alias("routes"))
     )
@@ -285,21 +287,25 @@ def _sort_shard(
                 parts.append((spill.park(data), spill.park(table)))
                 length += len(data)
 
-        text, states, tables = spill.zeros(length, np.uint8), spill.zeros(length, np.int8), []
+        text, states = (LongArray(length, np.uint8, spill) for _ in range(2))
+        tables = []
         for data, parked in parts:
             *_, begins, ends = table = parked()
-            text[begins[0] : ends[-1]], states[begins[0] : ends[-1]] = data(), _FIRST
+            marks = np.full(ends[-1] - begins[0], _FIRST, np.uint8)
             for back in range(1, window):
-                states[ends - back] = 0
+                marks[ends - begins[0] - back] = 0
+            text.write(begins[0], data())
+            states.write(begins[0], marks)
             tables.append(spill.park(table))
 
-        _mark_repeats(sorted_suffixes(text, window, spill), states, window)
+        repeats = _repeats(sorted_suffixes(text, window, spill), states, window)
+        states.scatter((positions, _REPEAT) for positions in repeats)
         for parked in tables:
             yield from _spans_of(parked(), text, states, window)
 
 
 def _spans_of(
-    table: np.ndarray, text: np.ndarray, states: np.ndarray, window: int
+    table: np.ndarray, text: LongArray, states: LongArray, window: int
 ) -> Iterator[pa.RecordBatch]:
     doc_ids, versions, origins, salted, begins, ends = table
     for state in (_REPEAT, _FIRST):
@@ -310,25 +316,25 @@ def _spans_of(
             contents = pa.nulls(len(piece), pa.binary())
         else:
             starts, stops, piece = (column[salted[piece] > 0] for column in (starts, stops, piece))
-            contents = _excerpts(text, starts, stops)
+            contents = _excerpts(text[begins[0] : ends[-1]], starts - begins[0], stops - begins[0])
         shift = (origins - begins)[piece]
         columns = [doc_ids[piece], versions[piece], starts + shift, stops + shift, contents]
         yield pa.record_batch(columns, names=[*PLACE, "end", "bytes"])
 
 
-def _mark_repeats(
-    suffixes: Iterator[tuple[np.ndarray, np.ndarray]], states: np.ndarray, window: int
-) -> None:
-    """In each run of suffixes that share ``window`` bytes, mark every window but the earliest."""
+def _repeats(
+    suffixes: Iterator[tuple[np.ndarray, np.ndarray]], states: LongArray, window: int
+) -> Iterator[np.ndarray]:
+    """Of each run of suffixes that share ``window`` bytes, every window but the earliest."""
     open_run = np.empty(0, np.int64)  # The earliest window of the run that the last block ended in.
-    for positions, shared in suffixes:
+    for (positions, shared), marks in states.gather(map(np.array, suffixes), itemgetter(0), 1):
         runs = np.cumsum(shared < window)
-        is_window = states[positions] != 0
+        is_window = marks[:, 0] != 0
         members = np.append(open_run, positions[is_window])
         member_runs = np.append(np.zeros_like(open_run), runs[is_window])
         earliest = np.full(runs[-1] + 1, len(states))
         np.minimum.at(earliest, member_runs, members)
-        states[members[members != earliest[member_runs]]] = _REPEAT
+        yield members[members != earliest[member_runs]]
         open_run = earliest[-1:][earliest[-1:] < len(states)]
 
 

@@ -2,21 +2,26 @@ import hashlib
 import random
 import re
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 from contextlib import closing
+from multiprocessing import get_context
 from os.path import commonprefix
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedhouse.llm import queries
+from feedhouse.llm import induced_sort, queries
 from feedhouse.llm.induced_sort import sorted_suffixes
-from feedhouse.llm.spill import BucketQueue, Spill
+from feedhouse.llm.spill import BucketQueue, LongArray, Spill
 from feedhouse.llm.suffix_dedup import Limits, find_repeats, remove_repeats
 from tests.llm.samples import documents, in_order, odd_rows, prose, table_rows
 from tests.support import rows_of
 
+PROCESS_STATUS = Path("/proc/self/status")
+
 
 def brute_force(rows, window=100):
     """``(doc_id, n_bytes, spans, kept)`` by remembering every window of the corpus."""
@@ -73,6 +78,74 @@ def test_a_shard_far_larger_than_memory_is_sorted_on_disk():
     assert roomy.disk_bytes == 0 and tight.disk_bytes > 10 * peak
 
 
+def fibonacci_word(length):
+    older, word = b"b", b"a"
+    while len(word) < length:
+        older, word = word, word + older
+    return word[:length]
+
+
+@pytest.mark.parametrize("limit, memory_bytes", [(2, 1 << 20), (100, 1 << 13), (700, 1 << 16)])
+@pytest.mark.parametrize(
+    "data",
+    [
+        fibonacci_word(3000),
+        (prose(1, 150) * 3 + prose(1, 150)[::-1]).encode(),
+        bytes(random.Random(0).choices(b"\0\xff", k=1000)) * 2,
+        (bytes(range(60)) + b"z" * 40 + bytes(range(90, 0, -1)) + b"\1" * 50) * 4,
+    ],
+    ids=["deep recursion", "copied prose", "two symbols", "long stretches"],
+)
+def test_common_prefixes_survive_the_recursion(data, limit, memory_bytes, monkeypatch):
+    if limit == 700:
+        monkeypatch.setattr(induced_sort, "MAX_NARROW_LENGTH", 100)
+    with closing(Spill(memory_bytes)) as spill:
+        blocks = list(sorted_suffixes(np.frombuffer(data, np.uint8), limit, spill))
+    order = sorted(range(len(data)), key=lambda at: data[at:], reverse=True)
+    starts = [data[at : at + limit] for at in order]
+    shared = [len(commonprefix(pair)) for pair in zip([b"", *starts], starts)]
+    assert np.hstack(blocks).tolist() == [order, shared]
+
+
+def resident_peaks(path, lengths, memory_bytes):
+    """The peak resident bytes of this process after sorting each of these lengths of a file."""
+    peaks = []
+    for length in lengths:
+        with closing(Spill(memory_bytes)) as spill:
+            text = LongArray(length, np.uint8, spill)
+            for at in range(0, length, 1024):
+                text.write(at, np.fromfile(path, np.uint8, 1024, offset=at))
+            assert sum(len(block[0]) for block in sorted_suffixes(text, 100, spill)) == length
+        peaks.append(1024 * int(re.search(r"VmHWM:\s*(\d+)", PROCESS_STATUS.read_text())[1]))
+    return peaks
+
+
+@pytest.mark.skipif(not PROCESS_STATUS.exists(), reason="needs Linux's process status")
+def test_resident_memory_follows_the_budget_and_not_the_shard(tmp_path):
+    budget, shard = 1 << 20, tmp_path / "shard"
+    shard.write_bytes((prose(1, 100_000) * 12).encode())
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        small, large = fresh.submit(resident_peaks, shard, [budget, 4 * budget], budget).result()
+    # Holding just the text would take a byte for each further one, and its suffix array four more.
+    assert large - small < 3 * budget
+
+
+@pytest.mark.parametrize("memory_bytes", [0, 2048, 1 << 20])
+def test_a_long_array_is_read_and_written_in_batches(memory_bytes):
+    draw = np.random.default_rng(0)
+    values, positions = draw.integers(1, 999, 2000), draw.permutation(2000)
+    with closing(Spill(memory_bytes)) as spill:
+        array = LongArray(2000, np.int16, spill)
+        array.scatter((block, values[block]) for block in np.array_split(positions, 7))
+        asked = [np.array([-2, 1999, 5, 5]), np.empty(0, int), draw.integers(0, 2000, (2, 300))]
+        answers = list(array.gather(asked, np.asarray, 3))
+        assert array[0:2000].tolist() == values.tolist()
+    padded = np.pad(values, 2)
+    for starts, (block, found) in zip(asked, answers, strict=True):
+        assert np.array_equal(block, starts)
+        assert np.array_equal(found, padded[starts[..., None] + [2, 3, 4]])
+
+
 def test_the_queue_serves_low_keys_first_and_equal_keys_in_turn():
     with closing(Spill(0)) as spill:
         queue = BucketQueue(np.array([0, 1, 2, 10]), 2, spill)
