@@ -92,8 +92,9 @@ class Prefixes:
 
 def range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The minimum of each non-empty ``values[start:stop]``, from a sparse table."""
-    powers = np.frexp(stops - starts)[1].astype(np.int64) - 1
-    table = np.tile(values, (powers.max(initial=0) + 1, 1))
+    powers = ((stops - starts).astype(np.float64).view(np.int64) >> 52) - 1023  # The exponents.
+    table = np.empty((powers.max(initial=0) + 1, len(values)), values.dtype)
+    table[0] = values
     for power in range(1, len(table)):
         half = 1 << (power - 1)
         np.minimum(table[power - 1, :-half], table[power - 1, half:], out=table[power, :-half])

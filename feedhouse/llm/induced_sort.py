@@ -208,8 +208,8 @@ class _Level:
     def _complete(self, block: np.ndarray, horizon: int, kind: int) -> tuple[np.ndarray, ...]:
         """A range of many keys and all that it induces within itself, their order, and the origins.
 
-        Induced tuples follow the queued ones of their key, in the order of their sources. Sources
-        may be induced themselves, so these chains are ranked by pointer doubling.
+        Induced tuples follow the queued ones of their key, in the order of their sources, which may
+        be induced themselves.
         """
         waves, links = [block], []
         while waves[-1].size:
@@ -223,12 +223,11 @@ class _Level:
         own = np.arange(len(roots))
         source = np.concatenate([own, own, origins[len(roots) :] - queued + len(roots)])
         block = np.hstack(waves)
-        keys = (block[KEY] - block[KEY].min()).astype(np.int64) * (queued + len(source) + 1)
-        rank = _dense(np.append(keys[roots] + roots, keys[queued:] + queued))
-        for _ in range((len(links) - 1).bit_length()):
-            rank, source = _dense(rank * len(rank) + rank[source]), source[source]
-        arrival = np.append(np.arange(queued), queued + rank[len(roots) :])
-        return block, np.argsort(keys + arrival), origins
+        keys = block[KEY] - block[KEY].min()
+        chained = _chain_order(np.append(keys[roots], keys[queued:]), source, len(roots))
+        induced = chained[chained >= len(roots)] - len(roots) + queued
+        arrivals = np.append(np.arange(queued), induced)
+        return block, arrivals.take(_stable_order(keys.take(arrivals))), origins
 
     def _reduce(self) -> tuple["_Level", LongArray]:
         """The text of the ranks of the stretches from seed to seed, and the seeds' positions."""
@@ -296,5 +295,29 @@ def _mask(flags: np.ndarray) -> np.ndarray:
     return np.packbits(flags, bitorder="little").view("<u2")
 
 
-def _dense(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of small natural numbers, by radix passes of 16 bits and then of 8."""
+    order = np.argsort(keys.astype(np.uint16), kind="stable")
+    for shift in range(16, int(keys.max(initial=0)).bit_length(), 8):
+        order = order.take(np.argsort((keys >> shift).astype(np.uint8).take(order), kind="stable"))
+    return order
+
+
+def _chain_order(keys: np.ndarray, source: np.ndarray, n_roots: int) -> np.ndarray:
+    """The order by key and then by the order of each ``source``, found by pointer doubling.
+
+    The first ``n_roots`` are their own sources; they keep their order and precede others of their
+    key. Each round sorts only what is still tied.
+    """
+    order = _stable_order(keys)
+    ordered, rank, tied = keys.take(order), np.empty_like(order), np.arange(len(keys))
+    differs = (ordered[1:] != ordered[:-1]) | (order[:-1] < n_roots)
+    while len(tied):
+        leads = np.append(True, differs)
+        rank[order[tied]] = np.maximum.accumulate(tied * leads)
+        tied = tied[~(leads & np.append(differs, True))]
+        members = order[tied]
+        pairs = rank[members] * len(rank) + rank[source[members]]
+        refined = np.argsort(pairs, kind="stable")
+        order[tied], differs, source = members[refined], np.diff(pairs[refined]) > 0, source[source]
+    return order

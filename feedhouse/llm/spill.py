@@ -145,7 +145,7 @@ class BucketQueue:
         """Add tuples. Those of one range leave in the order in which they came.
 
         ``amend`` may change them once they are grouped by range. It gets the tuples, the index that
-        each had, and the groups' first indexes and range numbers.
+        grouped them, and the groups' first indexes and range numbers.
         """
         bounds, keys = self._bounds, tuples[0]
         if bounds[-1] - bounds[0] == len(bounds) - 1:
@@ -153,8 +153,9 @@ class BucketQueue:
         else:
             ranges = np.searchsorted(bounds, keys, "right") - 1
         ranges = ranges.astype(np.min_scalar_type(len(bounds)))
-        order = np.argsort(ranges, kind="stable")
+        order = slice(None)
         if (ranges[1:] < ranges[:-1]).any():
+            order = np.argsort(ranges, kind="stable")
             tuples, ranges = tuples.take(order, axis=1), ranges.take(order)
         starts = np.flatnonzero(np.append(len(ranges) > 0, ranges[1:] != ranges[:-1]))
         numbers, cuts = ranges[starts], [*starts.tolist(), len(ranges)]
@@ -188,7 +189,7 @@ class BucketQueue:
             count += blocks[-1].shape[1]
         if not waiting:
             del self._ranges[heapq.heappop(self._filled)]
-        return np.concatenate(blocks, axis=1), int(high) if wide else None
+        return np.hstack(blocks) if blocks[1:] else blocks[0], int(high) if wide else None
 
     def drain(self) -> Iterator[np.ndarray]:
         """The tuples of every :meth:`pop` until the queue is empty."""
@@ -315,6 +316,8 @@ class LongArray:
 
 def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` values from each start. Taken as one item each, they are copied much faster."""
+    if width == 1:
+        return values.take(starts)[..., None]
     item = np.dtype((np.void, width * values.itemsize))
     items = np.ndarray(len(values) - width + 1, item, values, strides=values.strides)
     return items[starts.ravel()].view(values.dtype).reshape(*starts.shape, width)
