@@ -30,6 +30,8 @@ LLOYD_STEPS = 6
 BLOCK_ROWS = 8192
 # A cell that is more than so many times its intended size is split.
 SLACK = 1.5
+# A border is wide enough for this share of the links from some points to their nearest few.
+BORDER_SHARE, BORDER_SAMPLE, BORDER_LINKS = 0.99, 256, 8
 
 Place = Callable[[pa.ChunkedArray], np.ndarray]
 _STEP = schemas.schema(cell=schemas.STRING, probes=schemas.LONG, is_home=schemas.BOOLEAN)
@@ -68,6 +70,7 @@ def probe_cells(
     probed_size: int,
     cell_size: int,
     levels: list[DataFrame] | None = None,
+    borders: bool = False,
 ) -> DataFrame:
     """Put each candidate into its nearest cell and each query into its ``probes`` nearest.
 
@@ -76,11 +79,14 @@ def probe_cells(
     the branches that it follows, so it ends up in no more than ``probes`` cells however deep they
     lie. ``is_home`` marks its row in the nearest. The centres of each level of splits are appended
     to ``levels``, if given, so that :func:`bundles_in_reach` can find what the probes left out.
+
+    With ``borders`` the candidates are their own queries. Only those that lie near the border to
+    another cell go there too, as a row without an ``id``.
     """
     points = points.withColumns({"probes": F.lit(probes).cast("long"), "is_home": F.lit(True)})
     carried = schemas.without(points.schema.toNullable(), *_STEP.names)
     outcome = schemas.schema(carried, steps=ArrayType(_STEP), margins=ArrayType(schemas.DOUBLE))
-    choose = partial(_choose_children, place=place, cell_size=cell_size)
+    choose = partial(_choose_children, place=place, cell_size=cell_size, borders=borders)
     settled, limit = [], min(SLACK * probed_size, cell_size)
     wanted = F.greatest(F.col("count") / probed_size, F.lit(2))
     fan_out = F.ceil(wanted ** (1 / F.ceil(F.log(float(MAX_FAN_OUT), wanted))))
@@ -89,6 +95,7 @@ def probe_cells(
         centres = _fit_level(points, place, limit, fan_out, largest)
         stayed, moved = _step_down(points, centres, choose, outcome)
         moved = moved.select("*", F.inline("steps")).drop("steps")
+        moved = moved.withColumn("id", F.when(F.col("is_home"), F.col("id")))
         points, limit = moved.dropna(subset="key").drop("margins"), cell_size
         settled.append(stayed)
         if levels is not None:
@@ -244,7 +251,7 @@ def _noisy_gaps(points: pa.Table, children: pa.Table, place: Place) -> tuple[np.
 
 
 def _choose_children(
-    points: pa.Table, children: pa.Table, place: Place, cell_size: int
+    points: pa.Table, children: pa.Table, place: Place, cell_size: int, borders: bool
 ) -> pa.Table:
     """The points with their ``steps``: nearest child first, for as long as their probes last.
 
@@ -252,13 +259,19 @@ def _choose_children(
     of ``margins`` follow as in :func:`_move`, each with one step to its child.
     """
     points, children = points.sort_by("key"), children.sort_by("child")
-    left = np.where(points["id"].is_valid().to_numpy(), 1, points["probes"].to_numpy())
+    travels = points["id"].is_null().to_numpy() | borders
+    left = np.where(travels, points["probes"].to_numpy(), 1)
     gaps, noisy = _noisy_gaps(points, children, place)
+    if borders:
+        noisy[_far_from_border(place(points["vector"]), children, noisy)] = np.inf
     nearest = noisy.argsort(axis=1)[:, : left.max()]
+    is_near = np.isfinite(np.take_along_axis(noisy, nearest, axis=1))
     shares = np.zeros_like(nearest)
     for rank, crowded in enumerate(children["size"].to_numpy()[nearest.T] > cell_size):
-        shares[:, rank] = np.where(crowded, (left + 1) // 2, np.minimum(left, 1))
+        shares[:, rank] = np.where(crowded, (left + 1) // 2, np.minimum(left, 1)) * is_near[:, rank]
         left = left - shares[:, rank]
+    if borders:
+        shares[:, 0] += left
     rows, ranks = shares.nonzero()
     names = children["child"].combine_chunks().take(nearest[rows, ranks])
     is_home = points["is_home"].to_numpy()[rows] & (ranks == 0)
@@ -271,6 +284,21 @@ def _choose_children(
     return pa.concat_tables([moved, measured], promote_options="default")
 
 
+def _far_from_border(positions: np.ndarray, children: pa.Table, gaps: np.ndarray) -> np.ndarray:
+    """For each point and child, whether the point lies too deep in another to have links there.
+
+    How deep links reach is measured among the points themselves. They are a random part of their
+    cell, so the links among all its points are shorter.
+    """
+    centres, homes = matrix_of(children["centre"]), gaps.argmin(axis=1)
+    apart = np.stack([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+    depths = (gaps - gaps.min(axis=1, keepdims=True)) / (2 * apart[homes] + _tolerance(centres))
+    last = min(BORDER_LINKS, len(positions) - 1)
+    linked = _gaps(positions[:BORDER_SAMPLE], positions).argpartition(last)[:, : last + 1]
+    crossed = np.take_along_axis(depths[:BORDER_SAMPLE], homes[linked], axis=1)
+    return depths > np.quantile(crossed, BORDER_SHARE)
+
+
 def _move(points: pa.Table, children: pa.Table, place: Place) -> pa.Table:
     """The points in their nearest child, then a row of ``margins`` per child that got candidates.
 

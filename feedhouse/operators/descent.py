@@ -1,19 +1,25 @@
 """Approximate nearest neighbours by cosine, at a cost that grows about as fast as the points.
 
-1. Equal points become one *node*, which travels as a short code (see ``quantisation``).
-2. Large groups are split into small cells, and each node takes its first *links* from a fixed
-   number of the nearest.
-3. A neighbour's neighbour is likely to be a neighbour (Dong, Charikar and Li, "Efficient k-nearest
+1. Equal points become one *node*.
+2. Large groups are split into *regions*. A node searches the nearest part of its own region and, if
+   it lies near a border, of a few others. So it travels a few times at most, however many nodes it
+   meets, and a small group is searched exactly.
+3. A sample of these lists is checked against all nodes. If they have their recall, they are final.
+
+Embeddings with little structure fail that check, and their lists are found by descent:
+
+4. Nodes travel as short codes (see ``quantisation``), and take their first *links* from a fixed
+   number of the nearest small cells.
+5. A neighbour's neighbour is likely to be a neighbour (Dong, Charikar and Li, "Efficient k-nearest
    neighbor graph construction", 2011). So the nodes that link to a node or from it, its *circle*,
    are compared with each other, round after round, until the lists have settled.
-4. A sample of the lists is checked against all nodes. While too many true neighbours are missing,
-   the lists are made longer and step 3 goes on.
-5. The best links are measured on the full vectors, which go only to the cells that they lead to.
+6. While a sample of the lists still misses too many true neighbours, the lists are made longer and
+   step 5 goes on.
+7. The best links are measured on the full vectors, which go only to the cells that they lead to.
 
 Whatever this cannot answer is left to the exact search: points whose lists stay short, those whose
 neighbours lie closer together than codes can tell, and all of them if even the longest lists fail
-the check. So are small groups, for which that is less work. A task holds one cell and the circles
-of its nodes, both of bounded size.
+the check. A task holds one region, or one cell and the circles of its nodes, all of bounded size.
 """
 
 import math
@@ -29,19 +35,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from feedhouse import schemas
+from feedhouse.functions.arrays import unit_rows
 from feedhouse.functions.keys import fingerprint, group_key
 from feedhouse.operators import links
 from feedhouse.operators.cells import probe_cells
 from feedhouse.operators.conform import union_all
-from feedhouse.operators.neighbours import HIT, PRECISION, nearest
+from feedhouse.operators.neighbours import HIT, nearest
 from feedhouse.operators.partitioning import attach, cogroup, map_blocks, spread
 from feedhouse.operators.quantisation import fit_codebook
 from feedhouse.operators.ranking import first_rows
+from feedhouse.operators.tiles import DECIMALS, PRECISION
 from feedhouse.session import Shared
 from feedhouse.storage.scratch import materialize, materialize_with
 
 # A cell of more than so many times its intended size is split again.
 CELL_SLACK = 8
+REGION_SLACK = 3
+# Regions grow with the points, from so many cells' worth, until a task can hold no more.
+WANTED_REGIONS, MIN_REGION_CELLS = 64, 16
+# In a region, a node is compared with so many cells' worth of nodes.
+SCANNED_CELLS = 48
 VISITORS_PER_BLOCK = 4096
 NODES_PER_MERGE = 1024
 CHECKED_NODES = 256
@@ -55,7 +68,8 @@ class Descent:
     A node starts in ``probes`` cells of about ``cell_size`` nodes and keeps ``width`` links. The
     lists have settled when a round renews no more than ``settled_share`` of them, and are then
     widened until they have ``min_recall``, which embeddings with little structure make costly.
-    Groups of at most ``exact_size`` points are searched exactly.
+    Groups of at most ``exact_size`` points are searched exactly. The vectors of a region have up to
+    about ``region_values`` coordinates in all, and a node visits no more than ``probes`` regions.
     """
 
     probes: int = 8
@@ -64,6 +78,7 @@ class Descent:
     settled_share: float = 0.02
     min_recall: float = 0.92
     exact_size: int = 2048
+    region_values: int = 2**21
 
 
 APPROXIMATE = Descent()
@@ -83,32 +98,42 @@ def nearest_by_descent(
     """
     exactly = partial(nearest, k=k, within=within, differing_in=differing_in)
     rooted = points.withColumn("_root", group_key(within))
-    is_large = F.col("count") > search.exact_size
-    sizes, totals = materialize_with(
-        rooted.groupBy("_root").count(),
-        "group-sizes",
-        large=F.sum(F.when(is_large, F.col("count"))),
-        small=F.count_if(~is_large),
-    )
+    dimensions = F.max(F.array_size("vector")).alias("dimensions")
+    sizes = rooted.groupBy("_root").agg(F.count("*").alias("count"), dimensions)
+    large = F.sum(F.when(F.col("count") > search.exact_size, F.col("count"))).alias("large")
+    totals = sizes.agg(large, F.max("dimensions").alias("dimensions")).first()
     if not totals["large"]:
         return exactly(points, points)
 
-    parts = ["_root", "vector"] if differing_in is None else ["_root", "vector", differing_in]
-    keyed = rooted.withColumn("_key", fingerprint(*parts))
-    family = F.xxhash64("_key" if differing_in is None else differing_in)
-    large = attach(keyed, sizes.filter(is_large), ["_root"], "left_semi")
-    nodes = _distinct_nodes(large.withColumn("_family", family), k)
-    lists = _settled_lists(nodes, math.ceil(totals["large"] / NODES_PER_MERGE), k, search)
-    if lists is None:
-        return exactly(points, points)
-    found = _measured(nodes, lists, k, differing_in is None)
-    found, counts = materialize_with(found, "neighbours", unsure=F.count_if(~F.col("is_sure")))
-
-    sure = found.filter("is_sure").withColumnRenamed("key", "_key")
-    answered = attach(keyed, sure, ["_key"]).select(*points.columns, "cell", "neighbours")
-    if not totals["small"] and not counts["unsure"]:
+    counts_itself = differing_in is None
+    parts = ["_root", "vector"] if counts_itself else ["_root", "vector", differing_in]
+    keyed = rooted.withColumn("_key", fingerprint(*parts)).withColumn("_node", F.xxhash64("_key"))
+    family = F.col("_node") if counts_itself else F.xxhash64(differing_in)
+    nodes = _distinct_nodes(keyed.withColumn("_family", family), k)
+    region_size = max(totals["large"] // WANTED_REGIONS, MIN_REGION_CELLS * search.cell_size)
+    region_size = min(region_size, search.region_values // totals["dimensions"])
+    found = _by_region(nodes, k, counts_itself, max(region_size, search.exact_size), search)
+
+    n_links = max(k - counts_itself, 1)
+    to_others = F.slice("neighbours.distance", k - n_links + 1, n_links).alias("distances")
+    guessed = found.filter("NOT is_whole").select("node", to_others)
+    # Lists that miss no more than a settled round would renew have nothing to gain from one.
+    wanted = search.min_recall or 1 - search.settled_share
+    if _sampled_recall(guessed, nodes, None, n_links) < wanted:
+        nodes = materialize(nodes.join(guessed, "node", "left_semi"), "search-nodes")
+        lists = _settled_lists(nodes, math.ceil(totals["large"] / NODES_PER_MERGE), k, search)
+        if lists is None:
+            return exactly(points, points)
+        measured = materialize(_measured(nodes, lists, k, counts_itself), "neighbours")
+        found = found.filter("is_whole").drop("is_whole").unionByName(measured)
+
+    sure = found.filter("is_sure").select(F.col("node").alias("_node"), "cell", "neighbours")
+    answered = attach(keyed, sure, ["_node"], is_written=True)
+    answered = answered.select(*points.columns, "cell", "neighbours")
+    if found.filter("NOT is_sure").isEmpty():
         return answered
-    rest = attach(keyed, sure.select("_key"), ["_key"], "left_anti")
+    rest = attach(keyed, sure.select("_node"), ["_node"], "left_anti", is_written=True)
+    rest = materialize(rest, "open-points")
     rivals = attach(rooted, rest.select("_root").distinct(), ["_root"], "left_semi")
     return answered.unionByName(exactly(rest.select(*points.columns), rivals))
 
@@ -116,12 +141,50 @@ def nearest_by_descent(
 def _distinct_nodes(points: DataFrame, k: int) -> DataFrame:
     """One ``node`` for equal points, with the k lowest of their ``ids``."""
     names = {"_root": "cell", "_family": "family", "vector": "vector"}
+    ids = F.sort_array(F.collect_list("id")).alias("ids")
     nodes = (
-        first_rows(points.select("_key", "id", *names), ["_key"], ["id"], k)
-        .groupBy(F.col("_key").alias("key"))
-        .agg(F.collect_list("id").alias("ids"), *[F.first(a).alias(b) for a, b in names.items()])
+        first_rows(points.select("_node", "id", *names), ["_node"], ["id"], k)
+        .groupBy(F.col("_node").alias("node"))
+        .agg(ids, *[F.first(a).alias(b) for a, b in names.items()])
     )
-    return materialize(nodes.withColumn("node", F.xxhash64("key")), "search-nodes")
+    return materialize(nodes, "search-nodes").withColumn("key", F.col("node"))
+
+
+def _by_region(
+    nodes: DataFrame, k: int, counts_itself: bool, size: int, search: Descent
+) -> DataFrame:
+    """Each node's k nearest ids in its regions; the list ``is_whole`` if it met all its group."""
+    points = nodes.withColumnRenamed("node", "id").withColumn("root", F.col("cell"))
+    largest, family = REGION_SLACK * size, [] if counts_itself else ["family"]
+    points = points.select("cell", "root", "key", "id", "ids", "vector", *family)
+    placed = probe_cells(points, unit_rows, search.probes, size, largest, borders=True)
+    is_whole = (F.col("cell") == F.col("root")).alias("is_whole")
+    columns = ["cell", "vector", *family]
+    visitors = placed.select(*columns, F.col("key").alias("node"), "is_home", is_whole)
+    residents = placed.filter("is_home").select(*columns, "ids")
+    hits = schemas.schema(
+        node=schemas.LONG,
+        cell=schemas.STRING,
+        is_whole=schemas.BOOLEAN,
+        distance=ArrayType(schemas.INT),
+        neighbour_id=nodes.schema["ids"].dataType,
+    )
+    scanned = max(SCANNED_CELLS * search.cell_size, search.exact_size)
+    work = partial(links.search_region, k=k, scanned=scanned, counts_itself=counts_itself)
+    found = map_blocks(visitors, residents, work, hits, key="cell", salt="node", block_rows=largest)
+
+    kept = [F.max(name).alias(name) for name in ("cell", "is_whole")]
+    found = spread(found, "node").groupBy("node").agg(*kept, _best_hits(k).alias("best"))
+    is_sure = (F.col("is_whole") | (F.size("best") == k)).alias("is_sure")
+    found = found.select("*", is_sure, *[F.col("best")[name].alias(name) for name in HIT])
+    distances = F.transform("distance", lambda steps: steps / 10**DECIMALS)
+    found = materialize(found.drop("best"), "neighbours").withColumn("distance", distances)
+    return found.withColumn("neighbours", F.arrays_zip(*HIT)).drop(*HIT)
+
+
+def _best_hits(k: int) -> Column:
+    """Aggregate lists of hits into the k nearest of them all."""
+    return F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*HIT)))), 1, k)
 
 
 def _settled_lists(nodes: DataFrame, n_merges: int, k: int, search: Descent) -> DataFrame | None:
@@ -142,24 +205,26 @@ def _settled_lists(nodes: DataFrame, n_merges: int, k: int, search: Descent) ->
         while renewed > search.settled_share:
             held = lists.select(*links.OFFERS.names, "group", "family", "code")
             lists, renewed = merged(held, _introduced(lists, book, width, next(rounds)))
-        if not search.min_recall or _sampled_recall(lists, book, k) >= search.min_recall:
+        if not search.min_recall or _sampled_recall(lists, lists, book, k) >= search.min_recall:
             return lists
         lists = lists.withColumn("is_new", F.array_repeat(F.lit(True), F.size("others")))
         width, renewed = math.ceil(WIDENING * width), math.inf
     return None
 
 
-def _sampled_recall(lists: DataFrame, book: Shared, k: int) -> float:
-    """The share of some nodes' first k links that are among their k nearest of all nodes, by code.
+def _sampled_recall(lists: DataFrame, nodes: DataFrame, book: Shared | None, k: int) -> float:
+    """The share of some nodes' first k links that are among their k nearest of all ``nodes``.
 
     Of a random sample, the third whose links are most alike in length is checked. Those lie where
     the points have least structure, so a hard topic cannot hide behind easy ones.
     """
-    sample = lists.filter(F.size("others") >= k).orderBy("node").limit(3 * CHECKED_NODES)
+    sample = lists.filter(F.size("distances") >= k).orderBy("node").limit(3 * CHECKED_NODES)
     flatness = F.try_divide(F.array_min("distances"), F.array_max("distances"))
     hardest = sample.orderBy(flatness.desc(), "node").limit(CHECKED_NODES)
     first_links = F.slice("distances", 1, k).alias("distances")
-    checked = hardest.select("group", "family", "code", first_links).toArrow()
+    traits = ["group", "code"] if book else [F.xxhash64("cell").alias("group"), "vector"]
+    everyone = nodes.select("node", "family", *traits)
+    checked = everyone.join(F.broadcast(hardest.select("node", first_links)), "node").toArrow()
     if not len(checked):
         return 1.0
 
@@ -169,7 +234,6 @@ def _sampled_recall(lists: DataFrame, book: Shared, k: int) -> float:
             counts += links.closer_than_links(checked, pa.table(batch), book).ravel()
         yield pa.record_batch({"link": np.flatnonzero(counts), "closer": counts[counts > 0]})
 
-    everyone = lists.select("group", "family", "code")
     tallies = everyone.mapInArrow(count_closer, "link bigint, closer bigint").groupBy("link")
     misses = tallies.agg(F.sum("closer").alias("closer")).filter(F.col("closer") >= k).count()
     return 1 - misses / (len(checked) * k)
@@ -237,12 +301,10 @@ def _measured(nodes: DataFrame, lists: DataFrame, k: int, counts_itself: bool) -
         neighbour_id=nodes.schema["ids"].dataType,
     )
     in_blocks = {"key": "block", "salt": "node", "block_rows": VISITORS_PER_BLOCK}
-    best = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*HIT)))), 1, k)
     found = map_blocks(visitors, residents, links.measure, hits, counted=visits, **in_blocks)
-    found = spread(found, "node").groupBy("node").agg(best.alias("neighbours"))
+    found = spread(found, "node").groupBy("node").agg(_best_hits(k).alias("neighbours"))
 
     all_tie = F.array_max("neighbours.distance") <= PRECISION
     is_sure = (F.size("neighbours") == k) & (all_tie | ~F.col("is_blurred"))
     cell = F.col("block").cast("string").alias("cell")
-    judged = found.join(lists, "node").select("node", cell, "neighbours", is_sure.alias("is_sure"))
-    return judged.join(nodes.select("node", "key"), "node").drop("node")
+    return found.join(lists, "node").select("node", cell, "neighbours", is_sure.alias("is_sure"))

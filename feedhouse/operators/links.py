@@ -10,12 +10,15 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from feedhouse import schemas
 from feedhouse.functions.arrays import lists_of, matrix_of, ranges, unit_rows
-from feedhouse.operators.neighbours import DECIMALS, HIT, PRECISION, strips
+from feedhouse.operators.neighbours import HIT, UNTILED_ROWS, nearest_rows, strips
+from feedhouse.operators.tiles import DECIMALS, PRECISION, UNLIMITED, search_tiles
 from feedhouse.session import Shared
 
 # Codes do not rank cosine distances under this share of their remainder's squared length.
 RESOLUTION = 0.1
 MAX_PENDING_LINKS = 1 << 21
+# A node is compared with at least this share of a region, whose size is bounded.
+MIN_SCANNED_SHARE = 0.3
 
 # A node's links: the other nodes, the blocks that those live in, and the distances by code.
 OFFERS = schemas.schema(
@@ -79,6 +82,10 @@ def _between(visitors: pa.Table, residents: pa.Table, book: Shared) -> np.ndarra
     codes = pa.chunked_array([*visitors["code"].chunks, *residents["code"].chunks])
     left, right = _lifted(book.value.decode(codes))
     between = code_distances(left[: len(visitors)], right[len(visitors) :])
+    return _allowed(between, visitors, residents)
+
+
+def _allowed(between: np.ndarray, visitors: pa.Table, residents: pa.Table) -> np.ndarray:
     group, family = (
         visitors[name].to_numpy()[:, None] == residents[name].to_numpy()
         for name in ("group", "family")
@@ -87,15 +94,60 @@ def _between(visitors: pa.Table, residents: pa.Table, book: Shared) -> np.ndarra
     return between
 
 
-def closer_than_links(checked: pa.Table, others: pa.Table, book: Shared) -> np.ndarray:
-    """For each link of the ``checked`` nodes, how many of the ``others`` are closer."""
-    limits, between = matrix_of(checked["distances"]) - PRECISION, _between(checked, others, book)
+def _measured_between(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
+    """:func:`_between` on the full vectors."""
+    between = 1 - unit_rows(visitors["vector"]) @ unit_rows(residents["vector"]).T
+    return _allowed(between, visitors, residents)
+
+
+def closer_than_links(checked: pa.Table, others: pa.Table, book: Shared | None) -> np.ndarray:
+    """For each link of the ``checked`` nodes, how many of the ``others`` are closer.
+
+    Nodes are compared by their ``code``, or without a ``book`` by their ``vector``.
+    """
+    between = _between(checked, others, book) if book else _measured_between(checked, others)
+    limits = matrix_of(checked["distances"]) - PRECISION
     rows, columns = (between < limits[:, -1:]).nonzero()
     counts = np.zeros(limits.shape, np.int64)
     np.add.at(counts, rows, between[rows, columns, None] < limits[rows])
     return counts
 
 
+def search_region(
+    visitors: pa.Table, residents: pa.Table, k: int, scanned: int, counts_itself: bool
+) -> pa.Table:
+    """Each visitor's k nearest ids among about the ``scanned`` residents that lie nearest.
+
+    Distances are exact, and given as whole numbers of their last decimal, which travel lighter.
+    """
+    if not len(residents):
+        return pa.table(dict.fromkeys(["node", "cell", "is_whole", *HIT], []))
+    visitors = visitors.sort_by("node")
+    residents = residents.take(pc.sort_indices(pc.list_element(residents["ids"], 0)))
+    sides = (visitors, residents)
+    families = None if counts_itself else tuple(side["family"].to_numpy() for side in sides)
+    task = (*(unit_rows(side["vector"]) for side in sides), np.full(len(visitors), UNLIMITED), k)
+    share = max(scanned / len(residents), MIN_SCANNED_SHARE)
+    if len(residents) <= min(scanned, UNTILED_ROWS):
+        rows, found, distances = nearest_rows(*task, families)
+    else:
+        rows, found, distances = search_tiles(*task, families, share, code_distances)
+
+    ids = residents["ids"].take(found)
+    link = pc.list_parent_indices(ids).to_numpy()
+    steps = np.rint(distances * 10**DECIMALS).astype(np.int32)
+    hits = pa.table([rows[link], steps[link], pc.list_flatten(ids)], ["row", *HIT])
+    sizes = np.bincount(rows[link], minlength=len(visitors))
+    hits = hits.sort_by([(name, "ascending") for name in hits.column_names])
+    hits = hits.filter(ranges(0, sizes) < k)
+    origin = {
+        "node": visitors["node"],
+        "cell": pc.if_else(visitors["is_home"], visitors["cell"], None),
+        "is_whole": pc.and_(visitors["is_whole"], share >= 1),
+    }
+    return pa.table(origin | {name: lists_of(hits[name], np.minimum(sizes, k)) for name in HIT})
+
+
 def probe(visitors: pa.Table, residents: pa.Table, book: Shared, width: int) -> pa.Table:
     """Each visitor's ``width`` best links to the residents of a cell, in no order."""
     if not len(residents):

@@ -34,15 +34,14 @@ from feedhouse.operators.cells import Place, bundles_in_reach, in_bundles, probe
 from feedhouse.operators.conform import union_all
 from feedhouse.operators.partitioning import attach, map_blocks, spread
 from feedhouse.operators.ranking import first_rows
+from feedhouse.operators.tiles import NO_HITS, PRECISION, UNLIMITED, Hits, choose, search_tiles
 from feedhouse.storage.scratch import materialize
 
-# Distances are compared at this precision, so that ties fall to the lowest id on any hardware.
-DECIMALS = 6
-PRECISION = 10.0**-DECIMALS
-UNLIMITED = 1e300
 HOME_BLOCK_ROWS = 2048
 FAR_BLOCK_ROWS = 16384
 DISTANCES_IN_CACHE = 2**19
+# Up to so many candidates, measuring every pair is less work than cutting them into tiles.
+UNTILED_ROWS = 4096
 HIT = ["distance", "neighbour_id"]
 
 
@@ -116,7 +115,7 @@ def nearest(
     points = materialize(union_all([distinct, _thin(offered, k, exclusive)]), "search-points")
     method = _search_probes if search.probes else _search_exactly
     found = materialize(method(points, k, metric, search), "neighbours")
-    answered = attach(asked, found.withColumnRenamed("key", "_key"), ["_key"])
+    answered = attach(asked, found.withColumnRenamed("key", "_key"), ["_key"], is_written=True)
     return answered.select(*queries.columns, "cell", "neighbours")
 
 
@@ -259,41 +258,37 @@ def _search_far_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Me
 def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
     """``queries`` with the k nearest of the candidates that lie within their ``limit``."""
     candidates = candidates.sort_by("id")
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    rows, columns, distances = NO_HITS
     if len(queries) and len(candidates):
         asking, offered = metric.place(queries["vector"]), metric.place(candidates["vector"])
-        limits = queries["limit"].to_numpy()
-        families = candidates["family"].drop_null().unique()
-        own = pc.index_in(queries["family"], families).fill_null(-1).to_numpy()
-        theirs = pc.index_in(candidates["family"], families).fill_null(-2).to_numpy()
-        for strip in strips(len(asking), len(offered)):
-            between = metric.between(asking[strip], offered)
-            if len(families):
-                between[own[strip, None] == theirs] = np.inf
-            rows, columns, distances = _choose(between, limits[strip], k)
-            found.append((rows + strip.start, columns, distances))
-
-    rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
+        names = candidates["family"].drop_null().unique()
+        own = pc.index_in(queries["family"], names).fill_null(-1).to_numpy()
+        theirs = pc.index_in(candidates["family"], names).fill_null(-2).to_numpy()
+        limits, families = queries["limit"].to_numpy(), (own, theirs) if len(names) else None
+        rows, columns, distances = nearest_rows(asking, offered, limits, k, families, metric)
+
     counts = np.bincount(rows, minlength=len(queries))
     return queries.append_column("distance", lists_of(distances, counts)).append_column(
         "neighbour_id", lists_of(candidates["id"].take(columns), counts)
     )
 
 
-def _choose(between: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Row, column and rounded value of each row's k smallest entries; ties go to the left."""
-    width, lanes = between.shape[1], 8 * k
-    if width >= lanes:
-        # Each lane's minimum is a different entry, so the k-th of them bounds the row's k-th.
-        minima = between[:, : width - width % lanes].reshape(len(between), -1, lanes).min(axis=1)
-        limits = np.minimum(limits, np.partition(minima, k - 1)[:, k - 1] + PRECISION)
-    close = between <= limits[:, None]
-    if np.count_nonzero(close) > lanes * len(between):
-        # Near-copies tie in droves; cut those before sorting, with the column as the last digits.
-        order = np.rint(between * 10**DECIMALS) + np.arange(width) / width
-        close &= order <= np.partition(order, k - 1)[:, [k - 1]]
-    rows, columns = np.divmod(np.flatnonzero(close), width)
-    values = np.abs(between[rows, columns].round(DECIMALS))
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    best = np.lexsort((values, rows))[rank < k]
-    return rows[best], columns[best], values[best]
+def nearest_rows(
+    asking: np.ndarray,
+    offered: np.ndarray,
+    limits: np.ndarray,
+    k: int,
+    families: tuple[np.ndarray, np.ndarray] | None,
+    metric: Metric = COSINE,
+) -> Hits:
+    """For each row of ``asking``, the k nearest ``offered`` of other families within its limit."""
+    if metric.between is _cosine and len(offered) > UNTILED_ROWS:
+        return search_tiles(asking, offered, limits, k, families)
+    found = []
+    for strip in strips(len(asking), len(offered)):
+        between = metric.between(asking[strip], offered)
+        if families:
+            between[families[0][strip, None] == families[1]] = np.inf
+        rows, columns, distances = choose(between, limits[strip], k)
+        found.append((rows + strip.start, columns, distances))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))

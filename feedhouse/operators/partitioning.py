@@ -48,19 +48,27 @@ def _is_small(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    is_written: bool = False,
+) -> DataFrame:
     """Join a per-key summary to its rows without piling a hot key into one task.
 
     Spark broadcasts a summary that is estimated to be small. Any other is written out, so that it
     is still broadcast if its true size allows. If not, adaptive execution splits the hot key, but
     only when no aggregation before or after the join shares its partitioning: the write rules out
-    the one, and joining on a struct of the key the other.
+    the one, and joining on a struct of the key the other. A summary that ``is_written`` already is
+    not written again.
     """
     on = list(on)
     if _is_small(summary):
         joined = rows.join(summary, on, how)
     else:
-        written = materialize(summary.dropna(subset=on), "summary")
+        keyed = summary.dropna(subset=on)
+        written = keyed if is_written else materialize(keyed, "summary")
         left, right = (side.withColumn("_on", F.struct(*on)) for side in (rows, written))
         joined = left.join(right.drop(*on), "_on", how).drop("_on")
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

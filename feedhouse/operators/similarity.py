@@ -14,8 +14,9 @@ from feedhouse.functions.numbers import finite
 from feedhouse.functions.vectors import dot, is_usable, unit, vector_sum
 from feedhouse.operators.descent import Descent, nearest_by_descent
 from feedhouse.operators.graphs import connected_components
-from feedhouse.operators.neighbours import DECIMALS, EXACT, PRECISION, Search, nearest
+from feedhouse.operators.neighbours import EXACT, Search, nearest
 from feedhouse.operators.partitioning import attach, widen
+from feedhouse.operators.tiles import DECIMALS, PRECISION
 from feedhouse.storage.scratch import materialize
 
 SIMILAR_POSTS = 5

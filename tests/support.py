@@ -87,6 +87,17 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scratch_bytes(spark, folder, action):
+    """What ``action`` returns, and the size of the intermediate results that it writes."""
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(folder / "measured"))
+    try:
+        result = action()
+    finally:
+        spark.sparkContext.setCheckpointDir(before or str(folder / "later"))
+    return result, sum(path.stat().st_size for path in (folder / "measured").rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

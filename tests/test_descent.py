@@ -16,7 +16,7 @@ from feedhouse.queries.similarity import knn_graph_recall
 from feedhouse.storage.scratch import materialize
 from tests import brute_force
 from tests.samples import clustered_vectors
-from tests.support import rows_of
+from tests.support import rows_of, scratch_bytes
 
 SMALL = Descent(probes=4, cell_size=40, width=20, exact_size=160)
 
@@ -78,6 +78,40 @@ def test_four_times_the_points_cost_at_most_six_times_the_distances(spark, monke
     assert costs[1] <= 6 * costs[0]
 
 
+def test_posts_with_topics_are_written_out_a_few_times_only(spark, tmp_path):
+    vectors = clustered_vectors(12_000, 32, 20)
+    edges, written = scratch_bytes(spark, tmp_path, lambda: graph(spark, vectors))
+    assert hit_rates(edges, vectors, 14).mean() >= 0.9
+    assert written < 6 * vectors.astype(np.float32).nbytes
+
+
+def test_neighbours_are_found_across_the_borders_of_several_levels_of_regions(spark, monkeypatch):
+    monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 5)
+    monkeypatch.setattr(descent, "_settled_lists", lambda *_: pytest.fail("Needed a descent."))
+    vectors = np.random.default_rng(0).normal(size=(4000, 4))
+    edges = graph(spark, vectors, replace(SMALL, probes=8, region_values=4 * 160))
+    assert hit_rates(edges, vectors, 14, every=4).mean() >= 0.95
+
+
+def test_a_descent_in_one_account_keeps_the_exact_lists_of_the_others(spark, monkeypatch):
+    settle, descents = descent._settled_lists, []
+    monkeypatch.setattr(descent, "_settled_lists", lambda *a: descents.append(a) or settle(*a))
+    monkeypatch.setattr(descent, "SCANNED_CELLS", 1)
+    vectors = np.random.default_rng(0).normal(size=(900, 32)).astype(np.float32)
+    vectors[800:860] = vectors[800] + vectors[800:860] / 200
+    vectors[860:880], vectors[880:] = vectors[860], 0
+    posts = posts_of(spark, vectors, accounts=[1] * 50 + [2] * 850)
+    found = np.array(rows_of(similarity.similar_posts(posts, 32, search=SMALL)))
+    others, cosines = found[:, 3].astype(int).reshape(900, 5), found[:, 4].reshape(900, 5)
+
+    distances = brute_force.cosine_distances(vectors)
+    distances[:50, 50:] = distances[50:, :50] = np.inf
+    true = brute_force.nearest_others(distances, 5)
+    listed, best = (np.take_along_axis(distances, ids, axis=1) for ids in (others, true))
+    assert descents and (others[:50] == true[:50]).all()
+    assert (cosines == (1 - listed).round(6)).all() and (listed <= best[:, -1:]).mean() >= 0.9
+
+
 def test_a_hot_account_with_a_hot_topic_in_many_dimensions(spark):
     vectors = np.vstack([clustered_vectors(3000, 256, 1), clustered_vectors(6000, 256, 20, seed=1)])
     found = similarity.similar_posts(posts_of(spark, vectors), 256, search=APPROXIMATE)
