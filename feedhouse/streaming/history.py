@@ -1,48 +1,92 @@
 """Keeping a stream's rows in Spark's state store, for results that any new row can overturn."""
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedhouse.functions.arrays import lists_of
 from feedhouse.operators.issues import JSON_OPTIONS
 
+BUCKETS = 512
+RECORDS_PER_FRAME = 10_000
+_PARCELS = (
+    "bucket int, slice int, groups array<bigint>, ids array<bigint>, records array<string>, "
+    "touched array<bigint>"
+)
+_KEPT = pa.schema({"group": pa.int64(), "id": pa.int64(), "record": pa.large_string()})
 
-def with_history(stream: DataFrame, group: str, row_id: str, slices: int = 1) -> DataFrame:
+
+def with_history(
+    stream: DataFrame, group: str, row_id: str, slices: int = 1, buckets: int = BUCKETS
+) -> DataFrame:
     """In each micro-batch, every row ever received of the groups that the batch touches.
 
     Rows count once by their bigint ``row_id``, whatever their order and however often they come.
-    The state is keyed by group, so no other group's rows are read. A large group is spread over
-    ``slices`` keys, all of which a new row wakes; their number must not change for a checkpoint.
+    Every key of the state costs a call, so groups share so many ``buckets``, and only those of the
+    touched groups are read. A bucket is spread over ``slices`` keys, all of which a new row wakes.
+    Neither number may change for a checkpoint.
     """
-    is_home = F.col("slice") == F.pmod(F.xxhash64("id"), F.lit(slices))
-    records = stream.select(group, row_id, F.to_json(F.struct("*"), JSON_OPTIONS))
+    records = stream.select(
+        F.pmod(F.xxhash64(group), F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(row_id), F.lit(slices)).cast("int").alias("slice"),
+        F.xxhash64(group).alias("group"),
+        F.col(row_id).cast("bigint").alias("id"),
+        F.to_json(F.struct("*"), JSON_OPTIONS).alias("record"),
+    )
     known = (
-        records.toDF("group", "id", "record")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-        .withColumn("record", F.when(is_home, F.col("record")))
-        .groupBy("group", "slice")
+        records.mapInArrow(partial(_parcels, slices=slices), _PARCELS)
+        .groupBy("bucket", "slice")
         .applyInPandasWithState(
-            _remember,
-            "record string",
-            "ids array<bigint>, records array<string>",
-            "update",
-            GroupStateTimeout.NoTimeout,
+            _remember, "record string", "rows binary", "update", GroupStateTimeout.NoTimeout
         )
     )
     return known.select(F.inline(F.array(F.from_json("record", stream.schema, JSON_OPTIONS))))
 
 
+def _parcels(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.RecordBatch]:
+    """For every slice of a batch's buckets, its rows and the groups ``touched`` in the bucket."""
+    for batch in filter(len, batches):
+        rows = pa.table(batch).sort_by([("bucket", "ascending"), ("slice", "ascending")])
+        woken = rows.group_by("bucket").aggregate([("group", "distinct")]).sort_by("bucket")
+        places = np.searchsorted(woken["bucket"].to_numpy(), rows["bucket"].to_numpy())
+        n_keys = len(woken) * slices
+        sizes = np.bincount(places * slices + rows["slice"].to_numpy(), minlength=n_keys)
+        bucket, numbers = np.divmod(np.arange(n_keys, dtype=np.int32), slices)
+        keys = {"bucket": woken["bucket"].take(bucket), "slice": numbers}
+        lists = {f"{name}s": lists_of(rows[name], sizes) for name in _KEPT.names}
+        touched = {"touched": woken["group_distinct"].take(bucket)}
+        yield from pa.table(keys | lists | touched).to_batches()
+
+
 def _remember(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = dict(zip(*state.get, strict=True)) if state.exists else {}
-    n_before = len(known)
-    for part in parts:
-        for row_id, record in zip(part["id"].tolist(), part["record"].tolist(), strict=True):
-            if isinstance(record, str):
-                known.setdefault(row_id, record)
-    if len(known) > n_before:
-        state.update((list(known), list(known.values())))
-    if known:
-        yield pd.DataFrame({"record": list(known.values())})
+    parcels = pd.concat(parts)
+
+    def gathered(name: str, kind: pa.DataType) -> pa.Array:
+        return pa.array([v for row in parcels[name] for v in row], kind, from_pandas=True)
+
+    before = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _KEPT.empty_table()
+    new = pa.table([gathered(f"{field.name}s", field.type) for field in _KEPT], schema=_KEPT)
+    known = pa.concat_tables([before, new])
+    numbered = known.append_column("at", [np.arange(len(known))])
+    firsts = numbered.group_by(["group", "id"], use_threads=False).aggregate([("at", "min")])
+    known = known.take(firsts["at_min"])
+    if len(known) > len(before):
+        state.update((_compressed(known),))
+
+    records = known["record"].filter(pc.is_in(known["group"], gathered("touched", pa.int64())))
+    for start in range(0, len(records), RECORDS_PER_FRAME):
+        yield pd.DataFrame({"record": records.slice(start, RECORDS_PER_FRAME).to_numpy()})
+
+
+def _compressed(rows: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedhouse import schemas
 from feedhouse.operators.conform import conform
 from feedhouse.operators.labelling import parse_replies
-from feedhouse.operators.terms import TermModel, TermRules, scorable, with_terms
+from feedhouse.operators.terms import TermModel, TermRules, scorable
 from feedhouse.operators.upsert import newest_rows, replace_groups, rival_rows
 from feedhouse.plans import deliveries
 from feedhouse.session import concurrently
@@ -88,7 +88,8 @@ def keep_terms(
     """Keep :func:`live_terms` current.
 
     One new post shifts the weights of all its account's posts. So the posts are kept as keyed
-    state, and a delivery reads only that of the accounts that it touches and scores those afresh.
+    state, and a delivery scores only the accounts that it touches afresh. They are kept as texts,
+    which are a third the size of their terms.
     Choose enough ``slices`` for one of the largest account's to fit in a task.
     """
 
@@ -98,9 +99,6 @@ def keep_terms(
 
     texts = feed.select("post_id", "account_id", "post_text", "engagement_rate")
     kept = scorable(texts, ["account_id"])
-    if not isinstance(rules.stop_words, DataFrame):
-        # Without a join to make, each post can be split into terms once and for all.
-        kept = with_terms(kept, rules.stop_words).drop("post_text")
     known = with_history(kept, "account_id", "post_id", slices)
     return start("terms", known, warehouse, load, trigger)
 

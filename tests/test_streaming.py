@@ -134,6 +134,22 @@ def test_a_delivery_brings_up_the_whole_history_of_its_own_groups_only(deliver):
     assert rows_of(batches[-1]) == [(number % 20, number, LATE, 1 / 3) for number in touched]
 
 
+def test_many_accounts_share_few_state_keys_and_wake_no_other(deliver):
+    batches, queries = [], []
+
+    def job(feed, warehouse):
+        rows = feed.select("account_id", "post_id")
+        known = with_history(rows, "account_id", "post_id", slices=3, buckets=2)
+        query = start("seen", known, warehouse, lambda b, _: batches.append(b), UNTIL_CAUGHT_UP)
+        queries.append(query)
+        return query
+
+    deliver(job, "post_feed", [post(number, account_id=number % 100) for number in range(400)])
+    deliver(job, "post_feed", [post(7, account_id=7), post(407, account_id=7)])
+    assert rows_of(batches[-1]) == [(7, number) for number in range(7, 500, 100)]
+    assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 6
+
+
 def test_a_late_run_adds_its_days_but_restates_no_newer_one(deliver, brands, accounts, warehouse):
     job = partial(exports.keep_metrics, brands=brands, accounts=accounts)
     header, monday = "Date,Impressions\n", '"Mon, Jan 5, 2026",'
