@@ -132,6 +132,23 @@ def test_blocks_are_equal_whatever_the_cells_and_keep_linked_points_together(spa
     assert np.mean([block[n] == row.block for row in cut for _, n in row.neighbours]) > 0.8
 
 
+def test_the_blocks_of_a_large_graph_grow_up_to_a_bound(spark, monkeypatch):
+    following = F.struct(F.lit(0.1).alias("distance"), (F.col("id") + 1).alias("neighbour_id"))
+    lists = spark.range(4096).select(
+        F.lit("a").alias("map"),
+        F.expr("string(id DIV 512)").alias("cell"),
+        F.col("id").alias("post_id"),
+        F.array(following).alias("neighbours"),
+    )
+
+    def block_sizes():
+        return rows_of(balanced_blocks(lists, "map", 4).groupBy("block").count(), "count")
+
+    assert block_sizes() == [(32,)] * 128
+    monkeypatch.setattr("feedhouse.operators.graph_blocks.MAX_BLOCK_POINTS", 16)
+    assert block_sizes() == [(16,)] * 256
+
+
 def test_degenerate_groups_get_finite_places(spark):
     groups = {1: [[1.0, 2.0]], 2: [[1.0, 1.0]] * 30, 3: [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]}
     rows = [(run, vector) for run, vectors in groups.items() for vector in vectors]
