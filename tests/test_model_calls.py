@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from feedhouse.models.breaker import CircuitBreaker
+from feedhouse.operators import inference
 from feedhouse.operators.inference import TRIAL_TEXTS, with_embeddings, with_replies
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 
 def ask(model, questions):
@@ -109,3 +110,17 @@ def test_only_replies_in_json_are_reused(spark, warehouse, call_log):
     assert run("1", "Label.") == ([("busy", "1"), ("{}", "1")], ["busy", "{}"])
     assert run("2", "Label.") == ([("busy", "2"), ("{}", "1")], ["busy"])
     assert run("3", "Label well.")[1] == ["busy", "{}"]
+
+
+def test_questions_are_shuffled_once_on_their_way_to_the_model(spark, monkeypatch):
+    plans, write = {}, inference.materialize
+
+    def noting(rows, purpose):
+        plans[purpose] = final_plan(rows)
+        return write(rows, purpose)
+
+    monkeypatch.setattr(inference, "materialize", noting)
+    posts = spark.range(0, 40, 1, 4).selectExpr("id", "repeat('a', int(id % 3)) AS post_text")
+    embedded = with_embeddings(posts, lambda texts: [[float(len(text))] for text in texts])
+    assert rows_of(embedded, "id", "embedding") == [(n, [n % 3]) for n in range(40)]
+    assert plans["answers"].count("Exchange") == 1
