@@ -26,6 +26,8 @@ from feedhouse.storage.scratch import materialize
 FIRST_SPLIT_FINENESS = 12
 LATER_SPLIT_FINENESS = 3
 MAX_FAN_OUT = 256
+# Bundles grow with the points until a task can hold no more, so a query makes no more trips.
+WANTED_BUNDLES = 32
 LLOYD_STEPS = 6
 BLOCK_ROWS = 8192
 # A cell that is more than so many times its intended size is split.
@@ -40,25 +42,28 @@ _CENTRES = "cell string, block long, fan_out long, key string, vector array<doub
 
 
 def split_cells(
-    points: DataFrame, place: Place, cell_size: int
+    points: DataFrame, place: Place, cell_size: int, task_size: int = 0
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Move ``points`` down to cells of at most ``cell_size`` candidates.
 
     Points have a starting ``cell``, a unique ``key``, a ``vector`` and, if they are candidates, an
     ``id``. ``place`` turns vectors into Euclidean positions. Returns all points in their final
-    cells and the centres of each level of splits.
+    cells and the centres of each level of splits. A cell that came out of a split is left whole up
+    to ``task_size`` candidates, since a query would have to travel to most of its parts.
     """
     settled: list[DataFrame] = []
     levels: list[DataFrame] = []
-    fineness = FIRST_SPLIT_FINENESS
-    while (largest := _largest_cell(points)) > cell_size:
-        fan_out = F.ceil(F.col("count") / (cell_size / fineness))
-        centres = _fit_level(points, place, cell_size, fan_out, largest)
+    fineness, limit = FIRST_SPLIT_FINENESS, cell_size
+    while (largest := _largest_cell(points)) > limit:
+        fan_out = F.ceil(F.col("count") / (limit / fineness))
+        centres = _fit_level(points, place, limit, fan_out, largest)
         outcome = schemas.schema(points.schema, margins=ArrayType(schemas.DOUBLE))
         stayed, moved = _step_down(points, centres, partial(_move, place=place), outcome)
         points, fineness = moved.dropna(subset="key").drop("margins"), LATER_SPLIT_FINENESS
         settled.append(stayed)
-        centres = _with_bundles(_with_margins(centres, moved), points, cell_size)
+        limit = max(cell_size, task_size)
+        bundle_size = limit if levels else min(max(largest // WANTED_BUNDLES, cell_size), limit)
+        centres = _with_bundles(_with_margins(centres, moved), points, bundle_size)
         levels.append(materialize(centres, "cell-margins"))
     return union_all([*settled, points]), levels
 
@@ -198,8 +203,8 @@ def _with_bundles(centres: DataFrame, points: DataFrame, cell_size: int) -> Data
     """``centres`` with the ``bundle`` that each child is searched in, and its ``seat`` there.
 
     Small cells prune well, but a query would have to travel to each. So final siblings are packed
-    into bundles of about ``cell_size`` candidates, and never twice that. A child that is going to
-    be split stays alone under its own name.
+    into bundles of about ``cell_size`` candidates, and never twice that. A larger child, which may
+    yet be split, stays alone under its own name.
     """
     sizes = _cell_sizes(points).withColumnRenamed("cell", "child")
     siblings = Window.partitionBy("cell").orderBy("child")

@@ -39,6 +39,7 @@ from feedhouse.storage.scratch import materialize
 
 HOME_BLOCK_ROWS = 2048
 FAR_BLOCK_ROWS = 16384
+MAX_TASK_ROWS = 2**18
 DISTANCES_IN_CACHE = 2**19
 # Up to so many candidates, measuring every pair is less work than cutting them into tiles.
 UNTILED_ROWS = 4096
@@ -74,14 +75,18 @@ class Search:
     With ``probes``, groups are cut into cells of about ``probed_size`` candidates, and a query
     starts in so many of the nearest instead of its own alone. Either way it goes on to every other
     cell in its reach, so these settings decide the cost and never the neighbours.
+
+    Without probes, a search by cosine lets the cells and bundles of a very large group outgrow
+    ``cell_size``, until their vectors have ``task_values`` coordinates in all.
     """
 
     probes: int | None = None
     probed_size: int = 160
     cell_size: int = 8192
+    task_values: int = 0
 
 
-EXACT = Search()
+EXACT = Search(task_values=2**23)
 
 
 def nearest(
@@ -161,7 +166,11 @@ def _visit(
 
 
 def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -> DataFrame:
-    points, levels = split_cells(points, metric.place, search.cell_size)
+    # Only cosines are searched by tiles, which a large cell needs.
+    sample = points.select(F.array_size("vector")).filter(~is_zero(F.col("vector"))).first()
+    task_size = search.task_values // sample[0] if sample and metric is COSINE else 0
+    task_size = min(task_size, MAX_TASK_ROWS)
+    points, levels = split_cells(points, metric.place, search.cell_size, task_size)
     candidates = points.filter(F.col("id").isNotNull())
     queries = points.filter(F.col("id").isNull()).drop("id")
     near = partial(_search_cell, k=k, metric=metric)
@@ -171,12 +180,19 @@ def _search_exactly(points: DataFrame, k: int, metric: Metric, search: Search) -
         at_home = _visit(unlimited, candidates, near, HOME_BLOCK_ROWS, "key", "cell")
         return at_home.select("key", "cell", F.sort_array("hits").alias("neighbours"))
 
-    at_home = _visit(unlimited, candidates, near, HOME_BLOCK_ROWS, *queries.columns)
-    return _search_in_reach(at_home, candidates, levels, k, metric)
+    # Every block of queries gets a copy of its cell, so blocks have to grow with the cells.
+    home_rows, far_rows = (max(rows, task_size // 2) for rows in (HOME_BLOCK_ROWS, FAR_BLOCK_ROWS))
+    at_home = _visit(unlimited, candidates, near, home_rows, *queries.columns)
+    return _search_in_reach(at_home, candidates, levels, k, metric, far_rows)
 
 
 def _search_in_reach(
-    at_home: DataFrame, candidates: DataFrame, levels: list[DataFrame], k: int, metric: Metric
+    at_home: DataFrame,
+    candidates: DataFrame,
+    levels: list[DataFrame],
+    k: int,
+    metric: Metric,
+    block_rows: int = FAR_BLOCK_ROWS,
 ) -> DataFrame:
     """Complete each query's first ``hits`` from the other cells that could hold a nearer one."""
     at_home = materialize(at_home, "search-home")
@@ -189,7 +205,7 @@ def _search_in_reach(
     )
     visits = bundles_in_reach(travellers, levels, metric.place).drop("home", "probed", "reach")
     far = partial(_search_bundle, k=k, metric=metric)
-    abroad = _visit(visits, in_bundles(candidates, levels), far, FAR_BLOCK_ROWS, "key")
+    abroad = _visit(visits, in_bundles(candidates, levels), far, block_rows, "key")
     abroad = (
         first_rows(abroad.select("key", F.inline("hits")), ["key"], HIT, k)
         .groupBy("key")
@@ -242,6 +258,8 @@ def _search_bundle(queries: pa.Table, candidates: pa.Table, k: int, metric: Metr
 
 def _search_far_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Most visitors find nothing, so a quick pass in single precision sends those away first."""
+    if _is_tiled(metric, len(candidates)):
+        return _search_cell(queries, candidates, k, metric)
     hopeful = np.zeros(len(queries), bool)
     if len(candidates):
         asking, offered = metric.place(queries["vector"]), metric.place(candidates["vector"])
@@ -273,6 +291,10 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric
     )
 
 
+def _is_tiled(metric: Metric, n_candidates: int) -> bool:
+    return metric.between is _cosine and n_candidates > UNTILED_ROWS
+
+
 def nearest_rows(
     asking: np.ndarray,
     offered: np.ndarray,
@@ -282,7 +304,7 @@ def nearest_rows(
     metric: Metric = COSINE,
 ) -> Hits:
     """For each row of ``asking``, the k nearest ``offered`` of other families within its limit."""
-    if metric.between is _cosine and len(offered) > UNTILED_ROWS:
+    if _is_tiled(metric, len(offered)):
         return search_tiles(asking, offered, limits, k, families)
     found = []
     for strip in strips(len(asking), len(offered)):

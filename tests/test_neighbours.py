@@ -68,6 +68,18 @@ def test_the_neighbour_graph_is_exact_over_several_levels(spark, odd_posts, monk
     assert rows_of(similarity.neighbour_graph(lists)) == expected
 
 
+def test_cells_that_fit_a_task_are_not_split_again_and_stay_exact(spark, odd_posts, monkeypatch):
+    monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 6)
+    monkeypatch.setattr("feedhouse.operators.neighbours.UNTILED_ROWS", 20)
+    monkeypatch.setattr("feedhouse.operators.tiles.TILE_ROWS", 4)
+    search = Search(cell_size=40, task_values=8 * 600)
+    lists = similarity.neighbourhoods(frame(spark, POSTS, odd_posts), 8, search)
+    distances = brute_force.cosine_distances([post[3] for post in odd_posts])
+    expected = brute_force.nearest_others(distances, 14).tolist()
+    assert rows_of(lists, "post_id", "neighbours.neighbour_id") == list(enumerate(expected))
+    assert 1 < lists.select("cell").distinct().count() <= 6
+
+
 def test_near_copies_tie_by_id(spark):
     scales = np.random.default_rng(0).uniform(0.5, 2, size=(400, 1))
     vectors = (clustered_vectors(1) * scales).astype(np.float32)
