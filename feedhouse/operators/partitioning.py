@@ -12,6 +12,9 @@ from feedhouse.storage.scratch import materialize
 
 TASKS_PER_CORE = 3
 MIN_TASK_BYTES = 64 * 1024
+SCANNED_BYTES_PER_TASK = 8 << 20
+# What Spark estimates for a source whose size it cannot tell.
+UNKNOWN_BYTES = 2**63 - 1
 HOT_KEY_ROWS = 128
 MAX_HOT_KEYS = 20_000
 
@@ -29,6 +32,15 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(full_width(frame.sparkSession), *keys)
 
 
+def spread_in_order(frame: DataFrame, *order: str) -> DataFrame:
+    """Range-partition for work that multiplies its rows: the more input, the more parts."""
+    width = full_width(frame.sparkSession)
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size())]
+    scanned = sum(size for size in sizes if size < UNKNOWN_BYTES)
+    return frame.repartitionByRange(max(width, scanned // SCANNED_BYTES_PER_TASK), *order)
+
+
 def widen(frame: DataFrame) -> DataFrame:
     """Repartition a scan of fewer files than there are cores; leave any other frame alone."""
     if frame.isStreaming:

@@ -1,8 +1,8 @@
 """Which words and word pairs drive engagement: TF-IDF weighted by engagement rate.
 
-A separate model is fitted for every group of posts, usually an account. The post-by-term matrix
-is a long table, so no group is ever gathered: a hot account is spread by post and by term, and
-the only per-group steps see at most one vocabulary.
+A separate model is fitted for every group of posts, usually an account. No group is ever gathered, and
+the post-by-term matrix is never shuffled: tasks count the terms of their own posts, and each post
+is then weighted where it lies, against its group's vocabulary, which is one row of bounded size.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,7 +16,7 @@ from feedhouse import schemas
 from feedhouse.functions.keys import term_key
 from feedhouse.functions.numbers import finite
 from feedhouse.functions.text import has_content, words, words_and_pairs
-from feedhouse.operators.partitioning import attach, spread
+from feedhouse.operators.partitioning import attach, spread, spread_in_order, widen
 from feedhouse.operators.ranking import top_rows
 
 # A short list, or for any length a table with the column ``word``.
@@ -105,6 +105,11 @@ class TermModel:
         self.group = list(group)
         self.rules = rules
         self.posts = scorable(posts, group)
+        content = "terms" if "terms" in posts.columns else "post_text"
+        self._texts = self.posts.select("post_id", *group, "engagement_rate", content)
+
+    def _split(self, texts: DataFrame) -> DataFrame:
+        return texts if "terms" in texts.columns else with_terms(texts, self.rules.stop_words)
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -115,9 +120,17 @@ class TermModel:
     def vocabulary(self) -> DataFrame:
         """Each group's most frequent terms, ranked, with their smoothed ``idf``."""
         sizes = self.posts.groupBy(*self.group).agg(F.count("*").alias("posts"))
+        # With a group's posts side by side, most of the counting is done before the shuffle.
+        split = self._split(spread_in_order(self._texts, *self.group, "post_id"))
+        # All of a post's terms, and then each of them once more to count the post.
+        listed = F.posexplode_outer(F.concat("terms", F.array_distinct("terms")))
+        occurs = F.col("position") < F.col("n_terms")
         frequent = (
-            self.counts.groupBy(*self.group, "term")
-            .agg(F.sum("occurrences").alias("total_count"), F.count("*").alias("post_count"))
+            split.withColumn("n_terms", F.array_size("terms"))
+            .select(*self.group, "n_terms", listed.alias("position", "term"))
+            .filter(F.col("term").isNotNull())
+            .groupBy(*self.group, "term")
+            .agg(F.count_if(occurs).alias("total_count"), F.count_if(~occurs).alias("post_count"))
             .filter(F.col("post_count") >= self.rules.min_posts_per_term)
         )
         order = [F.desc("total_count"), "term"]
@@ -131,11 +144,31 @@ class TermModel:
     @cached_property
     def weights(self) -> DataFrame:
         """Per post and vocabulary term, its unit-length ``weight`` and ``contribution``."""
-        raw = F.col("occurrences") * F.col("idf")
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("post_id")))
+        # Joining on a struct leaves adaptive execution free to split a hot group; see ``attach``.
+        key = F.struct(*self.group).alias("_group")
+        ranked = F.sort_array(F.collect_list(F.struct("term_rank", "term", "idf"))).alias("ranked")
+        vocabularies = self.vocabulary.groupBy(*self.group).agg(ranked)
+        vocabularies = vocabularies.select(key, "ranked.term", "ranked.idf")
+        texts = widen(self._texts)
+        if isinstance(self.rules.stop_words, DataFrame):
+            # Splitting then takes a shuffle, which must not carry a vocabulary for every post.
+            texts = self._split(texts)
+        joined = texts.select("*", key).join(vocabularies.toDF("_group", "known", "idfs"), "_group")
+
+        def entry(term: Column) -> Column:
+            occurrences = F.array_size("terms") - F.array_size(F.array_remove("terms", term))
+            idf = F.element_at("idfs", F.array_position("known", term).cast("int"))
+            return F.struct(term.alias("term"), (occurrences * idf).alias("raw"))
+
+        squares = F.aggregate("entries.raw", F.lit(0.0), lambda total, raw: total + raw * raw)
         return (
-            self.counts.join(self.vocabulary, ["term", *self.group])
-            .withColumn("weight", raw / length)
+            self._split(joined)
+            .withColumn("entries", F.transform(F.array_intersect("known", "terms"), entry))
+            .withColumn("length", F.sqrt(squares))
+            .select("post_id", *self.group, "engagement_rate", "length", F.inline_outer("entries"))
+            .filter(F.col("term").isNotNull())
+            .withColumn("weight", F.col("raw") / F.col("length"))
+            .drop("raw", "length")
             .withColumn("contribution", F.col("weight") * F.col("engagement_rate"))
         )
 

@@ -1,5 +1,6 @@
 """The properties of the plans that matter on a cluster."""
 
+import os
 import re
 from datetime import datetime
 
@@ -85,6 +86,25 @@ def test_keywords_are_matched_without_a_nested_loop(spark, small_data):
     assert not re.search("NestedLoop|Cartesian|csv_text|sheets", plan)
 
 
+def shuffle_keys(plan):
+    """The columns by which each exchange of a plan is hashed."""
+    found = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    return [set(re.findall(r"(\w+)#", keys)) for keys in found]
+
+
+def test_the_terms_of_single_posts_are_neither_joined_nor_regrouped(spark, small_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(terms.monthly_term_changes(spark, small_data))
+    assert {"post_id"} not in shuffle_keys(plan) and not re.search(r"Join \[[^]]*term#", plan)
+
+
+def test_more_posts_are_split_into_terms_by_more_tasks(spark, small_data, monkeypatch):
+    size = os.path.getsize(f"{small_data}/post_feed.parquet")
+    monkeypatch.setattr("feedhouse.operators.partitioning.SCANNED_BYTES_PER_TASK", size // 40)
+    plan = final_plan(terms.account_vocabulary(spark, small_data))
+    assert re.search(r"rangepartitioning\(account_id.*, 40\)", plan)
+
+
 def test_term_scoring_stays_in_the_jvm_and_reads_only_its_columns(spark, small_data):
     plan = final_plan(terms.account_model(Dataset(spark, small_data)).scores)
     assert not re.search("Python|Arrow|SinglePartition|embedding|label_reply", plan)
