@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.json_text import is_json_object, whole_number
-from feedhouse.operators.partitioning import attach
+from feedhouse.operators.partitioning import attach, spread
 
 INSTRUCTION = (
     "Label the social-media post below. Pick exactly one id from each of the three lists: the "
@@ -84,17 +84,23 @@ def option_lists(accounts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_context(posts: DataFrame, neighbours: DataFrame) -> DataFrame:
     """``posts`` with ``context``, a list quoting their ranked ``neighbours``, and its length."""
+    return _with_quotes(posts, posts, neighbours)
+
+
+def _with_quotes(rows: DataFrame, posts: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The quotes are most of a prompt, so they move once, and the result is spread by post."""
     quote = F.concat_ws("", F.lit("- "), F.substring("post_text", 1, QUOTED_CHARACTERS))
     quotes = posts.select(F.col("post_id").alias("neighbour_id"), quote.alias("quote"))
     contexts = (
-        neighbours.join(quotes, "neighbour_id")
+        spread(neighbours.join(quotes, "neighbour_id"), "post_id")
         .groupBy("post_id")
         .agg(
             F.count("*").cast("int").alias("neighbour_count"),
             _lines("neighbour_rank", F.col("quote")).alias("context"),
         )
     )
-    return posts.join(contexts, "post_id", "left").fillna({"neighbour_count": 0, "context": ""})
+    quoted = spread(rows, "post_id").join(contexts, "post_id", "left")
+    return quoted.fillna({"neighbour_count": 0, "context": ""})
 
 
 def with_prompts(posts: DataFrame, neighbours: DataFrame, options: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def with_prompts(posts: DataFrame, neighbours: DataFrame, options: DataFrame) ->
         _block(POST_TITLE, "post_text"),
         _block(CONTEXT_TITLE, "context"),
     )
-    described = attach(with_context(posts, neighbours), options, ["account_id"])
+    described = _with_quotes(attach(posts, options, ["account_id"]), posts, neighbours)
     return described.select(*posts.columns, body.alias("prompt_body"), "choices")
 
 

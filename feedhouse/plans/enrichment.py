@@ -13,7 +13,6 @@ from feedhouse.operators.inference import FAILURE, unless_broken, with_embedding
 from feedhouse.operators.issues import as_issues, record_issues
 from feedhouse.operators.layout import lay_out
 from feedhouse.operators.neighbours import EXACT
-from feedhouse.operators.partitioning import spread
 from feedhouse.operators.similarity import similar_posts
 from feedhouse.session import concurrently
 from feedhouse.storage.answers import AnswerStore
@@ -51,7 +50,7 @@ def label(
     search = EXACT if models.exact_context else APPROXIMATE
     neighbours = similar_posts(posts, models.embedding_size, [*batch, "account_id"], search)
     prompts = labelling.with_prompts(posts, neighbours, labelling.option_lists(accounts, labels))
-    prompts = spread(prompts.filter(wanted), "post_id")
+    prompts = prompts.filter(wanted)
     saved = store and store.of("replies", models.labeller_name)
     kept = ["label_failure", "labelled_in"] if saved else ["label_failure"]
     replies = with_replies(prompts.drop("embedding"), labelling.INSTRUCTION, models.complete, saved)

@@ -10,10 +10,11 @@ from feedhouse.models.ollama import ollama_models
 from feedhouse.operators import labelling
 from feedhouse.operators.inference import with_embeddings
 from feedhouse.operators.issues import failure_causes
+from feedhouse.operators.partitioning import spread
 from feedhouse.plans import enrichment
 from feedhouse.queries import labels
 from tests.samples import ACCOUNTS, LABELS, TOKEN
-from tests.support import frame, rows_of, write_dataset
+from tests.support import frame, rows_of, settings, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +148,17 @@ def test_ollama_requests():
     allowed = [member["enum"] for member in payload["format"]["properties"].values()]
     assert allowed == [[1, 2], [3], [None]]
     assert payload["options"] == {"temperature": 0.0}
+
+
+def test_the_quotes_of_a_prompt_are_not_shuffled_again(spark, lookups):
+    texts = [(n, ACCOUNTS[0][0], f"text {n}") for n in range(9)]
+    posts = frame(spark, "post_id long, account_id long, post_text string", texts)
+    links = [(n, 1, (n + 1) % 9) for n in range(9)]
+    neighbours = frame(spark, "post_id long, neighbour_rank int, neighbour_id long", links)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        prompts = labelling.with_prompts(posts, neighbours, labelling.option_lists(*lookups))
+        placed = prompts.selectExpr("post_id", "spark_partition_id()", "right(prompt_body, 8)")
+        ids, tasks, quotes = zip(*rows_of(placed), strict=True)
+    assert list(quotes) == [f"- text {(n + 1) % 9}" for n in range(9)]
+    by_post = spread(posts, "post_id").selectExpr("post_id", "spark_partition_id()")
+    assert list(zip(ids, tasks, strict=True)) == rows_of(by_post)
