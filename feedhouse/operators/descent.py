@@ -51,8 +51,10 @@ from feedhouse.storage.scratch import materialize, materialize_with
 # A cell of more than so many times its intended size is split again.
 CELL_SLACK = 8
 REGION_SLACK = 3
-# Regions grow with the points, from so many cells' worth, until a task can hold no more.
-WANTED_REGIONS, MIN_REGION_CELLS = 64, 16
+# Regions grow with the points, from so many cells' worth, until a task can hold no more. Smaller
+# ones would each be scanned whole, and a node near many borders would meet nearly all others.
+WANTED_REGIONS, MIN_REGION_CELLS = 64, 160
+MIN_TASKS = 8
 # In a region, a node is compared with so many cells' worth of nodes.
 SCANNED_CELLS = 48
 VISITORS_PER_BLOCK = 4096
@@ -112,7 +114,9 @@ def nearest_by_descent(
     nodes = _distinct_nodes(keyed.withColumn("_family", family), k)
     region_size = max(totals["large"] // WANTED_REGIONS, MIN_REGION_CELLS * search.cell_size)
     region_size = min(region_size, search.region_values // totals["dimensions"])
-    found = _by_region(nodes, k, counts_itself, max(region_size, search.exact_size), search)
+    region_size = max(region_size, search.exact_size)
+    task_rows = max(totals["large"] // MIN_TASKS, VISITORS_PER_BLOCK)
+    found = _by_region(nodes, k, counts_itself, region_size, task_rows, search)
 
     n_links = max(k - counts_itself, 1)
     to_others = F.slice("neighbours.distance", k - n_links + 1, n_links).alias("distances")
@@ -151,7 +155,7 @@ def _distinct_nodes(points: DataFrame, k: int) -> DataFrame:
 
 
 def _by_region(
-    nodes: DataFrame, k: int, counts_itself: bool, size: int, search: Descent
+    nodes: DataFrame, k: int, counts_itself: bool, size: int, task_rows: int, search: Descent
 ) -> DataFrame:
     """Each node's k nearest ids in its regions; the list ``is_whole`` if it met all its group."""
     points = nodes.withColumnRenamed("node", "id").withColumn("root", F.col("cell"))
@@ -171,7 +175,8 @@ def _by_region(
     )
     scanned = max(SCANNED_CELLS * search.cell_size, search.exact_size)
     work = partial(links.search_region, k=k, scanned=scanned, counts_itself=counts_itself)
-    found = map_blocks(visitors, residents, work, hits, key="cell", salt="node", block_rows=largest)
+    blocks = {"key": "cell", "salt": "node", "block_rows": min(task_rows, largest)}
+    found = map_blocks(visitors, residents, work, hits, **blocks)
 
     kept = [F.max(name).alias(name) for name in ("cell", "is_whole")]
     found = spread(found, "node").groupBy("node").agg(*kept, _best_hits(k).alias("best"))
