@@ -4,12 +4,14 @@
 strategy pillar may be used only by the accounts of its ``brand_id``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.json_text import is_json_object, whole_number
-from feedhouse.operators.partitioning import attach, spread
+from feedhouse.operators.conform import union_all
+from feedhouse.operators.partitioning import attach, full_width, spread
+from feedhouse.storage.scratch import materialize
 
 INSTRUCTION = (
     "Label the social-media post below. Pick exactly one id from each of the three lists: the "
@@ -25,6 +27,8 @@ POST_TITLE = "POST"
 CONTEXT_TITLE = "SIMILAR POSTS FROM SAME SOURCE"
 # How much of each similar post a prompt quotes. The post being labelled is always given whole.
 QUOTED_CHARACTERS = 300
+# An account goes to a single task if it has at most so many posts, and so much of a task's share.
+MAX_GATHERED_POSTS, MAX_GATHERED_SHARE = 16_384, 0.25
 
 LABEL_NAMES = [f"{kind}_name" for kind in schemas.LABEL_KINDS]
 
@@ -87,10 +91,13 @@ def with_context(posts: DataFrame, neighbours: DataFrame) -> DataFrame:
     return _with_quotes(posts, posts, neighbours)
 
 
+def _quote() -> Column:
+    return F.concat_ws("", F.lit("- "), F.substring("post_text", 1, QUOTED_CHARACTERS))
+
+
 def _with_quotes(rows: DataFrame, posts: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The quotes are most of a prompt, so they move once, and the result is spread by post."""
-    quote = F.concat_ws("", F.lit("- "), F.substring("post_text", 1, QUOTED_CHARACTERS))
-    quotes = posts.select(F.col("post_id").alias("neighbour_id"), quote.alias("quote"))
+    quotes = posts.select(F.col("post_id").alias("neighbour_id"), _quote().alias("quote"))
     contexts = (
         spread(neighbours.join(quotes, "neighbour_id"), "post_id")
         .groupBy("post_id")
@@ -103,8 +110,47 @@ def _with_quotes(rows: DataFrame, posts: DataFrame, neighbours: DataFrame) -> Da
     return quoted.fillna({"neighbour_count": 0, "context": ""})
 
 
-def with_prompts(posts: DataFrame, neighbours: DataFrame, options: DataFrame) -> DataFrame:
-    """The ``posts`` of accounts that have :func:`option_lists`, with their ``prompt_body``."""
+def _with_own_quotes(posts: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """``posts`` with their ``context``, put together in the task that holds their account."""
+    links = neighbours.select("account_id", "post_id", "neighbour_id", "neighbour_rank").dropna()
+    rows = union_all([posts.withColumn("neighbour_id", F.col("post_id")), links])
+    is_post = F.col("neighbour_rank").isNull()
+    quoted, quoting = (Window.partitionBy("account_id", end) for end in ("neighbour_id", "post_id"))
+    line = F.when(~is_post, F.struct("neighbour_rank", "_quote"))
+    return (
+        spread(rows, "account_id")
+        .withColumn("_quotes", F.collect_list(F.when(is_post, _quote())).over(quoted))
+        .withColumn("_quote", F.explode(F.when(is_post, F.lit([""])).otherwise(F.col("_quotes"))))
+        .withColumn("_lines", F.collect_list(line).over(quoting))
+        .filter(is_post)
+        .withColumn("context", F.array_join(F.sort_array("_lines")["_quote"], "\n"))
+        .select(*posts.columns, "context")
+    )
+
+
+def _described(posts: DataFrame, neighbours: DataFrame, options: DataFrame) -> DataFrame:
+    return _with_quotes(attach(posts, options, ["account_id"]), posts, neighbours)
+
+
+def _described_by_account(posts: DataFrame, neighbours: DataFrame, options: DataFrame) -> DataFrame:
+    """:func:`_described`, but only large accounts send a text to each post that quotes it."""
+    sizes = posts.groupBy("account_id").count()
+    share = sizes.agg(F.sum("count")).scalar() * MAX_GATHERED_SHARE / full_width(posts.sparkSession)
+    large = sizes.filter(F.col("count") > F.least(share, F.lit(MAX_GATHERED_POSTS)))
+    large = F.broadcast(materialize(large, "large-accounts"))
+    apart = [side.join(large, "account_id", "left_semi") for side in (posts, neighbours, options)]
+    together = [side.join(large, "account_id", "left_anti") for side in (posts, neighbours)]
+    return union_all([_described(*apart), _with_own_quotes(*together).join(options, "account_id")])
+
+
+def with_prompts(
+    posts: DataFrame, neighbours: DataFrame, options: DataFrame, same_account: bool = False
+) -> DataFrame:
+    """The ``posts`` of accounts that have :func:`option_lists`, with their ``prompt_body``.
+
+    Far less text is moved if all ``neighbours`` are known to be of the ``same_account`` as their
+    post, which they then name in ``account_id``.
+    """
     body = F.concat_ws(
         "\n\n",
         "format_options",
@@ -113,7 +159,7 @@ def with_prompts(posts: DataFrame, neighbours: DataFrame, options: DataFrame) ->
         _block(POST_TITLE, "post_text"),
         _block(CONTEXT_TITLE, "context"),
     )
-    described = _with_quotes(attach(posts, options, ["account_id"]), posts, neighbours)
+    described = (_described_by_account if same_account else _described)(posts, neighbours, options)
     return described.select(*posts.columns, body.alias("prompt_body"), "choices")
 
 

@@ -49,8 +49,8 @@ def label(
     """
     search = EXACT if models.exact_context else APPROXIMATE
     neighbours = similar_posts(posts, models.embedding_size, [*batch, "account_id"], search)
-    prompts = labelling.with_prompts(posts, neighbours, labelling.option_lists(accounts, labels))
-    prompts = prompts.filter(wanted)
+    options = labelling.option_lists(accounts, labels)
+    prompts = labelling.with_prompts(posts, neighbours, options, same_account=True).filter(wanted)
     saved = store and store.of("replies", models.labeller_name)
     kept = ["label_failure", "labelled_in"] if saved else ["label_failure"]
     replies = with_replies(prompts.drop("embedding"), labelling.INSTRUCTION, models.complete, saved)

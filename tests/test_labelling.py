@@ -162,3 +162,23 @@ def test_the_quotes_of_a_prompt_are_not_shuffled_again(spark, lookups):
     assert list(quotes) == [f"- text {(n + 1) % 9}" for n in range(9)]
     by_post = spread(posts, "post_id").selectExpr("post_id", "spark_partition_id()")
     assert list(zip(ids, tasks, strict=True)) == rows_of(by_post)
+
+
+def test_a_small_account_gets_its_prompts_in_one_task_and_a_large_one_in_many(spark, lookups):
+    (large, *_), (small, *_) = ACCOUNTS[:2]
+    members = {large: range(400), small: range(400, 408), -1: range(408, 410)}
+    texts = [(n, account, f"{n} " * n or None) for account, ids in members.items() for n in ids]
+    posts = frame(spark, "post_id long, account_id long, post_text string", [*texts, texts[401]])
+    links = [
+        (post, account, rank, ids[(at + rank) % len(ids)])
+        for account, ids in members.items()
+        for at, post in enumerate(ids)
+        for rank in range(at % 6, 0, -1)
+    ]
+    link = "post_id long, account_id long, neighbour_rank int, neighbour_id long"
+    inputs = (posts, frame(spark, link, links), labelling.option_lists(*lookups))
+    prompts = labelling.with_prompts(*inputs, same_account=True)
+    assert rows_of(prompts) == rows_of(labelling.with_prompts(*inputs))
+    tasks = set(rows_of(prompts.selectExpr("account_id", "spark_partition_id() AS task")))
+    accounts = [account for account, _ in tasks]
+    assert accounts.count(small) == 1 < accounts.count(large)
