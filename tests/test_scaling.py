@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedhouse.channels.routing import match_brands
-from feedhouse.operators.partitioning import attach, look_up, map_blocks
+from feedhouse.operators.partitioning import attach, cogroup, look_up, map_blocks, spread
 from feedhouse.operators.ranking import first_rows, number_rows
 from feedhouse.operators.upsert import newest_rows, winning_rows
 from feedhouse.queries import terms
@@ -74,6 +74,18 @@ def test_blocks_are_bounded_and_lose_no_row(skewed):
     assert max(blocks)[0] < 1200 and {count for _, count in blocks} == {2}
 
 
+def test_a_larger_table_is_spread_over_more_tasks(spark, skewed, tmp_path, monkeypatch):
+    skewed.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    size = sum(path.stat().st_size for path in tmp_path.glob("rows/*.parquet"))
+    monkeypatch.setattr("feedhouse.operators.partitioning.SCANNED_BYTES_PER_TASK", size // 20)
+    assert spread(rows, "key").rdd.getNumPartitions() == 20
+
+    keys = spark.range(3).toDF("key")
+    firsts = cogroup(rows.filter("key < 3"), keys, ["key"], lambda own, _: own[:1], rows.schema)
+    assert re.findall(r"hashpartitioning\(key#\w+, (\d+)\)", final_plan(firsts)) == ["20", "20"]
+
+
 def test_rows_are_numbered_across_partitions(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(skewed, [F.desc("id")], "number")
