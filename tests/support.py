@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -89,12 +90,8 @@ def final_plan(result):
 
 def scratch_bytes(spark, folder, action):
     """What ``action`` returns, and the size of the intermediate results that it writes."""
-    before = spark.sparkContext.getCheckpointDir()
-    spark.sparkContext.setCheckpointDir(str(folder / "measured"))
-    try:
+    with patch("feedhouse.storage.scratch.shared_folder", lambda _: f"file:{folder}/measured"):
         result = action()
-    finally:
-        spark.sparkContext.setCheckpointDir(before or str(folder / "later"))
     return result, sum(path.stat().st_size for path in (folder / "measured").rglob("*.parquet"))
 
 

@@ -15,7 +15,8 @@ from feedhouse.operators.ranking import first_rows, number_rows
 from feedhouse.operators.upsert import newest_rows, winning_rows
 from feedhouse.queries import terms
 from feedhouse.sources.dataset import Dataset
-from tests.support import final_plan, frame, rows_of, settings
+from feedhouse.storage.scratch import materialize
+from tests.support import final_plan, frame, rows_of, scratch_bytes, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -86,6 +87,12 @@ def test_a_larger_table_is_spread_over_more_tasks(spark, skewed, tmp_path, monke
     assert re.findall(r"hashpartitioning\(key#\w+, (\d+)\)", final_plan(firsts)) == ["20", "20"]
 
 
+def test_hashes_take_far_less_room_in_an_intermediate_result_than_their_digits(spark, tmp_path):
+    hashes = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS row_hash")
+    written, size = scratch_bytes(spark, tmp_path, lambda: materialize(hashes, "hashes"))
+    assert rows_of(written) == rows_of(hashes) and size < 0.7 * 32 * 20_000
+
+
 def test_rows_are_numbered_across_partitions(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(skewed, [F.desc("id")], "number")
