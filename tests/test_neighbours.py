@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import unit_rows
-from feedhouse.operators import similarity
+from feedhouse.operators import neighbours, similarity
 from feedhouse.operators.cells import bundles_in_reach, in_bundles, probe_cells, split_cells
 from feedhouse.operators.descent import APPROXIMATE
 from feedhouse.operators.graphs import connected_components, spread_labels
@@ -104,6 +104,15 @@ def test_a_query_without_candidates_keeps_its_row(spark):
     assert rows_of(lists, "id", "neighbours.neighbour_id") == [(1, [1]), (2, [])]
 
 
+def test_packed_lists_keep_every_cosine_distance_to_the_last_bit(spark):
+    distances = np.append(np.random.default_rng(0).uniform(0, 2, 5000).round(6), [0, 1e-6, 2])
+    rows = [(1, list(zip(distances.tolist(), range(len(distances))))), (2, [])]
+    hits = "neighbours array<struct<distance: double, neighbour_id: long>>"
+    packed = neighbours.pack(frame(spark, f"post_id long, {hits}", rows))
+    assert packed.select("neighbours.distance").dtypes == [("distance", "array<int>")]
+    assert rows_of(neighbours.unpack(packed)) == rows
+
+
 def test_cells_stay_bounded_when_no_centre_can_tell_the_points_apart(spark):
     rows = [("all", str(row), row, [float(row + 1), 0.0]) for row in range(500)]
     points = frame(spark, "cell string, key string, id long, vector array<float>", rows)
