@@ -149,6 +149,19 @@ def test_the_blocks_of_a_large_graph_grow_up_to_a_bound(spark, monkeypatch):
     assert block_sizes() == [(16,)] * 256
 
 
+def test_text_ids_are_not_repeated_in_the_edges_of_a_map(spark, tmp_path):
+    random = np.random.default_rng(0)
+    names = [random.bytes(1000).hex() for _ in range(1000)]
+    rows = zip(names, clustered_vectors(1000).tolist())
+    posts = frame(spark, "post_id string, embedding array<float>", rows)
+    places, written = support.scratch_bytes(spark, tmp_path, lambda: layout.lay_out(posts, 8))
+    assert written < 3 * sum(map(len, names))
+    first = rows_of(places)
+    assert [name for name, _, _ in first] == sorted(names)
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert rows_of(layout.lay_out(posts, 8)) == first
+
+
 def test_degenerate_groups_get_finite_places(spark):
     groups = {1: [[1.0, 2.0]], 2: [[1.0, 1.0]] * 30, 3: [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]}
     rows = [(run, vector) for run, vectors in groups.items() for vector in vectors]
