@@ -85,6 +85,19 @@ def test_posts_with_topics_are_written_out_a_few_times_only(spark, tmp_path):
     assert written < 6 * vectors.astype(np.float32).nbytes
 
 
+def test_distinct_points_get_the_same_lists_without_being_written_again(spark, tmp_path):
+    vectors = clustered_vectors(1000, 32)
+    points = similarity.with_vectors(posts_of(spark, vectors), 32)
+
+    def search(**options):
+        lists = similarity.nearest_others(points, 5, search=SMALL, **options)
+        return rows_of(lists, "post_id", "neighbours")
+
+    expected, usual = scratch_bytes(spark, tmp_path / "usual", search)
+    found, written = scratch_bytes(spark, tmp_path, lambda: search(distinct=True))
+    assert found == expected and written < usual - vectors.astype(np.float32).nbytes / 2
+
+
 def test_neighbours_are_found_across_the_borders_of_several_levels_of_regions(spark, monkeypatch):
     monkeypatch.setattr("feedhouse.operators.cells.MAX_FAN_OUT", 5)
     monkeypatch.setattr(descent, "_settled_lists", lambda *_: pytest.fail("Needed a descent."))
