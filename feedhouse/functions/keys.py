@@ -36,6 +36,12 @@ def fingerprint(*values: Column | str) -> Column:
     return F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (0, 1)])
 
 
+def digest(*values: Column | str) -> Column:
+    """The :func:`fingerprint` as 16 bytes, for keys that are shuffled with every row."""
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (0, 1)]
+    return F.unhex(F.concat(*halves))
+
+
 def comparable_name(name: Column) -> Column:
     """``name`` as lookup tables compare it: ignoring case, accents and trailing spaces."""
     return F.collate(F.rtrim(name), "UNICODE_CI_AI")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
-from feedhouse.functions.keys import fingerprint
+from feedhouse.functions.keys import digest
 from feedhouse.functions.numbers import finite
 from feedhouse.operators.graphs import spread_labels
 from feedhouse.operators.labelling import LABEL_NAMES, labels_of_kind, with_label_names
-from feedhouse.operators.neighbours import COSINE, EUCLIDEAN, Metric, nearest
-from feedhouse.operators.partitioning import attach
-from feedhouse.operators.ranking import first_rows
+from feedhouse.operators.neighbours import COSINE, EUCLIDEAN, Metric, from_steps, nearest, to_steps
+from feedhouse.operators.partitioning import attach, spread
+from feedhouse.operators.ranking import first_rows, rising_ids
 from feedhouse.operators.similarity import (
     GRAPH_NEIGHBOURS,
     nearest_others,
@@ -27,7 +27,7 @@ def _identified(posts: DataFrame) -> DataFrame:
     Stored keys may come from older hashing rules, so ``row_hash`` cannot serve to match posts.
     """
     known = F.col("account_id").isNotNull() & F.col("post_text").isNotNull()
-    return posts.withColumn("identity", F.when(known, fingerprint("account_id", "post_text")))
+    return posts.withColumn("identity", F.when(known, digest("account_id", "post_text")))
 
 
 def _first_stored(stored: DataFrame, *columns: str) -> DataFrame:
@@ -84,20 +84,24 @@ def place_on_map(posts: DataFrame, stored: DataFrame, size: int) -> DataFrame:
     """Put each post that is not on the stored map at the mean place of its nearest anchors."""
     fixed = anchors(posts, stored, size)
     new = _identified(with_vectors(posts, size)).join(fixed, "identity", "left_anti")
-    candidates = fixed.withColumnRenamed("row_hash", "id")
-    lists = nearest(new.select("post_id", "vector"), candidates, GRAPH_NEIGHBOURS)
-    places = fixed.select(F.col("row_hash").alias("neighbour_id"), *schemas.MAP_PLACE)
+    # An anchor is named in many lists, so a number that breaks ties alike stands in for its hash.
+    hashes = rising_ids(fixed.select("row_hash").distinct(), ["row_hash"], "id")
+    candidates = fixed.join(hashes, "row_hash")
     closest = F.get("neighbours", 0)
+    links = nearest(new.select("post_id", "vector"), candidates, GRAPH_NEIGHBOURS).select(
+        "post_id",
+        closest["neighbour_id"].alias("nearest"),
+        to_steps(closest["distance"]).alias("steps"),
+        F.explode_outer("neighbours.neighbour_id").alias("id"),
+    )
+    # Sorting the many links for this join would spill them.
+    places = candidates.select("id", *schemas.MAP_PLACE).hint("shuffle_hash")
     return (
-        lists.select(
-            "post_id",
-            closest["neighbour_id"].alias("nearest_hash"),
-            closest["distance"].alias("nearest_distance"),
-            F.explode_outer("neighbours.neighbour_id").alias("neighbour_id"),
-        )
-        .join(places, "neighbour_id", "left")
-        .groupBy("post_id", "nearest_hash", "nearest_distance")
+        spread(links.join(places, "id", "left"), "post_id")
+        .groupBy("post_id", "nearest", "steps")
         .agg(*[F.avg(name).alias(name) for name in schemas.MAP_PLACE])
+        .join(hashes.toDF("nearest_hash", "nearest"), "nearest", "left")
+        .withColumn("nearest_distance", from_steps(F.col("steps")))
         .select("post_id", *schemas.MAP_PLACE, "nearest_hash", "nearest_distance")
     )
 

@@ -162,6 +162,31 @@ def test_text_ids_are_not_repeated_in_the_edges_of_a_map(spark, tmp_path):
         assert rows_of(layout.lay_out(posts, 8)) == first
 
 
+def test_new_posts_are_placed_without_a_hash_in_every_link(spark, tmp_path):
+    random, vectors = np.random.default_rng(0), clustered_vectors(1500, 32)
+    vectors[1:30] = vectors[-1] = vectors[0]
+    hashes = [random.bytes(1000).hex() for _ in range(500)]
+    places = random.normal(size=(500, 2))
+    feed = [
+        {"post_id": row, "account_id": 1, "post_text": str(row), "embedding": vector}
+        for row, vector in enumerate(vectors.tolist())
+    ]
+    stored = [
+        {"row_hash": hashes[row], "account_id": 1, "post_text": str(row), "umap_x": x, "umap_y": y}
+        for row, (x, y) in enumerate(places.tolist())
+    ]
+    data = support.write_dataset(tmp_path, post_feed=feed, stored_posts=stored)
+    new, written = support.scratch_bytes(spark, tmp_path, lambda: maps.place_new_posts(spark, data))
+    assert written < 4 * sum(map(len, hashes))
+
+    distances, rows = brute_force.cosine_distances(vectors), rows_of(new)
+    assert [row[0] for row in rows] == list(range(500, 1500))
+    for post, x, y, nearest_hash, distance in rows:
+        best = sorted(range(500), key=lambda anchor: (distances[post, anchor], hashes[anchor]))[:15]
+        assert (nearest_hash, distance) == (hashes[best[0]], distances[post, best[0]])
+        assert [x, y] == pytest.approx(places[best].mean(axis=0))
+
+
 def test_degenerate_groups_get_finite_places(spark):
     groups = {1: [[1.0, 2.0]], 2: [[1.0, 1.0]] * 30, 3: [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]}
     rows = [(run, vector) for run, vectors in groups.items() for vector in vectors]
