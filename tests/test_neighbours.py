@@ -17,7 +17,7 @@ from feedhouse.operators.neighbours import EUCLIDEAN, Search, nearest
 from feedhouse.queries import labels, sql
 from tests import brute_force
 from tests.samples import clustered_vectors
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, rows_of, run_sql, scratch_bytes
 
 SMALL_CELLS = Search(cell_size=40)
 POSTS = "post_id long, account_id long, post_text string, embedding array<float>"
@@ -80,6 +80,26 @@ def test_cells_that_fit_a_task_are_not_split_again_and_stay_exact(spark, odd_pos
     assert 1 < lists.select("cell").distinct().count() <= 6
 
 
+def test_a_search_among_the_posts_writes_each_vector_once(spark, tmp_path):
+    vectors = clustered_vectors(500, 256).astype(np.float32)
+    posts = frame(spark, "post_id long, embedding array<float>", enumerate(vectors.tolist()))
+    lists, written = scratch_bytes(spark, tmp_path, lambda: similarity.neighbourhoods(posts, 256))
+    expected = brute_force.nearest_others(brute_force.cosine_distances(vectors), 14).tolist()
+    assert rows_of(lists, "post_id", "neighbours.neighbour_id") == list(enumerate(expected))
+    assert written < 1.5 * vectors.nbytes
+
+
+def test_a_crowd_of_equal_vectors_with_different_texts_links_to_its_lowest_ids(spark):
+    texts = ["same"] * 300 + [str(row) for row in range(300)]
+    posts = frame(spark, POSTS, [(row, 1, text, [1.0, 2.0]) for row, text in enumerate(texts)])
+    expected = [
+        (post, other)
+        for post, text in enumerate(texts)
+        for other in [row for row in range(600) if texts[row] != text][:5]
+    ]
+    assert rows_of(similarity.similar_posts(posts, 2), "post_id", "neighbour_id") == expected
+
+
 def test_near_copies_tie_by_id(spark):
     scales = np.random.default_rng(0).uniform(0.5, 2, size=(400, 1))
     vectors = (clustered_vectors(1) * scales).astype(np.float32)
