@@ -38,7 +38,9 @@ BORDER_SHARE, BORDER_SAMPLE, BORDER_LINKS = 0.99, 256, 8
 Place = Callable[[pa.ChunkedArray], np.ndarray]
 _STEP = schemas.schema(cell=schemas.STRING, probes=schemas.LONG, is_home=schemas.BOOLEAN)
 _STOP = schemas.schema(cell=schemas.STRING, seats=ArrayType(schemas.INT))
-_CENTRES = "cell string, block long, fan_out long, key string, vector array<double>, size long"
+_CENTRES = (
+    "cell string, block long, fan_out long, key string, vector array<double>, size long, turn long"
+)
 
 
 def split_cells(
@@ -143,8 +145,8 @@ def _fit_level(
     while covered < largest:
         means = _reduce_blocks(means.withColumn("block", F.expr(f"block DIV {merged}")), matrix_of)
         covered *= merged
-    named = means.select("cell", "key", "vector", "size").toDF("cell", "child", "centre", "size")
-    return materialize(named, "cell-centres")
+    named = means.withColumnsRenamed({"key": "child", "vector": "centre"})
+    return materialize(named.drop("block", "fan_out"), "cell-centres")
 
 
 def _reduce_blocks(rows: DataFrame, place: Place) -> DataFrame:
@@ -204,10 +206,11 @@ def _with_bundles(centres: DataFrame, points: DataFrame, cell_size: int) -> Data
 
     Small cells prune well, but a query would have to travel to each. So final siblings are packed
     into bundles of about ``cell_size`` candidates, and never twice that. A larger child, which may
-    yet be split, stays alone under its own name.
+    yet be split, stays alone under its own name. Siblings are packed by their ``turn``, so those
+    in the reach of one query tend to share a bundle.
     """
     sizes = _cell_sizes(points).withColumnRenamed("cell", "child")
-    siblings = Window.partitionBy("cell").orderBy("child")
+    siblings = Window.partitionBy("cell").orderBy("turn", "child")
     is_final = F.col("count") <= cell_size
     before = F.sum(F.when(is_final, F.col("count"))).over(siblings) - F.col("count")
     packed = F.concat_ws("+", "cell", F.floor(before / cell_size))
@@ -241,9 +244,20 @@ def _fit_centres(block: pa.Table, place: Place) -> pa.Table:
     origin = block.select(["cell", "block", "fan_out"]).take(np.zeros(len(centres), int))
     names = [f"{block['cell'][0]}/{index}" for index in range(len(centres))]
     found = {"key": names, "vector": centres.tolist(), "size": sizes.astype(np.int64)}
+    found["turn"] = _turns(centres)
     return pa.table(dict(zip(origin.column_names, origin.columns, strict=True)) | found)
 
 
+def _turns(centres: np.ndarray) -> np.ndarray:
+    """Each centre's turn on a walk that always goes on to the nearest one left."""
+    gaps, turns, at = _gaps(centres, centres), np.zeros(len(centres), np.int64), 0
+    for turn in range(1, len(centres)):
+        gaps[:, at] = np.inf
+        at = gaps[at].argmin()
+        turns[at] = turn
+    return turns
+
+
 def _noisy_gaps(points: pa.Table, children: pa.Table, place: Place) -> tuple[np.ndarray, ...]:
     """:func:`_gaps`, and the same with seeded noise.
 
@@ -328,7 +342,7 @@ def _measure_margins(
 
 
 def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
-    """The queries with their ``stops``: the children in their reach, bundle by bundle.
+    """The queries that have ``stops``: the children in their reach, bundle by bundle.
 
     A child's candidates lie at least their margin beyond the plane halfway between its centre and
     the query's nearest centre.
@@ -352,7 +366,7 @@ def _open(queries: pa.Table, children: pa.Table, place: Place) -> pa.Table:
         probed = queries["probed"].combine_chunks()
         seen = pc.index_in(probed.flatten(), names).fill_null(-1).to_numpy()
         within[pc.list_parent_indices(probed).to_numpy()[seen >= 0], seen[seen >= 0]] = False
-    return queries.append_column("stops", _stops(within, children))
+    return queries.append_column("stops", _stops(within, children)).filter(within.any(axis=1))
 
 
 def _stops(within: np.ndarray, children: pa.Table) -> pa.ListArray:

@@ -157,6 +157,16 @@ def test_a_query_that_reaches_every_cell_travels_once_per_bounded_bundle(spark):
     assert searched == sorted((n, seat) for n, home in seat_of.items() for seat in seats - {home})
 
 
+def test_the_cells_around_a_query_share_few_bundles(spark):
+    angles = np.random.default_rng(0).uniform(0, 2 * math.pi, 1000)
+    rows = [("all", str(row), row, [math.cos(at), math.sin(at)]) for row, at in enumerate(angles)]
+    points = frame(spark, "cell string, key string, id long, vector array<float>", rows)
+    placed, levels = split_cells(points, unit_rows, 200)
+    start = {"home": F.col("cell"), "cell": F.lit("all"), "reach": F.lit(0.3)}
+    visits = bundles_in_reach(placed.withColumns(start), levels, unit_rows).collect()
+    assert sum(len(row.seats) for row in visits) > 5000 and len(visits) < 2000
+
+
 @pytest.mark.parametrize("clustered", [True, False])
 def test_the_shorter_search_finds_nine_in_ten_neighbours(spark, medium_data, clustered):
     vectors = brute_force.embedded_posts(medium_data)[1]
