@@ -5,7 +5,7 @@ the day it was last modified. Tasks list and open the files themselves, because
 passes over empty files and names that start with a dot or an underscore, and fails on a colon.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, islice
 from typing import BinaryIO, NamedTuple
 
@@ -76,8 +76,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 for path in batch["path"].filter(batch["is_folder"]).to_pylist():
                     below = fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
                     for infos in batched(system.get_file_info(below), ENTRIES_PER_BATCH):
-                        rows = [entry_of(info, root) for info in infos]
-                        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+                        yield entries_of(infos, root).cast(batch.schema)
 
         return folders.mapInArrow(run, ENTRY)
 
@@ -87,7 +86,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_listing(entries: DataFrame, folder: str) -> DataFrame:
-    """The files among the :func:`entry_of` rows of a folder, each with its run."""
+    """The files among the :func:`entries_of` rows of a folder, each with its run."""
     modified_at = utc_time(F.timestamp_micros("micros"))
     whole_path = F.concat(F.lit(f"{folder}/"), "path")
     dated_folder = F.regexp_extract(whole_path, rf"/({ISO_DAY})/[^/]+\z", 1)
@@ -102,14 +101,15 @@ def as_listing(entries: DataFrame, folder: str) -> DataFrame:
     return files.toDF(*LISTING.names)
 
 
-def entry_of(info: fs.FileInfo, root: str) -> dict:
-    """What a file system says about something below ``root``, as a row of ``ENTRY``."""
-    return {
-        "path": info.path.removeprefix(root).lstrip("/"),
-        "is_folder": info.type == fs.FileType.Directory,
-        "file_bytes": info.size,
-        "micros": max(info.mtime_ns or 0, 0) // 1000,
+def entries_of(infos: Sequence[fs.FileInfo], root: str) -> pa.RecordBatch:
+    """What a file system says about some things below ``root``, as rows of ``ENTRY``."""
+    columns = {
+        "path": [info.path.removeprefix(root).lstrip("/") for info in infos],
+        "is_folder": [not info.is_file and info.type == fs.FileType.Directory for info in infos],
+        "file_bytes": [info.size for info in infos],
+        "micros": [max(info.mtime_ns or 0, 0) // 1000 for info in infos],
     }
+    return pa.RecordBatch.from_pydict(columns, to_arrow_schema(ENTRY))
 
 
 def read_files(

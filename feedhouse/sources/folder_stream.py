@@ -10,6 +10,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedhouse.sources.drop_folder import ENTRY, as_listing, entry_of
+from feedhouse.sources.drop_folder import ENTRY, as_listing, entries_of
 from feedhouse.storage.files import qualified, task_file_system
 
 FILES_PER_TASK = 100_000
@@ -46,6 +47,16 @@ class ChangedFiles(DataSource):
         return _Reader(self.options["folder"], self.options["listings"])
 
 
+def _digest_of(listing: pa.Table) -> str:
+    digest = hashlib.sha256()
+    for start in range(0, len(listing), FILES_PER_TASK):
+        stretch = listing.slice(start, FILES_PER_TASK)
+        digest.update("\0".join([*stretch["path"].to_numpy(), ""]).encode())
+        for name in ("file_bytes", "micros"):
+            digest.update(stretch[name].to_numpy().tobytes())
+    return digest.hexdigest()
+
+
 @dataclass
 class _Reader(DataSourceStreamReader):
     folder: str
@@ -57,14 +68,15 @@ class _Reader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         system, root = task_file_system(self.folder)
         found = system.get_file_info(fs.FileSelector(root, recursive=True))
-        entries = [entry_of(f, root) for f in sorted(found, key=lambda f: f.path) if f.is_file]
-        digest = hashlib.sha256(repr(entries).encode()).hexdigest()
+        stretches = batched((info for info in found if info.is_file), FILES_PER_TASK)
+        parts = [entries_of(infos, root) for infos in stretches]
+        listing = pa.Table.from_batches(parts, to_arrow_schema(ENTRY)).sort_by("path")
+        digest = _digest_of(listing)
 
         store, path = self._place_of(digest)
         if not store.get_file_info(path).is_file:
             store.create_dir(path.rpartition("/")[0])
             draft = f"{path}.{uuid.uuid4().hex}"
-            listing = pa.Table.from_pylist(entries, to_arrow_schema(ENTRY))
             pq.write_table(listing, draft, filesystem=store, row_group_size=FILES_PER_TASK)
             store.move(draft, path)
         return {"listing": digest}

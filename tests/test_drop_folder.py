@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.channels import routing
 from feedhouse.plans.extraction import EXPORTED_METRIC_FEEDS, Extraction, Inputs
-from feedhouse.sources import drop_folder
+from feedhouse.sources import drop_folder, folder_stream
 from feedhouse.sources.xls import read_xls
 from feedhouse.sources.xlsx import pull_sheets, read_cells, read_xlsx
 from feedhouse.storage.files import qualified
@@ -181,3 +181,22 @@ def test_binary_workbook_cells_become_text(monkeypatch):
     )
     monkeypatch.setitem(sys.modules, "xlrd", stand_in)
     assert read_xls(b"") == [[["a", "7.0", "01/05/2026", ""]]]
+
+
+def test_watching_a_folder_holds_little_for_each_file(tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_stream, "FILES_PER_TASK", 500)
+    (tmp_path / "folder").mkdir()
+    for number in range(5000):
+        (tmp_path / "folder" / f"{number}.csv").touch()
+    places = {name: f"file:{tmp_path}/{name}" for name in ("folder", "listings")}
+    reader = folder_stream.ChangedFiles(places).streamReader(drop_folder.ENTRY)
+    first = reader.latestOffset()
+    tracemalloc.start()
+    again, (_, peak) = reader.latestOffset(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert again == first and peak < 250 * 5000
+
+    (tmp_path / "folder" / "77.csv").write_text("x")
+    parts = reader.partitions(first, reader.latestOffset())
+    changed = [row for part in parts for batch in reader.read(part) for row in batch.to_pylist()]
+    assert [(row["path"], row["file_bytes"]) for row in changed] == [("77.csv", 1)]
