@@ -19,6 +19,9 @@ from feedhouse.functions.text import has_content, words, words_and_pairs
 from feedhouse.operators.partitioning import attach, spread, spread_in_order, widen
 from feedhouse.operators.ranking import top_rows
 
+# A larger group is cut into blocks of about so many posts, none of which is shared between tasks.
+POSTS_PER_BLOCK = 16_384
+
 # A short list, or for any length a table with the column ``word``.
 StopWords = Collection[str] | DataFrame
 
@@ -111,6 +114,22 @@ class TermModel:
     def _split(self, texts: DataFrame) -> DataFrame:
         return texts if "terms" in texts.columns else with_terms(texts, self.rules.stop_words)
 
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        sizes = self.posts.groupBy(*self.group).agg(F.count("*").alias("posts"))
+        return sizes.withColumn("_blocks", F.ceil(F.col("posts") / POSTS_PER_BLOCK))
+
+    @cached_property
+    def _large(self) -> DataFrame:
+        return F.broadcast(self._sizes.filter(F.col("_blocks") > 1).drop("posts"))
+
+    @cached_property
+    def _blocked(self) -> DataFrame:
+        """The texts with their ``_block``: 0 in a group that is left whole, and else from 1 on."""
+        block = F.coalesce(F.pmod(F.xxhash64("post_id"), "_blocks") + 1, F.lit(0))
+        texts = self._texts.join(self._large, self.group, "left")
+        return texts.withColumn("_block", block).drop("_blocks")
+
     @cached_property
     def counts(self) -> DataFrame:
         """Occurrences of every term in every scorable post."""
@@ -119,26 +138,29 @@ class TermModel:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Each group's most frequent terms, ranked, with their smoothed ``idf``."""
-        sizes = self.posts.groupBy(*self.group).agg(F.count("*").alias("posts"))
-        # With a group's posts side by side, most of the counting is done before the shuffle.
-        split = self._split(spread_in_order(self._texts, *self.group, "post_id"))
+        split = self._split(spread_in_order(self._blocked, *self.group, "_block"))
         # All of a post's terms, and then each of them once more to count the post.
         listed = F.posexplode_outer(F.concat("terms", F.array_distinct("terms")))
         occurs = F.col("position") < F.col("n_terms")
+        is_frequent = F.col("post_count") >= self.rules.min_posts_per_term
         frequent = (
             split.withColumn("n_terms", F.array_size("terms"))
-            .select(*self.group, "n_terms", listed.alias("position", "term"))
+            .select(*self.group, "_block", "n_terms", listed.alias("position", "term"))
             .filter(F.col("term").isNotNull())
-            .groupBy(*self.group, "term")
+            .groupBy(*self.group, "_block", "term")
             .agg(F.count_if(occurs).alias("total_count"), F.count_if(~occurs).alias("post_count"))
-            .filter(F.col("post_count") >= self.rules.min_posts_per_term)
+            # Most terms are rare, and in a whole group that is known before any is shuffled.
+            .filter(is_frequent | (F.col("_block") > 0))
+            .groupBy(*self.group, "term")
+            .agg(*[F.sum(name).alias(name) for name in ("total_count", "post_count")])
+            .filter(is_frequent)
         )
         order = [F.desc("total_count"), "term"]
         return (
             top_rows(frequent, self.group, order, self.rules.vocabulary_size, "term_rank")
-            .join(sizes.filter(F.col("posts") >= self.rules.min_posts), self.group)
+            .join(self._sizes.filter(F.col("posts") >= self.rules.min_posts), self.group)
             .withColumn("idf", F.log((1 + F.col("posts")) / (1 + F.col("post_count"))) + 1)
-            .drop("posts")
+            .drop("posts", "_blocks")
         )
 
     @cached_property

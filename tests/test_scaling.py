@@ -124,6 +124,13 @@ def test_more_posts_are_split_into_terms_by_more_tasks(spark, small_data, monkey
     assert re.search(r"rangepartitioning\(account_id.*, 40\)", plan)
 
 
+def test_the_rare_terms_of_an_account_are_dropped_before_terms_are_shuffled(spark, small_data):
+    plan = final_plan(terms.account_vocabulary(spark, small_data))
+    counting = re.split(r"Exchange hashpartitioning\(account_id#\w+, term#", plan)[1]
+    assert re.search(r"Filter .* >= 2\) OR \(_block#", counting.split("Exchange")[0])
+    assert counting.split("Exchange")[1].startswith(" rangepartitioning")
+
+
 def test_term_scoring_stays_in_the_jvm_and_reads_only_its_columns(spark, small_data):
     plan = final_plan(terms.account_model(Dataset(spark, small_data)).scores)
     assert not re.search("Python|Arrow|SinglePartition|embedding|label_reply", plan)
