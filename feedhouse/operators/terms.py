@@ -16,7 +16,7 @@ from feedhouse import schemas
 from feedhouse.functions.keys import term_key
 from feedhouse.functions.numbers import finite
 from feedhouse.functions.text import has_content, words, words_and_pairs
-from feedhouse.operators.partitioning import attach, spread, spread_in_order, widen
+from feedhouse.operators.partitioning import attach, spread, spread_alike, spread_in_order
 from feedhouse.operators.ranking import top_rows
 
 # A larger group is cut into blocks of about so many posts, none of which is shared between tasks.
@@ -166,16 +166,22 @@ class TermModel:
     @cached_property
     def weights(self) -> DataFrame:
         """Per post and vocabulary term, its unit-length ``weight`` and ``contribution``."""
-        # Joining on a struct leaves adaptive execution free to split a hot group; see ``attach``.
-        key = F.struct(*self.group).alias("_group")
         ranked = F.sort_array(F.collect_list(F.struct("term_rank", "term", "idf"))).alias("ranked")
-        vocabularies = self.vocabulary.groupBy(*self.group).agg(ranked)
-        vocabularies = vocabularies.select(key, "ranked.term", "ranked.idf")
-        texts = widen(self._texts)
+        blocks = F.coalesce(F.sequence(F.lit(1), "_blocks"), F.lit([0]))
+        vocabularies = (
+            self.vocabulary.groupBy(*self.group)
+            .agg(ranked)
+            .join(self._large, self.group, "left")
+            .select(*self.group, F.explode(blocks), "ranked.term", "ranked.idf")
+            .toDF(*self.group, "_block", "known", "idfs")
+        )
+        texts, block = self._blocked, [*self.group, "_block"]
         if isinstance(self.rules.stop_words, DataFrame):
             # Splitting then takes a shuffle, which must not carry a vocabulary for every post.
             texts = self._split(texts)
-        joined = texts.select("*", key).join(vocabularies.toDF("_group", "known", "idfs"), "_group")
+        # Each post becomes many rows, so tasks that were sized by the bytes shuffled would spill.
+        texts, vocabularies = spread_alike([texts, vocabularies], *block)
+        joined = texts.join(vocabularies, block)
 
         def entry(term: Column) -> Column:
             occurrences = F.array_size("terms") - F.array_size(F.array_remove("terms", term))

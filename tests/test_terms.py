@@ -3,10 +3,12 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedhouse.operators.terms import TermModel, TermRules
 from feedhouse.queries import sql, terms
 from feedhouse.sources.dataset import Dataset
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, settings
 
 EXAMPLE = [
     ("robot data data", 0.1),
@@ -76,3 +78,18 @@ def test_vocabulary_sizes_are_close_to_exact_counts(spark, medium_data):
     assert sum(row.term_occurrences for row in estimates) == sum(row.occurrences for row in rows)
     for row in estimates:
         assert abs(row.distinct_terms - sizes[row.account_id]) <= 0.05 * sizes[row.account_id]
+
+
+def test_a_large_account_is_weighted_in_several_tasks_with_the_same_result(spark, monkeypatch):
+    accounts = {1: [*EXAMPLE * 20, ("rare", 0.9), ("rare pair", 0.8), ("once", 0.7)], 2: EXAMPLE}
+
+    def ranked():
+        top = model(spark, accounts).top_posts(3)
+        return rows_of(top.withColumn("score_share", F.round("score_share", 9)))
+
+    expected = ranked()
+    monkeypatch.setattr("feedhouse.operators.terms.POSTS_PER_BLOCK", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ranked() == expected
+        weights = model(spark, accounts).weights.withColumn("task", F.spark_partition_id())
+        assert len(set(rows_of(weights.filter("account_id = 1"), "task"))) > 3
